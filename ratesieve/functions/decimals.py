@@ -28,6 +28,16 @@ def truncated_mean(measure: Column | str) -> Column:
     return mean_of_total(F.sum(measure), F.count(measure))
 
 
+def truncated_array_mean(values: Column) -> Column:
+    """The mean of an array of decimals, cut off toward zero after six decimals."""
+    return F.aggregate(
+        values,
+        F.lit(0).cast("decimal(38,6)"),
+        lambda total, value: total + value,
+        lambda total: mean_of_total(total, F.size(values)),
+    )
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double; null for a zero denominator, and never a negative zero."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double")) + 0.0

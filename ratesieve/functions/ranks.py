@@ -1,6 +1,5 @@
 """Order statistics, described by their position among a group's sorted values."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -10,42 +9,42 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Quantile:
-    """The value of ``measure`` at ``position(n)`` among ``n`` ascending non-null values.
+    """The value of ``measure`` at a ``position`` among the ascending non-null values of a group.
 
-    Positions count from 1, and a null position gives null. A fractional one is interpolated in
-    decimal arithmetic: Spark's ``percentile`` works in doubles, which cannot tell whether a rate
-    lies on a fence or just beyond it.
+    The position is a SQL expression in ``{n}``, their number. It counts from 1, and 0 gives null.
+    A fractional position is interpolated in decimal arithmetic: Spark's ``percentile`` works in
+    doubles, which cannot tell whether a rate lies on a fence or just beyond it.
     """
 
     measure: str
-    position: Callable[[Column], Column]
-
-    def ranks(self, count: Column) -> tuple[Column, Column]:
-        """The whole positions just below and just above the wanted one."""
-        position = self.position(count)
-        return F.floor(position).cast("bigint"), F.ceil(position).cast("bigint")
-
-    def between(self, count: Column, lower: Column, upper: Column) -> Column:
-        """The result, given the values at the two :meth:`ranks`."""
-        return lower + (upper - lower) * (self.position(count) % F.lit(Decimal(1)))
-
-    def of_sorted(self, values: Column) -> Column:
-        """The result, given all values as an ascending array; null if there are none."""
-        count = F.size(values)
-        lower, upper = (F.get(values, (rank - 1).cast("int")) for rank in self.ranks(count))
+    position: str
+
+    def ranks(self, count: str) -> tuple[Column, Column]:
+        """The whole positions just below and above the wanted one, given a column of ``n``."""
+        position = F.expr(self.position.format(n=count))
+        return F.floor(position), F.ceil(position)
+
+    def between(self, count: str, lower: str, upper: str) -> Column:
+        """The result, given SQL for ``n`` and for the values at the two :meth:`ranks`."""
+        fraction = f"({self.position.format(n=count)}) % 1BD"
+        return F.expr(f"{lower} + ({upper} - {lower}) * ({fraction})")
+
+    def of_sorted(self, values: str) -> Column:
+        """The result, given a column with all values as an ascending array."""
+        count = f"size(`{values}`)"
+        position = self.position.format(n=count)
+        lower, upper = (f"get(`{values}`, int({to}({position})) - 1)" for to in ("floor", "ceil"))
         return self.between(count, lower, upper)
 
 
 def interpolated(measure: str, fraction: Decimal | str) -> Quantile:
-    """The quantile at position ``1 + fraction * (n - 1)``, like SQL's ``percentile_cont``."""
-    share = _checked_fraction(fraction)
-    return Quantile(measure, lambda count: (count - 1) * F.lit(share) + 1)
+    """The quantile that is interpolated between two values, like SQL's ``percentile_cont``."""
+    return Quantile(measure, f"1 + {_fraction_literal(fraction)} * ({{n}} - 1)")
 
 
 def discrete(measure: str, fraction: Decimal | str) -> Quantile:
     """The least value with that fraction of all at or below it, like ``percentile_disc``."""
-    share = _checked_fraction(fraction)
-    return Quantile(measure, lambda count: F.greatest(F.ceil(count * F.lit(share)), F.lit(1)))
+    return Quantile(measure, f"greatest(1, ceil({_fraction_literal(fraction)} * {{n}}))")
 
 
 def median(measure: str) -> Quantile:
@@ -58,8 +57,8 @@ def quartiles(measure: str) -> tuple[Quantile, Quantile]:
     return interpolated(measure, "0.25"), interpolated(measure, "0.75")
 
 
-def _checked_fraction(fraction: Decimal | str) -> Decimal:
+def _fraction_literal(fraction: Decimal | str) -> str:
     share = Decimal(str(fraction))
     if not 0 <= share <= 1:
         raise ValueError(f"a quantile's fraction must lie between 0 and 1, not {fraction}")
-    return share
+    return f"{share:f}BD"

@@ -2,11 +2,12 @@
 
 This is k-means with correlation as the measure of nearness, taken over whichever months a series
 has. A series is compared with the few group profiles and never with another series, so the work is
-linear in the data. Every rate shares the moves of the home currency, so each month's market-wide
-move is taken out first.
+linear in the data.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesieve.models.levels import MAX_MONTHLY_CHANGE, with_changes
@@ -17,75 +18,103 @@ from ratesieve.schema import SERIES
 from ratesieve.sources.scratch import materialize
 
 
-def comovement_groups(
-    levels: DataFrame,
-    min_correlation: float = 0.45,
-    min_months: int = 12,
-    max_groups: int = 64,
-    refinements: int = 1,
-) -> DataFrame:
+@dataclass(frozen=True)
+class Clustering:
+    """Two histories move together if they reach ``min_correlation`` over ``min_months``.
+
+    The ``max_groups`` best-covered currencies seed the groups, and each of the ``passes`` merges
+    groups that move together and assigns all series anew.
+    """
+
+    min_correlation: float = 0.5
+    min_months: int = 12
+    max_groups: int = 64
+    passes: int = 2
+
+
+def comovement_groups(levels: DataFrame, settings: Clustering | None = None) -> DataFrame:
     """Assign each series of the monthly ``levels`` to the group that it moves with.
 
     ``group_name`` is the currency that seeded the group, and ``correlation`` is taken with the
-    group's mean change over ``shared_months``. All three are null for a series that reaches
-    ``min_correlation`` over ``min_months`` with no group. ``label_group`` is where most months of
-    the same label went at all sources; a series that belongs elsewhere ``is_suspect`` of being
-    mislabelled.
+    group's mean change over ``shared_months``; all three are null for a series that moves with no
+    group. ``label_group`` is where most months of the same label went at all sources. A series
+    that moves with another group, and not with that one, ``is_suspect`` of being mislabelled.
     """
-    months = materialize(with_changes(levels).select(*SERIES, "month", "change"))
-    moves = _own_moves(months)
-
-    def assign(members: DataFrame) -> DataFrame:
-        profiles = members.groupBy("group_name", "month").agg(F.avg("move").alias("group_move"))
-        pairs = Lookup(profiles, ["month"]).join(moves).groupBy(*SERIES, "group_name")
-        fits = pairs.agg(
-            F.count("*").alias("shared_months"),
-            # Sums of doubles vary in their last digits with the order of the rows.
-            F.round(pearson("move", "group_move"), 9).alias("correlation"),
+    settings = settings or Clustering()
+    all_months = materialize(_without_market(with_changes(levels)))
+    moves = all_months.dropna(subset="move")
+
+    members = moves.withColumn("group_name", F.col("currency"))
+    for _ in range(settings.passes):
+        fits = _fit_series(moves, _distinct_profiles(members, settings), settings)
+        members = moves.join(fits, list(SERIES))
+
+    series = materialize(all_months.select(*SERIES).distinct().join(fits, list(SERIES), "left"))
+    grouped = series.dropna(subset="group_name").withColumnRenamed("group_name", "label_group")
+    votes = grouped.groupBy("currency", "label_group").agg(F.sum("shared_months").alias("votes"))
+    usual = keep_first(votes, ["currency"], [F.desc("votes"), "label_group"]).drop("votes")
+    fits_label = F.array_contains("near_groups", F.col("label_group"))
+    labelled = Lookup(usual, ["currency"]).join(series, "left")
+    return labelled.withColumn("is_suspect", fits_label.eqNullSafe(False)).drop("near_groups")
+
+
+def _without_market(changes: DataFrame) -> DataFrame:
+    """Each ordinary change as a ``move``: the part that the market's mean change does not explain.
+
+    All rates share the swings of the home currency, which would otherwise make them one group.
+    """
+    ordinary = F.when(F.abs("change") <= MAX_MONTHLY_CHANGE, F.col("change"))
+    changes = materialize(changes.select(*SERIES, "month", ordinary.alias("change")))
+    market = changes.groupBy("month").agg(F.avg("change").alias("market"))
+    series = Window.partitionBy(*SERIES)
+    exposure = F.try_divide(
+        F.regr_sxy("change", "market").over(series), F.regr_sxx("change", "market").over(series)
+    )
+    move = F.col("change") - exposure * F.col("market")
+    return Lookup(market, ["month"]).join(changes).select(*SERIES, "month", move.alias("move"))
+
+
+def _distinct_profiles(members: DataFrame, settings: Clustering) -> DataFrame:
+    """The monthly mean moves of the largest groups, less those that move with a larger one."""
+    profiles = materialize(
+        members.groupBy("group_name", "month").agg(
+            F.avg("move").alias("group_move"), F.count("*").alias("members")
         )
-        close = (F.col("shared_months") >= min_months) & (F.col("correlation") >= min_correlation)
-        return keep_first(fits.where(close), SERIES, [F.desc("correlation"), "group_name"])
-
-    seeds = _seed_currencies(moves, min_correlation, min_months, max_groups)
-    seeded = moves.where(F.col("currency").isin(seeds)).withColumn("group_name", F.col("currency"))
-    assigned = assign(seeded)
-    for _ in range(refinements):
-        assigned = assign(moves.join(assigned, list(SERIES)))
-
-    series = materialize(months.select(*SERIES).distinct().join(assigned, list(SERIES), "left"))
-    votes = series.dropna(subset="group_name").groupBy("currency", "group_name")
-    votes = votes.agg(F.sum("shared_months").alias("votes"))
-    usual = keep_first(votes, ["currency"], [F.desc("votes"), "group_name"])
-    usual = usual.select("currency", F.col("group_name").alias("label_group"))
-    is_suspect = F.coalesce(F.col("group_name") != F.col("label_group"), F.lit(False))
-    return Lookup(usual, ["currency"]).join(series, "left").withColumn("is_suspect", is_suspect)
-
-
-def _own_moves(months: DataFrame) -> DataFrame:
-    """Each ordinary monthly change less the median change of all series in that month."""
-    changes = months.dropna(subset="change")
-    # Counting changes by basis point bounds what an exact median has to hold.
-    tally = changes.groupBy("month", F.round("change", 4).alias("change")).count()
-    market = tally.groupBy("month").agg(F.percentile("change", 0.5, F.col("count")).alias("market"))
-    moves = Lookup(market, ["month"]).join(changes)
-    moves = moves.select(*SERIES, "month", (F.col("change") - F.col("market")).alias("move"))
-    return moves.where(F.abs("move") <= MAX_MONTHLY_CHANGE)
-
-
-def _seed_currencies(
-    moves: DataFrame, min_correlation: float, min_months: int, max_groups: int
-) -> list[str]:
-    """The best-covered currencies, leaving out each that moves with a better-covered one."""
-    coverage = moves.groupBy("currency").count().where(F.col("count") >= min_months)
-    ranked = [row.currency for row in coverage.orderBy(F.desc("count"), "currency").take(max_groups)]
-    candidates = moves.where(F.col("currency").isin(ranked)).groupBy("month", "currency")
+    )
+    sizes = profiles.groupBy("group_name").agg(
+        F.sum("members").alias("size"), F.count("*").alias("months")
+    )
+    largest = sizes.where(F.col("months") >= settings.min_months).orderBy(
+        F.desc("size"), "group_name"
+    )
+    names = [row.group_name for row in largest.take(settings.max_groups)]
+
     # At most ``max_groups`` rows per calendar month.
-    profiles = candidates.agg(F.avg("move").alias("move")).toArrow().to_pandas()
-    by_month = profiles.pivot(index="month", columns="currency", values="move")
-    alike = by_month.corr(min_periods=min_months) >= min_correlation
-
-    seeds: list[str] = []
-    for currency in ranked:
-        if not alike.loc[currency, seeds].any():
-            seeds.append(currency)
-    return seeds
+    table = profiles.where(F.col("group_name").isin(names)).toArrow().to_pandas()
+    by_month = table.pivot(index="month", columns="group_name", values="group_move")
+    alike = by_month.corr(min_periods=settings.min_months) >= settings.min_correlation
+    kept: list[str] = []
+    for name in names:
+        if not alike.loc[name, kept].any():
+            kept.append(name)
+    return profiles.where(F.col("group_name").isin(kept)).drop("members")
+
+
+def _fit_series(moves: DataFrame, profiles: DataFrame, settings: Clustering) -> DataFrame:
+    """For each series that moves with some group: the closest one, and all ``near_groups``."""
+    pairs = Lookup(profiles, ["month"], is_stored=True).join(moves).groupBy(*SERIES, "group_name")
+    near = pairs.agg(
+        F.count("*").alias("shared_months"),
+        # Sums of doubles vary in their last digits with the order of the rows.
+        F.round(pearson("move", "group_move"), 6).alias("correlation"),
+    ).where(
+        (F.col("shared_months") >= settings.min_months)
+        & (F.col("correlation") >= settings.min_correlation)
+    )
+    fits = near.groupBy(*SERIES).agg(
+        F.max(F.struct("correlation", "group_name", "shared_months")).alias("best"),
+        F.collect_list("group_name").alias("near_groups"),
+    )
+    return fits.select(
+        *SERIES, "best.group_name", "best.shared_months", "best.correlation", "near_groups"
+    )

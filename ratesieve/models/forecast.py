@@ -17,7 +17,7 @@ from ratesieve.sources.table import Table
 # The number of months of evidence that the prior drift is worth.
 _PRIOR_MONTHS = 36
 
-# A last level this many times above or below the one before is a slipped decimal point.
+# A last level this many times above or below the two before it is a slipped decimal point.
 _IMPLAUSIBLE_FACTOR = 5
 
 
@@ -74,9 +74,9 @@ def write_forecasts(levels: DataFrame, year: int, months: int, output: str) -> D
 
 def _summarize_histories(levels: DataFrame) -> DataFrame:
     """Per series: its ordinary changes, its last level, and the level that forecasts start from."""
-    level = F.col("level")
-    before = F.lag(level).over(Window.partitionBy(*SERIES).orderBy("month"))
-    slipped = F.greatest(level, before) > F.least(level, before) * _IMPLAUSIBLE_FACTOR
+    level, in_order = F.col("level"), Window.partitionBy(*SERIES).orderBy("month")
+    before, earlier = (F.lag(level, months).over(in_order) for months in (1, 2))
+    slipped = _far_apart(level, before) & ~_far_apart(before, earlier)
     trusted = with_changes(levels).withColumn("trusted", F.when(slipped, before).otherwise(level))
     # Decimal sums do not depend on the order of their terms, so forecasts repeat exactly.
     ordinary = F.when(F.abs("change") <= MAX_MONTHLY_CHANGE, F.col("change").cast("decimal(12,9)"))
@@ -89,5 +89,9 @@ def _summarize_histories(levels: DataFrame) -> DataFrame:
     )
 
 
+def _far_apart(one: Column, other: Column) -> Column:
+    return (one > other * _IMPLAUSIBLE_FACTOR) | (other > one * _IMPLAUSIBLE_FACTOR)
+
+
 def _drift(total_change: Column, changes: Column, prior: Column) -> Column:
     return (total_change + prior * _PRIOR_MONTHS) / (changes + _PRIOR_MONTHS)

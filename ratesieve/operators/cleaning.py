@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from ratesieve.functions.dates import month_name, year_of
 from ratesieve.functions.labels import normal_label, rewritten_label
 from ratesieve.functions.logic import evaluated_once
-from ratesieve.operators.duplicates import keep_first, one_per_day
+from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.numbering import Order
 from ratesieve.operators.skew import Lookup
 from ratesieve.policy import SUNDAY, CleaningPolicy, LabelRule
-from ratesieve.schema import DATE, QUOTE_KEY
+from ratesieve.schema import DATE, QUOTE_KEY, SERIES
 
 
 def is_valid_date(
@@ -85,7 +85,9 @@ def clean_currency(
 ) -> DataFrame:
     """The rows of one currency that :func:`clean` keeps, with each series in one partition."""
     chosen = _apply_row_rules(quotes, policy).where(is_currency(currency))
-    return repair_date_parts(one_per_day(chosen, order))
+    # One currency is so small a part of the table that shuffling it twice is cheaper than the
+    # extra scan with which ``one_per_day`` saves a shuffle.
+    return repair_date_parts(keep_first(chosen, QUOTE_KEY, order).repartition(*SERIES))
 
 
 def is_currency(currency: str) -> Column:

@@ -30,8 +30,9 @@ def currency_correlation(
     two blocks meet under a join key of their own, so a large matrix is spread over many tasks.
     """
     series = Window.partitionBy(*SERIES)
-    # Exact offsets from one of its own values keep a high, flat series precise as doubles.
-    offset = (F.col(measure) - F.min(measure).over(series)).cast("double")
+    # Exact offsets from its typical value keep a high, flat series precise as doubles.
+    typical = F.percentile(measure, 0.5).over(series).cast("decimal(21,6)")
+    offset = (F.col(measure) - typical).cast("double")
     points = materialize(
         monthly.withColumns({"value": offset, "months": F.count("*").over(series)})
         .where(F.col("months") >= min_months)
@@ -54,7 +55,8 @@ def currency_correlation(
         )
 
     tile_month = ["source_id", "block_a", "block_b", "rate_year", "rate_month"]
-    shared = side("a", "b").join(side("b", "a").hint("shuffle_hash"), tile_month)
+    # Spark cannot see how far the blocks multiply a side, so it must not choose to broadcast one.
+    shared = side("a", "b").join(side("b", "a").hint("merge"), tile_month)
     return (
         shared.where(F.col("currency_a") < F.col("currency_b"))
         .groupBy("source_id", "currency_a", "currency_b")

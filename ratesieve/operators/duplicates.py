@@ -54,7 +54,13 @@ def conflicting_copies(
     rows: DataFrame, key: Sequence[str], measures: Sequence[str] = RATES, shown: str = CENTRAL
 ) -> DataFrame:
     """The keys whose rows hold more than one version of ``measures``, with the span of one."""
-    versions = rows.groupBy(*key, *measures).agg(
+
+    def drop_single_rows(small: DataFrame) -> DataFrame:
+        counted = small.withColumn("_copies", F.count("*").over(Window.partitionBy(*key)))
+        return counted.where(F.col("_copies") > 1).drop("_copies")
+
+    repeated = by_group_size(rows, key, small=drop_single_rows, large=lambda large: large)
+    versions = repeated.groupBy(*key, *measures).agg(
         F.count("*").alias("copies"), F.min("id").alias("kept_id")
     )
     keys = versions.groupBy(*key).agg(

@@ -39,21 +39,28 @@ class SmallGroups(Groups):
     """For groups known to fit in a task. Needs no shuffle if their rows already lie together."""
 
     def summarize(self, rows: DataFrame, statistics: Statistics) -> DataFrame:
-        quantiles, aggregates = _separate(statistics)
-        measures = sorted({quantile.measure for quantile in quantiles.values()})
-        arrays = [F.sort_array(F.collect_list(m)).alias(f"_sorted_{m}") for m in measures]
-        picked = {name: q.of_sorted(F.col(f"_sorted_{q.measure}")) for name, q in quantiles.items()}
-        summary = rows.groupBy(*self.by).agg(*arrays, *aggregates).withColumns(picked)
-        return summary.select(*self.by, *statistics)
+        return self._summarize(rows, statistics, F.collect_list)
 
     def attach(
         self, rows: DataFrame, statistics: Statistics, derived: Mapping[str, Column] | None = None
     ) -> DataFrame:
         members = F.collect_list(F.struct(*[c for c in rows.columns if c not in self.by]))
-        summary = self.summarize(rows, {**statistics, "_members": members})
+        summary = self._summarize(
+            rows, {**statistics, "_members": members}, lambda m: F.array_compact(members[m])
+        )
         summary = summary.withColumns(dict(derived or {}))
         return summary.select("*", F.inline("_members")).drop("_members")
 
+    def _summarize(
+        self, rows: DataFrame, statistics: Statistics, values_of: Callable[[str], Column]
+    ) -> DataFrame:
+        quantiles, aggregates = _separate(statistics)
+        measures = sorted({quantile.measure for quantile in quantiles.values()})
+        arrays = [F.sort_array(values_of(m)).alias(f"_sorted_{m}") for m in measures]
+        picked = {name: q.of_sorted(f"_sorted_{q.measure}") for name, q in quantiles.items()}
+        summary = rows.groupBy(*self.by).agg(*arrays, *aggregates).withColumns(picked)
+        return summary.select(*self.by, *statistics)
+
 
 class LargeGroups(Groups):
     """For groups of any size. Reads the rows several times, and never brings a group together."""

@@ -11,6 +11,7 @@ from ratesieve.functions.ranks import Quantile, discrete, median, quartiles
 from ratesieve.functions.rates import fences, outside
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.groups import LargeGroups, SmallGroups
+from ratesieve.operators.selection import select_quantiles
 from ratesieve.operators.skew import by_group_size
 from ratesieve.schema import AVERAGE_TYPE, CENTRAL, DATE, QUOTE_KEY, RATE_TYPE, SERIES
 from ratesieve.sources.scratch import materialize
@@ -22,23 +23,15 @@ def rank_medians(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:
     ``median_as_written`` is the value at position ``(n - 1) // 2`` counted from 1, and null for
     fewer than three values. It serves to reconcile figures that were computed that way.
     """
-    off_by_one = Quantile(measure, lambda count: F.when(count >= 3, F.floor((count - 1) / 2)))
-    summary = LargeGroups(by).summarize(
-        rows,
-        {
-            "datapoints": F.count(measure),
-            "median_rate": median(measure),
-            "median_as_written": off_by_one,
-            "min_rate": F.min(measure),
-            "max_rate": F.max(measure),
-        },
-    )
-    return summary.withColumns(
-        {
-            "median_rate": F.col("median_rate").cast(AVERAGE_TYPE),
-            "median_as_written": F.col("median_as_written").cast(RATE_TYPE),
-        }
-    )
+    wanted = {
+        "median_rate": median(measure),
+        "median_as_written": Quantile(measure, "({n} - 1) div 2"),
+        "min_rate": discrete(measure, "0"),
+        "max_rate": discrete(measure, "1"),
+    }
+    types = {**dict.fromkeys(wanted, RATE_TYPE), "median_rate": AVERAGE_TYPE}
+    summary = select_quantiles(rows, by, wanted, count_as="datapoints")
+    return summary.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
 
 
 def with_both_medians(rows: DataFrame, by: Sequence[str], measure: str) -> DataFrame:

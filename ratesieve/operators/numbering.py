@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,27 +40,43 @@ def number_groups(
 
     ``aggregates`` of the whole group, such as its size, are added to every row as well.
     """
-    aggregates = aggregates or {}
-    group = Window.partitionBy(*by)
-
-    def in_one_window(small: DataFrame) -> DataFrame:
-        in_order = group.orderBy(*order)
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals = {alias: aggregate.over(whole) for alias, aggregate in aggregates.items()}
-        return small.withColumns({name: F.row_number().over(in_order).cast("bigint"), **totals})
-
-    def in_slices(large: DataFrame) -> DataFrame:
-        placed, slices = _sort_into_slices(large, by, order)
-        rows_before = F.sum("_size").over(group.orderBy("_slice")) - F.col("_size")
-        shifts = slices.select(*by, "_slice", (rows_before + 1 - F.col("_first")).alias("_shift"))
-        numbered = Lookup(shifts, [*by, "_slice"]).join(placed)
-        numbered = numbered.withColumn(name, F.col("_place") + F.col("_shift"))
-        if aggregates:
-            totals = [aggregate.alias(alias) for alias, aggregate in aggregates.items()]
-            numbered = Lookup(placed.groupBy(*by).agg(*totals), by).join(numbered)
-        return numbered.drop("_slice", "_place", "_shift")
-
-    return by_group_size(rows, by, in_one_window, in_slices)
+    settings = {"by": by, "order": order, "name": name, "aggregates": aggregates}
+    return by_group_size(
+        rows, by, partial(number_small_groups, **settings), partial(number_large_groups, **settings)
+    )
+
+
+def number_small_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    name: str,
+    aggregates: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`number_groups` for groups that are known to fit in a task: one window."""
+    in_order = Window.partitionBy(*by).orderBy(*order)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {alias: aggregate.over(whole) for alias, aggregate in (aggregates or {}).items()}
+    return rows.withColumns({name: F.row_number().over(in_order).cast("bigint"), **totals})
+
+
+def number_large_groups(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    name: str,
+    aggregates: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`number_groups` for groups of any size: a parallel sort that may cut through them."""
+    placed, slices = _sort_into_slices(rows, by, order)
+    rows_before = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice")) - F.col("_size")
+    shifts = slices.select(*by, "_slice", (rows_before + 1 - F.col("_first")).alias("_shift"))
+    numbered = Lookup(shifts, [*by, "_slice"]).join(placed)
+    numbered = numbered.withColumn(name, F.col("_place") + F.col("_shift"))
+    if aggregates:
+        totals = [aggregate.alias(alias) for alias, aggregate in aggregates.items()]
+        numbered = Lookup(placed.groupBy(*by).agg(*totals), by).join(numbered)
+    return numbered.drop("_slice", "_place", "_shift")
 
 
 def _sort_into_slices(

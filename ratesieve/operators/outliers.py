@@ -97,7 +97,7 @@ def rolling_outliers(
         .where((F.size("_history") == history) & disagree(rule.measures, rule.tolerance))
         .withColumn("_history", F.sort_array("_history"))
     )
-    q1, q3 = (quartile.of_sorted(F.col("_history")) for quartile in quartiles(measure))
+    q1, q3 = (quartile.of_sorted("_history") for quartile in quartiles(measure))
     lower, upper = fences(q1, q3, rule.iqr_multiple)
     # As generator output the fences are computed once, and not again by the filter.
     both = F.inline(F.array(F.struct(lower.alias("lower_fence"), upper.alias("upper_fence"))))

@@ -64,17 +64,23 @@ def cleaning_profile(quotes: DataFrame, policy: CleaningPolicy) -> DataFrame:
         .groupBy(*QUOTE_KEY)
         .agg(F.count("*").alias("copies"), F.min_by(date_parts_agree(), "id").alias("agrees"))
     )
-    copies, one = F.col("copies"), F.lit(1)
-    dated = is_valid_date(policy.as_of, policy.closed_weekdays)
+    kinds = keys.groupBy(
+        "currency",
+        "agrees",
+        weekday_name(DATE).alias("weekday"),
+        is_valid_date(policy.as_of, policy.closed_weekdays).alias("dated"),
+    ).agg(F.sum("copies").alias("total"), F.count("*").alias("distinct"))
+
+    total, distinct, dated = F.col("total"), F.col("distinct"), F.col("dated")
     kept = dated & ~F.col("currency").isin(*policy.dropped_currencies)
     entries = F.array(
-        _entry("weekday", weekday_name(DATE), copies),
-        _entry("currency", F.col("currency"), F.when(dated, copies)),
-        _entry("duplicates", F.lit("Total"), F.when(kept, copies)),
-        _entry("duplicates", F.lit("Distinct"), F.when(kept, one)),
-        _entry("consistency", consistency_category(F.col("agrees")), F.when(kept, one)),
+        _entry("weekday", F.col("weekday"), total),
+        _entry("currency", F.col("currency"), F.when(dated, total)),
+        _entry("duplicates", F.lit("Total"), F.when(kept, total)),
+        _entry("duplicates", F.lit("Distinct"), F.when(kept, distinct)),
+        _entry("consistency", consistency_category(F.col("agrees")), F.when(kept, distinct)),
     )
-    counted = keys.select(F.inline(entries)).where(F.col("observations").isNotNull())
+    counted = kinds.select(F.inline(entries)).where(F.col("observations").isNotNull())
     return counted.groupBy("report", "category").agg(F.sum("observations").alias("observations"))
 
 
@@ -82,5 +88,5 @@ def _entry(report: str, category: Column, observations: Column) -> Column:
     return F.struct(
         F.lit(report).alias("report"),
         category.alias("category"),
-        observations.cast("bigint").alias("observations"),
+        observations.alias("observations"),
     )

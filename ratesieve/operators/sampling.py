@@ -7,9 +7,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.functions.ranks import discrete
-from ratesieve.operators.numbering import number_groups
+from ratesieve.functions.ranks import Quantile, discrete
+from ratesieve.operators.groups import LargeGroups
+from ratesieve.operators.numbering import number_groups, number_large_groups, number_small_groups
 from ratesieve.operators.selection import select_quantiles
+from ratesieve.operators.skew import by_group_size
 from ratesieve.schema import DATE, SERIES
 from ratesieve.sources.scratch import materialize
 
@@ -19,9 +21,7 @@ def top_share(rows: DataFrame, share: Decimal, row_id: str = "id") -> DataFrame:
 
     Only that column is read to find the last value; the rows are neither sorted nor shuffled.
     """
-    if share == 0:
-        return rows.limit(0)
-    last = select_quantiles(rows, (), {"last": discrete(row_id, share)}).first()["last"]
+    last = select_quantiles(rows, (), {"last": _last_of_share(row_id, share)}).first()["last"]
     return rows.where(F.col(row_id) <= F.lit(last).cast(rows.schema[row_id].dataType))
 
 
@@ -38,10 +38,28 @@ def stratified_sample(
 ) -> DataFrame:
     """Exactly ``share`` of each stratum's rows, rounded up, each as likely as any other.
 
-    Rows are drawn by a hash of their unique id, so the sample does not depend on how the table is
-    stored. Adds the stratum's size, ``stratum_rows``, and ``pick_no``, which counts by id.
+    The lowest lots are drawn, a lot being the hash of a row's unique integer id. So the sample does
+    not depend on how the table is stored, and since that hash maps 64 bits one to one, lots never
+    tie. Adds ``pick_no``, which counts by id, and the stratum's size, ``stratum_rows``.
     """
-    lot = F.xxhash64(F.lit(seed), row_id)
-    drawn = number_groups(rows, strata, [lot, row_id], "_draw", {"stratum_rows": F.count("*")})
-    picked = drawn.where(F.col("_draw") <= F.ceil(F.col("stratum_rows") * F.lit(share)))
-    return number_groups(materialize(picked.drop("_draw")), strata, [row_id], "pick_no")
+    size = {"stratum_rows": F.count("*")}
+
+    def by_sorting(small: DataFrame) -> DataFrame:
+        drawn = number_small_groups(small, strata, ["_lot"], "_draw", size)
+        picked = drawn.where(F.col("_draw") <= F.ceil(F.col("stratum_rows") * F.lit(share)))
+        return number_small_groups(picked.drop("_draw"), strata, [row_id], "pick_no")
+
+    def by_threshold(large: DataFrame) -> DataFrame:
+        drawn = LargeGroups(strata).attach(large, {"_last": _last_of_share("_lot", share), **size})
+        picked = materialize(drawn.where(F.col("_lot") <= F.col("_last")).drop("_last"))
+        return number_large_groups(picked, strata, [row_id], "pick_no")
+
+    lots = rows.withColumn("_lot", F.xxhash64(F.lit(seed), F.col(row_id).cast("bigint")))
+    sample = by_group_size(lots, strata, by_sorting, by_threshold)
+    return sample.select(*rows.columns, "pick_no", "stratum_rows")
+
+
+def _last_of_share(measure: str, share: Decimal) -> Quantile:
+    if share <= 0:
+        raise ValueError(f"the share of rows to pick must be positive, not {share}")
+    return discrete(measure, share)

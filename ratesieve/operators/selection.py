@@ -27,11 +27,13 @@ def select_quantiles(
     by: Sequence[str],
     quantiles: Mapping[str, Quantile],
     weight: str | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """One row per group with the named quantiles of its decimal or integer measures.
 
     ``rows`` is read several times. A row stands for ``weight`` equal rows, if that column is
-    given. Groups without any non-null value are absent.
+    given. ``count_as`` names a column for the number of values, which costs no further scan.
+    Groups without any non-null value are absent.
     """
     measures = sorted({quantile.measure for quantile in quantiles.values()})
     values = _one_value_per_row(rows, by, measures, weight)
@@ -41,7 +43,7 @@ def select_quantiles(
         """Whether a range holds the quantile's lower rank, and whether it holds the upper."""
         first, last = F.col("_before") + 1, F.col("_before") + F.col("_count")
         same_measure = F.col("_measure") == measures.index(quantile.measure)
-        return [same_measure & rank.between(first, last) for rank in quantile.ranks(F.col("_all"))]
+        return [same_measure & rank.between(first, last) for rank in quantile.ranks("_all")]
 
     held = {name: holders(quantile) for name, quantile in quantiles.items()}
     is_wanted = any_of(test for tests in held.values() for test in tests)
@@ -58,12 +60,17 @@ def select_quantiles(
         if lookup.table.where("_crowded").isEmpty():
             break
 
-    results = []
-    for name, quantile in quantiles.items():
-        lower, upper = (F.max(F.when(test, F.col("_low"))) for test in held[name])
-        count = F.max(F.when(held[name][0], F.col("_all")))
-        results.append(quantile.between(count, lower, upper).alias(name))
-    return ranges.groupBy(*by).agg(*results)
+    found, results = [F.max("_all").alias(count_as or "_all")], []
+    for name, (holds_lower, holds_upper) in held.items():
+        found.append(
+            F.struct(
+                F.max(F.when(holds_lower, F.col("_all"))).alias("n"),
+                F.max(F.when(holds_lower, F.col("_low"))).alias("lower"),
+                F.max(F.when(holds_upper, F.col("_low"))).alias("upper"),
+            ).alias(name)
+        )
+        results.append(quantiles[name].between(f"`{name}`.n", f"`{name}`.lower", f"`{name}`.upper"))
+    return ranges.groupBy(*by).agg(*found).withColumns(dict(zip(held, results))).drop("_all")
 
 
 def _one_value_per_row(

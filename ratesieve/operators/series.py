@@ -9,7 +9,7 @@ from ratesieve.functions.dates import business_day_number
 from ratesieve.functions.decimals import ratio
 from ratesieve.operators.cleaning import is_currency
 from ratesieve.operators.duplicates import keep_first
-from ratesieve.operators.skew import Lookup
+from ratesieve.operators.skew import Lookup, by_group_size
 from ratesieve.policy import SATURDAY, SUNDAY
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, SERIES
 
@@ -71,22 +71,37 @@ def cross_rates(quotes: DataFrame, base_currency: str) -> DataFrame:
     up to the quote's own, with a positive base rate, and ``cross_rate`` is the quotient of the
     two central rates; both are null if there is no such day.
 
-    The base rate is carried forward along each source's calendar, which has one row per day
-    however many currencies the source quotes. That turns the as-of join into an equi-join.
+    An ordinary source is sorted by day, and the base rate is carried forward along its rows. For
+    an oversized one it is carried along the source's calendar, which has one row per day however
+    many currencies are quoted, and joined back by day.
     """
     is_base = is_currency(base_currency)
-    calendar = quotes.groupBy("source_id", DATE).agg(
-        F.min_by(CENTRAL, F.when(is_base, F.col("id"))).alias("base_rate")
-    )
+    source_day = ["source_id", DATE]
+
+    def along_the_rows(small: DataFrame) -> DataFrame:
+        firsts = keep_first(small.repartition("source_id"), [*source_day, "currency"], ["id"])
+        marked = firsts.withColumn("base_rate", F.when(is_base, F.col(CENTRAL)))
+        return _carry_base_rate(marked).where(~is_base)
+
+    def along_the_calendar(large: DataFrame) -> DataFrame:
+        calendar = large.groupBy(*source_day).agg(
+            F.min_by(CENTRAL, F.when(is_base, F.col("id"))).alias("base_rate")
+        )
+        others = keep_first(large.where(~is_base), QUOTE_KEY, ["id"])
+        return Lookup(_carry_base_rate(calendar), source_day).join(others, "left")
+
+    priced = by_group_size(quotes, ["source_id"], along_the_rows, along_the_calendar)
+    cross_rate = ratio(F.col(CENTRAL), F.col("base_rate"))
+    return priced.withColumn("cross_rate", cross_rate).drop("base_rate")
+
+
+def _carry_base_rate(rows: DataFrame) -> DataFrame:
+    """Give each row its source's last positive ``base_rate`` up to and including its own day."""
     so_far = Window.partitionBy("source_id").orderBy(DATE)
     usable = F.col("base_rate") > 0
-    carried = calendar.withColumns(
+    return rows.withColumns(
         {
             "base_date": F.last(F.when(usable, F.col(DATE)), ignorenulls=True).over(so_far),
             "base_rate": F.last(F.when(usable, F.col("base_rate")), ignorenulls=True).over(so_far),
         }
     )
-    others = keep_first(quotes.where(~is_base), QUOTE_KEY, ["id"])
-    priced = Lookup(carried, ["source_id", DATE]).join(others, "left")
-    cross_rate = ratio(F.col(CENTRAL), F.col("base_rate"))
-    return priced.withColumn("cross_rate", cross_rate).drop("base_rate")

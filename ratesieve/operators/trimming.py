@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.functions.decimals import mean_of_total
+from ratesieve.functions.decimals import mean_of_total, truncated_array_mean
 from ratesieve.functions.ranks import quartiles
 from ratesieve.functions.rates import fences, outside
 from ratesieve.operators.selection import select_quantiles
@@ -33,7 +33,7 @@ def trim_until_stable(
 def _trim_arrays(rows: DataFrame, by: Sequence[str], measure: str, max_passes: int) -> DataFrame:
     """Sort each group into an array once, and run all passes on that."""
     values, lower, upper = F.col("values"), F.col("lower_fence"), F.col("upper_fence")
-    q1, q3 = (quartile.of_sorted(values) for quartile in quartiles(measure))
+    q1, q3 = (quartile.of_sorted("values") for quartile in quartiles(measure))
     new_fences = dict(zip(("lower_fence", "upper_fence"), fences(q1, q3)))
     lowest, highest = F.element_at(values, 1), F.element_at(values, -1)
     shrinks = (lowest < lower) | (highest > upper)
@@ -52,15 +52,14 @@ def _trim_arrays(rows: DataFrame, by: Sequence[str], measure: str, max_passes: i
     for _ in range(max_passes):
         arrays = arrays.withColumns(new_fences).withColumns(trimmed)
 
-    total = F.aggregate(values, F.lit(0).cast("decimal(38,6)"), lambda so_far, v: so_far + v)
-    return arrays.withColumn("total", total).select(
+    return arrays.select(
         *by,
         "observations",
         F.size(values).cast("bigint").alias("kept"),
         "rounds",
         lowest.alias("min_rate"),
         highest.alias("max_rate"),
-        mean_of_total(F.col("total"), F.size(values)).alias("avg_rate"),
+        truncated_array_mean(values).alias("avg_rate"),
     )
 
 

@@ -75,8 +75,7 @@ FROM rate_quotes QUALIFY row_number() OVER (ORDER BY id) <= (count(*) OVER () +
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable one percent of each source's quotes of each year, to be checked by eye."""
     quotes = raw_quotes(spark, data_dir).withColumn("stratum_year", year_of(DATE))
-    sample = sampling.stratified_sample(quotes, ["source_id", "stratum_year"], Decimal("0.01"))
-    return sample.select(*quotes.columns, "pick_no", "stratum_rows")
+    return sampling.stratified_sample(quotes, ["source_id", "stratum_year"], Decimal("0.01"))
 
 
 def date_extent(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.operators import correlation, reporting, series
 from ratesieve.operators.cleaning import clean_currency, is_currency, normalize_labels
-from ratesieve.operators.duplicates import one_per_day
+from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.numbering import number_table
 from ratesieve.operators.sampling import newest_first
 from ratesieve.queries import sql_parts as sql
@@ -20,7 +20,7 @@ from ratesieve.queries.common import (
     trading_days,
     trading_quotes,
 )
-from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, SERIES_YEAR
+from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, SERIES, SERIES_YEAR
 
 DOLLAR_VIEW = "dollar_quotes"
 
@@ -74,8 +74,8 @@ MONTHLY_AVERAGES_SQL = f"FROM {sql.monthly(sql.TRADING_DAYS)}"
 
 def year_end_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series' mean rates in each December, and in the month of the extract."""
-    closing = trading_quotes(spark, data_dir).where(reporting.in_snapshot_month(AS_OF))
-    return reporting.monthly_averages(one_per_day(closing))
+    daily = keep_first(trading_quotes(spark, data_dir), QUOTE_KEY, ["id"])
+    return reporting.year_end_snapshot(daily.repartition(*SERIES), AS_OF)
 
 
 YEAR_END_SNAPSHOT_SQL = f"""
@@ -160,7 +160,8 @@ def currency_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CURRENCY_CORRELATION_SQL = f"""
 WITH months AS (
-    SELECT *, avg_central_rate - max(avg_central_rate) OVER (PARTITION BY source_id, currency) AS x
+    SELECT *,
+        avg_central_rate - median(avg_central_rate) OVER (PARTITION BY source_id, currency) AS x
     FROM {sql.monthly(sql.TRADING_DAYS)})
 SELECT source_id, a.currency AS currency_a, b.currency AS currency_b, count(*) AS shared_months,
     if(count(DISTINCT a.x) > 1 AND count(DISTINCT b.x) > 1, corr(a.x, b.x), NULL) AS correlation

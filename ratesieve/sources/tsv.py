@@ -16,6 +16,7 @@ _FORMAT = {
     "nullValue": "NULL",
     "dateFormat": "yyyy-MM-dd",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

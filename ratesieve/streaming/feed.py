@@ -7,7 +7,7 @@ batch costs the same however long the feed has been running.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesieve.functions.decimals import mean_of_total
+from ratesieve.functions.decimals import truncated_array_mean
 from ratesieve.functions.logic import first_true
 from ratesieve.operators.cleaning import canonicalize, repair_date_parts, with_year_and_month
 from ratesieve.operators.messages import SEND_ORDER, valid_messages
@@ -111,13 +111,9 @@ class MonthlyAverages(_RunningSummary):
         )
         slots = [F.max(F.when(F.col("day") == day, F.col("message"))) for day in range(1, 32)]
         months = messages.groupBy(*self.key).agg(F.array_compact(F.array(*slots)).alias("days"))
-
-        def average(rate: str) -> Column:
-            total = F.aggregate(F.col("days")[rate], F.lit(0).cast("decimal(38,6)"), _add)
-            return mean_of_total(total, F.size("days")).alias(f"avg_{rate}")
-
+        averages = [truncated_array_mean(F.col("days")[r]).alias(f"avg_{r}") for r in RATES]
         observations = F.size("days").cast("bigint").alias("observations")
-        return months.select(*self.key, observations, *map(average, RATES))
+        return months.select(*self.key, observations, *averages)
 
 
 class FeedQuality(_RunningSummary):
@@ -156,7 +152,3 @@ def _is_future_dated() -> Column:
 
 def _plausible_messages(stream: DataFrame) -> DataFrame:
     return valid_messages(stream).where(~_is_sunday() & ~_is_future_dated())
-
-
-def _add(total: Column, value: Column) -> Column:
-    return total + value

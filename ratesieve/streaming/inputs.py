@@ -4,12 +4,14 @@ Every stream takes a limited number of files per batch. That bounds what the cop
 message can bring to one task, however large the backlog.
 """
 
+from collections.abc import Callable
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.sources.inputs import SCHEMAS
 from ratesieve.sources.lines import read_lines, write_lines
+from ratesieve.sources.versions import VersionedFolder
 
 REPLAY_BATCHES = 3
 
@@ -30,28 +32,32 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def replay_feed(feed: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored messages as a stream of about so many batches or more, by way of a new folder."""
-    spark = feed.sparkSession
-    feed.write.option("maxRecordsPerFile", _rows_per_file(feed, batches)).parquet(folder)
-    landed = spark.read.schema(feed.schema).parquet(folder)
-    return watch_feed(spark, folder, _files_per_batch(landed, batches))
+    """Stored messages as a stream of about so many batches, or more if they are many."""
 
+    def land(rows: DataFrame, path: str, rows_per_file: int) -> None:
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
 
-def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored lines as a stream of about so many batches or more, by way of a new folder."""
-    spark = lines.sparkSession
-    write_lines(lines, folder, _rows_per_file(lines, batches))
-    return watch_lines(spark, folder, _files_per_batch(read_lines(spark.read, folder), batches))
+    return watch_feed(feed.sparkSession, *_land_once(feed, folder, batches, land))
 
 
-def _full_batch(spark: SparkSession) -> int:
-    return _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism
+def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Stored lines as a stream of about so many batches, or more if they are many."""
+    return watch_lines(lines.sparkSession, *_land_once(lines, folder, batches, write_lines))
 
 
-def _rows_per_file(rows: DataFrame, batches: int) -> int:
-    return min(ceil(rows.count() / batches), _MAX_ROWS_PER_FILE)
+def _land_once(
+    rows: DataFrame, folder: str, batches: int, land: Callable[[DataFrame, str, int], None]
+) -> tuple[str, int]:
+    """The path of the files to replay, and how many make a batch. A restart finds the same files."""
+    spark = rows.sparkSession
+    arrivals = VersionedFolder(spark, folder)
+    if not arrivals.exists():
+        with arrivals.new_version() as path:
+            land(rows, path, min(ceil(rows.count() / batches), _MAX_ROWS_PER_FILE))
+    path = arrivals.current_versions()[-1].path
+    file_count = len(spark.read.format("binaryFile").load(path).inputFiles())
+    return path, max(1, min(file_count // batches, _full_batch(spark)))
 
 
-def _files_per_batch(landed: DataFrame, batches: int) -> int:
-    files = len(landed.inputFiles())
-    return max(1, min(round(files / batches), _full_batch(landed.sparkSession)))
+def _full_batch(spark: SparkSession) -> int:
+    return _MAX_FILES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -73,32 +73,33 @@ class NeighborRepairs(_FencedFeed):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.messages.append(keep_first(batch, QUOTE_KEY, latest_first()), batch_id)
         affected = arrived.where("is_outlier").select(*SERIES)
-        doubtful = self._repairs_within_reach(arrived) if self.repairs.exists() else None
-        if doubtful is not None:
-            affected = affected.union(doubtful.select(*SERIES))
-
+        if self.repairs.exists():
+            affected = affected.union(self._series_with_repairs_near(arrived))
         history = Lookup(affected.distinct(), SERIES).join(self.messages.read(), "semi")
-        changes = _repairs(history)
-        if doubtful is not None:
-            withdrawn = doubtful.withColumn("is_outlier", F.lit(False))
-            changes = keep_first(changes.unionByName(withdrawn), QUOTE_KEY, [F.desc("is_outlier")])
-        self.repairs.upsert(changes, batch_id)
+        self.repairs.upsert(_repairs(history), batch_id)
 
     def result(self) -> DataFrame:
         return self.repairs.read().where("is_outlier").select(*QUOTE_KEY, "message_id", *RATES)
 
-    def _repairs_within_reach(self, arrived: DataFrame) -> DataFrame:
-        """The standing repairs whose own day or neighbours the arrived messages may change."""
+    def _series_with_repairs_near(self, arrived: DataFrame) -> DataFrame:
+        """The series with a repair whose own day or neighbours the arrived messages may change."""
         spans = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
         apart = (F.col("last") < F.col("previous_date")) | (F.col("first") > F.col("next_date"))
         standing = self.repairs.read().where("is_outlier").join(spans, list(SERIES))
-        return standing.where(~apart.eqNullSafe(True)).drop("first", "last")
+        return standing.where(~apart.eqNullSafe(True)).select(*SERIES)
 
 
 def _repairs(messages: DataFrame) -> DataFrame:
-    """The repaired outliers among the latest of each day's messages, with their neighbours' dates."""
+    """The latest message, repaired if need be, of each day that ever had an outlier.
+
+    Where a revision has cleared the day, ``is_outlier`` is false, which withdraws its repair.
+    """
+    days = messages.groupBy(*QUOTE_KEY).agg(
+        F.max(F.struct(*SEND_ORDER, *RATES, "is_outlier")).alias("latest"),
+        F.bool_or("is_outlier").alias("ever_outlier"),
+    )
     in_order = Window.partitionBy(*SERIES).orderBy(DATE)
     dates = {"previous_date": F.lag(DATE).over(in_order), "next_date": F.lead(DATE).over(in_order)}
-    daily = keep_first(messages, QUOTE_KEY, latest_first()).withColumns(dates)
-    repaired = replace_by_neighbors(daily).where("is_outlier")
+    daily = days.select(*QUOTE_KEY, "latest.*", "ever_outlier").withColumns(dates)
+    repaired = replace_by_neighbors(daily).where("ever_outlier")
     return repaired.select(*QUOTE_KEY, "message_id", *RATES, *dates, "is_outlier")

@@ -21,6 +21,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The text that ``explain`` prints."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples with nulls last."""
     arrow = _as_arrow(table.select(list(columns)) if columns else table)
