@@ -85,7 +85,7 @@ def quote_symptoms(quotes: DataFrame) -> DataFrame:
 
 
 def latest_verdicts(reviews: DataFrame, test_from: date) -> DataFrame:
-    """Per quote ``id``: its latest decided verdict, and whether that is to ``train`` or ``test``."""
+    """Per quote ``id``: its latest decided verdict, and its use, ``train`` or ``test``."""
     decided = reviews.where(F.isnotnull("is_error"))
     latest = keep_first(decided, ["quote_id"], [F.desc("reviewed_at"), F.desc("review_id")])
     use = F.when(F.col("reviewed_at").cast("date") < test_from, "train").otherwise("test")
@@ -114,8 +114,8 @@ def area_under_roc(model: ErrorModel, cases: DataFrame) -> float | None:
     """The chance that the model ranks an error above a sound quote; None without one of each."""
     if not _has_both_labels(cases):
         return None
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", weightCol="count", numBins=0)
-    return evaluator.evaluate(cases.withColumn("score", model.score()))
+    evaluator = BinaryClassificationEvaluator(weightCol="count", numBins=0)
+    return evaluator.evaluate(cases.withColumn("rawPrediction", model.score()))
 
 
 def score_quotes(quotes: DataFrame, reviews: DataFrame, test_from: date, output: str) -> DataFrame:

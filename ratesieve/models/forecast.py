@@ -64,7 +64,7 @@ def forecast_errors(forecasts: DataFrame, levels: DataFrame) -> DataFrame:
 
 @scratch_scope()
 def write_forecasts(levels: DataFrame, year: int, months: int, output: str) -> DataFrame:
-    """Store ``forecasts``, and their ``forecast_errors`` on the held-out months; return the former."""
+    """Store and return ``forecasts``, and store their ``forecast_errors`` on the held-out year."""
     spark = levels.sparkSession
     levels = materialize(levels)
     forecasts = Table(spark, f"{output}/forecasts").replace(forecast_levels(levels, year, months))

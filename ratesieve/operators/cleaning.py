@@ -36,7 +36,9 @@ def normalize_labels(rows: DataFrame, column: str = "currency") -> DataFrame:
     return rows.withColumn(column, normal_label(column))
 
 
-def canonicalize(rows: DataFrame, rules: Sequence[LabelRule], column: str = "currency") -> DataFrame:
+def canonicalize(
+    rows: DataFrame, rules: Sequence[LabelRule], column: str = "currency"
+) -> DataFrame:
     """Normalise a label and rewrite it by ``rules``, each seeing the result of those before."""
     rewritten = evaluated_once(rewritten_label(F.col(column), rules))
     return normalize_labels(rows, column).withColumn(column, rewritten)

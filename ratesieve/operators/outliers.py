@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.functions.logic import any_of
+from ratesieve.functions.logic import any_of, evaluated_once
 from ratesieve.functions.ranks import Quantile, quartiles
 from ratesieve.functions.rates import disagree, fences, outside
 from ratesieve.operators.groups import Groups, SmallGroups, for_each_group, summarize
@@ -92,16 +92,16 @@ def rolling_outliers(
     ``daily`` must hold one row per series and day. Rows with a shorter history are not judged.
     """
     preceding = Window.partitionBy(*series).orderBy(day).rowsBetween(-history, -1)
-    suspects = (
+    q1, q3 = (quartile.of_sorted("_history") for quartile in quartiles(measure))
+    lower, upper = fences(F.col("_quartiles")[0], F.col("_quartiles")[1], rule.iqr_multiple)
+    return (
         daily.withColumn("_history", F.collect_list(measure).over(preceding))
         .where((F.size("_history") == history) & disagree(rule.measures, rule.tolerance))
         .withColumn("_history", F.sort_array("_history"))
+        .withColumn("_quartiles", evaluated_once(F.array(q1, q3)))
+        .select(*daily.columns, lower.alias("lower_fence"), upper.alias("upper_fence"))
+        .where(outside(measure))
     )
-    q1, q3 = (quartile.of_sorted("_history") for quartile in quartiles(measure))
-    lower, upper = fences(q1, q3, rule.iqr_multiple)
-    # As generator output the fences are computed once, and not again by the filter.
-    both = F.inline(F.array(F.struct(lower.alias("lower_fence"), upper.alias("upper_fence"))))
-    return suspects.select(*daily.columns, both).where(outside(measure))
 
 
 def _fence_names(measure: str) -> tuple[str, str]:

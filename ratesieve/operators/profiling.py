@@ -100,7 +100,9 @@ def share_balance(rows: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return _counts_with_totals(rows, by).withColumns(shares).drop("_total", "_categories")
 
 
-def monthly_counts(rows: DataFrame, year: int, by: Sequence[str] = (), day: str = DATE) -> DataFrame:
+def monthly_counts(
+    rows: DataFrame, year: int, by: Sequence[str] = (), day: str = DATE
+) -> DataFrame:
     """The number of rows in each month of one year, written ``yyyy-MM``."""
     in_year = rows.where(F.col(day).between(date(year, 1, 1), date(year, 12, 31)))
     months = in_year.groupBy(*by, F.date_format(day, "yyyy-MM").alias("year_month"))
@@ -143,6 +145,6 @@ def _counts_with_totals(rows: DataFrame, by: Sequence[Column | str]) -> DataFram
 
 
 def _count_distinct_below_64(number: Column) -> Column:
-    """Count distinct small numbers in a bit set, which unlike ``count_distinct`` adds no shuffle."""
+    """Count distinct small numbers in a bit set, without the shuffle of ``count_distinct``."""
     bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number)
     return F.bit_count(F.bit_or(bit)).cast("bigint")

@@ -50,7 +50,7 @@ def replace_by_neighbors(
 def repair_outliers(
     daily: DataFrame, rule: OutlierRule = ANY_RATE, series: Sequence[str] = SERIES, day: str = DATE
 ) -> DataFrame:
-    """Find the outliers of all tested measures, then repair them in one pass; add ``is_outlier``."""
+    """Mark the outliers of all tested measures as ``is_outlier``, then repair them in one pass."""
     flagged = flag_outliers(daily, rule, series, day).select(*daily.columns, "is_outlier")
     return replace_by_neighbors(flagged, rule.measures, series, day).drop("at_edge")
 

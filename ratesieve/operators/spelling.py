@@ -69,4 +69,5 @@ def _one_edit_links(nodes: DataFrame) -> DataFrame:
     # A digest keeps what is shuffled linear in the length of a label.
     rest = F.unhex(F.sha2(F.overlay("label", F.lit(""), hole, "width"), 256))
     patterns = patterns.select("node", hole, rest.alias("rest"))
-    return patterns.select("node", F.min("node").over(Window.partitionBy("rest", hole)).alias("hub"))
+    least = F.min("node").over(Window.partitionBy("rest", hole))
+    return patterns.select("node", least.alias("least"))

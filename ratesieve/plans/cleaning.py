@@ -45,7 +45,7 @@ def write_repaired_table(
 
 
 def write_date_audit(quotes: DataFrame, output: str) -> DataFrame:
-    """Replace the table ``date_audit`` of quotes whose written year or month is not their date's."""
+    """Replace the table ``date_audit`` of the quotes with a wrong written year or month."""
     audit = date_part_mismatches(quotes).select(
         "id",
         "source_id",
@@ -84,7 +84,7 @@ def collect_outliers(
 
 
 def export_profiles(quotes: DataFrame, policy: CleaningPolicy, output: str) -> DataFrame:
-    """Store the cleaning profile as the table ``profile``, and export each report under its name."""
+    """Store the cleaning profile as the table ``profile``, and export each of its reports."""
     spark = quotes.sparkSession
     profile = Table(spark, f"{output}/profile").replace(cleaning_profile(quotes, policy))
     for report in PROFILE_REPORTS:

@@ -33,7 +33,9 @@ CHECKED_LINES = f"""(
     FROM split)"""
 
 
-def import_extract_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def import_extract_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Import the scraped lines into a typed staging table, and quarantine those that break it."""
     lines = read_input(spark, data_dir, "extract_lines")
     return ingest.import_lines(lines, job_folder(spark, "import", output))
@@ -87,7 +89,8 @@ def extract_to_report_run(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Go from the scraped lines to the exported monthly dollar report in one restartable run."""
-    return ExtractRun(spark, data_dir, job_folder(spark, "extract-run", output), AS_OF, DOLLAR).run()
+    folder = job_folder(spark, "extract-run", output)
+    return ExtractRun(spark, data_dir, folder, AS_OF, DOLLAR).run()
 
 
 _IMPORTED_DOLLAR_DAYS = sql.dollar_days(f"({IMPORT_EXTRACT_FILES_SQL})", "file_id, line_no")

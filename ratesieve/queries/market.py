@@ -107,5 +107,9 @@ def approx_outlier_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct labels, series and daily quotes each year holds."""
-    keys = {"distinct_labels": ["currency"], "distinct_series": SERIES, "distinct_quotes": QUOTE_KEY}
+    keys = {
+        "distinct_labels": ["currency"],
+        "distinct_series": SERIES,
+        "distinct_quotes": QUOTE_KEY,
+    }
     return estimates.approx_distinct_counts(quotes_by_year(spark, data_dir), ["rate_year"], keys)

@@ -17,7 +17,9 @@ from ratesieve.sources.inputs import read_input
 from ratesieve.sources.scratch import job_folder
 
 
-def learned_error_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def learned_error_scores(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Score how likely each quote is mistyped, learning from the verdicts before October 2022."""
     quotes, reviews = raw_quotes(spark, data_dir), read_input(spark, data_dir, "quote_reviews")
     return score_quotes(quotes, reviews, date(2022, 10, 1), job_folder(spark, "scores", output))

@@ -195,7 +195,9 @@ FROM {sql.QUOTES} GROUP BY ALL HAVING versions > 1
 """
 
 
-def date_part_mismatches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def date_part_mismatches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store an audit table of the quotes whose written year or month is not their date's."""
     return jobs.write_date_audit(raw_quotes(spark, data_dir), job_folder(spark, "audit", output))
 

@@ -1,9 +1,9 @@
 """The Parquet tables that jobs write."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -61,32 +61,39 @@ class Table(VersionedFolder):
 class KeyedTable(Table):
     """A table with one row per key, in which a later row replaces an earlier one.
 
+    With ``combine``, the two are merged instead, by the aggregate that it names for each column.
     An upsert writes only the changed rows, so its cost does not grow with the table. Reading
     resolves them, and once ``max_versions`` have piled up they are folded into one.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_versions: int = 32):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Mapping[str, Callable[[str], Column]] | None = None,
+        max_versions: int = 32,
+    ):
         super().__init__(spark, path)
         self.key = list(key)
+        self.combine = combine
         self.max_versions = max_versions
 
     def read(self) -> DataFrame:
-        """The newest row of each key as of now."""
+        """The row of each key as of now."""
         versions = self.current_versions()
         if len(versions) == 1:
             return self._scan(versions[0].path)
         layers = [self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-        return (
-            reduce(DataFrame.unionByName, layers)
-            .withColumn("_age", F.row_number().over(newest_first))
-            .where(F.col("_age") == 1)
-            .drop("_version", "_age")
-        )
+        rows = reduce(DataFrame.unionByName, layers)
+        if self.combine:
+            return self._combined(rows)
+        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_version", "_age")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert or replace ``rows``, which must hold each key at most once."""
-        self.append(rows, batch_id)
+        """Merge ``rows`` into the table. Without ``combine`` they may hold each key only once."""
+        self.append(self._combined(rows) if self.combine else rows, batch_id)
         if len(self.current_versions()) >= self.max_versions:
             self.compact()
 
@@ -96,3 +103,7 @@ class KeyedTable(Table):
         if earlier:
             with self.new_version(number=last.number) as path:
                 self._write(self.read(), path)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
+        return rows.groupBy(*self.key).agg(*merged)

@@ -12,22 +12,29 @@ from ratesieve.operators.extracts import (
     refused_lines,
 )
 from ratesieve.schema import DATE
-from ratesieve.sources.table import Table
-from ratesieve.streaming.job import StreamJob
+from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.streaming.job import StreamJob, cached
+
+_TALLY = {
+    "accepted_rows": F.sum,
+    "refused_rows": F.sum,
+    "skipped_rows": F.sum,
+    "first_date": F.min,
+    "last_date": F.max,
+}
 
 
 class ExtractImport(StreamJob):
-    """Append accepted lines to ``staging`` and refused ones to ``quarantine``, with a tally.
+    """Append accepted lines to ``staging`` and refused ones to ``quarantine``.
 
-    A scraped file may be spread over several batches. Each appends its own counts to ``tallies``,
-    and the result adds them up per file.
+    ``tally`` keeps the counts of each scraped file, whose lines may be spread over many batches.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
+        self.table = KeyedTable(spark, f"{output}/tally", ["file_id"], _TALLY)
         self.staging = Table(spark, f"{output}/staging")
         self.quarantine = Table(spark, f"{output}/quarantine")
-        self.tallies = Table(spark, f"{output}/tallies")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return check_lines(stream)
@@ -35,25 +42,15 @@ class ExtractImport(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_accepted = F.col("outcome") == ACCEPTED
         accepted_date = F.when(is_accepted, F.col(DATE))
-        batch.persist()
-        try:
+        tally = batch.select(
+            "file_id",
+            is_accepted.cast("int").alias("accepted_rows"),
+            is_refused().cast("int").alias("refused_rows"),
+            (F.col("outcome") == SKIPPED).cast("int").alias("skipped_rows"),
+            accepted_date.alias("first_date"),
+            accepted_date.alias("last_date"),
+        )
+        with cached(batch):
             self.staging.append(accepted_quotes(batch), batch_id)
             self.quarantine.append(refused_lines(batch), batch_id)
-            tally = batch.groupBy("file_id").agg(
-                F.count_if(is_accepted).alias("accepted_rows"),
-                F.count_if(is_refused()).alias("refused_rows"),
-                F.count_if(F.col("outcome") == SKIPPED).alias("skipped_rows"),
-                F.min(accepted_date).alias("first_date"),
-                F.max(accepted_date).alias("last_date"),
-            )
-            self.tallies.append(tally, batch_id)
-        finally:
-            batch.unpersist()
-
-    def result(self) -> DataFrame:
-        files = self.tallies.read().groupBy("file_id")
-        return files.agg(
-            *[F.sum(name).alias(name) for name in ("accepted_rows", "refused_rows", "skipped_rows")],
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-        )
+            self.table.upsert(tally, batch_id)

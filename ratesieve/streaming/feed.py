@@ -15,7 +15,8 @@ from ratesieve.operators.validation import has_null, schema_violation
 from ratesieve.policy import SPELLING_RULES, SUNDAY, THIN_CURRENCIES, THIN_YEARS
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY, RATES, SERIES, SERIES_MONTH
 from ratesieve.sources.table import KeyedTable, Table
-from ratesieve.streaming.job import StreamJob
+from ratesieve.streaming.deliveries import count_deliveries, first_deliveries
+from ratesieve.streaming.job import StreamJob, cached
 
 
 class CleanFeed(StreamJob):
@@ -23,11 +24,11 @@ class CleanFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.clean = Table(spark, f"{output}/clean")
+        self.table = Table(spark, f"{output}/clean")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        messages = stream.dropDuplicates(["message_id"]).withColumn("label", F.col("currency"))
+        messages = first_deliveries(stream).withColumn("label", F.col("currency"))
         broken_rule = first_true(
             {
                 "sunday": _is_sunday(),
@@ -40,102 +41,105 @@ class CleanFeed(StreamJob):
         return labelled.withColumn("reason", F.coalesce(schema_violation(), broken_rule))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            kept = batch.where(F.isnull("reason")).withColumn("currency", F.col("label"))
-            cleaned = repair_date_parts(kept).select("message_id", "source_id", *QUOTE_COLUMNS)
-            self.clean.append(cleaned, batch_id)
+        kept = batch.where(F.isnull("reason")).withColumn("currency", F.col("label"))
+        cleaned = repair_date_parts(kept).select("message_id", "source_id", *QUOTE_COLUMNS)
+        with cached(batch):
+            self.table.append(cleaned, batch_id)
             self.quarantine.append(batch.where(F.isnotnull("reason")).drop("label"), batch_id)
-        finally:
-            batch.unpersist()
 
-    def result(self) -> DataFrame:
-        return self.clean.read()
-
-
-class _RunningSummary(StreamJob):
-    """A streaming aggregate whose changed rows are upserted into the table ``summary``."""
 
-    output_mode = "update"
-    key: tuple[str, ...]
+class FirstQuotes(StreamJob):
+    """Keep in ``quotes`` each quote's first valid message, and the number of its other ones."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.summary = KeyedTable(spark, f"{output}/summary", self.key)
+        combine = {"first": F.min, "messages": F.sum}
+        self.table = KeyedTable(spark, f"{output}/quotes", QUOTE_KEY, combine)
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return first_deliveries(valid_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.summary.upsert(batch, batch_id)
+        message = F.struct(*SEND_ORDER, *RATES).alias("first")
+        self.table.upsert(batch.select(*QUOTE_KEY, message, F.lit(1).alias("messages")), batch_id)
 
     def result(self) -> DataFrame:
-        return self.summary.read()
-
+        surplus = (F.col("messages") - 1).alias("surplus_messages")
+        return self.table.read().select(*QUOTE_KEY, "first.*", surplus).drop("sent_at")
 
-class FirstQuotes(_RunningSummary):
-    """Per source, currency and day: the first valid message sent, and the number of others."""
 
-    key = QUOTE_KEY
+class LatestRates(StreamJob):
+    """Keep on a ``board`` the last revision of each series' latest day."""
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        messages = valid_messages(stream).select(*self.key, *SEND_ORDER, *RATES)
-        quotes = messages.dropDuplicates(["message_id"]).groupBy(*self.key)
-        firsts = quotes.agg(
-            F.min(F.struct(*SEND_ORDER, *RATES)).alias("first"),
-            (F.count("*") - 1).alias("surplus_messages"),
-        )
-        return firsts.select(*self.key, "first.*", "surplus_messages").drop("sent_at")
-
-
-class LatestRates(_RunningSummary):
-    """Per series: the last revision of its latest day, which older corrections cannot displace."""
-
-    key = SERIES
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.table = KeyedTable(spark, f"{output}/board", SERIES)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        series = _plausible_messages(stream).groupBy(*self.key)
+        series = _plausible_messages(stream).groupBy(*SERIES)
         board = series.agg(F.max(F.struct(DATE, *SEND_ORDER, *RATES)).alias("latest"))
-        return board.select(*self.key, "latest.*").drop("sent_at")
+        return board.select(*SERIES, "latest.*").drop("sent_at")
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
 
 
-class MonthlyAverages(_RunningSummary):
-    """Per series and month: the mean rates over the last revision of each day.
+class MonthlyAverages(StreamJob):
+    """Keep in ``monthly`` each series' mean rates per month, over the last revision of each day.
 
     A revision must take the earlier value out of the mean again, which a running sum cannot do.
     The state of a month is therefore one slot per day, holding that day's latest message.
     """
 
-    key = SERIES_MONTH
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.table = KeyedTable(spark, f"{output}/monthly", SERIES_MONTH)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = with_year_and_month(_plausible_messages(stream)).select(
-            *self.key, F.day(DATE).alias("day"), F.struct(*SEND_ORDER, *RATES).alias("message")
+            *SERIES_MONTH, F.day(DATE).alias("day"), F.struct(*SEND_ORDER, *RATES).alias("message")
         )
         slots = [F.max(F.when(F.col("day") == day, F.col("message"))) for day in range(1, 32)]
-        months = messages.groupBy(*self.key).agg(F.array_compact(F.array(*slots)).alias("days"))
+        months = messages.groupBy(*SERIES_MONTH).agg(F.array_compact(F.array(*slots)).alias("days"))
         averages = [truncated_array_mean(F.col("days")[r]).alias(f"avg_{r}") for r in RATES]
         observations = F.size("days").cast("bigint").alias("observations")
-        return months.select(*self.key, observations, *averages)
+        return months.select(*SERIES_MONTH, observations, *averages)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_id)
+
 
+class FeedQuality(StreamJob):
+    """Keep in ``quality`` each source's daily deliveries, and distinct messages of each kind."""
 
-class FeedQuality(_RunningSummary):
-    """Per source and day of sending: all deliveries, and the distinct messages of each kind."""
+    _KEY = ("source_id", "sent_day")
+    _KINDS = ("messages", "incomplete", "backdated", "future_dated")
 
-    key = ("source_id", "sent_day")
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        combine = {"deliveries": F.max, **dict.fromkeys(self._KINDS, F.sum)}
+        self.table = KeyedTable(spark, f"{output}/quality", self._KEY, combine)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = stream.withColumn("sent_day", _sent_day())
-        kinds = {
-            "messages": F.lit(True),
-            "incomplete": has_null(stream.columns),
-            "backdated": F.col(DATE) < _sent_day(),
-            "future_dated": _is_future_dated(),
-        }
-        messages = rows.withColumns(kinds).select("message_id", *self.key, *kinds)
-        deliveries = rows.select(*self.key, F.lit(True).alias("deliveries"))
-        both = deliveries.unionByName(
-            messages.dropDuplicates(["message_id"]), allowMissingColumns=True
+        message = F.struct(
+            "message_id",
+            F.lit(True).alias("messages"),
+            has_null(stream.columns).alias("incomplete"),
+            (F.col(DATE) < _sent_day()).alias("backdated"),
+            _is_future_dated().alias("future_dated"),
         )
-        counts = [F.count_if(name).alias(name) for name in ("deliveries", *kinds)]
-        return both.groupBy(*self.key).agg(*counts)
+        # A row is counted under its message, and under no message for the day's running total.
+        twice = F.explode(F.array(message, F.lit(None))).alias("message")
+        return count_deliveries(stream.select("source_id", _sent_day().alias("sent_day"), twice))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        message = F.col("message")
+        day_total = F.when(message.isNull(), F.col("deliveries")).alias("deliveries")
+        additions = [
+            F.when(F.col("is_new") & message[kind], 1).otherwise(0).alias(kind)
+            for kind in self._KINDS
+        ]
+        self.table.upsert(batch.select(*self._KEY, day_total, *additions), batch_id)
 
 
 def _sent_day() -> Column:

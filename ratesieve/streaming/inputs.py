@@ -48,7 +48,7 @@ def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -
 def _land_once(
     rows: DataFrame, folder: str, batches: int, land: Callable[[DataFrame, str, int], None]
 ) -> tuple[str, int]:
-    """The path of the files to replay, and how many make a batch. A restart finds the same files."""
+    """The path of the files to replay, and how many make a batch. A restart reuses them."""
     spark = rows.sparkSession
     arrivals = VersionedFolder(spark, folder)
     if not arrivals.exists():

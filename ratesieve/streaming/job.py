@@ -1,21 +1,32 @@
 """What all continuous jobs have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratesieve.sources.scratch import scratch_scope
+from ratesieve.sources.table import KeyedTable, Table
+
+# Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class StreamJob(ABC):
-    """A stream with its tables and its checkpoint in one output folder.
+    """A stream with its main ``table``, any other tables and its checkpoint in one output folder.
 
     Starting a job on a folder again resumes it. Spark replays the batch that was under way, and
     the tables ignore a batch that they hold already, so no row is lost or doubled.
     """
 
-    output_mode = "append"
+    table: Table
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
@@ -23,31 +34,60 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose state Spark keeps in the checkpoint."""
+        """The streaming part of the job. An aggregate in it gives the rows that a batch changes."""
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Write one transformed batch to the job's tables."""
 
-    @abstractmethod
     def result(self) -> DataFrame:
-        """The job's main table as of the last stored batch."""
+        """The rows of the main table as of the last stored batch."""
+        return self.table.read()
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(scratch_scope()(self.store))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
-        """Process all that has arrived so far, stop, and return the :meth:`result`."""
+    def catch_up(self, stream: DataFrame, compact: bool = False) -> DataFrame:
+        """Process all that has arrived so far, stop, and return the :meth:`result`.
+
+        After a backfill, ``compact`` folds the batches of a keyed table into one row per key.
+        """
         query = self.start(stream, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
+        if compact and isinstance(self.table, KeyedTable):
+            self.table.compact()
         return self.result()
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch only once while a block writes it to several tables."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
+@contextmanager
+def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Fill in unset settings for a block. A stream keeps those with which it was started."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

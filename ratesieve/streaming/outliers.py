@@ -13,6 +13,7 @@ from ratesieve.operators.skew import Lookup
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, RATES, SERIES, SERIES_YEAR
 from ratesieve.sources.scratch import scratch_scope
 from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.streaming.deliveries import first_deliveries
 from ratesieve.streaming.job import StreamJob
 
 
@@ -41,18 +42,15 @@ class OutlierAlerts(_FencedFeed):
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output, history)
-        self.alerts = Table(spark, f"{output}/alerts")
+        self.table = Table(spark, f"{output}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         outliers = self._flagged_messages(stream).where("is_outlier")
         alerts = outliers.select("message_id", *QUOTE_KEY, CENTRAL, "lower_fence", "upper_fence")
-        return alerts.dropDuplicates(["message_id"])
+        return first_deliveries(alerts)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.alerts.append(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self.alerts.read()
+        self.table.append(batch, batch_id)
 
 
 class NeighborRepairs(_FencedFeed):
@@ -65,7 +63,7 @@ class NeighborRepairs(_FencedFeed):
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output, history)
         self.messages = Table(spark, f"{output}/messages")
-        self.repairs = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY)
+        self.table = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return self._flagged_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES, "is_outlier")
@@ -73,19 +71,19 @@ class NeighborRepairs(_FencedFeed):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.messages.append(keep_first(batch, QUOTE_KEY, latest_first()), batch_id)
         affected = arrived.where("is_outlier").select(*SERIES)
-        if self.repairs.exists():
+        if self.table.exists():
             affected = affected.union(self._series_with_repairs_near(arrived))
         history = Lookup(affected.distinct(), SERIES).join(self.messages.read(), "semi")
-        self.repairs.upsert(_repairs(history), batch_id)
+        self.table.upsert(_repairs(history), batch_id)
 
     def result(self) -> DataFrame:
-        return self.repairs.read().where("is_outlier").select(*QUOTE_KEY, "message_id", *RATES)
+        return self.table.read().where("is_outlier").select(*QUOTE_KEY, "message_id", *RATES)
 
     def _series_with_repairs_near(self, arrived: DataFrame) -> DataFrame:
         """The series with a repair whose own day or neighbours the arrived messages may change."""
         spans = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
         apart = (F.col("last") < F.col("previous_date")) | (F.col("first") > F.col("next_date"))
-        standing = self.repairs.read().where("is_outlier").join(spans, list(SERIES))
+        standing = self.table.read().where("is_outlier").join(spans, list(SERIES))
         return standing.where(~apart.eqNullSafe(True)).select(*SERIES)
 
 

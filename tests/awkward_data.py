@@ -46,11 +46,13 @@ _ODD_RATES = [
     ("0.0001", "0.0001", "0.0002"),
 ]
 _GOOD_FIELDS = ["2020-03-02", "US DOLLAR", "2020", "March", "1.5", "2", "-2.5000"]
+_OTHER_DATES = ["2021-02-29", "2020-02-29", "0000-01-01", "0001-01-01"]
+_QUOTINGS = ['"a,b"', '"a ""b"""', 'a"b', '"a"b', '"open', '""']
 _OTHER_FIELDS = [
-    ["2021-02-29", "2020-02-29", "2020-3-2", " 2020-03-02", "2020-03-02\n", "0000-01-01", "0001-01-01"],
-    ['"a,b"', '"a ""b"""', 'a"b', '"a"b', '"open', '""', "NULL", " ", "💱" * 50, "x" * 51, "%09\t\0"],
+    [*_OTHER_DATES, "2020-3-2", " 2020-03-02", "2020-03-02\n"],
+    [*_QUOTINGS, "NULL", " ", "💱" * 50, "x" * 51, "%09\t\0"],
     ["0", "99999", "-1", "２０２０", '"20"', "20 "],
-    ['"two\r\nlines"', "back\\", "y" * 5000],
+    ['"two\r\nlines"', "back\\", "y" * 5000, '"' + 'y""' * 20_000 + '"'],
     [LARGEST, "100000000000000", "1.", ".5", "1.23456", "+1", "1e3", "", '"7"'],
     ["NULL", "-0", "1,5", "٣"],
     ["2\r", "2\n", "2,", '"2" '],
@@ -80,7 +82,7 @@ def tables() -> dict[str, list[tuple]]:
             (60, "contains", "CURRENCY", "SINGLE CURRENCY"),
             (70, "equals", " NAIRA", "never"),
         ],
-        "currency_names": [("US DOLLAR", "A"), (" euro", "B"), ("EURO", "C"), ("TEL", "D"), ("TOL", "E")],
+        "currency_names": [(name, "Q") for name in ("US DOLLAR", " euro", "EURO", "TEL", "TOL")],
     }
 
 
@@ -173,8 +175,9 @@ def _reviews(rng: random.Random, quotes: list[tuple]) -> list[tuple]:
 def _lines(rng: random.Random, quotes: list[tuple]) -> list[tuple]:
     texts = [",".join(map(str, row[2:])) for row in quotes[:70] + quotes[-20:]]
     for at, fields in enumerate(_OTHER_FIELDS):
-        texts += [",".join([*_GOOD_FIELDS[:at], field, *_GOOD_FIELDS[at + 1 :]]) for field in fields]
-    texts += [",".join(f'"{field}"' for field in _GOOD_FIELDS), ",,,,,,", "<html>", "\ufeffRate_Date"]
-    texts += ["Rate_Date,Currency", "rate_date,currency", *_STRANGE_TEXT]
+        before, after = _GOOD_FIELDS[:at], _GOOD_FIELDS[at + 1 :]
+        texts += [",".join([*before, field, *after]) for field in fields]
+    texts += [",".join(f'"{field}"' for field in _GOOD_FIELDS), ",,,,,,", "<html>"]
+    texts += ["Rate_Date,Currency", "rate_date,currency", "﻿Rate_Date", *_STRANGE_TEXT]
     lines = [(rng.randrange(1, 5), n, rng.choice([1, 2]), text) for n, text in enumerate(texts, 1)]
     return [*lines, (8, 1, 1, "Rate_Date")]

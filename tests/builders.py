@@ -64,7 +64,9 @@ def quote(row_id: int, day: date | str, value: object, currency="US DOLLAR", sou
     return row_id, source, day, currency, day.year, f"{day:%B}", *rates(value)
 
 
-def series(values: Sequence[object], start: str = "2020-03-02", first_id=1, **labels) -> list[tuple]:
+def series(
+    values: Sequence[object], start: str = "2020-03-02", first_id=1, **labels
+) -> list[tuple]:
     """Quotes on consecutive days."""
     first = date.fromisoformat(start)
     return [quote(first_id + n, first + timedelta(n), v, **labels) for n, v in enumerate(values)]

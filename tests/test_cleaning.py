@@ -82,7 +82,8 @@ def test_a_value_on_a_fence_is_inside(spark):
     [(None, (100, 550.5, 101)), ({"selling_rate": CENTRAL}, (100, 550.5, 550.75))],
 )
 def test_a_row_at_the_edge_stands_in_for_its_missing_neighbor(spark, stand_ins, expected):
-    flagged = outliers.flag_outliers(frame(spark, series([(99.5, 1000, 100.5), 101, 102, 103, 104])))
+    quotes = frame(spark, series([(99.5, 1000, 100.5), 101, 102, 103, 104]))
+    flagged = outliers.flag_outliers(quotes)
     repaired = repair.replace_by_neighbors(flagged, stand_ins=stand_ins).where("is_outlier")
     assert rows_of(repaired, *RATES, "at_edge") == [(*expected, True)]
 
@@ -124,7 +125,8 @@ def test_change_is_measured_from_the_preceding_snapshot_however_old(spark):
     closes = {"2018-12-03": 100, "2019-06-03": 1, "2020-12-01": 110, "2021-12-01": 0}
     closes |= {"2022-07-01": 50, "2022-12-01": 1}
     quotes = frame(spark, [quote(0, day, value) for day, value in closes.items()])
-    changes = reporting.yearly_change(reporting.year_end_snapshot(quotes, AS_OF), "avg_central_rate")
+    snapshots = reporting.year_end_snapshot(quotes, AS_OF)
+    changes = reporting.yearly_change(snapshots, "avg_central_rate")
     assert rows_of(changes, "rate_year", "previous_year", "change_rate", "inverse_change_rate") == [
         (2018, None, None, None),
         (2020, 2018, "10.00%", "-9.09%"),

@@ -101,7 +101,8 @@ def test_each_profile_is_exported_on_its_own(spark, output):
 
 def test_the_inverse_report_follows_its_currency_and_date(spark, output):
     closes = {"2019-12-02": 4, "2020-03-02": 5, "2020-03-20": 9}
-    quotes = frame(spark, [quote(0, day, value, "Euros") for day, value in closes.items()] + DIRTY[:5])
+    euros = [quote(0, day, value, "Euros") for day, value in closes.items()]
+    quotes = frame(spark, euros + WEEK_WITH_TYPO)
     reports.inverse_change_report(quotes, "euro", date(2020, 3, 10), output)
     assert exported(output, "inverse_change_report_tsv") == [
         ["source_id", "currency", "rate_year", "inverse_rate", "change_ratio", "change_rate"],

@@ -62,7 +62,8 @@ class TestErrorScores:
         reviews = read_input(spark, sample_dir, "quote_reviews")
         flipped = reviews.withColumn("is_error", F.col("is_error") != is_held_out)
         quotes = read_input(spark, sample_dir, "rate_quotes").repartition(3)
-        assert rows_of(score_quotes(quotes, flipped, date(2022, 10, 1), output)) == rows_of(scored[0])
+        rescored = score_quotes(quotes, flipped, date(2022, 10, 1), output)
+        assert rows_of(rescored) == rows_of(scored[0])
 
     def test_extreme_rates_and_random_verdicts_still_give_probabilities(self, spark, awkward_dir):
         scores = rows_of(models.learned_error_scores(spark, awkward_dir), "error_score")
@@ -108,7 +109,8 @@ class TestForecast:
         assert [row[-1] for row in forecasts] == pytest.approx(
             [100 * 1.01**ahead for ahead in range(6)], rel=0.002
         )
-        assert rows_of(forecast_levels(frame(spark, history + future, LEVELS), 2022, 6)) == forecasts
+        with_future = forecast_levels(frame(spark, history + future, LEVELS), 2022, 6)
+        assert rows_of(with_future) == forecasts
 
 
 def test_a_trend_line_recovers_a_steady_rate_and_a_flat_series(spark):
@@ -134,7 +136,8 @@ class TestRegimes:
         wide = [(value - 1, value, value + 1) for value in values]
         wide[149] = (99, 999999, 101)
         # Two years pass between its quotes, so steps of a tenth are this series' ordinary drift.
-        sparse = [quote(0, f"{1960 + 2 * n}-03-02", 1.04 ** (2 * n + n // 3 % 2)) for n in range(30)]
+        drifting = [1.04 ** (2 * n + n // 3 % 2) for n in range(30)]
+        sparse = [quote(0, date(1960 + 2 * n, 3, 2), value) for n, value in enumerate(drifting)]
         rows = series(wide, "2020-01-01", source=2) + series([5, 50], source=3)
         return regimes.with_regimes(frame(spark, rows + sparse))
 

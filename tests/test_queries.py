@@ -43,24 +43,30 @@ SIZE_DEPENDENT = [
     "update_by_keys",
 ]
 
-# The queries that bring each series or group together once, and do all their work there.
-ONE_SHUFFLE = [
-    "consensus_deviations",
-    "descriptive_stats",
-    "dollar_yearly_change_report",
-    "dollar_yearly_medians",
-    "iqr_fences",
-    "mean_absolute_deviation",
-    "monthly_averages",
-    "rate_regime_shifts",
-    "rate_trend_fit",
-    "repair_impact",
-    "repeated_neighbor_repair",
-    "rolling_fence_outliers",
-    "stale_rate_runs",
-    "trim_until_stable",
-    "yearly_change",
-]
+# The queries that bring each series or group together once, and do all their work there. Those
+# that start from a small part of the table shuffle that part a second time to drop its copies.
+SHUFFLES = {
+    "consensus_deviations": 1,
+    "descriptive_stats": 1,
+    "dollar_cross_rates": 1,
+    "dollar_yearly_change_report": 2,
+    "dollar_yearly_medians": 2,
+    "iqr_fences": 1,
+    "mean_absolute_deviation": 1,
+    "monthly_averages": 1,
+    "rate_regime_shifts": 1,
+    "rate_trend_fit": 1,
+    "repair_impact": 1,
+    "repeated_neighbor_repair": 1,
+    "review_sample": 1,
+    "rolling_fence_outliers": 1,
+    "stale_rate_runs": 1,
+    "trim_until_stable": 1,
+    "yearly_change": 2,
+}
+
+# The queries that need only a range of dates or ids.
+RANGE_SCANS = ["future_rows", "median_growth", "monthly_counts", "recent_quotes", "top_percent"]
 
 
 class Run(NamedTuple):
@@ -102,11 +108,11 @@ class TestOrdinaryTables:
         assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
         assert not re.search(r"(Window|Sort) .*\n.*Exchange SinglePartition", plan)
 
-    @pytest.mark.parametrize("name", ONE_SHUFFLE)
-    def test_shuffles_once(self, runs, name):
-        assert runs[name].result().plan.count("Exchange ") == 1
+    @pytest.mark.parametrize("name", SHUFFLES)
+    def test_reuses_its_partitioning(self, runs, name):
+        assert runs[name].result().plan.count("Exchange ") == SHUFFLES[name]
 
-    @pytest.mark.parametrize("name", ["future_rows", "monthly_counts", "recent_quotes", "top_percent"])
+    @pytest.mark.parametrize("name", RANGE_SCANS)
     def test_pushes_its_range_into_the_scan(self, runs, name):
         assert re.search(r"PushedFilters: \[[^\]]*(Greater|Less)Than", runs[name].result().plan)
 
