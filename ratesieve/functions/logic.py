@@ -24,9 +24,10 @@ def first_true(conditions: Mapping[str, Column]) -> Column:
 
 
 def evaluated_once(expression: Column) -> Column:
-    """``expression`` as a column that later filters read instead of computing it again.
+    """``expression`` as a column that later steps read instead of computing it again.
 
-    Spark moves a filter below a projection by pasting the projected expression into it, once for
-    every mention. It cannot move one below a generator, and exploding one element adds no rows.
+    Spark pastes a projected expression into each later filter that mentions it, and evaluates it
+    anew for every row that a later ``explode`` makes. It does neither with a generator's output,
+    and exploding a single element adds no rows.
     """
     return F.explode(F.array(expression))

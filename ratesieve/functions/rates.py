@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from ratesieve.functions.decimals import truncated_quotient
 from ratesieve.policy import IQR_MULTIPLE
@@ -24,7 +25,7 @@ def outside(measure: str, lower: str = "lower_fence", upper: str = "upper_fence"
     return (F.col(measure) < F.col(lower)) | (F.col(measure) > F.col(upper))
 
 
-def disagree(measures: Sequence[str] = RATES, tolerance: Decimal = Decimal(1)) -> Column:
+def disagree(measures: Sequence[Column | str] = RATES, tolerance: Decimal = Decimal(1)) -> Column:
     """Whether some measure is at least ``tolerance`` from the mean of all, compared exactly."""
     farthest = F.array_max(F.array(*_scaled_distances(measures)))
     return farthest >= F.lit(tolerance * len(measures))
@@ -43,7 +44,13 @@ def rates_in_order() -> Column:
     return (buying > 0) & (buying <= central) & (central <= selling)
 
 
-def _scaled_distances(measures: Sequence[str]) -> list[Column]:
+def midpoint(one: Column, other: Column, kind: DataType) -> Column:
+    """The mean of two decimals, rounded half away from zero to the given type."""
+    return ((one + other) * F.lit(Decimal("0.5"))).cast(kind)
+
+
+def _scaled_distances(measures: Sequence[Column | str]) -> list[Column]:
     """Each measure's distance from the mean, times their number so that nothing is divided."""
-    total = reduce(operator.add, map(F.col, measures))
-    return [F.abs(F.col(measure) * len(measures) - total) for measure in measures]
+    values = [F.col(measure) if isinstance(measure, str) else measure for measure in measures]
+    total = reduce(operator.add, values)
+    return [F.abs(value * len(values) - total) for value in values]

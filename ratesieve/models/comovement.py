@@ -7,6 +7,7 @@ linear in the data.
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from ratesieve.operators.correlation import pearson
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.skew import Lookup
 from ratesieve.schema import SERIES
+from ratesieve.sources.inputs import small_table
 from ratesieve.sources.scratch import materialize
 
 
@@ -22,14 +24,14 @@ from ratesieve.sources.scratch import materialize
 class Clustering:
     """Two histories move together if they reach ``min_correlation`` over ``min_months``.
 
-    The ``max_groups`` best-covered currencies seed the groups, and each of the ``passes`` merges
-    groups that move together and assigns all series anew.
+    The ``max_groups`` best-covered currencies are merged into the first groups. Each of the
+    ``refinements`` then recomputes the groups' profiles from all series that were assigned to them.
     """
 
     min_correlation: float = 0.5
     min_months: int = 12
     max_groups: int = 64
-    passes: int = 2
+    refinements: int = 1
 
 
 def comovement_groups(levels: DataFrame, settings: Clustering | None = None) -> DataFrame:
@@ -44,10 +46,11 @@ def comovement_groups(levels: DataFrame, settings: Clustering | None = None) ->
     all_months = materialize(_without_market(with_changes(levels)))
     moves = all_months.dropna(subset="move")
 
-    members = moves.withColumn("group_name", F.col("currency"))
-    for _ in range(settings.passes):
-        fits = _fit_series(moves, _distinct_profiles(members, settings), settings)
-        members = moves.join(fits, list(SERIES))
+    seeds = list(_seed_groups(moves, settings).items())
+    seeds = small_table(levels.sparkSession, seeds, "currency string, group_name string")
+    fits = _fit_series(moves, moves.join(seeds, "currency"), settings)
+    for _ in range(settings.refinements):
+        fits = _fit_series(moves, moves.join(fits, list(SERIES)), settings)
 
     series = materialize(all_months.select(*SERIES).distinct().join(fits, list(SERIES), "left"))
     grouped = series.dropna(subset="group_name").withColumnRenamed("group_name", "label_group")
@@ -74,35 +77,41 @@ def _without_market(changes: DataFrame) -> DataFrame:
     return Lookup(market, ["month"]).join(changes).select(*SERIES, "month", move.alias("move"))
 
 
-def _distinct_profiles(members: DataFrame, settings: Clustering) -> DataFrame:
-    """The monthly mean moves of the largest groups, less those that move with a larger one."""
-    profiles = materialize(
-        members.groupBy("group_name", "month").agg(
-            F.avg("move").alias("group_move"), F.count("*").alias("members")
-        )
-    )
-    sizes = profiles.groupBy("group_name").agg(
-        F.sum("members").alias("size"), F.count("*").alias("months")
-    )
-    largest = sizes.where(F.col("months") >= settings.min_months).orderBy(
-        F.desc("size"), "group_name"
-    )
-    names = [row.group_name for row in largest.take(settings.max_groups)]
-
+def _seed_groups(moves: DataFrame, settings: Clustering) -> dict[str, str]:
+    """The group name of each of the best-covered currencies."""
+    sizes = moves.groupBy("currency").count().where(F.col("count") >= settings.min_months)
+    largest = sizes.orderBy(F.desc("count"), "currency").take(settings.max_groups)
+    names = [row.currency for row in largest]
+    seeds = moves.where(F.col("currency").isin(names)).groupBy("month", "currency")
     # At most ``max_groups`` rows per calendar month.
-    table = profiles.where(F.col("group_name").isin(names)).toArrow().to_pandas()
-    by_month = table.pivot(index="month", columns="group_name", values="group_move")
-    alike = by_month.corr(min_periods=settings.min_months) >= settings.min_correlation
-    kept: list[str] = []
-    for name in names:
-        if not alike.loc[name, kept].any():
-            kept.append(name)
-    return profiles.where(F.col("group_name").isin(kept)).drop("members")
-
-
-def _fit_series(moves: DataFrame, profiles: DataFrame, settings: Clustering) -> DataFrame:
-    """For each series that moves with some group: the closest one, and all ``near_groups``."""
-    pairs = Lookup(profiles, ["month"], is_stored=True).join(moves).groupBy(*SERIES, "group_name")
+    means = seeds.agg(F.avg("move").alias("move")).toArrow().to_pandas()
+    by_month = means.pivot(index="month", columns="currency", values="move")[names]
+    likeness = by_month.corr(min_periods=settings.min_months).to_numpy()
+    leaders = _average_linkage(likeness, settings.min_correlation)
+    return {name: names[leader] for name, leader in zip(names, leaders)}
+
+
+def _average_linkage(likeness: np.ndarray, threshold: float) -> np.ndarray:
+    """Merge the two most alike groups while they reach a threshold; give each item's first peer."""
+    leaders = np.arange(len(likeness))
+    while len(leaders):
+        members = np.eye(len(leaders))[leaders]
+        pairs = members.T @ ~np.isnan(likeness) @ members
+        means = np.triu(members.T @ np.nan_to_num(likeness) @ members / pairs.clip(1), k=1)
+        first, second = np.unravel_index(means.argmax(), means.shape)
+        if not means[first, second] > threshold:
+            break
+        leaders[leaders == second] = first
+    return leaders
+
+
+def _fit_series(moves: DataFrame, members: DataFrame, settings: Clustering) -> DataFrame:
+    """Compare each series with the mean moves of each group's ``members``.
+
+    Gives, for the series that move with some group, the closest one and all ``near_groups``.
+    """
+    profiles = members.groupBy("group_name", "month").agg(F.avg("move").alias("group_move"))
+    pairs = Lookup(profiles, ["month"]).join(moves).groupBy(*SERIES, "group_name")
     near = pairs.agg(
         F.count("*").alias("shared_months"),
         # Sums of doubles vary in their last digits with the order of the rows.

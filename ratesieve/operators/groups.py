@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ratesieve.functions.logic import evaluated_once
 from ratesieve.functions.ranks import Quantile
 from ratesieve.operators.selection import select_quantiles
 from ratesieve.operators.skew import Lookup, by_group_size
@@ -49,7 +50,9 @@ class SmallGroups(Groups):
             rows, {**statistics, "_members": members}, lambda m: F.array_compact(members[m])
         )
         summary = summary.withColumns(dict(derived or {}))
-        return summary.select("*", F.inline("_members")).drop("_members")
+        shared = F.struct(*[c for c in summary.columns if c not in (*self.by, "_members")])
+        groups = summary.withColumn("_shared", evaluated_once(shared))
+        return groups.select(*self.by, F.inline("_members"), "_shared.*")
 
     def _summarize(
         self, rows: DataFrame, statistics: Statistics, values_of: Callable[[str], Column]

@@ -5,12 +5,12 @@ no shuffle to it.
 """
 
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesieve.functions.decimals import truncated_mean
+from ratesieve.functions.rates import midpoint
 from ratesieve.operators.cleaning import with_year_and_month
 from ratesieve.operators.outliers import flag_outliers
 from ratesieve.policy import ANY_RATE, OutlierRule
@@ -34,13 +34,12 @@ def replace_by_neighbors(
     stand_ins = stand_ins or {}
     in_order = Window.partitionBy(*series).orderBy(day)
     values = F.struct(*measures)
-    before, after = F.col("_before"), F.col("_after")
     own = F.struct(*[F.col(stand_ins.get(m, m)).alias(m) for m in measures])
+    before, after = F.coalesce("_before", own), F.coalesce("_after", own)
 
-    changes = {"at_edge": before.isNull() | after.isNull()}
+    changes = {"at_edge": F.isnull("_before") | F.isnull("_after")}
     for measure in measures:
-        total = F.coalesce(before, own)[measure] + F.coalesce(after, own)[measure]
-        mean = (total * F.lit(Decimal("0.5"))).cast(flagged.schema[measure].dataType)
+        mean = midpoint(before[measure], after[measure], flagged.schema[measure].dataType)
         changes[measure] = F.coalesce(F.when(F.col("is_outlier"), mean), measure)
 
     neighbors = {"_before": F.lag(values).over(in_order), "_after": F.lead(values).over(in_order)}
@@ -63,30 +62,6 @@ def proposed_repairs(daily: DataFrame, rule: OutlierRule = ANY_RATE) -> DataFram
     return repaired.where("is_outlier").select(*stored, *proposed)
 
 
-def repair_repeatedly(
-    daily: DataFrame,
-    passes: int,
-    rule: OutlierRule = ANY_RATE,
-    series: Sequence[str] = SERIES,
-    day: str = DATE,
-) -> DataFrame:
-    """Repair ``passes`` times with fresh fences, and count each row's ``times_changed``.
-
-    A series that one pass leaves alone is left alone by all later ones. So no test for a standstill
-    is needed, and all passes run in one stage, without a shuffle or a stored copy between them.
-    """
-    values = F.struct(*rule.measures)
-    changed = ~values.eqNullSafe(F.col("_previous"))
-    rows = daily.withColumn("times_changed", F.lit(0))
-    for _ in range(passes):
-        rows = (
-            repair_outliers(rows.withColumn("_previous", values), rule, series, day)
-            .withColumn("times_changed", F.col("times_changed") + changed.cast("int"))
-            .drop("_previous", "is_outlier")
-        )
-    return rows
-
-
 def repair_impact(daily: DataFrame, rule: OutlierRule = ANY_RATE) -> DataFrame:
     """For each series and month with an outlier: the mean central rate without and with repair."""
     repaired = repair_outliers(daily.withColumn("_unrepaired", F.col(CENTRAL)), rule)

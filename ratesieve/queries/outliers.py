@@ -6,6 +6,7 @@ from ratesieve.functions.rates import disagree
 from ratesieve.operators import outliers, repair
 from ratesieve.operators.cleaning import clean_currency
 from ratesieve.operators.duplicates import one_per_day
+from ratesieve.operators.repeated_repair import repair_repeatedly
 from ratesieve.plans.cleaning import collect_outliers
 from ratesieve.policy import CENTRAL_RATE_ONLY
 from ratesieve.queries import sql_parts as sql
@@ -143,7 +144,7 @@ WINDOW history AS (PARTITION BY source_id) QUALIFY central_rate_outside AND disa
 
 def repeated_neighbor_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair every series up to five times, since one pass leaves adjacent typos half repaired."""
-    return repair.repair_repeatedly(one_per_day(labelled_quotes(spark, data_dir)), passes=5)
+    return repair_repeatedly(one_per_day(labelled_quotes(spark, data_dir)), passes=5)
 
 
 _REPAIR_PASSES = "".join(
