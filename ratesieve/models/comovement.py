@@ -48,7 +48,7 @@ def comovement_groups(levels: DataFrame, settings: Clustering | None = None) ->
 
     seeds = list(_seed_groups(moves, settings).items())
     seeds = small_table(levels.sparkSession, seeds, "currency string, group_name string")
-    fits = _fit_series(moves, moves.join(seeds, "currency"), settings)
+    fits = _fit_series(moves, moves.join(F.broadcast(seeds), "currency"), settings)
     for _ in range(settings.refinements):
         fits = _fit_series(moves, moves.join(fits, list(SERIES)), settings)
 

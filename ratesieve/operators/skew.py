@@ -7,7 +7,7 @@ between plans that give the same rows.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import all_of, any_of
@@ -41,12 +41,16 @@ class Lookup:
         self.table = table if is_stored else materialize(table)
         self.is_broadcast = _measure_bytes(self.table) <= max_broadcast_bytes(table.sparkSession)
 
-    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """``rows`` joined with the table. Null keys match each other, as they do in grouping."""
+    def join(self, rows: DataFrame, how: str = "inner", where: Column | None = None) -> DataFrame:
+        """``rows`` joined with the table on its key and on any further condition ``where``.
+
+        Null keys match each other, as they do in grouping.
+        """
         aliases = {key: f"_lookup_{key}" for key in self.on}
         table = self.table.withColumnsRenamed(aliases)
         same_key = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-        joined = rows.join(F.broadcast(table) if self.is_broadcast else table, same_key, how)
+        condition = same_key if where is None else same_key & where
+        joined = rows.join(F.broadcast(table) if self.is_broadcast else table, condition, how)
         return joined.drop(*aliases.values())
 
 

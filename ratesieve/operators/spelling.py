@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.labels import normal_label
 from ratesieve.operators.components import connected_components
+from ratesieve.operators.skew import Lookup
 from ratesieve.sources.scratch import materialize
 
 
@@ -23,10 +24,11 @@ def suggest_names(labels: DataFrame, names: DataFrame, max_distance: int) -> Dat
     official = names.select(normal_label("name").alias("name"))
     length = F.length("name")
     by_length = official.withColumn(
-        "reach", F.explode(F.sequence(length - max_distance, length + max_distance))
+        "label_length", F.explode(F.sequence(length - max_distance, length + max_distance))
     )
     distance = F.levenshtein("label", "name", max_distance)
-    near = labels.join(by_length, (F.length("label") == F.col("reach")) & (distance >= 0), "left")
+    sized = labels.withColumn("label_length", F.length("label"))
+    near = Lookup(by_length, ["label_length"]).join(sized, "left", where=distance >= 0)
     match = F.struct(distance.alias("edit_distance"), F.col("name").alias("suggestion"))
     best = near.groupBy("label", "observations").agg(F.min(match).alias("best"))
     suggestions = best.select("label", "observations", "best.suggestion", "best.edit_distance")

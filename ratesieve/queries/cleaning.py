@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesieve.operators import cleaning
+from ratesieve.operators import cleaning, quality
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.plans import cleaning as jobs
 from ratesieve.plans.staged_cleaning import run_cleaning
@@ -89,6 +89,24 @@ FROM {sql.first_per_key("corrected")} WHERE NOT {sql.THIN_CURRENCY}
 """
 
 
+def dropped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for every quote that cleaning drops, by the rule that drops it."""
+    return quality.dropped_quotes(raw_quotes(spark, data_dir), POLICY)
+
+
+DROPPED_QUOTES_SQL = f"""
+SELECT raw.id, {sql.KEY}, CASE
+    WHEN rate_date > DATE '2022-07-15' THEN 'future_date'
+    WHEN dayname(rate_date) = 'Sunday' THEN 'closed_weekday'
+    WHEN year(rate_date) = 2001 THEN 'thin_year'
+    WHEN {sql.THIN_CURRENCY} THEN 'thin_currency'
+    ELSE 'duplicate' END AS reason, kept.id AS kept_id
+FROM (SELECT * REPLACE ({sql.CORRECT_LABEL} AS currency) FROM rate_quotes) raw
+LEFT JOIN ({CLEAN_QUOTES_SQL}) kept USING ({sql.KEY})
+WHERE raw.id IS DISTINCT FROM kept.id
+"""
+
+
 def clean_and_repair_quotes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.functions.rates import disagree
-from ratesieve.operators import outliers, repair
+from ratesieve.operators import outliers, repair, typos
 from ratesieve.operators.cleaning import clean_currency
 from ratesieve.operators.duplicates import one_per_day
 from ratesieve.operators.repeated_repair import repair_repeatedly
@@ -120,6 +120,29 @@ FROM {sql.flagged(sql.ALL_DAYS)} QUALIFY is_outlier
 """
 
 
+def typo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the quotes that a stray sign, a slipped point or swapped rates explain."""
+    return typos.correct_slips(one_per_day(labelled_quotes(spark, data_dir)))
+
+
+TYPO_CORRECTIONS_SQL = f"""
+WITH levels AS (
+    SELECT *, {sql.quantile("central_rate", 0.5, "OVER series_year")} AS typical,
+        [abs(rate)::DECIMAL(28,4) FOR rate IN [{sql.THREE_RATES}]] AS unsigned
+    FROM {sql.ALL_DAYS} WINDOW series_year AS (PARTITION BY source_id, currency, year(rate_date))),
+options AS (
+    SELECT *, flatten([[
+        round(rate * factor, 4) FOR factor IN [0.001, 0.01, 0.1, 1, 10, 100, 1000]
+        IF rate * factor BETWEEN typical * 0.5 AND typical * 2] FOR rate IN unsigned]) AS moved
+    FROM levels WHERE typical > 0),
+corrected AS (SELECT *, try_cast(list_sort(moved) AS DECIMAL(18,4)[]) AS rates FROM options)
+SELECT id, {sql.KEY}, {sql.THREE_RATES}, rates[1] AS new_buying_rate, rates[2] AS new_central_rate,
+    rates[3] AS new_selling_rate, concat_ws(',', if(least({sql.THREE_RATES}) < 0, 'sign', NULL),
+        if(moved <> unsigned, 'point', NULL), if(moved <> rates, 'order', NULL)) AS slips
+FROM corrected WHERE slips <> '' AND {sql.wide("rates[3]")} <= {sql.wide("rates[1]")} * 1.05
+"""
+
+
 def neighbor_repair_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair the dollar by the narrow rule, to reconcile figures that were published under it.
 

@@ -6,9 +6,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from ratesieve.operators import cleaning, outliers, repair, reporting
+from ratesieve.operators import cleaning, outliers, repair, reporting, typos
 from ratesieve.operators.correlation import currency_correlation
 from ratesieve.operators.market import rank_medians
+from ratesieve.operators.repeated_repair import repair_repeatedly
 from ratesieve.operators.series import stale_runs
 from ratesieve.policy import SATURDAY, SUNDAY, CleaningPolicy, OutlierRule
 from ratesieve.schema import CENTRAL, RATES, SERIES
@@ -104,6 +105,27 @@ def test_the_two_middle_rows_take_the_mean_of_their_neighbors(spark, centrals, e
     assert found == [(2, rate(expected[0])), (3, rate(expected[1]))]
 
 
+def test_repeated_repair_equals_single_passes_across_a_year_end(spark):
+    values = [100] * 7 + [(100, 9000, 100), (100, 7000, 100), (None, 800, 100)] + [100] * 7
+    quotes = frame(spark, series(values, "2019-12-24"))
+    twice = repair.repair_outliers(repair.repair_outliers(quotes).drop("is_outlier"))
+    repeated = repair_repeatedly(quotes, passes=2)
+    assert_same_table(repeated.drop("times_changed"), twice.drop("is_outlier"))
+    # The third spike has a null rate, so it is never an outlier.
+    assert rows_of(repeated.where("times_changed > 0"), "id", "times_changed") == [(8, 2), (9, 2)]
+
+
+def test_slips_are_undone_only_where_they_explain_the_quote(spark):
+    slipped = [(1020, 1025, 1030), (-99, "9.95", 100), (101, "100.5", 100)]
+    unexplained = [(14, 114, 114), (0, 100, 100)]
+    corrections = typos.correct_slips(frame(spark, series(slipped + unexplained + [100] * 9)))
+    assert rows_of(corrections, "id", *[f"new_{name}" for name in RATES], "slips") == [
+        (1, 102, 102.5, 103, "point"),
+        (2, 99, 99.5, 100, "sign,point"),
+        (3, 100, 100.5, 101, "order"),
+    ]
+
+
 def test_operators_accept_other_column_names(spark):
     levels = [(10, 10), (11, 11), (12, 90), (13, 13), (14, 14)]
     rows = [("a", date(2020, 1, n), *map(rate, pair)) for n, pair in enumerate(levels, 1)]

@@ -18,6 +18,7 @@ SIZE_DEPENDENT = [
     "trim_until_stable",
     "append_missing_quotes",
     "box_plot_summary",
+    "conflicting_duplicates",
     "consensus_deviations",
     "currency_correlation",
     "delete_by_keys",
@@ -25,6 +26,7 @@ SIZE_DEPENDENT = [
     "dollar_cross_rates",
     "dollar_series_view",
     "drop_rare_categories",
+    "dropped_quotes",
     "duplicate_rows",
     "extract_version_diff",
     "iqr_fences",
