@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.dates import month_name, year_of
 from ratesieve.functions.labels import normal_label, rewritten_label
-from ratesieve.functions.logic import evaluated_once
+from ratesieve.functions.logic import evaluated_once, first_true
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.numbering import Order
 from ratesieve.operators.skew import Lookup
@@ -97,6 +97,18 @@ def is_currency(currency: str) -> Column:
     return F.col("currency") == normal_label(F.lit(currency))
 
 
+def drop_reason(policy: CleaningPolicy, label: str = "currency") -> Column:
+    """The first rule by which cleaning drops a row with this corrected label, or null."""
+    return first_true(
+        {
+            "future_date": F.col(DATE) > F.lit(policy.as_of),
+            "closed_weekday": F.dayofweek(DATE).isin(*policy.closed_weekdays),
+            "thin_year": F.year(DATE).isin(*policy.dropped_years),
+            "thin_currency": F.col(label).isin(*policy.dropped_currencies),
+        }
+    )
+
+
 def _apply_row_rules(quotes: DataFrame, policy: CleaningPolicy) -> DataFrame:
     """All rules that judge a row alone.
 

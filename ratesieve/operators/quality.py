@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.dates import date_parts_agree, weekday_name
 from ratesieve.functions.decimals import ratio
-from ratesieve.functions.logic import any_of, first_true
+from ratesieve.functions.logic import any_of
 from ratesieve.functions.rates import rates_in_order
-from ratesieve.operators.cleaning import canonicalize, is_valid_date, normalize_labels
+from ratesieve.operators.cleaning import canonicalize, drop_reason, is_valid_date, normalize_labels
 from ratesieve.operators.duplicates import surplus_rows
 from ratesieve.operators.profiling import consistency_category
 from ratesieve.policy import SUNDAY, CleaningPolicy
@@ -59,16 +59,8 @@ def dropped_quotes(quotes: DataFrame, policy: CleaningPolicy) -> DataFrame:
 
     A ``duplicate`` also names the ``kept_id`` that it lost to.
     """
-    reason = first_true(
-        {
-            "future_date": F.col(DATE) > F.lit(policy.as_of),
-            "closed_weekday": F.dayofweek(DATE).isin(*policy.closed_weekdays),
-            "thin_year": F.year(DATE).isin(*policy.dropped_years),
-            "thin_currency": F.col("currency").isin(*policy.dropped_currencies),
-        }
-    )
     labelled = canonicalize(quotes, policy.label_rules)
-    judged = labelled.select("id", *QUOTE_KEY, reason.alias("reason"))
+    judged = labelled.select("id", *QUOTE_KEY, drop_reason(policy).alias("reason"))
     duplicates = surplus_rows(judged.where(F.isnull("reason")), QUOTE_KEY).drop("row_num")
     return duplicates.fillna({"reason": "duplicate"}).unionByName(
         judged.where(F.isnotnull("reason")), allowMissingColumns=True

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
 from ratesieve.functions.logic import any_of
 from ratesieve.functions.ranks import Quantile
@@ -37,19 +38,59 @@ def select_quantiles(
     """
     measures = sorted({quantile.measure for quantile in quantiles.values()})
     values = _one_value_per_row(rows, by, measures, weight)
-    keys = [*by, "_measure"]
+    holders = {name: _rank_tests(quantile, measures) for name, quantile in quantiles.items()}
+    is_wanted = any_of(test for tests in holders.values() for test in tests)
+    points = _narrow_to_single_values(values, [*by, "_measure"], is_wanted)
+
+    # Between two decimals, unlike two integers, the difference cannot overflow.
+    value = F.col("_low") * F.lit(Decimal(1))
+    found = [
+        F.struct(
+            F.max(F.when(holds_lower, F.col("_all"))).alias("n"),
+            F.max(F.when(holds_lower, value)).alias("lower"),
+            F.max(F.when(holds_upper, value)).alias("upper"),
+        ).alias(name)
+        for name, (holds_lower, holds_upper) in holders.items()
+    ]
+    count = [F.max("_all").alias(count_as)] if count_as else []
+    results = {
+        name: quantile.between(f"`{name}`.n", f"`{name}`.lower", f"`{name}`.upper")
+        for name, quantile in quantiles.items()
+    }
+    return points.groupBy(*by).agg(*count, *found).withColumns(results)
 
-    def holders(quantile: Quantile) -> list[Column]:
-        """Whether a range holds the quantile's lower rank, and whether it holds the upper."""
-        first, last = F.col("_before") + 1, F.col("_before") + F.col("_count")
-        same_measure = F.col("_measure") == measures.index(quantile.measure)
-        return [same_measure & rank.between(first, last) for rank in quantile.ranks("_all")]
 
-    held = {name: holders(quantile) for name, quantile in quantiles.items()}
-    is_wanted = any_of(test for tests in held.values() for test in tests)
+def _one_value_per_row(
+    rows: DataFrame, by: Sequence[str], measures: Sequence[str], weight: str | None
+) -> DataFrame:
+    """Each non-null ``_value`` with its group, its ``_weight`` and its ``_measure``'s number."""
+    for field in rows.select(*measures).schema:
+        if not isinstance(field.dataType, DecimalType | IntegralType):
+            raise TypeError(f"exact quantiles need a decimal or integer column, not {field}")
+    return rows.select(
+        *by,
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+        F.posexplode(F.array(*measures)).alias("_measure", "_value"),
+    ).where(F.col("_value").isNotNull())
+
+
+def _rank_tests(quantile: Quantile, measures: Sequence[str]) -> list[Column]:
+    """Whether a range holds the quantile's lower rank, and whether it holds the upper one."""
+    first, last = F.col("_before") + 1, F.col("_before") + F.col("_count")
+    same_measure = F.col("_measure") == measures.index(quantile.measure)
+    return [same_measure & rank.between(first, last) for rank in quantile.ranks("_all")]
+
+
+def _narrow_to_single_values(
+    values: DataFrame, keys: Sequence[str], is_wanted: Column
+) -> DataFrame:
+    """Split the wanted ranges until each is one value.
 
-    step = Decimal(1).scaleb(-values.schema["_value"].dataType.scale)
-    limit = max_group_rows(rows.sparkSession)
+    A range runs from ``_low`` to ``_high`` and holds ``_count`` of its group's ``_all`` values,
+    of which ``_before`` lie below it.
+    """
+    step = Decimal(1).scaleb(-getattr(values.schema["_value"].dataType, "scale", 0))
+    limit = max_group_rows(values.sparkSession)
     # A range is crowded if it may hold more distinct values than one task should sort.
     is_crowded = (F.col("_count") > limit) & (F.col("_high") - F.col("_low") > F.lit(step * limit))
 
@@ -58,35 +99,7 @@ def select_quantiles(
         lookup = Lookup(ranges.withColumn("_crowded", is_crowded), keys)
         ranges = _split_ranges(lookup.join(values), keys).where(is_wanted)
         if lookup.table.where("_crowded").isEmpty():
-            break
-
-    found, results = [F.max("_all").alias(count_as or "_all")], []
-    for name, (holds_lower, holds_upper) in held.items():
-        found.append(
-            F.struct(
-                F.max(F.when(holds_lower, F.col("_all"))).alias("n"),
-                F.max(F.when(holds_lower, F.col("_low"))).alias("lower"),
-                F.max(F.when(holds_upper, F.col("_low"))).alias("upper"),
-            ).alias(name)
-        )
-        results.append(quantiles[name].between(f"`{name}`.n", f"`{name}`.lower", f"`{name}`.upper"))
-    return ranges.groupBy(*by).agg(*found).withColumns(dict(zip(held, results))).drop("_all")
-
-
-def _one_value_per_row(
-    rows: DataFrame, by: Sequence[str], measures: Sequence[str], weight: str | None
-) -> DataFrame:
-    """The non-null values as decimals, whose differences cannot overflow, by measure number."""
-    decimals = []
-    for name, kind in rows.select(*measures).dtypes:
-        if not kind.startswith("decimal") and not kind.endswith("int"):
-            raise TypeError(f"exact quantiles need a decimal or integer column; {name} is {kind}")
-        decimals.append(F.col(name).cast("decimal(19,0)" if kind.endswith("int") else kind))
-    return rows.select(
-        *by,
-        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
-        F.posexplode(F.array(*decimals)).alias("_measure", "_value"),
-    ).where(F.col("_value").isNotNull())
+            return ranges
 
 
 def _first_ranges(values: DataFrame, keys: Sequence[str], step: Decimal) -> DataFrame:

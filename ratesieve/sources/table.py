@@ -91,18 +91,26 @@ class KeyedTable(Table):
         age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_version", "_age")
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge ``rows`` into the table. Without ``combine`` they may hold each key only once."""
-        self.append(self._combined(rows) if self.combine else rows, batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Merge ``rows`` into the table, and return this change as stored.
+
+        Without ``combine``, they may hold each key only once.
+        """
+        change = self.append(self._combined(rows) if self.combine else rows, batch_id)
         if len(self.current_versions()) >= self.max_versions:
             self.compact()
+        return change
 
     def compact(self) -> None:
-        """Fold the current versions into one folder that any Parquet reader can use."""
+        """Fold the current versions into one folder that any Parquet reader can use.
+
+        They stay for readers that are under way, until the next compaction drops them.
+        """
         *earlier, last = self.current_versions()
         if earlier:
             with self.new_version(number=last.number) as path:
                 self._write(self.read(), path)
+            self.drop(before=earlier[0].number)
 
     def _combined(self, rows: DataFrame) -> DataFrame:
         merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]

@@ -5,6 +5,7 @@ loses both. Here each write goes to a numbered subfolder of its own, which count
 marker file says that it is complete.
 """
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -30,7 +31,7 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[files.OwnFolder] = []
+        self._written: list[tuple[int, files.OwnFolder]] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -56,14 +57,17 @@ class VersionedFolder:
             number = max((version.number for version in self._finished()), default=-1) + 1
         kind = "full" if is_full else "more"
         folder = files.OwnFolder(self.spark, self.path, f"{number:08d}-{kind}")
-        self._written.append(folder)
+        self._written.append((number, folder))
         yield folder.path
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
 
-    def drop(self) -> None:
-        """Remove the versions written through this object. Those of other runs are left."""
-        while self._written:
-            self._written.pop().remove()
+    def drop(self, before: float = math.inf) -> None:
+        """Remove the versions written through this object, or those numbered below ``before``.
+
+        Versions that another run wrote are always left.
+        """
+        while self._written and self._written[0][0] < before:
+            self._written.pop(0)[1].remove()
 
     def _finished(self) -> list[Version]:
         versions = []

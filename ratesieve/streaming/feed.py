@@ -1,18 +1,24 @@
 """Jobs that clean and summarise the live feed.
 
-Each keeps its history in Spark's state store and writes only the rows that a batch changes, so a
-batch costs the same however long the feed has been running.
+Each keeps its history in Spark's state store and writes only the rows that a batch changes. Apart
+from the occasional compaction of a table, a batch never reads what earlier ones wrote.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.functions.decimals import truncated_array_mean
-from ratesieve.functions.logic import first_true
-from ratesieve.operators.cleaning import canonicalize, repair_date_parts, with_year_and_month
+from ratesieve.operators.cleaning import (
+    canonicalize,
+    drop_reason,
+    repair_date_parts,
+    with_year_and_month,
+)
 from ratesieve.operators.messages import SEND_ORDER, valid_messages
 from ratesieve.operators.validation import has_null, schema_violation
-from ratesieve.policy import SPELLING_RULES, SUNDAY, THIN_CURRENCIES, THIN_YEARS
+from ratesieve.policy import SUNDAY, CleaningPolicy
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY, RATES, SERIES, SERIES_MONTH
 from ratesieve.sources.table import KeyedTable, Table
 from ratesieve.streaming.deliveries import count_deliveries, first_deliveries
@@ -20,25 +26,26 @@ from ratesieve.streaming.job import StreamJob, cached
 
 
 class CleanFeed(StreamJob):
-    """Append each message once: cleaned to ``clean``, or with its reason to ``quarantine``."""
+    """Append each message once: cleaned to ``clean``, or with its reason to ``quarantine``.
 
-    def __init__(self, spark: SparkSession, output: str):
+    A message is future-dated if it quotes a day after the one on which it was sent, so by default
+    the policy sets no as-of date of its own.
+    """
+
+    def __init__(self, spark: SparkSession, output: str, policy: CleaningPolicy | None = None):
         super().__init__(spark, output)
+        self.policy = policy or CleaningPolicy(as_of=date.max)
         self.table = Table(spark, f"{output}/clean")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = first_deliveries(stream).withColumn("label", F.col("currency"))
-        broken_rule = first_true(
-            {
-                "sunday": _is_sunday(),
-                "thin_year": F.year(DATE).isin(*THIN_YEARS),
-                "future_date": _is_future_dated(),
-                "thin_currency": F.col("label").isin(*THIN_CURRENCIES),
-            }
+        reason = F.coalesce(
+            schema_violation(),
+            F.when(_is_future_dated(), "future_date"),
+            drop_reason(self.policy, "label"),
         )
-        labelled = canonicalize(messages, SPELLING_RULES, "label")
-        return labelled.withColumn("reason", F.coalesce(schema_violation(), broken_rule))
+        return canonicalize(messages, self.policy.label_rules, "label").withColumn("reason", reason)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(F.isnull("reason")).withColumn("currency", F.col("label"))

@@ -56,7 +56,7 @@ def _land_once(
             land(rows, path, min(ceil(rows.count() / batches), _MAX_ROWS_PER_FILE))
     path = arrivals.current_versions()[-1].path
     file_count = len(spark.read.format("binaryFile").load(path).inputFiles())
-    return path, max(1, min(file_count // batches, _full_batch(spark)))
+    return path, max(1, min(round(file_count / batches), _full_batch(spark)))
 
 
 def _full_batch(spark: SparkSession) -> int:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.rates import disagree, outside
 from ratesieve.operators.cleaning import normalize_labels, with_year
-from ratesieve.operators.duplicates import keep_first
-from ratesieve.operators.messages import SEND_ORDER, latest_first, valid_messages
+from ratesieve.operators.messages import SEND_ORDER, valid_messages
 from ratesieve.operators.outliers import fence_table
 from ratesieve.operators.repair import replace_by_neighbors
 from ratesieve.operators.skew import Lookup
@@ -25,14 +24,14 @@ class _FencedFeed(StreamJob):
         self.history = history
         self.fences = Table(spark, f"{output}/fences")
 
-    def _flagged_messages(self, stream: DataFrame) -> DataFrame:
-        """The valid messages with the fences of their series and year, and ``is_outlier``."""
+    def _flag(self, messages: DataFrame) -> DataFrame:
+        """The messages with the fences of their series and year, and ``is_outlier``."""
         if not self.fences.exists():
             with scratch_scope():
                 quotes = with_year(normalize_labels(self.history))
                 self.fences.replace(fence_table(quotes, SERIES_YEAR, CENTRAL))
         fences = Lookup(self.fences.read(), SERIES_YEAR, is_stored=True)
-        fenced = fences.join(with_year(valid_messages(stream)), "left")
+        fenced = fences.join(with_year(messages), "left")
         is_outlier = F.coalesce(outside(CENTRAL) & disagree(), F.lit(False))
         return fenced.withColumn("is_outlier", is_outlier)
 
@@ -45,9 +44,9 @@ class OutlierAlerts(_FencedFeed):
         self.table = Table(spark, f"{output}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        outliers = self._flagged_messages(stream).where("is_outlier")
-        alerts = outliers.select("message_id", *QUOTE_KEY, CENTRAL, "lower_fence", "upper_fence")
-        return first_deliveries(alerts)
+        messages = valid_messages(stream).select("message_id", *QUOTE_KEY, *RATES)
+        alerts = self._flag(first_deliveries(messages.where(disagree()))).where("is_outlier")
+        return alerts.select("message_id", *QUOTE_KEY, CENTRAL, "lower_fence", "upper_fence")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.table.append(batch, batch_id)
@@ -56,24 +55,30 @@ class OutlierAlerts(_FencedFeed):
 class NeighborRepairs(_FencedFeed):
     """Keep ``repairs`` of the feed's outliers current as neighbours and revisions arrive.
 
-    Each repair records the dates of the neighbours that it used. A batch recomputes only the
-    series in which it brings an outlier or reaches between such dates, which are few.
+    ``days`` holds each quote's latest message, and each repair records the dates of the neighbours
+    that it used. A batch recomputes only the series in which it brings an outlier or reaches
+    between such dates.
     """
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame):
         super().__init__(spark, output, history)
-        self.messages = Table(spark, f"{output}/messages")
+        combine = {"latest": F.max, "ever_outlier": F.bool_or}
+        self.days = KeyedTable(spark, f"{output}/days", QUOTE_KEY, combine)
         self.table = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._flagged_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES, "is_outlier")
+        return self._flag(valid_messages(stream)).select(
+            *QUOTE_KEY,
+            F.struct(*SEND_ORDER, *RATES, "is_outlier").alias("latest"),
+            F.col("is_outlier").alias("ever_outlier"),
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.messages.append(keep_first(batch, QUOTE_KEY, latest_first()), batch_id)
-        affected = arrived.where("is_outlier").select(*SERIES)
+        arrived = self.days.upsert(batch, batch_id)
+        affected = arrived.where("ever_outlier").select(*SERIES)
         if self.table.exists():
             affected = affected.union(self._series_with_repairs_near(arrived))
-        history = Lookup(affected.distinct(), SERIES).join(self.messages.read(), "semi")
+        history = Lookup(affected.distinct(), SERIES).join(self.days.read(), "semi")
         self.table.upsert(_repairs(history), batch_id)
 
     def result(self) -> DataFrame:
@@ -87,15 +92,11 @@ class NeighborRepairs(_FencedFeed):
         return standing.where(~apart.eqNullSafe(True)).select(*SERIES)
 
 
-def _repairs(messages: DataFrame) -> DataFrame:
+def _repairs(days: DataFrame) -> DataFrame:
     """The latest message, repaired if need be, of each day that ever had an outlier.
 
     Where a revision has cleared the day, ``is_outlier`` is false, which withdraws its repair.
     """
-    days = messages.groupBy(*QUOTE_KEY).agg(
-        F.max(F.struct(*SEND_ORDER, *RATES, "is_outlier")).alias("latest"),
-        F.bool_or("is_outlier").alias("ever_outlier"),
-    )
     in_order = Window.partitionBy(*SERIES).orderBy(DATE)
     dates = {"previous_date": F.lag(DATE).over(in_order), "next_date": F.lead(DATE).over(in_order)}
     daily = days.select(*QUOTE_KEY, "latest.*", "ever_outlier").withColumns(dates)

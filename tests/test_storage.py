@@ -58,10 +58,18 @@ def test_a_replayed_batch_is_appended_once(spark, output):
 
 def test_upserts_keep_the_newest_row_of_a_key_across_compaction(spark, output):
     table = KeyedTable(spark, output, ["key"], max_versions=3)
-    for batch_id, value in enumerate("abcd"):
+    for batch_id, value in enumerate("abcdef"):
         table.upsert(frame(spark, [(batch_id, value), (None, value)], PAIRS), batch_id)
-    assert len(table.current_versions()) == 2
-    assert rows_of(table.read()) == [(0, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "d")]
+    assert rows_of(table.read()) == [*enumerate("abcdef"), (None, "f")]
+    assert [version.number for version in table.current_versions()] == [4, 5]
+    assert min(Path(output).iterdir()).name.startswith("00000002")
+
+
+def test_a_batch_replayed_after_compaction_is_not_summed_twice(spark, output):
+    for batch_id in (0, 1, 1):
+        table = KeyedTable(spark, output, ["key"], combine={"n": F.sum}, max_versions=2)
+        table.upsert(frame(spark, [(1, 5), (1, 5)], "key int, n bigint"), batch_id)
+    assert rows_of(table.read()) == [(1, 20)]
 
 
 def test_dropping_removes_only_what_the_same_object_wrote(spark, output):
