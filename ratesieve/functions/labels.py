@@ -13,23 +13,12 @@ def normal_label(label: Column | str) -> Column:
     return F.upper(F.trim(label))
 
 
-def rewritten_label(label: Column, rules: Sequence[LabelRule]) -> Column:
-    """An upper-case label after each rule has been applied to the result of those before it."""
-    outcomes = [F.when(hit, final) for hit, final, _ in _outcomes(label, rules)]
-    return F.coalesce(*outcomes, label)
+def apply_rules(label: Column, rules: Sequence[LabelRule]) -> Column:
+    """Apply each rule to the result of those before it, starting from an upper-case label.
 
-
-def rules_matched(label: Column, rules: Sequence[LabelRule]) -> Column:
-    """How many rules match while :func:`rewritten_label` is worked out."""
-    outcomes = [F.when(hit, matched) for hit, _, matched in _outcomes(label, rules)]
-    return F.coalesce(*outcomes, F.lit(0))
-
-
-def _outcomes(label: Column, rules: Sequence[LabelRule]) -> list[tuple[Column, str, int]]:
-    """For each rule: its test, and the final label and match count if it is the first to match.
-
-    A match replaces the whole label, so what the later rules do no longer depends on the row.
-    Following the chain here, once per rule, leaves each row a single first-match lookup.
+    Gives a struct of the final ``label`` and the number of rules that ``matched``. A match
+    replaces the whole label, so what the later rules do no longer depends on the row. That chain is
+    followed here, once per rule, which leaves each row only the search for its first match.
     """
     outcomes = []
     for position, rule in enumerate(rules):
@@ -39,5 +28,9 @@ def _outcomes(label: Column, rules: Sequence[LabelRule]) -> list[tuple[Column, s
                 final, matched = later.new_label.upper(), matched + 1
         text = rule.match_text.upper()
         hit = label == text if rule.match_kind == "equals" else label.contains(text)
-        outcomes.append((hit, final, matched))
-    return outcomes
+        outcomes.append(F.when(hit, _outcome(F.lit(final), matched)))
+    return F.coalesce(*outcomes, _outcome(label, 0))
+
+
+def _outcome(label: Column, matched: int) -> Column:
+    return F.struct(label.alias("label"), F.lit(matched).alias("matched"))

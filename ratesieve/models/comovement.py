@@ -24,7 +24,7 @@ from ratesieve.sources.scratch import materialize
 class Clustering:
     """Two histories move together if they reach ``min_correlation`` over ``min_months``.
 
-    The ``max_groups`` best-covered currencies are merged into the first groups. Each of the
+    Up to ``max_groups`` groups are seeded, from the best-covered currencies first. Each of the
     ``refinements`` then recomputes the groups' profiles from all series that were assigned to them.
     """
 
@@ -46,9 +46,7 @@ def comovement_groups(levels: DataFrame, settings: Clustering | None = None) ->
     all_months = materialize(_without_market(with_changes(levels)))
     moves = all_months.dropna(subset="move")
 
-    seeds = list(_seed_groups(moves, settings).items())
-    seeds = small_table(levels.sparkSession, seeds, "currency string, group_name string")
-    fits = _fit_series(moves, moves.join(F.broadcast(seeds), "currency"), settings)
+    fits = _first_fits(moves, settings)
     for _ in range(settings.refinements):
         fits = _fit_series(moves, moves.join(fits, list(SERIES)), settings)
 
@@ -77,10 +75,30 @@ def _without_market(changes: DataFrame) -> DataFrame:
     return Lookup(market, ["month"]).join(changes).select(*SERIES, "month", move.alias("move"))
 
 
-def _seed_groups(moves: DataFrame, settings: Clustering) -> dict[str, str]:
-    """The group name of each of the best-covered currencies."""
-    sizes = moves.groupBy("currency").count().where(F.col("count") >= settings.min_months)
-    largest = sizes.orderBy(F.desc("count"), "currency").take(settings.max_groups)
+def _first_fits(moves: DataFrame, settings: Clustering) -> DataFrame:
+    """Seed groups from the currencies that fit none yet, until no currency or no room is left."""
+    seeds = _seed_groups(moves, settings.max_groups, settings)
+    while True:
+        schema = "currency string, group_name string"
+        members = moves.join(
+            F.broadcast(small_table(moves.sparkSession, list(seeds.items()), schema)), "currency"
+        )
+        fits = materialize(_fit_series(moves, members, settings))
+        unplaced = Lookup(fits.select("currency").distinct(), ["currency"]).join(moves, "anti")
+        room = settings.max_groups - len(set(seeds.values()))
+        more = _seed_groups(unplaced.where(~F.col("currency").isin(*seeds)), room, settings)
+        if not more:
+            return fits
+        seeds |= more
+
+
+def _seed_groups(moves: DataFrame, currencies: int, settings: Clustering) -> dict[str, str]:
+    """Group so many of the best-covered currencies, and give each one's group name."""
+    sizes = moves.groupBy("currency").agg(
+        F.count("*").alias("size"), F.count_distinct("month").alias("months")
+    )
+    covered = sizes.where(F.col("months") >= settings.min_months)
+    largest = covered.orderBy(F.desc("size"), "currency").take(currencies)
     names = [row.currency for row in largest]
     seeds = moves.where(F.col("currency").isin(names)).groupBy("month", "currency")
     # At most ``max_groups`` rows per calendar month.

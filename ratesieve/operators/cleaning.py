@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratesieve.functions.dates import month_name, year_of
-from ratesieve.functions.labels import normal_label, rewritten_label
+from ratesieve.functions.labels import apply_rules, normal_label
 from ratesieve.functions.logic import evaluated_once, first_true
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.numbering import Order
@@ -40,7 +40,7 @@ def canonicalize(
     rows: DataFrame, rules: Sequence[LabelRule], column: str = "currency"
 ) -> DataFrame:
     """Normalise a label and rewrite it by ``rules``, each seeing the result of those before."""
-    rewritten = evaluated_once(rewritten_label(F.col(column), rules))
+    rewritten = evaluated_once(apply_rules(F.col(column), rules)["label"])
     return normalize_labels(rows, column).withColumn(column, rewritten)
 
 

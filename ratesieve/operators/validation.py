@@ -43,6 +43,7 @@ def require_no_nulls(rows: DataFrame, columns: Sequence[str]) -> None:
 
 def require_unique(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise if two rows share a key."""
-    offender = rows.groupBy(*key).count().where(F.col("count") > 1).first()
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    offender = repeated.orderBy(F.desc("count")).first()
     if offender is not None:
         raise DataQualityError(f"a key is repeated: {offender}")

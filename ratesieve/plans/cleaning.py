@@ -33,11 +33,14 @@ def write_clean_table(quotes: DataFrame, policy: CleaningPolicy, output: str) ->
     return table.replace(clean(quotes, policy), lambda stored: require_unique(stored, QUOTE_KEY))
 
 
-@scratch_scope()
 def write_repaired_table(
     quotes: DataFrame, policy: CleaningPolicy, currency: str, output: str
 ) -> DataFrame:
-    """Replace the table ``repaired``: all quotes cleaned, and those of one currency repaired."""
+    """Replace the table ``repaired``: all quotes cleaned, and those of one currency repaired.
+
+    The outliers of all three rates are found and repaired in the same stage, so no scratch table
+    is left to drop. Raises if a required value is null.
+    """
     require_no_nulls(quotes, ["id", "source_id", *QUOTE_COLUMNS])
     others = clean(quotes, policy).where(~is_currency(currency))
     table = Table(quotes.sparkSession, f"{output}/repaired")

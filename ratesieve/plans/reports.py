@@ -17,7 +17,6 @@ from ratesieve.operators.reporting import (
 )
 from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import CENTRAL, QUOTE_KEY, RATES, SERIES_YEAR
-from ratesieve.sources.scratch import scratch_scope
 from ratesieve.sources.table import Table
 from ratesieve.sources.tsv import TsvExport
 
@@ -25,7 +24,6 @@ MONTHLY_REPORT = "monthly_report"
 INVERSE_CHANGE_REPORT = "inverse_change_report"
 
 
-@scratch_scope()
 def monthly_report(quotes: DataFrame, currency: str, as_of: date, output: str) -> DataFrame:
     """Store and export each source's monthly average rates of one currency, and return them."""
     return publish_monthly_report(_repaired_rates(quotes, currency, as_of), output)
@@ -49,7 +47,6 @@ def change_report(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
     return changes.select(*SERIES_YEAR, "avg_central_rate", "change_ratio", "change_rate")
 
 
-@scratch_scope()
 def inverse_change_report(quotes: DataFrame, currency: str, as_of: date, output: str) -> DataFrame:
     """Store and export how the home currency's value in ``currency`` changed from year to year."""
     report = year_end_changes(quotes, currency, as_of).select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesieve.functions.labels import normal_label, rewritten_label, rules_matched
+from ratesieve.functions.labels import apply_rules, normal_label
 from ratesieve.operators import profiling, spelling
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import raw_quotes
@@ -26,11 +26,11 @@ def canonicalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every quote's label by the hand-kept rule table, and count the rules that match."""
     rules = load_label_rules(read_input(spark, data_dir, "label_rules"))
     quotes = raw_quotes(spark, data_dir).withColumn("label", normal_label("currency"))
-    return quotes.select(
+    return quotes.withColumn("outcome", apply_rules(F.col("label"), rules)).select(
         "id",
         F.col("currency").alias("raw_currency"),
-        rewritten_label(F.col("label"), rules).alias("currency"),
-        rules_matched(F.col("label"), rules).alias("rules_matched"),
+        F.col("outcome.label").alias("currency"),
+        F.col("outcome.matched").alias("rules_matched"),
     )
 
 

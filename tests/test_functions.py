@@ -99,7 +99,7 @@ def test_rates_disagree_from_exactly_one_unit_on(spark):
 
 def test_the_first_matching_spelling_rule_wins(spark):
     rows = [("swiss francs",), ("SDR\t",), ("EURO POUND",), (" danish krona ",), ("yen",), (None,)]
-    label = labels.rewritten_label(labels.normal_label("text"), SPELLING_RULES)
+    label = labels.apply_rules(labels.normal_label("text"), SPELLING_RULES)["label"]
     expected = ["SWISS FRANC", "SDR", "POUND STERLING", "DANISH KRONE", "YEN", None]
     assert evaluate(spark, label, rows, "text string") == expected
 
@@ -119,10 +119,8 @@ def test_each_rule_sees_the_result_of_those_before(spark, rules):
         return label, matched
 
     texts = ["", "A", "B", "AB", "BA", "%", "A%", "C"]
-    both = F.struct(
-        labels.rewritten_label(F.col("text"), rules), labels.rules_matched(F.col("text"), rules)
-    )
-    found = evaluate(spark, both, [(text,) for text in texts], "text string")
+    outcome = labels.apply_rules(F.col("text"), rules)
+    found = evaluate(spark, outcome, [(text,) for text in texts], "text string")
     assert found == [one_by_one(text) for text in texts]
 
 

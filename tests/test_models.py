@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratesieve.models import regimes
-from ratesieve.models.comovement import comovement_groups
+from ratesieve.models.comovement import Clustering, comovement_groups
 from ratesieve.models.error_scores import score_quotes
 from ratesieve.models.forecast import forecast_levels
 from ratesieve.models.trend import fit_trends
@@ -164,7 +164,8 @@ class TestRegimes:
         assert rows_of(spans) == rows_of(run_sql(statement, awkward_dir))
 
 
-def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark):
+@pytest.mark.parametrize("max_groups", [9, 64])
+def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark, max_groups):
     rng = random.Random(9)
     home = [rng.choice([0, 0, 0, 0, 0.3]) for _ in range(90)]
     blocs = {bloc: [rng.gauss(0, 0.015) for _ in home] for bloc in "ABCDEFG"}
@@ -182,7 +183,7 @@ def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark):
     ]
     rows += levels(4, "A2", "C", range(60)) + levels(5, "B1", "B", range(3))
 
-    groups = comovement_groups(frame(spark, rows, LEVELS))
+    groups = comovement_groups(frame(spark, rows, LEVELS), Clustering(max_groups=max_groups))
     found = rows_of(groups, "source_id", "currency", "group_name", "is_suspect")
     group_of = {currency[0]: name for source, currency, name, _ in found if source == 1}
     assert [name[0] for name in group_of.values()] == list(blocs)
