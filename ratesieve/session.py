@@ -28,6 +28,11 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The size above which a group of rows is spread over many tasks instead of given to one."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratesieve.session import is_local
 from ratesieve.sources.files import OwnFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="ratesieve-")).as_uri())
     return context.getCheckpointDir()

@@ -1,12 +1,13 @@
 """What all continuous jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ratesieve.session import is_local
 from ratesieve.sources.scratch import scratch_scope
 from ratesieve.sources.table import KeyedTable, Table
 
@@ -52,7 +53,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output}/checkpoint")
             .foreachBatch(scratch_scope()(self.store))
         )
-        with _unless_configured(stream.sparkSession, _STATE_ON_DISK):
+        with _state_defaults(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, compact: bool = False) -> DataFrame:
@@ -81,8 +82,12 @@ def cached(batch: DataFrame) -> Iterator[None]:
 
 
 @contextmanager
-def _unless_configured(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in unset settings for a block. A stream keeps those with which it was started."""
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])
