@@ -5,7 +5,9 @@ each record says where it came from, the files can be split anywhere, and one hu
 needs no huge task.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -14,26 +16,24 @@ from ratesieve.sources.inputs import SCHEMAS
 from ratesieve.sources.versions import VersionedFolder
 
 # Characters that would end a field or a record are percent-encoded, so quoting is switched off.
-_ESCAPES = (("%", "%25"), ("\t", "%09"), ("\n", "%0A"), ("\r", "%0D"), ("\0", "%00"))
+_ESCAPES = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D", "\0": "%00"}
 _FORMAT = {"sep": "\t", "quote": "", "mode": "FAILFAST"}
 
 
 def write_lines(lines: DataFrame, path: str, max_lines_per_file: int = 0) -> None:
     """Land ``lines`` as text files in a new folder. A null line lands as an empty one."""
-    text = F.coalesce("line_text", F.lit(""))
-    for character, code in _ESCAPES:
-        text = F.replace(text, F.lit(character), F.lit(code))
+    line = F.coalesce("line_text", F.lit(""))
+    text = _replaced(line, _ESCAPES, only_if=line.rlike(f"[{''.join(_ESCAPES)}]"))
     records = lines.select(F.concat_ws("\t", "file_id", "line_no", "source_id", text))
     records.write.option("maxRecordsPerFile", max_lines_per_file).text(path)
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Landed lines with their declared schema, through ``spark.read`` or ``spark.readStream``."""
-    text = F.coalesce("line_text", F.lit(""))
-    for character, code in reversed(_ESCAPES):
-        text = F.replace(text, F.lit(code), F.lit(character))
+    line = F.coalesce("line_text", F.lit(""))
+    unescapes = {code: character for character, code in reversed(_ESCAPES.items())}
     records = reader.schema(SCHEMAS["extract_lines"]).options(**_FORMAT).csv(path)
-    return records.withColumn("line_text", text)
+    return records.withColumn("line_text", _replaced(line, unescapes, only_if=line.contains("%")))
 
 
 class LandedLines(VersionedFolder):
@@ -47,3 +47,11 @@ class LandedLines(VersionedFolder):
     def read(self) -> DataFrame:
         """The lines that were landed last."""
         return read_lines(self.spark.read, self.current_versions()[-1].path)
+
+
+def _replaced(text: Column, replacements: Mapping[str, str], only_if: Column) -> Column:
+    """Make the replacements in order, behind a test that spares nearly all lines the work."""
+    result = text
+    for old, new in replacements.items():
+        result = F.replace(result, F.lit(old), F.lit(new))
+    return F.when(only_if, result).otherwise(text)

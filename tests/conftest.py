@@ -28,10 +28,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.memory": "6g",
-            # These two let all sessions and streams share their generated code.
+            "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
+            # This lets all sessions and streams share their generated code.
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
         },
