@@ -77,12 +77,12 @@ def _without_market(changes: DataFrame) -> DataFrame:
 
 def _first_fits(moves: DataFrame, settings: Clustering) -> DataFrame:
     """Seed groups from the currencies that fit none yet, until no currency or no room is left."""
+    spark = moves.sparkSession
     seeds = _seed_groups(moves, settings.max_groups, settings)
     while True:
-        schema = "currency string, group_name string"
-        members = moves.join(
-            F.broadcast(small_table(moves.sparkSession, list(seeds.items()), schema)), "currency"
-        )
+        # Each wave adds a group and at most ``max_groups`` seeds, which bounds this table.
+        table = small_table(spark, list(seeds.items()), "currency string, group_name string")
+        members = moves.join(F.broadcast(table), "currency")
         fits = materialize(_fit_series(moves, members, settings))
         unplaced = Lookup(fits.select("currency").distinct(), ["currency"]).join(moves, "anti")
         room = settings.max_groups - len(set(seeds.values()))

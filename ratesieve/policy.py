@@ -51,7 +51,8 @@ class CleaningPolicy:
     """What cleaning drops and rewrites.
 
     ``as_of`` is the day of the extract. It has no default, so that no result depends on the
-    clock. Weekdays run from 1 for Sunday to 7 for Saturday.
+    clock. Weekdays run from 1 for Sunday to 7 for Saturday. Dropped currencies are spelt as the
+    label rules leave them: trimmed and in upper case.
     """
 
     as_of: date

@@ -178,6 +178,6 @@ def _lines(rng: random.Random, quotes: list[tuple]) -> list[tuple]:
         before, after = _GOOD_FIELDS[:at], _GOOD_FIELDS[at + 1 :]
         texts += [",".join([*before, field, *after]) for field in fields]
     texts += [",".join(f'"{field}"' for field in _GOOD_FIELDS), ",,,,,,", "<html>"]
-    texts += ["Rate_Date,Currency", "rate_date,currency", "﻿Rate_Date", *_STRANGE_TEXT]
+    texts += ["Rate_Date,Currency", "rate_date,currency", "\ufeffRate_Date", *_STRANGE_TEXT]
     lines = [(rng.randrange(1, 5), n, rng.choice([1, 2]), text) for n, text in enumerate(texts, 1)]
     return [*lines, (8, 1, 1, "Rate_Date")]

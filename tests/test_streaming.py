@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ratesieve.queries import ingest
 from ratesieve.queries import streaming as statements
 from ratesieve.schema import CENTRAL
 from ratesieve.sources.inputs import read_input
@@ -47,7 +48,9 @@ def run_with_a_crash(spark, job_type, data_dir, output):
 
     with pytest.raises(StreamingQueryException, match="InterruptedError"):
         Crashing(spark, output, *arguments).catch_up(stream)
-    return job_type(spark, output, *arguments).catch_up(stream)
+    job = job_type(spark, output, *arguments)
+    job.catch_up(stream)
+    return job
 
 
 @pytest.fixture(scope="module")
@@ -62,7 +65,14 @@ def restarted(spark, awkward_dir, tmp_path_factory):
 
 @pytest.mark.parametrize("job_type", JOBS)
 def test_a_crash_loses_and_doubles_nothing(restarted, awkward_dir, job_type):
-    assert_same_table(restarted[job_type].result(), run_sql(JOBS[job_type], awkward_dir))
+    job = restarted[job_type].result()
+    assert_same_table(job.result(), run_sql(JOBS[job_type], awkward_dir))
+
+
+def test_a_crashed_import_stores_what_the_batch_import_does(restarted, awkward_dir):
+    job = restarted[ExtractImport].result()
+    assert_same_table(job.staging.read(), run_sql(ingest.IMPORT_EXTRACT_FILES_SQL, awkward_dir))
+    assert_same_table(job.quarantine.read(), run_sql(ingest.EXTRACT_REJECTS_SQL, awkward_dir))
 
 
 @pytest.fixture
@@ -78,6 +88,23 @@ def deliver(spark, tmp_path):
     return deliver
 
 
+def test_each_dropped_message_is_quarantined_once_with_its_reason(spark, deliver, output):
+    dropped = {
+        "missing_value": message(1, "2022-06-08", "2022-06-01", (None, 1, 1)),
+        "too_long": message(2, "2022-06-08", "2022-06-01", 1, currency="EURO".ljust(51)),
+        "future_date": message(3, "2022-06-08 23:59", "2022-06-09", 1),
+        "closed_weekday": message(4, "2022-06-08", "2022-06-05", 1),
+        "thin_year": message(5, "2022-06-08", "2001-12-10", 1),
+        "thin_currency": message(6, "2022-06-08", "2022-06-01", 1, currency=" naira"),
+    }
+    sound = message(7, "2022-06-08", "2022-06-08", 1, currency="euros")
+    job = feed.CleanFeed(spark, output)
+    for _ in range(2):
+        clean = deliver(job, *dropped.values(), sound, sound)
+        assert rows_of(clean, "message_id", "currency") == [(7, "EURO")]
+    assert rows_of(job.quarantine.read(), "message_id", "reason") == list(enumerate(dropped, 1))
+
+
 def test_a_revision_replaces_its_day_in_the_mean_and_an_older_message_does_not(
     spark, deliver, output
 ):
