@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from ratesieve.functions.logic import all_of, any_of
 from ratesieve.session import max_broadcast_bytes, max_group_rows
@@ -29,7 +30,7 @@ _BYTES_PER_FIELD = 16
 
 
 class Lookup:
-    """A flat table of per-key values, computed once and measured, to be joined to many rows.
+    """A table of per-key values, computed once and measured, to be joined to many rows.
 
     Within the broadcast limit it is broadcast, and the rows are not shuffled at all. Beyond it
     both sides are shuffled, and adaptive execution splits the partitions of hot keys. A table
@@ -78,8 +79,22 @@ def by_group_size(rows: DataFrame, by: Sequence[str], small: Plan, large: Plan)
 
 
 def _measure_bytes(table: DataFrame) -> int:
-    size = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(table.columns))
-    for name, kind in table.dtypes:
-        if kind in ("string", "binary"):
-            size += F.coalesce(F.octet_length(name), F.lit(0))
+    size = _BYTES_PER_ROW + sum(_bytes_of(F.col(f.name), f.dataType) for f in table.schema)
     return table.agg(F.sum(size)).first()[0] or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+        case ArrayType():
+            content = F.aggregate(
+                value,
+                F.lit(0).cast("bigint"),
+                lambda total, element: total + _bytes_of(element, kind.elementType),
+            )
+        case _:
+            content = F.lit(0)
+    return _BYTES_PER_FIELD + F.coalesce(content, F.lit(0)).cast("bigint")

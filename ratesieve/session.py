@@ -32,7 +32,7 @@ def build_session(
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def max_group_rows(spark: SparkSession) -> int:
