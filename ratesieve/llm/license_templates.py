@@ -114,4 +114,4 @@ TEMPLATES = (
 CUES = ("licens", "licenc", "rights", "permission", "redistribut", "domain", "commons", "cc by", "cc0")
 
 # Words that turn a grant into its opposite.
-NEGATIONS = ("not", "never", "no", "neither", "nor", "isn", "aren", "cannot")
+NEGATIONS = ("not", "never", "isn", "aren", "cannot")

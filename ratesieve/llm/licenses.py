@@ -22,6 +22,9 @@ from ratesieve.llm.license_templates import CUES, NEGATIONS, TEMPLATES, USAGES,
 
 _WORD = re.compile(r"[^\W_]+")
 
+# Text that ends within the clause of a negation.
+_NEGATED = re.compile(rf"\b({'|'.join(NEGATIONS)})\b[\w' ]*\Z", re.IGNORECASE)
+
 # A template is a winner if it saves this share of the bytes that it saves on its own wording.
 _MIN_SAVING = 0.4
 
@@ -68,10 +71,11 @@ def find_licenses(
 
 
 class _Match(NamedTuple):
-    """A confirmed template, from word ``first`` to before word ``end``."""
+    """A confirmed template, from word ``first`` to before ``end``, less ``skipped`` opening words."""
 
     first: int
     end: int
+    skipped: int
     merit: int
     saving: float
     similarity: float
@@ -125,8 +129,7 @@ class _Wording:
         aligned = SequenceMatcher(None, self.words, found, autojunk=False)
         edits = [edit[1:] for edit in aligned.get_opcodes() if edit[0] != "equal"]
         differences = [(" ".join(self.words[a:b]), " ".join(found[c:d])) for a, b, c, d in edits]
-        lead_in = block[max(first - runs[0].a - 1, 0) : first]
-        added = {*lead_in, *(word for _, _, c, d in edits for word in found[c:d])}
+        added = {word for _, _, c, d in edits for word in found[c:d]}
         if (
             aligned.ratio() < self._min_similarity
             or self._key not in _spelled(found)
@@ -135,7 +138,7 @@ class _Wording:
             return None
         shared = sum(run.size for run in aligned.get_matching_blocks())
         merit = shared - (len(self.words) - shared) - (len(found) - shared)
-        return _Match(first, end, merit, saving, aligned.ratio(), differences)
+        return _Match(first, end, runs[0].a, merit, saving, aligned.ratio(), differences)
 
 
 class _Scanner:
@@ -165,15 +168,14 @@ class _Scanner:
             for reach in self._by_reach
             for start, end in _blocks(cued, reach, len(words))
             for number, match in self._matches_in(words[start:end], reach)
-            # At the start of a block a negation could be cut off; the block before has it whole.
-            if start == 0 or match.first > 1
         ]
         notices, taken = [], np.zeros(len(words), bool)
         for _, number, first, end, match in sorted(found):
-            if not taken[first:end].any():
+            lead_in = text[tokens[max(first - match.skipped - 2, 0)].start() : tokens[first].start()]
+            if not (taken[first:end].any() or _NEGATED.search(lead_in)):
                 taken[first:end] = True
                 place = tokens[first].start(), tokens[end - 1].end()
-                notices.append((*place, *self._templates[number][:2], *match[3:]))
+                notices.append((*place, *self._templates[number][:2], *match[4:]))
         return sorted(notices)
 
     def _search_block(self, block: tuple[str, ...], reach: int) -> list[tuple[int, _Match]]:
@@ -209,7 +211,8 @@ def _is_stray(left, right, size: int) -> bool:
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=7, dict_data=raw, write_content_size=False)
+    # A negative level stores unmatched bytes as they are, so entropy coding adds no noise.
+    return zstandard.ZstdCompressor(level=-1, dict_data=raw, write_content_size=False)
 
 
 def _lower_words(text: str) -> list[str]:
