@@ -1,8 +1,9 @@
 """Shards of nearly equal bytes that keep groups whole, by Karmarkar-Karp differencing.
 
-Groups are dealt into blocks, each block is differenced in a task of its own, and the blocks' partial
-partitions are differenced in turn. A block could not make up for a group that outweighs it, so heavy
-groups are placed first, and enough blocks then each level out a share of what they leave uneven.
+Groups are dealt into blocks, each block is differenced in a task of its own, and the blocks'
+partial partitions are differenced in turn. A block could not make up for a group that outweighs it,
+so heavy groups are placed first, and enough blocks then each level out a share of what they leave
+uneven.
 """
 
 import heapq
@@ -13,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.llm.columns import join_back, spare_name, uniform, whole_text
+from ratesieve.llm.columns import spare_name, uniform, whole_text
 from ratesieve.llm.running_totals import with_weight_before
 from ratesieve.operators.numbering import number_large_groups
 from ratesieve.operators.skew import Lookup
@@ -44,23 +45,26 @@ def assign_shards(
     partitioning. Rows equal in group and id (null or not) get consecutive slots. No rows give no
     rows.
     """
-    keys = {"group": F.xxhash64(group), "doc_id": F.col("doc_id")}
+    identity = F.struct(F.xxhash64(group).alias("group"), "doc_id")
     size = F.octet_length(whole_text()).cast("bigint") + 1
     entries = materialize(
-        docs.select(*[value.alias(name) for name, value in keys.items()], size.alias("bytes"))
-        .groupBy(*keys)
-        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("weight"))
+        docs.groupBy(identity.alias("key"))
+        .agg(F.sum(size).alias("bytes"), F.count("*").alias("weight"))
+        .select("key.*", "bytes", "weight")
     )
     n_entries, most_copies = entries.agg(F.count("*"), F.max("weight")).first()
     groups = materialize(entries.groupBy("group").agg(F.sum("bytes").alias("bytes")))
     placed = materialize(entries.join(balance_groups(groups, shards, block_groups), "group"))
-    shuffled = placed.withColumn("draw", uniform(seed, *keys))
-    slots = with_weight_before(shuffled, "shard", list(keys), n_entries)
+    shuffled = placed.withColumn("draw", uniform(seed, "group", "doc_id"))
+    slots = with_weight_before(shuffled, "shard", ["group", "doc_id"], n_entries)
 
-    copies = spare_name(docs, "copies")
-    places = slots.select(*keys, "shard", F.col("before").alias("slot"), slots.weight.alias(copies))
-    sharded = join_back(docs.withColumn("size", size), places, keys)
-    return _spread_copies(sharded, copies, most_copies or 0).drop(copies)
+    key, place = spare_name(docs, "key"), spare_name(docs, "place")
+    places = slots.select(
+        F.struct("group", "doc_id").alias(key), F.struct("shard", "before", "weight").alias(place)
+    )
+    found = {"size": size, "shard": F.col(place).shard, "slot": F.col(place).before}
+    sharded = docs.withColumn(key, identity).join(places, key, "left").withColumns(found)
+    return _spread_copies(sharded, key, F.col(place).weight, most_copies or 0).drop(key, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -100,7 +104,7 @@ def balance_groups(groups: DataFrame, shards: int, block_groups: int) -> DataFra
 
 
 def largest_differencing(partials: Sequence[Sequence[int]], shards: int) -> list[list[int]]:
-    """The shard of each part of each partial partition, given as the loads of up to ``shards`` parts.
+    """The shard of each part of each partial partition, which lists up to ``shards`` loads.
 
     The two partitions with the largest spread are combined, the heaviest part of one with the
     lightest of the other, until one is left. The parts of a partition end up in different shards.
@@ -135,7 +139,7 @@ def largest_differencing(partials: Sequence[Sequence[int]], shards: int) -> list
 def _difference_blocks(
     groups: DataFrame, shards: int, heavy_loads: Sequence[int] = (), levellers: int = 0
 ) -> DataFrame:
-    """Split each block into parts. The first ``levellers`` start from a share of ``heavy_loads``."""
+    """Split each block into parts; the first ``levellers`` begin with a share of the heavy ones."""
 
     def difference(block: pa.Table) -> pa.Table:
         block = block.sort_by("group")
@@ -161,17 +165,20 @@ def _loads(placed: DataFrame, shards: int) -> dict[int, list[int]]:
     return loads
 
 
-def _spread_copies(sharded: DataFrame, copies: str, most_copies: int) -> DataFrame:
+def _spread_copies(sharded: DataFrame, key: str, copies: Column, most_copies: int) -> DataFrame:
     """Give the rows that share a first slot the slots after it, which were kept free for them."""
-    if most_copies <= 1:
-        return sharded
+
+    def in_turn(rows: DataFrame, *same: str) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy(*same).orderBy(*same))
+        return rows.withColumn("slot", F.col("slot") + turn - 1)
+
     limit = max_group_rows(sharded.sparkSession)
-    turn = F.row_number().over(Window.partitionBy("shard", "slot").orderBy("size")) - 1
-    spread = sharded.where(F.col(copies) <= limit).withColumn("slot", F.col("slot") + turn)
     if most_copies <= limit:
-        return spread
+        # The join has brought the rows of a key together, so this takes no further shuffle.
+        return sharded if most_copies <= 1 else in_turn(sharded, key)
+    spread = in_turn(sharded.where(copies <= limit), "shard", "slot")
+    crowds = sharded.where(copies > limit)
     arrival = F.monotonically_increasing_id().alias("arrival")
-    crowds = sharded.where(F.col(copies) > limit)
     crowds = materialize(crowds.select("shard", "slot", arrival, F.struct("*").alias("row")))
     numbered = number_large_groups(crowds, ["shard", "slot"], ["arrival"], "turn")
     row = F.col("row").withField("slot", F.col("slot") + F.col("turn") - 1)
