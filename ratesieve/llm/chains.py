@@ -43,6 +43,6 @@ class Chains:
         for odds, origins, direction in ((forward, self.firsts, 1), (backward, self.lasts, -1)):
             for step, going in enumerate(self._going):
                 at = origins[:going] + step * direction
-                known = odds[at]
-                odds[at + direction] += np.logaddexp(known, -switch) - np.logaddexp(0, known - switch)
+                passed_on = np.logaddexp(odds[at], -switch) - np.logaddexp(0, odds[at] - switch)
+                odds[at + direction] += passed_on
         return forward, backward

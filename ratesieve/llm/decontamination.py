@@ -61,7 +61,8 @@ def find_leaks(
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(share.collect(), window))
         scan = partial(_scan_texts, matcher=matcher)
-        found = with_fields(found, map_texts(scan, _RESULT, *map(F.col, ("text", "items", "leaks"))))
+        so_far = F.col("items"), F.col("leaks")
+        found = with_fields(found, map_texts(scan, _RESULT, F.col("text"), *so_far))
         if part < parts - 1:
             found = materialize(found)
             matcher.destroy()
@@ -84,7 +85,7 @@ def _spelled(words: list[bytes]) -> str:
 
 
 def _build_matcher(items: list[Row], window: int) -> tuple[ahocorasick.Automaton, list[tuple]]:
-    """The automaton, and for each of its patterns the number of words and the items that have it."""
+    """The automaton, and for each pattern its number of words and the items that have it."""
     owners = defaultdict(set)
     for item_id, text in items:
         words = _normal_words(bytes(text))

@@ -11,7 +11,8 @@ class FlowNetwork:
     def __init__(self):
         self._nodes: dict[Hashable, int] = {}
         self._leaving: dict[int, list[int]] = defaultdict(list)
-        # Arcs come in pairs: arc ``a ^ 1`` undoes arc ``a``, and has as much room as ``a`` has flow.
+        # Arcs come in pairs: arc ``a ^ 1`` undoes arc ``a``, and has as much room as ``a`` has
+        # flow.
         self._head: list[int] = []
         self._room: list[int] = []
         self._cost: list[int] = []

@@ -48,10 +48,10 @@ _GNU_NAMES = (
     ("LGPL-3.0", "Lesser General", "3"),
     ("AGPL-3.0", "Affero General", "3"),
 )
-_GNU_KEY = "GNU {} Public License as published by the Free Software Foundation, either version {} of"
+_GNU_KEY = "GNU {} Public License as published by the Free Software Foundation, either version {}"
 _GNU_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of "
-    f"the {_GNU_KEY} the License, or (at your option) any later version."
+    f"the {_GNU_KEY} of the License, or (at your option) any later version."
 )
 
 # The published granting paragraphs of licenses that are quoted in full.
@@ -83,6 +83,7 @@ _BSD_THIRD_CLAUSE = (
     "permission."
 )
 _UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
+_RESERVATION = "All rights reserved"
 
 TEMPLATES = (
     *(
@@ -107,11 +108,11 @@ TEMPLATES = (
     ),
     LicenseTemplate("Unlicense", "public_domain", "into the public domain", _UNLICENSE_GRANT),
     LicenseTemplate("CC0-1.0", "public_domain", "CC0 1.0", "Licensed under CC0 1.0 Universal"),
-    LicenseTemplate("All-Rights-Reserved", "reserved", "All rights reserved", "All rights reserved"),
+    LicenseTemplate("All-Rights-Reserved", "reserved", _RESERVATION, _RESERVATION),
 )
 
 # Word stems of which every license notice holds at least one.
-CUES = ("licens", "licenc", "rights", "permission", "redistribut", "domain", "commons", "cc by", "cc0")
+CUES = ("licen", "rights", "permission", "redistribut", "domain", "commons", "cc by", "cc0")
 
 # Words that turn a grant into its opposite.
 NEGATIONS = ("not", "never", "isn", "aren", "cannot")

@@ -8,7 +8,7 @@ by word, which confirms a notice and shows exactly how it departs from the templ
 import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import lru_cache, partial
 from typing import NamedTuple
 
@@ -28,8 +28,8 @@ _NEGATED = re.compile(rf"\b({'|'.join(NEGATIONS)})\b[\w' ]*\Z", re.IGNORECASE)
 # A template is a winner if it saves this share of the bytes that it saves on its own wording.
 _MIN_SAVING = 0.4
 
-# Templates of up to this many words share candidate blocks, as do those of up to four times as many,
-# and so on. A short notice is thus never lost in a block that was cut for a long one.
+# Templates of up to this many words share candidate blocks, as do those of up to four times as
+# many, and so on. A short notice is thus never lost in a block that was cut for a long one.
 _SHORTEST_REACH = 12
 
 _NOTICES = (
@@ -44,7 +44,7 @@ def find_licenses(
     cues: Sequence[str] = CUES,
     min_similarity: float = 0.75,
 ) -> DataFrame:
-    """Add the ``notices`` in each text, their sorted ``licenses`` and the most restrictive ``usage``.
+    """Add the ``notices`` in each text, their sorted ``licenses`` and the strictest ``usage``.
 
     Candidate blocks are the words around any of ``cues``, of which each template must hold one.
     Case, punctuation and line breaks are ignored. A notice has its place in code points (end
@@ -71,7 +71,7 @@ def find_licenses(
 
 
 class _Match(NamedTuple):
-    """A confirmed template, from word ``first`` to before ``end``, less ``skipped`` opening words."""
+    """A template found from word ``first`` to before ``end``, less ``skipped`` opening words."""
 
     first: int
     end: int
@@ -94,7 +94,7 @@ class _Wording:
         self._full_saving = len(_compressor().compress(own)) - len(self._compressor.compress(own))
 
     def saving(self, block: bytes, plain_size: int) -> float:
-        """The bytes that the dictionary saves on ``block``, relative to those on its own wording."""
+        """What the dictionary saves on ``block``, relative to what it saves on itself."""
         if self._full_saving <= 0:
             return 1.0
         return (plain_size - len(self._compressor.compress(block))) / self._full_saving
@@ -171,11 +171,13 @@ class _Scanner:
         ]
         notices, taken = [], np.zeros(len(words), bool)
         for _, number, first, end, match in sorted(found):
-            lead_in = text[tokens[max(first - match.skipped - 2, 0)].start() : tokens[first].start()]
+            place = tokens[first].start(), tokens[end - 1].end()
+            lead_in = text[tokens[max(first - match.skipped - 2, 0)].start() : place[0]]
             if not (taken[first:end].any() or _NEGATED.search(lead_in)):
                 taken[first:end] = True
-                place = tokens[first].start(), tokens[end - 1].end()
-                notices.append((*place, *self._templates[number][:2], *match[4:]))
+                template = self._templates[number]
+                evidence = match.saving, match.similarity, match.differences
+                notices.append((*place, template.license, template.usage, *evidence))
         return sorted(notices)
 
     def _search_block(self, block: tuple[str, ...], reach: int) -> list[tuple[int, _Match]]:
@@ -204,8 +206,8 @@ def _blocks(cued: np.ndarray, reach: int, n_words: int) -> Iterator[tuple[int, i
             yield start, min(start + 4 * margin, end)
 
 
-def _is_stray(left, right, size: int) -> bool:
-    """Whether the text strays between two matching runs by more than the outer one's ``size`` bears."""
+def _is_stray(left: Match, right: Match, size: int) -> bool:
+    """Whether the text has over ``size`` more words between two runs than the template has."""
     return (right.b - left.b) - (right.a - left.a) > size
 
 

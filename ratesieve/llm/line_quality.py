@@ -30,9 +30,8 @@ _KINDS = (
     "!?",
     "#$%&*+/<=>@[\\]^_`{|}~",
 )
-_KIND_OF = np.array(
-    [next((at for at, kind in enumerate(_KINDS) if chr(c) in kind), len(_KINDS)) for c in range(256)]
-)
+_KIND_NUMBERS = {ord(character): at for at, kind in enumerate(_KINDS) for character in kind}
+_KIND_OF = np.array([_KIND_NUMBERS.get(code, len(_KINDS)) for code in range(256)])
 
 # The L2 penalty on all parameters, in nats.
 _SHRINKAGE = 0.5
@@ -41,8 +40,7 @@ _RESULT = "score double, line_scores array<float>"
 
 
 class LineModel(NamedTuple):
-    """Weights for the features of a line, of the one before and of the one after, in three columns,
-    and the cost of a change of label."""
+    """Columns of weights for a line, the one before and the one after, and a change's cost."""
 
     weights: np.ndarray
     switch: float
@@ -93,7 +91,7 @@ def score_line_quality(docs: DataFrame, model: LineModel) -> DataFrame:
 
 
 def _describe_lines(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The features and the length of every non-blank line, and how many such lines each text has."""
+    """The features and the length of every non-blank line, and how many each text has."""
     lines, counts, n_lines = [], [], np.zeros(len(texts), int)
     for at, text in enumerate(texts):
         own, seen = list(filter(None, map(bytes.strip, text.split(b"\n")))), set()

@@ -3,8 +3,8 @@
 Sources overlap where they hold the same text, and taking that text for two of them repeats it just
 as taking it twice for one does. Texts are therefore added up by their membership pattern: the
 sources that hold them, and the order of magnitude of their copies. A minimum-cost flow routes the
-words of each pattern to the sources' quotas, where every further pass over a pattern costs more than
-the last. Seeded draws then pick the documents.
+words of each pattern to the sources' quotas, where every further pass over a pattern costs more
+than the last. Seeded draws then pick the documents.
 """
 
 from collections import defaultdict
@@ -83,7 +83,7 @@ def mix_sources(
 def source_targets(
     sizes: Mapping[Source, int], weights: Mapping[Source, float], total: float, max_repeats: int
 ) -> dict[Source, Fraction]:
-    """Share ``total`` words by weight. What exceeds ``max_repeats`` times a size goes to the rest."""
+    """Share ``total`` words by weight. The excess over ``max_repeats`` passes is reshared."""
     weighted = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
     targets = dict.fromkeys(sizes, Fraction(0))
     words_left, weight_left = Fraction(total), sum(weighted.values())
@@ -131,7 +131,8 @@ def _with_patterns(entries: DataFrame, max_patterns: int) -> tuple[DataFrame, di
     held = entries.where(F.col("size") > 0).groupBy(*content, "source").agg(_total("rows"))
     members = F.bit_xor(F.xxhash64("source")).alias("members")
     texts = held.groupBy(*content).agg(members, _total("rows")).where(F.col("rows") > 1)
-    copied = materialize(texts.withColumn("pattern", F.xxhash64("members", F.floor(F.log2("rows")))))
+    pattern = F.xxhash64("members", F.floor(F.log2("rows")))
+    copied = materialize(texts.withColumn("pattern", pattern))
     patterns = copied.groupBy("pattern").agg(
         _total("size"), F.sum(F.col("size") * F.col("rows")).alias("weight")
     )

@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs carry a statistical guarantee, with Spark's own functions only.
 
 After Angelopoulos et al., "Learn then Test" (2021). A third of the labelled texts proposes a cutoff
-for each rule and stratum. The other two thirds are a holdout, on which these cutoffs are tested from
-very lenient to as proposed, with exact binomial p-values, until a test fails. Testing in a fixed
-sequence within a stratum, and dividing the error rate among the strata, makes the guarantee hold for
-all of them at once.
+for each rule and stratum. The other two thirds are a holdout, on which these cutoffs are tested
+from very lenient to as proposed, with exact binomial p-values, until a test fails. Testing in a
+fixed sequence within a stratum, and dividing the error rate among the strata, makes the guarantee
+hold for all of them at once.
 """
 
 import math
@@ -14,7 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import evaluated_once
-from ratesieve.llm.columns import bind, join_back, spare_name, text_hash, whole_text, with_fields, words
+from ratesieve.llm.columns import (
+    bind,
+    join_back,
+    spare_name,
+    text_hash,
+    whole_text,
+    with_fields,
+    words,
+)
 from ratesieve.llm.training import agreed_labels
 from ratesieve.sources.scratch import materialize
 
@@ -124,7 +132,8 @@ def apply_cutoffs(
 ) -> DataFrame:
     """Add the ``failed_rules``, and ``kept`` for a row that fails neither these nor the base rules.
 
-    A signal that equals its cutoff passes, and a stratum without ``cutoffs`` has the base rules only.
+    A signal that equals its cutoff passes, and a stratum without ``cutoffs`` has the base rules
+    only.
     """
     limits = spare_name(measured, "cutoffs")
     table = cutoffs.select("stratum", F.map_entries("cutoffs").alias(limits))
@@ -141,11 +150,12 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
     def add_term(state: Column, count: Column) -> Column:
         term = state.term + F.log((trials - count + 1) / count * chance / (1 - chance))
         total = F.greatest(state.total, term) + F.log1p(F.exp(-F.abs(state.total - term)))
-        return F.when(count == 0, state).otherwise(F.struct(term.alias("term"), total.alias("total")))
+        following = F.struct(term.alias("term"), total.alias("total"))
+        return F.when(count == 0, state).otherwise(following)
 
     none = trials * math.log1p(-chance)
     start = F.struct(none.alias("term"), none.alias("total"))
-    return F.aggregate(F.sequence(F.lit(0), successes), start, add_term, lambda end: F.exp(end.total))
+    return F.exp(F.aggregate(F.sequence(F.lit(0), successes), start, add_term).total)
 
 
 def _repeated_words(tokens: Column) -> Column:
@@ -221,5 +231,5 @@ def _test_margins(holdout: DataFrame, proposed: DataFrame, risk: float) -> DataF
     )
     # Beyond the expected count a p-value is over one half, and need not be summed.
     hopeful = F.col("rejected") <= risk * F.col("holdout")
-    p_value = F.when(hopeful, binomial_cdf(F.col("rejected"), F.col("holdout"), risk)).otherwise(1.0)
-    return tests.withColumn("p_value", p_value)
+    p_value = binomial_cdf(F.col("rejected"), F.col("holdout"), risk)
+    return tests.withColumn("p_value", F.when(hopeful, p_value).otherwise(1.0))

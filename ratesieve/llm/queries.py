@@ -101,7 +101,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that each document names, the most restrictive usage, and the notices as JSON."""
+    """The licenses that each document names, the strictest usage, and the notices as JSON."""
     return find_licenses(read_table(spark, data_dir)).select(
         "doc_id",
         F.array_join("licenses", ",").alias("licenses"),
@@ -188,4 +188,5 @@ def _verdict(threshold: float) -> list[Column | str]:
 
 
 def _places(spans: str) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.start, span.end)), ",")
+    each = F.transform(spans, lambda span: F.concat_ws(":", span.start, span.end))
+    return F.array_join(each, ",")

@@ -17,7 +17,7 @@ from ratesieve.sources.scratch import materialize
 
 
 class SecretRule(NamedTuple):
-    """A kind of secret: the matches of ``pattern`` whose ``group`` has ``min_length`` characters."""
+    """A kind of secret: matches of ``pattern`` whose ``group`` is ``min_length`` or longer."""
 
     kind: str
     pattern: str
@@ -39,7 +39,7 @@ BASE_RULES = (
 
 # The published shapes of common keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[A-Za-z0-9+/=\s]*"),
+    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[\w+/=\s]*"),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
@@ -107,12 +107,13 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     def lengths(group: int) -> Column:
         return F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), group), F.length)
 
+    def as_span(end: Column, size: Column) -> Column:
+        return F.struct(end - size, F.lit(number), F.lit(rule.kind), end)
+
     def locate(sizes: Column) -> Column:
         gaps = F.slice(F.split(text, rule.pattern), 1, F.size(sizes))
         ends = _running_sums(F.zip_with(gaps, sizes, lambda gap, size: F.length(gap) + size))
-        return F.zip_with(
-            ends, sizes, lambda end, size: F.struct(end - size, F.lit(number), F.lit(rule.kind), end)
-        )
+        return F.zip_with(ends, sizes, as_span)
 
     long_enough = F.zip_with(
         bind(lengths(0), locate).cast(_SPANS),
@@ -123,11 +124,11 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
 
 
 def _running_sums(values: Column) -> Column:
-    """The prefix sums of a non-empty array, by doubling: appending one by one would be quadratic."""
+    """The prefix sums of a non-empty array, by doubling, since appending would be quadratic."""
 
     def add_earlier(sums: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        back = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
 
     def scan(bound: Column) -> Column:
         steps = F.sequence(F.lit(0), F.length(F.bin(F.size(bound))) - 1)

@@ -36,8 +36,8 @@ def simhash_components(
     the document that has that id. Buckets beyond ``max_bucket`` are split further, never cut off.
 
     Null and wordless texts have fingerprint zero and link like any other. Texts of any length count
-    whole. Repeated rows get the same answer, and rows that share only an id are judged apart. A null
-    id names and leads a group only if it has no other id. No rows give no rows.
+    whole. Repeated rows get the same answer, and rows that share only an id are judged apart. A
+    null id names and leads a group only if it has no other id. No rows give no rows.
     """
     hashed = partial(_fingerprints, shingle_words=shingle_words)
     prints = materialize(
@@ -104,10 +104,11 @@ def spanning_links(fingerprints: DataFrame, radius: int, max_bucket: int) -> Dat
 
 
 def covering_masks(free: int, radius: int) -> list[int]:
-    """Masks over the set bits of ``free`` such that any ``radius`` bits all lie outside one of them.
+    """Masks over the set bits of ``free``, one of which leaves out any ``radius`` given bits.
 
     Each bit is given a non-zero vector of ``radius + 1`` binary digits, and the mask of a vector
-    holds the bits that are not orthogonal to it. Some vector is orthogonal to any ``radius`` others.
+    holds the bits that are not orthogonal to it. Some vector is orthogonal to any ``radius``
+    others.
     """
     vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     bits = [bit for bit in range(BITS) if free >> bit & 1]

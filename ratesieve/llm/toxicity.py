@@ -9,6 +9,7 @@ sentence without evidence scores zero, so length alone never makes a document to
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -47,7 +48,7 @@ class ToxicityModel(NamedTuple):
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_docs: int = 20_000, max_bytes: int = 32 << 20
 ) -> ToxicityModel:
-    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic) which words make a sentence toxic.
+    """Learn from ``labels`` (``doc_id``, and ``label`` 1 for toxic) what makes a sentence toxic.
 
     The model is fitted on at most ``max_docs`` whole texts of ``max_bytes`` together, which also
     bounds its size. Null, conflicting and unmatched labels are ignored. Without toxic examples the
@@ -169,7 +170,7 @@ def _document_counts(texts: list[bytes], features: np.ndarray) -> np.ndarray:
 
 def _telling_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """The features that toxic texts have more often than chance explains, given their length."""
-    bad, clean = ([text for text, own in zip(texts, toxic) if own == side] for side in (True, False))
+    bad, clean = list(compress(texts, toxic)), list(compress(texts, ~toxic))
     seen = [pc.unique(chunk.features).to_numpy() for _, chunk in _in_chunks(bad)]
     features = np.unique(np.concatenate([np.zeros(1, np.uint64), *seen]))[1:]
     in_bad = _document_counts(bad, features)

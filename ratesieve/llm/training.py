@@ -17,8 +17,8 @@ Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 def agreed_labels(labels: DataFrame) -> DataFrame:
     """One ``label``, 0 or 1, per ``doc_id``. Nulls, and ids whose labels conflict, are left out."""
     known = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
-    ranges = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("most"))
-    return ranges.where(F.col("label") == F.col("most")).drop("most")
+    ranges = known.groupBy("doc_id").agg(F.min("label").alias("label"), F.max("label").alias("top"))
+    return ranges.where(F.col("label") == F.col("top")).drop("top")
 
 
 def labelled_sample(
@@ -40,7 +40,8 @@ def labelled_sample(
 
     wanted = small_table(docs.sparkSession, picked, "hash bigint, doc_id bigint, label boolean")
     texts = docs.select("doc_id", text_hash().alias("hash"), as_bytes(F.col("text")).alias("text"))
-    sample = texts.join(F.broadcast(wanted), ["hash", "doc_id"]).distinct().toArrow().sort_by("hash")
+    sample = texts.join(F.broadcast(wanted), ["hash", "doc_id"]).distinct().toArrow()
+    sample = sample.sort_by("hash")
     return sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), bool)
 
 

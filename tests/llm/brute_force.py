@@ -58,7 +58,8 @@ def cut_passages(rows: Sequence[tuple], width: int) -> list[tuple]:
     for doc_id, text in rows:
         words = words_of(text)
         own = windows(words, width) if doc_id is not None else []
-        gone = {at + n for at, window in enumerate(own) if first[window] < doc_id for n in range(width)}
+        starts = [at for at, window in enumerate(own) if first[window] < doc_id]
+        gone = {at + n for at in starts for n in range(width)}
         kept = [word for at, word in enumerate(words) if at not in gone]
         outcome.append((doc_id, len(words), sorted(gone), kept))
     return outcome

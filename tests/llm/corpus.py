@@ -18,7 +18,7 @@ TABLES = {
     "benchmark": "item_id bigint, text string",
 }
 
-_SYLLABLES = ("ka", "lo", "mi", "ren", "tu", "sha", "vé", "ö", "dan", "pi", "wes", "no", "gu", "ber")
+_SYLLABLES = "ka lo mi ren tu sha vé ö dan pi wes no gu ber".split()
 
 
 def some_words(rng: random.Random, count: int) -> list[str]:

@@ -1,7 +1,7 @@
 """The line and toxicity models on held-out documents. The insults and the junk are made up."""
 
 import random
-from itertools import pairwise, product
+from itertools import product
 
 import numpy as np
 import pytest
@@ -76,7 +76,7 @@ class TestToxicity:
             assert offending == ([middles[row.doc_id]] if row.doc_id % 5 == 0 else [])
             assert (row.score >= 0.5) == bool(offending)
 
-    def test_the_score_is_the_noisy_or_of_the_sentences_and_length_adds_nothing(self, spark, corpus):
+    def test_the_score_is_the_sentences_noisy_or_and_length_adds_nothing(self, spark, corpus):
         texts = ["", prose(random.Random(12), 5000), "A zorpka. B zorplo!\nC zorpmi"]
         scored = score_toxicity(documents(spark, enumerate(texts)), corpus[1], report_from=0)
         empty, long, rude = scored.orderBy("doc_id").collect()
@@ -107,9 +107,8 @@ class TestLineQuality:
     def test_a_mixed_document_scores_the_length_of_its_good_lines(self, spark, corpus):
         rng = random.Random(14)
         text = "\n \n".join([prose(rng, 6), junk(rng, 5), prose(rng, 3)])
-        mixed, blank = score_line_quality(documents(spark, [(1, text), (2, "\n")]), corpus[1]).sort(
-            "doc_id"
-        ).collect()
+        scored = score_line_quality(documents(spark, [(1, text), (2, "\n")]), corpus[1])
+        mixed, blank = scored.orderBy("doc_id").collect()
         assert [round(chance) for chance in mixed.line_scores] == [1] * 6 + [0] * 5 + [1] * 3
         lengths = [len(line.encode()) for line in text.split("\n") if line.strip()]
         assert mixed.score == pytest.approx(np.average(mixed.line_scores, weights=lengths))
@@ -117,10 +116,11 @@ class TestLineQuality:
 
     def test_a_doubtful_line_follows_its_neighbours(self, spark, corpus):
         rng = random.Random(15)
-        texts = [f"{around(rng, 2)}\nKa lo | mi ren tu dan\n{around(rng, 2)}" for around in (junk, prose)]
+        line = "Ka lo | mi ren tu dan"
+        texts = [f"{around(rng, 2)}\n{line}\n{around(rng, 2)}" for around in (junk, prose)]
         scored = score_line_quality(documents(spark, enumerate(texts)), corpus[1])
-        for among_junk, among_prose in pairwise(listed(scored, "doc_id", "line_scores")):
-            assert among_junk[1][2] < 0.5 < among_prose[1][2]
+        (_, among_junk), (_, among_prose) = listed(scored, "doc_id", "line_scores")
+        assert among_junk[2] < 0.5 < among_prose[2]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)], [(1, 1), (2, 1)]])

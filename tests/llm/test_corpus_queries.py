@@ -53,8 +53,11 @@ def texts(tables):
 
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir):
+    def run(query):
+        return listed(query(spark, sample_dir))
+
     with ThreadPoolExecutor(max_workers=6) as pool:
-        runs = {query: pool.submit(lambda q: listed(q(spark, sample_dir)), query) for query in QUERIES}
+        runs = {query: pool.submit(run, query) for query in QUERIES}
         yield lambda query: runs[query].result()
 
 
@@ -139,7 +142,8 @@ def test_balanced_shards(result_of, texts):
 
 
 @pytest.mark.parametrize(
-    ("query", "column", "least"), [(queries.quality_scores, 1, 0.97), (queries.toxicity_scores, 2, 0.94)]
+    ("query", "column", "least"),
+    [(queries.quality_scores, 1, 0.97), (queries.toxicity_scores, 2, 0.94)],
 )
 def test_scores_hold_on_held_out_labels_and_do_not_depend_on_them(
     spark, result_of, tables, tmp_path, query, column, least

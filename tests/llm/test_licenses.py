@@ -59,6 +59,6 @@ def test_a_text_full_of_notices_gives_each_once_and_the_strictest_usage(spark):
 def test_a_template_that_no_cue_leads_to_is_refused(spark):
     house = [LicenseTemplate("House", "reserved", "staff only", "For the eyes of staff only")]
     docs = documents(spark, [(1, "Note: for the eyes of STAFF only!")])
-    assert listed(find_licenses(docs, house, cues=["staff"]), "doc_id", "usage") == [(1, "reserved")]
+    assert listed(find_licenses(docs, house, cues=["staff"]), "usage") == [("reserved",)]
     with pytest.raises(ValueError, match="House"):
         find_licenses(docs, house)

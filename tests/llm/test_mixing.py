@@ -24,7 +24,7 @@ def test_the_flow_is_as_cheap_as_the_best_of_all_allocations(seed):
     rng = random.Random(seed)
     members = {1: "ab", 2: "bc", 3: "ac", 4: rng.choice("abc")}
     fresh = {pattern: rng.randint(1, 2) for pattern in members}
-    cells = [(pattern, source, fresh[pattern]) for pattern in members for source in members[pattern]]
+    cells = [(key, source, fresh[key]) for key in members for source in members[key]]
     own = {source: [at for at, cell in enumerate(cells) if cell[1] == source] for source in "abc"}
     quotas = {source: rng.randint(0, 2 * sum(cells[at][2] for at in own[source])) for source in own}
 

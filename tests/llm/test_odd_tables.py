@@ -9,7 +9,7 @@ import corpus_pipeline
 from ratesieve.llm import queries
 from ratesieve.llm.line_quality import fit_line_quality
 from ratesieve.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_texts
-from tests.llm.corpus import TABLES, in_order, listed, odd_rows, write_corpus
+from tests.llm.corpus import in_order, listed, odd_rows, write_corpus
 
 # Names that operators use for their results or for their own work.
 CLASHES = (
@@ -50,7 +50,9 @@ OPERATORS = {
 }
 STAGES = {f"{name} stage": stage for name, stage in corpus_pipeline.STAGES}
 STEPS = OPERATORS | STAGES
-ROWS = [(*row, ("en", None)[n % 2], ("a", None, "")[n % 3], None) for n, row in enumerate(odd_rows())]
+ROWS = [
+    (*row, ("en", None)[n % 2], ("a", None, "")[n % 3], None) for n, row in enumerate(odd_rows())
+]
 ROWS += ROWS[3:6]
 
 
@@ -80,7 +82,7 @@ def outcomes(spark, tmp_path_factory):
 def test_each_odd_row_gets_one_answer(outcomes, name):
     found = outcomes[name, "odd"].result()
     assert in_order(zip(found["doc_id"].to_pylist())) == in_order(row[:1] for row in ROWS)
-    may_be_null = {"usage", "component_id", *(c.split()[0] for c in TABLES["documents"].split(", "))}
+    may_be_null = {"usage", "component_id", "doc_id", "text", "lang", "source", "n_chars"}
     assert {column for column in found.column_names if found[column].null_count} <= may_be_null
 
 

@@ -18,7 +18,8 @@ MEASURED = "doc_id bigint, text_hash bigint, base_failed boolean, lang string, x
 
 def exact_cdf(successes: int, trials: int, chance: str) -> float:
     hits, whole = Fraction(chance).as_integer_ratio()
-    terms = (math.comb(trials, k) * hits**k * (whole - hits) ** (trials - k) for k in range(successes + 1))
+    misses = whole - hits
+    terms = (math.comb(trials, k) * hits**k * misses ** (trials - k) for k in range(successes + 1))
     return sum(terms) / whole**trials
 
 
@@ -28,7 +29,7 @@ def test_counts_are_those_of_plain_python(spark):
     parts += ["\n", "\n \n", "\r\n", "la " * 9, "<#*$%&|> @!", "😀"]
     texts = [" ".join(rng.choices(parts, k=rng.randint(1, 9))) for _ in range(200)]
     distinct = [f"w{n}" for n in range(85)]
-    borderline = [distinct[:19], distinct[:20], distinct + distinct[:15], distinct[:84] + distinct[:15]]
+    borderline = [distinct[:19], distinct[:20], *[distinct[:n] + distinct[:15] for n in (84, 85)]]
     rows = [*enumerate([*texts, *map(" ".join, borderline), "a\na\n\n\na\r\n a"]), *odd_rows()]
     found = listed(quality_rules.measure_texts(documents(spark, rows)), "doc_id", *BASE)
     assert found == in_order((doc_id, *brute_force.base_counts(text)) for doc_id, text in rows)
@@ -75,7 +76,8 @@ class TestCalibration:
         for stratum in [f"overlap{n}" for n in range(8)]:
             chosen = cutoffs[stratum]
             holdout = [r for r in rows if r.lang == stratum and r.label and r.text_hash % 3]
-            assert (chosen.holdout, chosen.rejected) == (len(holdout), sum(not r.kept for r in holdout))
+            assert chosen.holdout == len(holdout)
+            assert chosen.rejected == sum(not r.kept for r in holdout)
             assert chosen.p_value == pytest.approx(exact_cdf(chosen.rejected, len(holdout), "0.05"))
             stricter = sum(r.x * quality_rules.SCALE > chosen.cutoffs["x"] - 1 for r in holdout)
             assert chosen.p_value <= level < exact_cdf(stricter, len(holdout), "0.05")
