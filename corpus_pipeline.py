@@ -1,8 +1,8 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
-``labels`` and the ``benchmark``. All but the last return the columns they were given. Nulls, repeated
-rows and empty tables are treated as each operator's docstring says.
+``labels`` and the ``benchmark``. All but the last return the columns they were given. Nulls,
+repeated rows and empty tables are treated as each operator's docstring says.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet to the shared folder and reread."""
+    """Apply the stages to ``documents``, storing each outcome as Parquet for the next."""
     docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
