@@ -1,147 +1,163 @@
 """Clustering series by how their monthly changes move together.
 
-This is k-means with correlation as the measure of nearness, taken over whichever months a series
-has. A series is compared with the few group profiles and never with another series, so the work is
-linear in the data.
+Series that move alike in a year tend to share a random-projection signature of that year (Charikar,
+2002). Each is compared only with the best-covered series of its signatures, so the work is linear
+in the data. The pairs whose exact correlation is high are linked, and the groups are the connected
+components of the links, however many there are.
 """
 
+import math
 from dataclasses import dataclass
+from statistics import NormalDist
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.models.levels import MAX_MONTHLY_CHANGE, with_changes
+from ratesieve.functions.ranks import median
+from ratesieve.models.levels import with_changes, with_tamed
+from ratesieve.operators.components import connected_components
 from ratesieve.operators.correlation import pearson
 from ratesieve.operators.duplicates import keep_first
+from ratesieve.operators.groups import summarize
 from ratesieve.operators.skew import Lookup
 from ratesieve.schema import SERIES
-from ratesieve.sources.inputs import small_table
 from ratesieve.sources.scratch import materialize
 
+# The accepted probability that chance alone links any two of the series.
+_CHANCE_OF_FALSE_LINK = 0.01
+
 
 @dataclass(frozen=True)
 class Clustering:
-    """Two histories move together if they reach ``min_correlation`` over ``min_months``.
+    """Two series are linked if they reach ``link_correlation``, and more than chance would allow.
 
-    Up to ``max_groups`` groups are seeded, from the best-covered currencies first. Each of the
-    ``refinements`` then recomputes the groups' profiles from all series that were assigned to them.
+    A series without links joins the group of its label if it reaches ``min_correlation`` with that
+    group's mean. Either takes ``min_months`` in common. More ``bands``, the signatures per year,
+    find weaker links at more cost.
     """
 
+    link_correlation: float = 0.7
     min_correlation: float = 0.5
     min_months: int = 12
-    max_groups: int = 64
-    refinements: int = 1
+    bands: int = 8
 
 
 def comovement_groups(levels: DataFrame, settings: Clustering | None = None) -> DataFrame:
     """Assign each series of the monthly ``levels`` to the group that it moves with.
 
-    ``group_name`` is the currency that seeded the group, and ``correlation`` is taken with the
-    group's mean change over ``shared_months``; all three are null for a series that moves with no
-    group. ``label_group`` is where most months of the same label went at all sources. A series
-    that moves with another group, and not with that one, ``is_suspect`` of being mislabelled.
+    ``group_name`` is the currency and source of the group's best-covered series, and
+    ``correlation`` is taken with the group's mean change over ``shared_months``; all three are null
+    for a series that moves with no other. ``label_group`` is where most months of the same label
+    went at all sources. A series that moves with another group, and demonstrably not with that one,
+    ``is_suspect`` of being mislabelled.
     """
     settings = settings or Clustering()
-    all_months = materialize(_without_market(with_changes(levels)))
+    all_months = materialize(_own_moves(levels))
     moves = all_months.dropna(subset="move")
-
-    fits = _first_fits(moves, settings)
-    for _ in range(settings.refinements):
-        fits = _fit_series(moves, moves.join(fits, list(SERIES)), settings)
-
-    series = materialize(all_months.select(*SERIES).distinct().join(fits, list(SERIES), "left"))
-    grouped = series.dropna(subset="group_name").withColumnRenamed("group_name", "label_group")
-    votes = grouped.groupBy("currency", "label_group").agg(F.sum("shared_months").alias("votes"))
-    usual = keep_first(votes, ["currency"], [F.desc("votes"), "label_group"]).drop("votes")
-    fits_label = F.array_contains("near_groups", F.col("label_group"))
-    labelled = Lookup(usual, ["currency"]).join(series, "left")
-    return labelled.withColumn("is_suspect", fits_label.eqNullSafe(False)).drop("near_groups")
+    roots = connected_components(_links(moves, settings))
+    members = roots.union(roots.select("root", "root").distinct()).toDF("series", "linked_group")
+
+    votes = members.groupBy("series.currency", F.col("linked_group").alias("label_group"))
+    votes = votes.agg(F.sum("series.rank").alias("rank"))
+    usual = keep_first(votes, ["currency"], ["rank", "label_group"]).drop("rank")
+    series = all_months.select("series", *[f"series.{name}" for name in SERIES]).distinct()
+    series = series.join(members, "series", "left")
+    series = materialize(Lookup(usual, ["currency"]).join(series, "left"))
+
+    own, label = F.col("linked_group_fit"), F.col("label_group_fit")
+    is_comparable = label.shared_months >= settings.min_months
+    follows_label = label.correlation >= settings.min_correlation
+    is_stray = (own.group_name != label.group_name) & is_comparable & ~follows_label
+    fitted = series.join(_fits(moves, series), "series", "left")
+    fit = F.coalesce(own, F.when(is_comparable & follows_label, label))
+    return fitted.withColumn("fit", fit).select(
+        *SERIES,
+        "fit.*",
+        _name(F.col("label_group")).alias("label_group"),
+        is_stray.eqNullSafe(True).alias("is_suspect"),
+    )
 
 
-def _without_market(changes: DataFrame) -> DataFrame:
-    """Each ordinary change as a ``move``: the part that the market's mean change does not explain.
+def _own_moves(levels: DataFrame) -> DataFrame:
+    """Per ``series`` and month, the ``move``: the change that the market does not explain.
 
-    All rates share the swings of the home currency, which would otherwise make them one group.
+    All rates share the swings of the home currency, which would otherwise make them one group. A
+    move is measured in the series' own spread. A level that was merely held says nothing, and a
+    series sorts before those with fewer moves.
     """
-    ordinary = F.when(F.abs("change") <= MAX_MONTHLY_CHANGE, F.col("change"))
-    changes = materialize(changes.select(*SERIES, "month", ordinary.alias("change")))
-    market = changes.groupBy("month").agg(F.avg("change").alias("market"))
-    series = Window.partitionBy(*SERIES)
+    change = F.nullif("change", F.lit(0.0)).alias("change")
+    changes = materialize(with_changes(levels).select(*SERIES, "month", change))
+    home = summarize(changes.select("month", "change"), ["month"], {"home": median("change")})
+    excess = Lookup(home, ["month"]).join(changes)
+    excess = excess.withColumn("change", F.col("change") - F.col("home"))
+    history = Window.partitionBy(*SERIES)
+    centred = F.col("tamed") - F.avg("tamed").over(history)
+    score = F.try_divide(centred, F.stddev_pop("tamed").over(history))
+    scores = materialize(with_tamed(excess).select(*SERIES, "month", score.alias("score")))
+
+    market = scores.groupBy("month").agg(F.avg("score").alias("market"))
     exposure = F.try_divide(
-        F.regr_sxy("change", "market").over(series), F.regr_sxx("change", "market").over(series)
-    )
-    move = F.col("change") - exposure * F.col("market")
-    return Lookup(market, ["month"]).join(changes).select(*SERIES, "month", move.alias("move"))
-
-
-def _first_fits(moves: DataFrame, settings: Clustering) -> DataFrame:
-    """Seed groups from the currencies that fit none yet, until no currency or no room is left."""
-    spark = moves.sparkSession
-    seeds = _seed_groups(moves, settings.max_groups, settings)
-    while True:
-        # Each wave adds a group and at most ``max_groups`` seeds, which bounds this table.
-        table = small_table(spark, list(seeds.items()), "currency string, group_name string")
-        members = moves.join(F.broadcast(table), "currency")
-        fits = materialize(_fit_series(moves, members, settings))
-        unplaced = Lookup(fits.select("currency").distinct(), ["currency"]).join(moves, "anti")
-        room = settings.max_groups - len(set(seeds.values()))
-        more = _seed_groups(unplaced.where(~F.col("currency").isin(*seeds)), room, settings)
-        if not more:
-            return fits
-        seeds |= more
-
-
-def _seed_groups(moves: DataFrame, currencies: int, settings: Clustering) -> dict[str, str]:
-    """Group so many of the best-covered currencies, and give each one's group name."""
-    sizes = moves.groupBy("currency").agg(
-        F.count("*").alias("size"), F.count_distinct("month").alias("months")
+        F.regr_sxy("score", "market").over(history), F.regr_sxx("score", "market").over(history)
     )
-    covered = sizes.where(F.col("months") >= settings.min_months)
-    largest = covered.orderBy(F.desc("size"), "currency").take(currencies)
-    names = [row.currency for row in largest]
-    seeds = moves.where(F.col("currency").isin(names)).groupBy("month", "currency")
-    # At most ``max_groups`` rows per calendar month.
-    means = seeds.agg(F.avg("move").alias("move")).toArrow().to_pandas()
-    by_month = means.pivot(index="month", columns="currency", values="move")[names]
-    likeness = by_month.corr(min_periods=settings.min_months).to_numpy()
-    leaders = _average_linkage(likeness, settings.min_correlation)
-    return {name: names[leader] for name, leader in zip(names, leaders)}
-
-
-def _average_linkage(likeness: np.ndarray, threshold: float) -> np.ndarray:
-    """Merge the two most alike groups while they reach a threshold; give each item's first peer."""
-    leaders = np.arange(len(likeness))
-    while len(leaders):
-        members = np.eye(len(leaders))[leaders]
-        pairs = members.T @ ~np.isnan(likeness) @ members
-        means = np.triu(members.T @ np.nan_to_num(likeness) @ members / pairs.clip(1), k=1)
-        first, second = np.unravel_index(means.argmax(), means.shape)
-        if not means[first, second] > threshold:
-            break
-        leaders[leaders == second] = first
-    return leaders
-
-
-def _fit_series(moves: DataFrame, members: DataFrame, settings: Clustering) -> DataFrame:
-    """Compare each series with the mean moves of each group's ``members``.
-
-    Gives, for the series that move with some group, the closest one and all ``near_groups``.
-    """
-    profiles = members.groupBy("group_name", "month").agg(F.avg("move").alias("group_move"))
-    pairs = Lookup(profiles, ["month"]).join(moves).groupBy(*SERIES, "group_name")
-    near = pairs.agg(
-        F.count("*").alias("shared_months"),
+    rank = -F.count("score").over(history)
+    return Lookup(market, ["month"]).join(scores).select(
+        F.struct(rank.alias("rank"), "currency", "source_id").alias("series"),
+        "month",
         # Sums of doubles vary in their last digits with the order of the rows.
-        F.round(pearson("move", "group_move"), 6).alias("correlation"),
-    ).where(
-        (F.col("shared_months") >= settings.min_months)
-        & (F.col("correlation") >= settings.min_correlation)
-    )
-    fits = near.groupBy(*SERIES).agg(
-        F.max(F.struct("correlation", "group_name", "shared_months")).alias("best"),
-        F.collect_list("group_name").alias("near_groups"),
-    )
-    return fits.select(
-        *SERIES, "best.group_name", "best.shared_months", "best.correlation", "near_groups"
+        F.round(F.col("score") - F.coalesce(exposure, F.lit(0)) * F.col("market"), 6).alias("move"),
     )
+
+
+def _links(moves: DataFrame, settings: Clustering) -> DataFrame:
+    """The pairs of a series and the leader of one of its signatures that truly move together."""
+    moves = moves.where(-F.col("series.rank") >= settings.min_months)
+    count = max(moves.select("series").distinct().count(), 2)
+    signed = materialize(_signatures(moves, settings.bands, bits=count.bit_length() + 1))
+    leaders = signed.groupBy("signature").agg(F.min("series").alias("leader"))
+    pairs = Lookup(leaders, ["signature"]).join(signed).where(F.col("series") != F.col("leader"))
+    pairs = pairs.select("series", "leader").distinct()
+
+    compared = _correlate(moves.join(pairs, "series"), moves.toDF("leader", "month", "other"))
+    # By Fisher's transformation, this is about standard normal for unrelated series.
+    evidence = F.atanh("correlation") * F.sqrt(F.col("shared_months") - 3)
+    return compared.where(
+        (F.col("shared_months") >= settings.min_months)
+        & (F.col("correlation") >= settings.link_correlation)
+        & (evidence > -NormalDist().inv_cdf(_CHANCE_OF_FALSE_LINK / math.comb(count, 2)))
+    ).select("series", "leader")
+
+
+def _signatures(moves: DataFrame, bands: int, bits: int) -> DataFrame:
+    """For each series, year and band: a hash of its sides of ``bits`` random planes."""
+    years = moves.groupBy("series", F.floor(F.col("month") / 12).alias("year"))
+    banded = years.agg(F.sort_array(F.collect_list(F.struct("month", "move"))).alias("moves"))
+    banded = banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+
+    def side(plane: Column) -> Column:
+        terms = F.transform("moves", lambda one: one.move * F.xxhash64("band", plane, one.month))
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) > 0
+
+    sides = F.transform(F.sequence(F.lit(1), F.lit(bits)), side)
+    return banded.select("series", F.xxhash64("year", "band", sides).alias("signature"))
+
+
+def _fits(moves: DataFrame, series: DataFrame) -> DataFrame:
+    """How each series moves with the mean of its linked group, and with that of its label's."""
+    roles = ("linked_group", "label_group")
+    placed = moves.join(series, "series")
+    means = placed.groupBy(F.col("linked_group").alias("leader"), "month")
+    tried = placed.unpivot(["series", "month", "move"], list(roles), "role", "leader")
+    compared = _correlate(tried, means.agg(F.avg("move").alias("other")), "role")
+    fit = F.struct(_name(F.col("leader")).alias("group_name"), "shared_months", "correlation")
+    by_role = [F.max(F.when(F.col("role") == role, fit)).alias(f"{role}_fit") for role in roles]
+    return compared.groupBy("series").agg(*by_role)
+
+
+def _correlate(moves: DataFrame, others: DataFrame, *also_by: str) -> DataFrame:
+    pairs = moves.join(others, ["leader", "month"]).groupBy("series", "leader", *also_by)
+    correlation = F.round(pearson("move", "other"), 6)
+    return pairs.agg(F.count("*").alias("shared_months"), correlation.alias("correlation"))
+
+
+def _name(series: Column) -> Column:
+    return F.concat(series.currency, F.lit(" @ "), series.source_id)

@@ -1,14 +1,14 @@
 """Forecasts of each series' monthly level, as a yardstick for new quotes.
 
 The model is a random walk with drift in the log of the level. A series' drift is the mean of its
-ordinary monthly changes, drawn toward that of its currency at all sources, so that a short history
+tamed monthly changes, drawn toward that of its currency at all sources, so that a short history
 borrows from the market and a long one speaks for itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.models.levels import MAX_MONTHLY_CHANGE, with_changes
+from ratesieve.models.levels import with_changes, with_tamed
 from ratesieve.operators.skew import Lookup
 from ratesieve.schema import SERIES
 from ratesieve.sources.scratch import materialize, scratch_scope
@@ -73,16 +73,17 @@ def write_forecasts(levels: DataFrame, year: int, months: int, output: str) -> D
 
 
 def _summarize_histories(levels: DataFrame) -> DataFrame:
-    """Per series: its ordinary changes, its last level, and the level that forecasts start from."""
+    """Per series: its tamed changes, its last level, and the level that forecasts start from."""
     level, in_order = F.col("level"), Window.partitionBy(*SERIES).orderBy("month")
     before, earlier = (F.lag(level, months).over(in_order) for months in (1, 2))
     slipped = _far_apart(level, before) & ~_far_apart(before, earlier)
-    trusted = with_changes(levels).withColumn("trusted", F.when(slipped, before).otherwise(level))
+    changes = with_tamed(with_changes(levels))
+    trusted = changes.withColumn("trusted", F.when(slipped, before).otherwise(level))
     # Decimal sums do not depend on the order of their terms, so forecasts repeat exactly.
-    ordinary = F.when(F.abs("change") <= MAX_MONTHLY_CHANGE, F.col("change").cast("decimal(12,9)"))
+    tamed = F.col("tamed").cast("decimal(12,9)")
     return trusted.groupBy(*SERIES).agg(
-        F.count(ordinary).alias("changes"),
-        F.coalesce(F.sum(ordinary), F.lit(0)).alias("total_change"),
+        F.count(tamed).alias("changes"),
+        F.coalesce(F.sum(tamed), F.lit(0)).alias("total_change"),
         F.max("month").alias("last_month"),
         F.max_by(level, "month").alias("last_level"),
         F.max_by("trusted", "month").alias("start"),

@@ -8,8 +8,8 @@ from ratesieve.functions.ranks import median
 from ratesieve.operators.groups import SmallGroups
 from ratesieve.schema import AVERAGE_TYPE, CENTRAL, DATE, SERIES
 
-# Larger monthly log changes are devaluations or errors, and would outweigh years of ordinary ones.
-MAX_MONTHLY_CHANGE = 0.05
+# For normally distributed changes, this many median deviations are about three standard ones.
+_TAMING_REACH = 4.5
 
 
 def monthly_levels(daily: DataFrame) -> DataFrame:
@@ -28,3 +28,18 @@ def with_changes(levels: DataFrame) -> DataFrame:
     log_level = F.log("level")
     follows = F.lag("month").over(in_order) == F.col("month") - 1
     return levels.withColumn("change", F.when(follows, log_level - F.lag(log_level).over(in_order)))
+
+
+def with_tamed(changes: DataFrame) -> DataFrame:
+    """Add each ``change`` as ``tamed``: within a few median deviations of its series' median.
+
+    Every month still counts, but a devaluation or a slipped point no longer outweighs years of
+    ordinary ones, while a series that is always volatile or always rising keeps its changes.
+    """
+    history, change, centre = Window.partitionBy(*SERIES), F.col("change"), F.col("_centre")
+    # Ties with the median, as when a rate is held for months, would leave no room for any move.
+    deviation = F.nullif(F.abs(change - centre), F.lit(0.0))
+    reach = _TAMING_REACH * F.median(deviation).over(history)
+    tamed = F.when(change.isNotNull(), F.greatest(centre - reach, F.least(centre + reach, change)))
+    centred = changes.withColumn("_centre", F.median(change).over(history))
+    return centred.withColumn("tamed", tamed).drop("_centre")
