@@ -1,19 +1,22 @@
 """Splitting a series into regimes at lasting shifts of its level, such as devaluations.
 
 A running median removes every excursion of up to half its width, yet passes a step through on the
-very day on which it happens. So a lasting shift is simply a jump of the running median.
+very day on which it happens. A shift, sudden or in several steps, shows as a gap between the median
+before a day and the median from it on. It is dated at the largest step of the running median.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ratesieve.functions.logic import evaluated_once
 from ratesieve.functions.ranks import median
-from ratesieve.functions.rates import rates_in_order
+from ratesieve.functions.rates import disagree, rates_in_order
+from ratesieve.functions.rolling import centred_median
 from ratesieve.operators.groups import SmallGroups
 from ratesieve.operators.outliers import flag_outliers
-from ratesieve.schema import AVERAGE_TYPE, CENTRAL, DATE, SERIES
+from ratesieve.schema import AVERAGE_TYPE, CENTRAL, DATE, RATES, SERIES
 
-# A jump must be this many times a series' usual step. Steps grow with the square root of the
+# A gap must be this many times a series' usual step. Steps grow with the square root of the
 # days between two quotes, so an outage is not mistaken for a shift.
 _USUAL_STEPS = 6
 
@@ -21,27 +24,47 @@ _USUAL_STEPS = 6
 def with_regimes(daily: DataFrame, min_shift: float = 0.05, hold: int = 5) -> DataFrame:
     """Add each row's ``regime_no``, from 1, and on a regime's first row its ``shift_ratio``.
 
-    A regime begins where the log level jumps by at least ``min_shift``, and far more than is usual
-    for the series, with more than ``hold`` quotes on either side. Quotes whose rates are out of
-    order have no say in the level. ``daily`` holds one row per series and day.
+    A regime begins where the log level leaves the series' drift by at least ``min_shift``, and by
+    far more than is usual. Nearby steps in one direction are one shift, and more than ``hold``
+    quotes lie on either side of every shift. Quotes whose rates are out of order have no say in the
+    level. ``daily`` holds one row per series and day.
     """
     series = Window.partitionBy(*SERIES)
     in_order = series.orderBy(DATE)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    nearby, step, pace = F.col("_nearby"), F.col("_step"), F.col("_pace")
+    width = 2 * hold + 1
+    nearby, level, step, gap = map(F.col, ("_nearby", "_level", "_step", "_gap"))
+
+    def across(value: Column | str, back: int, ahead: int) -> tuple[Column, Column]:
+        return F.lead(value, ahead).over(in_order), F.lag(value, back).over(in_order)
+
+    def rise(value: Column) -> Column:
+        top = F.max(value).over(in_order.rowsBetween(0, width))
+        return top - F.min(value).over(in_order.rowsBetween(-width, -1))
 
     sound_rate = F.last(F.when(rates_in_order(), F.log(CENTRAL)), ignorenulls=True).over(in_order)
-    running_median = F.when(F.size(nearby) == 2 * hold + 1, F.sort_array(nearby)[hold])
-    usual_step = F.avg(F.when(F.abs(step) < min_shift, F.abs(step) / pace)).over(whole)
-    is_shift = F.abs(step) >= F.greatest(F.lit(min_shift), usual_step * pace * _USUAL_STEPS)
+    running_median = F.when(F.size(nearby) == width, F.sort_array(nearby)[hold])
+    to_the_ends = F.coalesce(F.last(level, True).over(in_order), F.first(level, True).over(whole))
+    after, before = across(level, hold + 1, hold)
+    spans = {
+        "_step_days": F.datediff(*across(DATE, 1, 0)),
+        "_gap_days": F.datediff(*across(DATE, hold + 1, hold)),
+    }
+    drift = F.median(step / F.col("_step_days")).over(series) * F.col("_gap_days")
+
+    small_step = F.when(F.abs(step) < min_shift, F.abs(step) / F.sqrt("_step_days"))
+    usual_gap = F.avg(small_step).over(series) * F.sqrt("_gap_days")
+    least_gap = F.greatest(F.lit(min_shift), usual_gap * _USUAL_STEPS)
+    shift = F.when((gap >= least_gap) & _is_peak(step, in_order, width), rise(level)).when(
+        (-gap >= least_gap) & _is_peak(-step, in_order, width), -rise(-level)
+    )
     return (
-        daily.withColumns(
-            {"_rate": sound_rate, "_pace": F.sqrt(F.datediff(DATE, F.lag(DATE).over(in_order)))}
-        )
+        daily.withColumns({"_rate": sound_rate, **spans})
         .withColumn("_nearby", F.collect_list("_rate").over(in_order.rowsBetween(-hold, hold)))
         .withColumn("_level", running_median)
-        .withColumn("_step", F.col("_level") - F.lag("_level").over(in_order))
-        .withColumn("shift_ratio", F.when(is_shift, F.expm1(step)))
+        .withColumns({"_step": level - F.lag(level).over(in_order), "_level": to_the_ends})
+        .withColumn("_gap", after - before - drift)
+        .withColumn("shift_ratio", F.when(_is_peak(F.abs(step), in_order, hold), F.expm1(shift)))
         .withColumn("regime_no", (F.count("shift_ratio").over(in_order) + 1).cast("int"))
         .select(*daily.columns, "regime_no", "shift_ratio")
     )
@@ -62,11 +85,29 @@ def summarize_regimes(numbered: DataFrame) -> DataFrame:
     return regimes.withColumn("median_rate", F.col("median_rate").cast(AVERAGE_TYPE))
 
 
-def regime_outliers(numbered: DataFrame) -> DataFrame:
+def regime_outliers(numbered: DataFrame, min_shift: float = 0.05, hold: int = 5) -> DataFrame:
     """The rows of :func:`with_regimes` that are outliers within their own regime and year.
 
     Fences over a whole year either span a devaluation and hide errors, or cut off all that follows
-    it; fences per regime do neither.
+    it; fences per regime do neither. A quote is spared if all its rates follow the running median
+    together: it is then on the way to another regime, or in one too young to be told yet.
     """
+    in_order = Window.partitionBy(*SERIES).orderBy(DATE)
+    sound = F.collect_list(F.when(rates_in_order(), F.struct(*RATES)))
+    sides = {"_before": in_order.rowsBetween(-hold, -1), "_after": in_order.rowsBetween(1, hold)}
     flagged = flag_outliers(numbered, series=[*SERIES, "regime_no"])
-    return flagged.where("is_outlier").select(*numbered.columns)
+    flagged = flagged.withColumns({name: sound.over(side) for name, side in sides.items()})
+
+    levels = [centred_median(F.col("_before")[r], F.col(r), F.col("_after")[r]) for r in RATES]
+    offsets = F.struct(*[(F.col(rate) - level).alias(rate) for rate, level in zip(RATES, levels)])
+    suspects = flagged.where("is_outlier").withColumn("_offsets", evaluated_once(offsets))
+    is_far = F.abs(F.col("_offsets")[CENTRAL]) > min_shift * F.col(CENTRAL)
+    is_uneven = disagree([F.col("_offsets")[rate] for rate in RATES])
+    return suspects.where(~rates_in_order() | is_far | is_uneven).select(*numbered.columns)
+
+
+def _is_peak(value: Column, in_order: WindowSpec, reach: int) -> Column:
+    """Whether a value is positive, and the first to be the largest within ``reach`` rows of it."""
+    earlier = F.max(value).over(in_order.rowsBetween(-reach, -1))
+    onward = F.max(value).over(in_order.rowsBetween(0, reach))
+    return (value > F.greatest(earlier, F.lit(0))) & (value == onward)

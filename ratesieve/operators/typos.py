@@ -2,28 +2,32 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import any_of, evaluated_once
-from ratesieve.functions.ranks import median
 from ratesieve.functions.rates import rates_in_order
-from ratesieve.operators.cleaning import with_year
-from ratesieve.operators.groups import SmallGroups
-from ratesieve.schema import CENTRAL, RATE_TYPE, RATES, SERIES_YEAR
+from ratesieve.functions.rolling import lower_median
+from ratesieve.schema import CENTRAL, DATE, RATE_TYPE, RATES, SERIES
 
-_POINT_MOVES = tuple(map(Decimal, ("1", "0.1", "10", "0.01", "100", "0.001", "1000")))
+# A rate is plausible within this factor of the median of the quotes around it.
+_PLAUSIBLE_FACTOR = Decimal("1.25")
 
 
-def correct_slips(daily: DataFrame, max_spread: Decimal = Decimal("0.05")) -> DataFrame:
+def correct_slips(
+    daily: DataFrame, max_spread: Decimal = Decimal("0.05"), neighbors: int = 10
+) -> DataFrame:
     """The quotes that stray signs, slipped points or swapped rates explain, with ``new_RATE``s.
 
-    A point is moved so as to bring a rate within a factor of two of the series' yearly median.
+    A point is moved, by any number of places, so as to bring a rate near the median central rate of
+    the quote and its ``neighbors`` on either side; a move that outlasts them is therefore no slip.
     The explanation holds only if the three rates then lie within ``max_spread`` of the lowest.
     ``slips`` lists which of ``sign``, ``point`` and ``order`` were undone. ``daily`` holds one row
     per series and day.
     """
-    rows = SmallGroups(SERIES_YEAR).attach(with_year(daily), {"_typical": median(CENTRAL)})
+    around = Window.partitionBy(*SERIES).orderBy(DATE).rowsBetween(-neighbors, neighbors)
+    rows = daily.withColumn("_nearby", F.collect_list(F.abs(CENTRAL)).over(around))
+    rows = rows.withColumn("_typical", evaluated_once(lower_median(F.col("_nearby"))))
     stray_point = any_of(~_is_plausible(F.abs(rate)) for rate in RATES)
     suspects = rows.where((F.col("_typical") > 0) & (stray_point | ~rates_in_order()))
 
@@ -47,11 +51,13 @@ def correct_slips(daily: DataFrame, max_spread: Decimal = Decimal("0.05")) -> Da
 
 
 def _is_plausible(value: Column) -> Column:
-    typical = F.col("_typical")
-    return (value + value >= typical) & (value <= typical + typical)
+    typical, factor = F.col("_typical"), F.lit(_PLAUSIBLE_FACTOR)
+    return (value * factor >= typical) & (value <= typical * factor)
 
 
 def _rescaled(rate: str) -> Column:
     """The unsigned rate with its point where it is plausible, or null if there is no such place."""
-    moved = [F.abs(rate) * F.lit(factor) for factor in _POINT_MOVES]
-    return F.coalesce(*[F.when(_is_plausible(value), value) for value in moved]).try_cast(RATE_TYPE)
+    places = F.round(F.log10("_typical") - F.log10(F.abs(rate))).cast("int")
+    # An exponent in the text moves the point exactly, which no floating-point factor would.
+    moved = F.concat(F.abs(rate), F.lit("E"), places).try_cast(RATE_TYPE)
+    return F.when(_is_plausible(moved), moved)

@@ -126,6 +126,14 @@ def test_slips_are_undone_only_where_they_explain_the_quote(spark):
     ]
 
 
+def test_a_point_may_slip_any_distance_but_a_lasting_move_is_no_slip(spark):
+    values = [100] * 200 + [600] * 100 + [6000] * 30
+    values[50], values[250] = ("0.0099", "0.01", "0.0101"), (599, 600_000_000, 601)
+    corrections = typos.correct_slips(frame(spark, series(values, "2020-01-01")))
+    found = rows_of(corrections, "id", *[f"new_{name}" for name in RATES])
+    assert found == [(51, 99, 100, 101), (251, 599, 600, 601)]
+
+
 def test_operators_accept_other_column_names(spark):
     levels = [(10, 10), (11, 11), (12, 90), (13, 13), (14, 14)]
     rows = [("a", date(2020, 1, n), *map(rate, pair)) for n, pair in enumerate(levels, 1)]

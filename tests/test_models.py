@@ -3,6 +3,7 @@
 import math
 import random
 from datetime import date, timedelta
+from itertools import accumulate
 from statistics import median
 
 import pandas as pd
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratesieve.models import regimes
-from ratesieve.models.comovement import Clustering, comovement_groups
+from ratesieve.models.comovement import comovement_groups
 from ratesieve.models.error_scores import score_quotes
 from ratesieve.models.forecast import forecast_levels
 from ratesieve.models.trend import fit_trends
@@ -112,6 +113,14 @@ class TestForecast:
         with_future = forecast_levels(frame(spark, history + future, LEVELS), 2022, 6)
         assert rows_of(with_future) == forecasts
 
+    def test_follows_steady_inflation_but_not_one_devaluation(self, spark):
+        months = list(enumerate(range(2022 * 12 - 120, 2022 * 12)))
+        rising = [(1, "A", month, rate(1.06**n)) for n, month in months]
+        devalued = [(1, "B", month, rate(100 + n % 3 / 10 + 400 * (n > 60))) for n, month in months]
+        forecasts = forecast_levels(frame(spark, rising + devalued, LEVELS), 2022, 6)
+        growth = [row[-1] / float(row[-2]) for row in rows_of(forecasts.where("rate_month = 6"))]
+        assert growth == [pytest.approx(1.06**6, rel=0.03), pytest.approx(1, abs=0.005)]
+
 
 def test_a_trend_line_recovers_a_steady_rate_and_a_flat_series(spark):
     days = [date(2010, 1, 1) + timedelta(100 * n) for n in range(20)]
@@ -156,6 +165,23 @@ class TestRegimes:
         found = regimes.regime_outliers(numbered).where("source_id = 2")
         assert rows_of(found, "id") == [(1,), (41,), (42,), (43,), (150,), (200,)]
 
+    def test_gradual_and_recent_moves_are_no_outliers(self, spark):
+        rng = random.Random(11)
+        gradual = [100] * 200 + [100 * 1.04**n for n in range(1, 11)] + [100 * 1.04**10] * 40
+        recent = [100] * 200 + [130] * 5
+        rows = []
+        for source, levels in enumerate((gradual, recent)):
+            values = [rate(level * (1 + rng.uniform(-0.002, 0.002))) for level in levels]
+            rows += series([(v - 1, v, v + 1) for v in values], "2020-01-01", source=source)
+        numbered = regimes.with_regimes(frame(spark, rows))
+        shifts = rows_of(numbered.dropna(subset="shift_ratio"), "source_id", "shift_ratio")
+        assert shifts == [(0, pytest.approx(0.48, abs=0.01))]
+        assert regimes.regime_outliers(numbered).isEmpty()
+
+    def test_every_regime_that_a_shift_opens_lasts(self, spark, sample_dir):
+        opened = models.rate_regime_shifts(spark, sample_dir).where("regime_no > 1")
+        assert opened.agg(F.min("observations")).first()[0] > 5
+
     def test_regimes_cover_each_series_without_overlap(self, spark, awkward_dir):
         found = models.rate_regime_shifts(spark, awkward_dir).groupBy("source_id", "currency")
         spans = found.agg(F.min("first_date"), F.max("last_date"), F.sum("observations"))
@@ -164,8 +190,20 @@ class TestRegimes:
         assert rows_of(spans) == rows_of(run_sql(statement, awkward_dir))
 
 
-@pytest.mark.parametrize("max_groups", [9, 64])
-def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark, max_groups):
+def test_comovement_finds_any_number_of_blocs_however_volatile(spark):
+    rng, rows = random.Random(10), []
+    for bloc in range(80):
+        volatility = 0.2 if bloc < 2 else 0.015
+        shared = [rng.gauss(0, volatility) for _ in range(72)]
+        for label in (f"{bloc:02}a", f"{bloc:02}b"):
+            logs = accumulate(change + rng.gauss(0, volatility / 4) for change in shared)
+            rows += [(1, label, n, rate(1e4 * math.exp(x))) for n, x in enumerate(logs)]
+    found = rows_of(comovement_groups(frame(spark, rows, LEVELS)), "currency", "group_name")
+    assert [name and name[:2] for _, name in found] == [currency[:2] for currency, _ in found]
+    assert len({name for _, name in found}) == 80
+
+
+def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark):
     rng = random.Random(9)
     home = [rng.choice([0, 0, 0, 0, 0.3]) for _ in range(90)]
     blocs = {bloc: [rng.gauss(0, 0.015) for _ in home] for bloc in "ABCDEFG"}
@@ -183,7 +221,7 @@ def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark, max_g
     ]
     rows += levels(4, "A2", "C", range(60)) + levels(5, "B1", "B", range(3))
 
-    groups = comovement_groups(frame(spark, rows, LEVELS), Clustering(max_groups=max_groups))
+    groups = comovement_groups(frame(spark, rows, LEVELS))
     found = rows_of(groups, "source_id", "currency", "group_name", "is_suspect")
     group_of = {currency[0]: name for source, currency, name, _ in found if source == 1}
     assert [name[0] for name in group_of.values()] == list(blocs)
