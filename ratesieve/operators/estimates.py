@@ -1,6 +1,7 @@
 """Quick estimates from sketches, whose size does not depend on the size of a group."""
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +11,11 @@ from ratesieve.operators.skew import Lookup
 from ratesieve.operators.statistics import one_row_per_measure
 from ratesieve.schema import RATE_TYPE
 
-# An estimated quantile is off by at most one part in this many of the group's rows.
-_QUANTILE_ACCURACY = 1000
+# At this size, 99 of 100 estimated quantiles are off by less than 0.07% of the group's rows.
+_KLL_SIZE = 4096
+
+# The smallest steps of a rate that make one unit.
+_TICKS = 10_000
 
 # Distinct counts are exact up to 2**14, and have a standard error of 0.8% above.
 _SKETCH_BITS = 14
@@ -64,13 +68,9 @@ def approx_distinct_counts(
 
 
 def _estimated_quantiles(measure: str, fractions: Mapping[str, float]) -> dict[str, Column]:
-    sketch = F.percentile_approx(
-        F.col(measure).cast("double"), list(fractions.values()), _QUANTILE_ACCURACY
-    )
-
-    def within_range(estimate: Column) -> Column:
-        # The sketch holds doubles, and the double nearest to a long decimal may lie beyond it.
-        nearest = estimate.cast("decimal(19,4)")
-        return F.greatest(F.least(nearest, F.max(measure)), F.min(measure)).cast(RATE_TYPE)
-
-    return {name: within_range(sketch[at]) for at, name in enumerate(fractions)}
+    """Values of the group itself: whole ticks keep the digits that a double would lose."""
+    sketch = F.kll_sketch_agg_bigint((F.col(measure) * _TICKS).cast("bigint"), _KLL_SIZE)
+    ticks = F.kll_sketch_get_quantile_bigint(sketch, F.lit(list(fractions.values())))
+    ticks = F.when(F.count(measure) > 0, ticks)
+    tick = F.lit(1 / Decimal(_TICKS))
+    return {name: (ticks[at] * tick).cast(RATE_TYPE) for at, name in enumerate(fractions)}

@@ -12,6 +12,7 @@ from ratesieve.operators.estimates import approx_distinct_counts
 from ratesieve.operators.sampling import stratified_sample, top_share
 from ratesieve.queries import market, profiling
 from ratesieve.queries import sql_parts as sql
+from tests.builders import series, write_inputs
 from tests.comparison import rows_of, run_sql
 
 
@@ -44,6 +45,15 @@ def test_estimated_quartiles_are_within_half_a_percent_of_the_rows(spark, data_d
         assert all(low <= q <= high for q, (low, high) in zip(figures[3:], expected[key][3:]))
 
 
+def test_estimates_keep_all_eighteen_digits(spark, tmp_path):
+    usual = Decimal("12345678901234.5678")
+    data_dir = write_inputs(tmp_path, rate_quotes=series([1, *[usual] * 98, 8 * usual]))
+    quartiles = market.approx_quartiles(spark, data_dir).where("measure = 'central_rate'")
+    assert rows_of(quartiles, "q1", "median_rate", "q3") == [(usual,) * 3]
+    screen = market.approx_outlier_screen(spark, data_dir)
+    assert rows_of(screen, "q1", "q3", "rows_below", "rows_above") == [(usual, usual, 1, 1)]
+
+
 def test_the_screen_counts_exactly_for_its_own_estimates(spark, data_dir):
     bounds = ", ".join(rank_bounds("central_rate", fraction) for fraction in (0.25, 0.75))
     statement = f"""SELECT currency, rate_year, list(central_rate::VARCHAR), {bounds}
