@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from ratesieve.plans import reports
 from ratesieve.plans.cleaning import write_repaired_table
 from ratesieve.plans.extract_run import ExtractRun
+from ratesieve.plans.ingest import load_flat_files
 from ratesieve.plans.staged_cleaning import LAST_STAGE, run_cleaning
+from ratesieve.plans.stored_reports import repair_and_report
 from ratesieve.policy import CleaningPolicy
-from ratesieve.queries import catalog
+from ratesieve.queries import catalog, common
+from ratesieve.schema import QUOTE_COLUMNS
 from ratesieve.session import build_session
 from ratesieve.sources.inputs import read_input
 from ratesieve.sources.table import Table
@@ -55,31 +58,45 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query, and with --output store its rows as the table result."""
-    query = catalog()[args.name]
+    query, spark = catalog()[args.name], spark.newSession()
+    for setting, value in ((common.AS_OF, args.as_of), (common.CURRENCY, args.currency)):
+        if value:
+            spark.conf.set(setting, str(value))
     if not args.output:
         return query(spark, args.data)
     folder = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
     return Table(spark, f"{args.output}/result").replace(query(spark, args.data, **folder))
 
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load comma-separated files into a working table; its output is the next job's --data."""
+    return load_flat_files(spark, args.data, args.output, args.source_id)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the quotes stage by stage, continuing an earlier run in the same output folder."""
-    quotes = read_input(spark, args.data, "rate_quotes")
+    quotes = _working_table(spark, args.data)
     return run_cleaning(quotes, CleaningPolicy(args.as_of), args.output, args.stop_after)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean all quotes and repair those of one currency."""
-    quotes = read_input(spark, args.data, "rate_quotes")
+    quotes = _working_table(spark, args.data)
     return write_repaired_table(quotes, CleaningPolicy(args.as_of), args.currency, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the monthly average rates of one currency."""
-    quotes = read_input(spark, args.data, "rate_quotes")
+    quotes = _working_table(spark, args.data)
     return reports.monthly_report(quotes, args.currency, args.as_of, args.output)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Clean and repair once, and export all monthly and yearly reports from that table."""
+    quotes = _working_table(spark, args.data)
+    return repair_and_report(quotes, args.currency, args.as_of, args.output)
+
+
 def _extract_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from scraped files to the monthly report, continuing an earlier run if there is one."""
     return ExtractRun(spark, args.data, args.output, args.as_of, args.currency).run()
@@ -90,7 +107,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job == "import":
         job, stream = ExtractImport(spark, args.output), watch_lines(spark, args.data)
     elif args.job in _HISTORY_JOBS:
-        history = read_input(spark, args.history, "rate_quotes")
+        history = _working_table(spark, args.history)
         job = _HISTORY_JOBS[args.job](spark, args.output, history)
         stream = watch_feed(spark, args.data)
     else:
@@ -101,6 +118,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _working_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The quotes in a table that a job stored, or else those of a data folder."""
+    stored = Table(spark, folder)
+    if stored.exists():
+        return stored.read().select("id", "source_id", *QUOTE_COLUMNS)
+    return read_input(spark, folder, "rate_quotes")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratesieve", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -116,12 +141,18 @@ def _parser() -> argparse.ArgumentParser:
     query = add("query", _query, "--data")
     query.add_argument("name", choices=catalog(), metavar="NAME", help="a name that list prints")
     query.add_argument("--output", help=_OPTIONS["--output"]["help"])
+    query.add_argument("--as-of", type=date.fromisoformat, help="another day than the query's own")
+    query.add_argument("--currency", help="another currency than the query's own")
+
+    load = add("load", _load, "--data", "--output")
+    load.add_argument("--source-id", type=int, default=0, help="for files outside source_id=N/")
 
     clean = add("clean", _clean, "--data", "--output", "--as-of")
     clean.add_argument("--stop-after", type=int, default=LAST_STAGE, help="last stage to run")
 
     add("repair", _repair, *_OPTIONS)
     add("report", _report, *_OPTIONS)
+    add("reports", _reports, *_OPTIONS)
     add("extract-run", _extract_run, *_OPTIONS)
 
     stream = add("stream", _stream, "--data", "--output")

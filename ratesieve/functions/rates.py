@@ -14,7 +14,9 @@ from ratesieve.policy import IQR_MULTIPLE
 from ratesieve.schema import FENCE_TYPE, RATES
 
 
-def fences(q1: Column, q3: Column, iqr_multiple: Decimal = IQR_MULTIPLE) -> tuple[Column, Column]:
+def fences(
+    q1: Column, q3: Column, iqr_multiple: Decimal | Column = IQR_MULTIPLE
+) -> tuple[Column, Column]:
     """The exact lower and upper fence, ``iqr_multiple`` interquartile ranges past the quartiles."""
     reach = (q3 - q1) * F.lit(iqr_multiple)
     return (q1 - reach).cast(FENCE_TYPE), (q3 + reach).cast(FENCE_TYPE)
@@ -25,7 +27,9 @@ def outside(measure: str, lower: str = "lower_fence", upper: str = "upper_fence"
     return (F.col(measure) < F.col(lower)) | (F.col(measure) > F.col(upper))
 
 
-def disagree(measures: Sequence[Column | str] = RATES, tolerance: Decimal = Decimal(1)) -> Column:
+def disagree(
+    measures: Sequence[Column | str] = RATES, tolerance: Decimal | Column = Decimal(1)
+) -> Column:
     """Whether some measure is at least ``tolerance`` from the mean of all, compared exactly."""
     farthest = F.array_max(F.array(*_scaled_distances(measures)))
     return farthest >= F.lit(tolerance * len(measures))

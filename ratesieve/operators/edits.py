@@ -37,17 +37,16 @@ def missing_from(target: DataFrame, candidates: DataFrame, key: Sequence[str]) -
     return wanted.table.join(present, list(key), "anti")
 
 
-def merge(
+def real_changes(
     target: DataFrame, incoming: DataFrame, key: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    """Replace or add the ``values`` of each incoming key. Both sides have one row per key.
+    """The ``incoming`` rows that the much larger ``target`` lacks or holds with other ``values``.
 
-    ``change_kind`` says whether a row was ``inserted``, ``updated`` or is ``unchanged``.
+    Both have one row per key. ``change_kind`` says which it is: ``inserted`` or ``updated``.
     """
-    old, new = F.col("_old"), F.col("_new")
-    both = target.select(*key, F.struct(*values).alias("_old")).join(
-        incoming.select(*key, F.struct(*values).alias("_new")), list(key), "full"
-    )
-    kind = first_true({"inserted": old.isNull(), "updated": old != new, "unchanged": F.lit(True)})
-    merged = [F.coalesce(new, old)[name].alias(name) for name in values]
-    return both.select(*key, *merged, kind.alias("change_kind"))
+    wanted = Lookup(incoming.select(*key, *values), key)
+    old, new = F.col("_old"), F.struct(*values)
+    present = wanted.join(target.select(*key, new.alias("_old")), "semi")
+    kind = first_true({"inserted": old.isNull(), "updated": old != new})
+    compared = wanted.table.join(present, list(key), "left")
+    return compared.where(kind.isNotNull()).select(*key, *values, kind.alias("change_kind"))

@@ -11,6 +11,7 @@ from ratesieve.operators.cleaning import is_currency
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.skew import Lookup, by_group_size
 from ratesieve.policy import SATURDAY, SUNDAY
+from ratesieve.policy import WEEKEND
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, SERIES
 
 
@@ -105,3 +106,16 @@ def _carry_base_rate(rows: DataFrame) -> DataFrame:
             "base_rate": F.last(F.when(usable, F.col("base_rate")), ignorenulls=True).over(so_far),
         }
     )
+
+
+def fill_business_days(daily: DataFrame) -> DataFrame:
+    """A row for each Monday to Friday from a series' first quote to its last, holidays included.
+
+    A day without a quote gets the latest one before it, which is ``age_days`` old. ``daily`` holds
+    one row per series and day.
+    """
+    next_quote = F.lead(DATE).over(Window.partitionBy(*SERIES).orderBy(DATE))
+    spans = daily.withColumn("_days", F.coalesce(F.datediff(next_quote, DATE), F.lit(1)))
+    aged = spans.withColumn("age_days", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
+    filled = aged.withColumn(DATE, F.date_add(DATE, "age_days")).drop("_days")
+    return filled.where(~F.dayofweek(DATE).isin(*WEEKEND))

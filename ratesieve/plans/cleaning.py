@@ -1,19 +1,30 @@
 """Jobs that store cleaned quotes, and the audits that go with them."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.operators.cleaning import clean, clean_currency, is_currency
+from ratesieve.functions.labels import normal_label
+from ratesieve.functions.rates import rates_in_order
+from ratesieve.operators.cleaning import (
+    canonicalize,
+    clean,
+    clean_currency,
+    drop_invalid_dates,
+    is_currency,
+)
+from ratesieve.operators.duplicates import one_per_day
 from ratesieve.operators.numbering import Order
 from ratesieve.operators.outliers import flag_outliers
 from ratesieve.operators.profiling import date_part_mismatches
 from ratesieve.operators.quality import PROFILE_REPORTS, cleaning_profile
 from ratesieve.operators.repair import repair_outliers
-from ratesieve.operators.series import with_view_id
+from ratesieve.operators.series import fill_business_days, with_view_id
+from ratesieve.operators.skew import Lookup
 from ratesieve.operators.validation import require_no_nulls, require_unique
-from ratesieve.policy import CleaningPolicy, OutlierRule
+from ratesieve.policy import SPELLING_RULES, WEEKEND, CleaningPolicy, OutlierRule
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY, RATES
 from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import Table
@@ -47,6 +58,24 @@ def write_repaired_table(
     return table.replace(others.unionByName(repaired_currency(quotes, policy, currency)))
 
 
+@scratch_scope()
+def write_business_days(
+    quotes: DataFrame, names: DataFrame, since: date, as_of: date, output: str
+) -> DataFrame:
+    """Replace the table ``business_days``: a gap-free daily rate of each official currency.
+
+    ``names`` lists those currencies. A day's lowest id counts if its rates are in order, and is
+    carried over the weekdays that follow until there is another such quote.
+    """
+    official = names.select(normal_label("currency_name").alias("currency")).distinct()
+    weekdays = drop_invalid_dates(quotes.where(F.col(DATE) >= since), as_of, WEEKEND)
+    labelled = canonicalize(weekdays.select("id", *QUOTE_KEY, *RATES), SPELLING_RULES)
+    daily = one_per_day(Lookup(official, ["currency"]).join(labelled, "semi"))
+    filled = fill_business_days(daily.where(rates_in_order())).withColumnRenamed("id", "quote_id")
+    table = Table(quotes.sparkSession, f"{output}/business_days")
+    return table.replace(filled.select(*QUOTE_KEY, "quote_id", *RATES, "age_days"))
+
+
 def write_date_audit(quotes: DataFrame, output: str) -> DataFrame:
     """Replace the table ``date_audit`` of the quotes with a wrong written year or month."""
     audit = date_part_mismatches(quotes).select(

@@ -1,6 +1,5 @@
 """One restartable run from scraped text to the exported monthly report."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,6 @@ from ratesieve.sources.scratch import scratch_scope
 from ratesieve.sources.table import Table
 from ratesieve.sources.tsv import TsvExport
 
-_log = logging.getLogger(__name__)
-
 
 class ExtractRun:
     """Land, stage, clean, repair and report the scraped lines of an input folder.
@@ -34,24 +31,21 @@ class ExtractRun:
         self.output = output
         self.policy = CleaningPolicy(as_of)
         self.currency = currency
-        self.landing = LandedLines(spark, f"{output}/landing")
-        self.staging = Table(spark, f"{output}/staging")
+        run_id = claim_output(spark, output, input_folder, self.policy, currency)
+        self.landing = LandedLines(spark, f"{output}/landing", run_id)
+        self.staging = Table(spark, f"{output}/staging", run_id=run_id)
         self.repaired = Table(spark, f"{output}/repaired")
         self.export = TsvExport(spark, f"{output}/{MONTHLY_REPORT}_tsv")
 
     @scratch_scope()
     def run(self) -> DataFrame:
         """Do what is left to do, drop the landed files and the staging table, return the report."""
-        claim_output(self.spark, self.output, self.input_folder, self.policy, self.currency)
         if self.export.exists():
             report = Table(self.spark, f"{self.output}/{MONTHLY_REPORT}").read()
         else:
             report = publish_monthly_report(self._repaired_quotes(), self.output)
-
-        for temporary in (self.landing, self.staging):
-            temporary.drop()
-            if temporary.exists():
-                _log.warning("%s was left by an earlier process and can be deleted", temporary.path)
+        self.landing.drop_run()
+        self.staging.drop_run()
         return report
 
     def _repaired_quotes(self) -> DataFrame:

@@ -1,12 +1,22 @@
 """Jobs that bring scraped lines and unchecked extracts into typed tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ratesieve.operators.extracts import accepted_quotes, check_lines, refused_lines
+from ratesieve.operators.extracts import (
+    ACCEPTED,
+    SKIPPED,
+    accepted_quotes,
+    check_lines,
+    is_refused,
+    refused_lines,
+)
 from ratesieve.operators.numbering import number_table
 from ratesieve.operators.validation import DataQualityError, refused_rows, valid_rows
+from ratesieve.schema import QUOTE_COLUMNS
+from ratesieve.sources.flat_files import RECORD_ORDER, read_records
 from ratesieve.sources.lines import LandedLines
-from ratesieve.sources.scratch import scratch_scope
+from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import Table
 
 
@@ -16,10 +26,12 @@ def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     return quarantine.replace(refused_lines(check_lines(lines)))
 
 
+@scratch_scope()
 def stage_lines(lines: DataFrame, staging: Table, output: str) -> DataFrame:
     """Quarantine the refused lines, then write the accepted ones to ``staging`` and return them."""
-    quarantine_lines(lines, output)
-    return staging.replace(accepted_quotes(check_lines(lines)))
+    checked = _check_once(lines)
+    Table(lines.sparkSession, f"{output}/quarantine").replace(refused_lines(checked))
+    return staging.replace(accepted_quotes(checked))
 
 
 def import_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -51,3 +63,36 @@ def load_working_table(staged: DataFrame, output: str) -> DataFrame:
     numbered = number_table(valid_rows(staged), ["extract_id", "row_no"], "id")
     working = Table(spark, f"{output}/quotes")
     return working.replace(numbered.select("id", *staged.columns), check_count)
+
+
+@scratch_scope()
+def load_flat_files(spark: SparkSession, folder: str, output: str, source_id: int = 0) -> DataFrame:
+    """Replace the table ``rate_quotes`` by the sound records of a folder of comma-separated files.
+
+    Ids follow the order of the paths and of the lines. Sources are found as in
+    :func:`~ratesieve.sources.flat_files.read_records`. Refused records go to ``quarantine``, and
+    the table becomes visible only if every record is accounted for. ``output`` can then serve as
+    the data folder of other jobs.
+    """
+    records = read_records(spark, folder, source_id)
+    checked = _check_once(records)
+    refused = checked.where(is_refused()).withColumnRenamed("outcome", "reason")
+    refused = Table(spark, f"{output}/quarantine").replace(
+        refused.select("path", "source_id", "reason", "line_text")
+    )
+
+    def check_count(loaded: DataFrame) -> None:
+        skipped = checked.where(F.col("outcome") == SKIPPED)
+        found = loaded.count() + refused.count() + skipped.count()
+        if found != (expected := records.count()):
+            raise DataQualityError(f"{expected} records were read but {found} are accounted for")
+
+    accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome", "line_text")
+    numbered = number_table(accepted, RECORD_ORDER, "id").select("id", "source_id", *QUOTE_COLUMNS)
+    return Table(spark, f"{output}/rate_quotes").replace(numbered, check_count)
+
+
+def _check_once(lines: DataFrame) -> DataFrame:
+    """The checked lines in scratch space, with the text of the refused ones only."""
+    kept_text = F.when(is_refused(), F.col("line_text"))
+    return materialize(check_lines(lines).withColumn("line_text", kept_text))

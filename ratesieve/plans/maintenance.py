@@ -1,11 +1,11 @@
 """Jobs that change a stored table. Each is all or nothing, and safe to repeat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.cleaning import normalize_labels, with_year_and_month
 from ratesieve.operators.duplicates import keep_first, one_per_day
-from ratesieve.operators.edits import delete_matching, merge, missing_from, update_matching
+from ratesieve.operators.edits import delete_matching, missing_from, real_changes, update_matching
 from ratesieve.operators.messages import (
     SEND_ORDER,
     earliest_messages,
@@ -17,8 +17,8 @@ from ratesieve.operators.numbering import number_table
 from ratesieve.operators.reporting import monthly_averages
 from ratesieve.operators.skew import Lookup
 from ratesieve.operators.validation import refused_rows
-from ratesieve.schema import QUOTE_KEY, RATES, SERIES_MONTH
-from ratesieve.sources.scratch import scratch_scope
+from ratesieve.schema import DATE, QUOTE_KEY, RATES, SERIES_MONTH
+from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import KeyedTable, Table
 
 
@@ -51,10 +51,23 @@ def append_missing(table: Table, feed: DataFrame) -> DataFrame:
     return table.append(numbered.select(*stored.columns))
 
 
-def merge_feed(table: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
-    """Merge each quote's latest valid message into a table with one row per quote; return it."""
+def daily_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A table of each quote's key and rates, split by year, that feeds can be merged into."""
+    return KeyedTable(spark, path, QUOTE_KEY, part=F.year(DATE))
+
+
+def merge_feed(table: KeyedTable, feed: DataFrame, quarantine: Table) -> DataFrame:
+    """Merge each quote's latest valid message into a :func:`daily_table`, and return that table.
+
+    Only the years that the feed names are read, and only new and changed quotes are written. In
+    the result, ``change_kind`` says if this merge ``inserted``, ``updated`` or left ``unchanged``.
+    """
     quarantine.replace(refused_rows(feed).distinct())
-    return table.replace(merge(table.read(), latest_messages(feed), QUOTE_KEY, RATES))
+    same_years = table.read(table.parts_of(feed))
+    changes = materialize(real_changes(same_years, latest_messages(feed), QUOTE_KEY, RATES))
+    table.upsert(changes.drop("change_kind"))
+    kinds = Lookup(changes.drop(*RATES), QUOTE_KEY, is_stored=True)
+    return kinds.join(table.read(), "left").fillna({"change_kind": "unchanged"})
 
 
 @scratch_scope()

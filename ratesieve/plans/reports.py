@@ -32,30 +32,43 @@ def monthly_report(quotes: DataFrame, currency: str, as_of: date, output: str) -
 def publish_monthly_report(repaired: DataFrame, output: str) -> DataFrame:
     """Store and export the monthly averages of quotes that are repaired already."""
     report = monthly_averages(repaired).drop("observations")
-    return _publish(report, f"{output}/{MONTHLY_REPORT}", ["source_id", "rate_year", "rate_month"])
+    return publish(report, f"{output}/{MONTHLY_REPORT}", ["source_id", "rate_year", "rate_month"])
 
 
 def year_end_changes(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
     """Each source's year-end central rate of one currency, with all measures of its change."""
-    snapshots = year_end_snapshot(_repaired_rates(quotes, currency, as_of), as_of, [CENTRAL])
-    return yearly_change(snapshots, "avg_central_rate")
+    return snapshot_changes(_repaired_rates(quotes, currency, as_of), as_of)
+
+
+def snapshot_changes(repaired: DataFrame, as_of: date) -> DataFrame:
+    """The :func:`year_end_changes` of quotes that are repaired already."""
+    return yearly_change(year_end_snapshot(repaired, as_of, [CENTRAL]), "avg_central_rate")
 
 
 def change_report(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
     """How the price of one currency changed from each year's end to the next, per source."""
-    changes = year_end_changes(quotes, currency, as_of)
+    return price_changes(year_end_changes(quotes, currency, as_of))
+
+
+def price_changes(changes: DataFrame) -> DataFrame:
+    """The columns of :func:`year_end_changes` that describe the price of the foreign currency."""
     return changes.select(*SERIES_YEAR, "avg_central_rate", "change_ratio", "change_rate")
 
 
 def inverse_change_report(quotes: DataFrame, currency: str, as_of: date, output: str) -> DataFrame:
     """Store and export how the home currency's value in ``currency`` changed from year to year."""
-    report = year_end_changes(quotes, currency, as_of).select(
+    return publish_inverse_changes(year_end_changes(quotes, currency, as_of), output)
+
+
+def publish_inverse_changes(changes: DataFrame, output: str) -> DataFrame:
+    """Store and export the home currency's side of :func:`year_end_changes`."""
+    report = changes.select(
         *SERIES_YEAR,
         ratio(F.lit(1), F.col("avg_central_rate")).alias("inverse_rate"),
         F.col("inverse_change_ratio").alias("change_ratio"),
         F.col("inverse_change_rate").alias("change_rate"),
     )
-    return _publish(report, f"{output}/{INVERSE_CHANGE_REPORT}", ["source_id", "rate_year"])
+    return publish(report, f"{output}/{INVERSE_CHANGE_REPORT}", ["source_id", "rate_year"])
 
 
 def median_report(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
@@ -63,13 +76,13 @@ def median_report(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
     return yearly_medians(_repaired_rates(quotes, currency, as_of)).drop("currency")
 
 
-def _repaired_rates(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
-    daily = clean_currency(quotes, CleaningPolicy(as_of), currency)
-    return repair_outliers(daily.select(*QUOTE_KEY, *RATES))
-
-
-def _publish(report: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
+def publish(report: DataFrame, path: str, order_by: Sequence[str]) -> DataFrame:
     """Store a report as a table at ``path``, and export that as text to ``path_tsv``."""
     stored = Table(report.sparkSession, path).replace(report)
     TsvExport(report.sparkSession, f"{path}_tsv").write(stored, order_by)
     return stored
+
+
+def _repaired_rates(quotes: DataFrame, currency: str, as_of: date) -> DataFrame:
+    daily = clean_currency(quotes, CleaningPolicy(as_of), currency)
+    return repair_outliers(daily.select(*QUOTE_KEY, *RATES))

@@ -1,15 +1,27 @@
 """The guard that keeps a restartable run from continuing the work of a different one."""
 
 from hashlib import sha256
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.sources import files
 
 
-def claim_output(spark: SparkSession, output: str, *settings: object) -> None:
-    """Tie an output folder to a run's settings, and raise if it is tied to others already."""
-    claim = f"_RUN-{sha256(repr(settings).encode()).hexdigest()[:16]}"
-    if any(not path.endswith(claim) for path in files.matching(spark, f"{output}/_RUN-*")):
-        raise ValueError(f"{output} holds a run with other settings; choose a new folder")
-    files.touch(spark, f"{output}/{claim}")
+def claim_output(spark: SparkSession, output: str, *settings: object) -> str:
+    """Tie an output folder to a run's settings, and raise if it is tied to others already.
+
+    Returns the run's id, which is made up when it first starts and stays the same after a stop.
+    """
+    claim = f"_RUN-{sha256(repr(settings).encode()).hexdigest()[:16]}-"
+    claims = [path.rpartition("/")[2] for path in files.matching(spark, f"{output}/_RUN-*")]
+    if any(not name.startswith(claim) for name in claims):
+        raise ValueError(f"{output} holds a run with other settings or input; choose a new folder")
+    run_id = claims[0].removeprefix(claim) if claims else uuid4().hex
+    files.touch(spark, f"{output}/{claim}{run_id}")
+    return run_id
+
+
+def origin(rows: DataFrame) -> list[str]:
+    """The files from which ``rows`` are read, as a setting that tells one input from another."""
+    return sorted(rows.inputFiles())

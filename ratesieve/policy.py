@@ -8,6 +8,7 @@ from ratesieve.schema import RATES
 
 SUNDAY = 1
 SATURDAY = 7
+WEEKEND = (SATURDAY, SUNDAY)
 
 MATCH_KINDS = ("equals", "contains")
 IQR_MULTIPLE = Decimal("1.5")

@@ -10,7 +10,7 @@ from ratesieve.operators.duplicates import keep_first
 from ratesieve.plans import cleaning as jobs
 from ratesieve.plans.staged_cleaning import run_cleaning
 from ratesieve.queries import sql_parts as sql
-from ratesieve.queries.common import AS_OF, DOLLAR, POLICY, raw_quotes
+from ratesieve.queries.common import cleaning_inputs, cleaning_policy, extract_date, raw_quotes
 from ratesieve.schema import DATE, QUOTE_KEY
 from ratesieve.sources.scratch import job_folder
 
@@ -20,7 +20,7 @@ _DATE_PARTS = f"{sql.YEAR} AS rate_year, monthname(rate_date) AS rate_month"
 
 def drop_invalid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop the quotes that are dated on a Sunday or after the extract."""
-    return cleaning.drop_invalid_dates(raw_quotes(spark, data_dir), AS_OF)
+    return cleaning.drop_invalid_dates(raw_quotes(spark, data_dir), extract_date(spark))
 
 
 DROP_INVALID_DATES_SQL = f"FROM rate_quotes WHERE {sql.TRADING_DAY}"
@@ -78,7 +78,7 @@ QUALIFY 100 * count(*) OVER (PARTITION BY source_id, year(rate_date))
 def clean_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the quotes without bad dates, misspellings, thin data, duplicates or wrong months."""
     folder = job_folder(spark, "clean", output)
-    return jobs.write_clean_table(raw_quotes(spark, data_dir), POLICY, folder)
+    return jobs.write_clean_table(raw_quotes(spark, data_dir), cleaning_policy(spark), folder)
 
 
 CLEAN_QUOTES_SQL = f"""
@@ -91,7 +91,7 @@ FROM {sql.first_per_key("corrected")} WHERE NOT {sql.THIN_CURRENCY}
 
 def dropped_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every quote that cleaning drops, by the rule that drops it."""
-    return quality.dropped_quotes(raw_quotes(spark, data_dir), POLICY)
+    return quality.dropped_quotes(raw_quotes(spark, data_dir), cleaning_policy(spark))
 
 
 DROPPED_QUOTES_SQL = f"""
@@ -112,7 +112,7 @@ def clean_and_repair_quotes(
 ) -> DataFrame:
     """Store the final working table: all currencies cleaned, and the dollar's typos repaired."""
     folder = job_folder(spark, "repair", output)
-    return jobs.write_repaired_table(raw_quotes(spark, data_dir), POLICY, DOLLAR, folder)
+    return jobs.write_repaired_table(*cleaning_inputs(spark, data_dir), folder)
 
 
 CLEAN_AND_REPAIR_QUOTES_SQL = f"""
@@ -127,8 +127,8 @@ def resumable_cleaning_run(
 ) -> DataFrame:
     """Clean in six stages, pausing after the third, and return the ledger of row counts."""
     folder = job_folder(spark, "staged-cleaning", output)
-    run_cleaning(raw_quotes(spark, data_dir), POLICY, folder, stop_after=3)
-    return run_cleaning(raw_quotes(spark, data_dir), POLICY, folder)
+    run_cleaning(raw_quotes(spark, data_dir), cleaning_policy(spark), folder, stop_after=3)
+    return run_cleaning(raw_quotes(spark, data_dir), cleaning_policy(spark), folder)
 
 
 RESUMABLE_CLEANING_RUN_SQL = f"""

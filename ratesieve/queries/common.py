@@ -10,9 +10,23 @@ from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import QUOTE_KEY, RATES
 from ratesieve.sources.inputs import read_input
 
-AS_OF = date(2022, 7, 15)
-POLICY = CleaningPolicy(AS_OF)
-DOLLAR = "US DOLLAR"
+AS_OF = "spark.ratesieve.asOf"
+CURRENCY = "spark.ratesieve.currency"
+
+
+def extract_date(spark: SparkSession, usual: date = date(2022, 7, 15)) -> date:
+    """The day as of which queries judge the quotes, unless the session names another."""
+    return date.fromisoformat(spark.conf.get(AS_OF, usual.isoformat()))
+
+
+def chosen_currency(spark: SparkSession, usual: str = "US DOLLAR") -> str:
+    """The currency that queries repair and report on, unless the session names another."""
+    return spark.conf.get(CURRENCY, usual).strip(" ").upper()
+
+
+def cleaning_policy(spark: SparkSession) -> CleaningPolicy:
+    """The standard cleaning rules as of the :func:`extract_date`."""
+    return CleaningPolicy(extract_date(spark))
 
 
 def raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +34,11 @@ def raw_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "rate_quotes")
 
 
+def cleaning_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, CleaningPolicy, str]:
+    """The raw quotes, the policy and the chosen currency, as the cleaning jobs take them."""
+    return raw_quotes(spark, data_dir), cleaning_policy(spark), chosen_currency(spark)
+
+
 def labelled_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id, key and rates of every row, with the currency trimmed and in upper case."""
     return normalize_labels(raw_quotes(spark, data_dir)).select("id", *QUOTE_KEY, *RATES)
@@ -32,7 +51,7 @@ def quotes_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trading_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`labelled_quotes` that are dated neither on a Sunday nor after the extract."""
-    return drop_invalid_dates(labelled_quotes(spark, data_dir), AS_OF)
+    return drop_invalid_dates(labelled_quotes(spark, data_dir), extract_date(spark))
 
 
 def trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

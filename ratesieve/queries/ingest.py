@@ -6,10 +6,12 @@ from ratesieve.operators import extracts, validation
 from ratesieve.plans import ingest
 from ratesieve.plans.extract_run import ExtractRun
 from ratesieve.queries import sql_parts as sql
-from ratesieve.queries.common import AS_OF, DOLLAR
+from ratesieve.queries.common import chosen_currency, extract_date
+from ratesieve.sources.flat_files import restore_flat_files
 from ratesieve.sources.inputs import SCHEMAS, describe_columns, read_input
 from ratesieve.sources.scratch import job_folder
 from ratesieve.sources.tsv import TsvExport
+from ratesieve.sources.versions import VersionedFolder
 
 _FIELD = '("(?:[^"]|"")*"|[^",]*)'
 CHECKED_LINES = f"""(
@@ -90,7 +92,7 @@ def extract_to_report_run(
 ) -> DataFrame:
     """Go from the scraped lines to the exported monthly dollar report in one restartable run."""
     folder = job_folder(spark, "extract-run", output)
-    return ExtractRun(spark, data_dir, folder, AS_OF, DOLLAR).run()
+    return ExtractRun(spark, data_dir, folder, extract_date(spark), chosen_currency(spark)).run()
 
 
 _IMPORTED_DOLLAR_DAYS = sql.dollar_days(f"({IMPORT_EXTRACT_FILES_SQL})", "file_id, line_no")
@@ -99,6 +101,27 @@ SELECT * EXCLUDE (observations) FROM {sql.monthly(sql.repaired(_IMPORTED_DOLLAR_
 """
 
 
+def flat_files_to_working_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Restore the scraped lines as plain files, and load those into a numbered working table."""
+    folder = job_folder(spark, "flat-files", output)
+    with VersionedFolder(spark, f"{folder}/files").new_version() as restored:
+        restore_flat_files(read_input(spark, data_dir, "extract_lines"), restored)
+    return ingest.load_flat_files(spark, restored, folder)
+
+
+FLAT_FILES_TO_WORKING_TABLE_SQL = f"""
+WITH pieces AS (SELECT *, regexp_split_to_array(line_text, '[\\r\\n]') AS texts FROM extract_lines),
+extract_lines AS (
+    SELECT file_id, [line_no, generate_subscripts(texts, 1)] AS line_no, source_id,
+        unnest(texts) AS line_text
+    FROM pieces)
+SELECT row_number() OVER (ORDER BY file_id, source_id, line_no) AS id, * EXCLUDE (file_id, line_no)
+FROM ({IMPORT_EXTRACT_FILES_SQL})
+"""
+
+
 def load_working_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the valid staged quotes into a working table, under consecutive ids in load order."""
     staged = read_input(spark, data_dir, "staged_quotes")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesieve.functions.labels import apply_rules, normal_label
 from ratesieve.operators import profiling, spelling
+from ratesieve.operators.label_rules import apply_rule_table
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import raw_quotes
-from ratesieve.sources.inputs import load_label_rules, read_input
+from ratesieve.sources.inputs import read_input
 
 
 def label_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,12 @@ FROM rate_quotes GROUP BY 1
 
 def canonicalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite every quote's label by the hand-kept rule table, and count the rules that match."""
-    rules = load_label_rules(read_input(spark, data_dir, "label_rules"))
-    quotes = raw_quotes(spark, data_dir).withColumn("label", normal_label("currency"))
-    return quotes.withColumn("outcome", apply_rules(F.col("label"), rules)).select(
+    rules = read_input(spark, data_dir, "label_rules")
+    return apply_rule_table(raw_quotes(spark, data_dir), rules).select(
         "id",
         F.col("currency").alias("raw_currency"),
-        F.col("outcome.label").alias("currency"),
-        F.col("outcome.matched").alias("rules_matched"),
+        F.col("label").alias("currency"),
+        F.col("matched").alias("rules_matched"),
     )
 
 

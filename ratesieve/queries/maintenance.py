@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.plans import maintenance
+from ratesieve.plans.history import RevisionHistory
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import labelled_quotes, raw_quotes
 from ratesieve.schema import QUOTE_KEY, RATES, SERIES_MONTH
@@ -12,6 +13,8 @@ from ratesieve.sources.inputs import read_input
 from ratesieve.sources.scratch import job_folder
 from ratesieve.sources.table import KeyedTable, Table
 
+_DELIVERIES = 3
+
 _MERGED = f"""(
     SELECT {sql.KEY}, {sql.each_rate(lambda rate: f"coalesce(m.{rate}, q.{rate}) AS {rate}")},
         q.id IS NULL AS is_new, m.message_id IS NOT NULL AS is_fed,
@@ -72,7 +75,7 @@ ANTI JOIN {sql.QUOTES} USING ({sql.KEY})
 def upsert_feed_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the feed's new and revised quotes into a table with one row per quote."""
     folder = job_folder(spark, "upsert", output)
-    table = Table(spark, f"{folder}/quotes")
+    table = maintenance.daily_table(spark, f"{folder}/quotes")
     table.replace(keep_first(labelled_quotes(spark, data_dir), QUOTE_KEY, ["id"]).drop("id"))
     feed = read_input(spark, data_dir, "quote_feed")
     return maintenance.merge_feed(table, feed, Table(spark, f"{folder}/quarantine"))
@@ -101,3 +104,33 @@ SELECT source_id, currency, {sql.YEAR} AS rate_year, {sql.MONTH} AS rate_month,
     bool_or(is_fed) AS refreshed
 FROM {_MERGED} GROUP BY ALL
 """
+
+
+def quote_revision_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Store every version of each quote with the time in which it was current.
+
+    The feed is merged in deliveries that ignore the order of sending, so many messages are late.
+    """
+    history = RevisionHistory(spark, job_folder(spark, "history", output))
+    history.start(raw_quotes(spark, data_dir))
+    feed = read_input(spark, data_dir, "quote_feed")
+    for delivery in range(_DELIVERIES):
+        history.merge(feed.where(F.pmod(F.hash("message_id"), F.lit(_DELIVERIES)) == delivery))
+    return history.versions.read()
+
+
+QUOTE_REVISION_HISTORY_SQL = f"""
+WITH statements AS (
+    SELECT {sql.KEY}, {sql.THREE_RATES} FROM {sql.ALL_DAYS}
+    UNION ALL BY NAME
+    (FROM {sql.MESSAGES}
+        QUALIFY message_id = max(message_id) OVER (PARTITION BY {sql.KEY}, sent_at))),
+changes AS (
+    FROM statements QUALIFY [{sql.THREE_RATES}] IS DISTINCT FROM
+        lag([{sql.THREE_RATES}]) OVER (PARTITION BY {sql.KEY} ORDER BY sent_at NULLS FIRST))
+SELECT {sql.KEY}, (row_number() OVER in_time)::INTEGER AS version_no, message_id,
+    sent_at AS valid_from, lead(sent_at) OVER in_time AS valid_to, {sql.THREE_RATES}
+FROM changes WINDOW in_time AS (PARTITION BY {sql.KEY} ORDER BY sent_at NULLS FIRST)
+"""

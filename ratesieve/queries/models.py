@@ -1,14 +1,16 @@
 """Queries that fit a model to the quotes."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.models import regimes
 from ratesieve.models.comovement import comovement_groups
-from ratesieve.models.error_scores import score_quotes
+from ratesieve.models.error_scores import latest_verdicts, score_quotes
 from ratesieve.models.forecast import write_forecasts
 from ratesieve.models.levels import monthly_levels
+from ratesieve.models.rule_tuning import tune_outlier_rule
 from ratesieve.models.trend import fit_trends
 from ratesieve.operators.duplicates import one_per_day
 from ratesieve.queries import sql_parts as sql
@@ -25,6 +27,50 @@ def learned_error_scores(
     return score_quotes(quotes, reviews, date(2022, 10, 1), job_folder(spark, "scores", output))
 
 
+def outlier_rule_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score twenty settings of the outlier rule by the reviews, and mark each currency's best."""
+    verdicts = latest_verdicts(read_input(spark, data_dir, "quote_reviews"), date.max)
+    factors = [Decimal(factor) for factor in ("0.5", "1", "1.5", "3")]
+    distances = [Decimal(distance) for distance in ("0", "0.01", "0.1", "1", "2")]
+    return tune_outlier_rule(raw_quotes(spark, data_dir), verdicts, factors, distances)
+
+
+def _quartiles_sql(rate: str) -> str:
+    q1, q3 = (sql.wide(sql.quantile(rate, fraction)) for fraction in (0.25, 0.75))
+    return f"{q1} AS {rate}_q1, {q3} AS {rate}_q3"
+
+
+def _outside_sql(rate: str) -> str:
+    q1, q3 = f"{rate}_q1", f"{rate}_q3"
+    return f"greatest({q1} - {rate}, {rate} - {q3}) > fence_factor * ({q3} - {q1})"
+
+
+OUTLIER_RULE_TUNING_SQL = f"""
+WITH quartiles AS (
+    SELECT source_id, currency, rate_year, {sql.each_rate(_quartiles_sql)}
+    FROM {sql.YEARLY_QUOTES} GROUP BY ALL),
+verdicts AS (
+    SELECT quote_id AS id, last(is_error ORDER BY reviewed_at, review_id) AS is_error
+    FROM quote_reviews WHERE is_error IS NOT NULL GROUP BY 1),
+trials AS (
+    SELECT *, ({sql.each_rate(_outside_sql, " OR ")})
+        AND {sql.DISAGREE.replace(">= 3", ">= 3 * min_distance")} AS flagged
+    FROM {sql.YEARLY_QUOTES} JOIN verdicts USING (id)
+    JOIN quartiles USING (source_id, currency, rate_year),
+        unnest([0.5, 1, 1.5, 3]::DECIMAL(4,2)[]) AS factors(fence_factor),
+        unnest([0, 0.01, 0.1, 1, 2]::DECIMAL(18,4)[]) AS distances(min_distance)),
+scores AS (
+    SELECT currency, fence_factor, min_distance, count(*) FILTER (flagged AND is_error) AS caught,
+        count(*) FILTER (flagged) - caught AS false_alarms,
+        count(*) FILTER (is_error) - caught AS missed,
+        2 * caught / greatest(2 * caught + false_alarms + missed, 1) AS f1
+    FROM trials GROUP BY 1, 2, 3)
+SELECT *, row_number() OVER (
+    PARTITION BY currency ORDER BY f1 DESC, fence_factor DESC, min_distance DESC) = 1 AS is_best
+FROM scores
+"""
+
+
 def rate_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each series' long-run yearly rate of appreciation to all its quotes."""
     return fit_trends(trading_days(spark, data_dir))

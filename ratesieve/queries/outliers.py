@@ -11,11 +11,9 @@ from ratesieve.plans.cleaning import collect_outliers
 from ratesieve.policy import CENTRAL_RATE_ONLY
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import (
-    DOLLAR,
-    POLICY,
+    cleaning_inputs,
     labelled_quotes,
     quotes_by_year,
-    raw_quotes,
     trading_days,
 )
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, RATES, SERIES_YEAR
@@ -69,7 +67,7 @@ def collect_dollar_outliers(
     """Fill a table with the mistyped dollar quotes, in one pass per rate."""
     passes = ["central_rate", "buying_rate", "selling_rate"]
     folder = job_folder(spark, "outliers", output)
-    return collect_outliers(raw_quotes(spark, data_dir), POLICY, DOLLAR, passes, folder)
+    return collect_outliers(*cleaning_inputs(spark, data_dir), passes, folder)
 
 
 COLLECT_DOLLAR_OUTLIERS_SQL = f"""
@@ -127,14 +125,22 @@ def typo_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TYPO_CORRECTIONS_SQL = f"""
 WITH levels AS (
-    SELECT *, {sql.quantile("central_rate", 0.5, "OVER series_year")} AS typical,
-        [abs(rate)::DECIMAL(28,4) FOR rate IN [{sql.THREE_RATES}]] AS unsigned
-    FROM {sql.ALL_DAYS} WINDOW series_year AS (PARTITION BY source_id, currency, year(rate_date))),
-options AS (
-    SELECT *, flatten([[
-        round(rate * factor, 4) FOR factor IN [0.001, 0.01, 0.1, 1, 10, 100, 1000]
-        IF rate * factor BETWEEN typical * 0.5 AND typical * 2] FOR rate IN unsigned]) AS moved
+    SELECT *, [abs(rate) FOR rate IN [{sql.THREE_RATES}]] AS unsigned,
+        {sql.wide("quantile_disc(abs(central_rate), 0.5) OVER around")} AS typical
+    FROM {sql.ALL_DAYS} WINDOW around AS (
+        PARTITION BY source_id, currency ORDER BY rate_date
+        ROWS BETWEEN 10 PRECEDING AND 10 FOLLOWING)),
+ticks AS (
+    SELECT *, [({sql.wide("rate")} * 10000)::HUGEINT FOR rate IN unsigned] AS ticks,
+        [('1' || repeat('0', places))::HUGEINT FOR places IN range(1, 19)] AS powers
     FROM levels WHERE typical > 0),
+options AS (
+    SELECT *, [
+        option::DECIMAL(28,0) * 0.0001 FOR option IN flatten([
+            [own] || [own * p FOR p IN powers] || [(own + p // 2) // p FOR p IN powers]
+            FOR own IN ticks])
+        IF 5 * option >= (typical * 40000)::HUGEINT AND 4 * option <= (typical * 50000)::HUGEINT
+    ] AS moved FROM ticks),
 corrected AS (SELECT *, try_cast(list_sort(moved) AS DECIMAL(18,4)[]) AS rates FROM options)
 SELECT id, {sql.KEY}, {sql.THREE_RATES}, rates[1] AS new_buying_rate, rates[2] AS new_central_rate,
     rates[3] AS new_selling_rate, concat_ws(',', if(least({sql.THREE_RATES}) < 0, 'sign', NULL),
@@ -149,7 +155,7 @@ def neighbor_repair_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the central rate is tested, and at either end of a history the central rate stands in for
     the selling rate's missing neighbour. Returns the repaired quotes only.
     """
-    daily = clean_currency(raw_quotes(spark, data_dir), POLICY, DOLLAR)
+    daily = clean_currency(*cleaning_inputs(spark, data_dir))
     flagged = outliers.flag_outliers(daily.select("id", *QUOTE_KEY, *RATES), CENTRAL_RATE_ONLY)
     repaired = repair.replace_by_neighbors(flagged, stand_ins={"selling_rate": CENTRAL})
     return repaired.where("is_outlier").select("id", "source_id", DATE, *RATES, "at_edge")

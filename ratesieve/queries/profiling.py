@@ -8,7 +8,7 @@ from ratesieve.functions.dates import month_name, year_of
 from ratesieve.operators import duplicates, profiling, quality, sampling
 from ratesieve.plans import cleaning as jobs
 from ratesieve.queries import sql_parts as sql
-from ratesieve.queries.common import AS_OF, POLICY, labelled_quotes, raw_quotes
+from ratesieve.queries.common import cleaning_policy, extract_date, labelled_quotes, raw_quotes
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY
 from ratesieve.sources.inputs import read_input
 from ratesieve.sources.scratch import job_folder
@@ -92,7 +92,7 @@ FROM rate_quotes GROUP BY ALL
 
 def future_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the quotes that are dated after the day of the extract."""
-    return profiling.future_rows(raw_quotes(spark, data_dir), AS_OF)
+    return profiling.future_rows(raw_quotes(spark, data_dir), extract_date(spark))
 
 
 FUTURE_ROWS_SQL = """
@@ -222,7 +222,7 @@ FROM rate_quotes GROUP BY ALL
 
 def source_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each kind of defect per source, to show whose data needs most cleaning."""
-    return quality.source_scorecard(raw_quotes(spark, data_dir), AS_OF)
+    return quality.source_scorecard(raw_quotes(spark, data_dir), extract_date(spark))
 
 
 SOURCE_QUALITY_SCORECARD_SQL = f"""
@@ -248,7 +248,7 @@ FROM tests GROUP BY source_id
 def profile_exports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export weekday, currency, duplicate and consistency counts from between cleaning steps."""
     folder = job_folder(spark, "profiles", output)
-    return jobs.export_profiles(raw_quotes(spark, data_dir), POLICY, folder)
+    return jobs.export_profiles(raw_quotes(spark, data_dir), cleaning_policy(spark), folder)
 
 
 PROFILE_EXPORTS_SQL = f"""

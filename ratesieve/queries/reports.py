@@ -1,12 +1,15 @@
-"""The dollar reports, each from the raw quotes through cleaning and repair."""
+"""The reports on one currency, each from the raw quotes through cleaning and repair."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.functions.decimals import reciprocal
 from ratesieve.plans import reports
+from ratesieve.plans.stored_reports import repair_and_report
 from ratesieve.queries import sql_parts as sql
-from ratesieve.queries.common import AS_OF, DOLLAR, raw_quotes
+from ratesieve.queries.common import chosen_currency, extract_date, raw_quotes
 from ratesieve.schema import SERIES_YEAR
 from ratesieve.sources.scratch import job_folder
 
@@ -14,12 +17,16 @@ _SNAPSHOTS = sql.snapshots(sql.REPAIRED_DOLLAR_DAYS)
 _INVERSE_CHANGE_RATE = sql.percent("nullif(previous, 0) - avg_central_rate", "avg_central_rate")
 
 
+def _report_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str, date]:
+    return raw_quotes(spark, data_dir), chosen_currency(spark), extract_date(spark)
+
+
 def dollar_monthly_report(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store and export each source's monthly average dollar rates. This is the main report."""
     folder = job_folder(spark, "monthly-report", output)
-    return reports.monthly_report(raw_quotes(spark, data_dir), DOLLAR, AS_OF, folder)
+    return reports.monthly_report(*_report_inputs(spark, data_dir), folder)
 
 
 DOLLAR_MONTHLY_REPORT_SQL = f"""
@@ -29,7 +36,7 @@ SELECT * EXCLUDE (observations) FROM {sql.monthly(sql.REPAIRED_DOLLAR_DAYS)}
 
 def dollar_yearly_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source's change in the price of the dollar from one year's end to the next."""
-    return reports.change_report(raw_quotes(spark, data_dir), DOLLAR, AS_OF)
+    return reports.change_report(*_report_inputs(spark, data_dir))
 
 
 DOLLAR_YEARLY_CHANGE_REPORT_SQL = f"""
@@ -45,7 +52,7 @@ def dollar_inverse_change_report(
 ) -> DataFrame:
     """Store and export each source's yearly change in the dollar value of the home currency."""
     folder = job_folder(spark, "inverse-report", output)
-    return reports.inverse_change_report(raw_quotes(spark, data_dir), DOLLAR, AS_OF, folder)
+    return reports.inverse_change_report(*_report_inputs(spark, data_dir), folder)
 
 
 DOLLAR_INVERSE_CHANGE_REPORT_SQL = f"""
@@ -57,7 +64,7 @@ FROM {_SNAPSHOTS}
 
 def inverse_yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the home currency's year-end dollar value to 31 exact decimals, with its change."""
-    return reports.year_end_changes(raw_quotes(spark, data_dir), DOLLAR, AS_OF).select(
+    return reports.year_end_changes(*_report_inputs(spark, data_dir)).select(
         *SERIES_YEAR,
         reciprocal(F.col("avg_central_rate")).alias("inverse_rate"),
         F.col("inverse_change_rate").alias("change_rate"),
@@ -75,7 +82,7 @@ FROM {_SNAPSHOTS}
 
 def dollar_yearly_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the yearly median and spread of each source's cleaned and repaired dollar rate."""
-    return reports.median_report(raw_quotes(spark, data_dir), DOLLAR, AS_OF)
+    return reports.median_report(*_report_inputs(spark, data_dir))
 
 
 DOLLAR_YEARLY_MEDIANS_SQL = f"""
@@ -85,3 +92,34 @@ SELECT source_id, {sql.YEAR} AS rate_year, count(*) AS datapoints,
     stddev_samp(central_rate) AS standard_deviation
 FROM {sql.REPAIRED_DOLLAR_DAYS} GROUP BY 1, 2
 """
+
+
+def stored_table_reports(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Repair the pound as of September 2021 once, and export all reports from the stored table."""
+    currency = chosen_currency(spark, "POUND STERLING")
+    as_of, folder = extract_date(spark, date(2021, 9, 15)), job_folder(spark, "reports", output)
+    return repair_and_report(raw_quotes(spark, data_dir), currency, as_of, folder)
+
+
+_POUND_DAYS = sql.first_per_key("""(
+    SELECT * REPLACE ('POUND STERLING' AS currency) FROM rate_quotes
+    WHERE contains(upper(rate_quotes.currency), 'POUND') AND dayname(rate_date) <> 'Sunday'
+        AND year(rate_date) <> 2001 AND rate_date <= DATE '2021-09-15')""")
+STORED_TABLE_REPORTS_SQL = f"""
+WITH days AS (
+    SELECT *,
+        if(month(rate_date) = if(year(rate_date) = 2021, 9, 12), central_rate, NULL) AS closing
+    FROM {sql.repaired(_POUND_DAYS)}),
+years AS (
+    SELECT source_id, currency, {sql.YEAR} AS rate_year, count(*) AS datapoints,
+        {sql.median("central_rate")} AS median_rate, {sql.mean("closing")} AS snapshot_rate
+    FROM days GROUP BY 1, 2, 3),
+compared AS (
+    SELECT *, nullif({sql.wide("lag(snapshot_rate IGNORE NULLS) OVER in_order")}, 0) AS previous
+    FROM years WINDOW in_order AS (PARTITION BY source_id ORDER BY rate_year))
+SELECT * EXCLUDE (previous), (snapshot_rate - previous) / previous AS change_ratio,
+    (previous - snapshot_rate) / nullif(snapshot_rate, 0) AS inverse_change_ratio
+FROM compared
+"""

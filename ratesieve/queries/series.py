@@ -10,24 +10,27 @@ from ratesieve.operators.cleaning import clean_currency, is_currency, normalize_
 from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.numbering import number_table
 from ratesieve.operators.sampling import newest_first
+from ratesieve.plans.cleaning import write_business_days
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import (
-    AS_OF,
-    DOLLAR,
-    POLICY,
+    chosen_currency,
+    cleaning_inputs,
+    extract_date,
     labelled_quotes,
     raw_quotes,
     trading_days,
     trading_quotes,
 )
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, SERIES, SERIES_YEAR
+from ratesieve.sources.inputs import read_input
+from ratesieve.sources.scratch import job_folder
 
 DOLLAR_VIEW = "dollar_quotes"
 
 
 def recent_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number each source's dollar quotes since May 2022 from the newest, to see one in context."""
-    dollar = labelled_quotes(spark, data_dir).where(is_currency(DOLLAR))
+    dollar = labelled_quotes(spark, data_dir).where(is_currency(chosen_currency(spark)))
     return newest_first(dollar.select("id", *QUOTE_KEY, CENTRAL), "recency", date(2022, 5, 1))
 
 
@@ -40,7 +43,8 @@ FROM {sql.QUOTES} WHERE currency = 'US DOLLAR' AND rate_date >= DATE '2022-05-01
 
 def dollar_series_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register all raw dollar quotes, numbered from the newest, as the view ``dollar_quotes``."""
-    dollar = normalize_labels(raw_quotes(spark, data_dir)).where(is_currency(DOLLAR))
+    quotes = normalize_labels(raw_quotes(spark, data_dir))
+    dollar = quotes.where(is_currency(chosen_currency(spark)))
     numbered = number_table(dollar, [F.desc(DATE), "id"], "view_id")
     numbered.select("view_id", *dollar.columns).createOrReplaceTempView(DOLLAR_VIEW)
     return spark.table(DOLLAR_VIEW)
@@ -54,7 +58,7 @@ FROM {sql.QUOTES} WHERE currency = 'US DOLLAR'
 
 def series_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each source's cleaned dollar series, numbered from its newest day."""
-    return series.with_view_id(clean_currency(raw_quotes(spark, data_dir), POLICY, DOLLAR))
+    return series.with_view_id(clean_currency(*cleaning_inputs(spark, data_dir)))
 
 
 SERIES_VIEW_SQL = f"""
@@ -75,7 +79,7 @@ MONTHLY_AVERAGES_SQL = f"FROM {sql.monthly(sql.TRADING_DAYS)}"
 def year_end_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every series' mean rates in each December, and in the month of the extract."""
     daily = keep_first(trading_quotes(spark, data_dir), QUOTE_KEY, ["id"])
-    return reporting.year_end_snapshot(daily.repartition(*SERIES), AS_OF)
+    return reporting.year_end_snapshot(daily.repartition(*SERIES), extract_date(spark))
 
 
 YEAR_END_SNAPSHOT_SQL = f"""
@@ -134,7 +138,7 @@ FROM runs GROUP BY source_id, currency, central_rate, run HAVING observations >=
 
 def dollar_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price every other currency in dollars, by the same source's latest dollar quote."""
-    return series.cross_rates(trading_quotes(spark, data_dir), DOLLAR).select(
+    return series.cross_rates(trading_quotes(spark, data_dir), chosen_currency(spark)).select(
         "id",
         *QUOTE_KEY,
         F.col("base_date").alias("dollar_date"),
@@ -168,3 +172,28 @@ SELECT source_id, a.currency AS currency_a, b.currency AS currency_b, count(*) A
 FROM months a JOIN months b USING (source_id, rate_year, rate_month)
 WHERE a.currency < b.currency GROUP BY ALL HAVING shared_months >= 3
 """
+
+
+def business_day_rates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store each official currency's rate for every weekday since 2002, to join to other data."""
+    quotes, names = raw_quotes(spark, data_dir), read_input(spark, data_dir, "currency_names")
+    folder = job_folder(spark, "business-days", output)
+    return write_business_days(quotes, names, date(2002, 1, 1), extract_date(spark), folder)
+
+
+_OFFICIAL_WEEKDAYS = f"""(
+    FROM (SELECT * REPLACE ({sql.CORRECT_LABEL} AS currency) FROM rate_quotes)
+    WHERE isodow(rate_date) <= 5 AND rate_date BETWEEN DATE '2002-01-01' AND DATE '2022-07-15'
+        AND currency IN (SELECT upper(trim(currency_name, ' ')) FROM currency_names))"""
+BUSINESS_DAY_RATES_SQL = f"""
+WITH kept AS (
+    FROM {sql.first_per_key(_OFFICIAL_WEEKDAYS)}
+    WHERE buying_rate > 0 AND central_rate BETWEEN buying_rate AND selling_rate),
+days AS (
+    SELECT source_id, currency,
+        unnest(generate_series(min(rate_date), max(rate_date), INTERVAL 1 DAY))::DATE AS rate_date
+    FROM kept GROUP BY 1, 2)
+SELECT source_id, currency, days.rate_date, id AS quote_id, {sql.THREE_RATES},
+    (days.rate_date - kept.rate_date)::INTEGER AS age_days
+FROM days ASOF JOIN kept USING ({sql.KEY}) WHERE isodow(days.rate_date) <= 5
+"""

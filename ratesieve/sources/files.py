@@ -1,5 +1,6 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -36,6 +37,18 @@ class OwnFolder:
         file_system.deleteOnExit(location)
 
 
+def remove_made_by(spark: SparkSession, parent: str, run_id: str) -> None:
+    """Delete the folders that a run made in ``parent``, also those from before it was restarted.
+
+    They are known by the run's random id in their names, which no other writer would choose.
+    """
+    if not re.fullmatch("[0-9a-f]{32}", run_id):
+        raise ValueError(f"not the id of a run: {run_id!r}")
+    for path in matching(spark, f"{parent}/*-{run_id}-*"):
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     # PySpark has no file API of its own; Hadoop's is reached through the JVM gateway.
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

@@ -1,6 +1,6 @@
 """Comma-separated files just as a scraper saves them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.numbering import number_groups, number_table
@@ -8,19 +8,51 @@ from ratesieve.operators.skew import Lookup
 from ratesieve.sources import files
 from ratesieve.sources.inputs import input_path, read_input
 
+# The columns that put the records of a folder in order: by file, and within it by position.
+RECORD_ORDER = ("path", "split", "place")
 
-def read_flat_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all files in ``folder/source_id=N/``, shaped like the ``extract_lines`` table.
 
-    Files are numbered in the order of their paths. A large file is read by many tasks.
+def read_records(spark: SparkSession, folder: str, source_id: int = 0) -> DataFrame:
+    """The ``line_text`` of all files at any depth of ``folder``, with the ``RECORD_ORDER`` columns.
+
+    A file below a folder named ``source_id=N`` is from that source, and any other from
+    ``source_id``. A large file is read by many tasks.
     """
-    lines = spark.read.schema("value string, source_id bigint").text(folder)
-    lines = lines.withColumn("path", F.col("_metadata.file_path"))
+    path = F.col("_metadata.file_path")
+    named_source = F.regexp_extract(path, r".*/source_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        path.alias("path"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.coalesce(named_source, F.lit(source_id)).alias("source_id"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def read_flat_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`read_records` shaped like ``extract_lines``, with files numbered in path order."""
+    lines = read_records(spark, folder)
     file_ids = number_table(lines.select("path").distinct(), ["path"], "file_id")
-    place = {"split": F.col("_metadata.file_block_start"), "place": F.monotonically_increasing_id()}
-    placed = Lookup(file_ids, ["path"]).join(lines.withColumns(place)).drop("path")
-    numbered = number_groups(placed, ["file_id"], list(place), "line_no")
-    return numbered.select("file_id", "line_no", "source_id", F.col("value").alias("line_text"))
+    placed = Lookup(file_ids, ["path"]).join(lines).drop("path")
+    numbered = number_groups(placed, ["file_id"], RECORD_ORDER[1:], "line_no")
+    return numbered.select("file_id", "line_no", "source_id", "line_text")
+
+
+def restore_flat_files(lines: DataFrame, folder: str) -> None:
+    """Write archived ``extract_lines`` to a new folder as the plain files that they came from.
+
+    Path order is that of file, source and line. A large file is written in consecutive pieces.
+    """
+
+    def sortable(name: str) -> Column:
+        return F.lpad(F.hex(F.col(name).bitwiseXOR(F.lit(-(2**63)))), 16, "0")
+
+    line = F.coalesce("line_text", F.lit(""))
+    # A reader drops a byte order mark that begins a file, so an empty line goes before one.
+    text = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    named = lines.withColumn("file", F.concat(sortable("file_id"), sortable("source_id")))
+    ordered = named.orderBy("file", "source_id", "line_no").select("file", "source_id", text)
+    ordered.write.partitionBy("file", "source_id").text(folder)
 
 
 def read_scraped_lines(spark: SparkSession, folder: str) -> DataFrame:

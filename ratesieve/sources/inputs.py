@@ -1,14 +1,13 @@
-"""The input tables: each is ``NAME.parquet``, a file or a folder, in one data folder."""
+"""The input tables of a data folder, which may be the output folder of an earlier job."""
 
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratesieve.policy import MATCH_KINDS, LabelRule
 from ratesieve.schema import QUOTE_TYPES, RATE_TYPE, RATES
+from ratesieve.sources.table import Table
 
 _QUOTE = ", ".join(f"{name} {kind}" for name, kind in QUOTE_TYPES.items())
 _RATES = ", ".join(f"{name} {RATE_TYPE}" for name in RATES)
@@ -28,9 +27,6 @@ SCHEMAS = {
     "currency_names": "currency_name string, currency_code string",
 }
 
-# Label rules are kept by hand and become part of the query plan, which bounds their number.
-MAX_LABEL_RULES = 5_000
-
 
 def input_path(data_dir: str, name: str) -> str:
     """Where an input table is stored."""
@@ -38,19 +34,13 @@ def input_path(data_dir: str, name: str) -> str:
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
+    """An input table: the one that a job stored as ``NAME``, or else ``NAME.parquet``."""
+    stored = Table(spark, f"{data_dir}/{name}")
+    if stored.exists():
+        return stored.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))
 
 
-def load_label_rules(rules: DataFrame) -> tuple[LabelRule, ...]:
-    """The rules of a ``label_rules`` table in order of use. Unknown kinds never match."""
-    usable = rules.where(F.col("match_kind").isin(*MATCH_KINDS))
-    rows = usable.orderBy("rule_no").take(MAX_LABEL_RULES + 1)
-    if len(rows) > MAX_LABEL_RULES:
-        raise ValueError(f"a rule table may hold at most {MAX_LABEL_RULES} rules")
-    return tuple(LabelRule(row.match_kind, row.match_text, row.new_label) for row in rows)
-
-
 def describe_columns(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     """One row per column of the named tables, as their files declare it."""
     columns = [

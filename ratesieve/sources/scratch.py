@@ -36,12 +36,13 @@ def job_folder(spark: SparkSession, job: str, chosen: str | None = None) -> str:
     return chosen or OwnFolder(spark, shared_folder(spark), job).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, store them in the shared folder and return the stored copy.
 
     The copy is removed when the enclosing :func:`scratch_scope` ends, or else with the application.
+    Another session may be its ``reader``, to escape the settings of a stream's own.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark), "scratch")
     try:
         rows.write.parquet(folder.path)

@@ -1,25 +1,40 @@
 """The Parquet tables that jobs write."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ratesieve.operators.skew import Lookup
+from ratesieve.sources import files
 from ratesieve.sources.versions import VersionedFolder
 
+Parts = Collection[int] | None
+
 
 class Table(VersionedFolder):
-    """A table that is replaced or extended in all-or-nothing steps."""
+    """A table that is replaced or extended in all-or-nothing steps.
+
+    With ``part``, an integer expression of few values such as a year or a hash bucket, each write
+    is split into subfolders, so that a reader can open only the parts that it needs.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, part: Column | None = None, run_id: str = ""
+    ):
+        super().__init__(spark, path, run_id)
+        self.part = part
         self._schema: StructType | None = None
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change the returned DataFrame."""
-        return self._scan(*[version.path for version in self.current_versions()])
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The rows as of now, or those of some ``parts``. Later writes do not change them."""
+        return self._scan([version.path for version in self.current_versions()], parts)
+
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The parts to which ``rows`` belong."""
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
 
     def replace(
         self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -43,27 +58,44 @@ class Table(VersionedFolder):
         if batch_id is not None and (path := self.addition_path(batch_id)):
             # A stream commits its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
-            return self._scan(path)
+            return self._scan([path])
         with self.new_version(is_full=False, number=batch_id) as path:
             stored = self._write(rows, path)
         self._schema = rows.schema
         return stored
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def _scan(self, *paths: str) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*paths)
+        if self.part is None:
+            rows.write.parquet(path)
+        else:
+            split = rows.withColumn("part", self.part).hint("rebalance", "part")
+            split.write.partitionBy("part").parquet(path)
+            if not files.matching(self.spark, f"{path}/part=*"):
+                # Without rows Spark writes no part, and readers need one file for the schema.
+                rows.limit(0).write.parquet(f"{path}/part=none")
+        return self._open([path], rows.schema)
+
+    def _scan(self, paths: Sequence[str], parts: Parts = None) -> DataFrame:
+        if parts is None:
+            return self._open(paths, self._schema)
+        names = tuple(f"/part={part}" for part in parts)
+        stored = [found for path in paths for found in files.matching(self.spark, f"{path}/part=*")]
+        if wanted := [path for path in stored if path.endswith(names)]:
+            return self._open(wanted, self._schema)
+        return self._open(stored[:1], self._schema).limit(0)
+
+    def _open(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which a later row replaces an earlier one.
+    """A table in which the rows that a later write has for a key replace all earlier ones.
 
-    With ``combine``, the two are merged instead, by the aggregate that it names for each column.
-    An upsert writes only the changed rows, so its cost does not grow with the table. Reading
-    resolves them, and once ``max_versions`` have piled up they are folded into one.
+    With ``combine``, a key's rows are merged into one instead, by the aggregate that it names for
+    each column. An upsert writes only the changed rows, so its cost does not grow with the table.
+    Reading resolves them, and once ``max_versions`` have piled up they are folded into one. A
+    ``part`` must depend on the key alone.
     """
 
     def __init__(
@@ -73,29 +105,31 @@ class KeyedTable(Table):
         key: Sequence[str],
         combine: Mapping[str, Callable[[str], Column]] | None = None,
         max_versions: int = 32,
+        part: Column | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, part)
         self.key = list(key)
         self.combine = combine
         self.max_versions = max_versions
 
-    def read(self) -> DataFrame:
-        """The row of each key as of now."""
+    def read(self, parts: Parts = None) -> DataFrame:
+        """The rows of each key as of now. Few changes are laid over the rest without a shuffle."""
         versions = self.current_versions()
-        if len(versions) == 1:
-            return self._scan(versions[0].path)
-        layers = [self._scan(v.path).withColumn("_version", F.lit(v.number)) for v in versions]
-        rows = reduce(DataFrame.unionByName, layers)
-        if self.combine:
-            return self._combined(rows)
-        age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_version", "_age")
+        if len(versions) == 1 or self.combine:
+            rows = self._scan([version.path for version in versions], parts)
+            return rows if len(versions) == 1 else self._combined(rows)
+        base, *later = (
+            self._scan([version.path], parts).withColumn("_version", F.lit(version.number))
+            for version in versions
+        )
+        changes = reduce(DataFrame.unionByName, later)
+        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
+        rows = base.unionByName(changes)
+        is_superseded = F.col("_version") < F.col("_newest")
+        return Lookup(newest, self.key, True).join(rows, "anti", is_superseded).drop("_version")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge ``rows`` into the table, and return this change as stored.
-
-        Without ``combine``, they may hold each key only once.
-        """
+        """Merge ``rows`` into the table, and return this change as stored."""
         change = self.append(self._combined(rows) if self.combine else rows, batch_id)
         if len(self.current_versions()) >= self.max_versions:
             self.compact()

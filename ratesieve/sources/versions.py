@@ -26,11 +26,15 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """A folder with one writer at a time, whose readers never see a half-written version."""
+    """A folder with one writer at a time, whose readers never see a half-written version.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A restartable run passes its ``run_id``, which then marks the versions that it writes.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, run_id: str = ""):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.run_id = run_id
         self._written: list[tuple[int, files.OwnFolder]] = []
 
     def exists(self) -> bool:
@@ -56,7 +60,8 @@ class VersionedFolder:
         if number is None:
             number = max((version.number for version in self._finished()), default=-1) + 1
         kind = "full" if is_full else "more"
-        folder = files.OwnFolder(self.spark, self.path, f"{number:08d}-{kind}")
+        prefix = f"{number:08d}-{kind}-{self.run_id}".rstrip("-")
+        folder = files.OwnFolder(self.spark, self.path, prefix)
         self._written.append((number, folder))
         yield folder.path
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
@@ -69,10 +74,14 @@ class VersionedFolder:
         while self._written and self._written[0][0] < before:
             self._written.pop(0)[1].remove()
 
+    def drop_run(self) -> None:
+        """Remove all that the run wrote here, finished or not, before a stop or after it."""
+        files.remove_made_by(self.spark, self.path, self.run_id)
+
     def _finished(self) -> list[Version]:
         versions = []
         for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, _ = path.rpartition("/")[2].split("-")
+            number, kind, *_ = path.rpartition("/")[2].split("-")
             versions.append(Version(int(number), kind == "full", path))
         return sorted(versions)

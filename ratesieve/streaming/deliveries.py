@@ -4,20 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def count_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a batch, with its ``deliveries`` so far and whether it ``is_new``.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each ``message_id`` once, in the batch in which it first arrives.
 
-    Needs the ``update`` output mode. ``dropDuplicates`` would send every copy of a hot message to
-    one task, whereas an aggregate merges the copies before the shuffle. A row is new if all its
-    copies carry one batch time, which Spark records in the checkpoint and reuses in a replay.
+    Only ids are kept as state, however long a message is. The copies of a hot message are first
+    thinned to one per input partition, so that they never all meet in one task.
     """
-    timed = stream.withColumn("batch_time", F.current_timestamp())
-    return timed.groupBy(*stream.columns).agg(
-        F.count("*").alias("deliveries"),
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
-    )
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first arrives."""
-    return count_deliveries(stream).where("is_new").select(*stream.columns)
+    spread = stream.withColumn("_lane", F.spark_partition_id())
+    thinned = spread.dropDuplicates(["message_id", "_lane"]).drop("_lane")
+    return thinned.dropDuplicates(["message_id"])

@@ -21,7 +21,7 @@ from ratesieve.operators.validation import has_null, schema_violation
 from ratesieve.policy import SUNDAY, CleaningPolicy
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY, RATES, SERIES, SERIES_MONTH
 from ratesieve.sources.table import KeyedTable, Table
-from ratesieve.streaming.deliveries import count_deliveries, first_deliveries
+from ratesieve.streaming.deliveries import first_deliveries
 from ratesieve.streaming.job import StreamJob, cached
 
 
@@ -124,29 +124,25 @@ class FeedQuality(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        combine = {"deliveries": F.max, **dict.fromkeys(self._KINDS, F.sum)}
+        combine = dict.fromkeys(("deliveries", *self._KINDS), F.sum)
         self.table = KeyedTable(spark, f"{output}/quality", self._KEY, combine)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        message = F.struct(
+        rows = stream.select(
             "message_id",
+            "source_id",
+            _sent_day().alias("sent_day"),
             F.lit(True).alias("messages"),
             has_null(stream.columns).alias("incomplete"),
             (F.col(DATE) < _sent_day()).alias("backdated"),
             _is_future_dated().alias("future_dated"),
         )
-        # A row is counted under its message, and under no message for the day's running total.
-        twice = F.explode(F.array(message, F.lit(None))).alias("message")
-        return count_deliveries(stream.select("source_id", _sent_day().alias("sent_day"), twice))
+        deliveries = rows.select(*self._KEY, F.lit(True).alias("deliveries"))
+        return first_deliveries(rows).unionByName(deliveries, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        message = F.col("message")
-        day_total = F.when(message.isNull(), F.col("deliveries")).alias("deliveries")
-        additions = [
-            F.when(F.col("is_new") & message[kind], 1).otherwise(0).alias(kind)
-            for kind in self._KINDS
-        ]
-        self.table.upsert(batch.select(*self._KEY, day_total, *additions), batch_id)
+        counts = [F.when(F.col(name), 1).otherwise(0).alias(name) for name in self.table.combine]
+        self.table.upsert(batch.select(*self._KEY, *counts), batch_id)
 
 
 def _sent_day() -> Column:

@@ -9,29 +9,40 @@ from ratesieve.operators.messages import SEND_ORDER, valid_messages
 from ratesieve.operators.outliers import fence_table
 from ratesieve.operators.repair import replace_by_neighbors
 from ratesieve.operators.skew import Lookup
+from ratesieve.plans.restart import claim_output
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, RATES, SERIES, SERIES_YEAR
-from ratesieve.sources.scratch import scratch_scope
+from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import KeyedTable, Table
 from ratesieve.streaming.deliveries import first_deliveries
 from ratesieve.streaming.job import StreamJob
 
 
 class _FencedFeed(StreamJob):
-    """A job whose ``fences`` are stored when it first starts, so that restarts judge alike."""
+    """A job whose ``fences`` are stored when it first starts, so that restarts judge alike.
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame):
-        super().__init__(spark, output)
-        self.history = history
-        self.fences = Table(spark, f"{output}/fences")
+    Its tables are split into ``buckets`` by series, and a batch opens only those of its own series.
+    The number is fixed for the life of the output folder.
+    """
 
-    def _flag(self, messages: DataFrame) -> DataFrame:
-        """The messages with the fences of their series and year, and ``is_outlier``."""
+    def __init__(self, spark: SparkSession, output: str, history: DataFrame, buckets: int = 8):
+        super().__init__(spark, output)
+        claim_output(spark, output, buckets)
+        self.bucket = F.pmod(F.xxhash64(*SERIES), F.lit(buckets))
+        self.fences = Table(spark, f"{output}/fences", self.bucket)
         if not self.fences.exists():
             with scratch_scope():
-                quotes = with_year(normalize_labels(self.history))
+                quotes = with_year(normalize_labels(history))
                 self.fences.replace(fence_table(quotes, SERIES_YEAR, CENTRAL))
-        fences = Lookup(self.fences.read(), SERIES_YEAR, is_stored=True)
-        fenced = fences.join(with_year(messages), "left")
+
+    def _flag(self, batch: DataFrame) -> DataFrame:
+        """Add ``is_outlier`` to a stored batch, and fences wherever a message could break them.
+
+        The batch has left the stateful plan by then, so Spark is free to split a hot series.
+        """
+        messages = with_year(batch)
+        years = Lookup(messages.where(disagree()).select(*SERIES_YEAR).distinct(), SERIES_YEAR)
+        fences = years.join(self.fences.read(self.fences.parts_of(years.table)), "semi")
+        fenced = Lookup(fences, SERIES_YEAR).join(messages, "left")
         is_outlier = F.coalesce(outside(CENTRAL) & disagree(), F.lit(False))
         return fenced.withColumn("is_outlier", is_outlier)
 
@@ -39,17 +50,18 @@ class _FencedFeed(StreamJob):
 class OutlierAlerts(_FencedFeed):
     """Append each message that breaks its fences and disagrees with itself to ``alerts``, once."""
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame):
-        super().__init__(spark, output, history)
+    def __init__(self, spark: SparkSession, output: str, history: DataFrame, buckets: int = 8):
+        super().__init__(spark, output, history, buckets)
         self.table = Table(spark, f"{output}/alerts")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = valid_messages(stream).select("message_id", *QUOTE_KEY, *RATES)
-        alerts = self._flag(first_deliveries(messages.where(disagree()))).where("is_outlier")
-        return alerts.select("message_id", *QUOTE_KEY, CENTRAL, "lower_fence", "upper_fence")
+        return first_deliveries(messages.where(disagree()))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch, batch_id)
+        alerts = self._flag(materialize(batch, self.spark)).where("is_outlier")
+        columns = ("message_id", *QUOTE_KEY, CENTRAL, "lower_fence", "upper_fence")
+        self.table.append(alerts.select(*columns), batch_id)
 
 
 class NeighborRepairs(_FencedFeed):
@@ -60,25 +72,27 @@ class NeighborRepairs(_FencedFeed):
     between such dates.
     """
 
-    def __init__(self, spark: SparkSession, output: str, history: DataFrame):
-        super().__init__(spark, output, history)
+    def __init__(self, spark: SparkSession, output: str, history: DataFrame, buckets: int = 8):
+        super().__init__(spark, output, history, buckets)
         combine = {"latest": F.max, "ever_outlier": F.bool_or}
-        self.days = KeyedTable(spark, f"{output}/days", QUOTE_KEY, combine)
-        self.table = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY)
+        self.days = KeyedTable(spark, f"{output}/days", QUOTE_KEY, combine, part=self.bucket)
+        self.table = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY, part=self.bucket)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return self._flag(valid_messages(stream)).select(
+        return valid_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES)
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        flagged = self._flag(materialize(batch, self.spark)).select(
             *QUOTE_KEY,
             F.struct(*SEND_ORDER, *RATES, "is_outlier").alias("latest"),
             F.col("is_outlier").alias("ever_outlier"),
         )
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.days.upsert(batch, batch_id)
+        arrived = self.days.upsert(flagged, batch_id)
         affected = arrived.where("ever_outlier").select(*SERIES)
         if self.table.exists():
             affected = affected.union(self._series_with_repairs_near(arrived))
-        history = Lookup(affected.distinct(), SERIES).join(self.days.read(), "semi")
+        series = Lookup(affected.distinct(), SERIES)
+        history = series.join(self.days.read(self.days.parts_of(series.table)), "semi")
         self.table.upsert(_repairs(history), batch_id)
 
     def result(self) -> DataFrame:
@@ -88,8 +102,8 @@ class NeighborRepairs(_FencedFeed):
         """The series with a repair whose own day or neighbours the arrived messages may change."""
         spans = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
         apart = (F.col("last") < F.col("previous_date")) | (F.col("first") > F.col("next_date"))
-        standing = self.table.read().where("is_outlier").join(spans, list(SERIES))
-        return standing.where(~apart.eqNullSafe(True)).select(*SERIES)
+        standing = self.table.read(self.table.parts_of(arrived)).where("is_outlier")
+        return standing.join(spans, list(SERIES)).where(~apart.eqNullSafe(True)).select(*SERIES)
 
 
 def _repairs(days: DataFrame) -> DataFrame:

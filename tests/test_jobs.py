@@ -7,13 +7,16 @@ import pytest
 
 from ratesieve.cli import main
 from ratesieve.operators.validation import DataQualityError, require_unique
-from ratesieve.plans import cleaning, extract_run, ingest, maintenance, reports
+from ratesieve.plans import cleaning, extract_run, ingest, maintenance, reports, stored_reports
+from ratesieve.plans.history import RevisionHistory
 from ratesieve.plans.staged_cleaning import run_cleaning
 from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import CENTRAL, QUOTE_KEY, RATES, SERIES_MONTH
+from ratesieve.sources import files
+from ratesieve.sources.inputs import read_input
 from ratesieve.sources.table import KeyedTable, Table
 from tests.builders import frame, message, quote, rate, series, write_inputs
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, physical_plan, rows_of
 
 AS_OF = date(2022, 7, 15)
 POLICY = CleaningPolicy(AS_OF)
@@ -140,6 +143,14 @@ class TestStagedCleaning:
         with pytest.raises(ValueError, match="other settings"):
             run_cleaning(frame(spark, DIRTY), CleaningPolicy(date(2020, 1, 1)), output)
 
+    def test_another_input_cannot_continue_a_run(self, spark, tmp_path_factory, output):
+        first, second = (
+            write_inputs(tmp_path_factory.mktemp("in"), rate_quotes=DIRTY[:size]) for size in (3, 9)
+        )
+        run_cleaning(read_input(spark, first, "rate_quotes"), POLICY, output, stop_after=1)
+        with pytest.raises(ValueError, match="input"):
+            run_cleaning(read_input(spark, second, "rate_quotes"), POLICY, output)
+
 
 class TestExtractRun:
     @pytest.fixture
@@ -154,10 +165,14 @@ class TestExtractRun:
             run.run()
         assert run.staging.exists()
 
+        foreign = Path(run.staging.path, "00000000-full-of-another-run", "note.txt")
+        foreign.parent.mkdir()
+        foreign.write_text("kept")
+
         monkeypatch.setattr(extract_run, "stage_lines", interrupt)
-        assert rows_of(run.run()) == WEEK_REPORT
-        assert not run.staging.exists()
-        assert not run.landing.exists()
+        assert rows_of(new_run().run()) == WEEK_REPORT
+        assert list(Path(run.staging.path).rglob("*")) == [foreign.parent, foreign]
+        assert not list(Path(run.landing.path).iterdir())
         assert stored(run.spark, run.output, "quarantine", "line_text") == [("<html>",)]
         assert exported(run.output, "monthly_report_tsv")[1][-1] == "102.500000"
 
@@ -198,7 +213,9 @@ class TestRepeatedMaintenance:
         assert maintenance.append_missing(table, feed).isEmpty()
         assert rows_of(table.read(), "id", CENTRAL) == [(1, 100), (2, 101), (3, 300)]
 
-    def test_merge(self, spark, table, output):
+    def test_merge(self, spark, output):
+        table = maintenance.daily_table(spark, f"{output}/daily")
+        table.replace(frame(spark, series([100, 101])).select(*QUOTE_KEY, *RATES))
         feed, quarantine = frame(spark, FEED, "quote_feed"), Table(spark, f"{output}/quarantine")
         first = rows_of(maintenance.merge_feed(table, feed, quarantine), CENTRAL, "change_kind")
         assert first == [(101, "unchanged"), (200, "updated"), (400, "inserted")]
@@ -206,6 +223,40 @@ class TestRepeatedMaintenance:
         assert second == [(value, "unchanged") for value, _ in first]
         assert rows_of(quarantine.read(), "message_id", "reason") == [(4, "missing_value")]
 
+    def test_a_small_merge_touches_only_its_years_and_a_failed_one_nothing(self, spark, output):
+        table = maintenance.daily_table(spark, f"{output}/daily")
+        table.replace(frame(spark, series(range(10, 910), "2018-01-01")).select(*QUOTE_KEY, *RATES))
+        feed, quarantine = frame(spark, FEED, "quote_feed"), Table(spark, f"{output}/quarantine")
+        before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
+        assert [Path(path).parent.name for path in table.read([2020]).inputFiles()] == ["part=2020"]
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "touch", lambda _, path: "daily" in path and interrupt())
+            maintenance.merge_feed(table, feed, quarantine)
+        assert rows_of(table.read(), CENTRAL) == [(value,) for value in range(10, 910)]
+
+        assert maintenance.merge_feed(table, feed, quarantine).count() == 900
+        assert all(path.read_bytes() == content for path, content in before.items())
+        written = spark.read.parquet(table.current_versions()[-1].path)
+        assert rows_of(written, CENTRAL) == [(200,), (400,)]
+        assert "SortMergeJoin" not in physical_plan(table.read())
+
+    def test_history(self, spark, output):
+        history = RevisionHistory(spark, output)
+        history.start(frame(spark, series([100])))
+        same_again = message(5, "2022-06-09", "2020-03-02", 100)
+        late = [message(n, "2022-06-05", "2020-03-02", value) for n, value in ((2, 105), (1, 999))]
+        for delivery in ([same_again], late, late):
+            history.merge(frame(spark, delivery, "quote_feed"))
+        fifth, ninth = datetime(2022, 6, 5), datetime(2022, 6, 9)
+        columns = ("version_no", "message_id", "valid_from", "valid_to", CENTRAL)
+        assert sorted(history.versions.read().select(*columns).collect()) == [
+            (1, None, None, fifth, 100),
+            (2, 2, fifth, ninth, 105),
+            (3, 5, ninth, None, 100),
+        ]
+        assert rows_of(history.known_at(fifth), CENTRAL) == [(105,)]
+
     def test_refresh(self, spark, output):
         quotes = frame(spark, [*series([100, 101]), quote(3, "2020-02-03", 50)])
         monthly = KeyedTable(spark, output, SERIES_MONTH)
@@ -236,3 +287,40 @@ class TestCommandLine:
         folders = ["--data", str(scraped.parent), "--output", output]
         main(["extract-run", *folders, "--as-of", "2022-07-15"])
         assert stored(spark, output, "monthly_report") == WEEK_REPORT
+
+    def test_a_query_follows_the_chosen_currency_and_date(self, spark, tmp_path, output):
+        closes = {"2019-12-02": 4, "2020-03-02": 5, "2020-03-20": 9}
+        euros = [quote(0, day, value, "Euros") for day, value in closes.items()]
+        folders = ["--data", write_inputs(tmp_path, rate_quotes=euros), "--output", output]
+        choice = ["--currency", "euro", "--as-of", "2020-03-10"]
+        main(["query", "dollar_yearly_change_report", *folders, *choice])
+        found = stored(spark, output, "result", "currency", "rate_year", "change_rate")
+        assert found == [("EURO", 2019, None), ("EURO", 2020, "25.00%")]
+
+    def test_goes_from_own_files_to_yearly_reports(self, spark, tmp_path, output, monkeypatch):
+        rows = [quote(0, "2019-12-02", 80), *WEEK_WITH_TYPO, quote(0, "2020-03-20", 7)]
+        records = [",".join(map(str, row[2:])).replace("US DOLLAR", "Euros") for row in rows]
+        own, working = tmp_path / "own", str(tmp_path / "working")
+        (own / "source_id=3").mkdir(parents=True)
+        (own / "a.csv").write_text("\r\n".join(["Rate_Date,Currency", '"broken', *records]))
+        (own / "source_id=3" / "b.csv").write_text("2020-03-02,NULL,2020,March,1,2,3")
+        for _ in range(2):
+            main(["load", "--data", str(own), "--output", working, "--source-id", "1"])
+        loaded = stored(spark, working, "rate_quotes", "id", "source_id", CENTRAL)
+        assert (loaded[:2], loaded[6:]) == ([(1, 1, 80), (2, 1, 100)], [(7, 1, 7), (8, 3, 2)])
+        ((path, text),) = stored(spark, working, "quarantine", "path", "line_text")
+        assert (Path(path).name, text) == ("a.csv", '"broken')
+
+        command = ["reports", "--data", working, "--output", output, "--currency", "euro"]
+        main([*command, "--as-of", "2020-03-10"])
+        assert exported(output, "yearly_change_report_tsv")[1:] == [
+            ["1", "EURO", "2019", "80.000000", "NULL", "NULL"],
+            ["1", "EURO", "2020", "102.000000", "0.275", "27.50%"],
+        ]
+        others = ("monthly_report", "inverse_change_report", "yearly_median_report")
+        assert [len(exported(output, f"{name}_tsv")) for name in others] == [3, 3, 3]
+
+        monkeypatch.setattr(stored_reports, "write_repaired_table", interrupt)
+        main([*command, "--as-of", "2020-03-10"])
+        with pytest.raises(ValueError, match="other settings"):
+            main([*command, "--as-of", "2020-03-31"])

@@ -1,13 +1,16 @@
 """Every query against its SQL, on ordinary, awkward and empty tables, and the shape of its plan."""
 
 import re
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter, Window
+from pyspark.sql import functions as F
 
 from ratesieve.queries import catalog, sql_of
+from ratesieve.sources.table import Table
 from tests.comparison import assert_same_table, physical_plan, run_sql
 
 QUERIES = catalog()
@@ -18,6 +21,8 @@ SIZE_DEPENDENT = [
     "trim_until_stable",
     "append_missing_quotes",
     "box_plot_summary",
+    "business_day_rates",
+    "canonicalize_labels",
     "conflicting_duplicates",
     "consensus_deviations",
     "currency_correlation",
@@ -29,6 +34,7 @@ SIZE_DEPENDENT = [
     "dropped_quotes",
     "duplicate_rows",
     "extract_version_diff",
+    "flat_files_to_working_table",
     "iqr_fences",
     "iqr_outliers",
     "load_working_table",
@@ -36,13 +42,16 @@ SIZE_DEPENDENT = [
     "median_agreement",
     "median_growth",
     "neighbor_repair",
+    "outlier_rule_tuning",
     "percentile_cont_vs_disc",
+    "quote_revision_history",
     "rank_median",
     "recent_quotes",
     "refresh_monthly_averages",
     "stream_outlier_alerts",
     "top_percent",
     "update_by_keys",
+    "upsert_feed_quotes",
 ]
 
 # The queries that bring each series or group together once, and do all their work there. Those
@@ -86,16 +95,41 @@ def run_side_by_side(request, spark, data_dir):
         return Run(result.toArrow(), statement and run_sql(statement, data_dir), plan)
 
     items = [item for item in request.session.items if item.cls is request.cls]
-    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    named = [item for item in items if "name" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in named)
     pool = ThreadPoolExecutor(max_workers=6)
     request.addfinalizer(lambda: pool.shutdown(cancel_futures=True))
     return {name: pool.submit(run, name) for name in names}
 
 
+def plan_faults(plan: str) -> list[str]:
+    """The products, Python steps and single-task sorts in a plan."""
+    faults = r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas"
+    return re.findall(rf"{faults}|(?:Window|Sort) .*\n.*Exchange SinglePartition", plan)
+
+
 class TestOrdinaryTables:
     @pytest.fixture(scope="class")
     @staticmethod
-    def runs(request, spark, sample_dir):
+    def written():
+        """The plan of everything that any job writes while the class runs, by the path written."""
+        plans = {}
+
+        def recording(write):
+            def record_and_write(writer, path):
+                plans[path] = physical_plan(writer._df)
+                write(writer, path)
+
+            return record_and_write
+
+        with pytest.MonkeyPatch.context() as patch:
+            for kind in ("parquet", "csv", "text"):
+                patch.setattr(DataFrameWriter, kind, recording(getattr(DataFrameWriter, kind)))
+            yield plans
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def runs(request, spark, sample_dir, written):
         return run_side_by_side(request, spark, sample_dir)
 
     @pytest.mark.parametrize("name", WITH_SQL)
@@ -106,9 +140,17 @@ class TestOrdinaryTables:
 
     @pytest.mark.parametrize("name", QUERIES)
     def test_has_no_product_no_python_and_no_single_task_sort(self, runs, name):
-        plan = runs[name].result().plan
-        assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-        assert not re.search(r"(Window|Sort) .*\n.*Exchange SinglePartition", plan)
+        assert not plan_faults(runs[name].result().plan)
+
+    def test_nor_has_anything_that_a_job_or_a_stream_writes(self, runs, written):
+        wait(runs.values())
+        assert not {path: plan for path, plan in written.items() if plan_faults(plan)}
+
+    def test_an_unpartitioned_window_in_a_stored_job_would_be_noticed(self, spark, written, output):
+        numbered = spark.range(9).withColumn("n", F.row_number().over(Window.orderBy(F.desc("id"))))
+        table = Table(spark, output)
+        assert not plan_faults(physical_plan(table.replace(numbered)))
+        assert plan_faults(written.pop(table.current_versions()[0].path))
 
     @pytest.mark.parametrize("name", SHUFFLES)
     def test_reuses_its_partitioning(self, runs, name):

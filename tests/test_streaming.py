@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from itertools import count
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,13 +11,14 @@ from pyspark.errors import StreamingQueryException
 from ratesieve.queries import ingest
 from ratesieve.queries import streaming as statements
 from ratesieve.schema import CENTRAL
+from ratesieve.session import MAX_BROADCAST_BYTES
 from ratesieve.sources.inputs import read_input
 from ratesieve.streaming import feed
 from ratesieve.streaming.extracts import ExtractImport
 from ratesieve.streaming.inputs import replay_feed, replay_lines, watch_feed
 from ratesieve.streaming.outliers import NeighborRepairs, OutlierAlerts
 from tests.builders import arrow_table, frame, message, series
-from tests.comparison import assert_same_table, rows_of, run_sql
+from tests.comparison import assert_same_table, physical_plan, rows_of, run_sql
 
 JOBS = {
     NeighborRepairs: statements.STREAM_NEIGHBOR_REPAIR_SQL,
@@ -29,6 +31,14 @@ JOBS = {
     feed.FeedQuality: statements.STREAM_FEED_QUALITY_SQL,
 }
 
+# Settings under which nothing is broadcast, and a few thousand rows of one key count as skew.
+SKEW_SENSITIVE = {
+    MAX_BROADCAST_BYTES: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
+
 
 def run_with_a_crash(spark, job_type, data_dir, output):
     """Fail after the second batch is stored but before Spark records that, then start anew."""
@@ -126,3 +136,48 @@ def test_a_repair_follows_nearer_neighbors_and_is_withdrawn_by_a_revision(spark,
     assert repairs_after(message(3, "2022-06-30", "2022-06-30", 104)) == [(2, 102)]
     assert repairs_after(message(4, "2022-06-09", "2022-06-09", 102)) == [(2, 103)]
     assert repairs_after(message(5, "2022-07-01", "2022-06-10", 101), typo) == []
+
+
+def test_a_batch_of_one_series_opens_only_that_series_bucket(spark, deliver, output):
+    history = [row for n in range(20) for row in series([100, 101, 102], "2022-03-01", source=n)]
+    job = NeighborRepairs(spark, output, frame(spark, history))
+    typos = [message(n, "2022-06-10", "2022-06-10", (100, 1000, 101), source=n) for n in range(20)]
+    assert deliver(job, *typos).count() == 20
+
+    later = message(99, "2022-06-11", "2022-06-11", (100, 104, 102), source=7)
+    (own,) = job.days.parts_of(frame(spark, [later], "quote_feed"))
+    stored = Path(output).glob("*/*/part=*/*.parquet")
+    others = [path for path in stored if path.parent.name != f"part={own}"]
+    assert {path.parts[-4] for path in others} == {"fences", "days", "repairs"}
+    for path in others:
+        # Deliberately corrupted for the test, so that reading the file would fail the batch.
+        path.write_text("unreadable")
+    job.result = lambda: job.table.read([own]).where("source_id = 7")
+    assert rows_of(deliver(job, later), "message_id", CENTRAL) == [(7, 552), (99, 552)]
+
+
+def test_a_hot_series_meets_its_fences_where_spark_may_split_it(spark, output):
+    hot = [message(n, "2022-06-10", "2022-06-10", (100, 1000 + n, 101)) for n in range(3000)]
+    session, plans = spark.newSession(), []
+    for name, value in SKEW_SENSITIVE.items():
+        session.conf.set(name, value)
+
+    class Watched(OutlierAlerts):
+        def _flag(self, batch):
+            flagged = super()._flag(batch)
+            flagged.collect()
+            plans.append(physical_plan(flagged))
+            return flagged
+
+    job = Watched(session, output, frame(session, series([100, 101, 102], "2022-03-01")))
+    stream = replay_feed(frame(session, hot, "quote_feed"), f"{output}/arrivals", batches=1)
+    assert job.catch_up(stream).count() == len(hot)
+    assert "skew=true" in plans[0]
+
+
+def test_only_ids_are_kept_as_state(spark, deliver, output):
+    wordy = message(1, "2022-06-08", "2022-06-01", 1, currency="x" * 9999)
+    deliver(feed.CleanFeed(spark, output), wordy)
+    for operator in (0, 1):
+        state = spark.read.format("statestore").load(f"{output}/checkpoint", operatorId=operator)
+        assert set(state.select("key.*").columns) <= {"message_id", "_lane"}
