@@ -33,6 +33,9 @@ _MIN_SUPPORT = 3
 _SPARSITY = 1.0
 _USUAL_BIAS = -2.0
 
+# The hazard of a text without evidence stays below this, and so its score below one half.
+_MAX_LEAK = 0.5
+
 _RESULT = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -61,18 +64,17 @@ def fit_toxicity(
     doc = doc[first]
 
     def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, leak, roots = parameters[0], np.logaddexp(0, parameters[1]), parameters[2:]
+        bias, leak, roots = parameters[0], _MAX_LEAK * sigmoid(parameters[1]), parameters[2:]
         evidence = np.bincount(sentence, (roots**2)[feature], len(doc))
         total = leak + np.bincount(doc, _hazard(evidence, bias), len(texts))
         score = np.maximum(-np.expm1(-total), 1e-300)
-        # One made-up clean document keeps the leak finite when the sample has none.
-        loss = np.where(toxic, -np.log(score), total).sum() + leak
+        loss = np.where(toxic, -np.log(score), total).sum()
         penalty = _SPARSITY * roots @ roots + (bias - _USUAL_BIAS) ** 2
 
         by_total = np.where(toxic, 1 - 1 / score, 1)
         by_evidence = by_total[doc] * sigmoid(bias + evidence)
         by_bias = by_evidence.sum() - by_total[doc].sum() * sigmoid(bias) + 2 * (bias - _USUAL_BIAS)
-        by_leak = (by_total.sum() + 1) * sigmoid(parameters[1])
+        by_leak = by_total.sum() * leak * sigmoid(-parameters[1])
         by_weight = np.bincount(feature, by_evidence[sentence], len(roots)) + _SPARSITY
         return loss + penalty, np.r_[by_bias, by_leak, 2 * roots * by_weight]
 
@@ -80,7 +82,7 @@ def fit_toxicity(
     fitted = minimize(objective, np.r_[_USUAL_BIAS, -4, np.full(len(features), 0.3)], steps=300)
     weights = fitted[2:] ** 2
     used = weights > 1e-3
-    return ToxicityModel(features[used], weights[used], fitted[0], np.logaddexp(0, fitted[1]))
+    return ToxicityModel(features[used], weights[used], fitted[0], _MAX_LEAK * sigmoid(fitted[1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, report_from: float = 0.2) -> DataFrame:
@@ -90,8 +92,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, report_from: float = 0
     in code points, end exclusive. A sentence ends at a line break, or at ``.``, ``!`` or ``?``
     before a space.
 
-    Null and wordless texts get the lowest score. Texts of any length count whole. Each row is
-    scored by its text alone, whatever its id. No rows give no rows.
+    Null and wordless texts get the lowest score, which is below one half. Texts of any length count
+    whole. Each row is scored by its text alone, whatever its id. No rows give no rows.
     """
     score = partial(_score_texts, model=model, report_from=report_from)
     return with_fields(docs, map_texts(score, _RESULT, F.col("text")))
