@@ -1,6 +1,8 @@
 """Python steps over texts, which see whole texts but only a few megabytes of them at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +69,9 @@ def merge_intervals(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int
     starts, reach = starts[order], np.maximum.accumulate(ends[order])
     gaps = starts[1:] > reach[:-1]
     return list(zip(starts[np.r_[True, gaps]].tolist(), reach[np.r_[gaps, True]].tolist()))
+
+
+def match_spans(pattern: re.Pattern, text: str) -> np.ndarray:
+    """The start and end of every match of ``pattern``, as rows."""
+    bounds = chain.from_iterable(map(re.Match.span, pattern.finditer(text)))
+    return np.fromiter(bounds, np.int64).reshape(-1, 2)

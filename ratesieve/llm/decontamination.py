@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratesieve.llm.batches import BARE_WORDS, as_bytes, map_texts, merge_intervals
+from ratesieve.llm.batches import BARE_WORDS, as_bytes, map_texts, match_spans, merge_intervals
 from ratesieve.llm.columns import with_fields
 from ratesieve.sources.scratch import materialize
 
@@ -123,8 +123,8 @@ def _with_more_leaks(text: bytes, leaks: list[dict], firsts: np.ndarray, ends: n
         np.array([*firsts, *(leak["first_word"] for leak in leaks)]),
         np.array([*ends, *(leak["end_word"] for leak in leaks)]),
     )
-    spans = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))]
+    spans = match_spans(_WORD, text.decode(errors="replace"))
     return [
-        {"first_word": first, "end_word": end, "start": spans[first][0], "end": spans[end - 1][1]}
+        {"first_word": first, "end_word": end, "start": spans[first, 0], "end": spans[end - 1, 1]}
         for first, end in merged
     ]

@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.llm.batches import map_texts, merge_intervals
+from ratesieve.llm.batches import map_texts, match_spans, merge_intervals
 from ratesieve.llm.license_templates import CUES, NEGATIONS, TEMPLATES, USAGES, LicenseTemplate
 
 _WORD = re.compile(r"[^\W_]+")
@@ -158,11 +158,8 @@ class _Scanner:
 
     def notices(self, text: str) -> list[tuple]:
         """The best matches that do not overlap, in text order."""
-        tokens = list(_WORD.finditer(text))
-        words = tuple(token[0].lower() for token in tokens)
-        cued = np.searchsorted(
-            [token.end() for token in tokens], [cue.start() + 1 for cue in self._cue.finditer(text)]
-        )
+        spans, words = match_spans(_WORD, text), tuple(_lower_words(text))
+        cued = np.searchsorted(spans[:, 1], match_spans(self._cue, text)[:, 0], "right")
         found = [
             (-match.merit, number, start + match.first, start + match.end, match)
             for reach in self._by_reach
@@ -171,8 +168,8 @@ class _Scanner:
         ]
         notices, taken = [], np.zeros(len(words), bool)
         for _, number, first, end, match in sorted(found):
-            place = tokens[first].start(), tokens[end - 1].end()
-            lead_in = text[tokens[max(first - match.skipped - 2, 0)].start() : place[0]]
+            place = spans[first, 0], spans[end - 1, 1]
+            lead_in = text[spans[max(first - match.skipped - 2, 0), 0] : place[0]]
             if not (taken[first:end].any() or _NEGATED.search(lead_in)):
                 taken[first:end] = True
                 template = self._templates[number]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.llm.batches import chunks, map_texts
+from ratesieve.llm.batches import chunks, map_texts, run_starts
 from ratesieve.llm.chains import Chains
 from ratesieve.llm.columns import with_fields
 from ratesieve.llm.training import labelled_sample, minimize
@@ -36,6 +36,9 @@ _KIND_OF = np.array([_KIND_NUMBERS.get(code, len(_KINDS)) for code in range(256)
 # The L2 penalty on all parameters, in nats.
 _SHRINKAGE = 0.5
 
+# For training, longer runs of lines continue in a new chain, so that all advance side by side.
+_TRAINING_CHAIN_LINES = 256
+
 _RESULT = "score double, line_scores array<float>"
 
 
@@ -58,7 +61,9 @@ def fit_line_quality(
     texts, good = labelled_sample(docs, labels, max_docs, max_bytes)
     parts = [_describe_lines(texts[rows]) for rows in chunks(pa.array(texts, pa.large_binary()))]
     features, _, n_lines = map(np.concatenate, zip(_describe_lines([]), *parts))
-    chains = Chains(np.bincount(np.arange(len(texts)) // 2, n_lines))
+    pair = np.repeat(np.arange(len(texts)) // 2, n_lines)
+    starts = run_starts(pair, np.arange(len(pair)) // _TRAINING_CHAIN_LINES)
+    chains = Chains(np.diff(starts, append=len(pair)))
     truth = np.repeat(good, n_lines).astype(float)
     switches = np.count_nonzero(np.diff(truth)[chains.is_followed[:-1]])
 

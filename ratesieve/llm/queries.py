@@ -2,10 +2,11 @@
 
 Each applies an operator, with the settings used in production, to the whole ``documents`` table and
 reduces its texts and spans to counts and digests, which are cheap to store and to compare between
-runs.
+runs. Where SQL can state a result, ``NAME_SQL`` beside the query does so in DuckDB's dialect.
 """
 
 from itertools import cycle
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,44 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+_BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+BENCHMARK_LEAKS_SQL = f"""
+WITH docs AS (
+    SELECT doc_id, row_number() OVER () AS doc,
+        translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS folded,
+        regexp_extract_all(folded, '{_BARE_WORD}') AS words,
+        regexp_extract_all(folded, '(?s).*?{_BARE_WORD}') AS pieces
+    FROM documents),
+items AS (
+    SELECT item_id::VARCHAR AS item, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{_BARE_WORD}') AS words,
+        least(len(words), 10) AS width
+    FROM benchmark WHERE len(words) > 0),
+hits AS (
+    SELECT doc, item, unnest(range(d, d + width)) AS position
+    FROM (
+        SELECT doc, d, width, words[d:d + width - 1] AS phrase
+        FROM docs, (SELECT DISTINCT width FROM items), range(1, len(words) - width + 2) starts(d))
+    JOIN (
+        SELECT item, words[i:i + width - 1] AS phrase
+        FROM items, range(1, len(words) - width + 2) starts(i)) USING (phrase)),
+found AS (
+    SELECT doc, list_sort(list_distinct(list(item))) AS ids,
+        list_sort(list_distinct(list(position))) AS hit
+    FROM docs LEFT JOIN hits USING (doc) GROUP BY doc),
+runs AS (
+    SELECT *, list_zip([p FOR p IN hit IF p - 1 NOT IN hit], [p FOR p IN hit IF p + 1 NOT IN hit])
+        AS runs
+    FROM docs JOIN found USING (doc))
+SELECT doc_id, len(words) AS n_words, len(hit) AS n_hit, len(ids) AS n_items,
+    sha256(array_to_string(ids, ',')) AS items_sha256, n_hit > 0 AS contaminated,
+    array_to_string([
+        (length(array_to_string(pieces[:run[1]], '')) - length(words[run[1]]))
+        || ':' || length(array_to_string(pieces[:run[2]], '')) FOR run IN runs], ',') AS spans
+FROM runs
+"""
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of earlier ones, and a digest of the rest."""
     cut = remove_repeated_passages(read_table(spark, data_dir), PASSAGE_WINDOW)
@@ -144,6 +183,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = r"""
+WITH docs AS (
+    SELECT doc_id, row_number() OVER () AS doc,
+        regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents),
+repeats AS (
+    SELECT doc, start FROM docs, range(1, len(words) - 11) starts(start)
+    QUALIFY doc_id > min(doc_id) OVER (PARTITION BY words[start:start + 12])),
+cut AS (SELECT DISTINCT doc, unnest(range(start, start + 13)) AS position FROM repeats),
+kept AS (
+    SELECT doc, count(*) AS n_kept, string_agg(word, ' ' ORDER BY position) AS kept_text
+    FROM (SELECT doc, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM docs)
+    ANTI JOIN cut USING (doc, position) GROUP BY doc)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM docs LEFT JOIN kept USING (doc)
+"""
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document passes the base rules and the cutoffs certified for its language."""
     docs = read_table(spark, data_dir).select("doc_id", "lang", "text")

@@ -32,20 +32,24 @@ _PLACED = "group bigint, bytes bigint, block bigint, part int"
 
 
 def assign_shards(
-    docs: DataFrame, shards: int, group: str = "text", seed: int = 0, block_groups: int = 20_000
+    docs: DataFrame,
+    shards: int,
+    group: str | None = None,
+    seed: int = 0,
+    block_groups: int = 20_000,
 ) -> DataFrame:
-    """Put rows that are equal in the column ``group`` into the same of ``shards`` balanced shards.
+    """Deal rows into balanced ``shards``, keeping together equal texts or equal ``group`` values.
 
     Adds ``size`` (the text's UTF-8 bytes plus a separator), ``shard`` and ``slot``, which numbers a
     shard's rows from 0 without gaps, in an order shuffled by ``seed``. A task differences about
     ``block_groups`` groups at once, or the square root of their number if that is more.
 
-    A null text has size 1, and null is a group of its own. A group is never split: one that exceeds
-    a fair share overfills its shard, and the rest are balanced. Ties go by hash, not by
-    partitioning. Rows equal in group and id (null or not) get consecutive slots. No rows give no
-    rows.
+    A null text counts as empty, and a null ``group`` value as any other. A group is never split:
+    one that exceeds a fair share overfills its shard, and the rest are balanced. Ties go by hash,
+    not by partitioning. Rows equal in group and id (null or not) get consecutive slots. No rows
+    give no rows.
     """
-    identity = F.struct(F.xxhash64(group).alias("group"), "doc_id")
+    identity = F.struct(F.xxhash64(group or whole_text()).alias("group"), "doc_id")
     size = F.octet_length(whole_text()).cast("bigint") + 1
     entries = materialize(
         docs.groupBy(identity.alias("key"))

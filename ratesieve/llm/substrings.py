@@ -109,7 +109,10 @@ def _pack_windows(batches, window: int, buckets: int) -> Iterator[pa.RecordBatch
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in batches:
         for rows in chunks(batch["text"], _PACK_BYTES):
-            hashes, routes, places = _windows(batch[rows], window)
+            # Rows with the same id and text share one answer, so one of them speaks for all.
+            names = np.array([batch["doc_id"][rows], batch["variant"][rows]])
+            _, distinct = np.unique(names, axis=1, return_index=True)
+            hashes, routes, places = _windows(batch[rows].take(distinct), window)
             # A passage that very many documents share reaches its bucket only once per chunk.
             known = _has_earlier(hashes, places[0], routes)
             hashes[known] = _KNOWN_REPEAT

@@ -8,6 +8,7 @@ from hashlib import sha256
 from itertools import cycle
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -122,6 +123,21 @@ def test_repeated_passages(result_of, texts):
     ]
 
 
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (queries.benchmark_leaks, queries.BENCHMARK_LEAKS_SQL),
+        (queries.repeated_passages, queries.REPEATED_PASSAGES_SQL),
+    ],
+    ids=["benchmark_leaks", "repeated_passages"],
+)
+def test_gives_the_rows_of_its_sql(result_of, sample_dir, query, statement):
+    with duckdb.connect() as connection:
+        for name in ("documents", "benchmark"):
+            connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
+        assert result_of(query) == in_order(connection.sql(statement).fetchall())
+
+
 def test_quality_verdicts(result_of, tables, texts):
     found = result_of(queries.quality_verdicts)
     assert [row[:7] for row in found] == [(n, *brute_force.base_counts(text)) for n, text in texts]

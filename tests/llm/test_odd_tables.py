@@ -110,5 +110,8 @@ def test_no_rows_give_no_rows_with_the_same_columns(outcomes, name):
     assert (empty.num_rows, empty.column_names) == (0, odd.column_names)
 
 
-def test_the_pipeline_runs_on_no_rows(spark, tmp_path):
-    assert listed(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+def test_the_pipeline_runs_on_no_rows_and_repeats_no_stage(spark, tmp_path, output, monkeypatch):
+    folder = write_corpus(tmp_path)
+    assert listed(corpus_pipeline.run(spark, folder, output)) == []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
+    assert listed(corpus_pipeline.run(spark, folder, output)) == []

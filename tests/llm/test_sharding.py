@@ -43,7 +43,7 @@ def checked_loads(sharded, rows):
     found = listed(sharded, "doc_id", "text", "size", "shard", "slot")
     assert in_order(row[:2] for row in found) == in_order(rows)
     assert all(size == len((text or "").encode()) + 1 for _, text, size, *_ in found)
-    assert len({(row[1], row[3]) for row in found}) == len({row[1] for row in rows})
+    assert len({(row[1] or "", row[3]) for row in found}) == len({row[1] or "" for row in rows})
     loads = Counter()
     for shard in {row[3] for row in found}:
         own = [row for row in found if row[3] == shard]
