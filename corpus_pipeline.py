@@ -5,15 +5,21 @@ Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the d
 repeated rows and empty tables are treated as each operator's docstring says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.llm import queries
 from ratesieve.llm.decontamination import drop_contaminated
 from ratesieve.llm.mixing import mix_sources
-from ratesieve.llm.sharding import assign_shards
+from ratesieve.llm.sharding import assign_shards, write_shards
 from ratesieve.llm.simhash import drop_near_duplicates
 from ratesieve.llm.toxicity import drop_toxic
-from ratesieve.sources.scratch import materialize
+from ratesieve.plans.restart import claim_output, origin
+from ratesieve.session import build_session
+from ratesieve.sources.scratch import job_folder, scratch_scope
+from ratesieve.sources.table import Table
+from ratesieve.sources.versions import VersionedFolder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,9 +57,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each outcome as Parquet for the next."""
-    docs = queries.read_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, and return the last one's rows.
+
+    Each stage's outcome is stored as a Parquet table under its name, in ``output`` or else in a new
+    shared folder, and reread by the next. After a stop, the same call skips the finished stages.
+    """
+    folder, docs = job_folder(spark, "corpus", output), queries.read_table(spark, sf_dir)
+    claim_output(spark, folder, origin(docs))
+    for name, stage in STAGES:
+        table = Table(spark, f"{folder}/{name}")
+        if not table.exists():
+            with scratch_scope():
+                table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and write a folder of files for each shard."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="folder of documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the stages and the shards")
+    args, spark = parser.parse_args(), build_session()
+    sharded = run(spark, args.data, args.output)
+    with VersionedFolder(spark, f"{args.output}/shards").new_version() as path:
+        write_shards(sharded, path)
+    print(path)
+
+
+if __name__ == "__main__":
+    main()
