@@ -13,12 +13,10 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.functions.ranks import median
 from ratesieve.models.levels import with_changes, with_tamed
 from ratesieve.operators.components import connected_components
 from ratesieve.operators.correlation import pearson
 from ratesieve.operators.duplicates import keep_first
-from ratesieve.operators.groups import summarize
 from ratesieve.operators.skew import Lookup
 from ratesieve.schema import SERIES
 from ratesieve.sources.scratch import materialize
@@ -85,15 +83,11 @@ def _own_moves(levels: DataFrame) -> DataFrame:
     move is measured in the series' own spread. A level that was merely held says nothing, and a
     series sorts before those with fewer moves.
     """
-    change = F.nullif("change", F.lit(0.0)).alias("change")
-    changes = materialize(with_changes(levels).select(*SERIES, "month", change))
-    home = summarize(changes.select("month", "change"), ["month"], {"home": median("change")})
-    excess = Lookup(home, ["month"]).join(changes)
-    excess = excess.withColumn("change", F.col("change") - F.col("home"))
+    changes = with_changes(levels).withColumn("change", F.nullif("change", F.lit(0.0)))
     history = Window.partitionBy(*SERIES)
     centred = F.col("tamed") - F.avg("tamed").over(history)
     score = F.try_divide(centred, F.stddev_pop("tamed").over(history))
-    scores = materialize(with_tamed(excess).select(*SERIES, "month", score.alias("score")))
+    scores = materialize(with_tamed(changes).select(*SERIES, "month", score.alias("score")))
 
     market = scores.groupBy("month").agg(F.avg("score").alias("market"))
     exposure = F.try_divide(

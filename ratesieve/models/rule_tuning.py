@@ -1,4 +1,4 @@
-"""Scoring settings of the outlier rule against reviewers' verdicts."""
+"""Scoring settings of the outlier rule against the verdicts on reviewed quotes."""
 
 from collections.abc import Sequence
 from decimal import Decimal

@@ -190,17 +190,18 @@ class TestRegimes:
         assert rows_of(spans) == rows_of(run_sql(statement, awkward_dir))
 
 
-def test_comovement_finds_any_number_of_blocs_however_volatile(spark):
+@pytest.mark.parametrize("members", [["ab"] * 80, ["abc", "ab"]], ids=["many", "two unequal"])
+def test_comovement_finds_any_number_of_blocs_however_volatile(spark, members):
     rng, rows = random.Random(10), []
-    for bloc in range(80):
+    for bloc, letters in enumerate(members):
         volatility = 0.2 if bloc < 2 else 0.015
         shared = [rng.gauss(0, volatility) for _ in range(72)]
-        for label in (f"{bloc:02}a", f"{bloc:02}b"):
+        for label in (f"{bloc:02}{letter}" for letter in letters):
             logs = accumulate(change + rng.gauss(0, volatility / 4) for change in shared)
             rows += [(1, label, n, rate(1e4 * math.exp(x))) for n, x in enumerate(logs)]
     found = rows_of(comovement_groups(frame(spark, rows, LEVELS)), "currency", "group_name")
     assert [name and name[:2] for _, name in found] == [currency[:2] for currency, _ in found]
-    assert len({name for _, name in found}) == 80
+    assert len({name for _, name in found}) == len(members)
 
 
 def test_comovement_recovers_planted_blocs_and_a_mislabelled_series(spark):
