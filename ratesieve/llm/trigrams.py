@@ -131,7 +131,7 @@ def _analyse_part(code, argument) -> tuple[set[str] | None, Query]:
             least, most, body = argument
             if (least, most) == (0, 1):
                 return _analyse_part(codes.BRANCH, (None, [body, []]))
-            # Three rounds show every trigram that further mandatory ones could.
+            # Three repetitions show every trigram that further mandatory ones could.
             spellings, query = _analyse(list(body) * min(least, 3))
             return (spellings, query) if least == most <= 3 else (None, _demands(spellings, query))
     return None, ANY_TEXT
