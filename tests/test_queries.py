@@ -148,9 +148,9 @@ class TestOrdinaryTables:
 
     def test_an_unpartitioned_window_in_a_stored_job_would_be_noticed(self, spark, written, output):
         numbered = spark.range(9).withColumn("n", F.row_number().over(Window.orderBy(F.desc("id"))))
-        table = Table(spark, output)
-        assert not plan_faults(physical_plan(table.replace(numbered)))
-        assert plan_faults(written.pop(table.current_versions()[0].path))
+        assert not plan_faults(physical_plan(Table(spark, output).replace(numbered)))
+        (path,) = [path for path in list(written) if path.startswith(output)]
+        assert plan_faults(written.pop(path))
 
     @pytest.mark.parametrize("name", SHUFFLES)
     def test_reuses_its_partitioning(self, runs, name):
