@@ -7,7 +7,8 @@ never grows, and the number of steps is polylogarithmic in the size of a compone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.sources.scratch import materialize
+from ratesieve.operators.skew import Lookup
+from ratesieve.sources.scratch import iterate, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,27 +19,25 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges
+    return iterate(edges, lambda now: None if _are_stars(now) else _small_star(_large_star(now)))
 
 
-def _least_neighbors(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("root").alias("least"))
+def _least_neighbors(edges: DataFrame, name: str) -> Lookup:
+    """Each node's ``least`` lower neighbour. Being stored, it lets a join split a hub's edges."""
+    return Lookup(edges.groupBy("node").agg(F.min("root")).toDF(name, "least"), [name])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lower end of each edge on to that end's own least neighbour."""
-    onward = _least_neighbors(edges).withColumnRenamed("node", "root")
-    moved = edges.join(onward, "root", "left")
+    moved = _least_neighbors(edges, "root").join(edges, "left")
     return moved.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node, and all its lower neighbours, to the least of them."""
-    least = _least_neighbors(edges)
-    siblings = edges.join(least, "node").where(F.col("root") != F.col("least"))
-    return siblings.select("root", "least").union(least).toDF("node", "root").distinct()
+    least = _least_neighbors(edges, "node")
+    siblings = least.join(edges).where(F.col("root") != F.col("least"))
+    return siblings.select("root", "least").union(least.table).toDF("node", "root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from ratesieve.functions.ranks import quartiles
 from ratesieve.functions.rates import fences, outside
 from ratesieve.operators.selection import select_quantiles
 from ratesieve.operators.skew import Lookup, by_group_size
-from ratesieve.sources.scratch import materialize
+from ratesieve.sources.scratch import iterate, materialize
 
 
 def trim_until_stable(
@@ -69,16 +69,20 @@ def _trim_tallies(rows: DataFrame, by: Sequence[str], measure: str, max_passes:
     tallies = materialize(rows.groupBy(*by, measure).count().withColumn("removed_in", F.lit(0)))
     wanted = dict(zip(("q1", "q3"), quartiles(measure)))
     new_fences = dict(zip(("lower_fence", "upper_fence"), fences(F.col("q1"), F.col("q3"))))
+    passes = iter(range(1, max_passes + 1))
 
-    for pass_no in range(1, max_passes + 1):
+    def trim_once(tallies: DataFrame) -> DataFrame | None:
+        if not (pass_no := next(passes, None)):
+            return None
         current = select_quantiles(tallies.where(is_kept), by, wanted, weight="count")
         fenced = Lookup(current.withColumns(new_fences), by).join(tallies)
         goes = is_kept & outside(measure)
         if fenced.where(goes).isEmpty():
-            break
+            return None
         removed_in = F.when(goes, pass_no).otherwise(F.col("removed_in"))
-        tallies = materialize(fenced.withColumn("removed_in", removed_in).select(*tallies.columns))
+        return fenced.withColumn("removed_in", removed_in).select(*tallies.columns)
 
+    tallies = iterate(tallies, trim_once)
     value, kept = F.when(is_kept, F.col(measure)), F.sum(F.when(is_kept, F.col("count")))
     return tallies.groupBy(*by).agg(
         F.sum("count").alias("observations"),

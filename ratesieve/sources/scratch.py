@@ -1,7 +1,7 @@
 """Intermediate results, kept in the shared folder so that they survive the loss of executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -43,18 +43,27 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     Another session may be its ``reader``, to escape the settings of a stream's own.
     """
     spark = reader or rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark), "scratch")
-    try:
+    with _scratch_folder(spark) as folder:
         rows.write.parquet(folder.path)
-    finally:
-        scope = _scope.get()
-        if scope is None:
-            folder.remove_at_exit()
-        else:
-            scope.append(folder)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def iterate(rows: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Replace ``rows`` by what ``step`` makes of them, until it gives ``None``.
+
+    Each pass is stored, and then removes its own scratch data and the rows of the pass before.
+    """
+    spark, superseded = rows.sparkSession, None
+    while True:
+        with _scratch_folder(spark) as folder, scratch_scope():
+            if (following := step(rows)) is None:
+                return rows
+            following.write.parquet(folder.path)
+        if superseded:
+            superseded.remove()
+        rows, superseded = spark.read.schema(following.schema).parquet(folder.path), folder
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove all that is materialized inside a block, or a decorated function, when it ends.
@@ -69,3 +78,17 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in folders:
             folder.remove()
+
+
+@contextmanager
+def _scratch_folder(spark: SparkSession) -> Iterator[OwnFolder]:
+    """A new folder, then left to the enclosing scope or the application to remove."""
+    folder = OwnFolder(spark, shared_folder(spark), "scratch")
+    try:
+        yield folder
+    finally:
+        scope = _scope.get()
+        if scope is None:
+            folder.remove_at_exit()
+        else:
+            scope.append(folder)

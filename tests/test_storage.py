@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.sources.flat_files import read_flat_files
 from ratesieve.sources.lines import LandedLines
-from ratesieve.sources.scratch import job_folder, materialize, scratch_scope, shared_folder
+from ratesieve.sources.scratch import iterate, job_folder, materialize, scratch_scope, shared_folder
 from ratesieve.sources.table import KeyedTable, Table
 from ratesieve.sources.tsv import TsvExport
 from tests.builders import frame, quote
@@ -138,3 +138,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_loop_keeps_only_its_last_pass(spark):
+    def shrink(rows):
+        return materialize(rows).where("id % 2 = 0").select(F.col("id") / 2).toDF("id")
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    last = iterate(spark.range(8), lambda rows: shrink(rows) if rows.count() > 1 else None)
+    assert rows_of(last) == [(0,)]
+    assert len(set(shared.iterdir()) - before) == 1
