@@ -17,6 +17,7 @@ from xxhash import xxh64_intdigest
 from ratesieve.llm.batches import map_texts
 from ratesieve.llm.columns import join_back, spare_name, text_hash
 from ratesieve.operators.components import connected_components
+from ratesieve.operators.skew import Lookup
 from ratesieve.sources.scratch import materialize
 
 BITS = 64
@@ -54,11 +55,13 @@ def simhash_components(
         {"root": F.coalesce("root", "fingerprint"), "rank": rank}
     )
     groups = rooted.groupBy("root").agg(F.min("rank").alias("leader"), F.count("*").alias("rows"))
-    return rooted.join(groups, "root").select(
+    shared = Lookup(groups.where(F.col("rows") > 1), ["root"])
+    leader = F.coalesce("leader", "rank")
+    return shared.join(rooted, "left").select(
         *prints.columns,
-        F.col("leader.doc_id").alias("component_id"),
-        F.col("rows").alias("component_size"),
-        (F.col("rank") == F.col("leader")).alias("is_leader"),
+        leader.doc_id.alias("component_id"),
+        F.coalesce("rows", F.lit(1)).alias("component_size"),
+        (F.col("rank") == leader).alias("is_leader"),
     )
 
 
@@ -132,7 +135,7 @@ def _shared_buckets(entries: DataFrame, masks: list[int], radius: int) -> DataFr
     if len({mask for family in finer for mask in family}) < sum(map(len, finer)):
         placed = placed.distinct()
     sizes = placed.groupBy("mask", "key").count().where(F.col("count") > 1)
-    return placed.join(sizes, ["mask", "key"])
+    return Lookup(sizes, ["mask", "key"]).join(placed)
 
 
 def _signed(bits: int) -> int:
