@@ -67,7 +67,9 @@ def assign_shards(
         F.struct("group", "doc_id").alias(key), F.struct("shard", "before", "weight").alias(place)
     )
     found = {"size": size, "shard": F.col(place).shard, "slot": F.col(place).before}
-    sharded = docs.withColumn(key, identity).join(places, key, "left").withColumns(found)
+    # A cast inside the join would hide from Spark that its outcome is partitioned by the key.
+    keyed = docs.withColumn(key, identity.cast(places.schema[key].dataType))
+    sharded = keyed.join(places, key, "left").withColumns(found)
     return _spread_copies(sharded, key, F.col(place).weight, most_copies or 0).drop(key, place)
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ratesieve.llm.sharding import assign_shards, largest_differencing, write_shards
+from tests.comparison import physical_plan
 from tests.llm.corpus import DOCS, documents, in_order, listed, odd_rows
 
 
@@ -69,6 +70,11 @@ def test_odd_rows_get_slots_of_their_own_and_an_oversized_group_a_shard(cramped_
     assert loads[1] - loads[0] <= 2
 
 
+def test_the_texts_are_shuffled_only_once_even_if_rows_are_repeated(cramped_spark):
+    sharded = assign_shards(documents(cramped_spark, [(1, "a"), (1, "a"), (2, "b")]), 2)
+    assert "Exchange" not in physical_plan(sharded).partition("SortMergeJoin")[0]
+
+
 def test_written_shards_hold_their_rows_in_slot_order(spark, output):
     docs = documents(spark, [(n, "ab", f"site{n % 4}") for n in range(40)], f"{DOCS}, site string")
     write_shards(assign_shards(docs, 2, group="site"), output)
