@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratesieve.llm.columns import join_back, text_hash, uniform, whole_text, words
+from ratesieve.llm.columns import text_hash, uniform, whole_text, words
+from ratesieve.llm.copies import hand_out
 from ratesieve.llm.flow import FlowNetwork
 from ratesieve.llm.running_totals import with_weight_before
 from ratesieve.operators.skew import Lookup
@@ -52,7 +53,7 @@ def plan_mix(
 
     A null source is a source. One without a weight is not taken, nor is a null or wordless text.
     Texts of any length count whole. Rows equal in id (null or not), source and text are drawn
-    together, as one document of their joint size. No rows give no rows.
+    one after the other, and which of them comes first is left open. No rows give no rows.
     """
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_hash": text_hash()}
     size = F.size(words(whole_text())).cast("bigint").alias("size")
@@ -64,8 +65,16 @@ def plan_mix(
     cells = patterned.groupBy("pattern", "source").agg(F.sum("weight").alias("words")).collect()
     plan = _plan_cells(cells, fresh_words, weights, budget, max_repeats)
     lookup = Lookup(small_table(docs.sparkSession, plan, _PLAN), ["pattern", "source"], True)
-    drawn = _draw(lookup.join(patterned), seed, entries.count())
-    return join_back(docs, drawn.select(*keys, "size", "source_size", "target", "repeats"), keys)
+    n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
+    shown = ("size", "source_size", "target")
+    drawn = _draw(lookup.join(patterned), seed, n_entries)
+
+    def decide(entry: Column, turn: Column) -> dict[str, Column]:
+        repeats = entry.passes + (turn < entry.once_more).cast("int")
+        return {name: entry[name] for name in shown} | {"repeats": repeats}
+
+    decisions = drawn.select(*keys, *shown, "passes", "once_more", "rows")
+    return hand_out(docs, decisions, keys, most_copies or 0, decide)
 
 
 def mix_sources(
@@ -73,11 +82,10 @@ def mix_sources(
 ) -> DataFrame:
     """Each row of ``docs``, unchanged, as often as :func:`plan_mix` takes it."""
     inputs = ("doc_id", "source", "text")
-    rest = [f"`{name.replace('`', '``')}`" for name in docs.columns if name not in inputs]
-    wrapped = docs.select(*inputs, F.struct(*rest).alias("rest"))
-    planned = plan_mix(wrapped, weights, budget, max_repeats, seed)
+    names = [name if name in inputs else f"other_{at}" for at, name in enumerate(docs.columns)]
+    planned = plan_mix(docs.toDF(*names), weights, budget, max_repeats, seed)
     repeated = planned.withColumn("copy", F.explode(F.array_repeat(F.lit(0), "repeats")))
-    return repeated.select(*inputs, "rest.*").to(docs.schema)
+    return repeated.select(*names).toDF(*docs.columns)
 
 
 def source_targets(
@@ -166,7 +174,7 @@ def _plan_cells(
 
 
 def _draw(entries: DataFrame, seed: int, n_entries: int) -> DataFrame:
-    """Add ``repeats``: the whole passes, and one more while the source's remainder lasts.
+    """Add how many of an entry's rows the source's remainder has room to take ``once_more``.
 
     The order is that of Pareto sampling (Rosén, 1997), which honours each row's chance. A row
     without a chance weighs nothing in it.
@@ -179,9 +187,13 @@ def _draw(entries: DataFrame, seed: int, n_entries: int) -> DataFrame:
     }
     ties = ["doc_id", "text_hash"]
     ordered = with_weight_before(entries.withColumns(draws), "source", ties, n_entries)
-    fits = has_chance & (2 * F.col("before") + F.col("weight") <= 2 * F.col("remainder"))
-    repeats = F.when(F.col("size") > 0, F.col("passes") + fits.cast("int")).otherwise(0)
-    return ordered.withColumn("repeats", repeats)
+    room = F.floor(F.try_divide(F.col("remainder") - F.col("before"), "size") + 0.5)
+    return ordered.withColumns(
+        {
+            "passes": F.when(F.col("size") > 0, F.col("passes")).otherwise(0),
+            "once_more": F.coalesce(F.when(has_chance, room), F.lit(0)),
+        }
+    )
 
 
 def _logit(chance: Column) -> Column:

@@ -11,14 +11,13 @@ import math
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.llm.columns import spare_name, uniform, whole_text
+from ratesieve.llm.columns import uniform, whole_text
+from ratesieve.llm.copies import hand_out
 from ratesieve.llm.running_totals import with_weight_before
-from ratesieve.operators.numbering import number_large_groups
 from ratesieve.operators.skew import Lookup
-from ratesieve.session import max_group_rows
 from ratesieve.sources.inputs import small_table
 from ratesieve.sources.scratch import materialize
 
@@ -49,28 +48,21 @@ def assign_shards(
     not by partitioning. Rows equal in group and id (null or not) get consecutive slots. No rows
     give no rows.
     """
-    identity = F.struct(F.xxhash64(group or whole_text()).alias("group"), "doc_id")
+    keys = {"group": F.xxhash64(group or whole_text()), "doc_id": F.col("doc_id")}
     size = F.octet_length(whole_text()).cast("bigint") + 1
-    entries = materialize(
-        docs.groupBy(identity.alias("key"))
-        .agg(F.sum(size).alias("bytes"), F.count("*").alias("weight"))
-        .select("key.*", "bytes", "weight")
-    )
-    n_entries, most_copies = entries.agg(F.count("*"), F.max("weight")).first()
+    alike = docs.groupBy(*[value.alias(name) for name, value in keys.items()])
+    entries = materialize(alike.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")))
+    n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
     groups = materialize(entries.groupBy("group").agg(F.sum("bytes").alias("bytes")))
     placed = materialize(entries.join(balance_groups(groups, shards, block_groups), "group"))
-    shuffled = placed.withColumn("draw", uniform(seed, "group", "doc_id"))
-    slots = with_weight_before(shuffled, "shard", ["group", "doc_id"], n_entries)
+    shuffled = placed.withColumns({"draw": uniform(seed, *keys), "weight": F.col("rows")})
+    slots = with_weight_before(shuffled, "shard", list(keys), n_entries)
 
-    key, place = spare_name(docs, "key"), spare_name(docs, "place")
-    places = slots.select(
-        F.struct("group", "doc_id").alias(key), F.struct("shard", "before", "weight").alias(place)
-    )
-    found = {"size": size, "shard": F.col(place).shard, "slot": F.col(place).before}
-    # A cast inside the join would hide from Spark that its outcome is partitioned by the key.
-    keyed = docs.withColumn(key, identity.cast(places.schema[key].dataType))
-    sharded = keyed.join(places, key, "left").withColumns(found)
-    return _spread_copies(sharded, key, F.col(place).weight, most_copies or 0).drop(key, place)
+    def place(entry: Column, turn: Column) -> dict[str, Column]:
+        return {"size": size, "shard": entry.shard, "slot": entry.before + turn}
+
+    places = slots.select(*keys, "shard", "before", "rows")
+    return hand_out(docs, places, keys, most_copies or 0, place)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -169,23 +161,3 @@ def _loads(placed: DataFrame, shards: int) -> dict[int, list[int]]:
     for block, part, size in sorted(placed.groupBy("block", "part").sum("bytes").collect()):
         loads.setdefault(block, [0] * shards)[part] = size
     return loads
-
-
-def _spread_copies(sharded: DataFrame, key: str, copies: Column, most_copies: int) -> DataFrame:
-    """Give the rows that share a first slot the slots after it, which were kept free for them."""
-
-    def in_turn(rows: DataFrame, *same: str) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy(*same).orderBy(*same))
-        return rows.withColumn("slot", F.col("slot") + turn - 1)
-
-    limit = max_group_rows(sharded.sparkSession)
-    if most_copies <= limit:
-        # The join has brought the rows of a key together, so this takes no further shuffle.
-        return sharded if most_copies <= 1 else in_turn(sharded, key)
-    spread = in_turn(sharded.where(copies <= limit), "shard", "slot")
-    crowds = sharded.where(copies > limit)
-    arrival = F.monotonically_increasing_id().alias("arrival")
-    crowds = materialize(crowds.select("shard", "slot", arrival, F.struct("*").alias("row")))
-    numbered = number_large_groups(crowds, ["shard", "slot"], ["arrival"], "turn")
-    row = F.col("row").withField("slot", F.col("slot") + F.col("turn") - 1)
-    return spread.union(numbered.select(row.alias("row")).select("row.*"))

@@ -64,7 +64,7 @@ def test_every_source_comes_within_half_a_document_of_its_target(spark, rows, ma
     for source, target in targets.items():
         own = [row for row in found if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
-        assert abs(sum(row.size * row.repeats for row in own) - target) <= 50
+        assert abs(sum(row.size * row.repeats for row in own) - target) <= 20.5
 
 
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, cramped_spark, rows):
@@ -76,6 +76,12 @@ def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, cramped_s
     assert first == mixed(cramped_spark, rows[::-1], seed=1) != mixed(spark, rows, seed=2)
 
 
+def test_a_row_that_is_repeated_very_often_is_taken_only_as_far_as_needed(cramped_spark):
+    docs = documents(cramped_spark, [(None, "a b", "hot")] * 100 + [(1, "c d", "hot")] * 2, SOURCED)
+    mixed = Counter(listed(mix_sources(docs, {"hot": 1}, budget=0.5), "text"))
+    assert mixed == {("a b",): 47, ("c d",): 4}
+
+
 def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     shared, own = ([f"{kind} {n}" for n in range(20)] for kind in ("shared", "own"))
     held = [*product(shared, ["narrow", "wide"]), *product(own, ["wide"])]
