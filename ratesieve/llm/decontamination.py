@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.llm.batches import BARE_WORDS, as_bytes, map_texts, match_spans, merge_intervals
 from ratesieve.llm.columns import with_fields
-from ratesieve.sources.scratch import materialize
+from ratesieve.sources.scratch import iterate
 
 # A bare word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -54,19 +54,18 @@ def find_leaks(
     size = (F.octet_length("text") + 2) * window + F.octet_length(F.concat_ws("", "item_id"))
     parts = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / max_automaton_bytes)
 
-    found = docs.withColumns(
-        {"items": F.array().cast("array<string>"), "leaks": F.array().cast(_LEAKS)}
-    )
-    for part in range(parts):
+    def scan_for(part: int, rows: DataFrame) -> DataFrame:
         share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(share.collect(), window))
-        scan = partial(_scan_texts, matcher=matcher)
-        so_far = F.col("items"), F.col("leaks")
-        found = with_fields(found, map_texts(scan, _RESULT, F.col("text"), *so_far))
-        if part < parts - 1:
-            found = materialize(found)
-            matcher.destroy()
-    return found
+        scan, so_far = partial(_scan_texts, matcher=matcher), (F.col("items"), F.col("leaks"))
+        return with_fields(rows, map_texts(scan, _RESULT, F.col("text"), *so_far))
+
+    nothing = {"items": F.array().cast("array<string>"), "leaks": F.array().cast(_LEAKS)}
+    further = list(range(1, parts))
+    found = iterate(
+        docs.withColumns(nothing), lambda rows: scan_for(further.pop(), rows) if further else None
+    )
+    return scan_for(0, found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
