@@ -5,7 +5,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.functions.logic import all_of
 from ratesieve.operators.skew import Lookup
 
 
@@ -49,27 +48,15 @@ def with_fields(docs: DataFrame, record: Column) -> DataFrame:
 
 
 def join_back(
-    docs: DataFrame,
-    table: DataFrame,
-    keys: Mapping[str, Column],
-    how: str = "left",
-    sparse: bool = False,
+    docs: DataFrame, table: DataFrame, keys: Mapping[str, Column], how: str = "left"
 ) -> DataFrame:
-    """Join ``docs`` to a ``table`` of decisions that has at most one row per key.
+    """Join ``docs`` to a stored ``table`` of decisions that has at most one row per key.
 
     ``keys`` gives, for each key column of the table, its value for a document. Null keys match.
-    A ``sparse`` table is a stored one that usually covers few documents: it is measured, and
-    broadcast if it is small, so that the texts need not be shuffled.
+    The table is measured, and broadcast if it is small, so that the texts need not be shuffled.
     """
     spare = {name: spare_name(docs, name) for name in table.columns}
-    on = [spare[name] for name in keys]
-    left = docs.withColumns(dict(zip(on, keys.values())))
-    right = table.toDF(*spare.values())
-    if sparse:
-        joined = Lookup(right, on, is_stored=True).join(left, how)
-    else:
-        other = {name: f"{name}_of_table" for name in on}
-        same = all_of(F.col(name).eqNullSafe(F.col(alias)) for name, alias in other.items())
-        joined = left.join(right.withColumnsRenamed(other), same, how).drop(*other.values())
+    on = {spare[name]: value for name, value in keys.items()}
+    joined = Lookup(table.toDF(*spare.values()), on, is_stored=True).join(docs.withColumns(on), how)
     values = [name for name in spare if name not in keys and spare[name] in joined.columns]
     return joined.withColumns({name: F.col(spare[name]) for name in values}).drop(*spare.values())

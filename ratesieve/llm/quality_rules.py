@@ -137,7 +137,7 @@ def apply_cutoffs(
     """
     limits = spare_name(measured, "cutoffs")
     table = cutoffs.select("stratum", F.map_entries("cutoffs").alias(limits))
-    joined = join_back(measured, table, {"stratum": F.col(stratum)}, sparse=True)
+    joined = join_back(measured, table, {"stratum": F.col(stratum)})
     excess = _excess(_steps(rules), F.map_from_entries(limits))
     failed = F.map_keys(F.map_filter(excess, lambda _, steps: steps > 0))
     judged = joined.withColumn("failed_rules", F.coalesce(failed, F.array())).drop(limits)
@@ -220,7 +220,7 @@ def _propose_cutoffs(texts: DataFrame) -> DataFrame:
 
 def _test_margins(holdout: DataFrame, proposed: DataFrame, risk: float) -> DataFrame:
     """Test "rejects more than ``risk``" for the proposed cutoffs, all raised by each ``margin``."""
-    judged = join_back(holdout, proposed, {"stratum": F.col("stratum")}, "inner", sparse=True)
+    judged = join_back(holdout, proposed, {"stratum": F.col("stratum")}, "inner")
     worst = F.array_max(F.map_values(_excess(F.col("steps"), F.col("cutoffs"))))
     histogram = judged.groupBy("stratum", worst.alias("excess")).count()
     margins = histogram.withColumn("margin", F.explode(F.sequence(F.lit(0), F.lit(SCALE))))

@@ -72,7 +72,7 @@ def find_secrets(
     to_verify = spare_name(docs, "to_verify")
     if indexed:
         found = materialize(candidates(docs, indexed, index).withColumnRenamed("rules", to_verify))
-        docs = join_back(docs, found, {"text_hash": text_hash()}, sparse=True)
+        docs = join_back(docs, found, {"text_hash": text_hash()})
 
     per_rule = [F.array().cast(_SPANS)]
     for number, rule in enumerate(rules):

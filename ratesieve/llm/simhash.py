@@ -76,12 +76,12 @@ def drop_near_duplicates(
     grouped = simhash_components(docs, shingle_words, radius, max_bucket)
     counted = grouped.where(F.col("component_size") > 1).groupBy(*keys, "is_leader").count()
     surplus = materialize(counted.where(~F.col("is_leader") | (F.col("count") > 1)))
-    kept = join_back(docs, surplus.select(*keys), keys, "anti", sparse=True)
+    kept = join_back(docs, surplus.select(*keys), keys, "anti")
     repeated_leaders = surplus.where("is_leader").select(*keys)
     if repeated_leaders.isEmpty():
         return kept
     digest = spare_name(docs, "digest")
-    copies = join_back(docs, repeated_leaders, keys, "semi", sparse=True)
+    copies = join_back(docs, repeated_leaders, keys, "semi")
     once = copies.withColumn(digest, text_hash()).dropDuplicates(["doc_id", digest])
     return kept.union(once.drop(digest))
 

@@ -63,7 +63,7 @@ def remove_repeated_passages(
     )
     repeats = materialize(_start_bitmaps(_repeated_windows(texts, window, bucket_bytes), starts))
     keys = {"doc_id": F.col("doc_id"), "variant": F.col(variant)}
-    joined = join_back(marked, repeats, keys, sparse=True)
+    joined = join_back(marked, repeats, keys)
     cut = map_texts(partial(_cut_texts, window=window), _RESULT, F.col("text"), F.col(starts))
     result = with_fields(joined, cut).drop(variant, starts)
     return result.withColumn("kept_text", F.col("kept_text").cast("string"))
@@ -80,7 +80,7 @@ def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
 def _with_variant(docs: DataFrame, name: str) -> DataFrame:
     """Add what tells apart the texts under one id. Elsewhere it is zero, which packs to nothing."""
     reused = docs.groupBy("doc_id").agg((F.count("*") > 1).alias(name)).where(F.col(name))
-    marked = join_back(docs, materialize(reused), {"doc_id": F.col("doc_id")}, sparse=True)
+    marked = join_back(docs, materialize(reused), {"doc_id": F.col("doc_id")})
     return marked.withColumn(name, F.when(F.col(name), text_hash()).otherwise(0))
 
 
