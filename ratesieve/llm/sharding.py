@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.llm.columns import uniform, whole_text
+from ratesieve.llm.columns import spare_name, uniform, whole_text
 from ratesieve.llm.copies import hand_out
 from ratesieve.llm.running_totals import with_weight_before
 from ratesieve.operators.skew import Lookup
@@ -49,8 +49,10 @@ def assign_shards(
     give no rows.
     """
     keys = {"group": F.xxhash64(group or whole_text()), "doc_id": F.col("doc_id")}
-    size = F.octet_length(whole_text()).cast("bigint") + 1
-    alike = docs.groupBy(*[value.alias(name) for name, value in keys.items()])
+    # Sizes are taken before the join, so a caller that does not keep the texts never shuffles them.
+    size = spare_name(docs, "size")
+    sized = docs.withColumn(size, F.octet_length(whole_text()).cast("bigint") + 1)
+    alike = sized.groupBy(*[value.alias(name) for name, value in keys.items()])
     entries = materialize(alike.agg(F.sum(size).alias("bytes"), F.count("*").alias("rows")))
     n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
     groups = materialize(entries.groupBy("group").agg(F.sum("bytes").alias("bytes")))
@@ -59,10 +61,10 @@ def assign_shards(
     slots = with_weight_before(shuffled, "shard", list(keys), n_entries)
 
     def place(entry: Column, turn: Column) -> dict[str, Column]:
-        return {"size": size, "shard": entry.shard, "slot": entry.before + turn}
+        return {"size": F.col(size), "shard": entry.shard, "slot": entry.before + turn}
 
     places = slots.select(*keys, "shard", "before", "rows")
-    return hand_out(docs, places, keys, most_copies or 0, place)
+    return hand_out(sized, places, keys, most_copies or 0, place).drop(size)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
