@@ -24,9 +24,10 @@ def as_bytes(text: Column) -> Column:
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
+def chunks(texts: pa.Array | list[bytes], size: int = CHUNK_BYTES) -> Iterator[slice]:
     """Cut ``texts`` into runs of at most ``size`` bytes plus one text."""
-    lengths = pc.binary_length(texts).to_numpy().astype(np.int64)
+    lengths = list(map(len, texts)) if isinstance(texts, list) else pc.binary_length(texts)
+    lengths = np.asarray(lengths, np.int64)
     starts = run_starts((np.cumsum(lengths) - lengths) // size).tolist()
     return map(slice, starts, [*starts[1:], len(texts)])
 

@@ -59,7 +59,7 @@ def fit_line_quality(
     together. Null, conflicting and unmatched labels are ignored; with none, every line scores 0.5.
     """
     texts, good = labelled_sample(docs, labels, max_docs, max_bytes)
-    parts = [_describe_lines(texts[rows]) for rows in chunks(pa.array(texts, pa.large_binary()))]
+    parts = [_describe_lines(texts[rows]) for rows in chunks(texts)]
     features, _, n_lines = map(np.concatenate, zip(_describe_lines([]), *parts))
     pair = np.repeat(np.arange(len(texts)) // 2, n_lines)
     starts = run_starts(pair, np.arange(len(pair)) // _TRAINING_CHAIN_LINES)

@@ -36,6 +36,9 @@ _USUAL_BIAS = -2.0
 # The hazard of a text without evidence stays below this, and so its score below one half.
 _MAX_LEAK = 0.5
 
+# The sample is read in small pieces, to leave the application's memory to Spark.
+_TRAINING_CHUNK_BYTES = 1 << 18
+
 _RESULT = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -149,7 +152,7 @@ def _hazard(evidence: np.ndarray, bias: float) -> np.ndarray:
 
 
 def _in_chunks(texts: list[bytes]) -> Iterator[tuple[int, _Sentences]]:
-    for rows in chunks(pa.array(texts, pa.large_binary())):
+    for rows in chunks(texts, _TRAINING_CHUNK_BYTES):
         yield rows.start, _Sentences(texts[rows])
 
 
@@ -170,13 +173,20 @@ def _document_counts(texts: list[bytes], features: np.ndarray) -> np.ndarray:
     return counts
 
 
+def _common_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The features that enough of ``texts`` have, and how many have each."""
+    each = (np.unique(_Sentences([text]).features) for text in [b"", *texts])
+    seen = np.concatenate([own[own != 0] for own in each])
+    seen.sort()
+    later = seen[_MIN_SUPPORT - 1 :]
+    features = np.unique(later[later == seen[: len(later)]])
+    return features, seen.searchsorted(features, "right") - seen.searchsorted(features)
+
+
 def _telling_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """The features that toxic texts have more often than chance explains, given their length."""
     bad, clean = list(compress(texts, toxic)), list(compress(texts, ~toxic))
-    seen = [pc.unique(chunk.features).to_numpy() for _, chunk in _in_chunks(bad)]
-    features = np.unique(np.concatenate([np.zeros(1, np.uint64), *seen]))[1:]
-    in_bad = _document_counts(bad, features)
-    features, in_bad = features[in_bad >= _MIN_SUPPORT], in_bad[in_bad >= _MIN_SUPPORT]
+    features, in_bad = _common_features(bad)
     if not (len(features) and clean):
         return features[:0]
     in_clean = _document_counts(clean, features)

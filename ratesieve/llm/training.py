@@ -40,9 +40,8 @@ def labelled_sample(
 
     wanted = small_table(docs.sparkSession, picked, "hash bigint, doc_id bigint, label boolean")
     texts = docs.select("doc_id", text_hash().alias("hash"), as_bytes(F.col("text")).alias("text"))
-    sample = texts.join(F.broadcast(wanted), ["hash", "doc_id"]).distinct().toArrow()
-    sample = sample.sort_by("hash")
-    return sample["text"].to_pylist(), np.array(sample["label"].to_pylist(), bool)
+    sample = sorted(texts.join(F.broadcast(wanted), ["hash", "doc_id"]).distinct().collect())
+    return [bytes(row.text) for row in sample], np.array([row.label for row in sample], bool)
 
 
 def minimize(objective: Objective, start: np.ndarray, steps: int) -> np.ndarray:
