@@ -24,11 +24,14 @@ from ratesieve.llm.columns import with_fields
 from ratesieve.llm.training import labelled_sample, minimize, sigmoid
 
 # The lengths, in bytes, of the stems that let a word's inflections and compounds share evidence.
-_STEM_BYTES = (4, 5, 6, 8)
+_STEM_BYTES = (4, 5, 6, 7, 8)
 
 # A feature must occur in this many toxic documents of the sample to be considered.
 _MIN_SUPPORT = 3
 
+# A toxic document that scores this much needs no further features to explain it.
+_EXPLAINED = 0.9
+
 # The L1 penalty on weights, in nats, and the log odds around which the bias is held.
 _SPARSITY = 1.0
 _USUAL_BIAS = -2.0
@@ -61,31 +64,16 @@ def fit_toxicity(
     model gives every text the same low score.
     """
     texts, toxic = labelled_sample(docs, labels, max_docs, max_bytes)
-    features = _telling_features(texts, toxic)
-    doc, sentence, feature = np.hstack([np.empty((3, 0), int), *_occurrences(texts, features)])
-    _, first, sentence = np.unique(sentence, return_index=True, return_inverse=True)
-    doc = doc[first]
-
-    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
-        bias, leak, roots = parameters[0], _MAX_LEAK * sigmoid(parameters[1]), parameters[2:]
-        evidence = np.bincount(sentence, (roots**2)[feature], len(doc))
-        total = leak + np.bincount(doc, _hazard(evidence, bias), len(texts))
-        score = np.maximum(-np.expm1(-total), 1e-300)
-        loss = np.where(toxic, -np.log(score), total).sum()
-        penalty = _SPARSITY * roots @ roots + (bias - _USUAL_BIAS) ** 2
-
-        by_total = np.where(toxic, 1 - 1 / score, 1)
-        by_evidence = by_total[doc] * sigmoid(bias + evidence)
-        by_bias = by_evidence.sum() - by_total[doc].sum() * sigmoid(bias) + 2 * (bias - _USUAL_BIAS)
-        by_leak = by_total.sum() * leak * sigmoid(-parameters[1])
-        by_weight = np.bincount(feature, by_evidence[sentence], len(roots)) + _SPARSITY
-        return loss + penalty, np.r_[by_bias, by_leak, 2 * roots * by_weight]
-
-    # Weights are fitted as squares, which keeps them non-negative.
-    fitted = minimize(objective, np.r_[_USUAL_BIAS, -4, np.full(len(features), 0.3)], steps=300)
-    weights = fitted[2:] ** 2
-    used = weights > 1e-3
-    return ToxicityModel(features[used], weights[used], fitted[0], _MAX_LEAK * sigmoid(fitted[1]))
+    clean, unexplained = list(compress(texts, ~toxic)), list(compress(texts, toxic))
+    features = _telling_features(unexplained, clean)
+    model = _fit_weights(texts, toxic, features)
+    # Rare kinds of abuse stand out only once the texts that common kinds explain are set aside.
+    while True:
+        unexplained = list(compress(unexplained, _sample_scores(unexplained, model) < _EXPLAINED))
+        more = np.union1d(features, _telling_features(unexplained, clean))
+        if len(more) == len(features):
+            return model
+        features, model = more, _fit_weights(texts, toxic, more)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, report_from: float = 0.2) -> DataFrame:
@@ -183,20 +171,52 @@ def _common_features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return features, seen.searchsorted(features, "right") - seen.searchsorted(features)
 
 
-def _telling_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
-    """The features that toxic texts have more often than chance explains, given their length."""
-    bad, clean = list(compress(texts, toxic)), list(compress(texts, ~toxic))
+def _telling_features(bad: list[bytes], clean: list[bytes]) -> np.ndarray:
+    """The features that ``bad`` texts have more often than chance explains, given their length."""
     features, in_bad = _common_features(bad)
     if not (len(features) and clean):
         return features[:0]
     in_clean = _document_counts(clean, features)
-    expected = sum(map(len, bad)) / sum(map(len, texts))
+    expected = sum(map(len, bad)) / sum(map(len, bad + clean))
     share = in_bad / (in_bad + in_clean)
     surprise = in_bad * np.log(share / expected)
     surprise += in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - expected))
     return features[(share > expected) & (surprise > math.log(len(features)))]
 
 
+def _fit_weights(texts: list[bytes], toxic: np.ndarray, features: np.ndarray) -> ToxicityModel:
+    """The sparse model over ``features`` under which the documents' labels are likeliest."""
+    doc, sentence, feature = np.hstack([np.empty((3, 0), int), *_occurrences(texts, features)])
+    _, first, sentence = np.unique(sentence, return_index=True, return_inverse=True)
+    doc = doc[first]
+
+    def objective(parameters: np.ndarray) -> tuple[float, np.ndarray]:
+        bias, leak, roots = parameters[0], _MAX_LEAK * sigmoid(parameters[1]), parameters[2:]
+        evidence = np.bincount(sentence, (roots**2)[feature], len(doc))
+        total = leak + np.bincount(doc, _hazard(evidence, bias), len(texts))
+        score = np.maximum(-np.expm1(-total), 1e-300)
+        loss = np.where(toxic, -np.log(score), total).sum()
+        penalty = _SPARSITY * roots @ roots + (bias - _USUAL_BIAS) ** 2
+
+        by_total = np.where(toxic, 1 - 1 / score, 1)
+        by_evidence = by_total[doc] * sigmoid(bias + evidence)
+        by_bias = by_evidence.sum() - by_total[doc].sum() * sigmoid(bias) + 2 * (bias - _USUAL_BIAS)
+        by_leak = by_total.sum() * leak * sigmoid(-parameters[1])
+        by_weight = np.bincount(feature, by_evidence[sentence], len(roots)) + _SPARSITY
+        return loss + penalty, np.r_[by_bias, by_leak, 2 * roots * by_weight]
+
+    # Weights are fitted as squares, which keeps them non-negative.
+    fitted = minimize(objective, np.r_[_USUAL_BIAS, -4, np.full(len(features), 0.3)], steps=300)
+    weights = fitted[2:] ** 2
+    used = weights > 1e-3
+    return ToxicityModel(features[used], weights[used], fitted[0], _MAX_LEAK * sigmoid(fitted[1]))
+
+
+def _sample_scores(texts: list[bytes], model: ToxicityModel) -> np.ndarray:
+    pieces = (texts[rows] for rows in chunks(texts, _TRAINING_CHUNK_BYTES))
+    return np.array([score for piece in pieces for score, _ in _score_texts(piece, model, 1)])
+
+
 def _score_texts(texts: list[bytes], model: ToxicityModel, report_from: float) -> list[tuple]:
     chunk = _Sentences(texts)
     sentence, feature = chunk.find(model.features)

@@ -90,6 +90,14 @@ class TestToxicity:
         clean = docs.where("NOT (doc_id BETWEEN 0 AND 499 AND doc_id % 5 = 0) OR doc_id IS NULL")
         assert listed(drop_toxic(docs, model)) == listed(clean)
 
+    def test_a_rare_insult_is_learned_beside_a_common_one(self, spark):
+        rng = random.Random(16)
+        middles = [insult(rng) for _ in range(150)] + ["Ka quux lo."] * 4 + ["Ka lo."] * 150
+        docs = documents(spark, enumerate(f"{prose(rng)} {middle}" for middle in middles))
+        labels = frame(spark, [(n, int(n < 154)) for n in range(len(middles))], LABELS)
+        unseen = documents(spark, [(1, f"{prose(rng)} Mi quux."), (2, f"{prose(rng)} Ka lo.")])
+        assert listed(drop_toxic(unseen, fit_toxicity(docs, labels)), "doc_id") == [(2,)]
+
 
 class TestLineQuality:
     @pytest.fixture(scope="class")
