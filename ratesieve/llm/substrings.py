@@ -6,6 +6,8 @@ hashes of word windows in place of a suffix array.
 A window gets two independent 64-bit hashes. One picks its bucket and the other is compared within
 it. Buckets keep their size as the corpus grows, so the chance that a window is mistaken for another
 stays near 1e-13 at any scale. Windows cross the shuffle packed by bucket, in about ten bytes each.
+Where there are too many buckets to fill a pack for each, packs go to ranges of buckets first and
+are dealt out further there, as in a radix sort.
 """
 
 import math
@@ -17,7 +19,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from ratesieve.llm.batches import as_bytes, chunks, map_texts, merge_intervals, run_starts
 from ratesieve.llm.columns import join_back, spare_name, text_hash, with_fields
@@ -34,6 +36,7 @@ _KNOWN_REPEAT = 0
 _PACK_BYTES = 4 << 20
 
 _PLACE = ("doc_id", "variant", "start")
+_PACKS = "bucket bigint, hashes binary, onward binary, places binary"
 _RESULT = (
     "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, "
     "kept_text binary"
@@ -41,14 +44,15 @@ _RESULT = (
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 13, bucket_bytes: int = 8 << 20
+    docs: DataFrame, window: int = 13, bucket_bytes: int = 8 << 20, fan_out: int = 4096
 ) -> DataFrame:
     """Cut every word inside a run of ``window`` words that a document with a smaller id also has.
 
     Adds ``n_words``, ``n_removed``, the maximal ``removed`` intervals (word positions from 0, end
     exclusive) and ``kept_text``, which keeps the white space between the words that stay. Words are
     compared unchanged, and all windows are judged on the input. One task step compares the windows
-    of about ``bucket_bytes`` of text.
+    of about ``bucket_bytes`` of text, and deals them into at most ``fan_out`` packs. The defaults
+    shuffle the windows once for up to 32 GiB of text, and twice for up to 128 TiB.
 
     A null text has no words and an empty ``kept_text``. Texts of any length count whole. Rows with
     the same id, repeated or not, never cut each other, and a row with a null id neither cuts nor is
@@ -61,7 +65,8 @@ def remove_repeated_passages(
         F.col(variant).alias("variant"),
         as_bytes(F.col("text")).alias("text"),
     )
-    repeats = materialize(_start_bitmaps(_repeated_windows(texts, window, bucket_bytes), starts))
+    places = _repeated_windows(texts, window, bucket_bytes, fan_out)
+    repeats = materialize(_start_bitmaps(places, starts))
     keys = {"doc_id": F.col("doc_id"), "variant": F.col(variant)}
     joined = join_back(marked, repeats, keys)
     cut = map_texts(partial(_cut_texts, window=window), _RESULT, F.col("text"), F.col(starts))
@@ -77,6 +82,21 @@ def rolling_hashes(values: np.ndarray, window: int) -> np.ndarray:
     return (sums[window:] - sums[:count]) * np.cumprod(np.full(count, _INVERSE, np.uint64))
 
 
+def pack_by_bucket(texts: DataFrame, window: int, buckets: int, fan_out: int) -> DataFrame:
+    """The windows of ``texts`` in packs, each for one ``bucket`` of at least ``buckets``.
+
+    Equal windows meet in one bucket, unless they met on the way and were marked as repeats there.
+    """
+    steps = max(math.ceil(math.log(buckets, fan_out)), 1)
+    ways = math.ceil(buckets ** (1 / steps))
+    spans = [ways**later for later in reversed(range(steps))]
+    pack = partial(_pack_windows, window=window, ways=ways, span=spans[0])
+    packed = texts.mapInArrow(pack, _PACKS)
+    for span in spans[1:]:
+        packed = _repack(packed, ways, span)
+    return packed
+
+
 def _with_variant(docs: DataFrame, name: str) -> DataFrame:
     """Add what tells apart the texts under one id. Elsewhere it is zero, which packs to nothing."""
     reused = docs.groupBy("doc_id").agg((F.count("*") > 1).alias(name)).where(F.col(name))
@@ -84,14 +104,13 @@ def _with_variant(docs: DataFrame, name: str) -> DataFrame:
     return marked.withColumn(name, F.when(F.col(name), text_hash()).otherwise(0))
 
 
-def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int, fan_out: int) -> DataFrame:
     """The place of each window that also starts in a document with a smaller id."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Several buckets to a partition even out the luck of hashing them.
     buckets = max(math.ceil(total / bucket_bytes), 6 * partitions)
-    pack = partial(_pack_windows, window=window, buckets=buckets)
-    packed = texts.mapInArrow(pack, "bucket bigint, hashes binary, places binary")
+    packed = pack_by_bucket(texts, window, buckets, fan_out)
     schema = ", ".join(f"{name} bigint" for name in _PLACE)
     return packed.groupBy("bucket").applyInArrow(_later_places, schema)
 
@@ -105,29 +124,67 @@ def _start_bitmaps(places: DataFrame, name: str) -> DataFrame:
     return blocks.groupBy("doc_id", "variant").agg(bitmap.alias(name))
 
 
-def _pack_windows(batches, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    compressor = zstandard.ZstdCompressor(level=1)
+def _pack_windows(batches, window: int, ways: int, span: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"], _PACK_BYTES):
             # Rows with the same id and text share one answer, so one of them speaks for all.
             names = np.array([batch["doc_id"][rows], batch["variant"][rows]])
             _, distinct = np.unique(names, axis=1, return_index=True)
             hashes, routes, places = _windows(batch[rows].take(distinct), window)
-            # A passage that very many documents share reaches its bucket only once per chunk.
-            known = _has_earlier(hashes, places[0], routes)
-            hashes[known] = _KNOWN_REPEAT
-            routes[known] = (places[0, known] + places[2, known] // 1024).view(np.uint64)
-            bucket = (routes % buckets).astype(np.min_scalar_type(buckets))
-            order = np.argsort(bucket, kind="stable")
-            packs = np.split(order, run_starts(bucket[order]))[1:]
-            if packs:
-                yield pa.record_batch(
-                    {
-                        "bucket": [int(bucket[pack[0]]) for pack in packs],
-                        "hashes": [hashes[pack].tobytes() for pack in packs],
-                        "places": [compressor.compress(_planes(places[:, pack])) for pack in packs],
-                    }
-                )
+            if len(hashes):
+                yield _deal(hashes, routes, places, range(0, ways * span, span))
+
+
+def _repack(packed: DataFrame, ways: int, span: int) -> DataFrame:
+    """Deal the packs of each range of buckets to its ``ways`` parts of ``span`` buckets."""
+    width = ways * span
+
+    def deal_again(packs: pa.Table) -> pa.Table:
+        hashes, places = _unpack(packs)
+        routes = _joined(packs["onward"], np.min_scalar_type(width)).astype(np.uint64)
+        first = packs["bucket"][0].as_py() // width * width
+        return pa.table(_deal(hashes, routes, places, range(first, first + width, span)))
+
+    return packed.groupBy("bucket").applyInArrow(deal_again, _PACKS)
+
+
+def _deal(
+    hashes: np.ndarray, routes: np.ndarray, places: np.ndarray, firsts: range
+) -> pa.RecordBatch:
+    """A pack for each range of buckets that begins at one of ``firsts`` and gets any window.
+
+    A pack waits in an arbitrary bucket of its range, and ``onward`` says where each window belongs.
+    """
+    span, compressor = firsts.step, zstandard.ZstdCompressor(level=1)
+    # A passage that very many documents share goes on only once. Its other copies are scattered.
+    known = (hashes == _KNOWN_REPEAT) | _has_earlier(hashes, places[0], routes)
+    hashes = np.where(known, _KNOWN_REPEAT, hashes)
+    routes = np.where(known, (places[0] + places[2] // 1024).view(np.uint64), routes)
+    way = (routes % len(firsts)).astype(np.min_scalar_type(len(firsts)))
+    onward = (routes // len(firsts) % span).astype(np.min_scalar_type(span))
+    stopover = xxh3_64_intdigest(places.sum(axis=1).tobytes()) % span
+
+    order = np.argsort(way, kind="stable")
+    packs = np.split(order, run_starts(way[order]))[1:]
+    return pa.record_batch(
+        {
+            "bucket": [firsts[way[pack[0]]] + stopover for pack in packs],
+            "hashes": [hashes[pack].tobytes() for pack in packs],
+            "onward": [onward[pack].tobytes() if span > 1 else b"" for pack in packs],
+            "places": [compressor.compress(_planes(places[:, pack])) for pack in packs],
+        }
+    )
+
+
+def _unpack(packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and the places of the windows in ``packs``."""
+    planes = map(zstandard.ZstdDecompressor().decompress, packs["places"].to_pylist())
+    places = np.concatenate([_from_planes(each) for each in planes], axis=1)
+    return _joined(packs["hashes"], np.uint64), places
+
+
+def _joined(pieces: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(pieces.to_pylist()), kind)
 
 
 def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -145,10 +202,7 @@ def _windows(batch: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray
 
 
 def _later_places(bucket: pa.Table) -> pa.Table:
-    decompressor = zstandard.ZstdDecompressor()
-    hashes = np.frombuffer(b"".join(bucket["hashes"].to_pylist()), np.uint64)
-    packs = map(decompressor.decompress, bucket["places"].to_pylist())
-    places = np.concatenate([_from_planes(pack) for pack in packs], axis=1)
+    hashes, places = _unpack(bucket)
     later = (hashes == _KNOWN_REPEAT) | _has_earlier(hashes, places[0])
     return pa.table(dict(zip(_PLACE, np.ascontiguousarray(places[:, later]))))
 

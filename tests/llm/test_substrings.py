@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from ratesieve.llm.substrings import remove_repeated_passages, rolling_hashes
+from ratesieve.llm.substrings import pack_by_bucket, remove_repeated_passages, rolling_hashes
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, listed, odd_rows, some_words, words_of
 
@@ -18,8 +18,11 @@ def test_a_rolling_hash_depends_on_the_window_alone():
     assert [len(rolling_hashes(values[:count], 3)) for count in (0, 2, 3)] == [0, 0, 1]
 
 
-@pytest.mark.parametrize(("session", "window"), [("spark", 13), ("cramped_spark", 3)])
-def test_removes_what_a_dictionary_of_all_windows_does(request, session, window):
+@pytest.mark.parametrize(
+    ("session", "window", "fan_out"),
+    [("spark", 13, 4096), ("cramped_spark", 3, 4096), ("spark", 3, 30), ("spark", 13, 9)],
+)
+def test_removes_what_a_dictionary_of_all_windows_does(request, session, window, fan_out):
     rng = random.Random(3)
     passages = [some_words(rng, size) for size in (12, 13, 14, 70, 200)] + [["la"] * 90]
     rows = odd_rows()
@@ -28,7 +31,7 @@ def test_removes_what_a_dictionary_of_all_windows_does(request, session, window)
         rows.append((doc_id, "".join(w + rng.choice(" \n\t") for part in parts for w in part)))
 
     docs = documents(request.getfixturevalue(session), rows)
-    cut = remove_repeated_passages(docs, window, bucket_bytes=1000)
+    cut = remove_repeated_passages(docs, window, bucket_bytes=1000, fan_out=fan_out)
     found = listed(cut, "doc_id", "n_words", "removed", "kept_text", "n_removed")
     assert all(a[1] < b[0] for row in found for a, b in zip(row[2], row[2][1:]))
     assert all(row[4] == sum(end - start for start, end in row[2]) for row in found)
@@ -43,3 +46,19 @@ def test_the_kept_text_keeps_its_layout_and_the_first_copy_stays_whole(spark):
     rows = [(1, "a b c a b c"), (2, "x\n\ny a  b\tc z\nw"), (3, "b c z")]
     cut = remove_repeated_passages(documents(spark, rows), window=3)
     assert listed(cut, "doc_id", "kept_text") == [(1, "a b c a b c"), (2, "x\n\ny z\nw"), (3, "")]
+
+
+def test_a_passage_in_every_chunk_is_thinned_on_its_way_to_its_bucket(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    texts = session.range(640).selectExpr("id AS doc_id", "0L AS variant", "binary('a b') AS text")
+
+    def windows_by_bucket(fan_out: int) -> list[int]:
+        packs = pack_by_bucket(texts, window=2, buckets=64, fan_out=fan_out)
+        counted = packs.selectExpr("bucket", "length(hashes) DIV 8 AS windows").groupBy("bucket")
+        return [windows for _, windows in counted.sum("windows").collect()]
+
+    assert windows_by_bucket(fan_out=64) == [640]
+    relayed = windows_by_bucket(fan_out=8)
+    assert sum(relayed) == 640
+    assert max(relayed) < 100
