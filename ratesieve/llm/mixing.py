@@ -7,7 +7,7 @@ words of each pattern to the sources' quotas, where every further pass over a pa
 than the last. Seeded draws then pick the documents.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Mapping
 from fractions import Fraction
 
@@ -48,8 +48,8 @@ def plan_mix(
     the outcome depends on ``seed`` but not on the partitioning.
 
     The network has a node per source and for the ``max_patterns`` heaviest patterns of copied
-    texts. Texts of lighter patterns are mixed like texts without copies, which meets the same
-    targets with slightly more repetition.
+    texts. Lighter patterns are pooled by source and number of copies: each source gets its share of
+    such a text and pays for repeating it, but cannot trade that share with another source.
 
     A null source is a source. One without a weight is not taken, nor is a null or wordless text.
     Texts of any length count whole. Rows equal in id (null or not), source and text are drawn
@@ -61,9 +61,9 @@ def plan_mix(
     entries = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     entries = entries.withColumn("weight", F.col("size") * F.col("rows"))
 
-    patterned, fresh_words = _with_patterns(entries, max_patterns)
-    cells = patterned.groupBy("pattern", "source").agg(F.sum("weight").alias("words")).collect()
-    plan = _plan_cells(cells, fresh_words, weights, budget, max_repeats)
+    patterned = _with_patterns(entries, max_patterns)
+    cells = patterned.groupBy("pattern", "source").agg(_total("weight"), _total("fresh")).collect()
+    plan = _plan_cells(cells, weights, budget, max_repeats)
     lookup = Lookup(small_table(docs.sparkSession, plan, _PLAN), ["pattern", "source"], True)
     n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
     shown = ("size", "source_size", "target")
@@ -133,39 +133,43 @@ def route_words(
     return [network.flow(arc) for arc in arcs]
 
 
-def _with_patterns(entries: DataFrame, max_patterns: int) -> tuple[DataFrame, dict[int, int]]:
-    """The entries with their ``pattern``, and the words of each pattern's distinct texts."""
+def _with_patterns(entries: DataFrame, max_patterns: int) -> DataFrame:
+    """The entries with their ``pattern``, and as ``fresh`` their share of their text's words."""
     content = ["text_hash", "size"]
     held = entries.where(F.col("size") > 0).groupBy(*content, "source").agg(_total("rows"))
     members = F.bit_xor(F.xxhash64("source")).alias("members")
     texts = held.groupBy(*content).agg(members, _total("rows")).where(F.col("rows") > 1)
-    pattern = F.xxhash64("members", F.floor(F.log2("rows")))
-    copied = materialize(texts.withColumn("pattern", pattern))
-    patterns = copied.groupBy("pattern").agg(
-        _total("size"), F.sum(F.col("size") * F.col("rows")).alias("weight")
-    )
-    heaviest = patterns.orderBy(F.desc("weight"), "pattern").take(max_patterns)
-    chosen = small_table(entries.sparkSession, heaviest, "pattern bigint")
-    known = copied.join(F.broadcast(chosen), "pattern").select(*content, "pattern")
-    patterned = materialize(entries.join(known, content, "left"))
-    return patterned, {row.pattern: row.size for row in heaviest}
-
-
-def _plan_cells(
-    cells: list[Row], fresh_words: dict[int, int], weights: Weights, budget: float, max_repeats: int
-) -> list[tuple]:
+    magnitude = F.floor(F.log2("copies"))
+    texts = texts.withColumnRenamed("rows", "copies")
+    copied = materialize(texts.withColumn("pattern", F.xxhash64("members", magnitude)))
+    patterns = copied.groupBy("pattern").agg(F.sum(F.col("size") * F.col("copies")).alias("weight"))
+    heaviest = patterns.orderBy(F.desc("weight"), "pattern").limit(max_patterns)
+    chosen = F.broadcast(heaviest.select("pattern", F.lit(True).alias("is_heavy")))
+    marked = entries.join(copied.join(chosen, "pattern", "left"), content, "left")
+
+    pool = F.when(F.col("copies") > 1, F.xxhash64(F.lit("pool"), "source", magnitude))
+    pattern = F.when(F.col("is_heavy"), F.col("pattern")).otherwise(pool)
+    # Decimals add up alike in any order.
+    fresh = (F.col("weight") / F.coalesce("copies", F.lit(1))).cast("decimal(18,6)")
+    added = [pattern.alias("pattern"), fresh.alias("fresh")]
+    return materialize(marked.select(*entries.columns, *added))
+
+
+def _plan_cells(cells: list[Row], weights: Weights, budget: float, max_repeats: int) -> list[tuple]:
     """For each cell, the whole passes over it and the chance of its rows to be taken once more."""
     cells = sorted(cells, key=lambda cell: (cell.source is None, cell.source, cell.pattern or 0))
-    sizes, remainders = defaultdict(int), defaultdict(int)
+    sizes, shares, remainders = Counter(), Counter(), Counter()
     for cell in cells:
-        sizes[cell.source] += cell.words
+        sizes[cell.source] += cell.weight
+        shares[cell.pattern] += cell.fresh
+    fresh_words = {key: max(round(share), 1) for key, share in shares.items() if key is not None}
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = source_targets(sizes, weights, Fraction(budget) * sum(sizes.values()), max_repeats)
     quotas = {source: round(target) for source, target in targets.items()}
 
-    plan = []
-    for cell, taken in zip(cells, route_words(cells, fresh_words, quotas, max_repeats)):
-        pattern, source, held = cell
+    plan, holdings = [], [(cell.pattern, cell.source, cell.weight) for cell in cells]
+    routed = route_words(holdings, fresh_words, quotas, max_repeats)
+    for (pattern, source, held), taken in zip(holdings, routed):
         passes, rest = divmod(taken, held or 1)
         remainders[source] += rest
         chance = rest / (held or 1)

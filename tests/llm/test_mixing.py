@@ -88,3 +88,12 @@ def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     docs = documents(spark, [(n, *row) for n, row in enumerate(held)], SOURCED)
     mixed = listed(mix_sources(docs, {"narrow": 1, "wide": 1}, budget=2 / 3), "text", "source")
     assert mixed == sorted([*product(shared, ["narrow"]), *product(own, ["wide"])])
+
+
+@pytest.mark.parametrize("max_patterns", [10_000, 0])
+def test_copies_count_as_repetition_however_light_their_pattern_is(spark, max_patterns):
+    texts = ["much copied"] * 60 + [f"own {n}" for n in range(20)]
+    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], SOURCED)
+    planned = plan_mix(docs, {"a": 1}, budget=21 / 80, max_patterns=max_patterns)
+    taken = listed(planned.where("repeats > 0"), "text", "repeats")
+    assert taken == [(text, 1) for text in sorted(set(texts))]
