@@ -12,13 +12,14 @@ from ratesieve.plans import reports
 from ratesieve.plans.cleaning import write_repaired_table
 from ratesieve.plans.extract_run import ExtractRun
 from ratesieve.plans.ingest import load_flat_files
+from ratesieve.plans.maintenance import apply_deletions, apply_updates
 from ratesieve.plans.staged_cleaning import LAST_STAGE, run_cleaning
 from ratesieve.plans.stored_reports import repair_and_report
 from ratesieve.policy import CleaningPolicy
 from ratesieve.queries import catalog, common
 from ratesieve.schema import QUOTE_COLUMNS
 from ratesieve.session import build_session
-from ratesieve.sources.inputs import read_input
+from ratesieve.sources.inputs import read_input, working_table
 from ratesieve.sources.table import Table
 from ratesieve.streaming import feed, outliers
 from ratesieve.streaming.extracts import ExtractImport
@@ -73,27 +74,35 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_flat_files(spark, args.data, args.output, args.source_id)
 
 
+def _fix(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply the change requests in --data to the working table that load stored in --output."""
+    fixes = read_input(spark, args.data, "quote_fixes")
+    table = working_table(spark, f"{args.output}/rate_quotes")
+    apply_updates(table, fixes)
+    return apply_deletions(table, fixes)
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean the quotes stage by stage, continuing an earlier run in the same output folder."""
-    quotes = _working_table(spark, args.data)
+    quotes = _read_quotes(spark, args.data)
     return run_cleaning(quotes, CleaningPolicy(args.as_of), args.output, args.stop_after)
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean all quotes and repair those of one currency."""
-    quotes = _working_table(spark, args.data)
+    quotes = _read_quotes(spark, args.data)
     return write_repaired_table(quotes, CleaningPolicy(args.as_of), args.currency, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Export the monthly average rates of one currency."""
-    quotes = _working_table(spark, args.data)
+    quotes = _read_quotes(spark, args.data)
     return reports.monthly_report(quotes, args.currency, args.as_of, args.output)
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Clean and repair once, and export all monthly and yearly reports from that table."""
-    quotes = _working_table(spark, args.data)
+    quotes = _read_quotes(spark, args.data)
     return repair_and_report(quotes, args.currency, args.as_of, args.output)
 
 
@@ -107,7 +116,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.job == "import":
         job, stream = ExtractImport(spark, args.output), watch_lines(spark, args.data)
     elif args.job in _HISTORY_JOBS:
-        history = _working_table(spark, args.history)
+        history = _read_quotes(spark, args.history)
         job = _HISTORY_JOBS[args.job](spark, args.output, history)
         stream = watch_feed(spark, args.data)
     else:
@@ -118,9 +127,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
-def _working_table(spark: SparkSession, folder: str) -> DataFrame:
+def _read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes in a table that a job stored, or else those of a data folder."""
-    stored = Table(spark, folder)
+    stored = working_table(spark, folder)
     if stored.exists():
         return stored.read().select("id", "source_id", *QUOTE_COLUMNS)
     return read_input(spark, folder, "rate_quotes")
@@ -147,6 +156,8 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "--data", "--output")
     load.add_argument("--source-id", type=int, default=0, help="for files outside source_id=N/")
 
+    add("fix", _fix, "--data", "--output")
+
     clean = add("clean", _clean, "--data", "--output", "--as-of")
     clean.add_argument("--stop-after", type=int, default=LAST_STAGE, help="last stage to run")
 

@@ -1,33 +1,24 @@
-"""Deletes, updates and merges, each as the table that results from it."""
+"""The few rows that an update, an append or a merge has to write into a much larger table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.functions.logic import first_true
+from ratesieve.functions.logic import any_of, first_true
 from ratesieve.operators.skew import Lookup
 
 
-def delete_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` without those that match some row of ``keys`` in all of its columns."""
-    return Lookup(keys.distinct(), keys.columns).join(rows, "anti")
+def updated_rows(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``target`` that the non-null values of ``updates`` alter, as they become.
 
-
-def update_matching(rows: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Overwrite values by the non-null values of ``updates``, which has one row per key.
-
-    ``was_named`` marks the rows that an update names. Updates of unknown keys are ignored.
+    ``updates`` has one row per key. Those of unknown keys are ignored.
     """
     new_names = {name: f"_new_{name}" for name in updates.columns if name not in key}
-    incoming = updates.withColumnsRenamed(new_names).withColumn("_named", F.lit(True))
-    changes = {name: F.coalesce(new, name) for name, new in new_names.items()}
-    return (
-        Lookup(incoming, key)
-        .join(rows, "left")
-        .withColumns({**changes, "was_named": F.col("_named").isNotNull()})
-        .drop("_named", *new_names.values())
-    )
+    named = Lookup(updates.withColumnsRenamed(new_names), key).join(target)
+    values = {name: F.coalesce(new, name) for name, new in new_names.items()}
+    differs = any_of(~value.eqNullSafe(F.col(name)) for name, value in values.items())
+    return named.where(differs).withColumns(values).select(*target.columns)
 
 
 def missing_from(target: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.operators.cleaning import normalize_labels, with_year_and_month
 from ratesieve.operators.duplicates import keep_first, one_per_day
-from ratesieve.operators.edits import delete_matching, missing_from, real_changes, update_matching
+from ratesieve.operators.edits import missing_from, real_changes, updated_rows
 from ratesieve.operators.messages import (
     SEND_ORDER,
     earliest_messages,
@@ -22,20 +22,28 @@ from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import KeyedTable, Table
 
 
-@scratch_scope()
-def apply_deletions(table: Table, fixes: DataFrame) -> DataFrame:
-    """Delete the quotes that any ``delete`` request names, and return the stored rows."""
-    named = fixes.where(F.col("fix_kind") == "delete").select(F.col("quote_id").alias("id"))
-    return table.replace(delete_matching(table.read(), named))
+def apply_deletions(table: KeyedTable, fixes: DataFrame) -> DataFrame:
+    """Delete the quotes that any ``delete`` request names, and return the stored rows.
 
+    ``table`` is keyed by ``id``. Only the named ids are written; no quote is rewritten.
+    """
+    table.delete(_requests(fixes, "delete"))
+    return table.read()
 
-@scratch_scope()
-def apply_updates(table: Table, fixes: DataFrame) -> DataFrame:
-    """Overwrite rates by each quote's latest ``update`` request, and return the stored rows."""
-    requests = fixes.where(F.col("fix_kind") == "update")
-    latest = keep_first(requests, ["quote_id"], [F.desc("requested_at"), F.desc("fix_id")])
-    updates = latest.select(F.col("quote_id").alias("id"), *RATES)
-    return table.replace(update_matching(table.read(), updates, ["id"]))
+
+def apply_updates(table: KeyedTable, fixes: DataFrame) -> DataFrame:
+    """Overwrite rates by each quote's latest ``update`` request, and return the stored rows.
+
+    ``table`` is keyed by ``id``. Only the quotes that change are written. In the result,
+    ``was_named`` marks all that a request names, whether or not it changes them.
+    """
+    newest_first = [F.desc("requested_at"), F.desc("fix_id")]
+    latest = keep_first(_requests(fixes, "update"), ["id"], newest_first)
+    updates = materialize(latest.select("id", *RATES))
+    with scratch_scope():
+        table.upsert(updated_rows(table.read(), updates, ["id"]))
+    named = Lookup(updates.select("id", F.lit(True).alias("was_named")), ["id"], is_stored=True)
+    return named.join(table.read(), "left").fillna({"was_named": False})
 
 
 @scratch_scope()
@@ -94,3 +102,7 @@ def refresh_monthly_table(table: KeyedTable, quotes: DataFrame, feed: DataFrame)
     current = keep_first(candidates, QUOTE_KEY, [*latest_first(), "id"])
     table.upsert(monthly_averages(current).withColumn("refreshed", F.lit(True)))
     return table.read()
+
+
+def _requests(fixes: DataFrame, kind: str) -> DataFrame:
+    return fixes.where(F.col("fix_kind") == kind).withColumnRenamed("quote_id", "id")

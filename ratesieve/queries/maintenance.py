@@ -9,7 +9,7 @@ from ratesieve.plans.history import RevisionHistory
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import labelled_quotes, raw_quotes
 from ratesieve.schema import QUOTE_KEY, RATES, SERIES_MONTH
-from ratesieve.sources.inputs import read_input
+from ratesieve.sources.inputs import read_input, working_table
 from ratesieve.sources.scratch import job_folder
 from ratesieve.sources.table import KeyedTable, Table
 
@@ -25,7 +25,7 @@ _MERGED = f"""(
 
 def delete_by_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Delete from a copy of the working table the quotes that analysts asked to delete."""
-    table = Table(spark, f"{job_folder(spark, 'delete', output)}/quotes")
+    table = working_table(spark, f"{job_folder(spark, 'delete', output)}/quotes")
     table.replace(raw_quotes(spark, data_dir))
     return maintenance.apply_deletions(table, read_input(spark, data_dir, "quote_fixes"))
 
@@ -37,7 +37,7 @@ FROM rate_quotes ANTI JOIN quote_fixes ON id = quote_id AND fix_kind = 'delete'
 
 def update_by_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Overwrite rates in a copy of the working table by each quote's latest correction."""
-    table = Table(spark, f"{job_folder(spark, 'update', output)}/quotes")
+    table = working_table(spark, f"{job_folder(spark, 'update', output)}/quotes")
     table.replace(raw_quotes(spark, data_dir))
     return maintenance.apply_updates(table, read_input(spark, data_dir, "quote_fixes"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ratesieve.schema import QUOTE_TYPES, RATE_TYPE, RATES
-from ratesieve.sources.table import Table
+from ratesieve.sources.table import KeyedTable, Table
 
 _QUOTE = ", ".join(f"{name} {kind}" for name, kind in QUOTE_TYPES.items())
 _RATES = ", ".join(f"{name} {RATE_TYPE}" for name in RATES)
@@ -33,9 +33,14 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def working_table(spark: SparkSession, path: str) -> KeyedTable:
+    """A stored table of quotes, which can be updated and deleted by their ``id``."""
+    return KeyedTable(spark, path, ["id"])
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table: the one that a job stored as ``NAME``, or else ``NAME.parquet``."""
-    stored = Table(spark, f"{data_dir}/{name}")
+    stored = (working_table if name == "rate_quotes" else Table)(spark, f"{data_dir}/{name}")
     if stored.exists():
         return stored.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

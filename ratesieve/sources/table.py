@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from ratesieve.operators.skew import Lookup
 from ratesieve.sources import files
-from ratesieve.sources.versions import VersionedFolder
+from ratesieve.sources.versions import LESS, MORE, Version, VersionedFolder
 
 Parts = Collection[int] | None
 
@@ -30,7 +30,10 @@ class Table(VersionedFolder):
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The rows as of now, or those of some ``parts``. Later writes do not change them."""
-        return self._scan([version.path for version in self.current_versions()], parts)
+        versions = self.current_versions()
+        if any(version.kind == LESS for version in versions):
+            raise ValueError(f"{self.path} has deleted keys: read it as a KeyedTable")
+        return self._scan([version.path for version in versions], parts)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts to which ``rows`` belong."""
@@ -59,7 +62,7 @@ class Table(VersionedFolder):
             # A stream commits its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return self._scan([path])
-        with self.new_version(is_full=False, number=batch_id) as path:
+        with self.new_version(MORE, batch_id) as path:
             stored = self._write(rows, path)
         self._schema = rows.schema
         return stored
@@ -93,9 +96,9 @@ class KeyedTable(Table):
     """A table in which the rows that a later write has for a key replace all earlier ones.
 
     With ``combine``, a key's rows are merged into one instead, by the aggregate that it names for
-    each column. An upsert writes only the changed rows, so its cost does not grow with the table.
-    Reading resolves them, and once ``max_versions`` have piled up they are folded into one. A
-    ``part`` must depend on the key alone.
+    each column. An upsert writes only the changed rows and a delete only their keys, so neither
+    costs more as the table grows. Reading resolves them, and once ``max_versions`` have piled up
+    they are folded into one. A ``part`` must depend on the key alone.
     """
 
     def __init__(
@@ -118,23 +121,29 @@ class KeyedTable(Table):
         if len(versions) == 1 or self.combine:
             rows = self._scan([version.path for version in versions], parts)
             return rows if len(versions) == 1 else self._combined(rows)
-        base, *later = (
-            self._scan([version.path], parts).withColumn("_version", F.lit(version.number))
-            for version in versions
-        )
-        changes = reduce(DataFrame.unionByName, later)
-        newest = changes.groupBy(*self.key).agg(F.max("_version").alias("_newest"))
-        rows = base.unionByName(changes)
+        stored = {version: self._numbered(version, parts) for version in versions}
+        changes = [stored[version].select(*self.key, "_version") for version in versions[1:]]
+        by_key = reduce(DataFrame.union, changes).groupBy(*self.key)
+        newest = by_key.agg(F.max("_version").alias("_newest"))
+        written = [stored[version] for version in versions if version.kind != LESS]
+        rows = reduce(DataFrame.unionByName, written)
         is_superseded = F.col("_version") < F.col("_newest")
         return Lookup(newest, self.key, True).join(rows, "anti", is_superseded).drop("_version")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Merge ``rows`` into the table, and return this change as stored."""
         change = self.append(self._combined(rows) if self.combine else rows, batch_id)
-        if len(self.current_versions()) >= self.max_versions:
-            self.compact()
+        self._compact_if_due()
         return change
 
+    def delete(self, keys: DataFrame) -> None:
+        """Take the rows of ``keys`` out of the table. Unknown and repeated keys do no harm."""
+        if self.combine:
+            raise ValueError("rows that are combined cannot be deleted")
+        with self.new_version(LESS) as path:
+            keys.select(*self.key).write.parquet(path)
+        self._compact_if_due()
+
     def compact(self) -> None:
         """Fold the current versions into one folder that any Parquet reader can use.
 
@@ -146,6 +155,16 @@ class KeyedTable(Table):
                 self._write(self.read(), path)
             self.drop(before=earlier[0].number)
 
+    def _compact_if_due(self) -> None:
+        if len(self.current_versions()) >= self.max_versions:
+            self.compact()
+
+    def _numbered(self, version: Version, parts: Parts) -> DataFrame:
+        """A version's rows, or its deleted keys, with its number."""
+        paths = [version.path]
+        rows = self._open(paths, None) if version.kind == LESS else self._scan(paths, parts)
+        return rows.withColumn("_version", F.lit(version.number))
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
         return rows.groupBy(*self.key).agg(*merged)

@@ -16,12 +16,15 @@ from ratesieve.sources import files
 
 _MARKER = "_FINISHED"
 
+# The kinds of version: one supersedes all before it, one adds rows, and one lists deleted keys.
+FULL, MORE, LESS = "full", "more", "less"
+
 
 class Version(NamedTuple):
-    """One finished write. A full one supersedes all earlier versions; any other adds to them."""
+    """One finished write."""
 
     number: int
-    is_full: bool
+    kind: str
     path: str
 
 
@@ -43,7 +46,7 @@ class VersionedFolder:
 
     def addition_path(self, number: int) -> str | None:
         """Where the addition with this number was written, if it has finished."""
-        markers = files.matching(self.spark, f"{self.path}/{number:08d}-more-*/{_MARKER}")
+        markers = files.matching(self.spark, f"{self.path}/{number:08d}-{MORE}-*/{_MARKER}")
         return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
     def current_versions(self) -> list[Version]:
@@ -51,15 +54,14 @@ class VersionedFolder:
         versions = self._finished()
         if not versions:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        start = max((at for at, version in enumerate(versions) if version.is_full), default=0)
+        start = max((at for at, each in enumerate(versions) if each.kind == FULL), default=0)
         return versions[start:]
 
     @contextmanager
-    def new_version(self, is_full: bool = True, number: int | None = None) -> Iterator[str]:
+    def new_version(self, kind: str = FULL, number: int | None = None) -> Iterator[str]:
         """Yield a path to write to, which becomes visible if the block ends without an error."""
         if number is None:
             number = max((version.number for version in self._finished()), default=-1) + 1
-        kind = "full" if is_full else "more"
         prefix = f"{number:08d}-{kind}-{self.run_id}".rstrip("-")
         folder = files.OwnFolder(self.spark, self.path, prefix)
         self._written.append((number, folder))
@@ -83,5 +85,6 @@ class VersionedFolder:
         for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
             number, kind, *_ = path.rpartition("/")[2].split("-")
-            versions.append(Version(int(number), kind == "full", path))
-        return sorted(versions)
+            versions.append(Version(int(number), kind, path))
+        # A compaction takes the number of the last version that it folds, and follows that.
+        return sorted(versions, key=lambda each: (each.number, each.kind == FULL, each.path))

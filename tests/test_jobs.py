@@ -13,7 +13,7 @@ from ratesieve.plans.staged_cleaning import run_cleaning
 from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import CENTRAL, QUOTE_KEY, RATES, SERIES_MONTH
 from ratesieve.sources import files
-from ratesieve.sources.inputs import read_input
+from ratesieve.sources.inputs import read_input, working_table
 from ratesieve.sources.table import KeyedTable, Table
 from tests.builders import frame, message, quote, rate, series, write_inputs
 from tests.comparison import assert_same_table, physical_plan, rows_of
@@ -189,7 +189,7 @@ class TestExtractRun:
 class TestRepeatedMaintenance:
     @pytest.fixture
     def table(self, spark, output):
-        table = Table(spark, f"{output}/quotes")
+        table = working_table(spark, f"{output}/quotes")
         table.replace(frame(spark, series([100, 101])))
         return table
 
@@ -207,6 +207,24 @@ class TestRepeatedMaintenance:
             maintenance.apply_deletions(table, frame(spark, fixes, "quote_fixes"))
             assert rows_of(table.read(), "id", *RATES) == [(1, 99.5, 3, 100.5)]
 
+    def test_fixes_write_only_what_changes_and_reach_later_jobs(self, spark, tmp_path, output):
+        table, when = working_table(spark, f"{output}/rate_quotes"), datetime(2022, 1, 1)
+        table.replace(frame(spark, series([100, 101, 102, 103])))
+        before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
+        fixes = [
+            (1, 1, when, "update", None, rate(100), None, None),
+            (2, 2, when, "update", None, rate(7), None, None),
+            (3, 3, when, "delete", None, None, None, None),
+        ]
+        main(["fix", "--data", write_inputs(tmp_path, quote_fixes=fixes), "--output", output])
+
+        quotes = read_input(spark, output, "rate_quotes")
+        assert rows_of(quotes, "id", CENTRAL) == [(1, 100), (2, 7), (4, 103)]
+        assert "SortMergeJoin" not in physical_plan(quotes)
+        assert all(path.read_bytes() == content for path, content in before.items())
+        written = [spark.read.parquet(version.path) for version in table.current_versions()[1:]]
+        assert [rows_of(rows, "id") for rows in written] == [[(2,)], [(3,)]]
+
     def test_append(self, spark, table):
         feed = frame(spark, FEED, "quote_feed")
         assert rows_of(maintenance.append_missing(table, feed), "id", CENTRAL) == [(3, 300)]

@@ -65,6 +65,27 @@ def test_upserts_keep_the_newest_row_of_a_key_across_compaction(spark, output):
     assert min(Path(output).iterdir()).name.startswith("00000002")
 
 
+@pytest.mark.parametrize("max_versions", [2, 32])
+def test_a_deleted_key_stays_away_until_it_is_written_again(spark, output, max_versions):
+    part = F.pmod(F.hash("key"), F.lit(2))
+    table = KeyedTable(spark, output, ["key"], max_versions=max_versions, part=part)
+    table.replace(frame(spark, [(1, "a"), (2, "a"), (3, "a"), (None, "a")], PAIRS))
+    table.delete(frame(spark, [(1,), (1,), (2,), (None,), (9,)], "key int"))
+    assert rows_of(table.read()) == [(3, "a")]
+    table.upsert(frame(spark, [(2, "b"), (9, "b")], PAIRS))
+    assert rows_of(table.read([0, 1])) == [(2, "b"), (3, "a"), (9, "b")]
+
+
+def test_a_reader_that_does_not_know_the_key_is_refused_after_a_delete(spark, output):
+    table = KeyedTable(spark, output, ["id"])
+    table.replace(spark.range(2))
+    table.delete(spark.range(1))
+    with pytest.raises(ValueError, match="deleted keys"):
+        Table(spark, output).read()
+    table.compact()
+    assert rows_of(Table(spark, output).read()) == [(1,)]
+
+
 def test_a_batch_replayed_after_compaction_is_not_summed_twice(spark, output):
     for batch_id in (0, 1, 1):
         table = KeyedTable(spark, output, ["key"], combine={"n": F.sum}, max_versions=2)
