@@ -85,7 +85,7 @@ _BSD_THIRD_CLAUSE = (
 _UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 _RESERVATION = "All rights reserved"
 
-TEMPLATES = (
+_WORDINGS = (
     *(
         LicenseTemplate(identifier, usage, name, f"Licensed under the {name}")
         for identifier, usage, names in _SOFTWARE_NAMES
@@ -111,6 +111,15 @@ TEMPLATES = (
     LicenseTemplate("All-Rights-Reserved", "reserved", _RESERVATION, _RESERVATION),
 )
 
+# The machine-readable tag that source files carry in place of a notice, for each license above.
+_TAGS = {
+    name: LicenseTemplate(name, usage, f"Identifier: {name}", f"SPDX-License-Identifier: {name}")
+    for name, usage, _, _ in _WORDINGS
+    if usage != "reserved"
+}
+
+TEMPLATES = (*_WORDINGS, *_TAGS.values())
+
 # Word stems of which every license notice holds at least one.
 CUES = ("licen", "rights", "permission", "redistribut", "domain", "commons", "cc by", "cc0")
 

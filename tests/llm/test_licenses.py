@@ -62,3 +62,10 @@ def test_a_template_that_no_cue_leads_to_is_refused(spark):
     assert listed(find_licenses(docs, house, cues=["staff"]), "usage") == [("reserved",)]
     with pytest.raises(ValueError, match="House"):
         find_licenses(docs, house)
+
+
+def test_a_machine_readable_tag_names_its_license(spark):
+    names = ["MIT", "GPL-3.0", "LGPL-3.0", "CC-BY-4.0", "CC-BY-NC-SA-4.0", "BSD-3-Clause"]
+    texts = [f"// SPDX-License-Identifier: {name}\nint main();" for name in [*names, "Other-1.0"]]
+    found = listed(find_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses")
+    assert found == list(enumerate([*([name] for name in names), []]))
