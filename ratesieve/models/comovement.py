@@ -1,9 +1,8 @@
 """Clustering series by how their monthly changes move together.
 
 Series that move alike in a year tend to share a random-projection signature of that year (Charikar,
-2002). Each is compared only with the best-covered series of its signatures, so the work is linear
-in the data. The pairs whose exact correlation is high are linked, and the groups are the connected
-components of the links, however many there are.
+2002). Any two that share one are linked if their exact correlation is high, and the groups are the
+connected components of the links, however many there are.
 """
 
 import math
@@ -103,14 +102,40 @@ def _own_moves(levels: DataFrame) -> DataFrame:
 
 
 def _links(moves: DataFrame, settings: Clustering) -> DataFrame:
-    """The pairs of a series and the leader of one of its signatures that truly move together."""
+    """Pairs that connect all the series that share a signature and truly move together.
+
+    Comparing each series with the leaders of its signatures connects most of a bloc. Only the pairs
+    that are still apart are compared after that, so a large bloc need not meet itself pair by pair.
+    """
     moves = moves.where(-F.col("series.rank") >= settings.min_months)
     count = max(moves.select("series").distinct().count(), 2)
     signed = materialize(_signatures(moves, settings.bands, bits=count.bit_length() + 1))
+    cores = connected_components(_verified(_leader_pairs(signed), moves, count, settings))
+    return _verified(_pairs_apart(signed, cores), moves, count, settings).union(cores)
+
+
+def _leader_pairs(signed: DataFrame) -> DataFrame:
+    """Each series with the ``leader``, the best-covered series, of each of its signatures."""
     leaders = signed.groupBy("signature").agg(F.min("series").alias("leader"))
     pairs = Lookup(leaders, ["signature"]).join(signed).where(F.col("series") != F.col("leader"))
-    pairs = pairs.select("series", "leader").distinct()
+    return pairs.select("series", "leader").distinct()
+
+
+def _pairs_apart(signed: DataFrame, cores: DataFrame) -> DataFrame:
+    """All pairs that share a signature but no component of ``cores``. The better covered leads."""
+    rooted = Lookup(cores.toDF("series", "root"), ["series"], is_stored=True).join(signed, "left")
+    placed = rooted.select("signature", F.coalesce("root", "series").alias("core"), "series")
+    others = placed.toDF("signature", "other_core", "other")
+    # Meeting a signature's cores before their members never forms the pairs within a core.
+    present = Lookup(others.drop("other").distinct(), ["signature"])
+    apart = present.join(placed).where(F.col("core") < F.col("other_core"))
+    pairs = apart.join(others, ["signature", "other_core"])
+    ends = F.greatest("series", "other").alias("series"), F.least("series", "other").alias("leader")
+    return pairs.select(*ends).distinct()
+
 
+def _verified(pairs: DataFrame, moves: DataFrame, count: int, settings: Clustering) -> DataFrame:
+    """The ``pairs`` that move together, and more so than chance allows among ``count`` series."""
     compared = _correlate(moves.join(pairs, "series"), moves.toDF("leader", "month", "other"))
     # By Fisher's transformation, this is about standard normal for unrelated series.
     evidence = F.atanh("correlation") * F.sqrt(F.col("shared_months") - 3)
