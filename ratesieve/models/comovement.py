@@ -29,14 +29,15 @@ class Clustering:
     """Two series are linked if they reach ``link_correlation``, and more than chance would allow.
 
     A series without links joins the group of its label if it reaches ``min_correlation`` with that
-    group's mean. Either takes ``min_months`` in common. More ``bands``, the signatures per year,
-    find weaker links at more cost.
+    group's mean. Either takes ``min_months`` in common. In each whole year that they share, two
+    series just at ``link_correlation`` are overlooked with about ``miss_chance``, however many
+    series there are. A smaller chance takes more signatures.
     """
 
     link_correlation: float = 0.7
     min_correlation: float = 0.5
     min_months: int = 12
-    bands: int = 8
+    miss_chance: float = 0.001
 
 
 def comovement_groups(levels: DataFrame, settings: Clustering | None = None) -> DataFrame:
@@ -109,7 +110,8 @@ def _links(moves: DataFrame, settings: Clustering) -> DataFrame:
     """
     moves = moves.where(-F.col("series.rank") >= settings.min_months)
     count = max(moves.select("series").distinct().count(), 2)
-    signed = materialize(_signatures(moves, settings.bands, bits=count.bit_length() + 1))
+    bits = count.bit_length() + 1
+    signed = materialize(_signatures(moves, _bands(bits, settings), bits))
     cores = connected_components(_verified(_leader_pairs(signed), moves, count, settings))
     return _verified(_pairs_apart(signed, cores), moves, count, settings).union(cores)
 
@@ -146,10 +148,20 @@ def _verified(pairs: DataFrame, moves: DataFrame, count: int, settings: Clusteri
     ).select("series", "leader")
 
 
+def _bands(bits: int, settings: Clustering) -> int:
+    """How many signatures of ``bits`` planes a year needs to keep to the ``miss_chance``."""
+    same_side = 1 - math.acos(settings.link_correlation) / math.pi
+    # All of b signatures, each shared with chance p, differ with a chance below exp(-b * p).
+    return math.ceil(-math.log(settings.miss_chance) / same_side**bits)
+
+
 def _signatures(moves: DataFrame, bands: int, bits: int) -> DataFrame:
     """For each series, year and band: a hash of its sides of ``bits`` random planes."""
     years = moves.groupBy("series", F.floor(F.col("month") / 12).alias("year"))
     banded = years.agg(F.sort_array(F.collect_list(F.struct("month", "move"))).alias("moves"))
+    # Spark cannot see how far the bands multiply these rows, and would leave them to few tasks.
+    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    banded = banded.repartition(tasks)
     banded = banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
 
     def side(plane: Column) -> Column:

@@ -5,6 +5,7 @@ from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,3 +64,19 @@ def test_series_that_fail_against_their_leader_still_meet(spark, cramped_spark,
     expected = brute_force_groups(histories)
     assert sorted(map(len, expected)) == [2, 3, 4]
     assert found_groups(spark, histories) == found_groups(cramped_spark, histories) == expected
+
+
+def test_pairs_just_above_the_link_correlation_are_all_found(spark):
+    rng = np.random.default_rng(2)
+    histories = list(rng.normal(size=(70, 48)))
+    histories += [partner(rng, history, 0.71) for history in histories]
+    expected = brute_force_groups(histories)
+    assert len(expected) == 70
+    assert found_groups(spark, histories) == expected
+
+
+@pytest.mark.parametrize("bits", [3, 11, 18, 21])
+def test_longer_signatures_miss_no_more_pairs(bits):
+    settings = comovement.Clustering()
+    shared = (1 - math.acos(settings.link_correlation) / math.pi) ** bits
+    assert (1 - shared) ** comovement._bands(bits, settings) <= settings.miss_chance
