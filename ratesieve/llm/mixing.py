@@ -32,12 +32,7 @@ _PLAN = (
 
 
 def plan_mix(
-    docs: DataFrame,
-    weights: Weights,
-    budget: float = 1.0,
-    max_repeats: int = 2,
-    seed: int = 0,
-    max_patterns: int = 10_000,
+    docs: DataFrame, weights: Weights, budget: float = 1.0, max_repeats: int = 2, seed: int = 0
 ) -> DataFrame:
     """Decide how often each row is taken, so that its ``source`` gets its share of the words.
 
@@ -47,9 +42,8 @@ def plan_mix(
     ``repeats``, at most ``max_repeats``. A source misses its target by at most half a document, and
     the outcome depends on ``seed`` but not on the partitioning.
 
-    The network has a node per source and for the ``max_patterns`` heaviest patterns of copied
-    texts. Lighter patterns are pooled by source and number of copies: each source gets its share of
-    such a text and pays for repeating it, but cannot trade that share with another source.
+    The network has a node per source and per pattern of copied texts, however light. It is solved
+    in one process, whose memory grows with the pairs of a pattern and a source that holds it.
 
     A null source is a source. One without a weight is not taken, nor is a null or wordless text.
     Texts of any length count whole. Rows equal in id (null or not), source and text are drawn
@@ -61,7 +55,7 @@ def plan_mix(
     entries = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
     entries = entries.withColumn("weight", F.col("size") * F.col("rows"))
 
-    patterned = _with_patterns(entries, max_patterns)
+    patterned = _with_patterns(entries)
     cells = patterned.groupBy("pattern", "source").agg(_total("weight"), _total("fresh")).collect()
     plan = _plan_cells(cells, weights, budget, max_repeats)
     lookup = Lookup(small_table(docs.sparkSession, plan, _PLAN), ["pattern", "source"], True)
@@ -133,7 +127,7 @@ def route_words(
     return [network.flow(arc) for arc in arcs]
 
 
-def _with_patterns(entries: DataFrame, max_patterns: int) -> DataFrame:
+def _with_patterns(entries: DataFrame) -> DataFrame:
     """The entries with their ``pattern``, and as ``fresh`` their share of their text's words."""
     content = ["text_hash", "size"]
     held = entries.where(F.col("size") > 0).groupBy(*content, "source").agg(_total("rows"))
@@ -142,17 +136,10 @@ def _with_patterns(entries: DataFrame, max_patterns: int) -> DataFrame:
     magnitude = F.floor(F.log2("copies"))
     texts = texts.withColumnRenamed("rows", "copies")
     copied = materialize(texts.withColumn("pattern", F.xxhash64("members", magnitude)))
-    patterns = copied.groupBy("pattern").agg(F.sum(F.col("size") * F.col("copies")).alias("weight"))
-    heaviest = patterns.orderBy(F.desc("weight"), "pattern").limit(max_patterns)
-    chosen = F.broadcast(heaviest.select("pattern", F.lit(True).alias("is_heavy")))
-    marked = entries.join(copied.join(chosen, "pattern", "left"), content, "left")
-
-    pool = F.when(F.col("copies") > 1, F.xxhash64(F.lit("pool"), "source", magnitude))
-    pattern = F.when(F.col("is_heavy"), F.col("pattern")).otherwise(pool)
+    marked = entries.join(copied, content, "left")
     # Decimals add up alike in any order.
     fresh = (F.col("weight") / F.coalesce("copies", F.lit(1))).cast("decimal(18,6)")
-    added = [pattern.alias("pattern"), fresh.alias("fresh")]
-    return materialize(marked.select(*entries.columns, *added))
+    return materialize(marked.select(*entries.columns, "pattern", fresh.alias("fresh")))
 
 
 def _plan_cells(cells: list[Row], weights: Weights, budget: float, max_repeats: int) -> list[tuple]:

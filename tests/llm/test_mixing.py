@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import product
+from itertools import combinations, product
 
 import pytest
 
@@ -11,6 +11,13 @@ from tests.llm.corpus import DOCS, documents, listed, odd_rows, some_words, word
 
 SOURCED = f"{DOCS}, source string"
 
+# Over ten thousand patterns of 18 words: each two of these sources share a text.
+CROWD = [
+    (-1, f"{a} {b}" + " filler" * 7, f"crowd {source}")
+    for a, b in combinations(range(143), 2)
+    for source in (a, b)
+]
+
 
 def test_what_a_small_source_cannot_supply_is_shared_by_weight():
     sizes = {"a": 10, "b": 45, "c": 1000, None: 1000, "empty": 0, "unweighted": 50}
@@ -52,10 +59,11 @@ def rows():
     return [(n, rng.choice(texts), source) for n, source in enumerate(sources)] + odd
 
 
-@pytest.mark.parametrize("max_patterns", [10_000, 2])
-def test_every_source_comes_within_half_a_document_of_its_target(spark, rows, max_patterns):
-    weights = {"hot": 2, "b": 1, "É": 5, None: 0.25}
-    planned = plan_mix(documents(spark, rows, SOURCED), weights, 1.5, max_patterns=max_patterns)
+@pytest.mark.parametrize("crowd", [[], CROWD], ids=["few patterns", "many patterns"])
+def test_every_source_comes_within_half_a_document_of_its_target(spark, rows, crowd):
+    rows = rows + crowd
+    weights = {"hot": 2, "b": 1, "É": 5, None: 0.25} | {row[2]: 0.5 for row in crowd}
+    planned = plan_mix(documents(spark, rows, SOURCED), weights, 1.5)
     found = planned.collect()
     sizes = {s: sum(len(words_of(row[1])) for row in rows if row[2] == s) for s in weights}
     targets = source_targets(sizes, weights, 1.5 * sum(sizes.values()), 2)
@@ -90,10 +98,21 @@ def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     assert mixed == sorted([*product(shared, ["narrow"]), *product(own, ["wide"])])
 
 
-@pytest.mark.parametrize("max_patterns", [10_000, 0])
-def test_copies_count_as_repetition_however_light_their_pattern_is(spark, max_patterns):
+@pytest.mark.parametrize("crowd", [[], CROWD], ids=["few patterns", "many patterns"])
+def test_copies_count_as_repetition_however_light_their_pattern_is(spark, crowd):
     texts = ["much copied"] * 60 + [f"own {n}" for n in range(20)]
-    docs = documents(spark, [(n, text, "a") for n, text in enumerate(texts)], SOURCED)
-    planned = plan_mix(docs, {"a": 1}, budget=21 / 80, max_patterns=max_patterns)
+    rows = [(n, text, "a") for n, text in enumerate(texts)]
+    rows += [(doc_id, f"{text} " * 7, source) for doc_id, text, source in crowd]
+    budget = 42 / sum(len(words_of(row[1])) for row in rows)
+    planned = plan_mix(documents(spark, rows, SOURCED), {"a": 1}, budget)
     taken = listed(planned.where("repeats > 0"), "text", "repeats")
     assert taken == [(text, 1) for text in sorted(set(texts))]
+
+
+def test_no_text_is_repeated_while_the_lightest_of_many_patterns_has_fresh_ones(spark):
+    shared, own = ([f"{kind}{n}" for n in range(4)] for kind in ("shared", "own"))
+    held = [*product(shared, "abcd"), *product(own, "a")]
+    rows = [(n, *row) for n, row in enumerate(held)] + CROWD
+    budget = 8 / sum(len(words_of(row[1])) for row in rows)
+    mixed = listed(mix_sources(documents(spark, rows, SOURCED), {"a": 1}, budget), "text")
+    assert [text for (text,) in mixed] == own + shared
