@@ -55,6 +55,40 @@ def map_texts(
     return step(as_bytes(text), *others)
 
 
+def map_slices(
+    function: Callable[[pa.Array], Sequence | pa.Array], schema: str, column: Column
+) -> Column:
+    """A column of type ``schema``, computed by ``function`` for one Arrow slice at a time.
+
+    Each slice's values are handed back at once, which suits results far larger than their input.
+    """
+    spark_type = DataType.fromDDL(schema)
+    arrow_type = to_arrow_type(spark_type)
+
+    def for_batches(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for array in arrays:
+            rows = len(array) * CHUNK_BYTES // (array.nbytes + 1) + 1
+            for start in range(0, len(array), rows):
+                yield pa.array(function(array[start : start + rows]), arrow_type)
+
+    return F.arrow_udf(for_batches, spark_type).asNondeterministic()(column)
+
+
+class Memo(dict):
+    """The results of ``compute`` by argument. It keeps only short ones, and starts over if full."""
+
+    def __init__(self, compute: Callable, max_entries: int = 1 << 19, max_length: int = 48):
+        self._compute, self._max_entries, self._max_length = compute, max_entries, max_length
+
+    def __missing__(self, argument: Sequence) -> object:
+        result = self._compute(argument)
+        if len(argument) <= self._max_length:
+            if len(self) >= self._max_entries:
+                self.clear()
+            self[argument] = result
+        return result
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """The positions at which a run of rows with equal ``keys`` begins."""
     begins = np.ones(len(keys[0]), bool)
