@@ -1,10 +1,11 @@
-"""Ready-made corpus queries: functions of ``(spark, data_dir)`` with one row per document.
+"""Ready-made corpus queries: functions of ``(spark, data_dir)``, most with one row per document.
 
 Each applies an operator, with the settings used in production, to the whole ``documents`` table and
 reduces its texts and spans to counts and digests, which are cheap to store and to compare between
 runs. Where SQL can state a result, ``NAME_SQL`` beside the query does so in DuckDB's dialect.
 """
 
+import os
 from itertools import cycle
 from string import ascii_lowercase, ascii_uppercase
 
@@ -12,6 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import evaluated_once
+from ratesieve.llm.alignment import LinkCounts, TokenizerPair, align_tokens
+from ratesieve.llm.byte_pairs import BytePairCode, decode_ids, encode_texts, packed_ids
+from ratesieve.llm.collocations import best_collocations, find_collocations
 from ratesieve.llm.columns import whole_text, words
 from ratesieve.llm.decontamination import find_leaks
 from ratesieve.llm.licenses import find_licenses
@@ -36,6 +40,14 @@ SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
 MAX_REPEATS = 2
 SHARDS = 8
+PHRASE_WORDS = 4
+PHRASE_MIN_COUNT = 30
+PHRASE_ABSORBED_SHARE = 0.8
+PHRASES_PER_LANGUAGE = 2000
+
+# The vocabulary files, in a folder that is given or else named by the variable TOKENIZER_DIR.
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 # One in this many documents is held out: no model learns from its labels.
 FOLDS = 5
@@ -240,6 +252,73 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's most tightly bound phrases.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` all words.
+    """
+    docs = read_table(spark, data_dir)
+    found = find_collocations(docs, PHRASE_WORDS, PHRASE_MIN_COUNT, PHRASE_ABSORBED_SHARE)
+    counts = {"count": "a", "first_count": "l", "rest_count": "r", "n_words": "n"}
+    best = best_collocations(found, PHRASES_PER_LANGUAGE).withColumnsRenamed(counts)
+    return best.select("lang", "rank", "phrase", *counts.values(), "score", "preceded", "followed")
+
+
+PHRASE_COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[.,;:!?\x0A-\x0D]')),
+        '[^\x20\x09]+') AS words
+    FROM documents),
+counts AS (
+    SELECT lang, words[i:i + width - 1] AS part, count(*) AS f,
+        count(*) FILTER (i > 1) AS preceded, count(*) FILTER (i + width <= len(words)) AS followed
+    FROM pieces, range(1, 5) widths(width), unnest(range(1, len(words) - width + 2)) starts(i)
+    GROUP BY ALL HAVING f >= 30),
+weakest AS (
+    SELECT c.*, x.f AS l, y.f AS r, (2000000 * c.f::HUGEINT // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(part))) AS k FROM counts) c
+    JOIN counts x ON x.lang = c.lang AND x.part = c.part[:k]
+    JOIN counts y ON y.lang = c.lang AND y.part = c.part[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.part ORDER BY score, k) = 1),
+inner_parts AS (
+    SELECT lang, part[i:j] AS part, f FROM counts, range(1, 4) firsts(i), range(2, 5) lasts(j)
+    WHERE i < j AND j <= len(counts.part) AND j - i + 1 < len(counts.part)),
+kept AS (
+    SELECT *, array_to_string(part, ' ') AS phrase FROM weakest w
+    ANTI JOIN inner_parts p ON p.lang = w.lang AND p.part = w.part AND 100 * p.f >= 80 * w.f)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, f DESC, phrase) AS rank,
+    phrase, f AS a, l, r, n, score, preceded, followed
+FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def token_round_trips(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of tokens, and digests of their ids and of what they decode to."""
+    code = BytePairCode.from_file(_tokenizer_path(tokenizer_dir, MULTILINGUAL_RANKS))
+    return decode_ids(encode_texts(read_table(spark, data_dir), code), code).select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def token_alignments(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How two tokenizations of each document match up, and how usual its matches are."""
+    pair = TokenizerPair(*[_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS])
+    return LinkCounts(align_tokens(read_table(spark, data_dir), pair)).documents()
+
+
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _verdict(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted")]

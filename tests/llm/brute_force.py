@@ -2,13 +2,21 @@
 
 import re
 import string
+from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterable, Sequence
-
+from functools import cache
+from hashlib import sha256
+from itertools import accumulate
+from pathlib import Path
+
+import tiktoken
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
 from ratesieve.llm.secret_scan import SecretRule
-from tests.llm.corpus import words_of
+from tests.llm.corpus import tokenizer_file, words_of
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -113,3 +121,94 @@ def base_counts(text: str | None) -> tuple:
         repeated,
         len(words) < 20 or 100 * repeated > 30 * len(words),
     )
+
+
+def phrase_counts(rows: Iterable[tuple], max_words: int) -> Counter:
+    """How often each language and tuple of words occurs in rows of language and text."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").translate(_LOWER)):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            counts[lang, ()] += len(words)
+            for width in range(1, max_words + 1):
+                counts.update((lang, window) for window in windows(words, width))
+    return counts
+
+
+def collocations(rows: Iterable[tuple], max_words: int, min_count: int, top: int) -> list[tuple]:
+    """Rows of language, rank, phrase, its count, those of its parts and of all words, and score."""
+    f = phrase_counts(rows, max_words)
+    candidates = [key for key, a in f.items() if len(key[1]) > 1 and a >= min_count]
+    absorbed = {
+        (lang, inner)
+        for lang, words in candidates
+        for width in range(2, len(words))
+        for inner in windows(words, width)
+        if 100 * f[lang, words] >= 80 * f[lang, inner]
+    }
+    rated = []
+    for lang, words in set(candidates) - absorbed:
+        a = f[lang, words]
+        cuts = [(f[lang, words[:k]], f[lang, words[k:]]) for k in range(1, len(words))]
+        parts = min(cuts, key=lambda cut: 2_000_000 * a // sum(cut))
+        rated.append((lang, " ".join(words), a, *parts, f[lang, ()], 2_000_000 * a // sum(parts)))
+    ranks, ranked = Counter(), []
+    for lang, *rest in sorted(rated, key=lambda row: (-row[6], -row[2], row[1].encode())):
+        ranks[lang] += 1
+        ranked.append((lang, ranks[lang], *rest))
+    return sorted(row for row in ranked if row[1] <= top)
+
+
+@cache
+def library_encoding(name: str) -> tiktoken.Encoding:
+    entries = map(bytes.split, Path(tokenizer_file(name)).read_bytes().splitlines())
+    return encoding_of({b64decode(spelling): int(rank) for spelling, rank in entries})
+
+
+def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+@cache
+def _tokenizers() -> tuple[Tokenizer, SentencePieceProcessor]:
+    a = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    a.encode_special_tokens = True
+    return a, SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+
+
+def alignment(text: str | None) -> tuple[list, list, list, list]:
+    """Both id lists of a whole text, and the position pairs that start groups and that link."""
+    first, second = _tokenizers()
+    a, b = first.encode(f" {text}", add_special_tokens=False), second.encode(text or "")
+    pieces = [
+        bytes([int(piece[1:-1], 16)]) if second.is_byte(at) else piece.replace("▁", " ").encode()
+        for at, piece in zip(b, map(second.id_to_piece, b))
+    ]
+    if not text or b"".join(pieces) != f" {text}".encode():
+        return [], [], [], []
+    sides = a.tokens, pieces
+    owners = [[at for at, token in enumerate(side) for _ in token] for side in sides]
+    a_ends, b_ends = (set(accumulate(map(len, side), initial=0)) for side in sides)
+    starts = [pair for at, pair in enumerate(zip(*owners)) if at in a_ends and at in b_ends]
+    return a.ids, b, starts, sorted(set(zip(*owners, strict=True)))
+
+
+def alignment_summaries(rows: Sequence[tuple]) -> list[tuple]:
+    """Rows of id, tokens of A and B, groups, links, best links, summed counts and group digest."""
+    aligned = [alignment(text) for _, text in rows]
+    linked = [[(a[i], b[j]) for i, j in links] for a, b, _, links in aligned]
+    counts, highest = Counter(pair for pairs in linked for pair in set(pairs)), Counter()
+    for (a_id, _), n_docs in counts.items():
+        highest[a_id] = max(highest[a_id], n_docs)
+    outcome = []
+    for (doc_id, _), (a, b, starts, _), pairs in zip(rows, aligned, linked):
+        groups = [
+            f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}"
+            for (i, j), (k, m) in zip(starts, [*starts[1:], (len(a), len(b))])
+        ]
+        digest = sha256(";".join(groups).encode()).hexdigest() if groups else ""
+        usual = sum(counts[p] == highest[p[0]] for p in pairs), sum(counts[p] for p in pairs)
+        outcome.append((doc_id, len(a), len(b), len(groups), len(pairs), *usual, digest))
+    return outcome

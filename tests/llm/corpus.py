@@ -1,5 +1,6 @@
 """Made-up documents for the tests: random syllables, and rows that are odd in every way."""
 
+import os
 import random
 import re
 from collections.abc import Iterable, Sequence
@@ -19,6 +20,10 @@ TABLES = {
 }
 
 _SYLLABLES = "ka lo mi ren tu sha vé ö dan pi wes no gu ber".split()
+_SCRAPS = (
+    *"   \n\n\t\r\v\x1c\x85\xa0\u180e\u2028\ufeff\0.,;:!?'\"(-/",
+    *"a Th the ing s 's 'll 'T 7 2024 ½ é e\u0301 ß İ 日本語 😀 <s> <0x41> <|endoftext|>".split(),
+)
 
 
 def some_words(rng: random.Random, count: int) -> list[str]:
@@ -32,6 +37,15 @@ def prose(rng: random.Random, lines: int = 4) -> str:
     return "\n".join(f"{sentence()} {sentence()}" for _ in range(lines))
 
 
+def jumble(rng: random.Random, length: int) -> str:
+    """Scraps that tokenizers treat specially, in any order."""
+    return "".join(rng.choices(_SCRAPS, k=length))
+
+
+def tokenizer_file(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 

@@ -31,6 +31,9 @@ QUERIES = (
     queries.quality_verdicts,
     queries.toxicity_scores,
     queries.balanced_shards,
+    queries.phrase_collocations,
+    queries.token_round_trips,
+    queries.token_alignments,
 )
 
 
@@ -138,6 +141,28 @@ def test_gives_the_rows_of_its_sql(result_of, sample_dir, query, statement):
         assert result_of(query) == in_order(connection.sql(statement).fetchall())
 
 
+def test_phrase_collocations(result_of, tables, sample_dir):
+    found = sorted(result_of(queries.phrase_collocations))
+    rows = [(lang, text) for _, text, lang, *_ in tables["documents"]]
+    assert len(found) > 100
+    assert [row[:8] for row in found] == brute_force.collocations(rows, 4, 30, 2000)
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        assert found == sorted(connection.sql(queries.PHRASE_COLLOCATIONS_SQL).fetchall())
+
+
+def test_token_round_trips(result_of, texts):
+    encoding = brute_force.library_encoding("byte_bpe_multi_50k.tiktoken")
+    for row, (doc_id, text) in zip(result_of(queries.token_round_trips), texts, strict=True):
+        ids = encoding.encode_ordinary(text)
+        packed = b"".join(each.to_bytes(4, "little") for each in ids)
+        assert row == (doc_id, len(ids), sha256(packed).hexdigest(), digest([text]))
+
+
+def test_token_alignments(result_of, texts):
+    assert result_of(queries.token_alignments) == brute_force.alignment_summaries(texts)
+
+
 def test_quality_verdicts(result_of, tables, texts):
     found = result_of(queries.quality_verdicts)
     assert [row[:7] for row in found] == [(n, *brute_force.base_counts(text)) for n, text in texts]
