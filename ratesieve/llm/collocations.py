@@ -1,9 +1,9 @@
 """Mining the phrases whose words keep together, from an FM-index of each shard of the corpus.
 
-Nearly all phrases are rare, yet no shard can tell which by itself. So the shards' counts are added
-up twice. First they are added by the cell that a phrase hashes to, in about a byte each, which
-bounds every count from above. Then each shard spells out the phrases of its full cells, and those
-are added by their words. A collision therefore costs work, but never changes a count.
+Nearly all phrases are rare, yet no shard can tell which by itself. So a sketch goes first: every
+phrase is counted in the cell that it hashes to, for about a byte, which bounds its count from above.
+Each shard then walks its index as far as its cells are full, and the phrases that it finds are added
+up by their words. A collision therefore costs work, but never changes a count.
 """
 
 import math
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ratesieve.llm.batches import as_bytes, chunks, run_starts
-from ratesieve.llm.fm_index import LEFT, RIGHT, FmIndex, Phrases, burrows_wheeler
+from ratesieve.llm.fm_index import BOUNDARY, LEFT, RIGHT, FmIndex, Phrases
 from ratesieve.operators.skew import Lookup
 from ratesieve.sources.scratch import materialize
 
@@ -33,14 +34,13 @@ _STOPS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"\t" + _STOPS, b" " + b"." * len(_STOPS)).lower()
 
 # The cells that one task adds up. There are about as many cells as occurrences of phrases.
-_BUCKET_CELLS = 1 << 23
+_BUCKET_CELLS = 1 << 26
+
+_SHARDS_PER_TASK = 32
 
 _HASH_BASE = 0x9E3779B97F4A7C15
 
-_SHARDS = (
-    "size bigint, depth bigint, langs array<binary>, word_langs binary, words binary, "
-    "forward binary, backward binary"
-)
+_SHARDS = "size bigint, langs array<binary>, word_langs binary, words binary, text binary"
 _PACKS = "shard bigint, bucket int, cells binary"
 _TALLIES = ("count", "preceded", "followed")
 _COUNTS = f"lang binary, phrase binary, {', '.join(f'{name} bigint' for name in _TALLIES)}"
@@ -51,7 +51,7 @@ def find_collocations(
     max_words: int = 4,
     min_count: int = 30,
     absorbed_share: float = 0.8,
-    shard_bytes: int = 8 << 20,
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Each ``phrase`` of 2 to ``max_words`` words that a ``lang`` uses ``min_count`` times or more.
 
@@ -68,7 +68,7 @@ def find_collocations(
     A null ``lang`` is ``und``. Null and empty texts have no words, and texts of any length count
     whole. Repeated rows count again, and no other column is read. No rows give no rows.
     """
-    counts = materialize(count_phrases(index_shards(docs, max_words, shard_bytes), min_count))
+    counts = materialize(count_phrases(word_shards(docs, shard_bytes), max_words, min_count))
     cuts = _cuts(counts)
     rated = _weakest_cuts(cuts, counts).join(_extensions(cuts), ["lang", "phrase"], "left")
     share, longer = Fraction(str(absorbed_share)), F.greatest("left_extension", "right_extension")
@@ -91,33 +91,33 @@ def best_collocations(found: DataFrame, top: int) -> DataFrame:
     return stored.withColumn("rank", F.col("rank").cast("bigint"))
 
 
-def index_shards(docs: DataFrame, max_words: int = 4, shard_bytes: int = 8 << 20) -> DataFrame:
-    """A stored table with the FM-index of each ``shard`` of about ``shard_bytes`` of whole texts.
+def word_shards(docs: DataFrame, shard_bytes: int = 2 << 20) -> DataFrame:
+    """A stored table with the word ids of each ``shard`` of about ``shard_bytes`` of whole texts.
 
     Shards are cut where the texts lie, without a shuffle. A word has an id for each language.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).cast("binary")
     texts = docs.select(lang.alias("lang"), as_bytes(F.col("text")).alias("text"))
-    shards = texts.mapInArrow(partial(_index_batches, depth=max_words, size=shard_bytes), _SHARDS)
+    shards = texts.mapInArrow(partial(_cut_shards, size=shard_bytes), _SHARDS)
     return materialize(shards.withColumn("shard", F.monotonically_increasing_id()))
 
 
-def count_phrases(shards: DataFrame, min_count: int) -> DataFrame:
+def count_phrases(shards: DataFrame, max_words: int, min_count: int) -> DataFrame:
     """The exact tallies of each ``lang`` and ``phrase`` that ``shards`` hold ``min_count`` times.
 
     Single words are phrases here, and the empty phrase is counted once for every word.
     """
-    n_shards, cells = shards.agg(F.count("*"), F.sum(F.col("size") * F.col("depth"))).first()
+    n_shards, cells = shards.agg(F.count("*"), F.sum(F.col("size") * max_words)).first()
     partitions = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(math.ceil((cells or 0) / _BUCKET_CELLS), min(partitions, n_shards), 1)
-    grid = {"buckets": buckets, "width": (cells or 0) // buckets + 1}
+    sketch = _Sketch(max_words, buckets, width=(cells or 0) // buckets + 1)
 
-    packs = shards.mapInArrow(partial(_pack_counts, **grid), f"{_PACKS}, counts binary")
+    packs = shards.mapInArrow(partial(_pack_counts, sketch=sketch), f"{_PACKS}, counts binary")
     by_bucket = packs.repartitionById(buckets, "bucket").groupBy("bucket")
-    full = by_bucket.applyInArrow(lambda bucket: _full_cells(bucket, min_count), _PACKS)
-    tasks = max(partitions, n_shards // 4)
+    full = by_bucket.applyInArrow(lambda rows: _full_cells(rows, sketch.width, min_count), _PACKS)
+    tasks = max(partitions, n_shards // _SHARDS_PER_TASK)
     indexes, replies = (rows.repartition(tasks, "shard").groupBy("shard") for rows in (shards, full))
-    spelled = indexes.cogroup(replies).applyInArrow(lambda a, b: _spell(a, b, **grid), _COUNTS)
+    spelled = indexes.cogroup(replies).applyInArrow(lambda a, b: _spell(a, b, sketch), _COUNTS)
 
     key = [F.col(name).cast("string").alias(name) for name in ("lang", "phrase")]
     summed = spelled.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _TALLIES])
@@ -162,62 +162,76 @@ def _exact(count: Column) -> Column:
     return count.cast("decimal(19,0)")
 
 
+class _Sketch(NamedTuple):
+    """Counters for phrases of up to ``depth`` words, in ``buckets`` of ``width`` cells."""
+
+    depth: int
+    buckets: int
+    width: int
+
+    def cells(self, hashes: np.ndarray) -> np.ndarray:
+        n_cells = self.buckets * self.width
+        return ((hashes >> 8) % n_cells).astype(np.min_scalar_type(-n_cells - 1))
+
+
 class _Shard:
-    """A row of :func:`index_shards`, opened."""
+    """A row of :func:`word_shards`, opened. A phrase has the same hash in every shard."""
 
     def __init__(self, row: dict):
-        forward = _unpacked(row["forward"])
-        self.depth, self.index = row["depth"], FmIndex(forward, _unpacked(row["backward"]))
-        self.word_counts = np.bincount(forward)
-        words, self.word_langs = zstandard.decompress(row["words"]), _unpacked(row["word_langs"])
-        self.words, self.langs = pa.array(words.split(b" ")), pa.array(row["langs"])
+        self.text, self.word_langs = _unpacked(row["text"]), _unpacked(row["word_langs"])
+        self.words, self.langs = zstandard.decompress(row["words"]).split(b" "), row["langs"]
         word_hashes, lang_hashes = (
-            np.fromiter(map(xxh3_64_intdigest, names), np.uint64)
-            for names in (words.split(b" "), row["langs"])
+            np.fromiter(map(xxh3_64_intdigest, each), np.uint64) for each in (self.words, self.langs)
         )
         self._hashes = word_hashes + lang_hashes[self.word_langs]
 
-    def cells(self, phrases: Phrases, n_cells: int) -> np.ndarray:
-        """The cell of each phrase, which is the same in every shard."""
+    def phrase_hashes(self, phrases: Phrases) -> np.ndarray:
         hashes = np.zeros(len(phrases.counts), np.uint64)
         for ids in phrases.words:
             hashes = (hashes + self._hashes[ids]) * _HASH_BASE
-        return (hashes >> 8).astype(np.int64) % n_cells
+        return hashes
+
+    def window_hashes(self, depth: int) -> Iterator[np.ndarray]:
+        own, is_word = self._hashes[self.text], self.text != BOUNDARY
+        hashes, is_phrase = np.zeros(len(own) + 1, np.uint64), np.ones(len(own) + 1, bool)
+        for last in range(depth):
+            hashes = (hashes[:-1] + own[last:]) * _HASH_BASE
+            is_phrase = is_phrase[:-1] & is_word[last:]
+            yield hashes[is_phrase]
 
 
-def _index_batches(batches, depth: int, size: int) -> Iterator[pa.RecordBatch]:
+def _cut_shards(batches, size: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in chunks(batch["text"], size):
-            yield pa.RecordBatch.from_pylist([_index_shard(batch[rows], depth)])
+            yield pa.RecordBatch.from_pylist([_number_words(batch[rows])])
 
 
-def _index_shard(docs: pa.RecordBatch, depth: int) -> dict:
+def _number_words(docs: pa.RecordBatch) -> dict:
     # Ids are given in order of appearance, so the point that opens each text is the boundary.
     texts = (b"." + text.translate(_PLAIN) for text in docs["text"].to_pylist())
     split = pc.split_pattern(pa.array([text.replace(b".", b" . ") for text in texts]), " ")
-    is_word = pc.not_equal(split.flatten(), b"")
-    words, langs = split.flatten().filter(is_word).dictionary_encode(), docs["lang"]
-    langs, word_ids = langs.dictionary_encode(), words.indices.to_numpy().astype(np.int64)
+    is_word, langs = pc.not_equal(split.flatten(), b""), docs["lang"].dictionary_encode()
+    words = split.flatten().filter(is_word).dictionary_encode()
+    word_ids = words.indices.to_numpy().astype(np.int64)
     lang_ids = langs.indices.take(pc.list_parent_indices(split).filter(is_word)).to_numpy()
-    ids = pa.array(word_ids * len(docs) + lang_ids * (word_ids > 0)).dictionary_encode()
+    ids = pa.array(word_ids * len(docs) + lang_ids * (word_ids != BOUNDARY)).dictionary_encode()
     spellings, word_langs = np.divmod(ids.dictionary.to_numpy(), len(docs))
-    text = ids.indices.to_numpy()
+    spelled = words.dictionary.take(spellings).to_numpy(zero_copy_only=False)
     return {
-        "size": len(text),
-        "depth": depth,
+        "size": len(ids),
         "langs": langs.dictionary.to_pylist(),
         "word_langs": _packed(word_langs),
-        "words": zstandard.compress(b" ".join(words.dictionary.take(spellings).to_pylist())),
-        "forward": _packed(burrows_wheeler(text, depth)),
-        "backward": _packed(burrows_wheeler(text[::-1], depth)),
+        "words": zstandard.compress(b" ".join(spelled)),
+        "text": _packed(ids.indices.to_numpy()),
     }
 
 
-def _pack_counts(batches, buckets: int, width: int) -> Iterator[pa.RecordBatch]:
+def _pack_counts(batches, sketch: _Sketch) -> Iterator[pa.RecordBatch]:
     """For each shard and bucket: the steps between the ``cells`` that it fills, and its counts."""
     for row in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
-        cells, counts = _cell_counts(_Shard(row), buckets * width)
-        bucket, cells = np.divmod(cells, width)
+        filled = [sketch.cells(hashes) for hashes in _Shard(row).window_hashes(sketch.depth)]
+        cells, counts = np.unique(np.concatenate(filled), return_counts=True)
+        bucket, cells = np.divmod(cells, sketch.width)
         firsts = run_starts(bucket)
         if packs := [slice(*ends) for ends in pairwise([*firsts, len(cells)])]:
             yield pa.record_batch(
@@ -230,49 +244,50 @@ def _pack_counts(batches, buckets: int, width: int) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _cell_counts(shard: _Shard, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    levels = ((shard.cells(each, n_cells), each.counts) for each in shard.index.walk(shard.depth))
-    cells, counts = map(np.concatenate, zip(*levels))
-    order = np.argsort(cells)
-    return cells[order], counts[order]
+def _full_cells(packs: pa.Table, width: int, min_count: int) -> pa.Table:
+    """Each pack of a bucket, cut down to the cells whose counts add up to ``min_count``."""
 
+    def each_cells() -> Iterator[np.ndarray]:
+        return (_unpacked(steps.as_py()).cumsum() for steps in packs["cells"])
 
-def _full_cells(packs: pa.Table, min_count: int) -> pa.Table:
-    """Each pack of a bucket, cut down to the cells whose counts add up to ``min_count``."""
-    cells = [_unpacked(steps).cumsum(dtype=np.int32) for steps in packs["cells"].to_pylist()]
-    counts = np.concatenate([_unpacked(each) for each in packs["counts"].to_pylist()])
-    is_full = np.bincount(np.concatenate(cells), counts) >= min_count
-    kept = [_packed(np.diff(each[is_full[each]], prepend=0)) for each in cells]
+    totals = np.zeros(width, np.min_scalar_type(min_count))
+    for cells, counts in zip(each_cells(), packs["counts"]):
+        totals[cells] = np.minimum(totals[cells] + _unpacked(counts.as_py()), min_count)
+    kept = [_packed(np.diff(own[totals[own] == min_count], prepend=0)) for own in each_cells()]
     return packs.select(["shard", "bucket"]).append_column("cells", pa.array(kept))
 
 
-def _spell(index: pa.Table, replies: pa.Table, buckets: int, width: int) -> pa.Table:
+def _spell(stored: pa.Table, replies: pa.Table, sketch: _Sketch) -> pa.Table:
     """One shard's tallies of its phrases in full cells, and of all its words."""
     if not len(replies):
         return pa.table({})
-    shard, replies = _Shard(index.to_pylist()[0]), replies.sort_by("bucket").to_pylist()
-    full = [reply["bucket"] * width + _unpacked(reply["cells"]).cumsum() for reply in replies]
-    full = np.concatenate([*full, [buckets * width]])
+    shard, replies = _Shard(stored.to_pylist()[0]), replies.to_pylist()
+    full = [each["bucket"] * sketch.width + _unpacked(each["cells"]).cumsum() for each in replies]
+    # Cells are looked up by their last bits. The few that pass by mistake are only more collisions.
+    marks = np.zeros(32 << sum(map(len, full)).bit_length(), bool)
+    marks[np.concatenate(full) & len(marks) - 1] = True
 
     def is_full(phrases: Phrases) -> np.ndarray:
-        cells = shard.cells(phrases, buckets * width)
-        return full[np.searchsorted(full, cells)] == cells
-
-    n_words = np.bincount(shard.word_langs[1:], shard.word_counts[1:], len(shard.langs)).astype(int)
-    tallies = [[shard.langs, [b""] * len(n_words), n_words, 0 * n_words, 0 * n_words]]
-    for phrases in shard.index.walk(shard.depth, is_full):
-        lang = shard.langs.take(shard.word_langs[phrases.words[0]])
-        spelled = pc.binary_join_element_wise(*map(shard.words.take, phrases.words), b" ")
-        extended = [shard.index.extensions(phrases, side) for side in (LEFT, RIGHT)]
+        return marks[sketch.cells(shard.phrase_hashes(phrases)) & np.int64(len(marks) - 1)]
+
+    index = FmIndex(shard.text, sketch.depth)
+    words, langs = pa.array(shard.words), pa.array(shard.langs)
+    n_words = np.bincount(shard.word_langs[shard.text[shard.text != BOUNDARY]], None, len(langs))
+    tallies = [[langs, [b""] * len(langs), n_words, 0 * n_words, 0 * n_words]]
+    for phrases in index.walk(is_full):
+        lang = langs.take(shard.word_langs[phrases.words[0]])
+        spelled = pc.binary_join_element_wise(*map(words.take, phrases.words), b" ")
+        extended = [index.extensions(phrases, side) for side in (LEFT, RIGHT)]
         tallies.append([lang, spelled, phrases.counts, *extended])
     return pa.concat_tables(pa.table(each, ["lang", "phrase", *_TALLIES]) for each in tallies)
 
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Numbers below 2**31 byte by byte, which leaves long runs of zeros to compress."""
-    return zstandard.compress(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
+    return zstandard.compress(np.concatenate(planes).data, 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return planes.T.ravel().view("<i4")
+    return np.column_stack(planes).ravel().view("<i4")

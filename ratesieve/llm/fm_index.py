@@ -35,34 +35,30 @@ class Phrases(NamedTuple):
 def burrows_wheeler(text: np.ndarray, depth: int) -> np.ndarray:
     """The id before each rotation of ``text``, in the order of the rotations' first ``depth`` ids.
 
-    Ids count from 0 without gaps. Each pass of the sort doubles its depth.
+    Each pass moves all rotations back by one id, and sorts them stably by that.
     """
-    ranks, width = text.astype(np.int64), 1
-    while True:
-        keys = ranks * len(text) + np.roll(ranks, -width)
-        order, width = np.argsort(keys), 2 * width
-        if width >= depth:
-            return text[order - 1]
-        ranks[order] = np.cumsum(np.diff(keys[order], prepend=keys.min()) != 0)
+    places = np.arange(len(text), dtype=np.int32)
+    for _ in range(depth):
+        places = places[_sorted_with_places(text.take(places, mode="wrap"))[1]] - 1
+    return text.take(places, mode="wrap")
 
 
 class FmIndex:
-    """The phrases of a text, from its :func:`burrows_wheeler` transform and that of its reverse."""
+    """The phrases of up to ``depth`` words in a text that begins with a boundary."""
 
-    def __init__(self, forward: np.ndarray, backward: np.ndarray):
-        self._size = len(forward)
-        self._last_to_first = [_sorted_with_places(forward), _sorted_with_places(backward)]
+    def __init__(self, text: np.ndarray, depth: int):
+        self._size, self._depth = len(text), depth
+        transforms = (burrows_wheeler(ids, depth) for ids in (text, text[::-1].copy()))
+        self._last_to_first = [_sorted_with_places(transform) for transform in transforms]
 
-    def walk(
-        self, depth: int, keep: Callable[[Phrases], np.ndarray] | None = None
-    ) -> Iterator[Phrases]:
-        """The phrases of 1 to ``depth`` words, grown to the left and to the right in turn.
+    def walk(self, keep: Callable[[Phrases], np.ndarray] | None = None) -> Iterator[Phrases]:
+        """The phrases of each length from one word on, grown to the left and to the right in turn.
 
         One that ``keep`` refuses is neither given nor grown.
         """
         empty = np.zeros((0, 1), np.int32), np.zeros((2, 1), np.int64)
         phrases = Phrases(*empty, np.array([self._size]))
-        for length in range(depth):
+        for length in range(self._depth):
             phrases = self.extend(phrases, RIGHT if length % 2 else LEFT)
             if keep:
                 phrases = phrases.where(keep(phrases))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.llm import collocations
 from ratesieve.llm.collocations import best_collocations, find_collocations
-from ratesieve.llm.fm_index import LEFT, RIGHT, FmIndex, burrows_wheeler
+from ratesieve.llm.fm_index import LEFT, RIGHT, FmIndex
 from tests.builders import frame
 from tests.comparison import rows_of
 from tests.llm import brute_force
@@ -29,9 +29,8 @@ def test_the_index_lists_each_phrase_with_its_count_and_extensions(alphabet, dep
             for tally, counts in enumerate([True, before > 0, after > 0]):
                 expected[tuple(words), tally] += counts and 0 not in words
 
-    index = FmIndex(*(burrows_wheeler(np.array(ids), depth) for ids in (text, text[::-1])))
-    found = []
-    for phrases in index.walk(depth):
+    index, found = FmIndex(np.array(text), depth), []
+    for phrases in index.walk():
         sides = [index.extensions(phrases, side) for side in (LEFT, RIGHT)]
         for tally, counts in enumerate([phrases.counts, *sides]):
             found += [((tuple(words), tally), n) for words, n in zip(phrases.words.T, counts) if n]
@@ -40,7 +39,7 @@ def test_the_index_lists_each_phrase_with_its_count_and_extensions(alphabet, dep
 
 @pytest.mark.parametrize(
     ("session", "max_words", "min_count", "top", "shard_bytes"),
-    [("spark", 4, 3, 2000, 8 << 20), ("cramped_spark", 5, 2, 40, 700)],
+    [("spark", 4, 3, 2000, 2 << 20), ("cramped_spark", 5, 2, 40, 700)],
 )
 def test_finds_what_counting_every_window_finds(
     request, session, max_words, min_count, top, shard_bytes
@@ -59,11 +58,11 @@ def test_finds_what_counting_every_window_finds(
 
 def test_a_phrase_that_is_rare_in_every_shard_adds_up_however_phrases_collide(spark):
     rows = [("en", f"word{n} red wine{' list' * (n < 23)}") for n in range(30)]
-    shards = collocations.index_shards(documents(spark, rows, TEXTS), shard_bytes=1)
+    shards = collocations.word_shards(documents(spark, rows, TEXTS), shard_bytes=1)
     assert shards.count() == 30
     expected = [("", 113, 0, 0), ("red", 30, 30, 30), ("red wine", 30, 30, 23), ("wine", 30, 30, 23)]
-    for index in (shards, shards.withColumn("size", F.lit(0))):
-        assert rows_of(collocations.count_phrases(index, 30).drop("lang")) == expected
+    for sized in (shards, shards.withColumn("size", F.lit(0))):
+        assert rows_of(collocations.count_phrases(sized, 4, 30).drop("lang")) == expected
 
 
 def test_a_phrase_gives_way_to_a_longer_one_from_exactly_four_fifths(spark):
