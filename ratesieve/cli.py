@@ -12,7 +12,7 @@ from ratesieve.plans import reports
 from ratesieve.plans.cleaning import write_repaired_table
 from ratesieve.plans.extract_run import ExtractRun
 from ratesieve.plans.ingest import load_flat_files
-from ratesieve.plans.maintenance import apply_deletions, apply_updates
+from ratesieve.plans.maintenance import apply_fixes
 from ratesieve.plans.staged_cleaning import LAST_STAGE, run_cleaning
 from ratesieve.plans.stored_reports import repair_and_report
 from ratesieve.policy import CleaningPolicy
@@ -40,6 +40,7 @@ _OPTIONS = {
     "--as-of": {"required": True, "type": date.fromisoformat, "help": "day of the extract"},
     "--currency": {"default": "US DOLLAR", "help": "currency to repair (default: %(default)s)"},
 }
+_IGNORE = {"action": "append", "default": [], "metavar": "PATTERN", "help": "files to leave out"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -71,15 +72,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load comma-separated files into a working table; its output is the next job's --data."""
-    return load_flat_files(spark, args.data, args.output, args.source_id)
+    return load_flat_files(spark, args.data, args.output, args.source_id, args.ignore, args.buckets)
 
 
 def _fix(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Apply the change requests in --data to the working table that load stored in --output."""
     fixes = read_input(spark, args.data, "quote_fixes")
     table = working_table(spark, f"{args.output}/rate_quotes")
-    apply_updates(table, fixes)
-    return apply_deletions(table, fixes)
+    return apply_fixes(table, fixes, Table(spark, f"{args.output}/fix_log"))
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -108,7 +108,7 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _extract_run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from scraped files to the monthly report, continuing an earlier run if there is one."""
-    return ExtractRun(spark, args.data, args.output, args.as_of, args.currency).run()
+    return ExtractRun(spark, args.data, args.output, args.as_of, args.currency, args.ignore).run()
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -122,14 +122,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         job, stream = _FEED_JOBS[args.job](spark, args.output), watch_feed(spark, args.data)
     if not args.every:
-        return job.catch_up(stream)
+        return job.catch_up(stream, args.snapshot)
     job.start(stream, processingTime=args.every).awaitTermination()
     return job.result()
 
 
 def _read_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes in a table that a job stored, or else those of a data folder."""
-    stored = working_table(spark, folder)
+    stored = Table(spark, folder)
     if stored.exists():
         return stored.read().select("id", "source_id", *QUOTE_COLUMNS)
     return read_input(spark, folder, "rate_quotes")
@@ -155,6 +155,8 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, "--data", "--output")
     load.add_argument("--source-id", type=int, default=0, help="for files outside source_id=N/")
+    load.add_argument("--buckets", type=int, default=1, help="partitions of the table per year")
+    load.add_argument("--ignore", **_IGNORE)
 
     add("fix", _fix, "--data", "--output")
 
@@ -164,12 +166,14 @@ def _parser() -> argparse.ArgumentParser:
     add("repair", _repair, *_OPTIONS)
     add("report", _report, *_OPTIONS)
     add("reports", _reports, *_OPTIONS)
-    add("extract-run", _extract_run, *_OPTIONS)
+    add("extract-run", _extract_run, *_OPTIONS).add_argument("--ignore", **_IGNORE)
 
     stream = add("stream", _stream, "--data", "--output")
     stream.add_argument("job", choices=["import", *_FEED_JOBS, *_HISTORY_JOBS])
     stream.add_argument("--history", help="data folder whose quotes set the outlier fences")
-    stream.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+    ending = stream.add_mutually_exclusive_group()
+    ending.add_argument("--every", help="keep running, with a batch at this interval: '1 minute'")
+    ending.add_argument("--snapshot", action="store_true", help="end by storing one row per key")
     return parser
 
 

@@ -1,26 +1,14 @@
-"""The few rows that an update, an append or a merge has to write into a much larger table."""
+"""The few rows that an append or a merge has to write into a much larger table."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.functions.logic import any_of, first_true
+from ratesieve.functions.logic import first_true
 from ratesieve.operators.skew import Lookup
 
 
-def updated_rows(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``target`` that the non-null values of ``updates`` alter, as they become.
-
-    ``updates`` has one row per key. Those of unknown keys are ignored.
-    """
-    new_names = {name: f"_new_{name}" for name in updates.columns if name not in key}
-    named = Lookup(updates.withColumnsRenamed(new_names), key).join(target)
-    values = {name: F.coalesce(new, name) for name, new in new_names.items()}
-    differs = any_of(~value.eqNullSafe(F.col(name)) for name, value in values.items())
-    return named.where(differs).withColumns(values).select(*target.columns)
-
-
 def missing_from(target: DataFrame, candidates: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``candidates``, one per non-null key, whose key the much larger ``target`` lacks."""
     wanted = Lookup(candidates, key)

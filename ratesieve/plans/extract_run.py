@@ -1,5 +1,6 @@
 """One restartable run from scraped text to the exported monthly report."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from ratesieve.plans.ingest import stage_lines
 from ratesieve.plans.reports import MONTHLY_REPORT, publish_monthly_report
 from ratesieve.plans.restart import claim_output
 from ratesieve.policy import CleaningPolicy
-from ratesieve.sources.flat_files import read_scraped_lines
+from ratesieve.sources import files
+from ratesieve.sources.flat_files import FlatFiles
+from ratesieve.sources.inputs import input_path, read_input
 from ratesieve.sources.lines import LandedLines
 from ratesieve.sources.scratch import scratch_scope
 from ratesieve.sources.table import Table
@@ -19,19 +22,28 @@ from ratesieve.sources.tsv import TsvExport
 class ExtractRun:
     """Land, stage, clean, repair and report the scraped lines of an input folder.
 
+    These are its ``extract_lines`` table or, if it has none, its flat files but the ``ignored``.
     An output folder belongs to one run. After a stop, calling :meth:`run` again, on this object or
-    on a new one, continues from the last table that was finished.
+    on a new one, continues from the last table that was finished. It raises instead if a file has
+    since been changed, added or removed.
     """
 
     def __init__(
-        self, spark: SparkSession, input_folder: str, output: str, as_of: date, currency: str
+        self,
+        spark: SparkSession,
+        input_folder: str,
+        output: str,
+        as_of: date,
+        currency: str,
+        ignored: Sequence[str] = (),
     ):
         self.spark = spark
         self.input_folder = input_folder
         self.output = output
         self.policy = CleaningPolicy(as_of)
         self.currency = currency
-        run_id = claim_output(spark, output, input_folder, self.policy, currency)
+        self.ignored = ignored
+        run_id = self._claim()
         self.landing = LandedLines(spark, f"{output}/landing", run_id)
         self.staging = Table(spark, f"{output}/staging", run_id=run_id)
         self.repaired = Table(spark, f"{output}/repaired")
@@ -40,6 +52,7 @@ class ExtractRun:
     @scratch_scope()
     def run(self) -> DataFrame:
         """Do what is left to do, drop the landed files and the staging table, return the report."""
+        self._claim()
         if self.export.exists():
             report = Table(self.spark, f"{self.output}/{MONTHLY_REPORT}").read()
         else:
@@ -48,6 +61,17 @@ class ExtractRun:
         self.staging.drop_run()
         return report
 
+    def _claim(self) -> str:
+        """Look at the input afresh, and make sure that it is the one that the run began with."""
+        if files.matching(self.spark, input_path(self.input_folder, "extract_lines")):
+            table = read_input(self.spark, self.input_folder, "extract_lines")
+            scraped, self._read_lines = table, lambda: table
+        else:
+            flat_files = FlatFiles(self.spark, self.input_folder, self.ignored)
+            scraped, self._read_lines = flat_files.wanted, flat_files.lines
+        settings = {"policy": self.policy, "currency": self.currency}
+        return claim_output(self.spark, self.output, files=scraped, **settings)
+
     def _repaired_quotes(self) -> DataFrame:
         if not self.repaired.exists():
             order = ["file_id", "line_no"]
@@ -62,5 +86,5 @@ class ExtractRun:
 
     def _landed_lines(self) -> DataFrame:
         if not self.landing.exists():
-            self.landing.write(read_scraped_lines(self.spark, self.input_folder))
+            self.landing.write(self._read_lines())
         return self.landing.read()

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.cleaning import normalize_labels
@@ -10,23 +10,25 @@ from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.messages import valid_messages
 from ratesieve.operators.revisions import quote_versions
 from ratesieve.operators.skew import Lookup
-from ratesieve.schema import DATE, QUOTE_KEY, RATES
+from ratesieve.plans.maintenance import daily_table
+from ratesieve.plans.rewrites import upsert_rows
+from ratesieve.schema import QUOTE_KEY, RATES
 from ratesieve.sources.scratch import materialize, scratch_scope
-from ratesieve.sources.table import KeyedTable
+
+_STATEMENT = (*QUOTE_KEY, "sent_at", "message_id", *RATES)
 
 
 class RevisionHistory:
     """Keep in ``versions`` what each quote's rates were, and from when to when.
 
     ``statements`` holds every message that counts, even one that changed nothing, since a late
-    message may slip in before it. A delivery rewrites only the versions of the quotes that it
-    names, and may be repeated, also after a stop between the two tables.
+    message may slip in before it. A delivery rewrites only the partitions of the quotes that it
+    adds to, and may be repeated, also after a stop between the two tables.
     """
 
-    def __init__(self, spark: SparkSession, output: str):
-        key, combine = [*QUOTE_KEY, "sent_at"], {"statement": F.max}
-        self.statements = KeyedTable(spark, f"{output}/statements", key, combine, part=F.year(DATE))
-        self.versions = KeyedTable(spark, f"{output}/versions", QUOTE_KEY)
+    def __init__(self, spark: SparkSession, output: str, buckets: int = 1):
+        self.statements = daily_table(spark, f"{output}/statements", buckets)
+        self.versions = daily_table(spark, f"{output}/versions", buckets)
 
     @scratch_scope()
     def start(self, quotes: DataFrame) -> None:
@@ -35,15 +37,24 @@ class RevisionHistory:
         first = keep_first(normalize_labels(quotes), QUOTE_KEY, ["id"]).withColumns(
             {name: F.lit(None).cast(kind) for name, kind in unsent.items()}
         )
-        self.versions.replace(quote_versions(_unpacked(self.statements.replace(_packed(first)))))
+        self.versions.replace(quote_versions(self.statements.replace(first.select(*_STATEMENT))))
 
     @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
         """Take in the valid messages of one delivery, however late they are."""
-        arrived = self.statements.upsert(_packed(valid_messages(feed)))
+        arrived = materialize(_last_of_each_moment(valid_messages(feed).select(*_STATEMENT)))
         named = Lookup(arrived.select(*QUOTE_KEY).distinct(), QUOTE_KEY, is_stored=True)
         stated = named.join(self.statements.read(self.statements.parts_of(arrived)), "semi")
-        self.versions.upsert(quote_versions(materialize(_unpacked(stated))))
+        is_new = F.lit(True).alias("is_new")
+        both = arrived.select("*", is_new).unionByName(stated, allowMissingColumns=True)
+        counted = materialize(_last_of_each_moment(both, F.asc_nulls_first("is_new")))
+        news = counted.where("is_new").drop("is_new")
+        if news.isEmpty():
+            return
+        revised = counted.join(news.select(*QUOTE_KEY).distinct(), list(QUOTE_KEY), "semi")
+        # The versions go first: until the statements follow, a repeated delivery is still news.
+        upsert_rows(self.versions, QUOTE_KEY, materialize(quote_versions(revised)))
+        self.statements.append(news)
 
     def known_at(self, moment: datetime) -> DataFrame:
         """The version of each quote that was current at a moment, in UTC."""
@@ -52,9 +63,5 @@ class RevisionHistory:
         return self.versions.read().where(~is_outside.eqNullSafe(True))
 
 
-def _packed(rows: DataFrame) -> DataFrame:
-    return rows.select(*QUOTE_KEY, "sent_at", F.struct("message_id", *RATES).alias("statement"))
-
-
-def _unpacked(rows: DataFrame) -> DataFrame:
-    return rows.select(*QUOTE_KEY, "sent_at", "statement.*")
+def _last_of_each_moment(statements: DataFrame, *on_ties: Column) -> DataFrame:
+    return keep_first(statements, [*QUOTE_KEY, "sent_at"], [F.desc("message_id"), *on_ties])

@@ -1,5 +1,7 @@
 """Jobs that bring scraped lines and unchecked extracts into typed tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,14 @@ from ratesieve.operators.extracts import (
 from ratesieve.operators.numbering import number_table
 from ratesieve.operators.validation import DataQualityError, refused_rows, valid_rows
 from ratesieve.schema import QUOTE_COLUMNS
-from ratesieve.sources.flat_files import RECORD_ORDER, read_records
+from ratesieve.sources.flat_files import RECORD_ORDER, FlatFiles
+from ratesieve.sources.inputs import working_table
 from ratesieve.sources.lines import LandedLines
 from ratesieve.sources.scratch import materialize, scratch_scope
 from ratesieve.sources.table import Table
 
+_FILE_COUNTS = ("accepted_rows", "refused_rows", "skipped_rows")
+
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write the lines that break the record layout to ``quarantine``, and return them."""
@@ -66,30 +71,51 @@ def load_working_table(staged: DataFrame, output: str) -> DataFrame:
 
 
 @scratch_scope()
-def load_flat_files(spark: SparkSession, folder: str, output: str, source_id: int = 0) -> DataFrame:
+def load_flat_files(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    source_id: int = 0,
+    ignored: Sequence[str] = (),
+    buckets: int = 1,
+) -> DataFrame:
     """Replace the table ``rate_quotes`` by the sound records of a folder of comma-separated files.
 
-    Ids follow the order of the paths and of the lines. Sources are found as in
-    :func:`~ratesieve.sources.flat_files.read_records`. Refused records go to ``quarantine``, and
-    the table becomes visible only if every record is accounted for. ``output`` can then serve as
-    the data folder of other jobs.
+    Ids follow the order of the paths and of the lines. Files and their sources are found as
+    :class:`~ratesieve.sources.flat_files.FlatFiles` says. Refused records go to ``quarantine``,
+    and ``file_ledger`` gives every file of the folder its status, counts and range of ids.
+
+    The table, with ``buckets`` partitions a year, becomes visible only if every file and every
+    record is accounted for. ``output`` can then serve as the data folder of other jobs.
     """
-    records = read_records(spark, folder, source_id)
+    flat_files = FlatFiles(spark, folder, ignored)
+    records = flat_files.records(source_id)
     checked = _check_once(records)
-    refused = checked.where(is_refused()).withColumnRenamed("outcome", "reason")
-    refused = Table(spark, f"{output}/quarantine").replace(
-        refused.select("path", "source_id", "reason", "line_text")
-    )
-
-    def check_count(loaded: DataFrame) -> None:
-        skipped = checked.where(F.col("outcome") == SKIPPED)
-        found = loaded.count() + refused.count() + skipped.count()
-        if found != (expected := records.count()):
+    accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome", "line_text")
+    numbered = number_table(accepted, RECORD_ORDER, "id")
+
+    def account(loaded: DataFrame) -> None:
+        expected = records.count()
+        flat_files.require_unchanged()
+        refused = checked.where(is_refused()).withColumnRenamed("outcome", "reason")
+        found = loaded.count() + checked.where(F.col("outcome") != ACCEPTED).count()
+        if found != expected:
             raise DataQualityError(f"{expected} records were read but {found} are accounted for")
+        quarantine = refused.select("path", "source_id", "reason", "line_text")
+        Table(spark, f"{output}/quarantine").replace(quarantine)
+        ledger = flat_files.ledger(_tally_files(numbered, checked), source_id)
+        Table(spark, f"{output}/file_ledger").replace(ledger.fillna(0, _FILE_COUNTS))
 
-    accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome", "line_text")
-    numbered = number_table(accepted, RECORD_ORDER, "id").select("id", "source_id", *QUOTE_COLUMNS)
-    return Table(spark, f"{output}/rate_quotes").replace(numbered, check_count)
+    table = working_table(spark, f"{output}/rate_quotes", buckets)
+    return table.replace(numbered.select("id", "source_id", *QUOTE_COLUMNS), account)
+
+
+def _tally_files(numbered: DataFrame, checked: DataFrame) -> DataFrame:
+    others = checked.where(F.col("outcome") != ACCEPTED).select("path", "outcome")
+    records = numbered.select("path", "id").unionByName(others, allowMissingColumns=True)
+    counts = F.count("id"), F.count_if(is_refused()), F.count_if(F.col("outcome") == SKIPPED)
+    tallies = records.groupBy("path").agg(*counts, F.min("id"), F.max("id"))
+    return tallies.toDF("path", *_FILE_COUNTS, "first_id", "last_id")
 
 
 def _check_once(lines: DataFrame) -> DataFrame:

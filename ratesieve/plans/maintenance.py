@@ -1,11 +1,16 @@
-"""Jobs that change a stored table. Each is all or nothing, and safe to repeat."""
+"""Jobs that change a stored table. Each is all or nothing, and safe to repeat.
+
+A job finds the rows that really change, and writes only their partitions again. So a repeated
+update, deletion or merge writes nothing.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.cleaning import normalize_labels, with_year_and_month
 from ratesieve.operators.duplicates import keep_first, one_per_day
-from ratesieve.operators.edits import missing_from, real_changes, updated_rows
+from ratesieve.operators.edits import missing_from, real_changes
+from ratesieve.operators.fixes import DELETE, UPDATE, deciding_fixes, fix_outcomes, named_quotes
 from ratesieve.operators.messages import (
     SEND_ORDER,
     earliest_messages,
@@ -17,32 +22,41 @@ from ratesieve.operators.numbering import number_table
 from ratesieve.operators.reporting import monthly_averages
 from ratesieve.operators.skew import Lookup
 from ratesieve.operators.validation import refused_rows
+from ratesieve.plans.restart import claim_output
+from ratesieve.plans.rewrites import exchange_rows, upsert_rows
 from ratesieve.schema import DATE, QUOTE_KEY, RATES, SERIES_MONTH
+from ratesieve.sources.inputs import yearly_parts
 from ratesieve.sources.scratch import materialize, scratch_scope
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 
 
-def apply_deletions(table: KeyedTable, fixes: DataFrame) -> DataFrame:
-    """Delete the quotes that any ``delete`` request names, and return the stored rows.
+@scratch_scope()
+def apply_fixes(table: Table, fixes: DataFrame, log: Table) -> DataFrame:
+    """Carry out the updates and deletions together, and return what became of each request.
 
-    ``table`` is keyed by ``id``. Only the named ids are written; no quote is rewritten.
+    ``table`` is keyed by ``id``, and may be partitioned in any way. The outcomes, with the rates
+    that were lost, are appended to ``log`` first, so no change goes unrecorded.
     """
-    table.delete(_requests(fixes, "delete"))
+    named = materialize(named_quotes(table.read_with_parts(), deciding_fixes(fixes)))
+    outcomes = log.append(fix_outcomes(fixes, named))
+    _rewrite_fixed(table, named)
+    return outcomes
+
+
+@scratch_scope()
+def apply_deletions(table: Table, fixes: DataFrame) -> DataFrame:
+    """Delete the quotes whose ``id`` any ``delete`` request names, and return the stored rows."""
+    _apply_kind(table, fixes, DELETE)
     return table.read()
 
 
-def apply_updates(table: KeyedTable, fixes: DataFrame) -> DataFrame:
+def apply_updates(table: Table, fixes: DataFrame) -> DataFrame:
     """Overwrite rates by each quote's latest ``update`` request, and return the stored rows.
 
-    ``table`` is keyed by ``id``. Only the quotes that change are written. In the result,
-    ``was_named`` marks all that a request names, whether or not it changes them.
+    In the result, ``was_named`` marks the quotes that a request names, changed by it or not.
     """
-    newest_first = [F.desc("requested_at"), F.desc("fix_id")]
-    latest = keep_first(_requests(fixes, "update"), ["id"], newest_first)
-    updates = materialize(latest.select("id", *RATES))
-    with scratch_scope():
-        table.upsert(updated_rows(table.read(), updates, ["id"]))
-    named = Lookup(updates.select("id", F.lit(True).alias("was_named")), ["id"], is_stored=True)
+    ids = _apply_kind(table, fixes, UPDATE).select("id", F.lit(True).alias("was_named"))
+    named = Lookup(ids, ["id"], is_stored=True)
     return named.join(table.read(), "left").fillna({"was_named": False})
 
 
@@ -59,34 +73,41 @@ def append_missing(table: Table, feed: DataFrame) -> DataFrame:
     return table.append(numbered.select(*stored.columns))
 
 
-def daily_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A table of each quote's key and rates, split by year, that feeds can be merged into."""
-    return KeyedTable(spark, path, QUOTE_KEY, part=F.year(DATE))
+def daily_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
+    """A table that is merged into by quote. Its ``buckets`` a year are fixed for its life."""
+    claim_output(spark, path, buckets=buckets)
+    return Table(spark, path, yearly_parts(F.year(DATE), buckets))
 
 
-def merge_feed(table: KeyedTable, feed: DataFrame, quarantine: Table) -> DataFrame:
+def monthly_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
+    """A table that is merged into by series and month, partitioned like a :func:`daily_table`."""
+    claim_output(spark, path, buckets=buckets)
+    return Table(spark, path, yearly_parts(F.col("rate_year"), buckets))
+
+
+def merge_feed(table: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
     """Merge each quote's latest valid message into a :func:`daily_table`, and return that table.
 
-    Only the years that the feed names are read, and only new and changed quotes are written. In
-    the result, ``change_kind`` says if this merge ``inserted``, ``updated`` or left ``unchanged``.
+    Only the partitions that the feed names are read. In the result, ``change_kind`` says if this
+    merge ``inserted``, ``updated`` or left ``unchanged``.
     """
     quarantine.replace(refused_rows(feed).distinct())
-    same_years = table.read(table.parts_of(feed))
-    changes = materialize(real_changes(same_years, latest_messages(feed), QUOTE_KEY, RATES))
-    table.upsert(changes.drop("change_kind"))
+    nearby = table.read(table.parts_of(feed))
+    changes = materialize(real_changes(nearby, latest_messages(feed), QUOTE_KEY, RATES))
+    upsert_rows(table, QUOTE_KEY, changes.drop("change_kind"))
     kinds = Lookup(changes.drop(*RATES), QUOTE_KEY, is_stored=True)
     return kinds.join(table.read(), "left").fillna({"change_kind": "unchanged"})
 
 
 @scratch_scope()
-def build_monthly_table(table: KeyedTable, quotes: DataFrame) -> None:
-    """Fill a table with the monthly averages of every series, from each day's lowest id."""
+def build_monthly_table(table: Table, quotes: DataFrame) -> None:
+    """Fill a :func:`monthly_table` with the averages of every series, from each day's lowest id."""
     daily = one_per_day(normalize_labels(quotes))
     table.replace(monthly_averages(daily).withColumn("refreshed", F.lit(False)))
 
 
 @scratch_scope()
-def refresh_monthly_table(table: KeyedTable, quotes: DataFrame, feed: DataFrame) -> DataFrame:
+def refresh_monthly_table(table: Table, quotes: DataFrame, feed: DataFrame) -> DataFrame:
     """Recompute only the months that ``feed`` touches, and return the stored table.
 
     A quote's latest valid message replaces its row of ``quotes``. So ``feed`` must hold all the
@@ -100,9 +121,19 @@ def refresh_monthly_table(table: KeyedTable, quotes: DataFrame, feed: DataFrame)
     )
     # Stored quotes have no time of sending, which sorts them after every message.
     current = keep_first(candidates, QUOTE_KEY, [*latest_first(), "id"])
-    table.upsert(monthly_averages(current).withColumn("refreshed", F.lit(True)))
+    months = materialize(monthly_averages(current).withColumn("refreshed", F.lit(True)))
+    upsert_rows(table, SERIES_MONTH, months)
     return table.read()
 
 
-def _requests(fixes: DataFrame, kind: str) -> DataFrame:
-    return fixes.where(F.col("fix_kind") == kind).withColumnRenamed("quote_id", "id")
+def _apply_kind(table: Table, fixes: DataFrame, kind: str) -> DataFrame:
+    """Carry out the requests of one kind, and return the quotes that they name."""
+    requests = deciding_fixes(fixes.where(F.col("fix_kind") == kind))
+    named = materialize(named_quotes(table.read_with_parts(), requests))
+    _rewrite_fixed(table, named)
+    return named
+
+
+def _rewrite_fixed(table: Table, named: DataFrame) -> None:
+    updated = named.where(F.col("fix.outcome") == "updated").drop("fix")
+    exchange_rows(table, ["id"], named.where(F.col("fix.outcome") != "unchanged"), updated)

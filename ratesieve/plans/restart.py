@@ -1,27 +1,52 @@
 """The guard that keeps a restartable run from continuing the work of a different one."""
 
 from hashlib import sha256
+from itertools import zip_longest
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratesieve.sources import files
 
 
-def claim_output(spark: SparkSession, output: str, *settings: object) -> str:
-    """Tie an output folder to a run's settings, and raise if it is tied to others already.
+class ChangedRunError(ValueError):
+    """An output folder was begun from other input or with other settings."""
 
-    Returns the run's id, which is made up when it first starts and stays the same after a stop.
+
+def claim_output(spark: SparkSession, output: str, **basis: object) -> str:
+    """Tie an output folder to the inputs and settings of a run, or raise and name what differs.
+
+    A DataFrame counts by its :func:`fingerprint`, and anything else by its ``repr``. Returns the
+    run's id, which is made up when it first starts and stays the same after a stop.
     """
-    claim = f"_RUN-{sha256(repr(settings).encode()).hexdigest()[:16]}-"
-    claims = [path.rpartition("/")[2] for path in files.matching(spark, f"{output}/_RUN-*")]
-    if any(not name.startswith(claim) for name in claims):
-        raise ValueError(f"{output} holds a run with other settings or input; choose a new folder")
-    run_id = claims[0].removeprefix(claim) if claims else uuid4().hex
-    files.touch(spark, f"{output}/{claim}{run_id}")
+    digests = [_digest(value) for value in basis.values()]
+    claims = [path.rsplit("-", 2)[1:] for path in files.matching(spark, f"{output}/_RUN-*")]
+    for claimed, _ in claims:
+        compared = zip_longest(basis, digests, claimed.split("."), fillvalue="job")
+        if changed := dict.fromkeys(name for name, now, before in compared if now != before):
+            raise ChangedRunError(
+                f"{output} holds a run with other settings or input ({', '.join(changed)}); "
+                "choose a new folder"
+            )
+    run_id = claims[0][1] if claims else uuid4().hex
+    files.touch(spark, f"{output}/_RUN-{'.'.join(digests)}-{run_id}")
     return run_id
 
 
-def origin(rows: DataFrame) -> list[str]:
-    """The files from which ``rows`` are read, as a setting that tells one input from another."""
-    return sorted(rows.inputFiles())
+def fingerprint(rows: DataFrame) -> tuple:
+    """What tells one input from another, and stays the same from process to process.
+
+    Rows from files are known, without reading any, by the query over those files and by each
+    file's path, length and time of modification. Other rows are counted and hashed.
+    """
+    if paths := rows.inputFiles():
+        query = rows._jdf.queryExecution().analyzed().canonicalized().toString()
+        return rows.dtypes, query, files.facts_of(rows.sparkSession, paths)
+    checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))
+    return rows.dtypes, *rows.agg(F.count("*"), checksum).first()
+
+
+def _digest(value: object) -> str:
+    known_by = fingerprint(value) if isinstance(value, DataFrame) else value
+    return sha256(repr(known_by).encode()).hexdigest()[:16]

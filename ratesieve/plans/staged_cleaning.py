@@ -14,7 +14,7 @@ from ratesieve.operators.cleaning import (
     repair_date_parts,
 )
 from ratesieve.operators.duplicates import keep_first
-from ratesieve.plans.restart import claim_output, origin
+from ratesieve.plans.restart import claim_output
 from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import QUOTE_KEY
 from ratesieve.sources.inputs import small_table
@@ -42,12 +42,12 @@ def run_cleaning(
     The stages drop bad dates, correct labels, drop thin currencies, drop duplicates, correct the
     written year and month, and drop thin years; the last writes the table ``cleaned``. A stage
     enters the ledger only after its rows are completely stored. Raises if ``output`` was begun
-    with another policy or from other files.
+    with another policy or from other quotes, also if a file was replaced under its old name.
     """
     if not 1 <= stop_after <= LAST_STAGE:
         raise ValueError(f"stop_after must lie between 1 and {LAST_STAGE}, not {stop_after}")
     spark = quotes.sparkSession
-    claim_output(spark, output, origin(quotes), policy)
+    claim_output(spark, output, quotes=quotes, policy=policy)
 
     def saved(stage_no: int) -> Table:
         name = "cleaned" if stage_no == LAST_STAGE else f"stage_{stage_no}"

@@ -9,7 +9,7 @@ from ratesieve.operators.cleaning import is_currency
 from ratesieve.operators.reporting import yearly_medians
 from ratesieve.plans import reports
 from ratesieve.plans.cleaning import write_repaired_table
-from ratesieve.plans.restart import claim_output, origin
+from ratesieve.plans.restart import claim_output
 from ratesieve.policy import CleaningPolicy
 from ratesieve.schema import SERIES_YEAR
 from ratesieve.sources.scratch import materialize, scratch_scope
@@ -21,10 +21,10 @@ def repair_and_report(quotes: DataFrame, currency: str, as_of: date, output: str
 
     Monthly averages, yearly and inverse changes and yearly medians are stored and exported, and
     their yearly figures are returned side by side as ``yearly_summary``. The output folder is tied
-    to the files of ``quotes``, the currency and the date; a call with any others raises.
+    to the fingerprint of ``quotes``, the currency and the date; a call with any others raises.
     """
     spark = quotes.sparkSession
-    claim_output(spark, output, origin(quotes), currency.strip(" ").upper(), as_of)
+    claim_output(spark, output, quotes=quotes, currency=currency.strip(" ").upper(), as_of=as_of)
     if not Table(spark, f"{output}/repaired").exists():
         write_repaired_table(quotes, CleaningPolicy(as_of), currency, output)
     return _report_from_stored(spark, currency, as_of, output)

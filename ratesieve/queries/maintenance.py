@@ -8,10 +8,10 @@ from ratesieve.plans import maintenance
 from ratesieve.plans.history import RevisionHistory
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import labelled_quotes, raw_quotes
-from ratesieve.schema import QUOTE_KEY, RATES, SERIES_MONTH
+from ratesieve.schema import QUOTE_KEY, RATES
 from ratesieve.sources.inputs import read_input, working_table
 from ratesieve.sources.scratch import job_folder
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 
 _DELIVERIES = 3
 
@@ -52,6 +52,39 @@ FROM rate_quotes q LEFT JOIN fixes ON id = quote_id
 """
 
 
+def fix_outcomes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all requests to a copy of the working table, and log what became of each."""
+    folder = job_folder(spark, "fix", output)
+    table = working_table(spark, f"{folder}/quotes")
+    table.replace(raw_quotes(spark, data_dir))
+    fixes = read_input(spark, data_dir, "quote_fixes")
+    return maintenance.apply_fixes(table, fixes, Table(spark, f"{folder}/fix_log"))
+
+
+_OLD_RATES = sql.each_rate(lambda rate: f"CASE WHEN decides THEN q.{rate} END AS old_{rate}")
+_NEW_RATES = sql.each_rate(
+    lambda rate: f"CASE WHEN decides AND fix_kind = 'update' "
+    f"THEN coalesce(f.{rate}, q.{rate}) END AS new_{rate}"
+)
+FIX_OUTCOMES_SQL = f"""
+WITH ranked AS (
+    SELECT *, coalesce(fix_kind IN ('update', 'delete'), false) AS counts,
+        first_value(fix_id) OVER (PARTITION BY quote_id, counts
+            ORDER BY fix_kind = 'update', requested_at DESC, fix_id DESC) AS winner,
+        counts AND fix_id = winner AS decides
+    FROM quote_fixes)
+SELECT fix_id, quote_id,
+    CASE WHEN NOT counts THEN 'ignored' WHEN id IS NULL THEN 'unknown_quote'
+        WHEN NOT decides THEN 'superseded' WHEN fix_kind = 'delete' THEN 'deleted'
+        WHEN {sql.each_rate(lambda rate: f"f.{rate} <> q.{rate}", " OR ")} THEN 'updated'
+        ELSE 'unchanged' END AS outcome,
+    CASE WHEN counts AND id IS NOT NULL THEN winner END AS decided_by, {_OLD_RATES}, {_NEW_RATES}
+FROM (SELECT * REPLACE (decides AND quote_id IN (SELECT id FROM rate_quotes) AS decides)
+    FROM ranked) f
+LEFT JOIN rate_quotes q ON id = quote_id
+"""
+
+
 def append_missing_quotes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -92,7 +125,7 @@ def refresh_monthly_averages(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Store the monthly averages, then bring the months that the feed touches up to date."""
-    table = KeyedTable(spark, f"{job_folder(spark, 'refresh', output)}/monthly", SERIES_MONTH)
+    table = maintenance.monthly_table(spark, f"{job_folder(spark, 'refresh', output)}/monthly")
     quotes, feed = raw_quotes(spark, data_dir), read_input(spark, data_dir, "quote_feed")
     maintenance.build_monthly_table(table, quotes)
     return maintenance.refresh_monthly_table(table, quotes, feed)

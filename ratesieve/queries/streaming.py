@@ -31,7 +31,7 @@ _FLAGGED = f"""(
 
 def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     feed = read_input(job.spark, data_dir, "quote_feed")
-    return job.catch_up(replay_feed(feed, f"{job.output}/arrivals"), compact=True)
+    return job.catch_up(replay_feed(feed, f"{job.output}/arrivals"), snapshot=True)
 
 
 def stream_import_extracts(
@@ -40,7 +40,7 @@ def stream_import_extracts(
     """Import scraped files as they land, and tally each one's accepted and refused lines."""
     job = ExtractImport(spark, job_folder(spark, "stream-import", output))
     lines = read_input(spark, data_dir, "extract_lines")
-    return job.catch_up(replay_lines(lines, f"{job.output}/arrivals"), compact=True)
+    return job.catch_up(replay_lines(lines, f"{job.output}/arrivals"), snapshot=True)
 
 
 STREAM_IMPORT_EXTRACTS_SQL = f"""

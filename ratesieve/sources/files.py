@@ -1,11 +1,48 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# The scheme and host of a URI, which Spark and Hadoop spell in different ways.
+URI_ROOT = r"\A[^/]*(//[^/]*)?"
+
+
+class FileFacts(NamedTuple):
+    """A file's URI, its length in bytes and its time of modification in milliseconds since 1970."""
+
+    uri: str
+    length: int
+    modified: int
+
+
+def listing(spark: SparkSession, folder: str) -> dict[str, FileFacts]:
+    """Every file at any depth of ``folder``, hidden or not, by its path below that folder."""
+    return dict(sorted(_walk(*_locate(spark, folder), deep=True)))
+
+
+def facts_of(spark: SparkSession, uris: Iterable[str]) -> list[FileFacts]:
+    """The sorted facts of those files that still exist. Each of their folders is listed once."""
+    wanted = {bare_path(uri): uri.rpartition("/")[0] for uri in uris}
+    folders = [_locate(spark, f"{unquote(folder)}/") for folder in set(wanted.values())]
+    found = [facts for folder in folders for _, facts in _walk(*folder, deep=False)]
+    return sorted(facts for facts in found if bare_path(facts.uri) in wanted)
+
+
+def bare_path(uri: str) -> str:
+    """A URI without its ``URI_ROOT``."""
+    return re.sub(URI_ROOT, "", uri)
+
+
+def literal_path(uri: str) -> str:
+    """The pattern that a reader must be given to open this one file, whatever its name."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
@@ -49,6 +86,19 @@ def remove_made_by(spark: SparkSession, parent: str, run_id: str) -> None:
         file_system.delete(location, True)
 
 
+def _walk(
+    file_system: JavaObject, folder: JavaObject, deep: bool, prefix: str = ""
+) -> Iterator[tuple[str, FileFacts]]:
+    for status in file_system.listStatus(folder):
+        location = status.getPath()
+        uri = location.toUri().toString()
+        name = prefix + unquote(uri.rpartition("/")[2])
+        if not status.isDirectory():
+            yield name, FileFacts(uri, status.getLen(), status.getModificationTime())
+        elif deep:
+            yield from _walk(file_system, location, deep, f"{name}/")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     # PySpark has no file API of its own; Hadoop's is reached through the JVM gateway.
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

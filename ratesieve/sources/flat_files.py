@@ -1,41 +1,96 @@
 """Comma-separated files just as a scraper saves them."""
 
+from collections.abc import Sequence
+from fnmatch import fnmatchcase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.numbering import number_groups, number_table
 from ratesieve.operators.skew import Lookup
+from ratesieve.operators.validation import DataQualityError
 from ratesieve.sources import files
-from ratesieve.sources.inputs import input_path, read_input
+from ratesieve.sources.inputs import small_table
 
 # The columns that put the records of a folder in order: by file, and within it by position.
 RECORD_ORDER = ("path", "split", "place")
 
+# The names of files that tools keep beside data, and that hold none themselves.
+BOOKKEEPING = ("_SUCCESS", ".*.crc", ".DS_Store")
+
+# An error names at most this many files.
+_MAX_NAMED = 100
 
-def read_records(spark: SparkSession, folder: str, source_id: int = 0) -> DataFrame:
-    """The ``line_text`` of all files at any depth of ``folder``, with the ``RECORD_ORDER`` columns.
 
-    A file below a folder named ``source_id=N`` is from that source, and any other from
-    ``source_id``. A large file is read by many tasks.
+class FlatFiles:
+    """The files at any depth of a folder, listed once so that none can go missing unnoticed.
+
+    Those that match a pattern of ``ignored``, by their path below the folder or by any one name in
+    it, are left out on purpose. Files that arrive later belong to the next load.
     """
-    path = F.col("_metadata.file_path")
-    named_source = F.regexp_extract(path, r".*/source_id=(-?[0-9]+)/", 1).try_cast("bigint")
-    return spark.read.text(folder, recursiveFileLookup=True).select(
-        path.alias("path"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("place"),
-        F.coalesce(named_source, F.lit(source_id)).alias("source_id"),
-        F.col("value").alias("line_text"),
-    )
-
-
-def read_flat_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`read_records` shaped like ``extract_lines``, with files numbered in path order."""
-    lines = read_records(spark, folder)
-    file_ids = number_table(lines.select("path").distinct(), ["path"], "file_id")
-    placed = Lookup(file_ids, ["path"]).join(lines).drop("path")
-    numbered = number_groups(placed, ["file_id"], RECORD_ORDER[1:], "line_no")
-    return numbered.select("file_id", "line_no", "source_id", "line_text")
+
+    def __init__(self, spark: SparkSession, folder: str, ignored: Sequence[str] = ()):
+        self.spark = spark
+        self.listed = files.listing(spark, folder)
+        patterns = (*BOOKKEEPING, *ignored)
+        self._ignored = {name for name in self.listed if _matches(name, patterns)}
+        self.wanted = {
+            name: facts
+            for name, facts in self.listed.items()
+            if facts.length and name not in self._ignored
+        }
+
+    def records(self, source_id: int = 0) -> DataFrame:
+        """The ``line_text`` of all wanted files, with the ``RECORD_ORDER`` columns.
+
+        A file below a folder named ``source_id=N`` is from that source, and any other from
+        ``source_id``. A large file is read by many tasks. Raises if Spark will not open a file, as
+        when its name begins with ``_`` or ``.``, and fails on a damaged one under any settings.
+        """
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        paths = [files.literal_path(facts.uri) for facts in self.wanted.values()]
+        lines = reader.text(paths, recursiveFileLookup=True)
+        # Spark lists some names that begin with an underscore, but then does not read them.
+        visible = [uri for uri in lines.inputFiles() if not uri.rpartition("/")[2].startswith("_")]
+        opened = set(map(files.bare_path, visible))
+        unread = [name for name, it in self.wanted.items() if files.bare_path(it.uri) not in opened]
+        _refuse(unread, "have names that Spark does not read; rename or ignore them")
+        return lines.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            _source_of(F.col("_metadata.file_path"), source_id),
+            F.col("value").alias("line_text"),
+        )
+
+    def lines(self) -> DataFrame:
+        """The :meth:`records` shaped like ``extract_lines``, with files numbered in path order."""
+        lines = self.records()
+        file_ids = number_table(lines.select("path").distinct(), ["path"], "file_id")
+        placed = Lookup(file_ids, ["path"]).join(lines).drop("path")
+        numbered = number_groups(placed, ["file_id"], RECORD_ORDER[1:], "line_no")
+        return numbered.select("file_id", "line_no", "source_id", "line_text")
+
+    def ledger(self, tallies: DataFrame, source_id: int = 0) -> DataFrame:
+        """Every listed ``file`` with its ``status``, beside the ``tallies`` of each ``path`` read."""
+        rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
+        schema = "file string, uri string, bytes bigint, modified bigint, ignored boolean"
+        listed, read = (F.regexp_replace(name, files.URI_ROOT, "") for name in ("uri", "path"))
+        status = F.when(F.col("ignored"), "ignored").when(F.isnull("path"), "empty")
+        return small_table(self.spark, rows, schema).join(tallies, listed == read, "left").select(
+            "file",
+            _source_of(F.col("uri"), source_id),
+            "bytes",
+            F.timestamp_millis("modified").alias("modified_at"),
+            status.otherwise("loaded").alias("status"),
+            *tallies.drop("path").columns,
+        )
+
+    def require_unchanged(self) -> None:
+        """Raise if a wanted file has changed or gone since it was listed."""
+        now = set(files.facts_of(self.spark, [facts.uri for facts in self.wanted.values()]))
+        changed = [name for name, facts in self.wanted.items() if facts not in now]
+        _refuse(changed, "changed while they were read")
 
 
 def restore_flat_files(lines: DataFrame, folder: str) -> None:
@@ -55,8 +110,15 @@ def restore_flat_files(lines: DataFrame, folder: str) -> None:
     ordered.write.partitionBy("file", "source_id").text(folder)
 
 
-def read_scraped_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``extract_lines`` table of a folder or, if it has none, the lines of its flat files."""
-    if files.matching(spark, input_path(folder, "extract_lines")):
-        return read_input(spark, folder, "extract_lines")
-    return read_flat_files(spark, folder)
+def _matches(name: str, patterns: Sequence[str]) -> bool:
+    return any(fnmatchcase(step, each) for step in (name, *name.split("/")) for each in patterns)
+
+
+def _source_of(path: Column, otherwise: int) -> Column:
+    named = F.regexp_extract(path, r".*/source_id=(-?[0-9]+)/", 1).try_cast("bigint")
+    return F.coalesce(named, F.lit(otherwise)).alias("source_id")
+
+
+def _refuse(names: Sequence[str], fault: str) -> None:
+    if names:
+        raise DataQualityError(f"{len(names)} files {fault}: {', '.join(names[:_MAX_NAMED])}")

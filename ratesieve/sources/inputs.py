@@ -3,11 +3,12 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratesieve.schema import QUOTE_TYPES, RATE_TYPE, RATES
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.schema import DATE, QUOTE_TYPES, RATE_TYPE, RATES
+from ratesieve.sources.table import Table
 
 _QUOTE = ", ".join(f"{name} {kind}" for name, kind in QUOTE_TYPES.items())
 _RATES = ", ".join(f"{name} {RATE_TYPE}" for name in RATES)
@@ -33,14 +34,19 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def working_table(spark: SparkSession, path: str) -> KeyedTable:
-    """A stored table of quotes, which can be updated and deleted by their ``id``."""
-    return KeyedTable(spark, path, ["id"])
+def yearly_parts(year: Column, buckets: int = 1) -> Column:
+    """A table's partitions: one for each year, or several that share out a year's sources."""
+    return year.cast("bigint") * buckets + F.pmod(F.xxhash64("source_id"), F.lit(buckets))
+
+
+def working_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
+    """A stored table of quotes in :func:`yearly_parts`, so that a fix rewrites little of it."""
+    return Table(spark, path, yearly_parts(F.year(DATE), buckets))
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table: the one that a job stored as ``NAME``, or else ``NAME.parquet``."""
-    stored = (working_table if name == "rate_quotes" else Table)(spark, f"{data_dir}/{name}")
+    stored = Table(spark, f"{data_dir}/{name}")
     if stored.exists():
         return stored.read().to(StructType.fromDDL(SCHEMAS[name]))
     return spark.read.schema(SCHEMAS[name]).parquet(input_path(data_dir, name))

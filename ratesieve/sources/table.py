@@ -1,24 +1,24 @@
 """The Parquet tables that jobs write."""
 
-from collections.abc import Callable, Collection, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ratesieve.operators.skew import Lookup
 from ratesieve.sources import files
-from ratesieve.sources.versions import LESS, MORE, Version, VersionedFolder
+from ratesieve.sources.versions import FULL, MORE, PARTS, VersionedFolder
+
+PART = "part"
 
 Parts = Collection[int] | None
 
 
 class Table(VersionedFolder):
-    """A table that is replaced or extended in all-or-nothing steps.
+    """A table that is replaced, extended or partly rewritten in all-or-nothing steps.
 
-    With ``part``, an integer expression of few values such as a year or a hash bucket, each write
-    is split into subfolders, so that a reader can open only the parts that it needs.
+    With ``part``, an integer expression of few values such as a year or a hash bucket, it is
+    written as partitioned Parquet. Reading needs no such knowledge, and is always a plain scan.
     """
 
     def __init__(
@@ -30,23 +30,37 @@ class Table(VersionedFolder):
 
     def read(self, parts: Parts = None) -> DataFrame:
         """The rows as of now, or those of some ``parts``. Later writes do not change them."""
-        versions = self.current_versions()
-        if any(version.kind == LESS for version in versions):
-            raise ValueError(f"{self.path} has deleted keys: read it as a KeyedTable")
-        return self._scan([version.path for version in versions], parts)
+        folders = self._current_folders()
+        rows = self._open(folders)
+        return _within(rows, parts).drop(PART) if _is_part(folders[0]) else rows
+
+    def read_with_parts(self, parts: Parts = None) -> DataFrame:
+        """As :meth:`read`, with the ``part`` in which each row is stored."""
+        folders = self._current_folders()
+        rows = self._open(folders)
+        return _within(rows, parts) if _is_part(folders[0]) else self.with_parts(rows)
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with the ``part`` to which each belongs, unless they come with one."""
+        part = F.lit(0) if self.part is None else F.coalesce(self.part, F.lit(0))
+        return rows if PART in rows.columns else rows.withColumn(PART, part)
 
     def parts_of(self, rows: DataFrame) -> list[int]:
         """The parts to which ``rows`` belong."""
-        return [part for (part,) in rows.select(self.part).distinct().collect()]
+        return [part for (part,) in self.with_parts(rows).select(PART).distinct().collect()]
 
     def replace(
-        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        batch_id: int | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole content and return them as stored.
 
-        ``check`` sees the written rows first; if it raises, the earlier content stays.
+        ``check`` sees the written rows first; if it raises, the earlier content stays. A stream
+        passes the last ``batch_id`` that the rows reflect.
         """
-        with self.new_version() as path:
+        with self.new_version(FULL, batch_id) as path:
             stored = self._write(rows, path)
             if check:
                 check(stored)
@@ -58,113 +72,76 @@ class Table(VersionedFolder):
 
         A stream passes its ``batch_id``, so that a batch replayed after a stop adds nothing.
         """
-        if batch_id is not None and (path := self.addition_path(batch_id)):
+        if batch_id is None:
+            if self.exists() and self._is_partitioned() == (self.part is None):
+                raise ValueError(f"{self.path} is partitioned otherwise than the rows to append")
+        elif path := self.addition_path(batch_id):
             # A stream commits its state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
-            return self._scan([path])
+            return self._written(path, rows.schema)
         with self.new_version(MORE, batch_id) as path:
             stored = self._write(rows, path)
         self._schema = rows.schema
         return stored
 
+    def replace_parts(self, parts: Sequence[int], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of ``parts`` by what ``change`` makes of them, with their ``part``.
+
+        All other parts keep their files. A table that was stored in one piece is rewritten whole.
+        """
+        if not parts:
+            return
+        rows = change(self.read_with_parts(parts))
+        if not self._is_partitioned():
+            self.replace(rows.drop(PART))
+            return
+        with self.new_version(PARTS) as path:
+            self._write_parts(rows, path, if_empty=parts[0])
+            # A part that lost all its rows needs a folder too, to supersede its earlier one.
+            for part in parts:
+                files.touch(self.spark, f"{path}/{PART}={part}/_REWRITTEN")
+
+    def _current_folders(self) -> list[str]:
+        """The folders of the current versions, less those of parts that were rewritten since."""
+        folders: dict[str, list[str]] = {}
+        for version in self.current_versions():
+            for path in self._part_folders(version.path) or [version.path]:
+                name = path.rpartition("/")[2]
+                folders[name] = [path] if version.kind == PARTS else [*folders.get(name, ()), path]
+        return [path for paths in folders.values() for path in paths]
+
+    def _is_partitioned(self) -> bool:
+        return bool(self._part_folders(self.current_versions()[0].path))
+
+    def _part_folders(self, path: str) -> list[str]:
+        return files.matching(self.spark, f"{path}/{PART}=*")
+
+    def _open(self, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        if _is_part(folders[0]):
+            return reader.option("basePath", self.path).parquet(*folders).drop("write_id")
+        return reader.parquet(*folders)
+
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
         if self.part is None:
             rows.write.parquet(path)
         else:
-            split = rows.withColumn("part", self.part).hint("rebalance", "part")
-            split.write.partitionBy("part").parquet(path)
-            if not files.matching(self.spark, f"{path}/part=*"):
-                # Without rows Spark writes no part, and readers need one file for the schema.
-                rows.limit(0).write.parquet(f"{path}/part=none")
-        return self._open([path], rows.schema)
-
-    def _scan(self, paths: Sequence[str], parts: Parts = None) -> DataFrame:
-        if parts is None:
-            return self._open(paths, self._schema)
-        names = tuple(f"/part={part}" for part in parts)
-        stored = [found for path in paths for found in files.matching(self.spark, f"{path}/part=*")]
-        if wanted := [path for path in stored if path.endswith(names)]:
-            return self._open(wanted, self._schema)
-        return self._open(stored[:1], self._schema).limit(0)
-
-    def _open(self, paths: Sequence[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*paths, recursiveFileLookup=True)
-
-
-class KeyedTable(Table):
-    """A table in which the rows that a later write has for a key replace all earlier ones.
-
-    With ``combine``, a key's rows are merged into one instead, by the aggregate that it names for
-    each column. An upsert writes only the changed rows and a delete only their keys, so neither
-    costs more as the table grows. Reading resolves them, and once ``max_versions`` have piled up
-    they are folded into one. A ``part`` must depend on the key alone.
-    """
+            self._write_parts(self.with_parts(rows).hint("rebalance", PART), path, if_empty=0)
+        return self._written(path, rows.schema)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        combine: Mapping[str, Callable[[str], Column]] | None = None,
-        max_versions: int = 32,
-        part: Column | None = None,
-    ):
-        super().__init__(spark, path, part)
-        self.key = list(key)
-        self.combine = combine
-        self.max_versions = max_versions
+    def _write_parts(self, rows: DataFrame, path: str, if_empty: int) -> None:
+        rows.write.partitionBy(PART).parquet(path)
+        if not self._part_folders(path):
+            # Without rows Spark writes no part, and readers need one file for the schema.
+            rows.drop(PART).limit(0).write.parquet(f"{path}/{PART}={if_empty}")
 
-    def read(self, parts: Parts = None) -> DataFrame:
-        """The rows of each key as of now. Few changes are laid over the rest without a shuffle."""
-        versions = self.current_versions()
-        if len(versions) == 1 or self.combine:
-            rows = self._scan([version.path for version in versions], parts)
-            return rows if len(versions) == 1 else self._combined(rows)
-        stored = {version: self._numbered(version, parts) for version in versions}
-        changes = [stored[version].select(*self.key, "_version") for version in versions[1:]]
-        by_key = reduce(DataFrame.union, changes).groupBy(*self.key)
-        newest = by_key.agg(F.max("_version").alias("_newest"))
-        written = [stored[version] for version in versions if version.kind != LESS]
-        rows = reduce(DataFrame.unionByName, written)
-        is_superseded = F.col("_version") < F.col("_newest")
-        return Lookup(newest, self.key, True).join(rows, "anti", is_superseded).drop("_version")
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Merge ``rows`` into the table, and return this change as stored."""
-        change = self.append(self._combined(rows) if self.combine else rows, batch_id)
-        self._compact_if_due()
-        return change
-
-    def delete(self, keys: DataFrame) -> None:
-        """Take the rows of ``keys`` out of the table. Unknown and repeated keys do no harm."""
-        if self.combine:
-            raise ValueError("rows that are combined cannot be deleted")
-        with self.new_version(LESS) as path:
-            keys.select(*self.key).write.parquet(path)
-        self._compact_if_due()
-
-    def compact(self) -> None:
-        """Fold the current versions into one folder that any Parquet reader can use.
-
-        They stay for readers that are under way, until the next compaction drops them.
-        """
-        *earlier, last = self.current_versions()
-        if earlier:
-            with self.new_version(number=last.number) as path:
-                self._write(self.read(), path)
-            self.drop(before=earlier[0].number)
-
-    def _compact_if_due(self) -> None:
-        if len(self.current_versions()) >= self.max_versions:
-            self.compact()
-
-    def _numbered(self, version: Version, parts: Parts) -> DataFrame:
-        """A version's rows, or its deleted keys, with its number."""
-        paths = [version.path]
-        rows = self._open(paths, None) if version.kind == LESS else self._scan(paths, parts)
-        return rows.withColumn("_version", F.lit(version.number))
-
-    def _combined(self, rows: DataFrame) -> DataFrame:
-        merged = [aggregate(name).alias(name) for name, aggregate in self.combine.items()]
-        return rows.groupBy(*self.key).agg(*merged)
+    def _written(self, path: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
+def _is_part(folder: str) -> bool:
+    return folder.rpartition("/")[2].startswith(f"{PART}=")
+
+
+def _within(rows: DataFrame, parts: Parts) -> DataFrame:
+    return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))

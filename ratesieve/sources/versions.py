@@ -5,7 +5,6 @@ loses both. Here each write goes to a numbered subfolder of its own, which count
 marker file says that it is complete.
 """
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
@@ -16,8 +15,11 @@ from ratesieve.sources import files
 
 _MARKER = "_FINISHED"
 
-# The kinds of version: one supersedes all before it, one adds rows, and one lists deleted keys.
-FULL, MORE, LESS = "full", "more", "less"
+# Versions are named like partitions, so that one scan can span the partitions of several.
+_PREFIX = "write_id="
+
+# The kinds of version: one supersedes all before it, one adds rows, one supersedes some partitions.
+FULL, MORE, PARTS = "full", "more", "parts"
 
 
 class Version(NamedTuple):
@@ -38,7 +40,6 @@ class VersionedFolder:
         self.spark = spark
         self.path = path.rstrip("/")
         self.run_id = run_id
-        self._written: list[tuple[int, files.OwnFolder]] = []
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -46,7 +47,7 @@ class VersionedFolder:
 
     def addition_path(self, number: int) -> str | None:
         """Where the addition with this number was written, if it has finished."""
-        markers = files.matching(self.spark, f"{self.path}/{number:08d}-{MORE}-*/{_MARKER}")
+        markers = files.matching(self.spark, f"{self.path}/*{number:08d}-{MORE}-*/{_MARKER}")
         return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
     def current_versions(self) -> list[Version]:
@@ -62,20 +63,11 @@ class VersionedFolder:
         """Yield a path to write to, which becomes visible if the block ends without an error."""
         if number is None:
             number = max((version.number for version in self._finished()), default=-1) + 1
-        prefix = f"{number:08d}-{kind}-{self.run_id}".rstrip("-")
+        prefix = f"{_PREFIX}{number:08d}-{kind}-{self.run_id}".rstrip("-")
         folder = files.OwnFolder(self.spark, self.path, prefix)
-        self._written.append((number, folder))
         yield folder.path
         files.touch(self.spark, f"{folder.path}/{_MARKER}")
 
-    def drop(self, before: float = math.inf) -> None:
-        """Remove the versions written through this object, or those numbered below ``before``.
-
-        Versions that another run wrote are always left.
-        """
-        while self._written and self._written[0][0] < before:
-            self._written.pop(0)[1].remove()
-
     def drop_run(self) -> None:
         """Remove all that the run wrote here, finished or not, before a stop or after it."""
         files.remove_made_by(self.spark, self.path, self.run_id)
@@ -84,7 +76,7 @@ class VersionedFolder:
         versions = []
         for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, *_ = path.rpartition("/")[2].split("-")
+            number, kind, *_ = path.rpartition("/")[2].removeprefix(_PREFIX).split("-")
             versions.append(Version(int(number), kind, path))
-        # A compaction takes the number of the last version that it folds, and follows that.
+        # A stream's snapshot takes the number of the last batch that it reflects, and follows that.
         return sorted(versions, key=lambda each: (each.number, each.kind == FULL, each.path))

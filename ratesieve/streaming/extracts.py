@@ -12,8 +12,8 @@ from ratesieve.operators.extracts import (
     refused_lines,
 )
 from ratesieve.schema import DATE
-from ratesieve.sources.table import KeyedTable, Table
-from ratesieve.streaming.job import StreamJob, cached
+from ratesieve.sources.table import Table
+from ratesieve.streaming.job import SummaryJob, cached, combined
 
 _TALLY = {
     "accepted_rows": F.sum,
@@ -24,7 +24,7 @@ _TALLY = {
 }
 
 
-class ExtractImport(StreamJob):
+class ExtractImport(SummaryJob):
     """Append accepted lines to ``staging`` and refused ones to ``quarantine``.
 
     ``tally`` keeps the counts of each scraped file, whose lines may be spread over many batches.
@@ -32,7 +32,7 @@ class ExtractImport(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/tally", ["file_id"], _TALLY)
+        self.table = Table(spark, f"{output}/tally")
         self.staging = Table(spark, f"{output}/staging")
         self.quarantine = Table(spark, f"{output}/quarantine")
 
@@ -53,4 +53,7 @@ class ExtractImport(StreamJob):
         with cached(batch):
             self.staging.append(accepted_quotes(batch), batch_id)
             self.quarantine.append(refused_lines(batch), batch_id)
-            self.table.upsert(tally, batch_id)
+            self.table.append(self.summarize(tally), batch_id)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return combined(rows, ["file_id"], **_TALLY)

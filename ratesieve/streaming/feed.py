@@ -1,7 +1,7 @@
 """Jobs that clean and summarise the live feed.
 
-Each keeps its history in Spark's state store and writes only the rows that a batch changes. Apart
-from the occasional compaction of a table, a batch never reads what earlier ones wrote.
+Each keeps its history in Spark's state store and appends only the rows that a batch changes. A
+batch never reads what earlier ones wrote.
 """
 
 from datetime import date
@@ -16,13 +16,14 @@ from ratesieve.operators.cleaning import (
     repair_date_parts,
     with_year_and_month,
 )
+from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.messages import SEND_ORDER, valid_messages
 from ratesieve.operators.validation import has_null, schema_violation
 from ratesieve.policy import SUNDAY, CleaningPolicy
 from ratesieve.schema import DATE, QUOTE_COLUMNS, QUOTE_KEY, RATES, SERIES, SERIES_MONTH
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 from ratesieve.streaming.deliveries import first_deliveries
-from ratesieve.streaming.job import StreamJob, cached
+from ratesieve.streaming.job import StreamJob, SummaryJob, cached, combined
 
 
 class CleanFeed(StreamJob):
@@ -55,43 +56,58 @@ class CleanFeed(StreamJob):
             self.quarantine.append(batch.where(F.isnotnull("reason")).drop("label"), batch_id)
 
 
-class FirstQuotes(StreamJob):
+class FirstQuotes(SummaryJob):
     """Keep in ``quotes`` each quote's first valid message, and the number of its other ones."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        combine = {"first": F.min, "messages": F.sum}
-        self.table = KeyedTable(spark, f"{output}/quotes", QUOTE_KEY, combine)
+        self.table = Table(spark, f"{output}/quotes")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_deliveries(valid_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         message = F.struct(*SEND_ORDER, *RATES).alias("first")
-        self.table.upsert(batch.select(*QUOTE_KEY, message, F.lit(1).alias("messages")), batch_id)
+        counted = batch.select(*QUOTE_KEY, message, F.lit(1).alias("messages"))
+        self.table.append(self.summarize(counted), batch_id)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return combined(rows, QUOTE_KEY, first=F.min, messages=F.sum)
 
     def result(self) -> DataFrame:
         surplus = (F.col("messages") - 1).alias("surplus_messages")
-        return self.table.read().select(*QUOTE_KEY, "first.*", surplus).drop("sent_at")
+        return super().result().select(*QUOTE_KEY, "first.*", surplus).drop("sent_at")
+
+
+class _RunningAggregate(SummaryJob):
+    """A job whose state gives the whole new row of each changed ``key``, so the last one counts."""
+
+    key: tuple[str, ...]
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, self.key, [F.desc("batch_id")])
+
+    def result(self) -> DataFrame:
+        return super().result().drop("batch_id")
 
 
-class LatestRates(StreamJob):
+class LatestRates(_RunningAggregate):
     """Keep on a ``board`` the last revision of each series' latest day."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/board", SERIES)
+        self.table, self.key = Table(spark, f"{output}/board"), SERIES
 
     def transform(self, stream: DataFrame) -> DataFrame:
         series = _plausible_messages(stream).groupBy(*SERIES)
         board = series.agg(F.max(F.struct(DATE, *SEND_ORDER, *RATES)).alias("latest"))
         return board.select(*SERIES, "latest.*").drop("sent_at")
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
 
-class MonthlyAverages(StreamJob):
+class MonthlyAverages(_RunningAggregate):
     """Keep in ``monthly`` each series' mean rates per month, over the last revision of each day.
 
     A revision must take the earlier value out of the mean again, which a running sum cannot do.
@@ -100,7 +116,7 @@ class MonthlyAverages(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.table = KeyedTable(spark, f"{output}/monthly", SERIES_MONTH)
+        self.table, self.key = Table(spark, f"{output}/monthly"), SERIES_MONTH
 
     def transform(self, stream: DataFrame) -> DataFrame:
         messages = with_year_and_month(_plausible_messages(stream)).select(
@@ -112,20 +128,16 @@ class MonthlyAverages(StreamJob):
         observations = F.size("days").cast("bigint").alias("observations")
         return months.select(*SERIES_MONTH, observations, *averages)
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.upsert(batch, batch_id)
-
 
-class FeedQuality(StreamJob):
+class FeedQuality(SummaryJob):
     """Keep in ``quality`` each source's daily deliveries, and distinct messages of each kind."""
 
     _KEY = ("source_id", "sent_day")
-    _KINDS = ("messages", "incomplete", "backdated", "future_dated")
+    _COUNTS = ("deliveries", "messages", "incomplete", "backdated", "future_dated")
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        combine = dict.fromkeys(("deliveries", *self._KINDS), F.sum)
-        self.table = KeyedTable(spark, f"{output}/quality", self._KEY, combine)
+        self.table = Table(spark, f"{output}/quality")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = stream.select(
@@ -141,8 +153,11 @@ class FeedQuality(StreamJob):
         return first_deliveries(rows).unionByName(deliveries, allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        counts = [F.when(F.col(name), 1).otherwise(0).alias(name) for name in self.table.combine]
-        self.table.upsert(batch.select(*self._KEY, *counts), batch_id)
+        counts = [F.when(F.col(name), 1).otherwise(0).alias(name) for name in self._COUNTS]
+        self.table.append(self.summarize(batch.select(*self._KEY, *counts)), batch_id)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return combined(rows, self._KEY, **dict.fromkeys(self._COUNTS, F.sum))
 
 
 def _sent_day() -> Column:

@@ -9,6 +9,7 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratesieve.plans.restart import claim_output
 from ratesieve.sources.inputs import SCHEMAS
 from ratesieve.sources.lines import read_lines, write_lines
 from ratesieve.sources.versions import VersionedFolder
@@ -48,8 +49,12 @@ def replay_lines(lines: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -
 def _land_once(
     rows: DataFrame, folder: str, batches: int, land: Callable[[DataFrame, str, int], None]
 ) -> tuple[str, int]:
-    """The path of the files to replay, and how many make a batch. A restart reuses them."""
+    """The path of the files to replay, and how many make a batch.
+
+    A restart reuses them, and raises if ``rows`` are no longer those that were landed.
+    """
     spark = rows.sparkSession
+    claim_output(spark, folder, rows=rows)
     arrivals = VersionedFolder(spark, folder)
     if not arrivals.exists():
         with arrivals.new_version() as path:

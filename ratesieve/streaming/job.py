@@ -1,15 +1,15 @@
 """What all continuous jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ratesieve.session import is_local
 from ratesieve.sources.scratch import scratch_scope
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 
 # Without a watermark state only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_ON_DISK = {
@@ -45,6 +45,9 @@ class StreamJob(ABC):
         """The rows of the main table as of the last stored batch."""
         return self.table.read()
 
+    def snapshot(self) -> None:
+        """While the job is stopped, store what its batches add up to, where that is fewer rows."""
+
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start the job. ``trigger`` takes the arguments of ``DataStreamWriter.trigger``."""
         writer = (
@@ -56,21 +59,48 @@ class StreamJob(ABC):
         with _state_defaults(stream.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame, compact: bool = False) -> DataFrame:
+    def catch_up(self, stream: DataFrame, snapshot: bool = False) -> DataFrame:
         """Process all that has arrived so far, stop, and return the :meth:`result`.
 
-        After a backfill, ``compact`` folds the batches of a keyed table into one row per key.
+        A ``snapshot`` is worth taking after a backfill, and whenever many batches have piled up.
         """
         query = self.start(stream, availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        if compact and isinstance(self.table, KeyedTable):
-            self.table.compact()
+        if snapshot:
+            self.snapshot()
         return self.result()
 
 
+class SummaryJob(StreamJob):
+    """A job whose batches append the rows that they change, and whose result has one row per key."""
+
+    @abstractmethod
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        """One row for each key of ``rows``, in the columns of the main table."""
+
+    def result(self) -> DataFrame:
+        rows = self.table.read()
+        return rows if len(self.table.current_versions()) == 1 else self.summarize(rows)
+
+    def snapshot(self) -> None:
+        store_summary(self.table, self.summarize)
+
+
+def store_summary(table: Table, summarize: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the batches in a table by their summary. Later batches are appended to that."""
+    *earlier, last = table.current_versions()
+    if earlier:
+        table.replace(summarize(table.read()), batch_id=last.number)
+
+
+def combined(rows: DataFrame, key: Sequence[str], **how: Callable[[str], Column]) -> DataFrame:
+    """One row per key, with each named column aggregated by its function."""
+    return rows.groupBy(*key).agg(*[merge(name).alias(name) for name, merge in how.items()])
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     """Compute a batch only once while a block writes it to several tables."""

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.rates import disagree, outside
 from ratesieve.operators.cleaning import normalize_labels, with_year
+from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.messages import SEND_ORDER, valid_messages
 from ratesieve.operators.outliers import fence_table
 from ratesieve.operators.repair import replace_by_neighbors
@@ -12,9 +13,9 @@ from ratesieve.operators.skew import Lookup
 from ratesieve.plans.restart import claim_output
 from ratesieve.schema import CENTRAL, DATE, QUOTE_KEY, RATES, SERIES, SERIES_YEAR
 from ratesieve.sources.scratch import materialize, scratch_scope
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 from ratesieve.streaming.deliveries import first_deliveries
-from ratesieve.streaming.job import StreamJob
+from ratesieve.streaming.job import StreamJob, SummaryJob, combined, store_summary
 
 
 class _FencedFeed(StreamJob):
@@ -26,7 +27,7 @@ class _FencedFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, buckets: int = 8):
         super().__init__(spark, output)
-        claim_output(spark, output, buckets)
+        claim_output(spark, output, buckets=buckets)
         self.bucket = F.pmod(F.xxhash64(*SERIES), F.lit(buckets))
         self.fences = Table(spark, f"{output}/fences", self.bucket)
         if not self.fences.exists():
@@ -64,19 +65,18 @@ class OutlierAlerts(_FencedFeed):
         self.table.append(alerts.select(*columns), batch_id)
 
 
-class NeighborRepairs(_FencedFeed):
+class NeighborRepairs(_FencedFeed, SummaryJob):
     """Keep ``repairs`` of the feed's outliers current as neighbours and revisions arrive.
 
-    ``days`` holds each quote's latest message, and each repair records the dates of the neighbours
-    that it used. A batch recomputes only the series in which it brings an outlier or reaches
-    between such dates.
+    A batch appends each quote's latest message to ``days``. Each repair records the dates of the
+    neighbours that it used, and a batch recomputes only the series in which it brings an outlier or
+    reaches between such dates.
     """
 
     def __init__(self, spark: SparkSession, output: str, history: DataFrame, buckets: int = 8):
         super().__init__(spark, output, history, buckets)
-        combine = {"latest": F.max, "ever_outlier": F.bool_or}
-        self.days = KeyedTable(spark, f"{output}/days", QUOTE_KEY, combine, part=self.bucket)
-        self.table = KeyedTable(spark, f"{output}/repairs", QUOTE_KEY, part=self.bucket)
+        self.days = Table(spark, f"{output}/days", self.bucket)
+        self.table = Table(spark, f"{output}/repairs", self.bucket)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return valid_messages(stream).select(*QUOTE_KEY, *SEND_ORDER, *RATES)
@@ -87,25 +87,37 @@ class NeighborRepairs(_FencedFeed):
             F.struct(*SEND_ORDER, *RATES, "is_outlier").alias("latest"),
             F.col("is_outlier").alias("ever_outlier"),
         )
-        arrived = self.days.upsert(flagged, batch_id)
+        arrived = self.days.append(_latest_per_day(flagged), batch_id)
         affected = arrived.where("ever_outlier").select(*SERIES)
         if self.table.exists():
             affected = affected.union(self._series_with_repairs_near(arrived))
         series = Lookup(affected.distinct(), SERIES)
         history = series.join(self.days.read(self.days.parts_of(series.table)), "semi")
-        self.table.upsert(_repairs(history), batch_id)
+        repairs = _repairs(_latest_per_day(history))
+        self.table.append(repairs.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+
+    def summarize(self, rows: DataFrame) -> DataFrame:
+        return keep_first(rows, QUOTE_KEY, [F.desc("batch_id")])
 
     def result(self) -> DataFrame:
-        return self.table.read().where("is_outlier").select(*QUOTE_KEY, "message_id", *RATES)
+        return super().result().where("is_outlier").select(*QUOTE_KEY, "message_id", *RATES)
+
+    def snapshot(self) -> None:
+        store_summary(self.days, _latest_per_day)
+        super().snapshot()
 
     def _series_with_repairs_near(self, arrived: DataFrame) -> DataFrame:
         """The series with a repair whose own day or neighbours the arrived messages may change."""
         spans = arrived.groupBy(*SERIES).agg(F.min(DATE).alias("first"), F.max(DATE).alias("last"))
         apart = (F.col("last") < F.col("previous_date")) | (F.col("first") > F.col("next_date"))
-        standing = self.table.read(self.table.parts_of(arrived)).where("is_outlier")
+        standing = self.summarize(self.table.read(self.table.parts_of(arrived))).where("is_outlier")
         return standing.join(spans, list(SERIES)).where(~apart.eqNullSafe(True)).select(*SERIES)
 
 
+def _latest_per_day(days: DataFrame) -> DataFrame:
+    return combined(days, QUOTE_KEY, latest=F.max, ever_outlier=F.bool_or)
+
+
 def _repairs(days: DataFrame) -> DataFrame:
     """The latest message, repaired if need be, of each day that ever had an outlier.
 

@@ -1,5 +1,6 @@
 """Comparing a Spark result with the rows that DuckDB or plain Python expects."""
 
+import re
 from pathlib import Path
 
 import duckdb
@@ -26,6 +27,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether the rows come from one scan, with no join, union or shuffle."""
+    return re.findall("FileScan|Join|Union|Exchange", physical_plan(rows)) == ["FileScan"]
+
+
+def files_by_part(rows: DataFrame) -> dict[int, set[str]]:
+    """The files of each partition of a stored table."""
+    found = {}
+    for path in rows.inputFiles():
+        found.setdefault(int(Path(path).parent.name.removeprefix("part=")), set()).add(path)
+    return found
+
+
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or the named columns of them, as sorted tuples with nulls last."""
     arrow = _as_arrow(table.select(list(columns)) if columns else table)

@@ -7,16 +7,24 @@ import pytest
 
 from ratesieve.cli import main
 from ratesieve.operators.validation import DataQualityError, require_unique
-from ratesieve.plans import cleaning, extract_run, ingest, maintenance, reports, stored_reports
+from ratesieve.plans import (
+    cleaning,
+    extract_run,
+    ingest,
+    maintenance,
+    reports,
+    staged_cleaning,
+    stored_reports,
+)
 from ratesieve.plans.history import RevisionHistory
 from ratesieve.plans.staged_cleaning import run_cleaning
 from ratesieve.policy import CleaningPolicy
-from ratesieve.schema import CENTRAL, QUOTE_KEY, RATES, SERIES_MONTH
+from ratesieve.schema import CENTRAL, QUOTE_KEY, RATES
 from ratesieve.sources import files
 from ratesieve.sources.inputs import read_input, working_table
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 from tests.builders import frame, message, quote, rate, series, write_inputs
-from tests.comparison import assert_same_table, physical_plan, rows_of
+from tests.comparison import assert_same_table, files_by_part, is_plain_scan, rows_of
 
 AS_OF = date(2022, 7, 15)
 POLICY = CleaningPolicy(AS_OF)
@@ -117,21 +125,23 @@ def test_the_inverse_report_follows_its_currency_and_date(spark, output):
 class TestStagedCleaning:
     LEDGER = [(1, 10, 9, 0), (2, 9, 9, 1), (3, 9, 8, 0), (4, 8, 7, 0), (5, 7, 7, 1), (6, 7, 6, 0)]
 
-    def test_stopping_and_restarting_equals_an_unbroken_run(self, spark, tmp_path, output):
+    def test_restarting_equals_an_unbroken_run(self, spark, tmp_path, output, monkeypatch):
         quotes, unbroken = frame(spark, DIRTY), str(tmp_path / "unbroken")
         assert rows_of(run_cleaning(quotes, POLICY, unbroken)) == self.LEDGER
 
         assert rows_of(run_cleaning(quotes, POLICY, output, stop_after=2)) == self.LEDGER[:2]
-        # Finished stages are not redone, so the input is no longer needed.
-        run_cleaning(quotes.limit(0), POLICY, output, stop_after=4)
-        assert rows_of(run_cleaning(quotes.limit(0), POLICY, output)) == self.LEDGER
+        monkeypatch.setattr(staged_cleaning, "drop_invalid_dates", interrupt)
+        run_cleaning(quotes, POLICY, output, stop_after=4)
+        monkeypatch.setattr(staged_cleaning, "keep_first", lambda *_, **__: interrupt())
+        assert rows_of(run_cleaning(quotes, POLICY, output)) == self.LEDGER
         assert stored(spark, output, "cleaned") == stored(spark, unbroken, "cleaned")
         assert stored(spark, output, "cleaned") == rows_of(cleaning.clean(quotes, POLICY))
 
     def test_rows_without_a_ledger_entry_are_not_a_finished_stage(self, spark, output, monkeypatch):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(Table, "append", lambda *_, **__: interrupt())
-            run_cleaning(frame(spark, DIRTY[:1]), POLICY, output)
+            patch.setattr(staged_cleaning, "drop_invalid_dates", lambda rows, *_: rows.limit(1))
+            run_cleaning(frame(spark, DIRTY), POLICY, output)
         assert rows_of(run_cleaning(frame(spark, DIRTY), POLICY, output)) == self.LEDGER
 
     def test_a_stage_may_drop_every_row(self, spark, output):
@@ -207,9 +217,10 @@ class TestRepeatedMaintenance:
             maintenance.apply_deletions(table, frame(spark, fixes, "quote_fixes"))
             assert rows_of(table.read(), "id", *RATES) == [(1, 99.5, 3, 100.5)]
 
-    def test_fixes_write_only_what_changes_and_reach_later_jobs(self, spark, tmp_path, output):
+    def test_fixes_rewrite_only_their_years_and_reach_later_jobs(self, spark, tmp_path, output):
         table, when = working_table(spark, f"{output}/rate_quotes"), datetime(2022, 1, 1)
-        table.replace(frame(spark, series([100, 101, 102, 103])))
+        table.replace(frame(spark, [quote(n, f"201{n}-03-02", 99 + n) for n in (1, 2, 3, 4)]))
+        earlier = files_by_part(table.read())
         before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
         fixes = [
             (1, 1, when, "update", None, rate(100), None, None),
@@ -220,10 +231,19 @@ class TestRepeatedMaintenance:
 
         quotes = read_input(spark, output, "rate_quotes")
         assert rows_of(quotes, "id", CENTRAL) == [(1, 100), (2, 7), (4, 103)]
-        assert "SortMergeJoin" not in physical_plan(quotes)
+        assert is_plain_scan(quotes)
         assert all(path.read_bytes() == content for path, content in before.items())
-        written = [spark.read.parquet(version.path) for version in table.current_versions()[1:]]
-        assert [rows_of(rows, "id") for rows in written] == [[(2,)], [(3,)]]
+        now = files_by_part(quotes)
+        assert {year: now[year] == earlier[year] for year in now} == {
+            2011: True,
+            2012: False,
+            2014: True,
+        }
+        assert stored(spark, output, "fix_log", "fix_id", "outcome", "old_central_rate") == [
+            (1, "unchanged", 100),
+            (2, "updated", 101),
+            (3, "deleted", 102),
+        ]
 
     def test_append(self, spark, table):
         feed = frame(spark, FEED, "quote_feed")
@@ -246,7 +266,7 @@ class TestRepeatedMaintenance:
         table.replace(frame(spark, series(range(10, 910), "2018-01-01")).select(*QUOTE_KEY, *RATES))
         feed, quarantine = frame(spark, FEED, "quote_feed"), Table(spark, f"{output}/quarantine")
         before = {path: path.read_bytes() for path in Path(table.path).rglob("*.parquet")}
-        assert [Path(path).parent.name for path in table.read([2020]).inputFiles()] == ["part=2020"]
+        earlier = files_by_part(table.read())
 
         with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(files, "touch", lambda _, path: "daily" in path and interrupt())
@@ -255,9 +275,15 @@ class TestRepeatedMaintenance:
 
         assert maintenance.merge_feed(table, feed, quarantine).count() == 900
         assert all(path.read_bytes() == content for path, content in before.items())
-        written = spark.read.parquet(table.current_versions()[-1].path)
-        assert rows_of(written, CENTRAL) == [(200,), (400,)]
-        assert "SortMergeJoin" not in physical_plan(table.read())
+        now = files_by_part(table.read())
+        assert [year for year in (2018, 2019, 2020) if now[year] != earlier[year]] == [2020]
+        assert is_plain_scan(table.read())
+
+        for path in before:
+            # Deliberately corrupted for the test, so that reading the file would fail the merge.
+            path.write_text("unreadable")
+        maintenance.merge_feed(table, feed, quarantine)
+        assert files_by_part(table.read()) == now
 
     def test_history(self, spark, output):
         history = RevisionHistory(spark, output)
@@ -274,10 +300,25 @@ class TestRepeatedMaintenance:
             (3, 5, ninth, None, 100),
         ]
         assert rows_of(history.known_at(fifth), CENTRAL) == [(105,)]
+        assert [len(each.current_versions()) for each in vars(history).values()] == [3, 3]
+
+    def test_history_catches_up_after_a_stop_between_its_tables(self, spark, output):
+        history = RevisionHistory(spark, output)
+        history.start(frame(spark, series([100])))
+        first, second = (
+            frame(spark, [message(n, f"2022-06-0{n}", "2020-03-02", n)], "quote_feed")
+            for n in (2, 1)
+        )
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(history.statements, "append", interrupt)
+            history.merge(first)
+        for delivery in (first, second):
+            RevisionHistory(spark, output).merge(delivery)
+        assert rows_of(history.versions.read(), "version_no", CENTRAL) == [(1, 100), (2, 1), (3, 2)]
 
     def test_refresh(self, spark, output):
         quotes = frame(spark, [*series([100, 101]), quote(3, "2020-02-03", 50)])
-        monthly = KeyedTable(spark, output, SERIES_MONTH)
+        monthly = maintenance.monthly_table(spark, output)
         maintenance.build_monthly_table(monthly, quotes)
         first, second = (
             maintenance.refresh_monthly_table(monthly, quotes, frame(spark, FEED, "quote_feed"))

@@ -10,13 +10,14 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from ratesieve.sources.flat_files import read_flat_files
+from ratesieve.sources.flat_files import FlatFiles
 from ratesieve.sources.lines import LandedLines
 from ratesieve.sources.scratch import iterate, job_folder, materialize, scratch_scope, shared_folder
-from ratesieve.sources.table import KeyedTable, Table
+from ratesieve.sources.table import Table
 from ratesieve.sources.tsv import TsvExport
+from ratesieve.streaming.job import combined, store_summary
 from tests.builders import frame, quote
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, physical_plan, rows_of
 
 PAIRS = "key int, value string"
 
@@ -56,50 +57,47 @@ def test_a_replayed_batch_is_appended_once(spark, output):
     assert rows_of(Table(spark, output).read()) == [(0, "x"), (1, "x")]
 
 
-def test_upserts_keep_the_newest_row_of_a_key_across_compaction(spark, output):
-    table = KeyedTable(spark, output, ["key"], max_versions=3)
-    for batch_id, value in enumerate("abcdef"):
-        table.upsert(frame(spark, [(batch_id, value), (None, value)], PAIRS), batch_id)
-    assert rows_of(table.read()) == [*enumerate("abcdef"), (None, "f")]
-    assert [version.number for version in table.current_versions()] == [4, 5]
-    assert min(Path(output).iterdir()).name.startswith("00000002")
+def test_a_partitioned_table_is_one_scan_that_spark_prunes(spark, output):
+    table = Table(spark, output, F.col("id") % 3)
+    table.replace(spark.range(6))
+    table.append(spark.range(6, 8))
+    table.replace_parts([1], lambda rows: rows.where("id > 1"))
+    rows = Table(spark, output).read([1])
+    assert rows_of(rows) == [(4,), (7,)]
+    assert physical_plan(rows).count("FileScan") == 1
+    assert "PartitionFilters: [isnotnull(part" in physical_plan(rows)
+    assert rows_of(Table(spark, output).read()) == [(n,) for n in (0, 2, 3, 4, 5, 6, 7)]
+    assert rows_of(table.read([])) == rows_of(table.read([9])) == []
 
 
-@pytest.mark.parametrize("max_versions", [2, 32])
-def test_a_deleted_key_stays_away_until_it_is_written_again(spark, output, max_versions):
-    part = F.pmod(F.hash("key"), F.lit(2))
-    table = KeyedTable(spark, output, ["key"], max_versions=max_versions, part=part)
-    table.replace(frame(spark, [(1, "a"), (2, "a"), (3, "a"), (None, "a")], PAIRS))
-    table.delete(frame(spark, [(1,), (1,), (2,), (None,), (9,)], "key int"))
-    assert rows_of(table.read()) == [(3, "a")]
-    table.upsert(frame(spark, [(2, "b"), (9, "b")], PAIRS))
-    assert rows_of(table.read([0, 1])) == [(2, "b"), (3, "a"), (9, "b")]
+def test_a_table_in_one_piece_may_have_any_column_names(spark, output):
+    for _ in range(2):
+        Table(spark, output).append(frame(spark, [(1, "a")], "part int, write_id string"))
+    assert rows_of(Table(spark, output).read()) == [(1, "a")] * 2
 
 
-def test_a_reader_that_does_not_know_the_key_is_refused_after_a_delete(spark, output):
-    table = KeyedTable(spark, output, ["id"])
-    table.replace(spark.range(2))
-    table.delete(spark.range(1))
-    with pytest.raises(ValueError, match="deleted keys"):
-        Table(spark, output).read()
-    table.compact()
-    assert rows_of(Table(spark, output).read()) == [(1,)]
+def test_rows_that_are_partitioned_otherwise_are_not_appended(spark, output):
+    Table(spark, output, F.col("id") % 3).replace(spark.range(2))
+    with pytest.raises(ValueError, match="partitioned otherwise"):
+        Table(spark, output).append(spark.range(2))
+    assert rows_of(Table(spark, output).read()) == [(0,), (1,)]
 
 
-def test_a_batch_replayed_after_compaction_is_not_summed_twice(spark, output):
-    for batch_id in (0, 1, 1):
-        table = KeyedTable(spark, output, ["key"], combine={"n": F.sum}, max_versions=2)
-        table.upsert(frame(spark, [(1, 5), (1, 5)], "key int, n bigint"), batch_id)
-    assert rows_of(table.read()) == [(1, 20)]
+def test_a_batch_replayed_after_a_snapshot_is_not_summed_twice(spark, output):
+    for batch_id in (0, 1, 1, 2):
+        table = Table(spark, output)
+        table.append(frame(spark, [(1, 5), (1, 5)], "key int, n bigint"), batch_id)
+        store_summary(table, lambda rows: combined(rows, ["key"], n=F.sum))
+    assert rows_of(table.read()) == [(1, 30)]
 
 
-def test_dropping_removes_only_what_the_same_object_wrote(spark, output):
+def test_dropping_removes_only_what_the_same_run_wrote(spark, output):
     Table(spark, output).replace(spark.range(1))
     note = Path(output, "note.txt")
     note.write_text("kept")
-    later = Table(spark, output)
+    later = Table(spark, output, run_id="a" * 32)
     later.replace(spark.range(5))
-    later.drop()
+    later.drop_run()
     assert rows_of(Table(spark, output).read()) == [(0,)]
     assert note.exists()
 
@@ -140,7 +138,7 @@ def test_lines_of_a_flat_file_keep_their_numbers_when_it_is_split(spark, tmp_pat
         expected += [(file_id, n, source, f"line {n}") for n in range(1, size + 1)]
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "700")
-    assert rows_of(read_flat_files(session, str(tmp_path))) == expected
+    assert rows_of(FlatFiles(session, str(tmp_path)).lines()) == expected
 
 
 def test_scratch_data_lies_in_the_shared_folder_and_goes_with_its_scope(spark):

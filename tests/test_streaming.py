@@ -91,9 +91,9 @@ def deliver(spark, tmp_path):
     arrivals, numbers = tmp_path / "arrivals", count()
     arrivals.mkdir()
 
-    def deliver(job, *messages):
+    def deliver(job, *messages, snapshot=False):
         pq.write_table(arrow_table(messages, "quote_feed"), arrivals / f"{next(numbers)}.parquet")
-        return job.catch_up(watch_feed(spark, str(arrivals)))
+        return job.catch_up(watch_feed(spark, str(arrivals)), snapshot)
 
     return deliver
 
@@ -138,6 +138,14 @@ def test_a_repair_follows_nearer_neighbors_and_is_withdrawn_by_a_revision(spark,
     assert repairs_after(message(5, "2022-07-01", "2022-06-10", 101), typo) == []
 
 
+def test_a_job_goes_on_from_a_snapshot_of_one_row_per_key(spark, deliver, output):
+    for day, snapshot in ((1, False), (2, True), (3, False)):
+        job, latest = feed.LatestRates(spark, output), f"2022-06-0{day}"
+        board = deliver(job, message(day, latest, latest, day), snapshot=snapshot)
+        assert rows_of(board, CENTRAL) == [(day,)]
+    assert rows_of(job.table.read(), CENTRAL) == [(2,), (3,)]
+
+
 def test_a_batch_of_one_series_opens_only_that_series_bucket(spark, deliver, output):
     history = [row for n in range(20) for row in series([100, 101, 102], "2022-03-01", source=n)]
     job = NeighborRepairs(spark, output, frame(spark, history))
@@ -152,7 +160,7 @@ def test_a_batch_of_one_series_opens_only_that_series_bucket(spark, deliver, out
     for path in others:
         # Deliberately corrupted for the test, so that reading the file would fail the batch.
         path.write_text("unreadable")
-    job.result = lambda: job.table.read([own]).where("source_id = 7")
+    job.result = lambda: job.summarize(job.table.read([own])).where("source_id = 7")
     assert rows_of(deliver(job, later), "message_id", CENTRAL) == [(7, 552), (99, 552)]
 
 
