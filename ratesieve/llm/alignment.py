@@ -6,13 +6,12 @@ parted where neither tokenizer can ever join, so that a recurring word is aligne
 """
 
 import json
-import re
-from array import array
-from collections.abc import Iterator, Sequence
-from functools import cached_property
+from collections.abc import Sequence
+from functools import cached_property, partial
 from hashlib import sha256
-from itertools import accumulate, count, pairwise
+from itertools import batched, chain, compress, count, pairwise
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,26 +21,25 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ratesieve.llm.batches import Memo, as_bytes, map_slices
+from ratesieve.llm.batches import as_bytes, map_slices
 from ratesieve.llm.columns import with_fields
+from ratesieve.llm.parts import PartCache, cut_at, laid_out, seams
 from ratesieve.operators.skew import Lookup
 from ratesieve.session import max_broadcast_bytes
 from ratesieve.sources.scratch import materialize
 
-# Places that the byte-level split pattern always parts: before a space or line feed that follows
-# anything but white space, and before punctuation that follows a letter.
-_SEAM = re.compile(r"(?=[ \n.,;:!?])(?:(?<=[A-Za-z])|(?<=\S)(?=\s))")
-
 # "normalizer_spec { add_dummy_prefix: false }" as a protocol buffer. Later fields override earlier.
 _NO_OPENING_SPACE = b"\x1a\x02\x18\x00"
 
 # How a link moves on from the one before: to the next token of A, of B, or of both in a new group.
 _NEXT_A, _NEXT_B, _NEXT_GROUP = 1, 2, 3
 
+# A link is three integers: its two ids and its step. This stands for a part that B cannot spell.
+_LOST = bytes(12)
+
 # A generous allowance for a counted id pair in a broadcast hash table.
 _BYTES_PER_PAIR = 80
 
-_LISTS = ("a_ids", "b_ids", "a_starts", "b_starts", "a_links", "b_links")
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _SUMMARY = (
     f"{', '.join(f'{name} bigint' for name in _SIZES)}, groups_sha256 string, "
@@ -49,6 +47,17 @@ _SUMMARY = (
 )
 
 
+class Alignment(NamedTuple):
+    """A text's ids, and the positions among them, from 0, of each group's start and each link."""
+
+    a_ids: np.ndarray
+    b_ids: np.ndarray
+    a_starts: np.ndarray
+    b_starts: np.ndarray
+    a_links: np.ndarray
+    b_links: np.ndarray
+
+
 class TokenizerPair:
     """A: a byte-level tokenizer in JSON. B: a SentencePiece model that keeps all white space.
 
@@ -64,96 +73,116 @@ class TokenizerPair:
         is_extended = not all(token["special"] for token in layout["added_tokens"])
         if layout["normalizer"] or is_extended or not usual.items() <= split.items():
             raise ValueError(f"{a_path} is not a plain byte-level tokenizer")
-        model = self._load_b()
-        pieces = [spelling.decode(errors="replace") for spelling in _piece_bytes(model)]
-        keeps_spaces = "".join(pieces[at] for at in model.encode("  a ")) == "  a "
-        if not keeps_spaces or any(map(_SEAM.search, pieces)):
+        model, pieces = _load_b(self._b_file)
+        keeps_spaces = laid_out(pieces.take(model.encode("  a ")))[0].tobytes() == b"  a "
+        if not keeps_spaces or seams(np.frombuffer(bytes(3).join(pieces.to_pylist()), "u1")).any():
             raise ValueError(f"{b_path} drops spaces or has pieces that run past a word")
 
-    def align(self, text: bytes) -> tuple[np.ndarray, ...]:
-        """The lists that :func:`align_tokens` adds for a text."""
-        try:
-            parts = _SEAM.split(" " + text.decode()) if text else []
-        except UnicodeDecodeError:
-            parts = []
-        paths = list(map(self._paths.__getitem__, parts))
-        a, b, steps = np.frombuffer(b"".join(paths) if all(paths) else b"", "i").reshape(-1, 3).T
-        new_a, new_b, opens = steps != _NEXT_B, steps != _NEXT_A, steps == _NEXT_GROUP
-        a_links, b_links = (np.cumsum(new, dtype=np.int32) - 1 for new in (new_a, new_b))
-        return a[new_a], b[new_b], a_links[opens], b_links[opens], a_links, b_links
+    def align(self, texts: pa.Array) -> list[Alignment]:
+        """The alignment of each text, which is given as bytes, with a space before it."""
+        spaced = pa.array([text and b" " + text for text in texts.to_pylist()], pa.large_binary())
+        alignments = []
+        for path in self._paths.apply(spaced).to_pylist():
+            links = np.frombuffer(path, np.int32).reshape(-1, 3).T
+            a, b, steps = links if links[2].all() else links[:, :0]
+            new_a, new_b, opens = steps != _NEXT_B, steps != _NEXT_A, steps == _NEXT_GROUP
+            at_a, at_b = _positions(steps)
+            alignments.append(Alignment(a[new_a], b[new_b], at_a[opens], at_b[opens], at_a, at_b))
+        return alignments
+
+    def spell(self, aligned: Alignment) -> bytes:
+        """The ids group by group, written like ``1,2|7;3|8,9``."""
+        a, b, a_starts, b_starts, *_ = aligned
+        a_ends, b_ends = np.append(a_starts, len(a))[1:], np.append(b_starts, len(b))[1:]
+        entries = np.empty(len(a) + len(b), np.int32)
+        entries[np.arange(len(a)) + b_starts.repeat(a_ends - a_starts)] = 3 * a
+        entries[np.arange(len(b)) + a_ends.repeat(b_ends - b_starts)] = 3 * b
+        entries[a_ends + b_starts] += 1
+        entries[a_starts + b_starts] += 2
+        return laid_out(self._numerals.take(entries))[0][1:].tobytes()
 
     @cached_property
-    def _paths(self) -> Memo:
-        """For a part of a text: each link's two ids and its step, or nothing if bytes are lost."""
-        tokenizer, model = Tokenizer.from_str(self._a_file), self._load_b()
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        a_bytes, b_bytes = _entry_bytes(tokenizer), _piece_bytes(model)
-
-        def path_of(part: str) -> bytes:
-            a_ids, b_ids = tokenizer.encode(part, add_special_tokens=False).ids, model.encode(part)
-            a, b = [a_bytes[at] for at in a_ids], [b_bytes[at] for at in b_ids]
-            path = array("i")
-            if b"".join(a) == b"".join(b) == part.encode():
-                for at_a, at_b, step in link_tokens(a, b):
-                    path.extend((a_ids[at_a], b_ids[at_b], step))
-            return path.tobytes()
-
-        return Memo(path_of)
-
-    def _load_b(self) -> SentencePieceProcessor:
-        """B without its opening space, which is put before the whole text instead of each part."""
-        return SentencePieceProcessor(model_proto=self._b_file + _NO_OPENING_SPACE)
-
-
-def link_tokens(a: Sequence[bytes], b: Sequence[bytes]) -> Iterator[tuple[int, int, int]]:
-    """The positions of every two tokens that overlap, in order, each with its step.
-
-    ``a`` and ``b`` spell the same bytes. Inside a group no two tokens end together, so the one that
-    ends first gives way to its successor.
+    def _sides(self) -> tuple[tuple[Tokenizer, pa.Array], tuple[SentencePieceProcessor, pa.Array]]:
+        return _load_a(self._a_file), _load_b(self._b_file)
+
+    @cached_property
+    def _numerals(self) -> pa.Array:
+        """Each id after each mark that may go before it: within a list, first of B, first of A."""
+        ids = range(max(len(spellings) for _, spellings in self._sides))
+        return pa.array([b"%c%d" % (mark, at) for at in ids for mark in b",|;"], pa.large_binary())
+
+    @cached_property
+    def _paths(self) -> PartCache:
+        return PartCache(self._link_parts)
+
+    def _link_parts(self, parts: list[bytes]) -> list[bytes]:
+        """The links of each part. Those that both sides can spell are aligned end to end."""
+        (tokenizer, entries), (model, pieces) = self._sides
+        texts, given = [part.decode(errors="replace") for part in parts], pa.array(parts)
+        lists = pa.array(model.encode(texts, num_threads=1), pa.list_(pa.int32()))
+        spelled, offsets = laid_out(pieces.take(lists.flatten()))
+        is_whole = np.asarray(pc.equal(cut_at(spelled, offsets[lists.offsets]), given))
+        runs = batched(compress(texts, is_whole), 64)
+        encoded = (tokenizer.encode(run, None, True, add_special_tokens=False).ids for run in runs)
+        a = np.fromiter(chain.from_iterable(encoded), np.int32)
+        b = lists.filter(is_whole).flatten().to_numpy()
+
+        (spelled, a_ends), (_, b_ends) = laid_out(entries.take(a)), laid_out(pieces.take(b))
+        data, bounds = laid_out(given.filter(is_whole))
+        if not np.array_equal(spelled, data):
+            raise ValueError("the byte-level tokenizer does not spell every byte")
+        steps = link_steps(a_ends.tolist(), b_ends.tolist())
+        at_a, at_b = _positions(steps)
+        firsts = np.searchsorted(a_ends[at_a], bounds) * len(_LOST)
+        paths = cut_at(np.column_stack([a[at_a], b[at_b], steps]).ravel(), firsts)
+        paths = iter(paths.to_numpy(zero_copy_only=False))
+        return [next(paths) if whole else _LOST for whole in is_whole.tolist()]
+
+
+def link_steps(a_ends: Sequence[int], b_ends: Sequence[int]) -> np.ndarray:
+    """How each link moves on, given 0 and the byte at which each token ends for both sides.
+
+    Inside a group no two tokens end together, so the one that ends first gives way to the next.
     """
-    a_ends, b_ends = [0, *accumulate(map(len, a))], [0, *accumulate(map(len, b))]
     a_index, b_index = dict(zip(a_ends, count())), dict(zip(b_ends, count()))
-    for start, end in pairwise(sorted(a_index.keys() & b_index.keys())):
-        at_a, at_b = a_index[start], b_index[start]
-        yield at_a, at_b, _NEXT_GROUP
-        for _ in range(a_index[end] - at_a + b_index[end] - at_b - 2):
+    common = sorted(a_index.keys() & b_index.keys())
+    cuts, steps = zip(map(a_index.get, common), map(b_index.get, common)), bytearray()
+    for (at_a, at_b), (a_stop, b_stop) in pairwise(cuts):
+        steps.append(_NEXT_GROUP)
+        while at_a + 1 < a_stop or at_b + 1 < b_stop:
             if a_ends[at_a + 1] < b_ends[at_b + 1]:
-                yield (at_a := at_a + 1), at_b, _NEXT_A
+                at_a += 1
+                steps.append(_NEXT_A)
             else:
-                yield at_a, (at_b := at_b + 1), _NEXT_B
+                at_b += 1
+                steps.append(_NEXT_B)
+    return np.frombuffer(steps, np.uint8)
 
 
 def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """Tokenize each text, with a space before it, in both ways, and say how the tokens match up.
 
-    Adds the ``a_ids`` and ``b_ids``, the positions ``a_starts`` and ``b_starts`` at which each group
-    begins in them, and as ``a_links`` and ``b_links`` the two positions of each link. Positions
-    count from 0, and no string is a special token.
+    Adds the lists of an :class:`Alignment` as columns. No string is a special token.
 
     All six lists are empty for a null or empty text, and for one that either side does not spell
     byte for byte. Texts of any length count whole. Each row is aligned by itself, repeated or not,
     and columns of those names are replaced. No rows give no rows.
     """
-
-    def align(texts: pa.Array) -> list[tuple]:
-        return [tokenizers.align(text) for text in texts.to_pylist()]
-
-    schema = ", ".join(f"{name} array<int>" for name in _LISTS)
-    return with_fields(docs, map_slices(align, schema, as_bytes(F.col("text"))))
+    schema = ", ".join(f"{name} array<int>" for name in Alignment._fields)
+    return with_fields(docs, map_slices(tokenizers.align, schema, as_bytes(F.col("text"))))
 
 
 class LinkCounts:
-    """How many rows of :func:`align_tokens` link each two ids, and how usual each row's links are.
+    """How many documents link each two ids, and how usual each document's links are.
 
-    Every row counts as a document, whatever its id. The rows are read once, and only their distinct
-    id pairs are stored.
+    Rows are aligned as by :func:`align_tokens`, and each counts as a document, whatever its id and
+    its other columns. The texts are read once, and only their distinct id pairs are stored.
     """
 
-    def __init__(self, aligned: DataFrame):
-        summary = map_slices(_summarize, _SUMMARY, F.struct(*_LISTS)).alias("summary")
-        rows = aligned.select("doc_id", summary).select("doc_id", "summary.*")
+    def __init__(self, docs: DataFrame, tokenizers: TokenizerPair):
+        summarize = partial(_summarize, tokenizers=tokenizers)
+        summary = map_slices(summarize, _SUMMARY, as_bytes(F.col("text"))).alias("summary")
+        rows = docs.select("doc_id", summary).select("doc_id", "summary.*")
         self._rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
         links = self._rows.select("row", "repeats", F.posexplode("pairs").alias("at", "pair"))
         self._links = links.select("row", "pair", F.get("repeats", "at").alias("repeats"))
@@ -183,7 +212,7 @@ class LinkCounts:
         return scored.select("doc_id", *_SIZES, "n_best", "count_sum", "groups_sha256")
 
     def _counted_links(self) -> DataFrame:
-        """The commonest pairs are broadcast, as many as fit. Only links of the rest are shuffled."""
+        """The commonest pairs are broadcast, as many as fit. Links of the rest are shuffled."""
         counts = self._counts.select("pair", "n_docs", "is_best")
         magnitude = F.floor(F.log2("n_docs"))
         room = max_broadcast_bytes(counts.sparkSession) // _BYTES_PER_PAIR
@@ -195,46 +224,40 @@ class LinkCounts:
         return self._links.join(F.broadcast(counts), "pair")
 
 
-def _summarize(rows: pa.StructArray) -> list[tuple]:
-    highest = max(pc.max(rows.field(name).flatten()).as_py() or 0 for name in _LISTS[:2])
-    digits = pa.array(np.arange(highest + 1).repeat(3)).cast(pa.string())
-    # Each id three times, after the mark that goes before it: within a list, first of B, or of A.
-    written = pc.binary_join_element_wise(pa.array(list(",|;") * (highest + 1)), digits, "")
+def _summarize(texts: pa.Array, tokenizers: TokenizerPair) -> list[tuple]:
     summaries = []
-    for row in rows:
-        a, b, a_starts, b_starts, a_links, b_links = (row[n].values.to_numpy() for n in _LISTS)
+    for aligned in tokenizers.align(texts):
+        a, b, a_starts, _, a_links, b_links = aligned
         pairs = a[a_links].astype(np.int64) << 32 | b[b_links]
         pairs, repeats = np.unique(pairs, return_counts=True)
-        digest = _groups_digest(written, a, b, a_starts, b_starts) if len(a) else ""
+        digest = sha256(tokenizers.spell(aligned)).hexdigest() if len(a) else ""
         sizes = len(a), len(b), len(a_starts), len(a_links)
         summaries.append((*sizes, digest, pairs, repeats.astype(np.int32)))
     return summaries
 
 
-def _groups_digest(
-    written: pa.Array, a: np.ndarray, b: np.ndarray, a_starts: np.ndarray, b_starts: np.ndarray
-) -> str:
-    a_ends, b_ends = np.append(a_starts[1:], len(a)), np.append(b_starts[1:], len(b))
-    entries = np.empty(len(a) + len(b), np.int64)
-    entries[np.arange(len(a)) + b_starts.repeat(a_ends - a_starts)] = 3 * a
-    entries[np.arange(len(b)) + a_ends.repeat(b_ends - b_starts)] = 3 * b
-    entries[a_ends + b_starts] += 1
-    entries[a_starts + b_starts] += 2
-    listed = pa.ListArray.from_arrays([0, len(entries)], written.take(entries))
-    return sha256(pc.binary_join(listed, "")[0].as_buffer()[1:]).hexdigest()
+def _positions(steps: np.ndarray) -> list[np.ndarray]:
+    return [np.cumsum(steps != stay, dtype=np.int32) - 1 for stay in (_NEXT_B, _NEXT_A)]
 
 
-def _entry_bytes(tokenizer: Tokenizer) -> dict[int, bytes]:
-    """The bytes of each id. A visible byte stands for itself, and the others count on from 256."""
+def _load_a(content: str) -> tuple[Tokenizer, pa.Array]:
+    """A and each id's bytes. A visible byte stands for itself, and the others count on from 256."""
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
     hidden = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
     restored = dict(enumerate(hidden, 256))
-    entries = tokenizer.get_vocab(with_added_tokens=False).items()
-    return {at: entry.translate(restored).encode("latin-1", "replace") for entry, at in entries}
+    entries = (tokenizer.id_to_token(at) or "" for at in range(tokenizer.get_vocab_size()))
+    spellings = [entry.translate(restored).encode("latin-1", "replace") for entry in entries]
+    return tokenizer, pa.array(spellings, pa.large_binary())
 
 
-def _piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
-    """The bytes of each id: those of its piece with spaces restored, or the one that it names."""
-    return [
+def _load_b(content: bytes) -> tuple[SentencePieceProcessor, pa.Array]:
+    """B and each id's bytes. Its opening space goes before a whole text instead of each part."""
+    model = SentencePieceProcessor(model_proto=content + _NO_OPENING_SPACE)
+    spellings = [
         bytes.fromhex(piece[3:5]) if model.is_byte(at) else piece.replace("▁", " ").encode()
-        for at, piece in enumerate(map(model.id_to_piece, range(len(model))))
+        for at, piece in enumerate(model.id_to_piece(list(range(len(model)))))
     ]
+    return model, pa.array(spellings, pa.large_binary())

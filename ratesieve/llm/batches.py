@@ -1,13 +1,16 @@
 """Python steps over texts, which see whole texts but only a few megabytes of them at a time."""
 
+import pickle
 import re
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -74,10 +77,27 @@ def map_slices(
     return F.arrow_udf(for_batches, spark_type).asNondeterministic()(column)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its code, which executors do not have."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Pickles as the object that it holds, and as tasks do instead of as broadcasts do."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        buffers = []
+        pickled = cloudpickle.dumps(self._value, 5, buffers.append)
+        return partial(pickle.loads, buffers=buffers), (pickled,)
+
+
 class Memo(dict):
     """The results of ``compute`` by argument. It keeps only short ones, and starts over if full."""
 
-    def __init__(self, compute: Callable, max_entries: int = 1 << 19, max_length: int = 48):
+    def __init__(self, compute: Callable, max_entries: int = 690_000, max_length: int = 48):
         self._compute, self._max_entries, self._max_length = compute, max_entries, max_length
 
     def __missing__(self, argument: Sequence) -> object:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import evaluated_once
-from ratesieve.llm.alignment import LinkCounts, TokenizerPair, align_tokens
+from ratesieve.llm.alignment import LinkCounts, TokenizerPair
 from ratesieve.llm.byte_pairs import BytePairCode, decode_ids, encode_texts, packed_ids
 from ratesieve.llm.collocations import best_collocations, find_collocations
 from ratesieve.llm.columns import whole_text, words
@@ -312,7 +312,7 @@ def token_alignments(
 ) -> DataFrame:
     """How two tokenizations of each document match up, and how usual its matches are."""
     pair = TokenizerPair(*[_tokenizer_path(tokenizer_dir, name) for name in ALIGNED_TOKENIZERS])
-    return LinkCounts(align_tokens(read_table(spark, data_dir), pair)).documents()
+    return LinkCounts(read_table(spark, data_dir), pair).documents()
 
 
 def _tokenizer_path(folder: str | None, name: str) -> str:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from ratesieve.llm.alignment import LinkCounts, TokenizerPair, align_tokens, link_tokens
+from ratesieve.llm.alignment import LinkCounts, TokenizerPair, align_tokens, link_steps
 from ratesieve.session import MAX_BROADCAST_BYTES
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, jumble, listed, odd_rows, prose, tokenizer_file
@@ -28,9 +28,9 @@ def rows():
 
 
 def test_tokens_that_overlap_are_linked_and_common_ends_open_groups():
-    found = list(link_tokens([b"ab", b"cde", b"f", b"g"], [b"a", b"bc", b"d", b"ef", b"g"]))
-    assert [link[:2] for link in found] == [(0, 0), (0, 1), (1, 1), (1, 2), (1, 3), (2, 3), (3, 4)]
-    assert [link[:2] for link in found if link[2] == found[0][2]] == [(0, 0), (3, 4)]
+    next_a, next_b, both = 1, 2, 3
+    found = link_steps([0, 2, 5, 6, 7], [0, 1, 3, 4, 6, 7])
+    assert found.tolist() == [both, next_b, next_a, next_b, next_b, next_a, both]
 
 
 def test_aligning_in_parts_equals_aligning_whole_texts(spark, pair, rows):
@@ -49,13 +49,13 @@ def test_counts_are_the_same_however_many_pairs_are_broadcast(spark, pair, rows,
     session = spark.newSession()
     session.conf.set(MAX_BROADCAST_BYTES, broadcast_bytes)
     clashes = {name: F.lit("mine") for name in ("row", "summary", "pairs", "n_best")}
-    counts = LinkCounts(align_tokens(documents(session, rows).withColumns(clashes), pair))
+    counts = LinkCounts(documents(session, rows).withColumns(clashes), pair)
     assert listed(counts.documents()) == in_order(brute_force.alignment_summaries(rows))
 
 
 def test_a_pair_counts_once_a_document_and_tied_pairs_are_all_best(spark, pair):
     (year,), (space, *digits), _, _ = brute_force.alignment("2016")
-    counts = LinkCounts(align_tokens(documents(spark, [(1, "2016 2016"), (2, "2016")]), pair))
+    counts = LinkCounts(documents(spark, [(1, "2016 2016"), (2, "2016")]), pair)
     assert sorted(listed(counts.pairs())) == sorted((year, b, 2, True) for b in (space, *digits))
     assert listed(counts.documents(), "doc_id", "n_best", "count_sum") == [(1, 10, 20), (2, 5, 10)]
 
@@ -64,9 +64,9 @@ def test_texts_that_a_side_cannot_spell_have_no_tokens_and_no_rows_give_none(spa
     # The second text is deliberately broken UTF-8, made up for the test.
     texts = F.array(F.lit("fine until ▁ here"), F.lit(b"caf\xe9").cast("string"), F.lit(None))
     docs = spark.range(1).select(F.posexplode(texts).alias("doc_id", "text"))
-    found = listed(LinkCounts(align_tokens(docs, pair)).documents())
+    found = listed(LinkCounts(docs, pair).documents())
     assert found == [(n, 0, 0, 0, 0, 0, 0, "") for n in range(3)]
-    assert listed(LinkCounts(align_tokens(docs.limit(0), pair)).documents()) == []
+    assert listed(LinkCounts(docs.limit(0), pair).documents()) == []
 
 
 def test_a_tokenizer_that_may_join_words_is_refused(tmp_path):
