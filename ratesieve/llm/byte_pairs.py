@@ -11,27 +11,29 @@ outer tokens survive re-encoding thus leaves only neighbours that are known to b
 
 import heapq
 from base64 import b64decode
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
+from itertools import accumulate, pairwise
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratesieve.llm.batches import Memo, as_bytes, map_slices
+from ratesieve.llm.batches import Memo, as_bytes, map_slices, share
+from ratesieve.llm.columns import with_fields
+from ratesieve.llm.parts import PartCache, laid_out
 
 # The published pattern whose matches a byte-level vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Decoding looks up this many ids at a leaf of its tree.
-_LEAF_IDS = 1024
+_LEAF_IDS = 2048
 
-Tokens = tuple[int, ...]
+# A list of ids, each as the character with that number: compact, and quick to slice and to hash.
+Tokens = str
 
 
 class BytePairCode:
@@ -41,28 +43,29 @@ class BytePairCode:
         if missing := [code for code in range(256) if bytes([code]) not in ranks]:
             raise ValueError(f"the vocabulary lacks the single bytes {missing}")
         self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
-        self._spellings = {rank: spelling for spelling, rank in self._ranks.items()}
+        self._spellings = {chr(rank): spelling for spelling, rank in self._ranks.items()}
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCode":
-        """Read a local ``.tiktoken`` file. Executors get the vocabulary with their tasks."""
+        """Read a local ``.tiktoken`` file. Executors need no copy of it."""
         entries = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({b64decode(spelling): int(rank) for spelling, rank in entries}, pattern)
 
-    def encode(self, text: bytes) -> np.ndarray:
-        """The ids of a text. Nothing merges across matches of the pattern, so they just line up."""
-        pieces = self._pattern.findall(text.decode(errors="surrogateescape"), concurrent=False)
-        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces)), "<i4")
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, which is given as bytes."""
+        if self._pattern.pattern == SPLIT_PATTERN:
+            packed = self._parts.apply(texts).to_pylist()
+        else:
+            packed = self._encode_each(texts.to_pylist())
+        return [np.frombuffer(ids, "<i4") for ids in packed]
 
-    def decode(self, ids: pa.Array) -> bytes | None:
+    def decode(self, ids: np.ndarray) -> bytes | None:
         """The bytes of the first half of ``ids`` and then of the second; none if one is unknown."""
         if len(ids) > _LEAF_IDS:
             halves = self.decode(ids[: len(ids) // 2]), self.decode(ids[len(ids) // 2 :])
             return None if None in halves else halves[0] + halves[1]
-        if ids.null_count:
-            return None
-        spellings = self._table.take(ids.to_numpy().clip(-1, len(self._table) - 2) + 1)
-        return pc.binary_join(pa.ListArray.from_arrays([0, len(ids)], spellings), b"")[0].as_py()
+        spellings = self._table.take(ids.clip(-1, len(self._table) - 2) + 1)
+        return None if spellings.null_count else laid_out(spellings)[0].tobytes()
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
         """The encoding of the bytes of one encoding followed by those of another."""
@@ -79,31 +82,38 @@ class BytePairCode:
             after *= 1 if holds_right else 2
 
     @cached_property
-    def _pieces(self) -> Memo:
-        return Memo(self._encode_piece)
+    def _parts(self) -> PartCache:
+        return PartCache(self._encode_each, max_parts=1 << 20)
 
     @cached_property
     def _subtrees(self) -> Memo:
-        return Memo(self._reduce, max_entries=1 << 18)
+        return Memo(self._reduce)
 
     @cached_property
     def _windows(self) -> Memo:
-        return Memo(self._merge, max_entries=1 << 18)
+        return Memo(self._merge)
 
     @cached_property
     def _table(self) -> pa.Array:
         """The bytes of each id, between two nulls that stand for the ids out of range."""
-        return pa.array(map(self._spellings.get, range(-1, max(self._spellings) + 2)), pa.binary())
-
-    def _encode_piece(self, piece: str) -> bytes:
-        """A match that is a token is taken as it is, even if no merges lead to it."""
-        data = piece.encode(errors="surrogateescape")
-        tokens = (self._ranks[data],) if data in self._ranks else self._reduce(data)
-        return pack(f"<{len(tokens)}i", *tokens)
+        spellings = map(self._spellings.get, map(chr, range(max(self._ranks.values()) + 1)))
+        return pa.array([None, *spellings, None], pa.large_binary())
+
+    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
+        """Nothing merges across matches, and one that is a token stays so without any merges."""
+        packed = []
+        for text in texts:
+            tokens = []
+            for match in self._pattern.findall(text.decode("utf-8", "surrogateescape")):
+                data = match.encode("utf-8", "surrogateescape")
+                tokens.append(chr(self._ranks[data]) if data in self._ranks else self._reduce(data))
+            packed.append("".join(tokens))
+        ids = np.fromiter(map(ord, "".join(packed)), "<i4").tobytes()
+        return [ids[4 * a : 4 * b] for a, b in pairwise(accumulate(map(len, packed), initial=0))]
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) < 2:
-            return (self._ranks[data],) if data else ()
+            return chr(self._ranks[data]) if data else ""
         middle = len(data) // 2
         return self.join(self._subtrees[data[:middle]], self._subtrees[data[middle:]])
 
@@ -113,8 +123,12 @@ class BytePairCode:
         size = len(data)
         # For the token that starts at a byte: where it ends, and where the one before it starts.
         ends, previous = list(range(1, size + 1)), list(range(-1, size))
-        pairs = ((rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-        queue = sorted(pair for pair in pairs if pair[0] is not None)
+        queue = [
+            (rank, at, at + 1, at + 2)
+            for at in range(size - 1)
+            if (rank := rank_of(data[at : at + 2])) is not None
+        ]
+        heapq.heapify(queue)
         while queue:
             _, start, seam, end = heapq.heappop(queue)
             if ends[start] != seam or ends[seam] != end:
@@ -124,7 +138,7 @@ class BytePairCode:
                 heapq.heappush(queue, (rank, previous[start], start, end))
             if end < size and (rank := rank_of(data[start : ends[end]])) is not None:
                 heapq.heappush(queue, (rank, start, end, ends[end]))
-        return tuple(rank_of(data[start:end]) for start, end in enumerate(ends) if end)
+        return "".join([chr(rank_of(data[start:end])) for start, end in enumerate(ends) if end])
 
 
 def encode_texts(docs: DataFrame, code: BytePairCode) -> DataFrame:
@@ -134,11 +148,8 @@ def encode_texts(docs: DataFrame, code: BytePairCode) -> DataFrame:
     are bytes that are not UTF-8. Each row is encoded by itself, repeated or not, and a column of
     that name is replaced. No rows give no rows.
     """
-
-    def encode(texts: pa.Array) -> list[np.ndarray]:
-        return [code.encode(text) for text in texts.to_pylist()]
-
-    return docs.withColumn("token_ids", map_slices(encode, "array<int>", as_bytes(F.col("text"))))
+    ids = _with_code(docs, code, BytePairCode.encode, "array<int>", as_bytes(F.col("text")))
+    return docs.withColumn("token_ids", ids)
 
 
 def decode_ids(docs: DataFrame, code: BytePairCode) -> DataFrame:
@@ -147,17 +158,32 @@ def decode_ids(docs: DataFrame, code: BytePairCode) -> DataFrame:
     No ids give no bytes. A null list gives null, as does one with a null or unknown id. Lists of
     any length are decoded whole, and a column of that name is replaced. No rows give no rows.
     """
+    decoded = _with_code(docs, code, _decode_lists, "binary", F.col("token_ids"))
+    return docs.withColumn("decoded", decoded)
+
+
+def encode_for_training(docs: DataFrame, code: BytePairCode) -> DataFrame:
+    """Add each text's ``packed_ids``, little-endian in 32 bits, and their ``decoded`` bytes.
+
+    This does what :func:`encode_texts` and :func:`decode_ids` do, and treats odd rows alike, but in
+    one step whose lists never pass through Spark.
+    """
+    schema, text = "packed_ids binary, decoded binary", as_bytes(F.col("text"))
+    return with_fields(docs, _with_code(docs, code, _round_trips, schema, text))
 
-    def decode(lists: pa.Array) -> list[bytes | None]:
-        return [code.decode(ids.values) if ids.is_valid else None for ids in lists]
 
-    return docs.withColumn("decoded", map_slices(decode, "binary", F.col("token_ids")))
+def _with_code(
+    docs: DataFrame, code: BytePairCode, step: Callable, schema: str, column: Column
+) -> Column:
+    """Being broadcast, the vocabulary stays with a worker, and with it all that it remembers."""
+    shared = share(docs.sparkSession, code)
+    return map_slices(lambda values: step(shared.value, values), schema, column)
 
 
-def packed_ids(ids: Column) -> Column:
-    """The ids of :func:`encode_texts` as little-endian 32-bit integers, as trainers read them."""
+def _decode_lists(code: BytePairCode, lists: pa.Array) -> list[bytes | None]:
+    given = (each.values.fill_null(-1).to_numpy() if each.is_valid else None for each in lists)
+    return [None if ids is None else code.decode(ids) for ids in given]
 
-    def as_binary(lists: pa.Array) -> list[bytes]:
-        return [each.values.to_numpy().astype("<u4").tobytes() for each in lists]
 
-    return map_slices(as_binary, "binary", ids)
+def _round_trips(code: BytePairCode, texts: pa.Array) -> list[tuple[bytes, bytes]]:
+    return [(ids.tobytes(), code.decode(ids)) for ids in code.encode(texts)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratesieve.functions.logic import evaluated_once
 from ratesieve.llm.alignment import LinkCounts, TokenizerPair
-from ratesieve.llm.byte_pairs import BytePairCode, decode_ids, encode_texts, packed_ids
+from ratesieve.llm.byte_pairs import BytePairCode, encode_for_training
 from ratesieve.llm.collocations import best_collocations, find_collocations
 from ratesieve.llm.columns import whole_text, words
 from ratesieve.llm.decontamination import find_leaks
@@ -299,10 +299,10 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of tokens, and digests of their ids and of what they decode to."""
     code = BytePairCode.from_file(_tokenizer_path(tokenizer_dir, MULTILINGUAL_RANKS))
-    return decode_ids(encode_texts(read_table(spark, data_dir), code), code).select(
+    return encode_for_training(read_table(spark, data_dir), code).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids(F.col("token_ids")), 256).alias("ids_sha256"),
+        (F.length("packed_ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

@@ -3,11 +3,12 @@
 import random
 from itertools import pairwise, product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ratesieve.llm.batches import Memo
-from ratesieve.llm.byte_pairs import BytePairCode, decode_ids, encode_texts, packed_ids
+from ratesieve.llm.byte_pairs import BytePairCode, decode_ids, encode_for_training, encode_texts
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, jumble, listed, odd_rows, tokenizer_file
 
@@ -19,12 +20,12 @@ def code():
     return BytePairCode.from_file(tokenizer_file(RANKS))
 
 
-def merged(data: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
+def merged(data: bytes, ranks: dict[bytes, int]) -> str:
     parts = [bytes([each]) for each in data]
-    while pairs := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
-        at = min(pairs)[1]
+    while able := [(ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+        at = min(able)[1]
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return tuple(ranks[part] for part in parts)
+    return "".join(chr(ranks[part]) for part in parts)
 
 
 def test_odd_rows_get_the_ids_of_the_library_and_come_back_whole(spark, code):
@@ -45,7 +46,7 @@ def test_joining_is_exact_at_every_seam_whatever_the_ranks(seed):
     ranks = {spelling: rank for rank, spelling in enumerate(spellings)}
     code, encoding = BytePairCode(ranks), brute_force.encoding_of(ranks)
     for data in (b"a" * 33, b"ab" * 16, *(bytes(rng.choices(b"ab", k=n)) for n in (3, 4, 5, 30))):
-        assert code.encode(data).tolist() == encoding.encode_ordinary(data.decode())
+        assert code.encode(pa.array([data]))[0].tolist() == encoding.encode_ordinary(data.decode())
         for seam in range(len(data) + 1):
             joined = code.join(merged(data[:seam], ranks), merged(data[seam:], ranks))
             assert joined == merged(data, ranks)
@@ -56,7 +57,7 @@ def test_a_window_grows_as_far_as_a_change_at_the_seam_carries():
     pairs = [data[at : at + 2] for at in range(len(data) - 1)]
     ranks = {each: at for at, each in enumerate([*(bytes([n]) for n in range(256)), *pairs])}
     rest = merged(data[1:], ranks)
-    joined = BytePairCode(ranks).join((65,), rest)
+    joined = BytePairCode(ranks).join(chr(65), rest)
     assert joined == merged(data, ranks) and not set(joined) & set(rest)
 
 
@@ -73,8 +74,24 @@ def test_unknown_ids_decode_to_null(spark, code):
     rows = spark.sql(f"SELECT posexplode(array({', '.join(lists)})) AS (n, token_ids)")
     found = listed(decode_ids(rows, code), "n", "decoded")
     assert found == list(enumerate([b"ab", b"", *[None] * 5]))
-    packed = rows.where("n < 2").select("n", packed_ids(F.col("token_ids")))
-    assert listed(packed) == [(0, b"@\0\0\0A\0\0\0"), (1, b"")]
+
+
+def test_packed_ids_are_those_of_the_library_for_odd_rows(spark, code):
+    encoding, docs = brute_force.library_encoding(RANKS), documents(spark, odd_rows())
+    found = encode_for_training(docs.withColumn("decoded", F.lit(1)), code).collect()
+    assert len(found) == len(odd_rows())
+    for row in found:
+        ids = encoding.encode_ordinary(row.text or "")
+        assert row.packed_ids == b"".join(each.to_bytes(4, "little") for each in ids)
+        assert row.decoded == (row.text or "").encode()
+    assert encode_for_training(docs.limit(0), code).collect() == []
+
+
+def test_another_pattern_lets_tokens_span_words():
+    ranks = {bytes([code]): code for code in range(256)} | {b"a ": 256, b"a b": 257}
+    texts = pa.array([b"a b a"])
+    assert BytePairCode(ranks, ".+").encode(texts)[0].tolist() == [257, 32, 97]
+    assert BytePairCode(ranks).encode(texts)[0].tolist() == list(b"a b a")
 
 
 def test_no_rows_give_no_rows(spark, code):
