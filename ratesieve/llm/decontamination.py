@@ -1,24 +1,30 @@
-"""Finding benchmark questions and answers in documents with an Aho-Corasick automaton.
+"""Finding benchmark questions and answers in documents with one Aho-Corasick automaton.
 
 The automaton holds every word window of the normalised benchmark. Each document is normalised
-alike and passed through it once, without a shuffle.
+alike and passed through it once, without a shuffle, however large the benchmark is.
 """
 
-import math
 import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
+from itertools import count, pairwise, repeat
 
-import ahocorasick
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ratesieve.llm.batches import BARE_WORDS, as_bytes, map_texts, match_spans, merge_intervals
+from ratesieve.llm.automaton import UNKNOWN, Automaton
+from ratesieve.llm.batches import (
+    BARE_WORDS,
+    as_bytes,
+    map_texts,
+    match_spans,
+    merge_intervals,
+    share,
+)
 from ratesieve.llm.columns import with_fields
-from ratesieve.sources.scratch import iterate
 
 # A bare word is a run of ASCII letters, ASCII digits and characters beyond ASCII.
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -32,7 +38,7 @@ def find_leaks(
     benchmark: DataFrame,
     window: int = 10,
     fields: Sequence[str] = ("text",),
-    max_automaton_bytes: int = 8 << 20,
+    max_benchmark_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Mark the words of each document that repeat ``window`` consecutive words of a benchmark item.
 
@@ -41,8 +47,8 @@ def find_leaks(
     ``n_words``, ``n_hit``, the sorted ids of the ``items`` found, as strings, and the maximal
     ``leaks``, in words and in code points of the original text, from 0 with exclusive ends.
 
-    The benchmark is measured first. If its windows exceed ``max_automaton_bytes``, each of which
-    costs up to 60 bytes of memory, it is split evenly and the documents are scanned once per part.
+    Every Python worker holds the automaton, at about twenty times the benchmark's size for windows
+    of ten words. So the benchmark is measured first, and refused beyond ``max_benchmark_bytes``.
 
     Null and wordless texts, on either side, match nothing. Texts of any length count whole. Every
     document row is judged by itself, whatever its id. A repeated item id is listed once, and a null
@@ -51,21 +57,12 @@ def find_leaks(
     item_id = F.col("item_id").cast("string").alias("item_id")
     texts = F.explode(F.array(*[as_bytes(F.col(field)) for field in fields]))
     items = benchmark.select(item_id, texts.alias("text")).distinct()
-    size = (F.octet_length("text") + 2) * window + F.octet_length(F.concat_ws("", "item_id"))
-    parts = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / max_automaton_bytes)
-
-    def scan_for(part: int, rows: DataFrame) -> DataFrame:
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
-        matcher = docs.sparkSession.sparkContext.broadcast(_build_matcher(share.collect(), window))
-        scan, so_far = partial(_scan_texts, matcher=matcher), (F.col("items"), F.col("leaks"))
-        return with_fields(rows, map_texts(scan, _RESULT, F.col("text"), *so_far))
-
-    nothing = {"items": F.array().cast("array<string>"), "leaks": F.array().cast(_LEAKS)}
-    further = list(range(1, parts))
-    found = iterate(
-        docs.withColumns(nothing), lambda rows: scan_for(further.pop(), rows) if further else None
-    )
-    return scan_for(0, found)
+    size = F.octet_length("text") + F.octet_length(F.concat_ws("", "item_id"))
+    if (total := items.agg(F.sum(size)).first()[0] or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {total} bytes, more than max_benchmark_bytes allows")
+    matcher = share(docs.sparkSession, _Matcher(items.collect(), window))
+    scan = partial(_scan_texts, matcher=matcher)
+    return with_fields(docs, map_texts(scan, _RESULT, F.col("text")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -74,56 +71,51 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return find_leaks(wrapped, benchmark, window).where(F.col("n_hit") == 0).select("row.*")
 
 
-def _normal_words(text: bytes) -> list[bytes]:
-    return text.translate(BARE_WORDS).split()
-
-
-def _spelled(words: list[bytes]) -> str:
-    """Words between single spaces, one character to a byte, so that only whole words match."""
-    return f" {b' '.join(words).decode('latin-1')} "
-
-
-def _build_matcher(items: list[Row], window: int) -> tuple[ahocorasick.Automaton, list[tuple]]:
-    """The automaton, and for each pattern its number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = _normal_words(bytes(text))
-        for start in range(max(len(words) - window + 1, 1) if words else 0):
-            owners[_spelled(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, pattern in enumerate(owners):
-        automaton.add_word(pattern, number)
-    automaton.make_automaton()
-    return automaton, [(key.count(" ") - 1, tuple(ids - {None})) for key, ids in owners.items()]
-
-
-def _scan_texts(
-    texts: list[bytes], known_items: list, known_leaks: list, matcher: Broadcast
-) -> list[tuple]:
-    automaton, patterns = matcher.value
-    results = []
-    for text, items, leaks in zip(texts, known_items, known_leaks):
-        words = _normal_words(text)
-        spelled = _spelled(words)
-        if patterns and (matches := list(automaton.iter(spelled))):
-            last_spaces, numbers = zip(*matches)
-            spaces = np.cumsum([0, *(len(word) + 1 for word in words)])
-            ends = np.searchsorted(spaces, last_spaces)
-            leaks = _with_more_leaks(text, leaks, ends - [patterns[n][0] for n in numbers], ends)
-            items = sorted(set(items).union(*(patterns[n][1] for n in set(numbers))))
-        n_hit = sum(leak["end_word"] - leak["first_word"] for leak in leaks)
-        results.append((len(words), n_hit, items, leaks))
-    return results
-
-
-def _with_more_leaks(text: bytes, leaks: list[dict], firsts: np.ndarray, ends: np.ndarray) -> list:
-    """Merge word intervals into ``leaks`` and locate the outcome in the original text."""
-    merged = merge_intervals(
-        np.array([*firsts, *(leak["first_word"] for leak in leaks)]),
-        np.array([*ends, *(leak["end_word"] for leak in leaks)]),
-    )
-    spans = match_spans(_WORD, text.decode(errors="replace"))
-    return [
-        {"first_word": first, "end_word": end, "start": spans[first, 0], "end": spans[end - 1, 1]}
-        for first, end in merged
-    ]
+class _Matcher:
+    """The benchmark's words, the automaton of its windows, and the items that have each window."""
+
+    def __init__(self, items: list[Row], window: int):
+        numbers = defaultdict(count(UNKNOWN + 1).__next__)
+        texts = [np.fromiter(map(numbers.__getitem__, _words(text)), np.int32) for _, text in items]
+        self._word_ids, self._item_ids = dict(numbers), [item_id for item_id, _ in items]
+
+        n_words = np.fromiter(map(len, texts), np.int64)
+        n_windows = np.maximum(n_words - window + 1, n_words > 0)
+        owners = np.repeat(np.arange(len(items), dtype=np.int32), n_windows)
+        unused = n_words - n_windows
+        starts = np.arange(len(owners)) + (np.cumsum(unused) - unused)[owners]
+        ids = np.concatenate([*texts, [UNKNOWN]])
+        self._automaton = Automaton(ids, starts, np.minimum(n_words, window)[owners])
+        order = np.argsort(self._automaton.ends)
+        self._ends, self._owners = self._automaton.ends[order], owners[order]
+
+    def scan(self, texts: list[bytes]) -> list[tuple]:
+        """The results for some texts, which are read end to end with an unknown word after each."""
+        words, id_of = [[*_words(text), b""] for text in texts], self._word_ids.get
+        ids = [np.fromiter(map(id_of, own, repeat(UNKNOWN)), np.int32) for own in words]
+        found = np.hstack([np.empty((3, 0), int), *self._automaton.matches(np.concatenate(ids))])
+        starts, stops, states = found[:, np.argsort(found[0])]
+        offsets = np.cumsum([0, *map(len, words)])
+
+        results = [(len(own) - 1, 0, [], []) for own in words]
+        for at, (low, high) in enumerate(pairwise(np.searchsorted(starts, offsets).tolist())):
+            if low < high:
+                hit = merge_intervals(starts[low:high] - offsets[at], stops[low:high] - offsets[at])
+                spans = match_spans(_WORD, texts[at].decode(errors="replace"))
+                leaks = [(first, end, spans[first, 0], spans[end - 1, 1]) for first, end in hit]
+                n_hit = sum(end - first for first, end in hit)
+                results[at] = len(spans), n_hit, self._items_of(np.unique(states[low:high])), leaks
+        return results
+
+    def _items_of(self, states: np.ndarray) -> list[str]:
+        bounds = (self._ends.searchsorted(states.astype(np.int32), s) for s in ("left", "right"))
+        owners = np.unique(np.concatenate([self._owners[low:high] for low, high in zip(*bounds)]))
+        return sorted({self._item_ids[owner] for owner in owners.tolist()} - {None})
+
+
+def _words(text: bytes) -> list[bytes]:
+    return bytes(text).translate(BARE_WORDS).split()
+
+
+def _scan_texts(texts: list[bytes], matcher: Broadcast) -> list[tuple]:
+    return matcher.value.scan(texts)

@@ -2,16 +2,51 @@
 
 import random
 
+import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
+from ratesieve.llm.automaton import Automaton
 from ratesieve.llm.decontamination import drop_contaminated, find_leaks
 from tests.builders import frame
+from tests.comparison import physical_plan
 from tests.llm import brute_force
-from tests.llm.corpus import TABLES, documents, in_order, listed, odd_rows, prose
+from tests.llm.corpus import TABLES, documents, in_order, listed, odd_rows, prose, some_words
 
 
-@pytest.mark.parametrize("max_automaton_bytes", [8 << 20, 6000])
-def test_finds_what_looking_up_every_window_finds(spark, max_automaton_bytes):
+@pytest.mark.parametrize("seed", range(20))
+def test_the_automaton_finds_every_pattern_also_within_others(seed):
+    rng = np.random.default_rng(seed)
+    ids = rng.integers(1, 2 + seed % 3, 40)
+    text = rng.choice(4, 30 * seed, p=[0.02, 0.6, 0.3, 0.08])
+    text[text > ids.max()] = 0
+    starts, lengths = rng.integers(0, 30, 12), rng.integers(1, 10, 12)
+    automaton = Automaton(ids, starts, lengths)
+    expected = {
+        (at, at + length, end)
+        for start, length, end in zip(starts, lengths, automaton.ends)
+        for at, window in enumerate(brute_force.windows(text, length))
+        if window == tuple(ids[start : start + length])
+    }
+    found = [match for arrays in automaton.matches(text) for match in zip(*arrays)]
+    assert sorted(found) == sorted(expected)
+
+
+def test_a_large_benchmark_takes_one_scan_and_no_stored_copy(spark, monkeypatch):
+    rng = random.Random(8)
+    items = [(n, " ".join(some_words(rng, 50))) for n in range(12_000)]
+    rows = [(n, f"{prose(rng)} {rng.choice(items)[1][n : n + 150]} x") for n in range(300)]
+    benchmark, docs = frame(spark, items, TABLES["benchmark"]), documents(spark, rows)
+    monkeypatch.delattr(DataFrameWriter, "parquet")
+    found = find_leaks(docs, benchmark)
+    assert physical_plan(found).count("EvalPython") == 1
+    expected = brute_force.leaks(rows, items, 10)
+    assert listed(found, "doc_id", "n_words", "n_hit", "items") == expected
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_leaks(docs, benchmark, max_benchmark_bytes=1 << 20)
+
+
+def test_finds_what_looking_up_every_window_finds(spark):
     rng = random.Random(4)
     texts = [prose(rng, 1) for _ in range(12)]
     items = [*enumerate(texts), (100, texts[9]), (3, "One"), (None, "lo mi"), (7, None), (8, "?!")]
@@ -21,7 +56,7 @@ def test_finds_what_looking_up_every_window_finds(spark, max_automaton_bytes):
         passage = rng.choice([passage, passage.upper(), passage.replace(" ", "_-\n")])
         rows.append((doc_id, f"{prose(rng, 1)} {passage} {rng.choice([*texts, ''])}"))
     benchmark = frame(spark, items + items[:2], TABLES["benchmark"])
-    found = find_leaks(documents(spark, rows), benchmark, max_automaton_bytes=max_automaton_bytes)
+    found = find_leaks(documents(spark, rows), benchmark)
     expected = in_order(brute_force.leaks(rows, items, 10))
     assert listed(found, "doc_id", "n_words", "n_hit", "items") == expected
 
