@@ -4,7 +4,8 @@ Sources overlap where they hold the same text, and taking that text for two of t
 as taking it twice for one does. Texts are therefore added up by their membership pattern: the
 sources that hold them, and the order of magnitude of their copies. A minimum-cost flow routes the
 words of each pattern to the sources' quotas, where every further pass over a pattern costs more
-than the last. Seeded draws then pick the documents.
+than the last. The texts of a pattern then lie on a ring in seeded order, and its sources take one
+stretch of it after the other, so that none is taken again before all have had their turn.
 """
 
 from collections import Counter, defaultdict
@@ -25,9 +26,10 @@ from ratesieve.sources.scratch import materialize
 Source = str | None
 Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, float]]
 
+_TEXT = ("text_hash", "size")
 _PLAN = (
-    "pattern bigint, source string, source_size bigint, target double, passes int, "
-    "chance double, remainder bigint"
+    "pattern bigint, source string, source_size bigint, target double, passes bigint, "
+    "ring bigint, offset double, stretch double, remainder bigint"
 )
 
 
@@ -46,29 +48,30 @@ def plan_mix(
     in one process, whose memory grows with the pairs of a pattern and a source that holds it.
 
     A null source is a source. One without a weight is not taken, nor is a null or wordless text.
-    Texts of any length count whole. Rows equal in id (null or not), source and text are drawn
-    one after the other, and which of them comes first is left open. No rows give no rows.
+    Texts of any length count whole. A source's copies of a text share its repeats evenly, and
+    which of those with one id (null or not) comes first is left open. No rows give no rows.
     """
     keys = {"doc_id": F.col("doc_id"), "source": F.col("source"), "text_hash": text_hash()}
     size = F.size(words(whole_text())).cast("bigint").alias("size")
     sized = docs.select(*[value.alias(name) for name, value in keys.items()], size)
     entries = materialize(sized.groupBy(*sized.columns).agg(F.count("*").alias("rows")))
-    entries = entries.withColumn("weight", F.col("size") * F.col("rows"))
+    n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
 
-    patterned = _with_patterns(entries)
-    cells = patterned.groupBy("pattern", "source").agg(_total("weight"), _total("fresh")).collect()
-    plan = _plan_cells(cells, weights, budget, max_repeats)
+    holdings = _holdings(entries, seed, n_entries)
+    cells = holdings.groupBy("pattern", "source", "copies").agg(F.sum("size").alias("words"))
+    plan = _plan_cells(cells.collect(), weights, budget, max_repeats)
     lookup = Lookup(small_table(docs.sparkSession, plan, _PLAN), ["pattern", "source"], True)
-    n_entries, most_copies = entries.agg(F.count("*"), F.max("rows")).first()
+    drawn = _draw(lookup.join(holdings), max_repeats, n_entries)
     shown = ("size", "source_size", "target")
-    drawn = _draw(lookup.join(patterned), seed, n_entries)
 
     def decide(entry: Column, turn: Column) -> dict[str, Column]:
-        repeats = entry.passes + (turn < entry.once_more).cast("int")
+        later = entry.copies - 1 - entry.before - turn
+        repeats = F.call_function("div", entry.takes + later, entry.copies).cast("int")
         return {name: entry[name] for name in shown} | {"repeats": repeats}
 
-    decisions = drawn.select(*keys, *shown, "passes", "once_more", "rows")
-    return hand_out(docs, decisions, keys, most_copies or 0, decide)
+    shares = drawn.select("holding", *shown, "copies", "takes")
+    decisions = _in_turn(entries, holdings, seed, n_entries).drop("size").join(shares, "holding")
+    return hand_out(docs, decisions.drop("holding"), keys, most_copies or 0, decide)
 
 
 def mix_sources(
@@ -106,15 +109,14 @@ def route_words(
     """The words to take from each cell of (pattern, source, words) at the least cost of repetition.
 
     A pass over a pattern supplies its ``fresh_words``, which count each text once. Passes come in
-    tiers of doubling length, and a word costs the number of the last pass of its tier. A null
-    pattern stands for the texts that a source has to itself.
+    tiers of doubling length, and a word costs the number of the last pass of its tier.
     """
     network = FlowNetwork()
     arcs, supply = [], defaultdict(int)
     for pattern, source, held in cells:
-        node = ("own", source) if pattern is None else ("pattern", pattern)
+        node = ("pattern", pattern)
         arcs.append(network.add_arc(node, ("source", source), max_repeats * held))
-        supply[node, fresh_words.get(pattern, held)] += max_repeats * held
+        supply[node, fresh_words[pattern]] += max_repeats * held
     for (node, fresh), needed in supply.items():
         passes = 0
         while passes * fresh < needed:
@@ -127,69 +129,84 @@ def route_words(
     return [network.flow(arc) for arc in arcs]
 
 
-def _with_patterns(entries: DataFrame) -> DataFrame:
-    """The entries with their ``pattern``, and as ``fresh`` their share of their text's words."""
-    content = ["text_hash", "size"]
-    held = entries.where(F.col("size") > 0).groupBy(*content, "source").agg(_total("rows"))
-    members = F.bit_xor(F.xxhash64("source")).alias("members")
-    texts = held.groupBy(*content).agg(members, _total("rows")).where(F.col("rows") > 1)
-    magnitude = F.floor(F.log2("copies"))
-    texts = texts.withColumnRenamed("rows", "copies")
-    copied = materialize(texts.withColumn("pattern", F.xxhash64("members", magnitude)))
-    marked = entries.join(copied, content, "left")
-    # Decimals add up alike in any order.
-    fresh = (F.col("weight") / F.coalesce("copies", F.lit(1))).cast("decimal(18,6)")
-    return materialize(marked.select(*entries.columns, "pattern", fresh.alias("fresh")))
+def _holding() -> Column:
+    return F.xxhash64(*_TEXT, "source").alias("holding")
+
+
+def _holdings(entries: DataFrame, seed: int, n_entries: int) -> DataFrame:
+    """Each source's ``copies`` of each text, with the text's ``pattern`` and ``point`` on its ring.
+
+    A text takes up as much of the ring as it has words, and the point lies anywhere in that.
+    """
+    held = entries.groupBy(*_TEXT, "source").agg(F.sum("rows").alias("copies"))
+    pattern = F.xxhash64(F.bit_xor(F.xxhash64("source")), F.floor(F.log2(F.sum("copies"))))
+    texts = materialize(held.groupBy(*_TEXT).agg(pattern.alias("pattern")))
+    shuffled = texts.withColumns({"draw": uniform(seed, "text_hash"), "weight": F.col("size")})
+    point = F.col("before") + F.col("size") * uniform(seed, "text_hash", "pattern")
+    placed = with_weight_before(shuffled, "pattern", list(_TEXT), n_entries)
+    placed = placed.select(*_TEXT, "pattern", point.alias("point"))
+    return materialize(held.join(placed, list(_TEXT))).select("*", _holding())
 
 
 def _plan_cells(cells: list[Row], weights: Weights, budget: float, max_repeats: int) -> list[tuple]:
-    """For each cell, the whole passes over it and the chance of its rows to be taken once more."""
-    cells = sorted(cells, key=lambda cell: (cell.source is None, cell.source, cell.pattern or 0))
-    sizes, shares, remainders = Counter(), Counter(), Counter()
-    for cell in cells:
-        sizes[cell.source] += cell.weight
-        shares[cell.pattern] += cell.fresh
-    fresh_words = {key: max(round(share), 1) for key, share in shares.items() if key is not None}
+    """For each pattern and source, the whole passes and the stretch of the ring that follows."""
+    by_copies, sizes = defaultdict(dict), Counter()
+    for cell in sorted(cells, key=lambda cell: (cell.source is None, cell.source, cell.pattern)):
+        by_copies[cell.pattern, cell.source][cell.copies] = cell.words
+        sizes[cell.source] += cell.copies * cell.words
+    rings = {pattern: sum(held.values()) for (pattern, _), held in by_copies.items()}
     weights = weights(list(sizes)) if callable(weights) else weights
     targets = source_targets(sizes, weights, Fraction(budget) * sum(sizes.values()), max_repeats)
     quotas = {source: round(target) for source, target in targets.items()}
-
-    plan, holdings = [], [(cell.pattern, cell.source, cell.weight) for cell in cells]
-    routed = route_words(holdings, fresh_words, quotas, max_repeats)
-    for (pattern, source, held), taken in zip(holdings, routed):
-        passes, rest = divmod(taken, held or 1)
+    supply = [(*key, sum(n * size for n, size in held.items())) for key, held in by_copies.items()]
+
+    plan, offsets, remainders = [], defaultdict(float), Counter()
+    for (pattern, source), taken in zip(by_copies, route_words(supply, rings, quotas, max_repeats)):
+        passes, rest, share = _passes(by_copies[pattern, source], taken, max_repeats)
+        ring = rings[pattern], offsets[pattern], float(share * rings[pattern])
+        plan.append((pattern, source, sizes[source], float(targets[source]), passes, *ring))
+        offsets[pattern] += ring[-1]
         remainders[source] += rest
-        chance = rest / (held or 1)
-        plan.append((pattern, source, sizes[source], float(targets[source]), passes, chance))
     return [(*row, remainders[row[1]]) for row in plan]
 
 
-def _draw(entries: DataFrame, seed: int, n_entries: int) -> DataFrame:
-    """Add how many of an entry's rows the source's remainder has room to take ``once_more``.
+def _passes(by_copies: dict[int, int], taken: int, max_repeats: int) -> tuple[int, int, Fraction]:
+    """The whole passes in ``taken`` words, the words left over, and their share of one more pass.
 
-    The order is that of Pareto sampling (Rosén, 1997), which honours each row's chance. A row
-    without a chance weighs nothing in it.
+    A pass leaves out the texts whose copies are used up.
     """
-    has_chance = F.col("chance") > 0
-    luck = _logit(uniform(seed, "doc_id", "source", "text_hash"))
-    draws = {
-        "draw": (luck - F.when(has_chance, _logit(F.col("chance"))).otherwise(0)) / 4,
-        "weight": F.when(has_chance, F.col("weight")).otherwise(0),
-    }
-    ties = ["doc_id", "text_hash"]
-    ordered = with_weight_before(entries.withColumns(draws), "source", ties, n_entries)
-    room = F.floor(F.try_divide(F.col("remainder") - F.col("before"), "size") + 0.5)
-    return ordered.withColumns(
-        {
-            "passes": F.when(F.col("size") > 0, F.col("passes")).otherwise(0),
-            "once_more": F.coalesce(F.when(has_chance, room), F.lit(0)),
-        }
-    )
-
+    passes, open_words = 0, sum(by_copies.values())
+    for copies, size in sorted(by_copies.items()):
+        room = (max_repeats * copies - passes) * open_words
+        if taken < room:
+            more, rest = divmod(taken, open_words)
+            return passes + more, rest, Fraction(rest, open_words)
+        passes, taken, open_words = max_repeats * copies, taken - room, open_words - size
+    return passes, 0, Fraction(0)
 
-def _logit(chance: Column) -> Column:
-    return F.log(chance / (1 - chance))
 
+def _draw(holdings: DataFrame, max_repeats: int, n_entries: int) -> DataFrame:
+    """Add how often the source ``takes`` the text.
 
-def _total(name: str) -> Column:
-    return F.sum(name).alias(name)
+    A source goes along all its stretches in step, and stops where its remainder is used up. That is
+    at their ends, but for the documents that these cut through.
+    """
+    room = F.when(F.col("size") > 0, F.col("copies") * max_repeats).otherwise(0)
+    is_open = (F.col("stretch") > 0) & (room > F.col("passes"))
+    progress = F.pmod(F.col("point") - F.col("offset"), "ring") / F.col("stretch")
+    draws = {
+        "draw": F.when(is_open, F.log1p(progress) / 2).otherwise(uniform(0, "holding")),
+        "weight": F.when(is_open, F.col("size")).otherwise(0),
+    }
+    ordered = with_weight_before(holdings.withColumns(draws), "source", list(_TEXT), n_entries)
+    once_more = is_open & (2 * F.col("before") + F.col("size") <= 2 * F.col("remainder"))
+    return ordered.withColumn("takes", F.least(room, "passes") + once_more.cast("int"))
+
+
+def _in_turn(entries: DataFrame, holdings: DataFrame, seed: int, n_entries: int) -> DataFrame:
+    """Each entry with its ``holding``, and the number of that holding's rows ``before`` its own."""
+    rows, copied = entries.select("*", _holding()), holdings.where(F.col("copies") > 1)
+    draws = {"draw": uniform(seed, "holding", "doc_id"), "weight": F.col("rows")}
+    shared = materialize(rows.join(copied, "holding", "semi")).withColumns(draws)
+    ordered = with_weight_before(shared, "holding", ["doc_id"], n_entries).drop(*draws)
+    return ordered.unionByName(rows.join(copied, "holding", "anti").withColumn("before", F.lit(0)))

@@ -5,6 +5,7 @@ import string
 from base64 import b64decode
 from collections import Counter
 from collections.abc import Iterable, Sequence
+from fractions import Fraction
 from functools import cache
 from hashlib import sha256
 from itertools import accumulate
@@ -212,3 +213,34 @@ def alignment_summaries(rows: Sequence[tuple]) -> list[tuple]:
         usual = sum(counts[p] == highest[p[0]] for p in pairs), sum(counts[p] for p in pairs)
         outcome.append((doc_id, len(a), len(b), len(groups), len(pairs), *usual, digest))
     return outcome
+
+
+def mix_targets(sizes: dict, weights: dict) -> dict:
+    """Share 150% of all sizes by weight, and reshare what exceeds twice a size until none does."""
+    full = set()
+    while True:
+        left = Fraction(3, 2) * sum(sizes.values()) - 2 * sum(sizes[source] for source in full)
+        unit = left / sum(Fraction(weights[source]) for source in sizes if source not in full)
+        targets = {s: 2 * sizes[s] if s in full else unit * Fraction(weights[s]) for s in sizes}
+        if not (above := {source for source in sizes if targets[source] > 2 * sizes[source]}):
+            return targets
+        full |= above
+
+
+def differenced_loads(sizes: Iterable[int], shards: int) -> list[int]:
+    """The rising loads that are left of combining the two widest partitions again and again."""
+    partitions = [[0] * (shards - 1) + [size] for size in sizes]
+    while len(partitions) > 1:
+        *partitions, second, first = sorted(partitions, key=lambda loads: loads[-1] - loads[0])
+        partitions.append(sorted(map(sum, zip(first, reversed(second)))))
+    return partitions[0]
+
+
+def least_edits(wording: Sequence[str], words: Sequence[str]) -> int:
+    """The fewest word edits that turn ``wording`` into any stretch of ``words``."""
+    costs = [0] * (len(words) + 1)
+    for expected in wording:
+        above, costs = costs, [costs[0] + 1]
+        for at, word in enumerate(words):
+            costs.append(min(above[at] + (word != expected), above[at + 1] + 1, costs[at] + 1))
+    return min(costs)

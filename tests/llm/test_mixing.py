@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from ratesieve.llm.mixing import mix_sources, plan_mix, route_words, source_targets
+from tests.llm import brute_force
 from tests.llm.corpus import DOCS, documents, listed, odd_rows, some_words, words_of
 
 SOURCED = f"{DOCS}, source string"
@@ -61,18 +62,19 @@ def rows():
 
 @pytest.mark.parametrize("crowd", [[], CROWD], ids=["few patterns", "many patterns"])
 def test_every_source_comes_within_half_a_document_of_its_target(spark, rows, crowd):
-    rows = rows + crowd
-    weights = {"hot": 2, "b": 1, "É": 5, None: 0.25} | {row[2]: 0.5 for row in crowd}
+    rows = rows + crowd + [(*row, "odd") for row in odd_rows(20_000)]
+    weights = {"hot": 2, "b": 1, "É": 5, None: 0.25, "odd": 1} | {row[2]: 0.5 for row in crowd}
     planned = plan_mix(documents(spark, rows, SOURCED), weights, 1.5)
     found = planned.collect()
     sizes = {s: sum(len(words_of(row[1])) for row in rows if row[2] == s) for s in weights}
-    targets = source_targets(sizes, weights, 1.5 * sum(sizes.values()), 2)
+    targets = brute_force.mix_targets(sizes, weights)
     assert len(found) == len(rows)
     assert all(row.size == len(words_of(row.text)) and 0 <= row.repeats <= 2 for row in found)
     for source, target in targets.items():
         own = [row for row in found if row.source == source]
         assert {(row.source_size, row.target) for row in own} == {(sizes[source], float(target))}
-        assert abs(sum(row.size * row.repeats for row in own) - target) <= 20.5
+        longest = max(row.size for row in own)
+        assert abs(sum(row.size * row.repeats for row in own) - target) <= (longest + 1) / 2
 
 
 def test_the_seed_decides_the_mix_and_the_partitioning_does_not(spark, cramped_spark, rows):
@@ -90,6 +92,36 @@ def test_a_row_that_is_repeated_very_often_is_taken_only_as_far_as_needed(crampe
     assert mixed == {("a b",): 47, ("c d",): 4}
 
 
+@pytest.mark.parametrize(("sources", "passes"), [("ab", 1), ("abc", 2)])
+def test_sources_that_share_all_texts_take_turns(spark, sources, passes):
+    rng = random.Random(9)
+    texts = [" ".join([str(n), *some_words(rng, rng.randrange(30))]) for n in range(1000)]
+    docs = documents(spark, [(n, *row) for n, row in enumerate(product(texts, sources))], SOURCED)
+    mixed = mix_sources(docs, dict(zip(sources, (3, 4, 6))), budget=passes / len(sources))
+    taken = Counter(text for (text,) in listed(mixed, "text"))
+    assert sum(taken[text] != passes for text in texts) <= len(sources)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_the_chosen_documents_repeat_as_little_as_the_best_of_all_choices(spark, seed):
+    rng = random.Random(seed)
+    members = ["ab", "ab", "ab", "bc", "bc", "aab", "abb", "a", "c"]
+    rows = [(f"text{n}", source) for n, sources in enumerate(members) for source in sources]
+    quotas = {"a": rng.randint(3, 9), "b": rng.randint(3, 9), "c": rng.randint(1, 4)}
+
+    def cost(taken: tuple) -> int:
+        return sum(sum((1, 2, 4, 4, 8, 8)[:times]) for times in Counter(taken).values())
+
+    choices = {()}
+    for source, quota in quotas.items():
+        ways = set(combinations(sorted([text for text, own in rows if own == source] * 2), quota))
+        choices = {tuple(sorted(choice + way)) for choice in choices for way in ways}
+    docs = documents(spark, [(n, *row) for n, row in enumerate(rows)], SOURCED)
+    mixed = listed(mix_sources(docs, quotas, sum(quotas.values()) / len(rows)), "text", "source")
+    assert Counter(source for _, source in mixed) == quotas
+    assert cost([text for text, _ in mixed]) == min(map(cost, choices))
+
+
 def test_shared_texts_go_to_the_source_that_has_no_others(spark):
     shared, own = ([f"{kind} {n}" for n in range(20)] for kind in ("shared", "own"))
     held = [*product(shared, ["narrow", "wide"]), *product(own, ["wide"])]
