@@ -27,6 +27,8 @@ _HEAVY = -1
 # A group is heavy if it exceeds this share of what an average block gives to one shard.
 _HEAVY_SHARE = 0.25
 
+_GOLDEN_SECTION = (3 - math.sqrt(5)) / 2
+
 _PLACED = "group bigint, bytes bigint, block bigint, part int"
 
 
@@ -45,8 +47,8 @@ def assign_shards(
 
     A null text counts as empty, and a null ``group`` value as any other. A group is never split:
     one that exceeds a fair share overfills its shard, and the rest are balanced. Ties go by hash,
-    not by partitioning. Rows equal in group and id (null or not) get consecutive slots. No rows
-    give no rows.
+    not by partitioning. A text of any length weighs all its bytes. Rows equal in group and id (null
+    or not) are spread evenly over their shard's slots. No rows give no rows.
     """
     keys = {"group": F.xxhash64(group or whole_text()), "doc_id": F.col("doc_id")}
     # Sizes are taken before the join, so a caller that does not keep the texts never shuffles them.
@@ -61,9 +63,10 @@ def assign_shards(
     slots = with_weight_before(shuffled, "shard", list(keys), n_entries)
 
     def place(entry: Column, turn: Column) -> dict[str, Column]:
-        return {"size": F.col(size), "shard": entry.shard, "slot": entry.before + turn}
+        slot = (entry.before + turn).cast("decimal(19,0)") * entry.stride % entry.slots
+        return {"size": F.col(size), "shard": entry.shard, "slot": slot.cast("bigint")}
 
-    places = slots.select(*keys, "shard", "before", "rows")
+    places = _strides(placed).join(slots.select(*keys, "shard", "before", "rows"))
     return hand_out(sized, places, keys, most_copies or 0, place).drop(size)
 
 
@@ -136,6 +139,19 @@ def largest_differencing(partials: Sequence[Sequence[int]], shards: int) -> list
     return chosen
 
 
+def _strides(placed: DataFrame) -> Lookup:
+    """Each shard's number of ``slots``, and a ``stride`` that visits them all.
+
+    Striding by the golden section keeps any number of consecutive visits far apart.
+    """
+    rows = []
+    for shard, slots in placed.groupBy("shard").sum("rows").collect():
+        strides = range(round(slots * _GOLDEN_SECTION), slots)
+        rows.append((shard, slots, next(each for each in strides if math.gcd(each, slots) == 1)))
+    table = small_table(placed.sparkSession, rows, "shard int, slots bigint, stride bigint")
+    return Lookup(table, ["shard"], is_stored=True)
+
+
 def _difference_blocks(
     groups: DataFrame, shards: int, heavy_loads: Sequence[int] = (), levellers: int = 0
 ) -> DataFrame:

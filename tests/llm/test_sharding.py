@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,6 +10,7 @@ import pytest
 
 from ratesieve.llm.sharding import assign_shards, largest_differencing, write_shards
 from tests.comparison import physical_plan
+from tests.llm import brute_force
 from tests.llm.corpus import DOCS, documents, in_order, listed, odd_rows
 
 
@@ -39,6 +41,19 @@ def test_differencing_beats_filling_the_lightest_shard():
     assert 10 * (loads[-1] - loads[0]) < max(greedy) - min(greedy)
 
 
+@pytest.mark.parametrize("shards", [2, 3, 4])
+def test_differencing_stays_within_its_proven_ratio_of_the_best_partition(shards):
+    for rng in map(random.Random, range(8)):
+        sizes = [rng.randint(1, 10**9) for _ in range(7)]
+        best = min(
+            max(sum(size for size, own in zip(sizes, way) if own == n) for n in range(shards))
+            for way in product(range(shards), repeat=len(sizes))
+        )
+        loads = loads_of([(size,) for size in sizes], shards)
+        assert loads == brute_force.differenced_loads(sizes, shards)
+        assert best <= loads[-1] <= best * (4 / 3 - 1 / (3 * shards))
+
+
 def checked_loads(sharded, rows):
     """Each shard's bytes, once it is shown that no row is lost, no group split, no slot skipped."""
     found = listed(sharded, "doc_id", "text", "size", "shard", "slot")
@@ -70,6 +85,21 @@ def test_odd_rows_get_slots_of_their_own_and_an_oversized_group_a_shard(cramped_
     assert loads[1] - loads[0] <= 2
 
 
+def test_the_shards_of_one_block_are_those_of_plain_differencing(spark):
+    sizes = random.Random(8).sample(range(20_000, 30_000), 10)
+    rows = [(n, "x" * (size - 1)) for n, size in enumerate(sizes)]
+    loads = checked_loads(assign_shards(documents(spark, rows), 4), rows)
+    assert loads == brute_force.differenced_loads(sizes, 4)
+
+
+def test_the_repeats_of_a_row_lie_far_apart(spark):
+    rows = [(n, f"text {n:03}") for n in range(200)] * 3
+    sharded = assign_shards(documents(spark, rows), 2)
+    found = sorted(listed(sharded, "doc_id", "slot"))
+    assert sorted(slot for _, slot in found) == sorted([*range(300)] * 2)
+    assert all(b - a > 50 for (one, a), (other, b) in zip(found, found[1:]) if one == other)
+
+
 def test_the_texts_are_shuffled_only_once_even_if_rows_are_repeated(cramped_spark):
     sharded = assign_shards(documents(cramped_spark, [(1, "a"), (1, "a"), (2, "b")]), 2)
     assert "Exchange" not in physical_plan(sharded).partition("SortMergeJoin")[0]
