@@ -37,9 +37,14 @@ BASE_RULES = (
     SecretRule("hex", r"[0-9a-f]{16,}"),
 )
 
+# An armoured key runs to its END line. One that is cut short runs over its headers and its digits.
+_KEY_LABEL = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+_CUT_KEY = r"(?:\s*+[A-Z][\w-]*+: [^\n]*+)*+[\w+/=\s]*"
+
 # The published shapes of common keys and tokens.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----[\w+/=\s]*"),
+    SecretRule("private_key", f"-----BEGIN {_KEY_LABEL}(?:{_WHOLE_KEY}|{_CUT_KEY})"),
     SecretRule("github", r"\bgh[oprsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("google", r"\bAIza[A-Za-z0-9_-]{35}"),
