@@ -45,12 +45,12 @@ def fix_outcomes(fixes: DataFrame, named: DataFrame) -> DataFrame:
     joined = Lookup(decided, ["quote_id"], is_stored=True).join(fixes, "left")
     counts = F.col("fix_kind").isin(UPDATE, DELETE).eqNullSafe(True)
     decides = fix.fix_id == F.col("fix_id")
-    failure = first_true({"ignored": ~counts, "unknown_quote": fix.isNull(), "superseded": ~decides})
+    failures = {"ignored": ~counts, "unknown_quote": fix.isNull(), "superseded": ~decides}
     new = F.when(decides & (F.col("fix_kind") == UPDATE), F.col("new"))
     return joined.select(
         "fix_id",
         "quote_id",
-        F.coalesce(failure, fix.outcome).alias("outcome"),
+        F.coalesce(first_true(failures), fix.outcome).alias("outcome"),
         F.when(counts, fix.fix_id).alias("decided_by"),
         *[F.when(decides, fix.old[rate]).alias(f"old_{rate}") for rate in RATES],
         *[new[rate].alias(f"new_{rate}") for rate in RATES],

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators import profiling, spelling
+from ratesieve.operators.cleaning import canonicalize
 from ratesieve.operators.label_rules import apply_rule_table
+from ratesieve.operators.strays import identify_strays
+from ratesieve.policy import SPELLING_RULES
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import raw_quotes
 from ratesieve.sources.inputs import read_input
@@ -60,3 +63,33 @@ def label_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the labels into families of misspellings, without any list of official names."""
     labels = spelling.label_counts(raw_quotes(spark, data_dir), "currency")
     return spelling.spelling_families(labels)
+
+
+def identify_stray_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from its rate which official currency each quote with an unknown label belongs to."""
+    quotes = canonicalize(raw_quotes(spark, data_dir), SPELLING_RULES)
+    return identify_strays(quotes, read_input(spark, data_dir, "currency_names"))
+
+
+IDENTIFY_STRAY_QUOTES_SQL = f"""
+WITH quotes AS (
+    SELECT id, source_id, rate_date, {sql.CORRECT_LABEL} AS label,
+        {sql.millionths("central_rate")} // 100 AS rate,
+        label IN (SELECT upper(trim(currency_name, ' ')) FROM currency_names) AS is_official
+    FROM rate_quotes WHERE central_rate > 0),
+days AS (
+    FROM quotes WHERE is_official
+    QUALIFY id = min(id) OVER (PARTITION BY source_id, label, rate_date)),
+nearest AS (
+    SELECT s.id, d.id AS matched_id, d.label AS matched_currency, d.rate AS offered,
+        abs(s.rate - d.rate) AS gap, abs(s.rate_date - d.rate_date) AS apart
+    FROM quotes s JOIN days d USING (source_id) WHERE NOT s.is_official AND apart <= 14
+    QUALIFY row_number() OVER (PARTITION BY s.id, d.label ORDER BY apart, d.rate_date) = 1),
+offers AS (FROM nearest WHERE apart > 0 AND 50 * gap <= offered),
+winners AS (
+    FROM offers a WHERE NOT EXISTS (
+        FROM offers b WHERE b.id = a.id
+            AND [b.gap * a.offered, b.matched_id] < [a.gap * b.offered, a.matched_id]))
+SELECT id, source_id, rate_date, label, matched_currency, matched_id, gap / offered AS distance
+FROM quotes LEFT JOIN winners USING (id) WHERE NOT is_official
+"""

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from ratesieve.models import regimes
+from ratesieve.models.backtest import repair_trials, score_repairs
 from ratesieve.models.comovement import comovement_groups
 from ratesieve.models.error_scores import latest_verdicts, score_quotes
 from ratesieve.models.forecast import write_forecasts
@@ -71,6 +72,34 @@ FROM scores
 """
 
 
+def repair_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hide each trusted quote in turn, and measure how closely three kinds of repair restore it."""
+    return score_repairs(repair_trials(trading_days(spark, data_dir)))
+
+
+REPAIR_BACKTEST_SQL = f"""
+WITH days AS (
+    SELECT *, {sql.millionths("central_rate")} // 100 AS actual,
+        {sql.millionths(sql.neighbor_mean("central_rate"))} // 100 AS neighbor_mean
+    FROM {sql.flagged(sql.TRADING_DAYS)}),
+trusted AS (
+    SELECT *, lag(actual) OVER w AS carry_forward, lead(actual) OVER w AS later,
+        rate_date - lag(rate_date) OVER w AS a, lead(rate_date) OVER w - rate_date AS b
+    FROM days WHERE NOT is_outlier AND actual > 0
+    WINDOW w AS (PARTITION BY source_id, currency ORDER BY rate_date)),
+trials AS (
+    SELECT *, (2 * (carry_forward * b + later * a) + a + b) // (2 * (a + b)) AS interpolation
+    FROM trusted WHERE a + b IS NOT NULL),
+errors AS (
+    SELECT currency, method, abs(estimate - actual) / actual AS miss
+    FROM (UNPIVOT trials ON neighbor_mean, carry_forward, interpolation
+        INTO NAME method VALUE estimate))
+SELECT currency, method, count(*) AS trials, avg(miss) AS mean_error,
+    quantile_cont(miss, 0.5) AS median_error, quantile_cont(miss, 0.95) AS p95_error
+FROM errors GROUP BY ALL
+"""
+
+
 def rate_trend_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit each series' long-run yearly rate of appreciation to all its quotes."""
     return fit_trends(trading_days(spark, data_dir))

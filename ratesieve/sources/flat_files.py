@@ -72,7 +72,7 @@ class FlatFiles:
         return numbered.select("file_id", "line_no", "source_id", "line_text")
 
     def ledger(self, tallies: DataFrame, source_id: int = 0) -> DataFrame:
-        """Every listed ``file`` with its ``status``, beside the ``tallies`` of each ``path`` read."""
+        """Every listed ``file`` with its ``status``, and the ``tallies`` of its ``path``."""
         rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
         schema = "file string, uri string, bytes bigint, modified bigint, ignored boolean"
         listed, read = (F.regexp_replace(name, files.URI_ROOT, "") for name in ("uri", "path"))

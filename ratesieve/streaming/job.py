@@ -75,7 +75,7 @@ class StreamJob(ABC):
 
 
 class SummaryJob(StreamJob):
-    """A job whose batches append the rows that they change, and whose result has one row per key."""
+    """A job whose batches append what they change, and whose result has one row per key."""
 
     @abstractmethod
     def summarize(self, rows: DataFrame) -> DataFrame:

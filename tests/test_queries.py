@@ -34,7 +34,9 @@ SIZE_DEPENDENT = [
     "dropped_quotes",
     "duplicate_rows",
     "extract_version_diff",
+    "fix_outcomes",
     "flat_files_to_working_table",
+    "identify_stray_quotes",
     "iqr_fences",
     "iqr_outliers",
     "load_working_table",
@@ -48,6 +50,7 @@ SIZE_DEPENDENT = [
     "rank_median",
     "recent_quotes",
     "refresh_monthly_averages",
+    "repair_backtest",
     "stream_outlier_alerts",
     "top_percent",
     "update_by_keys",
