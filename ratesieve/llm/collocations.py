@@ -1,9 +1,9 @@
 """Mining the phrases whose words keep together, from an FM-index of each shard of the corpus.
 
 Nearly all phrases are rare, yet no shard can tell which by itself. So a sketch goes first: every
-phrase is counted in the cell that it hashes to, for about a byte, which bounds its count from above.
-Each shard then walks its index as far as its cells are full, and the phrases that it finds are added
-up by their words. A collision therefore costs work, but never changes a count.
+phrase is counted in the cell that it hashes to, for under two bytes, which bounds its count from
+above. Each shard then walks its index as far as its cells are full, and the phrases that it finds
+are added up by their words. A collision therefore costs work, but never changes a count.
 """
 
 import math
@@ -33,9 +33,10 @@ UNKNOWN_LANGUAGE = "und"
 _STOPS = b".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(b"\t" + _STOPS, b" " + b"." * len(_STOPS)).lower()
 
-# The cells that one task adds up. There are about as many cells as occurrences of phrases.
-_BUCKET_CELLS = 1 << 26
+# The cells that one task adds up. There is a cell for about every two occurrences of phrases.
+_BUCKET_CELLS = 1 << 25
 
+# The shards whose phrases one task adds up before they are shuffled.
 _SHARDS_PER_TASK = 32
 
 _HASH_BASE = 0x9E3779B97F4A7C15
@@ -107,17 +108,17 @@ def count_phrases(shards: DataFrame, max_words: int, min_count: int) -> DataFram
 
     Single words are phrases here, and the empty phrase is counted once for every word.
     """
-    n_shards, cells = shards.agg(F.count("*"), F.sum(F.col("size") * max_words)).first()
-    partitions = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(math.ceil((cells or 0) / _BUCKET_CELLS), min(partitions, n_shards), 1)
-    sketch = _Sketch(max_words, buckets, width=(cells or 0) // buckets + 1)
+    n_shards, size = shards.agg(F.count("*"), F.sum("size")).first()
+    cells, cores = (size or 0) * max_words // 2, shards.sparkSession.sparkContext.defaultParallelism
+    buckets = max(math.ceil(cells / _BUCKET_CELLS), min(cores, n_shards), 1)
+    sketch = _Sketch(max_words, buckets, width=cells // buckets + 1)
 
     packs = shards.mapInArrow(partial(_pack_counts, sketch=sketch), f"{_PACKS}, counts binary")
     by_bucket = packs.repartitionById(buckets, "bucket").groupBy("bucket")
     full = by_bucket.applyInArrow(lambda rows: _full_cells(rows, sketch.width, min_count), _PACKS)
-    tasks = max(partitions, n_shards // _SHARDS_PER_TASK)
-    indexes, replies = (rows.repartition(tasks, "shard").groupBy("shard") for rows in (shards, full))
-    spelled = indexes.cogroup(replies).applyInArrow(lambda a, b: _spell(a, b, sketch), _COUNTS)
+    tasks = max(cores, n_shards // _SHARDS_PER_TASK)
+    texts, replies = (rows.repartition(tasks, "shard").groupBy("shard") for rows in (shards, full))
+    spelled = texts.cogroup(replies).applyInArrow(lambda a, b: _spell(a, b, sketch), _COUNTS)
 
     key = [F.col(name).cast("string").alias(name) for name in ("lang", "phrase")]
     summed = spelled.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _TALLIES])
@@ -181,7 +182,8 @@ class _Shard:
         self.text, self.word_langs = _unpacked(row["text"]), _unpacked(row["word_langs"])
         self.words, self.langs = zstandard.decompress(row["words"]).split(b" "), row["langs"]
         word_hashes, lang_hashes = (
-            np.fromiter(map(xxh3_64_intdigest, each), np.uint64) for each in (self.words, self.langs)
+            np.fromiter(map(xxh3_64_intdigest, each), np.uint64)
+            for each in (self.words, self.langs)
         )
         self._hashes = word_hashes + lang_hashes[self.word_langs]
 
@@ -263,12 +265,11 @@ def _spell(stored: pa.Table, replies: pa.Table, sketch: _Sketch) -> pa.Table:
         return pa.table({})
     shard, replies = _Shard(stored.to_pylist()[0]), replies.to_pylist()
     full = [each["bucket"] * sketch.width + _unpacked(each["cells"]).cumsum() for each in replies]
-    # Cells are looked up by their last bits. The few that pass by mistake are only more collisions.
-    marks = np.zeros(32 << sum(map(len, full)).bit_length(), bool)
-    marks[np.concatenate(full) & len(marks) - 1] = True
+    full = pa.array(np.concatenate(full))
 
     def is_full(phrases: Phrases) -> np.ndarray:
-        return marks[sketch.cells(shard.phrase_hashes(phrases)) & np.int64(len(marks) - 1)]
+        cells = sketch.cells(shard.phrase_hashes(phrases)).astype(np.int64)
+        return np.asarray(pc.is_in(cells, full))
 
     index = FmIndex(shard.text, sketch.depth)
     words, langs = pa.array(shard.words), pa.array(shard.langs)

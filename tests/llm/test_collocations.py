@@ -60,7 +60,8 @@ def test_a_phrase_that_is_rare_in_every_shard_adds_up_however_phrases_collide(sp
     rows = [("en", f"word{n} red wine{' list' * (n < 23)}") for n in range(30)]
     shards = collocations.word_shards(documents(spark, rows, TEXTS), shard_bytes=1)
     assert shards.count() == 30
-    expected = [("", 113, 0, 0), ("red", 30, 30, 30), ("red wine", 30, 30, 23), ("wine", 30, 30, 23)]
+    expected = [("", 113, 0, 0), ("red", 30, 30, 30)]
+    expected += [("red wine", 30, 30, 23), ("wine", 30, 30, 23)]
     for sized in (shards, shards.withColumn("size", F.lit(0))):
         assert rows_of(collocations.count_phrases(sized, 4, 30).drop("lang")) == expected
 
