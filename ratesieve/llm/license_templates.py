@@ -2,8 +2,17 @@
 
 from typing import NamedTuple
 
-# What a license lets a corpus do with a text, from least to most restrictive.
-USAGES = ("public_domain", "permissive", "copyleft", "no_derivatives", "noncommercial", "reserved")
+# What a license lets a corpus do with a text, from least to most restrictive. A grant is "unclear"
+# if it was altered or combined with unknown terms, so that someone has to read it.
+USAGES = (
+    "public_domain",
+    "permissive",
+    "copyleft",
+    "unclear",
+    "no_derivatives",
+    "noncommercial",
+    "reserved",
+)
 
 
 class LicenseTemplate(NamedTuple):
@@ -21,13 +30,16 @@ _SOFTWARE_NAMES = (
     ("ISC", "permissive", ("ISC License",)),
     ("BSD-2-Clause", "permissive", ("BSD 2-Clause License",)),
     ("BSD-3-Clause", "permissive", ("BSD 3-Clause License",)),
-    ("Apache-2.0", "permissive", ("Apache License, Version 2.0", "Apache License 2.0")),
-    ("MPL-2.0", "copyleft", ("Mozilla Public License, v. 2.0", "Mozilla Public License 2.0")),
-    ("GPL-2.0", "copyleft", ("GNU General Public License, version 2",)),
-    ("GPL-3.0", "copyleft", ("GNU General Public License, version 3",)),
-    ("LGPL-2.1", "copyleft", ("GNU Lesser General Public License, version 2.1",)),
-    ("LGPL-3.0", "copyleft", ("GNU Lesser General Public License, version 3",)),
-    ("AGPL-3.0", "copyleft", ("GNU Affero General Public License, version 3",)),
+    ("Apache-2.0", "permissive", ("Apache License, Version 2.0", "Apache 2.0")),
+    ("MPL-2.0", "copyleft", ("Mozilla Public License 2.0", "MPL 2.0")),
+)
+
+# The GNU licenses, by their short and their long name, with their versions.
+_GNU_FAMILIES = (
+    ("GPL", "GNU General Public License", ("2", "3")),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+    ("AGPL", "GNU Affero General Public License", ("3",)),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3")),
 )
 
 # The Creative Commons licenses, by their short and their long name.
@@ -39,6 +51,7 @@ _COMMONS_NAMES = (
     ("BY-NC-SA", "noncommercial", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "noncommercial", "Attribution-NonCommercial-NoDerivatives"),
 )
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # The GNU licenses that are applied by the standard header below, with its name and version.
 _GNU_NAMES = (
@@ -85,6 +98,16 @@ _BSD_THIRD_CLAUSE = (
 _UNLICENSE_GRANT = "This is free and unencumbered software released into the public domain."
 _RESERVATION = "All rights reserved"
 
+
+def _named(
+    family: str, usage: str, name: str, versions: tuple[str, ...], opening: str = "Licensed under"
+) -> list[LicenseTemplate]:
+    """The one-line notices that give a name with each of its versions, and with none."""
+    keys = {f"{family}-{float(version)}": f"{name} {version}" for version in versions}
+    keys[family] = name
+    return [LicenseTemplate(each, usage, key, f"{opening} {key}") for each, key in keys.items()]
+
+
 _WORDINGS = (
     *(
         LicenseTemplate(identifier, usage, name, f"Licensed under the {name}")
@@ -92,9 +115,17 @@ _WORDINGS = (
         for name in names
     ),
     *(
-        LicenseTemplate(f"CC-{short}-4.0", usage, name, f"Licensed under {name}")
+        template
+        for short, long, versions in _GNU_FAMILIES
+        for name in (short, f"GNU {short}", long)
+        for opening in ("Licensed under", "Licensed under the terms of the")
+        for template in _named(short, "copyleft", name, versions, opening)
+    ),
+    *(
+        template
         for short, usage, long in _COMMONS_NAMES
-        for name in (f"CC {short} 4.0", f"Creative Commons {long} 4.0")
+        for name in (f"CC {short}", f"Creative Commons {long}")
+        for template in _named(f"CC-{short}", usage, name, _COMMONS_VERSIONS)
     ),
     *(
         LicenseTemplate(identifier, "copyleft", _GNU_KEY.format(*name), _GNU_HEADER.format(*name))
@@ -121,7 +152,43 @@ _TAGS = {
 TEMPLATES = (*_WORDINGS, *_TAGS.values())
 
 # Word stems of which every license notice holds at least one.
-CUES = ("licen", "rights", "permission", "redistribut", "domain", "commons", "cc by", "cc0")
+CUES = (
+    *("licen", "rights", "permission", "redistribut", "domain", "commons"),
+    *("cc by", "cc0", "gpl", "gfdl", "apache"),
+)
 
 # Words that turn a grant into its opposite.
 NEGATIONS = ("not", "never", "isn", "aren", "cannot")
+
+# Spellings that count as the word beside them.
+SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "v": "version",
+    "noderivs": "noderivatives",
+    "noderivativeworks": "noderivatives",
+}
+
+# Words that open a one-line notice, before "under", just as "licensed" does.
+OPENINGS = ("released", "available", "distributed", "published", "provided", "shared", "used")
+
+# Words that copies of one grant add, drop or replace by a name without changing what it allows.
+LOOSE_WORDS = frozenset(
+    "a an the this its of and or terms licensed under license version international unported "
+    "universal software program copyright holder 1 2 3".split()
+)
+
+# Words that narrow a grant if they are added to it.
+LIMITS = frozenset("only solely except excluding unless prohibited forbidden".split())
+
+# Phrases that restrict a grant in or beside which they stand, as patterns over lower-case words.
+RESTRICTIONS = {
+    "noncommercial": (
+        r"(?<!commercial or )(?<!commercial and )noncommercial",
+        r"(no|not|never)( \w+){0,4} (commercial|commercially|sale|resale|sold)",
+        r"commercial( \w+){0,3} (prohibited|forbidden|not|requires)",
+        r"(personal|private|educational|academic|research|evaluation)( \w+){0,2} only",
+        r"commons clause",
+    ),
+    "no_derivatives": (r"noderivatives", r"(no|not|never)( be)? (modif|alter|adapt)\w*"),
+}

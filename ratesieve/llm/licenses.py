@@ -2,7 +2,8 @@
 
 A block of text that compresses much better when a license's wording serves as the dictionary shares
 much with that wording. This ranks all templates cheaply, and the few winners are then aligned word
-by word, which confirms a notice and shows exactly how it departs from the template.
+by word, which confirms a notice and shows exactly how it departs from the template. Those
+differences then decide whether the notice still allows what its template does.
 """
 
 import re
@@ -10,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
 from functools import lru_cache, partial
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,16 +20,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratesieve.llm.batches import map_texts, match_spans, merge_intervals
-from ratesieve.llm.license_templates import CUES, NEGATIONS, TEMPLATES, USAGES, LicenseTemplate
+from ratesieve.llm.license_templates import (
+    CUES,
+    LIMITS,
+    LOOSE_WORDS,
+    NEGATIONS,
+    OPENINGS,
+    RESTRICTIONS,
+    SPELLINGS,
+    TEMPLATES,
+    USAGES,
+    LicenseTemplate,
+)
+
+# A run of letters and digits. Some terms are one word however they are written, and a version that
+# is run together with its name is a word of its own.
+_WORD = re.compile(
+    r"non[- ]commercial\b|share[- ]alike|no[- ]deriv(?:s|atives|ative works)"
+    r"|[al]?gpl(?=v?\d)|v(?=\d)|[^\W_]+",
+    re.IGNORECASE,
+)
+
+_TAG_WORDS = ["spdx", "license", "identifier"]
+
+# A tag that joins several licenses by operators.
+_EXPRESSION = re.compile(
+    r"SPDX-License-Identifier:[ (]*+[\w.+-]++(?:\)*+ ++(?:AND|OR|WITH) [ (]*+[\w.+-]++)++",
+    re.IGNORECASE,
+)
+
+# The rest of a sentence and the whole of the next.
+_SEQUEL = re.compile(r"(?:.*?(?:[.!?]\s|\Z)){2}", re.DOTALL)
+_SENTENCE_END = re.compile(r"[.!?]\s")
+
+_COPYRIGHT_LINE = re.compile(r"©|\(c\)|copyright\b(?! (notice|holder|owner|law))", re.IGNORECASE)
 
-_WORD = re.compile(r"[^\W_]+")
+# Restrictions and copyright lines bear on a notice from up to this many characters away.
+_CONTEXT = 160
+
+_RESTRICTIONS = {
+    usage: re.compile(rf"\b(?:{'|'.join(phrases)})\b") for usage, phrases in RESTRICTIONS.items()
+}
 
 # Text that ends within the clause of a negation.
 _NEGATED = re.compile(rf"\b({'|'.join(NEGATIONS)})\b[\w' ]*\Z", re.IGNORECASE)
 
-# A template is a winner if it saves this share of the bytes that it saves on its own wording.
-_MIN_SAVING = 0.4
-
 # Templates of up to this many words share candidate blocks, as do those of up to four times as
 # many, and so on. A short notice is thus never lost in a block that was cut for a long one.
 _SHORTEST_REACH = 12
@@ -43,22 +80,30 @@ def find_licenses(
     templates: Sequence[LicenseTemplate] = TEMPLATES,
     cues: Sequence[str] = CUES,
     min_similarity: float = 0.75,
+    min_saving: float = 0.4,
 ) -> DataFrame:
     """Add the ``notices`` in each text, their sorted ``licenses`` and the strictest ``usage``.
 
-    Candidate blocks are the words around any of ``cues``, of which each template must hold one.
+    Candidate blocks are the words around any of ``cues``, of which each template must hold one. A
+    template wins a block if it saves ``min_saving`` of the bytes that it saves on its own wording.
     Case, punctuation and line breaks are ignored. A notice has its place in code points (end
     exclusive), the relative ``saving`` in compressed size, the ``similarity`` of its words to the
     template's, and the ``differences`` between them. One that is negated does not count, and of
     overlapping ones the best does, or on a tie the earlier template.
 
+    A notice's usage is its template's unless its wording says otherwise. A restriction in it, in
+    its sentence or in the next one tightens it, and a permissive grant with any other change of
+    substance is ``unclear``. So is a tag with a license that no template knows, and of those that a
+    tag offers the strictest counts. A copyright line's reservation yields to a grant right after.
+
     Null and empty texts have no notices, and then ``usage`` is null. Texts of any length count
     whole. Each row is judged by its text alone, whatever its id. No rows give no rows.
     """
     cue = "|".join(r"[\W_]+".join(_lower_words(stem)) for stem in cues)
     if blind := [each.license for each in templates if not re.search(cue, each.text.lower())]:
         raise ValueError(f"templates without a cue: {', '.join(blind)}")
-    scan = partial(_scan_texts, templates=templates, cue=cue, min_similarity=min_similarity)
+    bars = {"min_similarity": min_similarity, "min_saving": min_saving}
+    scan = partial(_scan_texts, templates=templates, cue=cue, **bars)
     cued_text = F.when(F.col("text").rlike(f"(?iu){cue}"), F.col("text"))
     found = docs.withColumn("notices", map_texts(scan, _NOTICES, cued_text))
     usages = F.array_intersect(F.lit(list(USAGES)), "notices.usage")
@@ -82,12 +127,24 @@ class _Match(NamedTuple):
     differences: list[tuple[str, str]]
 
 
+class _Notice(NamedTuple):
+    start: int
+    end: int
+    license: str
+    usage: str
+    saving: float
+    similarity: float
+    differences: list[tuple[str, str]]
+
+
 class _Wording:
     """A template, ready to be used as a dictionary and to be aligned."""
 
     def __init__(self, template: LicenseTemplate, min_similarity: float):
         self.words = _lower_words(template.text)
-        self._key = _spelled(_lower_words(template.key))
+        # A name may be broken up by these two words, but must not go on to a version of its own.
+        name = "(?: license| version)* ".join(_lower_words(template.key))
+        self._key = re.compile(f" {name} (?!version [0-9])".encode())
         self._min_similarity = min_similarity
         own = _spelled(self.words)
         self._compressor = _compressor(own)
@@ -101,11 +158,13 @@ class _Wording:
 
     def matches(self, block: tuple[str, ...], saving: float) -> Iterator[_Match]:
         """Every place in ``block`` where the wording is confirmed."""
+        if not self._key.search(_spelled(block)):
+            return
         anchors = SequenceMatcher(None, block, self.words, autojunk=False)
         slack, stretches = len(self.words) // 2 + 1, [(0, len(block))]
         while stretches:
             low, high = stretches.pop()
-            if self._key not in _spelled(block[low:high]):
+            if not self._key.search(_spelled(block[low:high])):
                 continue
             at, own_at, size = anchors.find_longest_match(low, high)
             first = max(low, at - own_at - slack)
@@ -132,7 +191,7 @@ class _Wording:
         added = {word for _, _, c, d in edits for word in found[c:d]}
         if (
             aligned.ratio() < self._min_similarity
-            or self._key not in _spelled(found)
+            or not self._key.search(_spelled(found))
             or added.intersection(NEGATIONS).difference(self.words)
         ):
             return None
@@ -144,8 +203,14 @@ class _Wording:
 class _Scanner:
     """Finds the notices of one text after another, and remembers the blocks that recur."""
 
-    def __init__(self, templates: Sequence[LicenseTemplate], cue: str, min_similarity: float):
-        self._templates = templates
+    def __init__(
+        self,
+        templates: Sequence[LicenseTemplate],
+        cue: str,
+        min_similarity: float,
+        min_saving: float,
+    ):
+        self._templates, self._min_saving = templates, min_saving
         self._cue = re.compile(cue, re.IGNORECASE)
         self._plain = _compressor()
         self._by_reach: dict[int, dict[int, _Wording]] = defaultdict(dict)
@@ -156,9 +221,9 @@ class _Scanner:
             self._by_reach[reach][number] = wording
         self._matches_in = lru_cache(maxsize=4096)(self._search_block)
 
-    def notices(self, text: str) -> list[tuple]:
+    def notices(self, text: str) -> list[_Notice]:
         """The best matches that do not overlap, in text order."""
-        spans, words = match_spans(_WORD, text), tuple(_lower_words(text))
+        spans, words = _placed_words(text)
         cued = np.searchsorted(spans[:, 1], match_spans(self._cue, text)[:, 0], "right")
         found = [
             (-match.merit, number, start + match.first, start + match.end, match)
@@ -174,8 +239,8 @@ class _Scanner:
                 taken[first:end] = True
                 template = self._templates[number]
                 evidence = match.saving, match.similarity, match.differences
-                notices.append((*place, template.license, template.usage, *evidence))
-        return sorted(notices)
+                notices.append(_Notice(*place, template.license, template.usage, *evidence))
+        return _with_usages(text, sorted(notices))
 
     def _search_block(self, block: tuple[str, ...], reach: int) -> list[tuple[int, _Match]]:
         spelled, wordings = _spelled(block), self._by_reach[reach]
@@ -184,7 +249,7 @@ class _Scanner:
         return [
             (number, match)
             for number in sorted(savings, key=savings.get, reverse=True)
-            if savings[number] >= _MIN_SAVING
+            if savings[number] >= self._min_saving
             for match in wordings[number].matches(block, savings[number])
         ]
 
@@ -194,6 +259,56 @@ def _scan_texts(texts: list[bytes], **settings) -> list[list[tuple]]:
     return [scanner.notices(text.decode(errors="replace")) if text else [] for text in texts]
 
 
+def _placed_words(text: str) -> tuple[np.ndarray, tuple[str, ...]]:
+    """A text's words and their spans. In a tag, each operator counts as the words of a new tag."""
+    spans, words = match_spans(_WORD, text), _lower_words(text)
+    tags = np.searchsorted(spans[:, 0], match_spans(_EXPRESSION, text))
+    if operators := {at for tag in tags for at in range(*tag) if _is_operator(text, *spans[at])}:
+        each = [_TAG_WORDS if at in operators else [word] for at, word in enumerate(words)]
+        spans, words = spans.repeat(list(map(len, each)), axis=0), chain.from_iterable(each)
+    return spans, tuple(words)
+
+
+def _is_operator(text: str, start: int, end: int) -> bool:
+    return text[start - 1 : end + 1].lower() in (" and ", " or ")
+
+
+def _with_usages(text: str, notices: list[_Notice]) -> list[_Notice]:
+    """The notices, each with the usage that its wording and its surroundings leave it."""
+    starts, ends = [*(each.start for each in notices), len(text)], [0, *(n.end for n in notices)]
+    usages = []
+    for notice, earlier_end, next_start in zip(notices, ends, starts[1:]):
+        before = text[max(earlier_end, notice.start - _CONTEXT) : notice.start]
+        after = _SEQUEL.match(text[notice.end : min(next_start, notice.end + _CONTEXT)])[0]
+        usages.append(_usage(notice, _SENTENCE_END.split(before)[-1], after))
+    for tag in _EXPRESSION.finditer(text):
+        known = range(*np.searchsorted(starts, tag.span()))
+        if len(known) <= sum(map(tag[0].lower().count, (" and ", " or "))):
+            usages[known.start : known.stop] = [_strictest(usages[at], "unclear") for at in known]
+    for at, (notice, grant) in enumerate(pairwise(notices)):
+        line = text[max(ends[at], notice.start - _CONTEXT) : notice.start]
+        leads_in = grant.start - notice.end <= _CONTEXT // 2 and _COPYRIGHT_LINE.search(line)
+        if notice.usage == "reserved" and leads_in:
+            usages[at] = usages[at + 1]
+    return [notice._replace(usage=usage) for notice, usage in zip(notices, usages)]
+
+
+def _usage(notice: _Notice, before: str, after: str) -> str:
+    usages = [notice.usage]
+    for piece in (before, after, *(found for _, found in notice.differences)):
+        spelled = " ".join(_lower_words(piece))
+        usages += [usage for usage, phrase in _RESTRICTIONS.items() if phrase.search(spelled)]
+    for expected, found in notice.differences:
+        is_harmless = LOOSE_WORDS.issuperset((expected or found).split())
+        if LIMITS.intersection(found.split()) or not (is_harmless or notice.usage == "copyleft"):
+            usages.append("unclear")
+    return _strictest(*usages)
+
+
+def _strictest(*usages: str) -> str:
+    return max(usages, key=USAGES.index)
+
+
 def _blocks(cued: np.ndarray, reach: int, n_words: int) -> Iterator[tuple[int, int]]:
     """Word ranges around the ``cued`` words, overlapping so that one holds any notice whole."""
     margin = reach + reach // 2
@@ -215,7 +330,12 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
 
 
 def _lower_words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+    """The words in lower case and in their usual spelling."""
+    words = "\n".join(_WORD.findall(text)).lower().replace("-", "").replace(" ", "").split()
+    return [
+        "licensed" if following == "under" and word in OPENINGS else SPELLINGS.get(word, word)
+        for word, following in pairwise([*words, ""])
+    ]
 
 
 def _spelled(words: Sequence[str]) -> bytes:

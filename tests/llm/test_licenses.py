@@ -1,15 +1,20 @@
 """License notices planted in made-up prose."""
 
 import random
+import re
 import textwrap
 
 import pytest
 
 from ratesieve.llm.license_templates import TEMPLATES, LicenseTemplate
 from ratesieve.llm.licenses import find_licenses
+from tests.llm import brute_force
 from tests.llm.corpus import documents, listed, prose
 
-MIT = max((each.text for each in TEMPLATES if each.license == "MIT"), key=len)
+MIT, BSD = (
+    max((each.text for each in TEMPLATES if each.license == name), key=len)
+    for name in ("MIT", "BSD-3-Clause")
+)
 
 
 def test_every_template_is_found_where_it_was_planted_and_no_other(spark):
@@ -69,3 +74,74 @@ def test_a_machine_readable_tag_names_its_license(spark):
     texts = [f"// SPDX-License-Identifier: {name}\nint main();" for name in [*names, "Other-1.0"]]
     found = listed(find_licenses(documents(spark, enumerate(texts))), "doc_id", "licenses")
     assert found == list(enumerate([*([name] for name in names), []]))
+
+
+def test_the_wording_decides_the_usage(spark):
+    tag, reserved = "SPDX-License-Identifier:", "Copyright (c) 2020 Ka.\nAll rights reserved.\n\n"
+    cases = {
+        MIT.replace("without restriction", "for non-commercial purposes only"): "noncommercial MIT",
+        MIT.replace("any person", "any student"): "unclear MIT",
+        MIT.replace(", and/or sell", ""): "unclear MIT",
+        f"{MIT} The Software may not be modified.": "no_derivatives MIT",
+        "For academic use only: released under the MIT License.": "noncommercial MIT",
+        "Not for sale. Released under the terms of the MIT License.": "permissive MIT",
+        f"{tag} MIT AND GPL-3.0-only": "copyleft GPL-3.0 MIT",
+        f"{tag} (GPL-2.0-or-later OR MIT) AND ISC": "copyleft GPL-2.0 ISC MIT",
+        f"{tag} MIT OR Apache-2.0 WITH LLVM-exception": "permissive Apache-2.0 MIT",
+        f"{tag} MIT AND LicenseRef-House": "unclear MIT",
+        "Licensed under CC BY-NC 3.0.": "noncommercial CC-BY-NC-3.0",
+        "Photo shared under CC BY-ND.": "no_derivatives CC-BY-ND",
+        "Licenced under a Creative Commons Attribution Non-Commercial Share Alike 2.5 Licence.": (
+            "noncommercial CC-BY-NC-SA-2.5"
+        ),
+        "Text is available under the Creative Commons Attribution-ShareAlike License 4.0;": (
+            "copyleft CC-BY-SA-4.0"
+        ),
+        "Licensed under the GPLv3.": "copyleft GPL-3.0",
+        "It is distributed under the terms of the GPL v2.": "copyleft GPL-2.0",
+        "Released under the GNU LGPL v2.1.": "copyleft LGPL-2.1",
+        "GNU Free Documentation License\nVersion 1.3, 3 November 2008": "copyleft GFDL-1.3",
+        reserved + BSD: "permissive All-Rights-Reserved BSD-3-Clause",
+        BSD.replace("the copyright holder", "Ka Lo Ltd"): "permissive BSD-3-Clause",
+        f"{reserved}{prose(random.Random(1))}\n{BSD}": "reserved All-Rights-Reserved BSD-3-Clause",
+    }
+    found = find_licenses(documents(spark, enumerate(cases))).collect()
+    assert {row.text: " ".join([str(row.usage), *row.licenses]) for row in found} == cases
+
+
+@pytest.fixture(scope="module")
+def reworded():
+    """Every template within prose, with about one word in ten outside its key changed."""
+    rng, texts = random.Random(11), []
+    for template in TEMPLATES:
+        words, key = template.text.split(), template.key.split()
+        loose = [at for at, word in enumerate(words) if not any(part in word for part in key)]
+        for at in rng.sample(loose, min(len(loose), len(words) // 10 + 1)):
+            words[at] = rng.choice(["kalo", "", f"{words[at]} kalo"])
+        texts.append(f"{prose(rng, 1)}\n{' '.join(words)}.\n{prose(rng, 1)}")
+    return texts
+
+
+def test_cues_and_compression_lose_few_of_the_notices_that_aligning_everything_finds(
+    spark, reworded
+):
+    docs = documents(spark, enumerate(reworded))
+    found, everything = (
+        set(listed(find_licenses(docs, **settings).selectExpr("doc_id", "explode(licenses)")))
+        for settings in ({}, {"cues": [""], "min_saving": -1e9})
+    )
+    assert len(everything) >= 0.9 * len(reworded)
+    assert len(found & everything) >= 0.97 * len(everything)
+
+
+def test_the_license_found_is_the_one_that_takes_the_fewest_edits(spark, reworded):
+    wordings = [(each.license, re.findall(r"\w+", each.text.lower())) for each in TEMPLATES]
+    found = find_licenses(documents(spark, enumerate(reworded[::3]))).collect()
+    agreed = 0
+    for row in found:
+        words = re.findall(r"\w+", row.text.lower())
+        merits = [(len(own) - 2 * brute_force.least_edits(own, words), n) for n, own in wordings]
+        best = {name for merit, name in merits if merit == max(merits)[0]}
+        assert set(row.licenses) <= best
+        agreed += bool(row.licenses)
+    assert agreed >= 0.9 * len(found)
