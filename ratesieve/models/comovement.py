@@ -1,17 +1,20 @@
 """Clustering series by how their monthly changes move together.
 
-Series that move alike in a year tend to share a random-projection signature of that year (Charikar,
-2002). Any two that share one are linked if their exact correlation is high, and the groups are the
-connected components of the links, however many there are.
+Series that move alike over a few years tend to share a random-projection signature of that span
+(Charikar, 2002). Any two that share one are linked if their exact correlation is high, and the
+groups are the connected components of the links, however many there are.
 """
 
+import json
 import math
+import random
 from dataclasses import dataclass
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratesieve.functions.logic import evaluated_once
 from ratesieve.models.levels import with_changes, with_tamed
 from ratesieve.operators.components import connected_components
 from ratesieve.operators.correlation import pearson
@@ -20,24 +23,29 @@ from ratesieve.operators.skew import Lookup
 from ratesieve.schema import SERIES
 from ratesieve.sources.scratch import materialize
 
-# The accepted probability that chance alone links any two of the series.
-_CHANCE_OF_FALSE_LINK = 0.01
+# A span is sketched by its sides of some random planes, in this many words of this many bits.
+_SKETCH_WORDS, _WORD_BITS = 4, 63
 
 
 @dataclass(frozen=True)
 class Clustering:
     """Two series are linked if they reach ``link_correlation``, and more than chance would allow.
 
+    Unrelated series with as many months in common must have at most ``false_link_chance`` of doing
+    as well. No other series has a say in that, so lower it for tables with very many pairs.
+
     A series without links joins the group of its label if it reaches ``min_correlation`` with that
-    group's mean. Either takes ``min_months`` in common. In each whole year that they share, two
-    series just at ``link_correlation`` are overlooked with about ``miss_chance``, however many
-    series there are. A smaller chance takes more signatures.
+    group's mean. Either takes ``min_months`` in common. A span of ``span_years`` begins every year.
+    In each that they share whole, two series just at ``link_correlation`` are overlooked with about
+    ``miss_chance``, however many series there are. A smaller chance takes more signatures.
     """
 
     link_correlation: float = 0.7
+    false_link_chance: float = 1e-7
     min_correlation: float = 0.5
     min_months: int = 12
-    miss_chance: float = 0.001
+    span_years: int = 4
+    miss_chance: float = 0.05
 
 
 def comovement_groups(levels: DataFrame, settings: Clustering | None = None) -> DataFrame:
@@ -109,11 +117,11 @@ def _links(moves: DataFrame, settings: Clustering) -> DataFrame:
     that are still apart are compared after that, so a large bloc need not meet itself pair by pair.
     """
     moves = moves.where(-F.col("series.rank") >= settings.min_months)
-    count = max(moves.select("series").distinct().count(), 2)
-    bits = count.bit_length() + 1
-    signed = materialize(_signatures(moves, _bands(bits, settings), bits))
-    cores = connected_components(_verified(_leader_pairs(signed), moves, count, settings))
-    return _verified(_pairs_apart(signed, cores), moves, count, settings).union(cores)
+    # Sixteen or more signatures to a series keep those that meet by chance few.
+    bits = moves.select("series").distinct().count().bit_length() + 4
+    signed, histories = materialize(_signatures(moves, bits, settings)), _histories(moves)
+    cores = connected_components(_verified(_leader_pairs(signed), histories, settings))
+    return _verified(_pairs_apart(signed, cores), histories, settings).union(cores)
 
 
 def _leader_pairs(signed: DataFrame) -> DataFrame:
@@ -136,40 +144,76 @@ def _pairs_apart(signed: DataFrame, cores: DataFrame) -> DataFrame:
     return pairs.select(*ends).distinct()
 
 
-def _verified(pairs: DataFrame, moves: DataFrame, count: int, settings: Clustering) -> DataFrame:
-    """The ``pairs`` that move together, and more so than chance allows among ``count`` series."""
-    compared = _correlate(moves.join(pairs, "series"), moves.toDF("leader", "month", "other"))
+def _histories(moves: DataFrame) -> DataFrame:
+    """Each series' ``first`` month, and its ``moves`` from then on, null where it has none."""
+    by_month = F.map_from_entries(F.collect_list(F.struct("month", "move"))).alias("by_month")
+    ends = F.min("month").alias("first"), F.max("month").alias("last")
+    dense = F.transform(F.sequence("first", "last"), lambda month: F.col("by_month")[month])
+    series = moves.groupBy("series").agg(by_month, *ends)
+    return materialize(series.select("series", "first", dense.alias("moves")))
+
+
+def _verified(pairs: DataFrame, histories: DataFrame, settings: Clustering) -> DataFrame:
+    """The ``pairs`` that move together, and more so than chance allows."""
+    leaders = histories.toDF("leader", "leader_first", "leader_moves")
+    start, longest = F.greatest("first", "leader_first"), F.size("moves")
+    own = F.slice("moves", start - F.col("first") + 1, longest).alias("move")
+    other = F.slice("leader_moves", start - F.col("leader_first") + 1, longest).alias("other")
+    both = pairs.join(histories, "series").join(leaders, "leader")
+    months = both.select("series", "leader", F.inline(F.arrays_zip(own, other))).dropna()
+    compared = _correlate(months)
     # By Fisher's transformation, this is about standard normal for unrelated series.
     evidence = F.atanh("correlation") * F.sqrt(F.col("shared_months") - 3)
     return compared.where(
         (F.col("shared_months") >= settings.min_months)
         & (F.col("correlation") >= settings.link_correlation)
-        & (evidence > -NormalDist().inv_cdf(_CHANCE_OF_FALSE_LINK / math.comb(count, 2)))
+        & (evidence > -NormalDist().inv_cdf(settings.false_link_chance))
     ).select("series", "leader")
 
 
 def _bands(bits: int, settings: Clustering) -> int:
-    """How many signatures of ``bits`` planes a year needs to keep to the ``miss_chance``."""
+    """How many signatures of ``bits`` planes a span needs to keep to the ``miss_chance``."""
     same_side = 1 - math.acos(settings.link_correlation) / math.pi
     # All of b signatures, each shared with chance p, differ with a chance below exp(-b * p).
     return math.ceil(-math.log(settings.miss_chance) / same_side**bits)
 
 
-def _signatures(moves: DataFrame, bands: int, bits: int) -> DataFrame:
-    """For each series, year and band: a hash of its sides of ``bits`` random planes."""
-    years = moves.groupBy("series", F.floor(F.col("month") / 12).alias("year"))
-    banded = years.agg(F.sort_array(F.collect_list(F.struct("month", "move"))).alias("moves"))
+def _signatures(moves: DataFrame, bits: int, settings: Clustering) -> DataFrame:
+    """For each series, span with enough moves, and band: a hash of ``bits`` bits of its sketch."""
+    year = F.floor(F.col("month") / 12)
+    spanned = moves.withColumn("span", F.explode(F.sequence(year - settings.span_years + 1, year)))
+    listed = F.sort_array(F.collect_list(F.struct("month", "move"))).alias("moves")
+    spans = spanned.groupBy("series", "span").agg(listed)
     # Spark cannot see how far the bands multiply these rows, and would leave them to few tasks.
     tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    banded = banded.repartition(tasks)
-    banded = banded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+    spans = spans.where(F.size("moves") >= settings.min_months).repartition(tasks)
+
+    def add_side(word: Column, plane: Column) -> Column:
+        height = F.aggregate(
+            "moves", F.lit(0.0), lambda total, one: total + one.move * F.xxhash64(plane, one.month)
+        )
+        return 2 * word + (height > 0).cast("bigint")
+
+    def sketch_word(number: Column) -> Column:
+        first = (F.col("span") * _SKETCH_WORDS + number) * _WORD_BITS
+        planes = F.sequence(first, first + _WORD_BITS - 1)
+        return F.aggregate(planes, F.lit(0).cast("bigint"), add_side)
+
+    sketch = F.transform(F.sequence(F.lit(1), F.lit(_SKETCH_WORDS)), sketch_word)
+    masks = F.from_json(F.lit(json.dumps(_masks(bits, settings))), "array<array<bigint>>")
+    sketched = spans.select("series", "span", evaluated_once(sketch).alias("sketch"))
+    chosen = [F.col("sketch")[at].bitwiseAND(F.col("mask")[at]) for at in range(_SKETCH_WORDS)]
+    signature = F.xxhash64("span", "mask", *chosen).alias("signature")
+    return sketched.withColumn("mask", F.explode(masks)).select("series", signature)
 
-    def side(plane: Column) -> Column:
-        terms = F.transform("moves", lambda one: one.move * F.xxhash64("band", plane, one.month))
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) > 0
 
-    sides = F.transform(F.sequence(F.lit(1), F.lit(bits)), side)
-    return banded.select("series", F.xxhash64("year", "band", sides).alias("signature"))
+def _masks(bits: int, settings: Clustering) -> list[list[int]]:
+    """For each band, the words that pick its bits out of a sketch."""
+    masks = [[0] * _SKETCH_WORDS for _ in range(_bands(bits, settings))]
+    for band, mask in enumerate(masks):
+        for place in random.Random(band).sample(range(_SKETCH_WORDS * _WORD_BITS), bits):
+            mask[place // _WORD_BITS] |= 1 << place % _WORD_BITS
+    return masks
 
 
 def _fits(moves: DataFrame, series: DataFrame) -> DataFrame:
@@ -178,14 +222,15 @@ def _fits(moves: DataFrame, series: DataFrame) -> DataFrame:
     placed = moves.join(series, "series")
     means = placed.groupBy(F.col("linked_group").alias("leader"), "month")
     tried = placed.unpivot(["series", "month", "move"], list(roles), "role", "leader")
-    compared = _correlate(tried, means.agg(F.avg("move").alias("other")), "role")
+    months = tried.join(means.agg(F.avg("move").alias("other")), ["leader", "month"])
+    compared = _correlate(months, "role")
     fit = F.struct(_name(F.col("leader")).alias("group_name"), "shared_months", "correlation")
     by_role = [F.max(F.when(F.col("role") == role, fit)).alias(f"{role}_fit") for role in roles]
     return compared.groupBy("series").agg(*by_role)
 
 
-def _correlate(moves: DataFrame, others: DataFrame, *also_by: str) -> DataFrame:
-    pairs = moves.join(others, ["leader", "month"]).groupBy("series", "leader", *also_by)
+def _correlate(months: DataFrame, *also_by: str) -> DataFrame:
+    pairs = months.groupBy("series", "leader", *also_by)
     correlation = F.round(pearson("move", "other"), 6)
     return pairs.agg(F.count("*").alias("shared_months"), correlation.alias("correlation"))
 

@@ -1,6 +1,7 @@
 """The search for series that move together, against comparing every pair."""
 
 import math
+from collections import Counter
 from itertools import combinations
 from statistics import NormalDist
 
@@ -46,7 +47,7 @@ def found_groups(spark, histories) -> set[frozenset]:
 
 def brute_force_groups(histories) -> set[frozenset]:
     pairs, correlations = list(combinations(range(len(histories)), 2)), np.corrcoef(histories)
-    evidence = -NormalDist().inv_cdf(0.01 / len(pairs))
+    evidence = -NormalDist().inv_cdf(1e-7)
     needed = max(0.7, math.tanh(evidence / math.sqrt(len(histories[0]) - 3)))
     return groups_of(pair for pair in pairs if correlations[pair] >= needed)
 
@@ -75,6 +76,22 @@ def test_pairs_just_above_the_link_correlation_are_all_found(spark):
     assert found_groups(spark, histories) == expected
 
 
+def test_unrelated_series_remove_no_link_and_add_fewer_candidates_than_pairs(spark, monkeypatch):
+    rng, verified, candidates = np.random.default_rng(3), comovement._verified, Counter()
+    linked = list(rng.normal(size=(10, 40)))
+    linked += [partner(rng, history, 0.71) for history in linked]
+
+    def count_and_verify(pairs, *others):
+        candidates[size] += pairs.count()
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(comovement, "_verified", count_and_verify)
+    for size in (200, 800):
+        histories = [*linked, *rng.normal(size=(size - len(linked), 40))]
+        assert found_groups(spark, histories) == {frozenset({n, n + 10}) for n in range(10)}
+    assert candidates[800] < 11 * candidates[200]
+
+
 @pytest.mark.parametrize("bits", [3, 11, 18, 21])
 def test_longer_signatures_miss_no_more_pairs(bits):
     settings = comovement.Clustering()
