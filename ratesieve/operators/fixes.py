@@ -11,27 +11,27 @@ from ratesieve.schema import RATES
 UPDATE, DELETE = "update", "delete"
 
 
-def deciding_fixes(fixes: DataFrame) -> DataFrame:
-    """For each quote, its latest deletion or else its latest update. The highest id breaks ties."""
+def deciding_fixes(fixes: DataFrame) -> Lookup:
+    """By quote ``id``: the latest deletion, or else the latest update, by time and then by id."""
     order = [F.col("fix_kind") != DELETE, F.desc("requested_at"), F.desc("fix_id")]
     requests = fixes.where(F.col("fix_kind").isin(UPDATE, DELETE))
-    return keep_first(requests, ["quote_id"], order)
+    request = F.struct("fix_id", "fix_kind", *RATES).alias("_request")
+    latest = keep_first(requests, ["quote_id"], order)
+    return Lookup(latest.select(F.col("quote_id").alias("id"), request), ["id"])
 
 
-def named_quotes(quotes: DataFrame, deciding: DataFrame) -> DataFrame:
+def named_quotes(quotes: DataFrame, deciding: Lookup) -> DataFrame:
     """The quotes that the :func:`deciding_fixes` name, with the rates that these give them.
 
     A null rate in a request keeps the stored one. The struct ``fix`` has the request's ``fix_id``,
     the ``old`` rates and the ``outcome``: ``deleted``, ``updated`` or ``unchanged``.
     """
     request, stored = F.col("_request"), F.struct(*RATES)
-    packed = deciding.select("quote_id", F.struct("fix_id", "fix_kind", *RATES))
-    named = Lookup(packed.toDF("id", "_request"), ["id"]).join(quotes)
     rates = {rate: F.coalesce(request[rate], rate) for rate in RATES}
     stays = F.struct(*[value.alias(rate) for rate, value in rates.items()]).eqNullSafe(stored)
     kinds = {"deleted": request.fix_kind == DELETE, "unchanged": stays, "updated": ~stays}
     fix = F.struct(request.fix_id, stored.alias("old"), first_true(kinds).alias("outcome"))
-    return named.withColumns({**rates, "fix": fix}).drop("_request")
+    return deciding.join(quotes).withColumns({**rates, "fix": fix}).drop("_request")
 
 
 def fix_outcomes(fixes: DataFrame, named: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ from ratesieve.operators.reporting import monthly_averages
 from ratesieve.operators.skew import Lookup
 from ratesieve.operators.validation import refused_rows
 from ratesieve.plans.restart import claim_output
-from ratesieve.plans.rewrites import exchange_rows, upsert_rows
+from ratesieve.plans.rewrites import exchange_rows, rows_near, upsert_rows
 from ratesieve.schema import DATE, QUOTE_KEY, RATES, SERIES_MONTH
 from ratesieve.sources.inputs import yearly_parts
 from ratesieve.sources.scratch import materialize, scratch_scope
-from ratesieve.sources.table import Table
+from ratesieve.sources.table import PART, Table
 
 
 @scratch_scope()
@@ -37,7 +37,7 @@ def apply_fixes(table: Table, fixes: DataFrame, log: Table) -> DataFrame:
     ``table`` is keyed by ``id``, and may be partitioned in any way. The outcomes, with the rates
     that were lost, are appended to ``log`` first, so no change goes unrecorded.
     """
-    named = materialize(named_quotes(table.read_with_parts(), deciding_fixes(fixes)))
+    named = _find_named(table, fixes)
     outcomes = log.append(fix_outcomes(fixes, named))
     _rewrite_fixed(table, named)
     return outcomes
@@ -94,8 +94,8 @@ def merge_feed(table: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
     quarantine.replace(refused_rows(feed).distinct())
     nearby = table.read(table.parts_of(feed))
     changes = materialize(real_changes(nearby, latest_messages(feed), QUOTE_KEY, RATES))
-    upsert_rows(table, QUOTE_KEY, changes.drop("change_kind"))
     kinds = Lookup(changes.drop(*RATES), QUOTE_KEY, is_stored=True)
+    exchange_rows(table, kinds, changes.drop("change_kind"))
     return kinds.join(table.read(), "left").fillna({"change_kind": "unchanged"})
 
 
@@ -128,12 +128,17 @@ def refresh_monthly_table(table: Table, quotes: DataFrame, feed: DataFrame) -> D
 
 def _apply_kind(table: Table, fixes: DataFrame, kind: str) -> DataFrame:
     """Carry out the requests of one kind, and return the quotes that they name."""
-    requests = deciding_fixes(fixes.where(F.col("fix_kind") == kind))
-    named = materialize(named_quotes(table.read_with_parts(), requests))
+    named = _find_named(table, fixes.where(F.col("fix_kind") == kind))
     _rewrite_fixed(table, named)
     return named
 
 
+def _find_named(table: Table, fixes: DataFrame) -> DataFrame:
+    deciding = deciding_fixes(fixes)
+    return materialize(named_quotes(rows_near(table, deciding), deciding))
+
+
 def _rewrite_fixed(table: Table, named: DataFrame) -> None:
+    changed = named.where(F.col("fix.outcome") != "unchanged").select("id", PART)
     updated = named.where(F.col("fix.outcome") == "updated").drop("fix")
-    exchange_rows(table, ["id"], named.where(F.col("fix.outcome") != "unchanged"), updated)
+    exchange_rows(table, Lookup(changed, ["id"], is_stored=True), updated)

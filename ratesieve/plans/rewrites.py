@@ -3,26 +3,35 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ratesieve.operators.skew import Lookup
 from ratesieve.sources.table import PART, Table
 
 
-def exchange_rows(table: Table, key: Sequence[str], removed: DataFrame, added: DataFrame) -> None:
-    """Take out the rows whose ``key`` is in ``removed``, and put in ``added``, in one step.
+def rows_near(table: Table, ids: Lookup) -> DataFrame:
+    """The partitions that hold any of ``ids``, with their ``part``, however the table is split.
 
-    ``removed`` must be stored, and name the keys of ``added`` too. Both either come with the
-    ``part`` in which the table holds them, or have the columns that decide it. Null keys match. If
-    the keys measure small, the rows that stay are copied without a shuffle.
+    They are found from the id column alone, and files outside the range of the ids are skipped.
     """
+    (name,) = ids.on
+    lowest, highest = ids.table.agg(F.min(name), F.max(name)).first()
+    places = table.read_with_parts().where(F.col(name).between(lowest, highest))
+    return table.read_with_parts(table.parts_of(ids.join(places, "semi")))
 
-    def change(stored: DataFrame) -> DataFrame:
-        kept = Lookup(removed.select(*key), key, is_stored=True).join(stored, "anti")
-        return kept.unionByName(table.with_parts(added).hint("rebalance", PART))
 
-    table.replace_parts(table.parts_of(removed), change)
+def exchange_rows(table: Table, removed: Lookup, added: DataFrame) -> None:
+    """Take out the rows whose key is in ``removed``, and put in ``added``, in one step.
+
+    ``removed`` must name the keys of ``added`` too. Both either come with the ``part`` in which the
+    table holds them, or have the columns that decide it. Null keys match. If the keys measure
+    small, the rows that stay are copied without a shuffle.
+    """
+    placed = table.with_parts(added).hint("rebalance", PART)
+    parts = table.parts_of(removed.table)
+    table.replace_parts(parts, lambda stored: removed.join(stored, "anti").unionByName(placed))
 
 
 def upsert_rows(table: Table, key: Sequence[str], rows: DataFrame) -> None:
-    """Let the stored ``rows`` replace all that the table has for their keys."""
-    exchange_rows(table, key, rows, rows)
+    """Let the stored ``rows`` replace all that the table has for their keys, which decide parts."""
+    exchange_rows(table, Lookup(rows.select(*key), key, is_stored=True), rows)

@@ -47,7 +47,8 @@ class VersionedFolder:
 
     def addition_path(self, number: int) -> str | None:
         """Where the addition with this number was written, if it has finished."""
-        markers = files.matching(self.spark, f"{self.path}/*{number:08d}-{MORE}-*/{_MARKER}")
+        pattern = f"{self.path}/{_PREFIX}{number:08d}-{MORE}-*/{_MARKER}"
+        markers = files.matching(self.spark, pattern)
         return markers[0].removesuffix(f"/{_MARKER}") if markers else None
 
     def current_versions(self) -> list[Version]:
@@ -76,7 +77,10 @@ class VersionedFolder:
         versions = []
         for marker in files.matching(self.spark, f"{self.path}/*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
-            number, kind, *_ = path.rpartition("/")[2].removeprefix(_PREFIX).split("-")
+            name = path.rpartition("/")[2]
+            if not name.startswith(_PREFIX):
+                raise ValueError(f"{path} has the layout of an earlier release; store it anew")
+            number, kind, *_ = name.removeprefix(_PREFIX).split("-")
             versions.append(Version(int(number), kind, path))
         # A stream's snapshot takes the number of the last batch that it reflects, and follows that.
         return sorted(versions, key=lambda each: (each.number, each.kind == FULL, each.path))

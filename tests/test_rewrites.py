@@ -9,9 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from ratesieve.operators.skew import Lookup
 from ratesieve.plans import maintenance
 from ratesieve.plans.restart import ChangedRunError
-from ratesieve.plans.rewrites import exchange_rows, upsert_rows
+from ratesieve.plans.rewrites import exchange_rows, rows_near, upsert_rows
 from ratesieve.schema import CENTRAL
 from ratesieve.sources.inputs import working_table
 from ratesieve.sources.table import Table
@@ -34,9 +35,9 @@ def test_any_run_of_changes_leaves_what_a_dictionary_would_hold(request, output,
     Table(spark, output, part).replace(frame(spark, list(expected.items()), PAIRS))
     for step, gone in enumerate([[1, 1, 99], [None], keys, [], [3, 4]], 1):
         added = dict.fromkeys([] if gone is keys else rng.sample(keys, 3), step)
-        removed = frame(spark, [(key,) for key in (*gone, *added)], "key int")
+        removed = Lookup(frame(spark, [(key,) for key in (*gone, *added)], "key int"), ["key"])
         table = Table(spark, output, part)
-        exchange_rows(table, ["key"], removed, frame(spark, list(added.items()), PAIRS))
+        exchange_rows(table, removed, frame(spark, list(added.items()), PAIRS))
         expected = {key: value for key, value in expected.items() if key not in gone} | added
         found = rows_of(Table(spark, output).read())
         assert (len(found), dict(found)) == (len(expected), expected)
@@ -82,6 +83,20 @@ def test_one_fix_rewrites_one_partition_once_without_shuffling_it(
     assert rows_of(table.read().where("id = 5"), CENTRAL) == [(7,), (7,)] * (kind == "update")
 
 
+def test_the_partitions_of_some_ids_are_found_from_their_column_and_range(spark, output):
+    table, plans = working_table(spark, output), []
+    table.replace(frame(spark, QUOTES))
+
+    def record_and_find(rows):
+        plans.append(physical_plan(rows.select("part")))
+        return Table.parts_of(table, rows)
+
+    table.parts_of = record_and_find
+    near = rows_near(table, Lookup(frame(spark, [(3,), (6,)], "id bigint"), ["id"]))
+    assert rows_of(near, "id", "part") == [(n, 2018) for n in (3, 6, 9, 12)]
+    assert "LessThanOrEqual(id,6)" in plans[0] and CENTRAL not in plans[0]
+
+
 def test_every_request_is_logged_with_its_outcome_and_the_rate_that_it_cost(spark, output):
     table, log = working_table(spark, f"{output}/quotes"), Table(spark, f"{output}/log")
     table.replace(frame(spark, QUOTES[:4]))

@@ -83,6 +83,13 @@ def test_rows_that_are_partitioned_otherwise_are_not_appended(spark, output):
     assert rows_of(Table(spark, output).read()) == [(0,), (1,)]
 
 
+def test_a_table_in_an_earlier_layout_is_refused_instead_of_misread(spark, output):
+    spark.range(1).write.parquet(f"{output}/00000001-less-0")
+    Path(output, "00000001-less-0", "_FINISHED").touch()
+    with pytest.raises(ValueError, match="earlier release"):
+        Table(spark, output).read()
+
+
 def test_a_batch_replayed_after_a_snapshot_is_not_summed_twice(spark, output):
     for batch_id in (0, 1, 1, 2):
         table = Table(spark, output)
