@@ -1,8 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the
-``labels`` and the ``benchmark``. All but the last return the columns they were given. Nulls,
-repeated rows and empty tables are treated as each operator's docstring says.
+``labels`` and the ``benchmark``. All but the last return the columns they were given, whatever
+their names. Nulls, long texts, repeated rows and empty tables are treated as each operator's
+docstring says.
 """
 
 import argparse
@@ -15,7 +16,7 @@ from ratesieve.llm.mixing import mix_sources
 from ratesieve.llm.sharding import assign_shards, write_shards
 from ratesieve.llm.simhash import drop_near_duplicates
 from ratesieve.llm.toxicity import drop_toxic
-from ratesieve.plans.restart import claim_output, origin
+from ratesieve.plans.restart import claim_output
 from ratesieve.session import build_session
 from ratesieve.sources.scratch import job_folder, scratch_scope
 from ratesieve.sources.table import Table
@@ -44,7 +45,16 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats included, its ``size``, its ``shard`` and a ``slot`` of its own."""
+    """Give every row, repeats included, its ``size``, its ``shard`` and a ``slot`` of its own.
+
+    A column that has one of these names already is kept, with ``input_`` put before its name.
+    """
+    for name in docs.columns:
+        if name.lower() in ("size", "shard", "slot"):
+            spare = f"input_{name}"
+            while spare.lower() in map(str.lower, docs.columns):
+                spare = f"input_{spare}"
+            docs = docs.withColumnRenamed(name, spare)
     return assign_shards(docs, queries.SHARDS)
 
 
@@ -62,9 +72,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
     Each stage's outcome is stored as a Parquet table under its name, in ``output`` or else in a new
     shared folder, and reread by the next. After a stop, the same call skips the finished stages.
+    It raises instead if the documents, the labels, the benchmark or a setting have changed.
     """
     folder, docs = job_folder(spark, "corpus", output), queries.read_table(spark, sf_dir)
-    claim_output(spark, folder, origin(docs))
+    tables = {name: queries.read_table(spark, sf_dir, name) for name in ("labels", "benchmark")}
+    claim_output(spark, folder, documents=docs, **tables, settings=_settings())
     for name, stage in STAGES:
         table = Table(spark, f"{folder}/{name}")
         if not table.exists():
@@ -74,6 +86,17 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
+def _settings() -> tuple:
+    return (
+        [name for name, _ in STAGES],
+        (queries.FOLDS, queries.TOXICITY_THRESHOLD),
+        (queries.SHINGLE_WORDS, queries.SIMHASH_RADIUS),
+        queries.LEAK_WINDOW,
+        (queries.SOURCE_WEIGHTS, queries.MIX_BUDGET, queries.MAX_REPEATS),
+        queries.SHARDS,
+    )
+
+
 def main() -> None:
     """Run the pipeline from the command line, and write a folder of files for each shard."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])

@@ -2,7 +2,9 @@
 
 They take a DataFrame of documents with an integer ``doc_id`` and a ``text``. Neither has to be
 unique or present, and any other columns may come along: one that has the name of a result column is
-replaced by it, and no other is touched. Nothing else in the library depends on this package.
+replaced by it, and no other is touched. Three give narrow tables of their own instead:
+``simhash_components``, ``find_collocations`` and ``LinkCounts``. Nothing else in the library
+depends on this package.
 """
 
 import sys

@@ -1,10 +1,13 @@
 """The line and toxicity models on held-out documents. The insults and the junk are made up."""
 
+import math
 import random
+import re
 from itertools import product
 
 import numpy as np
 import pytest
+from xxhash import xxh3_64_intdigest
 
 from ratesieve.llm.chains import Chains
 from ratesieve.llm.line_quality import fit_line_quality, score_line_quality
@@ -24,6 +27,17 @@ def junk(rng: random.Random, lines: int = 4) -> str:
     return "\n".join(glue.join(some_words(rng, 15)) for _ in range(lines))
 
 
+def line_features(line: bytes, earlier: list[bytes]) -> list[float]:
+    kinds = (b"a-z", b"A-Z", b"0-9", rb"\s", b".,;:'\"()-", b"!?", rb"#$%&*+/<=>@\[\\\]^_`{|}~")
+    counts, words = [len(re.findall(b"[%s]" % kind, line)) for kind in kinds], line.split()
+    shares = [count / len(line) for count in (*counts, len(line) - sum(counts))]
+    shares.append(sum(one == other for one, other in zip(words, words[1:])) / len(words))
+    shares.append(1 - len(set(words)) / len(words))
+    sizes = math.log(len(line) / len(words)) - 2, math.log(len(words)) / 4, 1 / len(words)
+    marks = line in earlier, line[:1].islower(), line.endswith(b"."), True
+    return [*shares, *map(math.sqrt, shares), *sizes, *marks]
+
+
 def test_forward_backward_equals_summing_over_all_labellings():
     lengths, switch = np.array([3, 0, 1, 5]), 0.7
     unary = np.random.default_rng(0).normal(size=lengths.sum()) * 2
@@ -85,6 +99,21 @@ class TestToxicity:
         harmless = (1 - empty.score) * np.prod([1 - each.score for each in rude.sentences])
         assert rude.score == pytest.approx(1 - harmless)
 
+    def test_scores_equal_multiplying_out_every_sentence_word_by_word(self, corpus):
+        docs, model, _ = corpus
+        weights = dict(zip(model.features.tolist(), model.weights))
+
+        def evidence(word: bytes) -> float:
+            stems = [int.from_bytes(word[:n], "little") for n in range(4, 9) if len(word) >= n]
+            return sum(weights.get(feature, 0) for feature in (xxh3_64_intdigest(word), *stems))
+
+        for row in score_toxicity(docs, model).collect():
+            harmless = math.exp(-model.leak)
+            for sentence in re.split(rb"\n|[.!?] ", (row.text or "").encode().lower()):
+                odds = model.bias + sum(map(evidence, re.findall(rb"[0-9a-z\x80-\xff]+", sentence)))
+                harmless *= (1 + math.exp(model.bias)) / (1 + math.exp(odds))
+            assert row.score == pytest.approx(1 - harmless)
+
     def test_only_toxic_rows_are_dropped(self, corpus):
         docs, model, _ = corpus
         clean = docs.where("NOT (doc_id BETWEEN 0 AND 499 AND doc_id % 5 = 0) OR doc_id IS NULL")
@@ -122,6 +151,20 @@ class TestLineQuality:
         assert mixed.score == pytest.approx(np.average(mixed.line_scores, weights=lengths))
         assert (blank.score, blank.line_scores) == (0, [])
 
+    def test_scores_equal_summing_over_all_labellings_of_the_lines(self, spark, corpus):
+        rng, (weights, switch) = random.Random(17), corpus[1]
+        choice = [prose(rng, 1), junk(rng, 1), "Ka lo | mi ren", " é é 7?", "lo.", "A $ (b)"]
+        texts = ["\n".join(rng.choices(choice, k=rng.randint(1, 7))) for _ in range(30)]
+        for row in score_line_quality(documents(spark, enumerate(texts)), corpus[1]).collect():
+            lines = [line.strip() for line in row.text.encode().split(b"\n")]
+            votes = [line_features(line, lines[:at]) @ weights for at, line in enumerate(lines)]
+            votes = np.pad(votes, ((1, 1), (0, 0)))
+            unary = votes[1:-1, 0] + votes[:-2, 1] + votes[2:, 2]
+            states = np.array(list(product((0, 1), repeat=len(lines))))
+            odds = np.exp(states @ unary - switch * np.abs(np.diff(states)).sum(axis=1))
+            good = np.average(states, axis=1, weights=list(map(len, lines)))
+            assert row.score == pytest.approx(np.average(good, weights=odds), abs=1e-9)
+
     def test_a_doubtful_line_follows_its_neighbours(self, spark, corpus):
         rng = random.Random(15)
         line = "Ka lo | mi ren tu dan"

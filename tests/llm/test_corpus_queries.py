@@ -14,7 +14,6 @@ import pytest
 
 import corpus_pipeline
 from ratesieve.llm import queries
-from ratesieve.llm.mixing import source_targets
 from ratesieve.llm.secret_scan import BASE_RULES, SecretRule
 from tests.llm import brute_force
 from tests.llm.corpus import in_order, listed, words_of, write_corpus
@@ -75,7 +74,7 @@ def test_source_mix(result_of, tables):
     for _, text, _, source, _ in tables["documents"]:
         sizes[source] += len(words_of(text))
     weights = dict(zip(sorted(sizes), cycle([5, 2, 1])))
-    targets = source_targets(sizes, weights, 1.5 * sizes.total(), 2)
+    targets = brute_force.mix_targets(sizes, weights)
     for _, size, source_size, target, words, source, _ in result_of(queries.source_mix):
         assert (source_size, target) == (sizes[source], float(targets[source]))
         assert words in (0, size, 2 * size)
@@ -200,6 +199,17 @@ def test_scores_hold_on_held_out_labels_and_do_not_depend_on_them(
     assert listed(query(spark, folder)) == result_of(query)
 
 
+def test_toxicity_has_recall_and_precision_on_many_held_out_texts(spark, sample_dir):
+    folder = Path(sample_dir).with_name("sf0.1")
+    scores = queries.toxicity_scores(spark, str(folder)).where("held_out")
+    predicted = dict(listed(scores, "doc_id", "predicted"))
+    labels = pq.read_table(folder / "labels.parquet").to_pylist()
+    tally = Counter((row["toxic"], predicted.get(row["doc_id"])) for row in labels)
+    found, missed, false_alarms = tally[1, 1], tally[1, 0], tally[0, 1]
+    assert found + missed >= 80
+    assert found >= 0.85 * (found + missed) and found >= 0.9 * (found + false_alarms)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(result_of, tables, texts):
     toxic = {row[0] for row in result_of(queries.toxicity_scores) if row[3]}
     groups = brute_force.simhash_groups([row for row in texts if row[0] not in toxic])
@@ -214,7 +224,7 @@ def test_each_stage_of_the_pipeline_takes_effect(result_of, tables, texts):
     assert max(Counter(row[0] for row in found).values()) == 2
     for row in found:
         taken[row[3]] += len(words_of(row[1]))
-    targets = source_targets(sizes, queries.rotating_weights(sorted(sizes)), 1.5 * sizes.total(), 2)
+    targets = brute_force.mix_targets(sizes, dict(zip(sorted(sizes), cycle([5, 2, 1]))))
     assert taken == {source: pytest.approx(float(targets[source]), rel=0.15) for source in sizes}
     counts = Counter(row[6] for row in found)
     assert sorted(row[6:] for row in found) == [(s, n) for s in range(8) for n in range(counts[s])]

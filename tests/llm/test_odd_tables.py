@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,9 @@ import corpus_pipeline
 from ratesieve.llm import queries
 from ratesieve.llm.line_quality import fit_line_quality
 from ratesieve.llm.quality_rules import apply_cutoffs, calibrate_cutoffs, measure_texts
-from tests.llm.corpus import in_order, listed, odd_rows, write_corpus
+from ratesieve.plans.restart import ChangedRunError
+from tests.builders import arrow_table
+from tests.llm.corpus import TABLES, in_order, listed, odd_rows, write_corpus
 
 # Names that operators use for their results or for their own work.
 CLASHES = (
@@ -104,6 +107,12 @@ def test_other_columns_change_no_result_and_pass_through(outcomes, name):
         assert all(set(clashing[column].to_pylist()) == {"mine"} for column in untouched)
 
 
+def test_the_last_stage_keeps_the_columns_whose_names_it_needs(outcomes):
+    found = outcomes["sharding stage", "clashing"].result()
+    for name in ("input_size", "input_shard", "input_slot"):
+        assert set(found[name].to_pylist()) == {"mine"}
+
+
 @pytest.mark.parametrize("name", STEPS)
 def test_no_rows_give_no_rows_with_the_same_columns(outcomes, name):
     empty, odd = (outcomes[name, case].result() for case in ("empty", "odd"))
@@ -115,3 +124,17 @@ def test_the_pipeline_runs_on_no_rows_and_repeats_no_stage(spark, tmp_path, outp
     assert listed(corpus_pipeline.run(spark, folder, output)) == []
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, None) for n, _ in corpus_pipeline.STAGES])
     assert listed(corpus_pipeline.run(spark, folder, output)) == []
+
+
+@pytest.mark.parametrize("changed", [*TABLES, "settings"])
+def test_the_pipeline_resumes_on_nothing_else(spark, tmp_path, output, monkeypatch, changed):
+    folder = write_corpus(tmp_path)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", lambda _, docs, __: docs)])
+    corpus_pipeline.run(spark, folder, output)
+    if changed in TABLES:
+        nulls = arrow_table([(None,) * 5], TABLES[changed])
+        pq.write_table(nulls, tmp_path / f"{changed}.parquet")
+    else:
+        monkeypatch.setattr(queries, "LEAK_WINDOW", 5)
+    with pytest.raises(ChangedRunError, match=rf"\({changed}\)"):
+        corpus_pipeline.run(spark, folder, output)
