@@ -12,9 +12,10 @@ outer tokens survive re-encoding thus leaves only neighbours that are known to b
 import heapq
 from base64 import b64decode
 from collections.abc import Callable, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import accumulate, pairwise
 from pathlib import Path
+from weakref import proxy
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,11 @@ Tokens = str
 
 
 class BytePairCode:
-    """A vocabulary in which a token's id is its rank: neighbours of the lowest rank merge first."""
+    """A vocabulary in which a token's id is its rank: neighbours of the lowest rank merge first.
+
+    Letters and digits are those of the ``regex`` package. An encoder with older Unicode tables may
+    split differently around the characters that were assigned since.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if missing := [code for code in range(256) if bytes([code]) not in ranks]:
@@ -81,17 +86,19 @@ class BytePairCode:
             before *= 1 if holds_left else 2
             after *= 1 if holds_right else 2
 
+    # The caches refer back only weakly, so that their memory is free once the code is dropped.
+
     @cached_property
     def _parts(self) -> PartCache:
-        return PartCache(self._encode_each, max_parts=1 << 20)
+        return PartCache(partial(BytePairCode._encode_each, proxy(self)), max_parts=640_000)
 
     @cached_property
     def _subtrees(self) -> Memo:
-        return Memo(self._reduce)
+        return Memo(partial(BytePairCode._reduce, proxy(self)))
 
     @cached_property
     def _windows(self) -> Memo:
-        return Memo(self._merge)
+        return Memo(partial(BytePairCode._merge, proxy(self)))
 
     @cached_property
     def _table(self) -> pa.Array:
