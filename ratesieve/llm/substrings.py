@@ -17,7 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -35,6 +35,9 @@ _KNOWN_REPEAT = 0
 # The bytes of text whose windows are compared with each other, and packed, before the shuffle.
 _PACK_BYTES = 4 << 20
 
+# Several buckets to a task even out the luck of hashing them.
+_BUCKETS_PER_TASK = 6
+
 _PLACE = ("doc_id", "variant", "start")
 _PACKS = "bucket bigint, hashes binary, onward binary, places binary"
 _RESULT = (
@@ -93,7 +96,7 @@ def pack_by_bucket(texts: DataFrame, window: int, buckets: int, fan_out: int) ->
     pack = partial(_pack_windows, window=window, ways=ways, span=spans[0])
     packed = texts.mapInArrow(pack, _PACKS)
     for span in spans[1:]:
-        packed = _repack(packed, ways, span)
+        packed = _repack(_by_bucket(packed, buckets), ways, span)
     return packed
 
 
@@ -108,11 +111,15 @@ def _repeated_windows(texts: DataFrame, window: int, bucket_bytes: int, fan_out:
     """The place of each window that also starts in a document with a smaller id."""
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Several buckets to a partition even out the luck of hashing them.
-    buckets = max(math.ceil(total / bucket_bytes), 6 * partitions)
+    buckets = max(math.ceil(total / bucket_bytes), _BUCKETS_PER_TASK * partitions)
     packed = pack_by_bucket(texts, window, buckets, fan_out)
     schema = ", ".join(f"{name} bigint" for name in _PLACE)
-    return packed.groupBy("bucket").applyInArrow(_later_places, schema)
+    return _by_bucket(packed, buckets).applyInArrow(_later_places, schema)
+
+
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    """The packs of each bucket, in as many tasks as keep their size while the corpus grows."""
+    return packed.repartition(math.ceil(buckets / _BUCKETS_PER_TASK), "bucket").groupBy("bucket")
 
 
 def _start_bitmaps(places: DataFrame, name: str) -> DataFrame:
@@ -135,7 +142,7 @@ def _pack_windows(batches, window: int, ways: int, span: int) -> Iterator[pa.Rec
                 yield _deal(hashes, routes, places, range(0, ways * span, span))
 
 
-def _repack(packed: DataFrame, ways: int, span: int) -> DataFrame:
+def _repack(packed: GroupedData, ways: int, span: int) -> DataFrame:
     """Deal the packs of each range of buckets to its ``ways`` parts of ``span`` buckets."""
     width = ways * span
 
@@ -145,7 +152,7 @@ def _repack(packed: DataFrame, ways: int, span: int) -> DataFrame:
         first = packs["bucket"][0].as_py() // width * width
         return pa.table(_deal(hashes, routes, places, range(first, first + width, span)))
 
-    return packed.groupBy("bucket").applyInArrow(deal_again, _PACKS)
+    return packed.applyInArrow(deal_again, _PACKS)
 
 
 def _deal(

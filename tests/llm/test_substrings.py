@@ -1,11 +1,14 @@
 """Repeated passages against a dictionary of all windows."""
 
 import random
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ratesieve.llm.substrings import pack_by_bucket, remove_repeated_passages, rolling_hashes
+from tests.comparison import physical_plan
 from tests.llm import brute_force
 from tests.llm.corpus import documents, in_order, listed, odd_rows, some_words, words_of
 
@@ -62,3 +65,15 @@ def test_a_passage_in_every_chunk_is_thinned_on_its_way_to_its_bucket(spark):
     relayed = windows_by_bucket(fan_out=8)
     assert sum(relayed) == 640
     assert max(relayed) < 100
+
+
+def test_the_tasks_that_compare_windows_grow_with_the_corpus(spark, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def record_and_write(writer, path):
+        plans.append(physical_plan(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    remove_repeated_passages(documents(spark, [(1, "a " * 30)]), bucket_bytes=1)
+    assert re.search(r"hashpartitioning\(bucket#\w+, 10\)", plans[-1])
