@@ -1,7 +1,7 @@
 """Jobs that change a stored table. Each is all or nothing, and safe to repeat.
 
 A job finds the rows that really change, and writes only their partitions again. So a repeated
-update, deletion or merge writes nothing.
+update, deletion, merge or refresh leaves every file of the table as it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -121,8 +121,9 @@ def refresh_monthly_table(table: Table, quotes: DataFrame, feed: DataFrame) -> D
     )
     # Stored quotes have no time of sending, which sorts them after every message.
     current = keep_first(candidates, QUOTE_KEY, [*latest_first(), "id"])
-    months = materialize(monthly_averages(current).withColumn("refreshed", F.lit(True)))
-    upsert_rows(table, SERIES_MONTH, months)
+    months = monthly_averages(current).withColumn("refreshed", F.lit(True))
+    changed = missing_from(table.read(table.parts_of(touched.table)), months, months.columns)
+    upsert_rows(table, SERIES_MONTH, materialize(changed))
     return table.read()
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ratesieve.plans.restart import claim_output
 from ratesieve.queries import sql_parts as sql
 from ratesieve.queries.common import raw_quotes
 from ratesieve.queries.ingest import CHECKED_LINES
@@ -34,6 +35,13 @@ def _replay(job: StreamJob, data_dir: str) -> DataFrame:
     return job.catch_up(replay_feed(feed, f"{job.output}/arrivals"), snapshot=True)
 
 
+def _history(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """The quotes that set a replay's fences. Those are stored once, so they must stay the same."""
+    quotes = raw_quotes(spark, data_dir)
+    claim_output(spark, f"{folder}/fences", quotes=quotes)
+    return quotes
+
+
 def stream_import_extracts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -125,7 +133,7 @@ def stream_outlier_alerts(
 ) -> DataFrame:
     """Raise one alert for each incoming quote that looks mistyped against the stored history."""
     folder = job_folder(spark, "stream-alerts", output)
-    return _replay(OutlierAlerts(spark, folder, raw_quotes(spark, data_dir)), data_dir)
+    return _replay(OutlierAlerts(spark, folder, _history(spark, data_dir, folder)), data_dir)
 
 
 STREAM_OUTLIER_ALERTS_SQL = f"""
@@ -139,7 +147,7 @@ def stream_neighbor_repair(
 ) -> DataFrame:
     """Repair the feed's typos, and revise a repair when a nearer neighbour or a revision comes."""
     folder = job_folder(spark, "stream-repairs", output)
-    return _replay(NeighborRepairs(spark, folder, raw_quotes(spark, data_dir)), data_dir)
+    return _replay(NeighborRepairs(spark, folder, _history(spark, data_dir, folder)), data_dir)
 
 
 STREAM_NEIGHBOR_REPAIR_SQL = f"""

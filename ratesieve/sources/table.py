@@ -97,9 +97,10 @@ class Table(VersionedFolder):
             return
         with self.new_version(PARTS) as path:
             self._write_parts(rows, path, if_empty=parts[0])
+            written = {folder.rpartition("=")[2] for folder in self._part_folders(path)}
             # A part that lost all its rows needs a folder too, to supersede its earlier one.
-            for part in parts:
-                files.touch(self.spark, f"{path}/{PART}={part}/_REWRITTEN")
+            for part in set(map(str, parts)) - written:
+                files.touch(self.spark, f"{path}/{PART}={part}/_EMPTY")
 
     def _current_folders(self) -> list[str]:
         """The folders of the current versions, less those of parts that were rewritten since."""

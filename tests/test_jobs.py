@@ -327,6 +327,7 @@ class TestRepeatedMaintenance:
         found = rows_of(first, "rate_month", "avg_central_rate", "refreshed")
         assert found == [(2, 50, False), (3, 150.5, True), (4, 400, True)]
         assert_same_table(second, first)
+        assert is_plain_scan(second) and files_by_part(second) == files_by_part(first)
 
 
 class TestCommandLine:

@@ -39,6 +39,14 @@ def test_a_file_replaced_under_its_name_is_refused(spark, tmp_path, output, quer
         query(spark, data_dir, output)
 
 
+def test_a_replay_is_not_judged_by_the_fences_of_other_quotes(spark, tmp_path, output):
+    data_dir = write_inputs(tmp_path, rate_quotes=POUNDS)
+    streaming.stream_outlier_alerts(spark, data_dir, output)
+    write_inputs(tmp_path, rate_quotes=POUNDS[:2])
+    with pytest.raises(ChangedRunError, match=r"\(quotes\)"):
+        streaming.stream_outlier_alerts(spark, data_dir, output)
+
+
 @pytest.mark.parametrize("change", ["same length", "same time", "added", "removed"])
 def test_any_change_to_the_flat_files_stops_a_run(spark, tmp_path, output, change):
     scraped = tmp_path / "scraped"
