@@ -7,7 +7,7 @@ are added up by their words. A collision therefore costs work, but never changes
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -17,12 +17,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ratesieve.llm.batches import as_bytes, chunks, run_starts
+from ratesieve.llm.batches import as_bytes, run_starts
 from ratesieve.llm.fm_index import BOUNDARY, LEFT, RIGHT, FmIndex, Phrases
+from ratesieve.operators.numbering import number_large_groups, number_small_groups
 from ratesieve.operators.skew import Lookup
 from ratesieve.sources.scratch import materialize
 
@@ -82,20 +83,20 @@ def best_collocations(found: DataFrame, top: int) -> DataFrame:
     """The first ``top`` of each language's collocations, with their ``rank`` from 1.
 
     They go by falling score and count, then by the phrase's bytes. Lanes of a language choose their
-    own best first, so that no task sorts it all. No rows give no rows.
+    own best, and a parallel sort ranks those. No rows give no rows.
     """
-    stored = materialize(found)
+    stored, order = materialize(found), [F.desc("score"), F.desc("count"), "phrase"]
     lane = F.pmod(F.xxhash64("phrase"), F.lit(math.isqrt(stored.count() // top) + 1))
-    for within in (["lang", lane], ["lang"]):
-        order = Window.partitionBy(*within).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        stored = stored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return stored.withColumn("rank", F.col("rank").cast("bigint"))
+    in_lanes = number_small_groups(stored.withColumn("lane", lane), ["lang", "lane"], order, "rank")
+    finalists = in_lanes.where(F.col("rank") <= top).drop("lane", "rank")
+    return number_large_groups(finalists, ["lang"], order, "rank").where(F.col("rank") <= top)
 
 
 def word_shards(docs: DataFrame, shard_bytes: int = 2 << 20) -> DataFrame:
-    """A stored table with the word ids of each ``shard`` of about ``shard_bytes`` of whole texts.
+    """A stored table with the word ids of each ``shard`` of about ``shard_bytes`` of text.
 
-    Shards are cut where the texts lie, without a shuffle. A word has an id for each language.
+    Shards are cut where the texts lie, without a shuffle, and a long text is parted where phrases
+    end anyway. A word has an id for each language.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE)).cast("binary")
     texts = docs.select(lang.alias("lang"), as_bytes(F.col("text")).alias("text"))
@@ -203,21 +204,35 @@ class _Shard:
 
 
 def _cut_shards(batches, size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in chunks(batch["text"], size):
-            yield pa.RecordBatch.from_pylist([_number_words(batch[rows])])
-
-
-def _number_words(docs: pa.RecordBatch) -> dict:
+    passages, filled = [], 0
+    for lang, passage in _passages(batches, size):
+        passages.append((lang, passage))
+        if (filled := filled + len(passage)) >= size:
+            yield pa.RecordBatch.from_pylist([_number_words(*zip(*passages))])
+            passages, filled = [], 0
+    if passages:
+        yield pa.RecordBatch.from_pylist([_number_words(*zip(*passages))])
+
+
+def _passages(batches, size: int) -> Iterator[tuple[bytes, bytes]]:
+    """The plain texts with their languages, in passages that each begin with a point."""
+    for lang, text in (row for batch in batches for row in zip(*batch.columns)):
+        plain, start = b"." + text.as_py().translate(_PLAIN), 0
+        while (end := plain.find(b".", start + size)) > 0:
+            yield lang.as_py(), plain[start:end]
+            start = end
+        yield lang.as_py(), plain[start:]
+
+
+def _number_words(langs: Sequence[bytes], texts: Sequence[bytes]) -> dict:
     # Ids are given in order of appearance, so the point that opens each text is the boundary.
-    texts = (b"." + text.translate(_PLAIN) for text in docs["text"].to_pylist())
     split = pc.split_pattern(pa.array([text.replace(b".", b" . ") for text in texts]), " ")
-    is_word, langs = pc.not_equal(split.flatten(), b""), docs["lang"].dictionary_encode()
+    is_word, langs = pc.not_equal(split.flatten(), b""), pa.array(langs).dictionary_encode()
     words = split.flatten().filter(is_word).dictionary_encode()
     word_ids = words.indices.to_numpy().astype(np.int64)
     lang_ids = langs.indices.take(pc.list_parent_indices(split).filter(is_word)).to_numpy()
-    ids = pa.array(word_ids * len(docs) + lang_ids * (word_ids != BOUNDARY)).dictionary_encode()
-    spellings, word_langs = np.divmod(ids.dictionary.to_numpy(), len(docs))
+    ids = pa.array(word_ids * len(texts) + lang_ids * (word_ids != BOUNDARY)).dictionary_encode()
+    spellings, word_langs = np.divmod(ids.dictionary.to_numpy(), len(texts))
     spelled = words.dictionary.take(spellings).to_numpy(zero_copy_only=False)
     return {
         "size": len(ids),

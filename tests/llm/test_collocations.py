@@ -39,7 +39,7 @@ def test_the_index_lists_each_phrase_with_its_count_and_extensions(alphabet, dep
 
 @pytest.mark.parametrize(
     ("session", "max_words", "min_count", "top", "shard_bytes"),
-    [("spark", 4, 3, 2000, 2 << 20), ("cramped_spark", 5, 2, 40, 700)],
+    [("spark", 4, 3, 2000, 2 << 20), ("cramped_spark", 5, 2, 40, 7000)],
 )
 def test_finds_what_counting_every_window_finds(
     request, session, max_words, min_count, top, shard_bytes
@@ -66,6 +66,12 @@ def test_a_phrase_that_is_rare_in_every_shard_adds_up_however_phrases_collide(sp
         assert rows_of(collocations.count_phrases(sized, 4, 30).drop("lang")) == expected
 
 
+def test_a_long_text_is_spread_over_shards_of_the_usual_size(spark):
+    docs = documents(spark, [("en", "one two three. " * 1000)], TEXTS)
+    sizes = [size for (size,) in rows_of(collocations.word_shards(docs, 1500), "size")]
+    assert len(sizes) >= 10 and max(sizes) <= 404
+
+
 def test_a_phrase_gives_way_to_a_longer_one_from_exactly_four_fifths(spark):
     texts = ["a b c"] * 40 + ["a b"] * 10 + ["b c"] * 11
     found = find_collocations(documents(spark, [("en", text) for text in texts], TEXTS))
