@@ -40,7 +40,7 @@ def fingerprint(rows: DataFrame) -> tuple:
     Rows from files are known, without reading any, by the query over those files and by each
     file's path, length and time of modification. Other rows are counted and hashed.
     """
-    if paths := rows.inputFiles():
+    if paths := files.input_paths(rows):
         query = rows._jdf.queryExecution().analyzed().canonicalized().toString()
         return rows.dtypes, query, files.facts_of(rows.sparkSession, paths)
     checksum = F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(28,0)"))

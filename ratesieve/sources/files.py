@@ -1,47 +1,61 @@
 """The few file operations that the library needs, on any file system that Spark can reach."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The scheme and host of a URI, which Spark and Hadoop spell in different ways.
 URI_ROOT = r"\A[^/]*(//[^/]*)?"
 
+# Stands between paths that cross to the JVM as one string.
+_BETWEEN = "\0\0"
+
 
 class FileFacts(NamedTuple):
-    """A file's URI, its length in bytes and its time of modification in milliseconds since 1970."""
+    """A file's full path, its length in bytes and its time of modification in milliseconds."""
 
-    uri: str
+    path: str
     length: int
     modified: int
 
 
 def listing(spark: SparkSession, folder: str) -> dict[str, FileFacts]:
     """Every file at any depth of ``folder``, hidden or not, by its path below that folder."""
-    return dict(sorted(_walk(*_locate(spark, folder), deep=True)))
+    file_system, location = _locate(spark, folder)
+    top = bare_path(file_system.makeQualified(location).toString()).rstrip("/")
+    found = sorted(_walk(spark, [folder], deep=True))
+    return {bare_path(facts.path).removeprefix(f"{top}/"): facts for facts in found}
 
 
-def facts_of(spark: SparkSession, uris: Iterable[str]) -> list[FileFacts]:
+def facts_of(spark: SparkSession, paths: Iterable[str]) -> list[FileFacts]:
     """The sorted facts of those files that still exist. Each of their folders is listed once."""
-    wanted = {bare_path(uri): uri.rpartition("/")[0] for uri in uris}
-    folders = [_locate(spark, f"{unquote(folder)}/") for folder in set(wanted.values())]
-    found = [facts for folder in folders for _, facts in _walk(*folder, deep=False)]
-    return sorted(facts for facts in found if bare_path(facts.uri) in wanted)
+    found = []
+    for _, group in groupby(sorted(paths), key=lambda path: re.match(URI_ROOT, path)[0]):
+        wanted = {bare_path(path): f"{path.rpartition('/')[0]}/" for path in group}
+        nearby = _walk(spark, list(set(wanted.values())), deep=False)
+        found += [facts for facts in nearby if bare_path(facts.path) in wanted]
+    return sorted(found)
+
+
+def input_paths(rows: DataFrame) -> list[str]:
+    """The paths of the files from which ``rows`` are read."""
+    return [unquote(uri) for uri in rows.inputFiles()]
 
 
-def bare_path(uri: str) -> str:
-    """A URI without its ``URI_ROOT``."""
-    return re.sub(URI_ROOT, "", uri)
+def bare_path(path: str) -> str:
+    """A full path without its ``URI_ROOT``."""
+    return re.sub(URI_ROOT, "", path)
 
 
-def literal_path(uri: str) -> str:
+def literal_path(path: str) -> str:
     """The pattern that a reader must be given to open this one file, whatever its name."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -86,17 +100,21 @@ def remove_made_by(spark: SparkSession, parent: str, run_id: str) -> None:
         file_system.delete(location, True)
 
 
-def _walk(
-    file_system: JavaObject, folder: JavaObject, deep: bool, prefix: str = ""
-) -> Iterator[tuple[str, FileFacts]]:
-    for status in file_system.listStatus(folder):
-        location = status.getPath()
-        uri = location.toUri().toString()
-        name = prefix + unquote(uri.rpartition("/")[2])
-        if not status.isDirectory():
-            yield name, FileFacts(uri, status.getLen(), status.getModificationTime())
-        elif deep:
-            yield from _walk(file_system, location, deep, f"{name}/")
+def _walk(spark: SparkSession, folders: Sequence[str], deep: bool) -> Iterator[FileFacts]:
+    """The files in folders of one file system, level by level, as calls to the JVM are slow."""
+    file_system, _ = _locate(spark, folders[0])
+    apache, splitter = spark._jvm.org.apache, spark._jvm.java.util.regex.Pattern.compile(_BETWEEN)
+    as_paths, file_util = apache.hadoop.util.StringUtils.stringToPath, apache.hadoop.fs.FileUtil
+    each_of = apache.commons.collections4.IteratorUtils.arrayIterator
+    while folders:
+        statuses = file_system.listStatus(as_paths(splitter.split(_BETWEEN.join(folders))))
+        paths, folders = each_of(file_util.stat2Paths(statuses)), []
+        names = apache.commons.lang3.StringUtils.join(paths, _BETWEEN).split(_BETWEEN)
+        for path, status in zip(names, each_of(statuses)):
+            if not status.isDirectory():
+                yield FileFacts(path, status.getLen(), status.getModificationTime())
+            elif deep:
+                folders.append(path)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

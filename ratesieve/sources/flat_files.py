@@ -48,12 +48,12 @@ class FlatFiles:
         when its name begins with ``_`` or ``.``, and fails on a damaged one under any settings.
         """
         reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        paths = [files.literal_path(facts.uri) for facts in self.wanted.values()]
+        paths = [files.literal_path(facts.path) for facts in self.wanted.values()]
         lines = reader.text(paths, recursiveFileLookup=True)
         # Spark lists some names that begin with an underscore, but then does not read them.
-        visible = [uri for uri in lines.inputFiles() if not uri.rpartition("/")[2].startswith("_")]
-        opened = set(map(files.bare_path, visible))
-        unread = [name for name, it in self.wanted.items() if files.bare_path(it.uri) not in opened]
+        listed = map(files.bare_path, files.input_paths(lines))
+        read = {path for path in listed if not path.rpartition("/")[2].startswith("_")}
+        unread = [name for name, it in self.wanted.items() if files.bare_path(it.path) not in read]
         _refuse(unread, "have names that Spark does not read; rename or ignore them")
         return lines.select(
             F.col("_metadata.file_path").alias("path"),
@@ -74,12 +74,13 @@ class FlatFiles:
     def ledger(self, tallies: DataFrame, source_id: int = 0) -> DataFrame:
         """Every listed ``file`` with its ``status``, and the ``tallies`` of its ``path``."""
         rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
-        schema = "file string, uri string, bytes bigint, modified bigint, ignored boolean"
-        listed, read = (F.regexp_replace(name, files.URI_ROOT, "") for name in ("uri", "path"))
+        schema = "file string, full string, bytes bigint, modified bigint, ignored boolean"
+        decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
+        listed, read = (F.regexp_replace(path, files.URI_ROOT, "") for path in ("full", decoded))
         status = F.when(F.col("ignored"), "ignored").when(F.isnull("path"), "empty")
         return small_table(self.spark, rows, schema).join(tallies, listed == read, "left").select(
             "file",
-            _source_of(F.col("uri"), source_id),
+            _source_of(F.col("full"), source_id),
             "bytes",
             F.timestamp_millis("modified").alias("modified_at"),
             status.otherwise("loaded").alias("status"),
@@ -88,7 +89,7 @@ class FlatFiles:
 
     def require_unchanged(self) -> None:
         """Raise if a wanted file has changed or gone since it was listed."""
-        now = set(files.facts_of(self.spark, [facts.uri for facts in self.wanted.values()]))
+        now = set(files.facts_of(self.spark, [facts.path for facts in self.wanted.values()]))
         changed = [name for name, facts in self.wanted.items() if facts not in now]
         _refuse(changed, "changed while they were read")
 

@@ -50,7 +50,7 @@ def test_the_ledger_accounts_for_every_file_and_id(spark, folder_of, output):
     contents = {
         "_SUCCESS": b"{}",
         "_notes.txt": RECORD,
-        "a b.csv": b"Rate_Date,Currency\n" + RECORD + b"broken\n" + RECORD,
+        "a b+é%20.csv": b"Rate_Date,Currency\n" + RECORD + b"broken\n" + RECORD,
         "b.csv": b"",
         "drafts/c.csv": RECORD,
         "source_id=4/c.csv.gz": gzip.compress(RECORD * 3),
@@ -61,7 +61,7 @@ def test_the_ledger_accounts_for_every_file_and_id(spark, folder_of, output):
     assert rows_of(ledger.drop("bytes", "modified_at")) == [
         ("_SUCCESS", 0, "ignored", 0, 0, 0, None, None),
         ("_notes.txt", 0, "ignored", 0, 0, 0, None, None),
-        ("a b.csv", 0, "loaded", 2, 1, 1, 1, 2),
+        ("a b+é%20.csv", 0, "loaded", 2, 1, 1, 1, 2),
         ("b.csv", 0, "empty", 0, 0, 0, None, None),
         ("drafts/c.csv", 0, "ignored", 0, 0, 0, None, None),
         ("source_id=4/c.csv.gz", 4, "loaded", 3, 0, 0, 3, 5),
