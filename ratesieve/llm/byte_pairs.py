@@ -10,6 +10,7 @@ outer tokens survive re-encoding thus leaves only neighbours that are known to b
 """
 
 import heapq
+import re
 from base64 import b64decode
 from collections.abc import Callable, Mapping
 from functools import cached_property, partial
@@ -30,6 +31,21 @@ from ratesieve.llm.parts import PartCache, laid_out
 # The published pattern whose matches a byte-level vocabulary encodes one by one.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points that became letters or digits after Unicode 16.0, in hexadecimal.
+_NEWER_CHARACTERS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+    12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+    18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+    1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+    2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CHARACTERS.strip())
+_NEWER = re.compile(f"[{_NEWER_RANGES}]")
+
+# A code point that no version of Unicode will assign.
+_UNASSIGNED = "\uffff"
+
 # Decoding looks up this many ids at a leaf of its tree.
 _LEAF_IDS = 2048
 
@@ -40,8 +56,8 @@ Tokens = str
 class BytePairCode:
     """A vocabulary in which a token's id is its rank: neighbours of the lowest rank merge first.
 
-    Letters and digits are those of the ``regex`` package. An encoder with older Unicode tables may
-    split differently around the characters that were assigned since.
+    The pattern's letters and digits are those of Unicode 16.0, as in tiktoken, although the
+    ``regex`` package knows more.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -111,13 +127,19 @@ class BytePairCode:
         packed = []
         for text in texts:
             tokens = []
-            for match in self._pattern.findall(text.decode("utf-8", "surrogateescape")):
+            for match in self._split(text.decode("utf-8", "surrogateescape")):
                 data = match.encode("utf-8", "surrogateescape")
                 tokens.append(chr(self._ranks[data]) if data in self._ranks else self._reduce(data))
             packed.append("".join(tokens))
         ids = np.fromiter(map(ord, "".join(packed)), "<i4").tobytes()
         return [ids[4 * a : 4 * b] for a, b in pairwise(accumulate(map(len, packed), initial=0))]
 
+    def _split(self, text: str) -> list[str]:
+        if text.isascii() or not _NEWER.search(text):
+            return self._pattern.findall(text)
+        matches = self._pattern.finditer(_NEWER.sub(_UNASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) < 2:
             return chr(self._ranks[data]) if data else ""

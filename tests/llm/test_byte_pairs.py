@@ -3,8 +3,10 @@
 import random
 from itertools import pairwise, product
 
+import numpy as np
 import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from ratesieve.llm.batches import Memo
@@ -61,6 +63,21 @@ def test_a_window_grows_as_far_as_a_change_at_the_seam_carries():
     assert joined == merged(data, ranks) and not set(joined) & set(rest)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_kind_that_the_library_gives_it(kind):
+    ranks = {bytes([code]): code for code in range(256)}
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    encoding = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    (found,) = BytePairCode(ranks, kind).encode(pa.array([text.encode()]))
+    assert np.array_equal(found, encoding.encode_ordinary(text))
+
+
+def test_a_newly_assigned_letter_takes_the_apostrophe_after_it(code):
+    text = "a\u088f's \U000323b0'll 1\U00011de0'd é's"
+    expected = brute_force.library_encoding(RANKS).encode_ordinary(text)
+    assert code.encode(pa.array([text.encode()]))[0].tolist() == expected
+
+
 def test_bytes_that_are_not_text_survive(spark, code):
     # Deliberately broken UTF-8, made up for the test.
     broken = b"caf\xe9 \xff\xfe\xf0\x9f"
