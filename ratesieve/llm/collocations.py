@@ -7,7 +7,7 @@ are added up by their words. A collision therefore costs work, but never changes
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 from itertools import pairwise
@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -37,6 +37,9 @@ _PLAIN = bytes.maketrans(b"\t" + _STOPS, b" " + b"." * len(_STOPS)).lower()
 # The cells that one task adds up. There is a cell for about every two occurrences of phrases.
 _BUCKET_CELLS = 1 << 25
 
+# A shard's cells are dealt at most this many ways at once, so that its packs stay full.
+_FAN_OUT = 4096
+
 # The shards whose phrases one task adds up before they are shuffled.
 _SHARDS_PER_TASK = 32
 
@@ -44,6 +47,7 @@ _HASH_BASE = 0x9E3779B97F4A7C15
 
 _SHARDS = "size bigint, langs array<binary>, word_langs binary, words binary, text binary"
 _PACKS = "shard bigint, bucket int, cells binary"
+_COUNTED_PACKS = f"{_PACKS}, counts binary"
 _TALLIES = ("count", "preceded", "followed")
 _COUNTS = f"lang binary, phrase binary, {', '.join(f'{name} bigint' for name in _TALLIES)}"
 
@@ -112,12 +116,12 @@ def count_phrases(shards: DataFrame, max_words: int, min_count: int) -> DataFram
     n_shards, size = shards.agg(F.count("*"), F.sum("size")).first()
     cells, cores = (size or 0) * max_words // 2, shards.sparkSession.sparkContext.defaultParallelism
     buckets = max(math.ceil(cells / _BUCKET_CELLS), min(cores, n_shards), 1)
-    sketch = _Sketch(max_words, buckets, width=cells // buckets + 1)
+    steps = max(math.ceil(math.log(buckets, _FAN_OUT)), 1)
+    ways, tasks = math.ceil(buckets ** (1 / steps)), max(cores, n_shards // _SHARDS_PER_TASK)
+    sketch = _Sketch(max_words, ways, width=cells // ways + 1)
 
-    packs = shards.mapInArrow(partial(_pack_counts, sketch=sketch), f"{_PACKS}, counts binary")
-    by_bucket = packs.repartitionById(buckets, "bucket").groupBy("bucket")
-    full = by_bucket.applyInArrow(lambda rows: _full_cells(rows, sketch.width, min_count), _PACKS)
-    tasks = max(cores, n_shards // _SHARDS_PER_TASK)
+    packs = shards.mapInArrow(partial(_pack_counts, sketch=sketch), _COUNTED_PACKS)
+    full = _sift(packs, n_shards, sketch, [ways] * (steps - 1), min_count, tasks)
     texts, replies = (rows.repartition(tasks, "shard").groupBy("shard") for rows in (shards, full))
     spelled = texts.cogroup(replies).applyInArrow(lambda a, b: _spell(a, b, sketch), _COUNTS)
 
@@ -126,6 +130,39 @@ def count_phrases(shards: DataFrame, max_words: int, min_count: int) -> DataFram
     return summed.where(F.col("count") >= min_count)
 
 
+def _sift(
+    packs: DataFrame,
+    n_shards: int,
+    sketch: "_Sketch",
+    splits: Sequence[int],
+    min_count: int,
+    tasks: int,
+) -> DataFrame:
+    """Each pack, cut down to the cells whose counts add up to ``min_count`` over all shards.
+
+    For each of ``splits``, a relay adds up that many packs of a bucket, and deals their cells to as
+    many narrower buckets as if it were a shard. The replies come back the same way. So packs and
+    groups keep their size however many buckets the corpus needs.
+    """
+    if not splits:
+        buckets = packs.repartitionById(sketch.buckets, "bucket").groupBy("bucket")
+        return buckets.applyInArrow(lambda rows: _full_cells(rows, sketch.width, min_count), _PACKS)
+
+    def by_relay(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "relay", "bucket").groupBy("relay", "bucket")
+
+    ways, relays = splits[0], math.ceil(n_shards / splits[0])
+    width = sketch.width // ways + 1
+    narrow = _Sketch(sketch.depth, sketch.buckets * ways, width)
+    sent = materialize(packs.withColumn("relay", F.pmod(F.xxhash64("shard"), F.lit(relays))))
+    dealt = by_relay(sent).applyInArrow(lambda rows: _relay(rows, ways, width), _COUNTED_PACKS)
+    replies = _sift(dealt, relays, narrow, splits[1:], min_count, tasks).selectExpr(
+        "shard AS relay", f"int(bucket div {ways}) AS bucket", f"bucket % {ways} AS way", "cells"
+    )
+    both = by_relay(sent.drop("counts")).cogroup(by_relay(materialize(replies)))
+    return both.applyInArrow(lambda asked, full: _pass_back(asked, full, width), _PACKS)
+
+
 def _cuts(counts: DataFrame) -> DataFrame:
     """Each phrase once for every ``cut`` between its words, as its ``first`` part and ``rest``."""
     cuts = F.sequence(F.lit(1), F.regexp_count("phrase", F.lit(" ")))
@@ -248,39 +285,70 @@ def _pack_counts(batches, sketch: _Sketch) -> Iterator[pa.RecordBatch]:
     for row in (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch))):
         filled = [sketch.cells(hashes) for hashes in _Shard(row).window_hashes(sketch.depth)]
         cells, counts = np.unique(np.concatenate(filled), return_counts=True)
-        bucket, cells = np.divmod(cells, sketch.width)
-        firsts = run_starts(bucket)
-        if packs := [slice(*ends) for ends in pairwise([*firsts, len(cells)])]:
-            yield pa.record_batch(
-                {
-                    "shard": [row["shard"]] * len(packs),
-                    "bucket": bucket[firsts].astype(np.int32),
-                    "cells": [_packed(np.diff(cells[pack], prepend=0)) for pack in packs],
-                    "counts": [_packed(counts[pack]) for pack in packs],
-                }
-            )
+        if len(cells):
+            yield _deal(row["shard"], cells, counts, sketch.width)
+
+
+def _deal(
+    shard: int, cells: np.ndarray, counts: np.ndarray, width: int, first_bucket: int = 0
+) -> pa.RecordBatch:
+    bucket, cells = np.divmod(cells, width)
+    firsts = run_starts(bucket)
+    packs = [slice(*ends) for ends in pairwise([*firsts, len(cells)])]
+    return pa.record_batch(
+        {
+            "shard": [shard] * len(packs),
+            "bucket": bucket[firsts].astype(np.int32) + first_bucket,
+            "cells": [_packed(np.diff(cells[pack], prepend=0)) for pack in packs],
+            "counts": [_packed(counts[pack]) for pack in packs],
+        }
+    )
+
+
+def _relay(packs: pa.Table, ways: int, width: int) -> pa.Table:
+    """The sum of some packs of one bucket, as packs for ``ways`` buckets of ``width`` cells."""
+    cells, places = np.unique(np.concatenate([*_each_cells(packs)]), return_inverse=True)
+    counts = np.concatenate([_unpacked(each.as_py()) for each in packs["counts"]])
+    relay, bucket = packs["relay"][0].as_py(), packs["bucket"][0].as_py()
+    return pa.table(_deal(relay, cells, np.bincount(places, counts), width, bucket * ways))
+
+
+def _pass_back(packs: pa.Table, replies: pa.Table, width: int) -> pa.Table:
+    """The packs that a relay added up, cut down to the cells of the ``replies`` that it got."""
+    full = np.sort(_all_cells(replies, "way", width))
+    return _cut_down(packs, lambda own: full.searchsorted(own, "right") > full.searchsorted(own))
 
 
 def _full_cells(packs: pa.Table, width: int, min_count: int) -> pa.Table:
     """Each pack of a bucket, cut down to the cells whose counts add up to ``min_count``."""
+    totals = np.zeros(width, np.min_scalar_type(min_count))
+    for cells, counts in zip(_each_cells(packs), packs["counts"]):
+        added = _unpacked(counts.as_py()).clip(max=min_count)
+        totals[cells] = np.minimum(totals[cells] + added, min_count)
+    return _cut_down(packs, lambda own: totals[own] == min_count)
 
-    def each_cells() -> Iterator[np.ndarray]:
-        return (_unpacked(steps.as_py()).cumsum() for steps in packs["cells"])
 
-    totals = np.zeros(width, np.min_scalar_type(min_count))
-    for cells, counts in zip(each_cells(), packs["counts"]):
-        totals[cells] = np.minimum(totals[cells] + _unpacked(counts.as_py()), min_count)
-    kept = [_packed(np.diff(own[totals[own] == min_count], prepend=0)) for own in each_cells()]
+def _cut_down(packs: pa.Table, is_full: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    kept = [_packed(np.diff(own[is_full(own)], prepend=0)) for own in _each_cells(packs)]
     return packs.select(["shard", "bucket"]).append_column("cells", pa.array(kept))
 
 
+def _each_cells(packs: pa.Table) -> Iterator[np.ndarray]:
+    return (_unpacked(steps.as_py()).cumsum() for steps in packs["cells"])
+
+
+def _all_cells(packs: pa.Table, place: str, width: int) -> np.ndarray:
+    """The cells of packs whose buckets lie side by side, in the order of the column ``place``."""
+    placed = zip(packs[place].to_pylist(), _each_cells(packs))
+    return np.concatenate([at * width + cells for at, cells in placed])
+
+
 def _spell(stored: pa.Table, replies: pa.Table, sketch: _Sketch) -> pa.Table:
     """One shard's tallies of its phrases in full cells, and of all its words."""
     if not len(replies):
         return pa.table({})
-    shard, replies = _Shard(stored.to_pylist()[0]), replies.to_pylist()
-    full = [each["bucket"] * sketch.width + _unpacked(each["cells"]).cumsum() for each in replies]
-    full = pa.array(np.concatenate(full))
+    shard = _Shard(stored.to_pylist()[0])
+    full = pa.array(_all_cells(replies, "bucket", sketch.width))
 
     def is_full(phrases: Phrases) -> np.ndarray:
         cells = sketch.cells(shard.phrase_hashes(phrases)).astype(np.int64)
@@ -299,11 +367,12 @@ def _spell(stored: pa.Table, replies: pa.Table, sketch: _Sketch) -> pa.Table:
 
 
 def _packed(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**31 byte by byte, which leaves long runs of zeros to compress."""
-    planes = numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T
-    return zstandard.compress(np.concatenate(planes).data, 1)
+    """Their size and then the numbers byte by byte, which leaves long runs of zeros to compress."""
+    size = 4 if numbers.max(initial=0) < 2**31 else 8
+    planes = numbers.astype(f"<i{size}").view(np.uint8).reshape(-1, size).T
+    return bytes([size]) + zstandard.compress(np.concatenate(planes).data, 1)
 
 
 def _unpacked(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
-    return np.column_stack(planes).ravel().view("<i4")
+    size, planes = packed[0], np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    return np.column_stack(planes.reshape(size, -1)).ravel().view(f"<i{size}")

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,34 @@ def test_a_phrase_that_is_rare_in_every_shard_adds_up_however_phrases_collide(sp
         assert rows_of(collocations.count_phrases(sized, 4, 30).drop("lang")) == expected
 
 
+@pytest.mark.parametrize(("fan_out", "relays"), [(8, 1), (3, 2)])
+def test_cells_that_are_dealt_in_several_steps_give_the_same_phrases(
+    spark, monkeypatch, fan_out, relays
+):
+    rng, sift, splits = random.Random(3), collocations._sift, []
+    words = [f"w{n}" for n in range(40)]
+    weights = [1 / n for n in range(1, 41)]
+    rows = [(rng.choice("ab"), " ".join(rng.choices(words, weights, k=49))) for _ in range(100)]
+
+    def record_and_sift(*arguments):
+        splits.append(arguments[3])
+        return sift(*arguments)
+
+    monkeypatch.setattr(collocations, "_sift", record_and_sift)
+    monkeypatch.setattr(collocations, "_FAN_OUT", fan_out)
+    monkeypatch.setattr(collocations, "_BUCKET_CELLS", 500)
+    found = find_collocations(documents(spark, rows, TEXTS), 4, 5, shard_bytes=1000)
+    expected = brute_force.collocations(rows, 4, 5, 999)
+    assert len(expected) > 100 and rows_of(best_collocations(found, 999), *SHOWN) == expected
+    assert len(splits[0]) == relays and max(splits[0]) <= fan_out
+
+
+def test_cells_beyond_32_bits_survive_dealing():
+    cells = np.array([3, 2**31, 2**40 + 1, 2**41 + 7])
+    packs = pa.table(collocations._deal(0, cells, np.ones(4, int), 2**40))
+    assert collocations._all_cells(packs, "bucket", 2**40).tolist() == cells.tolist()
+
+
 def test_a_long_text_is_spread_over_shards_of_the_usual_size(spark):
     docs = documents(spark, [("en", "one two three. " * 1000)], TEXTS)
     sizes = [size for (size,) in rows_of(collocations.word_shards(docs, 1500), "size")]
