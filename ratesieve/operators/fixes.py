@@ -20,6 +20,18 @@ def deciding_fixes(fixes: DataFrame) -> Lookup:
     return Lookup(latest.select(F.col("quote_id").alias("id"), request), ["id"])
 
 
+def with_standing_updates(fixes: DataFrame, logged: DataFrame) -> DataFrame:
+    """``fixes`` and the other updates that the ``logged`` outcomes show to have set their quotes.
+
+    Those come without rates. So one that still decides changes nothing, and supersedes the rest.
+    """
+    decided = logged.where(F.col("outcome").isin("updated", "unchanged"))
+    named = Lookup(fixes.select("quote_id").distinct(), ["quote_id"])
+    rivals = named.join(decided.select("fix_id", "quote_id", "requested_at"), "semi").distinct()
+    others = rivals.join(fixes, "fix_id", "anti").withColumn("fix_kind", F.lit(UPDATE))
+    return fixes.unionByName(others, allowMissingColumns=True)
+
+
 def named_quotes(quotes: DataFrame, deciding: Lookup) -> DataFrame:
     """The quotes that the :func:`deciding_fixes` name, with the rates that these give them.
 
@@ -50,6 +62,7 @@ def fix_outcomes(fixes: DataFrame, named: DataFrame) -> DataFrame:
     return joined.select(
         "fix_id",
         "quote_id",
+        "requested_at",
         F.coalesce(first_true(failures), fix.outcome).alias("outcome"),
         F.when(counts, fix.fix_id).alias("decided_by"),
         *[F.when(decides, fix.old[rate]).alias(f"old_{rate}") for rate in RATES],

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from ratesieve.operators.cleaning import normalize_labels, with_year_and_month
 from ratesieve.operators.duplicates import keep_first, one_per_day
 from ratesieve.operators.edits import missing_from, real_changes
-from ratesieve.operators.fixes import DELETE, UPDATE, deciding_fixes, fix_outcomes, named_quotes
+from ratesieve.operators.fixes import (
+    DELETE,
+    UPDATE,
+    deciding_fixes,
+    fix_outcomes,
+    named_quotes,
+    with_standing_updates,
+)
 from ratesieve.operators.messages import (
     SEND_ORDER,
     earliest_messages,
@@ -36,11 +43,18 @@ def apply_fixes(table: Table, fixes: DataFrame, log: Table) -> DataFrame:
 
     ``table`` is keyed by ``id``, and may be partitioned in any way. The outcomes, with the rates
     that were lost, are appended to ``log`` first, so no change goes unrecorded.
+
+    An update that comes late, or again, gives way to a newer one in the log. That holds until the
+    table is written whole, after which its ids may mean other quotes.
     """
-    named = _find_named(table, fixes)
-    outcomes = log.append(fix_outcomes(fixes, named))
+    origin = F.lit(table.current_versions()[0].path.rpartition("/")[2])
+    requests = fixes
+    if log.exists():
+        requests = with_standing_updates(fixes, log.read().where(F.col("table_origin") == origin))
+    named = _find_named(table, requests)
+    outcomes = log.append(fix_outcomes(fixes, named).withColumn("table_origin", origin))
     _rewrite_fixed(table, named)
-    return outcomes
+    return outcomes.drop("table_origin")
 
 
 @scratch_scope()

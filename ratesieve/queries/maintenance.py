@@ -73,7 +73,7 @@ WITH ranked AS (
             ORDER BY fix_kind = 'update', requested_at DESC, fix_id DESC) AS winner,
         counts AND fix_id = winner AS decides
     FROM quote_fixes)
-SELECT fix_id, quote_id,
+SELECT fix_id, quote_id, requested_at,
     CASE WHEN NOT counts THEN 'ignored' WHEN id IS NULL THEN 'unknown_quote'
         WHEN NOT decides THEN 'superseded' WHEN fix_kind = 'delete' THEN 'deleted'
         WHEN {sql.each_rate(lambda rate: f"f.{rate} <> q.{rate}", " OR ")} THEN 'updated'

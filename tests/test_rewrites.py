@@ -117,6 +117,41 @@ def test_every_request_is_logged_with_its_outcome_and_the_rate_that_it_cost(spar
     assert len(table.current_versions()) == 2
 
 
+def outcomes_of(table: Table, *requests: tuple) -> list[tuple]:
+    fixes = frame(table.spark, requests, "quote_fixes")
+    log = Table(table.spark, f"{table.path}.log")
+    return rows_of(maintenance.apply_fixes(table, fixes, log), "fix_id", "outcome", "decided_by")
+
+
+@pytest.mark.parametrize("session", ["spark", "cramped_spark"])
+def test_a_late_or_replayed_update_does_not_undo_a_newer_one(request, output, session):
+    table = working_table(request.getfixturevalue(session), output)
+    table.replace(frame(table.spark, QUOTES[:2]))
+    first, late, newest = (fix(day, 1, "update", day, day) for day in (1, 2, 3))
+    assert outcomes_of(table, first) == [(1, "updated", 1)]
+    assert outcomes_of(table, newest) == [(3, "updated", 3)]
+    assert outcomes_of(table, first, late, fix(4, 2, "update", 4)) == [
+        (1, "superseded", 3),
+        (2, "superseded", 3),
+        (4, "updated", 4),
+    ]
+    assert rows_of(table.read(), "id", CENTRAL) == [(1, 3), (2, 4)]
+
+
+def test_the_log_holds_back_neither_a_retry_nor_a_fix_to_a_reloaded_table(
+    spark, output, monkeypatch
+):
+    table, newest = working_table(spark, output), fix(3, 1, "update", 3, day=3)
+    table.replace(frame(spark, QUOTES[:2]))
+    with monkeypatch.context() as patch:
+        patch.setattr(maintenance, "_rewrite_fixed", lambda *_: None)
+        outcomes_of(table, newest)
+    assert outcomes_of(table, newest) == [(3, "updated", 3)]
+    assert rows_of(table.read(), "id", CENTRAL) == [(1, 3), (2, 102)]
+    table.replace(frame(spark, QUOTES[:2]))
+    assert outcomes_of(table, fix(1, 1, "update", 1)) == [(1, "updated", 1)]
+
+
 def test_a_table_that_is_merged_into_keeps_its_buckets(spark, output):
     maintenance.daily_table(spark, output, buckets=4)
     with pytest.raises(ChangedRunError, match="buckets"):
