@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratesieve.plans import reports
 from ratesieve.plans.cleaning import write_repaired_table
 from ratesieve.plans.extract_run import ExtractRun
-from ratesieve.plans.ingest import load_flat_files
+from ratesieve.plans.ingest import load_flat_files, load_new_files
 from ratesieve.plans.maintenance import apply_fixes
 from ratesieve.plans.staged_cleaning import LAST_STAGE, run_cleaning
 from ratesieve.plans.stored_reports import repair_and_report
@@ -72,7 +72,8 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load comma-separated files into a working table; its output is the next job's --data."""
-    return load_flat_files(spark, args.data, args.output, args.source_id, args.ignore, args.buckets)
+    load = load_new_files if args.new_only else load_flat_files
+    return load(spark, args.data, args.output, args.source_id, args.ignore, args.buckets)
 
 
 def _fix(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -157,6 +158,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--source-id", type=int, default=0, help="for files outside source_id=N/")
     load.add_argument("--buckets", type=int, default=1, help="partitions of the table per year")
     load.add_argument("--ignore", **_IGNORE)
+    load.add_argument("--new-only", action="store_true", help="append the files not yet loaded")
 
     add("fix", _fix, "--data", "--output")
 

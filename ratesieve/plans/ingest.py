@@ -1,6 +1,7 @@
 """Jobs that bring scraped lines and unchecked extracts into typed tables."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ from ratesieve.sources.flat_files import RECORD_ORDER, FlatFiles
 from ratesieve.sources.inputs import working_table
 from ratesieve.sources.lines import LandedLines
 from ratesieve.sources.scratch import materialize, scratch_scope
-from ratesieve.sources.table import Table
+from ratesieve.sources.table import PART, Table
+from ratesieve.sources.versions import PARTS
 
 _FILE_COUNTS = ("accepted_rows", "refused_rows", "skipped_rows")
 
@@ -88,11 +90,76 @@ def load_flat_files(
     The table, with ``buckets`` partitions a year, becomes visible only if every file and every
     record is accounted for. ``output`` can then serve as the data folder of other jobs.
     """
+    table = working_table(spark, f"{output}/rate_quotes", buckets, run_id=uuid4().hex)
+    return _load(FlatFiles(spark, folder, ignored), source_id, _Books(table, output, load_no=1))
+
+
+@scratch_scope()
+def load_new_files(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    source_id: int = 0,
+    ignored: Sequence[str] = (),
+    buckets: int = 1,
+) -> DataFrame:
+    """Append the files that ``rate_quotes`` does not hold yet, and return their quotes.
+
+    Otherwise like :func:`load_flat_files`, which does the first load. No earlier file is read, so
+    those may be moved away, and stored quotes keep their ids and fixes. New ids continue after the
+    highest that was ever loaded. Raises, and names them, if loaded files have changed since.
+    After a stop, the same call loads every file once.
+    """
+    table = working_table(spark, f"{output}/rate_quotes", buckets)
+    if not table.exists():
+        return load_flat_files(spark, folder, output, source_id, ignored, buckets)
+    loads = [version for version in table.current_versions() if version.kind != PARTS]
+    table.run_id = loads[0].run_id
+    books = _Books(table, output, load_no=len(loads) + 1)
+    loaded = books.loaded_files()
     flat_files = FlatFiles(spark, folder, ignored)
+    flat_files.pass_over(loaded)
+    ids = table.read().select("id").union(loaded.select("last_id"))
+    return _load(flat_files, source_id, books, first_id=(ids.agg(F.max("id")).first()[0] or 0) + 1)
+
+
+class _Books:
+    """A working table with its ``quarantine`` and ``file_ledger``, as one load writes them.
+
+    These two are written first, in a partition for each load. So what a load leaves there that
+    stops before the table has its quotes is superseded by the next, which gets the same number.
+    """
+
+    def __init__(self, table: Table, output: str, load_no: int):
+        self.table, self.load_no = table, load_no
+        self._quarantine, self._ledger = (
+            Table(table.spark, f"{output}/{name}", F.lit(load_no), table.run_id)
+            for name in ("quarantine", "file_ledger")
+        )
+
+    def loaded_files(self) -> DataFrame:
+        """The ledger's rows for the files whose quotes earlier loads put into the table."""
+        ledger = self._ledger
+        if not ledger.exists() or ledger.current_versions()[0].run_id != self.table.run_id:
+            raise DataQualityError(f"{ledger.path} is not that of the table; load all files anew")
+        return ledger.read_with_parts().where(f"{PART} < {self.load_no} AND status = 'loaded'")
+
+    def record(self, refused: DataFrame, ledger: DataFrame) -> None:
+        """Store this load's refused records and its rows of the ledger."""
+        if self.load_no == 1:
+            self._quarantine.replace(refused)
+            self._ledger.replace(ledger)
+        else:
+            placed = self._quarantine.with_parts(refused)
+            self._quarantine.replace_parts([self.load_no], lambda _: placed)
+            self._ledger.replace(self.loaded_files().unionByName(self._ledger.with_parts(ledger)))
+
+
+def _load(flat_files: FlatFiles, source_id: int, books: _Books, first_id: int = 1) -> DataFrame:
     records = flat_files.records(source_id)
     checked = _check_once(records)
     accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome", "line_text")
-    numbered = number_table(accepted, RECORD_ORDER, "id")
+    numbered = number_table(accepted, RECORD_ORDER, "id", first_id)
 
     def account(loaded: DataFrame) -> None:
         expected = records.count()
@@ -102,12 +169,16 @@ def load_flat_files(
         if found != expected:
             raise DataQualityError(f"{expected} records were read but {found} are accounted for")
         quarantine = refused.select("path", "source_id", "reason", "line_text")
-        Table(spark, f"{output}/quarantine").replace(quarantine)
         ledger = flat_files.ledger(_tally_files(numbered, checked), source_id)
-        Table(spark, f"{output}/file_ledger").replace(ledger.fillna(0, _FILE_COUNTS))
-
-    table = working_table(spark, f"{output}/rate_quotes", buckets)
-    return table.replace(numbered.select("id", "source_id", *QUOTE_COLUMNS), account)
+        books.record(quarantine, ledger.fillna(0, _FILE_COUNTS))
+
+    quotes = numbered.select("id", "source_id", *QUOTE_COLUMNS)
+    if books.load_no == 1:
+        return books.table.replace(quotes, account)
+    if flat_files.wanted:
+        return books.table.append(quotes, check=account)
+    account(quotes)
+    return books.table.read().limit(0)
 
 
 def _tally_files(numbered: DataFrame, checked: DataFrame) -> DataFrame:

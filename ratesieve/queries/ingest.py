@@ -1,8 +1,10 @@
 """Queries that load, check and export the data as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratesieve.operators import extracts, validation
+from ratesieve.operators.skew import Lookup
 from ratesieve.plans import ingest
 from ratesieve.plans.extract_run import ExtractRun
 from ratesieve.queries import sql_parts as sql
@@ -111,17 +113,50 @@ def flat_files_to_working_table(
     return ingest.load_flat_files(spark, restored, folder)
 
 
-FLAT_FILES_TO_WORKING_TABLE_SQL = f"""
-WITH pieces AS (SELECT *, regexp_split_to_array(line_text, '[\\r\\n]') AS texts FROM extract_lines),
+_RESTORED_LINES = """
+pieces AS (SELECT *, regexp_split_to_array(line_text, '[\\r\\n]') AS texts FROM extract_lines),
 extract_lines AS (
     SELECT file_id, [line_no, generate_subscripts(texts, 1)] AS line_no, source_id,
         unnest(texts) AS line_text
-    FROM pieces)
+    FROM pieces)"""
+FLAT_FILES_TO_WORKING_TABLE_SQL = f"""
+WITH {_RESTORED_LINES}
 SELECT row_number() OVER (ORDER BY file_id, source_id, line_no) AS id, * EXCLUDE (file_id, line_no)
 FROM ({IMPORT_EXTRACT_FILES_SQL})
 """
 
 
+def incremental_file_load(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Load the scraped files halfway through the scrape, and at its end only the new ones.
+
+    Files that the scraper did not list arrive with the second half.
+    """
+    folder, lines = job_folder(spark, "files", output), read_input(spark, data_dir, "extract_lines")
+    listed = read_input(spark, data_dir, "extract_files")
+    start, end = listed.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    halfway = F.lit(start and str(start + (end - start) // 2)).cast("timestamp_ntz")
+    early = Lookup(listed.where(F.col("fetched_at") <= halfway).select("file_id"), ["file_id"])
+    with VersionedFolder(spark, f"{folder}/files").new_version() as restored:
+        restore_flat_files(early.join(lines, "semi"), f"{restored}/early")
+        ingest.load_flat_files(spark, restored, folder)
+        restore_flat_files(early.join(lines, "anti"), f"{restored}/late")
+        ingest.load_new_files(spark, restored, folder)
+    return read_input(spark, folder, "rate_quotes")
+
+
+INCREMENTAL_FILE_LOAD_SQL = f"""
+WITH {_RESTORED_LINES},
+early AS (
+    SELECT file_id, true AS is_early FROM (SELECT *, epoch_us(fetched_at) AS t FROM extract_files)
+    QUALIFY t - min(t) OVER () <= max(t) OVER () - t)
+SELECT row_number() OVER (ORDER BY is_early NULLS LAST, file_id, source_id, line_no) AS id,
+    * EXCLUDE (file_id, line_no, is_early)
+FROM ({IMPORT_EXTRACT_FILES_SQL}) LEFT JOIN early USING (file_id)
+"""
+
+
 def load_working_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Copy the valid staged quotes into a working table, under consecutive ids in load order."""
     staged = read_input(spark, data_dir, "staged_quotes")

@@ -40,6 +40,20 @@ class FlatFiles:
             if facts.length and name not in self._ignored
         }
 
+    def pass_over(self, loaded: DataFrame) -> None:
+        """Forget the files that the rows ``loaded`` of a :meth:`ledger` name.
+
+        Raises if one of them has another length or time by now, unless it is ignored.
+        """
+        then = F.struct("bytes", F.unix_millis("modified_at").alias("modified")).alias("then")
+        compared = self._listing().join(loaded.select("file", then), "file")
+        has_changed = ~F.col("ignored") & (F.struct("bytes", "modified") != F.col("then"))
+        known = dict(compared.select("file", has_changed).collect())  # No more than are listed.
+        changed = sorted(name for name in known if known[name])
+        _refuse(changed, "changed after they were loaded; ignore them or load all files anew")
+        self.listed = {name: facts for name, facts in self.listed.items() if name not in known}
+        self.wanted = {name: facts for name, facts in self.wanted.items() if name not in known}
+
     def records(self, source_id: int = 0) -> DataFrame:
         """The ``line_text`` of all wanted files, with the ``RECORD_ORDER`` columns.
 
@@ -73,12 +87,10 @@ class FlatFiles:
 
     def ledger(self, tallies: DataFrame, source_id: int = 0) -> DataFrame:
         """Every listed ``file`` with its ``status``, and the ``tallies`` of its ``path``."""
-        rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
-        schema = "file string, full string, bytes bigint, modified bigint, ignored boolean"
         decoded = F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B")))
         listed, read = (F.regexp_replace(path, files.URI_ROOT, "") for path in ("full", decoded))
         status = F.when(F.col("ignored"), "ignored").when(F.isnull("path"), "empty")
-        return small_table(self.spark, rows, schema).join(tallies, listed == read, "left").select(
+        return self._listing().join(tallies, listed == read, "left").select(
             "file",
             _source_of(F.col("full"), source_id),
             "bytes",
@@ -93,6 +105,11 @@ class FlatFiles:
         changed = [name for name, facts in self.wanted.items() if facts not in now]
         _refuse(changed, "changed while they were read")
 
+    def _listing(self) -> DataFrame:
+        rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
+        schema = "file string, full string, bytes bigint, modified bigint, ignored boolean"
+        return small_table(self.spark, rows, schema)
+
 
 def restore_flat_files(lines: DataFrame, folder: str) -> None:
     """Write archived ``extract_lines`` to a new folder as the plain files that they came from.

@@ -39,9 +39,9 @@ def yearly_parts(year: Column, buckets: int = 1) -> Column:
     return year.cast("bigint") * buckets + F.pmod(F.xxhash64("source_id"), F.lit(buckets))
 
 
-def working_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
+def working_table(spark: SparkSession, path: str, buckets: int = 1, run_id: str = "") -> Table:
     """A stored table of quotes in :func:`yearly_parts`, so that a fix rewrites little of it."""
-    return Table(spark, path, yearly_parts(F.year(DATE), buckets))
+    return Table(spark, path, yearly_parts(F.year(DATE), buckets), run_id)
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -67,8 +67,13 @@ class Table(VersionedFolder):
         self._schema = rows.schema
         return stored
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows`` and return them as stored.
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Add ``rows`` and return them as stored, unless ``check`` raises on seeing them.
 
         A stream passes its ``batch_id``, so that a batch replayed after a stop adds nothing.
         """
@@ -81,6 +86,8 @@ class Table(VersionedFolder):
             return self._written(path, rows.schema)
         with self.new_version(MORE, batch_id) as path:
             stored = self._write(rows, path)
+            if check:
+                check(stored)
         self._schema = rows.schema
         return stored
 

@@ -28,6 +28,7 @@ class Version(NamedTuple):
     number: int
     kind: str
     path: str
+    run_id: str
 
 
 class VersionedFolder:
@@ -80,7 +81,7 @@ class VersionedFolder:
             name = path.rpartition("/")[2]
             if not name.startswith(_PREFIX):
                 raise ValueError(f"{path} has the layout of an earlier release; store it anew")
-            number, kind, *_ = name.removeprefix(_PREFIX).split("-")
-            versions.append(Version(int(number), kind, path))
+            number, kind, *run_id, _ = name.removeprefix(_PREFIX).split("-")
+            versions.append(Version(int(number), kind, path, "".join(run_id)))
         # A stream's snapshot takes the number of the last batch that it reflects, and follows that.
         return sorted(versions, key=lambda each: (each.number, each.kind == FULL, each.path))

@@ -1,6 +1,7 @@
 """Every file of a user's folder is loaded, left out on request, or named in an error."""
 
 import gzip
+import os
 from datetime import date
 from pathlib import Path
 
@@ -10,6 +11,7 @@ from ratesieve.cli import main
 from ratesieve.operators.validation import DataQualityError
 from ratesieve.plans import ingest
 from ratesieve.plans.extract_run import ExtractRun
+from ratesieve.sources import files
 from ratesieve.sources.flat_files import FlatFiles
 from ratesieve.sources.table import Table
 from tests.comparison import rows_of
@@ -99,3 +101,72 @@ def test_a_file_that_grows_during_the_load_leaves_the_earlier_table(
 
 def test_an_empty_folder_gives_an_empty_table(spark, folder_of, output):
     assert ingest.load_flat_files(spark, folder_of({}), output).isEmpty()
+
+
+def stored(spark, output: str, name: str, *columns: str) -> list[tuple]:
+    return rows_of(Table(spark, f"{output}/{name}").read(), *columns)
+
+
+def stop_before_the_quotes_count(load, *arguments) -> None:
+    touch = files.touch
+
+    def touch_or_stop(spark, path):
+        if "/rate_quotes/" in path:
+            raise InterruptedError
+        touch(spark, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "touch", touch_or_stop)
+        load(*arguments)
+
+
+def test_new_files_are_appended_and_leave_ids_fixes_and_stored_files(spark, folder_of, output):
+    folder = folder_of({"m.csv": RECORD * 3 + b"first\n", "slow.csv": b""})
+    command = ["load", "--new-only", "--data", folder, "--output", output]
+    main(command)
+    table = Table(spark, f"{output}/rate_quotes")
+    table.replace_parts([2020], lambda rows: rows.where("id < 3"))
+    before = set(table.read().inputFiles())
+    Path(folder, "m.csv").unlink()
+    folder_of({"a.csv": b"second\n" + RECORD, "slow.csv": RECORD * 2})
+    main(command)
+    assert before < (after := set(table.read().inputFiles()))
+    assert ingest.load_new_files(spark, folder_of({"z.csv": b""}), output).isEmpty()
+    assert set(table.read().inputFiles()) == after
+    assert rows_of(table.read(), "id") == [(1,), (2,), (4,), (5,), (6,)]
+    assert stored(spark, output, "quarantine", "line_text") == [("first",), ("second",)]
+    assert stored(spark, output, "file_ledger", "file", "status", "first_id", "last_id") == [
+        ("a.csv", "loaded", 4, 4),
+        ("m.csv", "loaded", 1, 3),
+        ("slow.csv", "loaded", 5, 6),
+        ("z.csv", "empty", None, None),
+    ]
+
+
+def test_loaded_files_that_have_changed_are_named_until_they_are_ignored(spark, folder_of, output):
+    folder = folder_of(dict.fromkeys(["a.csv", "b.csv", "c.csv"], RECORD))
+    ingest.load_flat_files(spark, folder, output)
+    os.utime(Path(folder_of({"a.csv": RECORD * 2, "d.csv": RECORD}), "b.csv"), (1, 1))
+    with pytest.raises(DataQualityError, match="2 files changed after .*: a.csv, b.csv$"):
+        ingest.load_new_files(spark, folder, output)
+    assert rows_of(ingest.load_new_files(spark, folder, output, ignored=["[ab].*"]), "id") == [(4,)]
+    assert stored(spark, output, "file_ledger", "status") == [("loaded",)] * 4
+
+
+def test_after_a_stop_each_new_file_is_loaded_and_quarantined_once(spark, folder_of, output):
+    ingest.load_new_files(spark, folder_of({}), output)
+    folder = folder_of({"b.csv": RECORD + b"broken\n"})
+    stop_before_the_quotes_count(ingest.load_new_files, spark, folder, output)
+    assert stored(spark, output, "rate_quotes") == []
+    ingest.load_new_files(spark, folder_of({"a.csv": RECORD}), output)
+    assert stored(spark, output, "rate_quotes", "id") == [(1,), (2,)]
+    assert stored(spark, output, "quarantine", "line_text") == [("broken",)]
+    assert stored(spark, output, "file_ledger", "file", "first_id") == [("a.csv", 1), ("b.csv", 2)]
+
+
+def test_the_ledger_of_an_unfinished_full_load_is_not_believed(spark, folder_of, output):
+    ingest.load_flat_files(spark, folder_of({"a.csv": RECORD}), output)
+    folder = folder_of({"b.csv": RECORD})
+    stop_before_the_quotes_count(ingest.load_flat_files, spark, folder, output)
+    with pytest.raises(DataQualityError, match="is not that of the table"):
+        ingest.load_new_files(spark, folder, output)

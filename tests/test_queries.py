@@ -37,6 +37,7 @@ SIZE_DEPENDENT = [
     "fix_outcomes",
     "flat_files_to_working_table",
     "identify_stray_quotes",
+    "incremental_file_load",
     "iqr_fences",
     "iqr_outliers",
     "load_working_table",
