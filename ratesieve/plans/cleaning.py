@@ -1,6 +1,6 @@
 """Jobs that store cleaned quotes, and the audits that go with them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -45,17 +45,22 @@ def write_clean_table(quotes: DataFrame, policy: CleaningPolicy, output: str) ->
 
 
 def write_repaired_table(
-    quotes: DataFrame, policy: CleaningPolicy, currency: str, output: str
+    quotes: DataFrame,
+    policy: CleaningPolicy,
+    currency: str,
+    output: str,
+    check: Callable[[DataFrame], None] | None = None,
 ) -> DataFrame:
     """Replace the table ``repaired``: all quotes cleaned, and those of one currency repaired.
 
     The outliers of all three rates are found and repaired in the same stage, so no scratch table
-    is left to drop. Raises if a required value is null.
+    is left to drop. Raises, and keeps the earlier table, if a required value is null or if
+    ``check`` raises on seeing the written rows.
     """
     require_no_nulls(quotes, ["id", "source_id", *QUOTE_COLUMNS])
     others = clean(quotes, policy).where(~is_currency(currency))
     table = Table(quotes.sparkSession, f"{output}/repaired")
-    return table.replace(others.unionByName(repaired_currency(quotes, policy, currency)))
+    return table.replace(others.unionByName(repaired_currency(quotes, policy, currency)), check)
 
 
 @scratch_scope()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratesieve.plans.cleaning import repaired_currency
 from ratesieve.plans.ingest import stage_lines
 from ratesieve.plans.reports import MONTHLY_REPORT, publish_monthly_report
-from ratesieve.plans.restart import claim_output
+from ratesieve.plans.restart import ChangedRunError, claim_output
 from ratesieve.policy import CleaningPolicy
 from ratesieve.sources import files
 from ratesieve.sources.flat_files import FlatFiles
@@ -25,7 +25,7 @@ class ExtractRun:
     These are its ``extract_lines`` table or, if it has none, its flat files but the ``ignored``.
     An output folder belongs to one run. After a stop, calling :meth:`run` again, on this object or
     on a new one, continues from the last table that was finished. It raises instead if a file has
-    since been changed, added or removed.
+    since been changed, added or removed, also while the files were being read.
     """
 
     def __init__(
@@ -87,4 +87,9 @@ class ExtractRun:
     def _landed_lines(self) -> DataFrame:
         if not self.landing.exists():
             self.landing.write(self._read_lines())
+            try:
+                self._claim()
+            except ChangedRunError:
+                self.landing.drop_run()
+                raise
         return self.landing.read()

@@ -47,7 +47,8 @@ def run_cleaning(
     if not 1 <= stop_after <= LAST_STAGE:
         raise ValueError(f"stop_after must lie between 1 and {LAST_STAGE}, not {stop_after}")
     spark = quotes.sparkSession
-    claim_output(spark, output, quotes=quotes, policy=policy)
+    claim = partial(claim_output, spark, output, quotes=quotes, policy=policy)
+    claim()
 
     def saved(stage_no: int) -> Table:
         name = "cleaned" if stage_no == LAST_STAGE else f"stage_{stage_no}"
@@ -59,6 +60,8 @@ def run_cleaning(
     for last in sorted({*_ALWAYS_SAVED, stop_after}):
         if finished < last <= stop_after:
             rows, entries = _run_together(rows, _stages(policy)[finished:last], saved(last))
+            if not finished:
+                claim()  # The quotes may have changed while they were read.
             ledger.append(small_table(spark, entries, LEDGER_SCHEMA), batch_id=last)
             finished = last
     return ledger.read()

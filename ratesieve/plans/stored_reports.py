@@ -1,6 +1,7 @@
 """Cleaning and repairing a working table once, and making all reports from the stored outcome."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,13 @@ def repair_and_report(quotes: DataFrame, currency: str, as_of: date, output: str
     Monthly averages, yearly and inverse changes and yearly medians are stored and exported, and
     their yearly figures are returned side by side as ``yearly_summary``. The output folder is tied
     to the fingerprint of ``quotes``, the currency and the date; a call with any others raises.
+    So does one whose quotes change while they are read, and it stores no table.
     """
-    spark = quotes.sparkSession
-    claim_output(spark, output, quotes=quotes, currency=currency.strip(" ").upper(), as_of=as_of)
+    spark, label = quotes.sparkSession, currency.strip(" ").upper()
+    claim = partial(claim_output, spark, output, quotes=quotes, currency=label, as_of=as_of)
+    claim()
     if not Table(spark, f"{output}/repaired").exists():
-        write_repaired_table(quotes, CleaningPolicy(as_of), currency, output)
+        write_repaired_table(quotes, CleaningPolicy(as_of), currency, output, lambda _: claim())
     return _report_from_stored(spark, currency, as_of, output)
 
 

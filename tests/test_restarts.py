@@ -6,12 +6,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ratesieve.plans.extract_run import ExtractRun
 from ratesieve.plans.restart import ChangedRunError, claim_output, fingerprint
 from ratesieve.queries import cleaning, ingest, reports, streaming
 from ratesieve.sources.inputs import read_input, working_table
+from ratesieve.sources.versions import VersionedFolder
 from tests.builders import frame, message, series, write_inputs
 from tests.comparison import rows_of
 
@@ -39,6 +41,33 @@ def test_a_file_replaced_under_its_name_is_refused(spark, tmp_path, output, quer
         query(spark, data_dir, output)
 
 
+@pytest.mark.parametrize(
+    ("query", "table", "rows", "first_stored"),
+    [
+        (reports.stored_table_reports, "rate_quotes", POUNDS, "repaired"),
+        (cleaning.resumable_cleaning_run, "rate_quotes", POUNDS, "ledger"),
+        (ingest.extract_to_report_run, "extract_lines", LINES, "landing"),
+    ],
+)
+def test_a_file_that_changes_while_it_is_read_leaves_nothing_to_resume(
+    spark, tmp_path, output, monkeypatch, query, table, rows, first_stored
+):
+    data_dir = write_inputs(tmp_path, **{table: rows})
+
+    def changing(write):
+        def write_and_change(*arguments, **options):
+            write(*arguments, **options)
+            os.utime(tmp_path / f"{table}.parquet", (1, 1))
+
+        return write_and_change
+
+    for kind in ("parquet", "text"):
+        monkeypatch.setattr(DataFrameWriter, kind, changing(getattr(DataFrameWriter, kind)))
+    with pytest.raises(ChangedRunError):
+        query(spark, data_dir, output)
+    assert not VersionedFolder(spark, f"{output}/{first_stored}").exists()
+
+
 def test_a_replay_is_not_judged_by_the_fences_of_other_quotes(spark, tmp_path, output):
     data_dir = write_inputs(tmp_path, rate_quotes=POUNDS)
     streaming.stream_outlier_alerts(spark, data_dir, output)
