@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import batched, groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -16,6 +16,9 @@ URI_ROOT = r"\A[^/]*(//[^/]*)?"
 # Stands between paths that cross to the JVM as one string.
 _BETWEEN = "\0\0"
 
+# The JVM holds the entries of this many folders at a time.
+_FOLDERS_AT_ONCE = 128
+
 
 class FileFacts(NamedTuple):
     """A file's full path, its length in bytes and its time of modification in milliseconds."""
@@ -25,10 +28,21 @@ class FileFacts(NamedTuple):
     modified: int
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path with its ``URI_ROOT``, as a listing spells it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path by which Python can open a ``file:`` location; none on other file systems."""
+    full = full_path(spark, path)
+    return bare_path(full) if full.startswith("file:") else None
+
+
 def listing(spark: SparkSession, folder: str) -> dict[str, FileFacts]:
     """Every file at any depth of ``folder``, hidden or not, by its path below that folder."""
-    file_system, location = _locate(spark, folder)
-    top = bare_path(file_system.makeQualified(location).toString()).rstrip("/")
+    top = bare_path(full_path(spark, folder))
     found = sorted(_walk(spark, [folder], deep=True))
     return {bare_path(facts.path).removeprefix(f"{top}/"): facts for facts in found}
 
@@ -45,7 +59,7 @@ def facts_of(spark: SparkSession, paths: Iterable[str]) -> list[FileFacts]:
 
 def input_paths(rows: DataFrame) -> list[str]:
     """The paths of the files from which ``rows`` are read."""
-    return [unquote(uri) for uri in rows.inputFiles()]
+    return [unquote(uri) for uri in _texts(rows.sparkSession, rows._jdf.inputFiles())]
 
 
 def bare_path(path: str) -> str:
@@ -101,20 +115,44 @@ def remove_made_by(spark: SparkSession, parent: str, run_id: str) -> None:
 
 
 def _walk(spark: SparkSession, folders: Sequence[str], deep: bool) -> Iterator[FileFacts]:
-    """The files in folders of one file system, level by level, as calls to the JVM are slow."""
+    """The files in folders of one file system.
+
+    Calls to the JVM are slow, so each fact is fetched for all entries of many folders at once.
+    """
     file_system, _ = _locate(spark, folders[0])
     apache, splitter = spark._jvm.org.apache, spark._jvm.java.util.regex.Pattern.compile(_BETWEEN)
-    as_paths, file_util = apache.hadoop.util.StringUtils.stringToPath, apache.hadoop.fs.FileUtil
-    each_of = apache.commons.collections4.IteratorUtils.arrayIterator
+    as_paths, commons = apache.hadoop.util.StringUtils.stringToPath, apache.commons.collections4
+    each_of, collect = commons.IteratorUtils.arrayIterator, commons.CollectionUtils.collect
+    getters = _status_getters(spark, "getPath", "isDirectory", "getLen", "getModificationTime")
     while folders:
-        statuses = file_system.listStatus(as_paths(splitter.split(_BETWEEN.join(folders))))
-        paths, folders = each_of(file_util.stat2Paths(statuses)), []
-        names = apache.commons.lang3.StringUtils.join(paths, _BETWEEN).split(_BETWEEN)
-        for path, status in zip(names, each_of(statuses)):
-            if not status.isDirectory():
-                yield FileFacts(path, status.getLen(), status.getModificationTime())
-            elif deep:
-                folders.append(path)
+        level, folders = folders, []
+        for some in batched(level, _FOLDERS_AT_ONCE):
+            statuses = file_system.listStatus(as_paths(splitter.split(_BETWEEN.join(some))))
+            facts = [_texts(spark, collect(each_of(statuses), get).toArray()) for get in getters]
+            for path, is_folder, length, modified in zip(*facts, strict=True):
+                if is_folder == "false":
+                    yield FileFacts(path, int(length), int(modified))
+                elif deep:
+                    folders.append(path)
+
+
+def _status_getters(spark: SparkSession, *methods: str) -> list[JavaObject]:
+    """Methods of Hadoop's ``FileStatus``, as functions that the JVM can apply to a whole array."""
+    invoke, apache = spark._jvm.java.lang.invoke, spark._jvm.org.apache
+    status = apache.hadoop.fs.FileStatus._java_lang_class
+    function = apache.commons.collections4.Transformer._java_lang_class
+    handles, wrap = invoke.MethodHandles.publicLookup(), invoke.MethodHandleProxies
+    return [
+        wrap.asInterfaceInstance(function, handles.unreflect(status.getMethod(name, None)))
+        for name in methods
+    ]
+
+
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """The elements of a Java array as text, fetched as one string."""
+    each = getattr(spark._jvm, "org.apache.commons.collections4.IteratorUtils").arrayIterator(array)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(each, _BETWEEN)
+    return joined.split(_BETWEEN) if joined else []
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

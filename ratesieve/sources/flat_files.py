@@ -1,8 +1,13 @@
 """Comma-separated files just as a scraper saves them."""
 
-from collections.abc import Sequence
+import os
+from collections.abc import Iterable, Iterator, Sequence
 from fnmatch import fnmatchcase
+from itertools import accumulate, groupby
+from operator import itemgetter
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +26,11 @@ BOOKKEEPING = ("_SUCCESS", ".*.crc", ".DS_Store")
 # An error names at most this many files.
 _MAX_NAMED = 100
 
+# A reading task gets about this many small files, or this many bytes of large ones.
+_FILES_PER_TASK, _BYTES_PER_TASK = 2000, 32 * 1024 * 1024
+
+_RESTORED_PER_FOLDER = 500
+
 
 class FlatFiles:
     """The files at any depth of a folder, listed once so that none can go missing unnoticed.
@@ -31,6 +41,7 @@ class FlatFiles:
 
     def __init__(self, spark: SparkSession, folder: str, ignored: Sequence[str] = ()):
         self.spark = spark
+        self._top = f"{files.full_path(spark, folder)}/"
         self.listed = files.listing(spark, folder)
         patterns = (*BOOKKEEPING, *ignored)
         self._ignored = {name for name in self.listed if _matches(name, patterns)}
@@ -39,6 +50,8 @@ class FlatFiles:
             for name, facts in self.listed.items()
             if facts.length and name not in self._ignored
         }
+        unwanted = self.listed.keys() - self.wanted.keys()
+        self._mixed = _folders_of(name for name in unwanted if not _matches(name, BOOKKEEPING))
 
     def pass_over(self, loaded: DataFrame) -> None:
         """Forget the files that the rows ``loaded`` of a :meth:`ledger` name.
@@ -53,29 +66,26 @@ class FlatFiles:
         _refuse(changed, "changed after they were loaded; ignore them or load all files anew")
         self.listed = {name: facts for name, facts in self.listed.items() if name not in known}
         self.wanted = {name: facts for name, facts in self.wanted.items() if name not in known}
+        self._mixed |= _folders_of(known)
 
     def records(self, source_id: int = 0) -> DataFrame:
         """The ``line_text`` of all wanted files, with the ``RECORD_ORDER`` columns.
 
-        A file below a folder named ``source_id=N`` is from that source, and any other from
-        ``source_id``. A large file is read by many tasks. Raises if Spark will not open a file, as
-        when its name begins with ``_`` or ``.``, and fails on a damaged one under any settings.
+        A file below a folder named ``source_id=N``, or itself named ``*.source_id=N.csv``, is from
+        that source, and any other from ``source_id``. A large file is read by many tasks, and many
+        small ones by one. Raises if Spark will not open a file, as when its name begins with ``_``
+        or ``.``, and fails on a damaged one under any settings.
         """
-        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
-        paths = [files.literal_path(facts.path) for facts in self.wanted.values()]
-        lines = reader.text(paths, recursiveFileLookup=True)
-        # Spark lists some names that begin with an underscore, but then does not read them.
-        listed = map(files.bare_path, files.input_paths(lines))
-        read = {path for path in listed if not path.rpartition("/")[2].startswith("_")}
-        unread = [name for name, it in self.wanted.items() if files.bare_path(it.path) not in read]
-        _refuse(unread, "have names that Spark does not read; rename or ignore them")
-        return lines.select(
+        records = self._open().select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
             _source_of(F.col("_metadata.file_path"), source_id),
             F.col("value").alias("line_text"),
         )
+        size = sum(facts.length for facts in self.wanted.values())
+        tasks = len(self.wanted) // _FILES_PER_TASK + size // _BYTES_PER_TASK
+        return records.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
 
     def lines(self) -> DataFrame:
         """The :meth:`records` shaped like ``extract_lines``, with files numbered in path order."""
@@ -105,10 +115,36 @@ class FlatFiles:
         changed = [name for name, facts in self.wanted.items() if facts not in now]
         _refuse(changed, "changed while they were read")
 
+    def _open(self) -> DataFrame:
+        """The text of exactly the wanted files.
+
+        Spark spends a task on every path that it is given, so a folder stands for all its files
+        unless it is mixed: Spark would find other files in it than the wanted ones.
+        """
+        reader = self.spark.read.options(ignoreCorruptFiles=False, ignoreMissingFiles=False)
+        top, mixed = files.bare_path(self._top), set(self._mixed)
+        while True:
+            whole = {
+                next((folder for folder in _folders_above(name) if folder not in mixed), name)
+                for name in self.wanted
+            }
+            paths = [files.literal_path(self._top + name) for name in sorted(whole)]
+            lines = reader.text(paths, recursiveFileLookup=True)
+            # Spark lists some names that begin with an underscore, but then does not read them.
+            listed = (files.bare_path(path).removeprefix(top) for path in files.input_paths(lines))
+            read = {name for name in listed if not name.rpartition("/")[2].startswith("_")}
+            if (differing := _folders_of(read ^ self.wanted.keys())) <= mixed:
+                break
+            mixed |= differing
+        unread = [name for name in self.wanted if name not in read]
+        _refuse(unread, "have names that Spark does not read; rename or ignore them")
+        return lines
+
     def _listing(self) -> DataFrame:
-        rows = [(name, *facts, name in self._ignored) for name, facts in self.listed.items()]
-        schema = "file string, full string, bytes bigint, modified bigint, ignored boolean"
-        return small_table(self.spark, rows, schema)
+        rows = [(name, *facts[1:], name in self._ignored) for name, facts in self.listed.items()]
+        schema = "file string, bytes bigint, modified bigint, ignored boolean"
+        listed = small_table(self.spark, rows, schema)
+        return listed.withColumn("full", F.concat(F.lit(self._top), "file"))
 
 
 def restore_flat_files(lines: DataFrame, folder: str) -> None:
@@ -125,7 +161,54 @@ def restore_flat_files(lines: DataFrame, folder: str) -> None:
     text = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
     named = lines.withColumn("file", F.concat(sortable("file_id"), sortable("source_id")))
     ordered = named.orderBy("file", "source_id", "line_no").select("file", "source_id", text)
-    ordered.write.partitionBy("file", "source_id").text(folder)
+    if mounted := files.mounted_path(lines.sparkSession, folder):
+        _write_mounted(ordered.toDF("file", "source_id", "text"), mounted)
+    else:
+        ordered.write.partitionBy("file", "source_id").text(folder)
+
+
+def _write_mounted(ordered: DataFrame, folder: str) -> None:
+    """Have each task write the ``text`` of its share of the sorted rows, a file per ``file``.
+
+    On a mounted file system, Spark's writer makes two folders and starts several processes for
+    every file, and the driver then moves them into place one by one.
+    """
+    os.makedirs(folder)
+    drafts = files.OwnFolder(ordered.sparkSession, f"file:{os.path.dirname(folder)}", "drafts")
+    os.mkdir(drafts_path := files.bare_path(drafts.path))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        draft = f"{drafts_path}/{task.taskAttemptId()}"
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for number, (name, lines) in enumerate(groupby(rows, itemgetter(0))):
+            parent = f"{folder}/{task.partitionId():07d}-{number // _RESTORED_PER_FOLDER:07d}"
+            if number % _RESTORED_PER_FOLDER == 0:
+                os.makedirs(parent, exist_ok=True)
+            with open(draft, "wb") as file:
+                file.writelines(map(itemgetter(1), lines))
+            # Files appear whole, so a task that runs twice only replaces each by its equal.
+            os.replace(draft, f"{parent}/{name}")
+        yield from ()
+
+    # A file without an id or a source sorts last.
+    source = F.concat(F.lit("source_id="), "source_id")
+    name = F.concat_ws(".", F.coalesce("file", F.lit("unknown")), source, F.lit("csv"))
+    line = F.concat("text", F.lit("\n")).cast("binary")
+    try:
+        written = ordered.select(name.alias("name"), line.alias("line")).mapInArrow(write, "n int")
+        written.write.format("noop").mode("append").save()
+    finally:
+        drafts.remove()
+
+
+def _folders_above(name: str) -> Iterator[str]:
+    """The folders on the way to a file, from the top one, which has the empty name."""
+    return accumulate((f"{step}/" for step in name.split("/")[:-1]), initial="")
+
+
+def _folders_of(names: Iterable[str]) -> set[str]:
+    return {folder for name in names for folder in _folders_above(name)}
 
 
 def _matches(name: str, patterns: Sequence[str]) -> bool:
@@ -133,8 +216,9 @@ def _matches(name: str, patterns: Sequence[str]) -> bool:
 
 
 def _source_of(path: Column, otherwise: int) -> Column:
-    named = F.regexp_extract(path, r".*/source_id=(-?[0-9]+)/", 1).try_cast("bigint")
-    return F.coalesce(named, F.lit(otherwise)).alias("source_id")
+    patterns = r"\.source_id=(-?[0-9]+)\.csv\z", r".*/source_id=(-?[0-9]+)/"
+    named = [F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in patterns]
+    return F.coalesce(*named, F.lit(otherwise)).alias("source_id")
 
 
 def _refuse(names: Sequence[str], fault: str) -> None:

@@ -170,3 +170,30 @@ def test_the_ledger_of_an_unfinished_full_load_is_not_believed(spark, folder_of,
     stop_before_the_quotes_count(ingest.load_flat_files, spark, folder, output)
     with pytest.raises(DataQualityError, match="is not that of the table"):
         ingest.load_new_files(spark, folder, output)
+
+
+def test_many_new_files_cost_neither_calls_to_the_jvm_nor_tasks_of_their_own(
+    spark, folder_of, monkeypatch
+):
+    folder = folder_of({f"{day}/{n}.csv": RECORD for day in ("old", "new") for n in range(1500)})
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def record_and_send(command, *others, **named):
+        calls.append(command[0])
+        return send(command, *others, **named)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", record_and_send)
+        flat_files = FlatFiles(spark, folder, ignored=["old"])
+        records = flat_files.records()
+        flat_files.require_unchanged()
+    assert calls.count("c") < 1500
+    assert records.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert records.count() == 1500
+
+
+def test_files_that_arrive_or_fill_after_the_listing_wait_for_the_next_load(spark, folder_of):
+    flat_files = FlatFiles(spark, folder_of({"a/1.csv": b"a", "b/1.csv": b"b", "c/1.csv": b""}))
+    folder_of(dict.fromkeys(["a/2.csv", "c/1.csv", "d/1.csv"], b"late"))
+    assert rows_of(flat_files.records(), "line_text") == [("a",), ("b",)]
