@@ -5,17 +5,19 @@ Series that move alike over a few years tend to share a random-projection signat
 groups are the connected components of the links, however many there are.
 """
 
-import json
 import math
 import random
+from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratesieve.functions.logic import evaluated_once
 from ratesieve.models.levels import with_changes, with_tamed
+from ratesieve.models.move_matrices import LinkRule, move_matrix
 from ratesieve.operators.components import connected_components
 from ratesieve.operators.correlation import pearson
 from ratesieve.operators.duplicates import keep_first
@@ -26,6 +28,12 @@ from ratesieve.sources.scratch import materialize
 # A span is sketched by its sides of some random planes, in this many words of this many bits.
 _SKETCH_WORDS, _WORD_BITS = 4, 63
 
+# The first pass tries this many leaders from this many bands. More or fewer give the same groups.
+_FIRST_LEADERS, _FIRST_BANDS = 3, 4
+
+# A task of the second pass holds two blocks of at most about this many series.
+_BLOCK_SERIES = 16384
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -113,35 +121,66 @@ def _own_moves(levels: DataFrame) -> DataFrame:
 def _links(moves: DataFrame, settings: Clustering) -> DataFrame:
     """Pairs that connect all the series that share a signature and truly move together.
 
-    Comparing each series with the leaders of its signatures connects most of a bloc. Only the pairs
-    that are still apart are compared after that, so a large bloc need not meet itself pair by pair.
+    Comparing each series with the leaders of a few signatures connects most of a bloc. All links
+    between series that are still apart are sought after that, so a large bloc need not meet itself
+    pair by pair.
     """
     moves = moves.where(-F.col("series.rank") >= settings.min_months)
+    planes = _planes(moves, settings)
+    histories = materialize(_with_sketches(_histories(moves), planes, settings.min_months))
     # Sixteen or more signatures to a series keep those that meet by chance few.
-    bits = moves.select("series").distinct().count().bit_length() + 4
-    signed, histories = materialize(_signatures(moves, bits, settings)), _histories(moves)
-    cores = connected_components(_verified(_leader_pairs(signed), histories, settings))
-    return _verified(_pairs_apart(signed, cores), histories, settings).union(cores)
+    bits = histories.count().bit_length() + 4
+    signed = materialize(_signatures(histories, bits, settings))
+    plain = histories.drop("sketches")
+    cores = connected_components(_verified(_leader_pairs(signed), plain, settings))
+    masks = np.array(_masks(bits, settings), np.int64).reshape(-1, _SKETCH_WORDS)
+    rule = LinkRule(masks, settings.min_months, settings.link_correlation, _min_evidence(settings))
+    bridges = _bridges(histories, cores, np.unique(planes["month"]), rule)
+    return _verified(bridges, plain, settings).union(cores)
 
 
 def _leader_pairs(signed: DataFrame) -> DataFrame:
-    """Each series with the ``leader``, the best-covered series, of each of its signatures."""
+    """Each series with a few ``leader`` series, each the best covered of one of its signatures."""
     leaders = signed.groupBy("signature").agg(F.min("series").alias("leader"))
     pairs = Lookup(leaders, ["signature"]).join(signed).where(F.col("series") != F.col("leader"))
-    return pairs.select("series", "leader").distinct()
+    place = F.row_number().over(Window.partitionBy("series").orderBy("leader"))
+    ranked = pairs.select("series", "leader").distinct().withColumn("place", place)
+    return ranked.where(F.col("place") <= _FIRST_LEADERS).drop("place")
+
 
+def _bridges(
+    histories: DataFrame, cores: DataFrame, months: np.ndarray, rule: LinkRule
+) -> DataFrame:
+    """Enough links to connect the ``cores``, and the series outside them, as all links would.
+
+    Among many series the signatures number thousands a span, and a fixed share of all pairs has one
+    in common by chance. So neither are listed. Every two blocks of series meet in one task, which
+    correlates them by matrix products and compares the sketches of only the few pairs that pass.
+    """
+    fewest = math.isqrt(4 * histories.sparkSession.sparkContext.defaultParallelism)
+    blocks = max(fewest, math.ceil(histories.count() / _BLOCK_SERIES))
+    roots = Lookup(cores.toDF("series", "root"), ["series"], is_stored=True)
+    dealt = roots.join(histories, "left").select(
+        *histories.columns,
+        F.to_json(F.coalesce("root", "series")).alias("core"),
+        F.pmod(F.xxhash64("series"), F.lit(blocks)).alias("block"),
+    ).withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    tile = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
+
+    def connect(table: pa.Table) -> pa.Table:
+        (batch,) = table.combine_chunks().to_batches()
+        found = rule.bridges(
+            move_matrix(batch, months),
+            batch["sketches"].flatten().to_numpy().reshape(len(batch), -1, _SKETCH_WORDS),
+            batch["core"].dictionary_encode().indices.to_numpy(),
+            [batch["block"].to_numpy() == batch[side].to_numpy() for side in ("low", "high")],
+        )
+        ends = np.array(list(found), np.int64).reshape(-1, 2).T
+        return pa.table([batch["series"].take(end) for end in ends], ["series", "leader"])
 
-def _pairs_apart(signed: DataFrame, cores: DataFrame) -> DataFrame:
-    """All pairs that share a signature but no component of ``cores``. The better covered leads."""
-    rooted = Lookup(cores.toDF("series", "root"), ["series"], is_stored=True).join(signed, "left")
-    placed = rooted.select("signature", F.coalesce("root", "series").alias("core"), "series")
-    others = placed.toDF("signature", "other_core", "other")
-    # Meeting a signature's cores before their members never forms the pairs within a core.
-    present = Lookup(others.drop("other").distinct(), ["signature"])
-    apart = present.join(placed).where(F.col("core") < F.col("other_core"))
-    pairs = apart.join(others, ["signature", "other_core"])
-    ends = F.greatest("series", "other").alias("series"), F.least("series", "other").alias("leader")
-    return pairs.select(*ends).distinct()
+    tiles = dealt.withColumns(tile).repartition(blocks**2, *tile).groupBy(*tile)
+    schema = histories.select("series", F.col("series").alias("leader")).schema
+    return materialize(tiles.applyInArrow(connect, schema).hint("rebalance"))
 
 
 def _histories(moves: DataFrame) -> DataFrame:
@@ -150,7 +189,7 @@ def _histories(moves: DataFrame) -> DataFrame:
     ends = F.min("month").alias("first"), F.max("month").alias("last")
     dense = F.transform(F.sequence("first", "last"), lambda month: F.col("by_month")[month])
     series = moves.groupBy("series").agg(by_month, *ends)
-    return materialize(series.select("series", "first", dense.alias("moves")))
+    return series.select("series", "first", dense.alias("moves"))
 
 
 def _verified(pairs: DataFrame, histories: DataFrame, settings: Clustering) -> DataFrame:
@@ -167,10 +206,14 @@ def _verified(pairs: DataFrame, histories: DataFrame, settings: Clustering) -> D
     return compared.where(
         (F.col("shared_months") >= settings.min_months)
         & (F.col("correlation") >= settings.link_correlation)
-        & (evidence > -NormalDist().inv_cdf(settings.false_link_chance))
+        & (evidence > _min_evidence(settings))
     ).select("series", "leader")
 
 
+def _min_evidence(settings: Clustering) -> float:
+    return -NormalDist().inv_cdf(settings.false_link_chance)
+
+
 def _bands(bits: int, settings: Clustering) -> int:
     """How many signatures of ``bits`` planes a span needs to keep to the ``miss_chance``."""
     same_side = 1 - math.acos(settings.link_correlation) / math.pi
@@ -178,33 +221,51 @@ def _bands(bits: int, settings: Clustering) -> int:
     return math.ceil(-math.log(settings.miss_chance) / same_side**bits)
 
 
-def _signatures(moves: DataFrame, bits: int, settings: Clustering) -> DataFrame:
-    """For each series, span with enough moves, and band: a hash of ``bits`` bits of its sketch."""
-    year = F.floor(F.col("month") / 12)
-    spanned = moves.withColumn("span", F.explode(F.sequence(year - settings.span_years + 1, year)))
-    listed = F.sort_array(F.collect_list(F.struct("month", "move"))).alias("moves")
-    spans = spanned.groupBy("series", "span").agg(listed)
-    # Spark cannot see how far the bands multiply these rows, and would leave them to few tasks.
-    tasks = int(moves.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spans = spans.where(F.size("moves") >= settings.min_months).repartition(tasks)
-
-    def add_side(word: Column, plane: Column) -> Column:
-        height = F.aggregate(
-            "moves", F.lit(0.0), lambda total, one: total + one.move * F.xxhash64(plane, one.month)
-        )
-        return 2 * word + (height > 0).cast("bigint")
-
-    def sketch_word(number: Column) -> Column:
-        first = (F.col("span") * _SKETCH_WORDS + number) * _WORD_BITS
-        planes = F.sequence(first, first + _WORD_BITS - 1)
-        return F.aggregate(planes, F.lit(0).cast("bigint"), add_side)
-
-    sketch = F.transform(F.sequence(F.lit(1), F.lit(_SKETCH_WORDS)), sketch_word)
-    masks = F.from_json(F.lit(json.dumps(_masks(bits, settings))), "array<array<bigint>>")
-    sketched = spans.select("series", "span", evaluated_once(sketch).alias("sketch"))
-    chosen = [F.col("sketch")[at].bitwiseAND(F.col("mask")[at]) for at in range(_SKETCH_WORDS)]
-    signature = F.xxhash64("span", "mask", *chosen).alias("signature")
-    return sketched.withColumn("mask", F.explode(masks)).select("series", signature)
+def _planes(moves: DataFrame, settings: Clustering) -> pa.Table:
+    """Per ``span`` and ``month`` in it, a weight for each plane. The calendar bounds its size."""
+    year, count = F.floor(F.col("month") / 12), _SKETCH_WORDS * _WORD_BITS
+    span = F.explode(F.sequence(year - settings.span_years + 1, year))
+    first = F.col("span") * count + _WORD_BITS
+    weights = F.transform(
+        F.sequence(first, first + count - 1), lambda plane: F.xxhash64(plane, "month") * 1.0
+    )
+    months = moves.select("month").distinct()
+    return months.withColumn("span", span).withColumn("weights", weights).toArrow()
+
+
+def _with_sketches(histories: DataFrame, planes: pa.Table, min_months: int) -> DataFrame:
+    """Add the words of all spans in turn as ``sketches``, -1 for a span with too few moves."""
+    month, span = planes["month"].to_numpy(), planes["span"].to_numpy()
+    weights = np.array(planes["weights"].to_pylist())
+    (months, column), spans = np.unique(month, return_inverse=True), np.unique(span)
+    bit_values = 1 << np.arange(_WORD_BITS, dtype=np.int64)[::-1]
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            moves, words = move_matrix(batch, months), []
+            for each in spans:
+                within = moves[:, column[span == each]]
+                sides = np.nan_to_num(within) @ weights[span == each] > 0
+                packed = sides.reshape(-1, _SKETCH_WORDS, _WORD_BITS) @ bit_values
+                counts = (~np.isnan(within)).sum(axis=1, keepdims=True)
+                words.append(np.where(counts >= min_months, packed, -1))
+            sketches = pa.array(list(np.hstack(words)), pa.list_(pa.int64()))
+            yield batch.append_column("sketches", sketches)
+
+    shaped = histories.withColumn("sketches", F.lit(None).cast("array<bigint>"))
+    return histories.mapInArrow(sketch, shaped.schema)
+
+
+def _signatures(histories: DataFrame, bits: int, settings: Clustering) -> DataFrame:
+    """For each series, span with enough moves, and first band: a hash of ``bits`` of its sketch."""
+    start = F.explode(F.sequence(F.lit(0), F.size("sketches") - 1, F.lit(_SKETCH_WORDS)))
+    words = [F.col("sketches")[F.col("start") + at] for at in range(_SKETCH_WORDS)]
+    signatures = [
+        F.xxhash64("start", F.lit(band), *[word.bitwiseAND(on) for word, on in zip(words, mask)])
+        for band, mask in enumerate(_masks(bits, settings)[:_FIRST_BANDS])
+    ]
+    spans = histories.withColumn("start", start).where(words[0] >= 0)
+    return spans.select("series", F.explode(F.array(*signatures)).alias("signature"))
 
 
 def _masks(bits: int, settings: Clustering) -> list[list[int]]:

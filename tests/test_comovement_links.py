@@ -6,11 +6,13 @@ from itertools import combinations
 from statistics import NormalDist
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratesieve.models import comovement
+from ratesieve.models.move_matrices import LinkRule
 from tests.builders import frame
 
 
@@ -97,3 +99,34 @@ def test_longer_signatures_miss_no_more_pairs(bits):
     settings = comovement.Clustering()
     shared = (1 - math.acos(settings.link_correlation) / math.pi) ** bits
     assert (1 - shared) ** comovement._bands(bits, settings) <= settings.miss_chance
+
+
+def test_only_a_few_pairs_a_series_are_compared_month_by_month(spark, monkeypatch):
+    rng, verified, compared = np.random.default_rng(4), comovement._verified, []
+    histories = list(rng.normal(size=(400, 48)))
+    histories += [partner(rng, histories[n % 2], 0.9) for n in range(100)]
+
+    def count_and_verify(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(comovement, "_verified", count_and_verify)
+    assert found_groups(spark, histories) == brute_force_groups(histories)
+    assert sum(compared) < 4 * len(histories)
+
+
+def test_the_screen_loses_no_link_among_gappy_or_nearly_constant_series():
+    rng = np.random.default_rng(5)
+    moves = rng.normal(size=(450, 60))[np.arange(900) % 450] + rng.normal(0, 0.55, (900, 60))
+    moves[::50] = 3 + moves[::50] / 1e4
+    moves[rng.random(moves.shape) < 0.2] = np.nan
+    # The last series are in no span with the others, and so share no signature.
+    sketches = np.where(np.arange(900) < 880, 0, -1).reshape(-1, 1, 1)
+    known = (~np.isnan(moves[:880])).astype(float)
+    needed = np.maximum(0.7, np.tanh(5.2 / np.sqrt(known @ known.T - 3)))
+    linked = np.triu(pd.DataFrame(moves[:880].T).corr().to_numpy() >= needed, 1)
+
+    rule = LinkRule(np.array([[1]]), min_months=12, min_correlation=0.7, min_evidence=5.2)
+    found = groups_of(rule.bridges(moves, sketches, np.arange(900), [np.ones(900, bool)] * 2))
+    assert found == groups_of(np.argwhere(linked))
+    assert 100 < len(found) < 430
