@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratesieve.operators.numbering import Order, number_groups
-from ratesieve.operators.skew import by_group_size
+from ratesieve.operators.skew import by_group_size, tasks_for
 from ratesieve.schema import CENTRAL, DATE, RATES, SERIES
 
+_SORTED_PER_TASK = 2_000_000
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     """Each key's first row by ``order``, which must tie only between identical rows.
@@ -19,6 +21,18 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
     return rows.withColumn("_copy", place).where(F.col("_copy") == 1).drop("_copy")
 
 
+def keep_first_sorted(rows: DataFrame, key: Sequence[str], order: Order) -> DataFrame:
+    """:func:`keep_first`, sorted by ``key`` within and across partitions by the same shuffle.
+
+    Keys that are swollen by copies lose them beforehand.
+    """
+    bounded = by_group_size(
+        rows, key, small=lambda small: small, large=lambda large: keep_first(large, key, order)
+    )
+    ranged = bounded.repartitionByRange(tasks_for(rows, _SORTED_PER_TASK), *key)
+    return keep_first(ranged, key, order)
+
+
 def one_per_day(
     rows: DataFrame, order: Order = ("id",), series: Sequence[str] = SERIES, day: str = DATE
 ) -> DataFrame:

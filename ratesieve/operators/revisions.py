@@ -14,12 +14,15 @@ from ratesieve.schema import QUOTE_KEY, RATES
 _Aligner = Callable[[DataFrame, Column, int], DataFrame]
 
 
-def quote_versions(statements: DataFrame) -> DataFrame:
+def quote_versions(statements: DataFrame, one_per_quote: bool = False) -> DataFrame:
     """The statements that are a quote's first or change a rate, and when each was valid.
 
     ``statements`` has a quote's key and rates, a ``message_id`` and a ``sent_at`` that no other
-    statement of the quote shares. A null time comes first.
+    statement of the quote shares. A null time comes first. Statements that are known to be
+    ``one_per_quote`` have no others to meet, and are not shuffled.
     """
+    if one_per_quote:
+        return _versions(statements, _align_alone)
     return by_group_size(
         statements,
         QUOTE_KEY,
@@ -41,6 +44,10 @@ def _versions(statements: DataFrame, align: _Aligner) -> DataFrame:
     )
 
 
+def _align_alone(rows: DataFrame, value: Column, _places: int) -> DataFrame:
+    return rows.withColumns({"version_no": F.lit(1), "_other": F.when(F.lit(False), value)})
+
+
 def _align_in_window(rows: DataFrame, value: Column, places: int) -> DataFrame:
     in_time = Window.partitionBy(*QUOTE_KEY).orderBy("sent_at")
     return rows.withColumns(

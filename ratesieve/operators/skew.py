@@ -5,7 +5,9 @@ plan that spreads them. :class:`Lookup` joins per-group results back to the rows
 between plans that give the same rows.
 """
 
+import math
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +30,10 @@ _MAX_LISTED_GROUPS = 32
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
+# A Bloom filter has rows of this many 64-bit words, and this many bits a key if there is room.
+_FILTER_WORDS = 16
+_FILTER_BITS_PER_KEY = 16
+
 
 class Lookup:
     """A table of per-key values, computed once and measured, to be joined to many rows.
@@ -54,6 +60,59 @@ class Lookup:
         joined = rows.join(F.broadcast(table) if self.is_broadcast else table, condition, how)
         return joined.drop(*aliases.values())
 
+    def join_sparse(self, rows: DataFrame, how: str) -> DataFrame:
+        """A ``semi``, ``anti`` or ``left`` :meth:`join` for stored ``rows`` of which few match.
+
+        Beyond the broadcast limit, a Bloom filter of the keys is broadcast in the table's place.
+        Only the rows that pass it are shuffled and joined; the others are known to have no match.
+        """
+        hash_alike = rows.select(*self.on).dtypes == self.table.select(*self.on).dtypes
+        if self.is_broadcast or not hash_alike or not self._filter_rows:
+            return self.join(rows, how)
+        row, word, bits = self._filter_place()
+        probed = rows.join(F.broadcast(self._filter), row == F.col("_filter_row"), "left")
+        passes = F.col("_filter_words")[word].bitwiseAND(bits).eqNullSafe(bits)
+        near, far = (probed.where(side).drop(*self._filter.columns) for side in (passes, ~passes))
+        joined = self.join(near, how)
+        return joined if how == "semi" else joined.unionByName(far, allowMissingColumns=True)
+
+    @cached_property
+    def _filter_rows(self) -> int:
+        """The size of the Bloom filter, or 0 if the broadcast limit allows under a bit a key."""
+        keys, row_bits = self.table.count(), 64 * _FILTER_WORDS
+        row_bytes = _BYTES_PER_ROW + 2 * _BYTES_PER_FIELD + row_bits // 8
+        room = max_broadcast_bytes(self.table.sparkSession) // row_bytes
+        wanted = math.ceil(keys * _FILTER_BITS_PER_KEY / row_bits)
+        return min(wanted, room) if room * row_bits >= keys else 0
+
+    @cached_property
+    def _filter(self) -> DataFrame:
+        places = self.table.select(*self._filter_place()).toDF("_filter_row", "word", "bits")
+        words = [
+            F.bit_or(F.when(F.col("word") == at, F.col("bits")).otherwise(0))
+            for at in range(_FILTER_WORDS)
+        ]
+        # Shuffling first keeps every task from sending a nearly empty copy of the whole filter.
+        by_row = places.repartition("_filter_row").groupBy("_filter_row")
+        return materialize(by_row.agg(F.array(*words).alias("_filter_words")))
+
+    def _filter_place(self) -> tuple[Column, Column, Column]:
+        """A key's row of the Bloom filter, its word in that row, and its three bits of the word."""
+        hashed = F.xxhash64(*self.on)
+
+        def drawn(shift: int, choices: int) -> Column:
+            return (F.shiftrightunsigned(hashed, shift) % choices).cast("int")
+
+        one = F.lit(1).cast("bigint")
+        a, b, c = (F.call_function("shiftleft", one, drawn(shift, 64)) for shift in (0, 6, 12))
+        return drawn(24, self._filter_rows), drawn(18, _FILTER_WORDS), a.bitwiseOR(b).bitwiseOR(c)
+
+
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many tasks keep all cores busy and get about ``rows_per_task`` each at most."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(rows.count() / rows_per_task))
+
 
 def by_group_size(rows: DataFrame, by: Sequence[str], small: Plan, large: Plan) -> DataFrame:
     """Apply ``small`` to the groups that fit in a task and ``large`` to the rest, and unite them.

@@ -10,7 +10,7 @@ from ratesieve.operators.duplicates import keep_first
 from ratesieve.operators.messages import valid_messages
 from ratesieve.operators.revisions import quote_versions
 from ratesieve.operators.skew import Lookup
-from ratesieve.plans.maintenance import daily_table
+from ratesieve.plans.maintenance import daily_table, start_daily_table
 from ratesieve.plans.rewrites import upsert_rows
 from ratesieve.schema import QUOTE_KEY, RATES
 from ratesieve.sources.scratch import materialize, scratch_scope
@@ -34,17 +34,19 @@ class RevisionHistory:
     def start(self, quotes: DataFrame) -> None:
         """Begin anew, with each quote's lowest-id row as a version that has always been valid."""
         unsent = {"message_id": "bigint", "sent_at": "timestamp_ntz"}
-        first = keep_first(normalize_labels(quotes), QUOTE_KEY, ["id"]).withColumns(
+        stated = normalize_labels(quotes).withColumns(
             {name: F.lit(None).cast(kind) for name, kind in unsent.items()}
         )
-        self.versions.replace(quote_versions(self.statements.replace(first.select(*_STATEMENT))))
+        start_daily_table(self.statements, stated.select("id", *_STATEMENT))
+        versions = quote_versions(self.statements.read(), one_per_quote=True)
+        self.versions.replace(versions, is_grouped=True)
 
     @scratch_scope()
     def merge(self, feed: DataFrame) -> None:
         """Take in the valid messages of one delivery, however late they are."""
         arrived = materialize(_last_of_each_moment(valid_messages(feed).select(*_STATEMENT)))
-        named = Lookup(arrived.select(*QUOTE_KEY).distinct(), QUOTE_KEY, is_stored=True)
-        stated = named.join(self.statements.read(self.statements.parts_of(arrived)), "semi")
+        named = Lookup(arrived.select(*QUOTE_KEY), QUOTE_KEY, is_stored=True)
+        stated = named.join_sparse(self.statements.read(self.statements.parts_of(arrived)), "semi")
         is_new = F.lit(True).alias("is_new")
         both = arrived.select("*", is_new).unionByName(stated, allowMissingColumns=True)
         counted = materialize(_last_of_each_moment(both, F.asc_nulls_first("is_new")))

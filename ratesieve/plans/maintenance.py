@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.cleaning import normalize_labels, with_year_and_month
-from ratesieve.operators.duplicates import keep_first, one_per_day
+from ratesieve.operators.duplicates import keep_first, keep_first_sorted, one_per_day
 from ratesieve.operators.edits import missing_from, real_changes
 from ratesieve.operators.fixes import (
     DELETE,
@@ -90,7 +90,14 @@ def append_missing(table: Table, feed: DataFrame) -> DataFrame:
 def daily_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:
     """A table that is merged into by quote. Its ``buckets`` a year are fixed for its life."""
     claim_output(spark, path, buckets=buckets)
-    return Table(spark, path, yearly_parts(F.year(DATE), buckets))
+    # Late quotes make a merge copy most years, so a dense codec pays off many times.
+    return Table(spark, path, yearly_parts(F.year(DATE), buckets), compression="zstd")
+
+
+def start_daily_table(table: Table, quotes: DataFrame) -> None:
+    """Fill a :func:`daily_table` with each quote's lowest-id row, less the id, in one shuffle."""
+    first = keep_first_sorted(table.with_parts(quotes), [PART, *QUOTE_KEY], ["id"])
+    table.replace(first.drop("id"), is_grouped=True)
 
 
 def monthly_table(spark: SparkSession, path: str, buckets: int = 1) -> Table:

@@ -24,12 +24,12 @@ def exchange_rows(table: Table, removed: Lookup, added: DataFrame) -> None:
     """Take out the rows whose key is in ``removed``, and put in ``added``, in one step.
 
     ``removed`` must name the keys of ``added`` too. Both either come with the ``part`` in which the
-    table holds them, or have the columns that decide it. Null keys match. If the keys measure
-    small, the rows that stay are copied without a shuffle.
+    table holds them, or have the columns that decide it. Null keys match. The rows that stay are
+    copied without a shuffle: all of them if the keys measure small, and otherwise nearly all.
     """
     placed = table.with_parts(added).hint("rebalance", PART)
     parts = table.parts_of(removed.table)
-    table.replace_parts(parts, lambda stored: removed.join(stored, "anti").unionByName(placed))
+    table.replace_parts(parts, lambda rows: removed.join_sparse(rows, "anti").unionByName(placed))
 
 
 def upsert_rows(table: Table, key: Sequence[str], rows: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """The Parquet tables that jobs write."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,19 +14,29 @@ PART = "part"
 
 Parts = Collection[int] | None
 
+# By default, a task of a scan reads no more files than this, and so no more parts.
+_MAX_OPEN_PARTS = 32
+
 
 class Table(VersionedFolder):
     """A table that is replaced, extended or partly rewritten in all-or-nothing steps.
 
     With ``part``, an integer expression of few values such as a year or a hash bucket, it is
     written as partitioned Parquet. Reading needs no such knowledge, and is always a plain scan.
+    ``compression`` names a codec for the parts, in place of the session's.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, part: Column | None = None, run_id: str = ""
+        self,
+        spark: SparkSession,
+        path: str,
+        part: Column | None = None,
+        run_id: str = "",
+        compression: str | None = None,
     ):
         super().__init__(spark, path, run_id)
         self.part = part
+        self._options = {"compression": compression} if compression else {}
         self._schema: StructType | None = None
 
     def read(self, parts: Parts = None) -> DataFrame:
@@ -54,14 +65,16 @@ class Table(VersionedFolder):
         rows: DataFrame,
         check: Callable[[DataFrame], None] | None = None,
         batch_id: int | None = None,
+        is_grouped: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the whole content and return them as stored.
 
         ``check`` sees the written rows first; if it raises, the earlier content stays. A stream
-        passes the last ``batch_id`` that the rows reflect.
+        passes the last ``batch_id`` that the rows reflect. If each task holds rows of few parts
+        already, ``is_grouped`` spares the shuffle that otherwise sees to that.
         """
         with self.new_version(FULL, batch_id) as path:
-            stored = self._write(rows, path)
+            stored = self._write(rows, path, is_grouped)
             if check:
                 check(stored)
         self._schema = rows.schema
@@ -102,7 +115,7 @@ class Table(VersionedFolder):
         if not self._is_partitioned():
             self.replace(rows.drop(PART))
             return
-        with self.new_version(PARTS) as path:
+        with self.new_version(PARTS) as path, _unsorted_writes(rows.sparkSession):
             self._write_parts(rows, path, if_empty=parts[0])
             written = {folder.rpartition("=")[2] for folder in self._part_folders(path)}
             # A part that lost all its rows needs a folder too, to supersede its earlier one.
@@ -130,15 +143,18 @@ class Table(VersionedFolder):
             return reader.option("basePath", self.path).parquet(*folders).drop("write_id")
         return reader.parquet(*folders)
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+    def _write(self, rows: DataFrame, path: str, is_grouped: bool = False) -> DataFrame:
         if self.part is None:
             rows.write.parquet(path)
+        elif is_grouped:
+            with _unsorted_writes(rows.sparkSession):
+                self._write_parts(self.with_parts(rows), path, if_empty=0)
         else:
             self._write_parts(self.with_parts(rows).hint("rebalance", PART), path, if_empty=0)
         return self._written(path, rows.schema)
 
     def _write_parts(self, rows: DataFrame, path: str, if_empty: int) -> None:
-        rows.write.partitionBy(PART).parquet(path)
+        rows.write.options(**self._options).partitionBy(PART).parquet(path)
         if not self._part_folders(path):
             # Without rows Spark writes no part, and readers need one file for the schema.
             rows.drop(PART).limit(0).write.parquet(f"{path}/{PART}={if_empty}")
@@ -147,6 +163,20 @@ class Table(VersionedFolder):
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its parts, instead of sorting and spilling rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, _MAX_OPEN_PARTS)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def _is_part(folder: str) -> bool:
     return folder.rpartition("/")[2].startswith(f"{PART}=")
 
