@@ -25,7 +25,7 @@ def real_changes(
     """
     wanted = Lookup(incoming.select(*key, *values), key)
     old, new = F.col("_old"), F.struct(*values)
-    present = wanted.join(target.select(*key, new.alias("_old")), "semi")
+    present = wanted.join_sparse(target.select(*key, new.alias("_old")), "semi")
     kind = first_true({"inserted": old.isNull(), "updated": old != new})
     compared = wanted.table.join(present, list(key), "left")
     return compared.where(kind.isNotNull()).select(*key, *values, kind.alias("change_kind"))

@@ -117,7 +117,7 @@ def merge_feed(table: Table, feed: DataFrame, quarantine: Table) -> DataFrame:
     changes = materialize(real_changes(nearby, latest_messages(feed), QUOTE_KEY, RATES))
     kinds = Lookup(changes.drop(*RATES), QUOTE_KEY, is_stored=True)
     exchange_rows(table, kinds, changes.drop("change_kind"))
-    return kinds.join(table.read(), "left").fillna({"change_kind": "unchanged"})
+    return kinds.join_sparse(table.read(), "left").fillna({"change_kind": "unchanged"})
 
 
 @scratch_scope()

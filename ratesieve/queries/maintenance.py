@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratesieve.operators.duplicates import keep_first
 from ratesieve.plans import maintenance
 from ratesieve.plans.history import RevisionHistory
 from ratesieve.queries import sql_parts as sql
@@ -109,7 +108,7 @@ def upsert_feed_quotes(spark: SparkSession, data_dir: str, output: str | None =
     """Merge the feed's new and revised quotes into a table with one row per quote."""
     folder = job_folder(spark, "upsert", output)
     table = maintenance.daily_table(spark, f"{folder}/quotes")
-    table.replace(keep_first(labelled_quotes(spark, data_dir), QUOTE_KEY, ["id"]).drop("id"))
+    maintenance.start_daily_table(table, labelled_quotes(spark, data_dir))
     feed = read_input(spark, data_dir, "quote_feed")
     return maintenance.merge_feed(table, feed, Table(spark, f"{folder}/quarantine"))
 
