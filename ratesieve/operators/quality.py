@@ -12,11 +12,14 @@ from ratesieve.functions.rates import rates_in_order
 from ratesieve.operators.cleaning import canonicalize, drop_reason, is_valid_date, normalize_labels
 from ratesieve.operators.duplicates import surplus_rows
 from ratesieve.operators.profiling import consistency_category
+from ratesieve.operators.skew import by_group_size, tasks_for
 from ratesieve.policy import SUNDAY, CleaningPolicy
 from ratesieve.schema import DATE, QUOTE_KEY
 
 PROFILE_REPORTS = ("weekday", "currency", "duplicates", "consistency")
 
+_KEYS_PER_TASK = 500_000
+
 
 def source_scorecard(quotes: DataFrame, as_of: date) -> DataFrame:
     """Per source: the rows with each kind of defect, and the number and share with any."""
@@ -27,16 +30,23 @@ def source_scorecard(quotes: DataFrame, as_of: date) -> DataFrame:
         "inconsistent_rows": ~date_parts_agree(),
         "disordered_rows": ~rates_in_order(),
     }
-    # Every row of a key but the first is surplus, so only the first can be sound.
-    keys = (
-        normalize_labels(quotes.withColumns(defects))
-        .groupBy(*QUOTE_KEY)
-        .agg(
+
+    def tally(rows: DataFrame) -> DataFrame:
+        # Every row of a key but the first is surplus, so only the first can be sound.
+        return rows.groupBy(*QUOTE_KEY).agg(
             F.count("*").alias("observations"),
             (F.count("*") - 1).alias("surplus_rows"),
             *[F.count_if(name).alias(name) for name in defects],
             F.min_by(~any_of(map(F.col, defects)), "id").alias("first_is_sound"),
         )
+
+    # Most keys have one row, so tallying them before the shuffle would only fill a task's memory.
+    tasks = tasks_for(quotes, _KEYS_PER_TASK)
+    keys = by_group_size(
+        normalize_labels(quotes.withColumns(defects)),
+        QUOTE_KEY,
+        small=lambda small: tally(small.repartition(tasks, *QUOTE_KEY)),
+        large=tally,
     )
     counts = (
         "observations",
