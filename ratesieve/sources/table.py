@@ -1,7 +1,6 @@
 """The Parquet tables that jobs write."""
 
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,8 +114,8 @@ class Table(VersionedFolder):
         if not self._is_partitioned():
             self.replace(rows.drop(PART))
             return
-        with self.new_version(PARTS) as path, _unsorted_writes(rows.sparkSession):
-            self._write_parts(rows, path, if_empty=parts[0])
+        with self.new_version(PARTS) as path:
+            self._write_parts(_for_unsorted_write(rows), path, if_empty=parts[0])
             written = {folder.rpartition("=")[2] for folder in self._part_folders(path)}
             # A part that lost all its rows needs a folder too, to supersede its earlier one.
             for part in set(map(str, parts)) - written:
@@ -147,8 +146,7 @@ class Table(VersionedFolder):
         if self.part is None:
             rows.write.parquet(path)
         elif is_grouped:
-            with _unsorted_writes(rows.sparkSession):
-                self._write_parts(self.with_parts(rows), path, if_empty=0)
+            self._write_parts(_for_unsorted_write(self.with_parts(rows)), path, if_empty=0)
         else:
             self._write_parts(self.with_parts(rows).hint("rebalance", PART), path, if_empty=0)
         return self._written(path, rows.schema)
@@ -163,18 +161,16 @@ class Table(VersionedFolder):
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
 
-@contextmanager
-def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
-    """Let a task keep a file open for each of its parts, instead of sorting and spilling rows."""
-    setting = "spark.sql.maxConcurrentOutputFileWriters"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, _MAX_OPEN_PARTS)
-    try:
-        yield
-    finally:
-        spark.conf.unset(setting)
+def _for_unsorted_write(rows: DataFrame) -> DataFrame:
+    """``rows`` for tasks that keep a file open for each part, instead of sorting and spilling.
+
+    That takes a copy of the session: changing the setting in place breaks other threads' writes.
+    """
+    spark = rows.sparkSession
+    session = spark._jsparkSession.cloneSession()
+    session.conf().set("spark.sql.maxConcurrentOutputFileWriters", str(_MAX_OPEN_PARTS))
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session, rows._jdf.queryExecution().analyzed()), spark)
 
 
 def _is_part(folder: str) -> bool:
