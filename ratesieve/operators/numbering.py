@@ -13,13 +13,20 @@ from ratesieve.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def number_table(rows: DataFrame, order: Order, name: str, start: int = 1) -> DataFrame:
+def number_table(
+    rows: DataFrame, order: Order, name: str, start: int = 1, weight: str | None = None
+) -> DataFrame:
     """Add a column that numbers all rows without gaps. ``order`` must leave no ties.
 
     A window without partitions would do this in one task. Here each slice of a parallel sort
-    numbers its own rows, and is then shifted by the size of the slices before it.
+    numbers its own rows, and is then shifted by the size of the slices before it. With a column
+    ``weight``, each row takes up that many numbers and is given the first of them.
     """
     placed, slices = _sort_into_slices(rows, (), order)
+    if weight:
+        so_far = F.sum(weight).over(Window.partitionBy("_slice").orderBy("_place"))
+        slices = placed.groupBy("_slice").agg(F.lit(0), F.sum(weight))
+        placed = placed.withColumn("_place", so_far - F.col(weight))
     sizes = sorted(slices.collect())  # One row per partition of the sort.
     shifts = [0] * (sizes[-1]["_slice"] + 1 if sizes else 0)
     for slice_no, first_place, size in sizes:

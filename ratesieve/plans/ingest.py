@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ratesieve.operators.extracts import (
@@ -15,9 +15,10 @@ from ratesieve.operators.extracts import (
     refused_lines,
 )
 from ratesieve.operators.numbering import number_table
+from ratesieve.operators.skew import Lookup
 from ratesieve.operators.validation import DataQualityError, refused_rows, valid_rows
 from ratesieve.schema import QUOTE_COLUMNS
-from ratesieve.sources.flat_files import RECORD_ORDER, FlatFiles
+from ratesieve.sources.flat_files import PIECE_ORDER, FlatFiles, source_of
 from ratesieve.sources.inputs import working_table
 from ratesieve.sources.lines import LandedLines
 from ratesieve.sources.scratch import materialize, scratch_scope
@@ -26,6 +27,9 @@ from ratesieve.sources.versions import PARTS
 
 _FILE_COUNTS = ("accepted_rows", "refused_rows", "skipped_rows")
 
+# A record's piece is looked for among those that reach into its block of this many serials.
+_SERIALS_PER_BLOCK = 1024
+
 
 def quarantine_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write the lines that break the record layout to ``quarantine``, and return them."""
@@ -156,23 +160,29 @@ class _Books:
 
 
 def _load(flat_files: FlatFiles, source_id: int, books: _Books, first_id: int = 1) -> DataFrame:
-    records = flat_files.records(source_id)
-    checked = _check_once(records)
-    accepted = checked.where(F.col("outcome") == ACCEPTED).drop("outcome", "line_text")
-    numbered = number_table(accepted, RECORD_ORDER, "id", first_id)
+    """Read the files once, and number their records without sorting them.
+
+    A piece of a file is read in order by one task, and only accepted records draw a serial there.
+    So those of a piece are consecutive, and only the pieces have to be put in order.
+    """
+    read, source = Observation(), source_of(F.col("path"), source_id)
+    records = flat_files.records().select(*PIECE_ORDER, "line_text")
+    serial = F.when(F.col("outcome") == ACCEPTED, F.monotonically_increasing_id())
+    checked = _check_once(records.observe(read, F.count("*").alias("records")), serial=serial)
+    pieces = number_table(_tally_pieces(checked), PIECE_ORDER, "id", first_id, "accepted_rows")
 
     def account(loaded: DataFrame) -> None:
-        expected = records.count()
+        expected = read.get["records"]
         flat_files.require_unchanged()
         refused = checked.where(is_refused()).withColumnRenamed("outcome", "reason")
         found = loaded.count() + checked.where(F.col("outcome") != ACCEPTED).count()
         if found != expected:
             raise DataQualityError(f"{expected} records were read but {found} are accounted for")
-        quarantine = refused.select("path", "source_id", "reason", "line_text")
-        ledger = flat_files.ledger(_tally_files(numbered, checked), source_id)
+        quarantine = refused.select("path", source, "reason", "line_text")
+        ledger = flat_files.ledger(_tally_files(pieces), source_id)
         books.record(quarantine, ledger.fillna(0, _FILE_COUNTS))
 
-    quotes = numbered.select("id", "source_id", *QUOTE_COLUMNS)
+    quotes = _numbered_quotes(checked, pieces.withColumn("source_id", source))
     if books.load_no == 1:
         return books.table.replace(quotes, account)
     if flat_files.wanted:
@@ -181,15 +191,34 @@ def _load(flat_files: FlatFiles, source_id: int, books: _Books, first_id: int =
     return books.table.read().limit(0)
 
 
-def _tally_files(numbered: DataFrame, checked: DataFrame) -> DataFrame:
-    others = checked.where(F.col("outcome") != ACCEPTED).select("path", "outcome")
-    records = numbered.select("path", "id").unionByName(others, allowMissingColumns=True)
-    counts = F.count("id"), F.count_if(is_refused()), F.count_if(F.col("outcome") == SKIPPED)
-    tallies = records.groupBy("path").agg(*counts, F.min("id"), F.max("id"))
-    return tallies.toDF("path", *_FILE_COUNTS, "first_id", "last_id")
+def _tally_pieces(checked: DataFrame) -> DataFrame:
+    counts = F.count("serial"), F.count_if(is_refused()), F.count_if(F.col("outcome") == SKIPPED)
+    tallies = checked.groupBy(*PIECE_ORDER).agg(*counts, F.min("serial"), F.max("serial"))
+    return materialize(tallies.toDF(*PIECE_ORDER, *_FILE_COUNTS, "first_serial", "last_serial"))
+
+
+def _numbered_quotes(checked: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The accepted records with their piece's source, and with ids that count on from its own."""
+
+    def block_of(number: Column) -> Column:
+        return F.call_function("div", number, F.lit(_SERIALS_PER_BLOCK))
+
+    serial, first, last = F.col("serial"), F.col("first_serial"), F.col("last_serial")
+    blocks = F.explode(F.sequence(block_of(first), block_of(last))).alias("block")
+    ranges = Lookup(pieces.select(blocks, first, last, "id", "source_id"), ["block"])
+    accepted = checked.where(serial.isNotNull()).withColumn("block", block_of(serial))
+    placed = ranges.join(accepted, where=serial.between(first, last))
+    return placed.select((serial - first + F.col("id")).alias("id"), "source_id", *QUOTE_COLUMNS)
+
+
+def _tally_files(pieces: DataFrame) -> DataFrame:
+    size = F.col("accepted_rows")
+    first = F.when(size > 0, F.col("id"))
+    totals = *map(F.sum, _FILE_COUNTS), F.min(first), F.max(first + size - 1)
+    return pieces.groupBy("path").agg(*totals).toDF("path", *_FILE_COUNTS, "first_id", "last_id")
 
 
-def _check_once(lines: DataFrame) -> DataFrame:
+def _check_once(lines: DataFrame, **added: Column) -> DataFrame:
     """The checked lines in scratch space, with the text of the refused ones only."""
     kept_text = F.when(is_refused(), F.col("line_text"))
-    return materialize(check_lines(lines).withColumn("line_text", kept_text))
+    return materialize(check_lines(lines).withColumns({"line_text": kept_text, **added}))

@@ -7,6 +7,7 @@ from itertools import accumulate, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,11 @@ from ratesieve.operators.validation import DataQualityError
 from ratesieve.sources import files
 from ratesieve.sources.inputs import small_table
 
+# The columns that tell apart and order the pieces in which files are read, each by one task.
+PIECE_ORDER = ("path", "split")
+
 # The columns that put the records of a folder in order: by file, and within it by position.
-RECORD_ORDER = ("path", "split", "place")
+RECORD_ORDER = (*PIECE_ORDER, "place")
 
 # The names of files that tools keep beside data, and that hold none themselves.
 BOOKKEEPING = ("_SUCCESS", ".*.crc", ".DS_Store")
@@ -26,8 +30,8 @@ BOOKKEEPING = ("_SUCCESS", ".*.crc", ".DS_Store")
 # An error names at most this many files.
 _MAX_NAMED = 100
 
-# A reading task gets about this many small files, or this many bytes of large ones.
-_FILES_PER_TASK, _BYTES_PER_TASK = 2000, 32 * 1024 * 1024
+# A reading task gets about this many files of up to this size. Spark shares out the larger ones.
+_FILES_PER_TASK, _SMALL_FILE_BYTES = 2000, 32 * 1024
 
 _RESTORED_PER_FOLDER = 500
 
@@ -76,16 +80,19 @@ class FlatFiles:
         small ones by one. Raises if Spark will not open a file, as when its name begins with ``_``
         or ``.``, and fails on a damaged one under any settings.
         """
-        records = self._open().select(
+        columns = (
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),
-            _source_of(F.col("_metadata.file_path"), source_id),
+            source_of(F.col("_metadata.file_path"), source_id),
             F.col("value").alias("line_text"),
         )
-        size = sum(facts.length for facts in self.wanted.values())
-        tasks = len(self.wanted) // _FILES_PER_TASK + size // _BYTES_PER_TASK
-        return records.coalesce(max(tasks, self.spark.sparkContext.defaultParallelism))
+        # Spark lines files up by size, so merging all its tasks would give one the largest files.
+        lines, is_small = self._open(), F.col("_metadata.file_size") <= _SMALL_FILE_BYTES
+        small, large = (lines.where(side).select(*columns) for side in (is_small, ~is_small))
+        count = sum(facts.length <= _SMALL_FILE_BYTES for facts in self.wanted.values())
+        tasks = max(count // _FILES_PER_TASK, self.spark.sparkContext.defaultParallelism)
+        return large.union(small.coalesce(tasks))
 
     def lines(self) -> DataFrame:
         """The :meth:`records` shaped like ``extract_lines``, with files numbered in path order."""
@@ -102,7 +109,7 @@ class FlatFiles:
         status = F.when(F.col("ignored"), "ignored").when(F.isnull("path"), "empty")
         return self._listing().join(tallies, listed == read, "left").select(
             "file",
-            _source_of(F.col("full"), source_id),
+            source_of(F.col("full"), source_id),
             "bytes",
             F.timestamp_millis("modified").alias("modified_at"),
             status.otherwise("loaded").alias("status"),
@@ -147,6 +154,13 @@ class FlatFiles:
         return listed.withColumn("full", F.concat(F.lit(self._top), "file"))
 
 
+def source_of(path: Column, otherwise: int) -> Column:
+    """The ``source_id`` that a file's name or one of its folders gives, or else ``otherwise``."""
+    patterns = r"\.source_id=(-?[0-9]+)\.csv\z", r".*/source_id=(-?[0-9]+)/"
+    named = [F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in patterns]
+    return F.coalesce(*named, F.lit(otherwise)).alias("source_id")
+
+
 def restore_flat_files(lines: DataFrame, folder: str) -> None:
     """Write archived ``extract_lines`` to a new folder as the plain files that they came from.
 
@@ -159,12 +173,16 @@ def restore_flat_files(lines: DataFrame, folder: str) -> None:
     line = F.coalesce("line_text", F.lit(""))
     # A reader drops a byte order mark that begins a file, so an empty line goes before one.
     text = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
-    named = lines.withColumn("file", F.concat(sortable("file_id"), sortable("source_id")))
-    ordered = named.orderBy("file", "source_id", "line_no").select("file", "source_id", text)
+    file = F.concat(sortable("file_id"), sortable("source_id")).alias("file")
     if mounted := files.mounted_path(lines.sparkSession, folder):
-        _write_mounted(ordered.toDF("file", "source_id", "text"), mounted)
+        # The order of ``file``, from numbers, which are much cheaper to shuffle and compare.
+        file_id = F.when(F.isnotnull("source_id"), F.col("file_id"))
+        ordered = lines.orderBy(file_id, "source_id", "line_no")
+        _write_mounted(ordered.select(file, "source_id", text.alias("text")), mounted)
     else:
-        ordered.write.partitionBy("file", "source_id").text(folder)
+        ordered = lines.withColumn("file", file).orderBy("file", "source_id", "line_no")
+        named = ordered.select("file", "source_id", text)
+        named.write.partitionBy("file", "source_id").text(folder)
 
 
 def _write_mounted(ordered: DataFrame, folder: str) -> None:
@@ -177,10 +195,16 @@ def _write_mounted(ordered: DataFrame, folder: str) -> None:
     drafts = files.OwnFolder(ordered.sparkSession, f"file:{os.path.dirname(folder)}", "drafts")
     os.mkdir(drafts_path := files.bare_path(drafts.path))
 
+    def joined_by_file(batch: pa.RecordBatch) -> Iterator[tuple[str, bytes]]:
+        names, lines = pc.run_end_encode(batch["name"]), batch["line"]
+        grouped = pa.ListArray.from_arrays([0, *names.run_ends.to_pylist()], lines)
+        texts = pc.binary_join(grouped, pa.scalar(b"", lines.type))
+        return zip(names.values.to_pylist(), texts.to_pylist())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         draft = f"{drafts_path}/{task.taskAttemptId()}"
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        rows = (row for batch in batches for row in joined_by_file(batch))
         for number, (name, lines) in enumerate(groupby(rows, itemgetter(0))):
             parent = f"{folder}/{task.partitionId():07d}-{number // _RESTORED_PER_FOLDER:07d}"
             if number % _RESTORED_PER_FOLDER == 0:
@@ -215,12 +239,6 @@ def _matches(name: str, patterns: Sequence[str]) -> bool:
     return any(fnmatchcase(step, each) for step in (name, *name.split("/")) for each in patterns)
 
 
-def _source_of(path: Column, otherwise: int) -> Column:
-    patterns = r"\.source_id=(-?[0-9]+)\.csv\z", r".*/source_id=(-?[0-9]+)/"
-    named = [F.regexp_extract(path, pattern, 1).try_cast("bigint") for pattern in patterns]
-    return F.coalesce(*named, F.lit(otherwise)).alias("source_id")
-
-
 def _refuse(names: Sequence[str], fault: str) -> None:
     if names:
         raise DataQualityError(f"{len(names)} files {fault}: {', '.join(names[:_MAX_NAMED])}")

@@ -1,4 +1,4 @@
-"""How much the Spark jobs of a piece of code shuffle."""
+"""How much the Spark jobs of a piece of code read and shuffle."""
 
 from collections.abc import Callable
 from uuid import uuid4
@@ -18,6 +18,15 @@ def small_broadcasts(spark: SparkSession) -> SparkSession:
 
 def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     """The number of rows that all jobs of ``work`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def bytes_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The number of bytes that all jobs of ``work`` read from files."""
+    return sum(stage.inputBytes() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -28,4 +37,4 @@ def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [store.lastStageAttempt(stage) for stage in stages]

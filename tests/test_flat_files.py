@@ -6,15 +6,18 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from ratesieve.cli import main
 from ratesieve.operators.validation import DataQualityError
 from ratesieve.plans import ingest
 from ratesieve.plans.extract_run import ExtractRun
+from ratesieve.session import MAX_BROADCAST_BYTES
 from ratesieve.sources import files
 from ratesieve.sources.flat_files import FlatFiles
 from ratesieve.sources.table import Table
 from tests.comparison import rows_of
+from tests.stage_metrics import bytes_read, rows_shuffled
 
 RECORD = b"2020-03-02,EURO,2020,March,1,2,3\n"
 
@@ -197,3 +200,58 @@ def test_files_that_arrive_or_fill_after_the_listing_wait_for_the_next_load(spar
     flat_files = FlatFiles(spark, folder_of({"a/1.csv": b"a", "b/1.csv": b"b", "c/1.csv": b""}))
     folder_of(dict.fromkeys(["a/2.csv", "c/1.csv", "d/1.csv"], b"late"))
     assert rows_of(flat_files.records(), "line_text") == [("a",), ("b",)]
+
+
+def test_a_load_reads_small_and_large_files_only_once(spark, folder_of, output):
+    header = b"Rate_Date".ljust(20_000) + b"\n"
+    contents = {f"{n}.csv": header + RECORD for n in range(100)} | {"all.csv": header * 100}
+    folder, size = folder_of(contents), sum(map(len, contents.values()))
+    assert size <= bytes_read(spark, lambda: ingest.load_flat_files(spark, folder, output)) < 5e6
+
+
+def test_a_load_shuffles_its_records_only_to_store_them(spark, folder_of, output):
+    folder = folder_of({f"{n}.csv": RECORD * 1000 for n in range(20)})
+    shuffled = rows_shuffled(spark, lambda: ingest.load_flat_files(spark, folder, output))
+    assert 20000 <= shuffled < 21000
+
+
+def test_a_large_file_among_many_small_ones_is_read_by_many_tasks(spark, folder_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", len(RECORD) * 1000)
+    folder = folder_of({f"{n}.csv": RECORD for n in range(200)} | {"all.csv": RECORD * 10000})
+    tasks = FlatFiles(session, folder).records().groupBy(F.spark_partition_id()).count()
+    sizes = [size for _, size in tasks.collect()]
+    assert sum(sizes) == 10200 and max(sizes) < 1100
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_ids_run_on_through_pieces_files_and_bad_records(spark, folder_of, output, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_BYTES, broadcast_limit)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "70000")
+    contents, quotes, ledger = {}, [], []
+    for source, size in enumerate([3, 9000, 1, 2, 1500, *range(300, 900, 20)]):
+        name, first, lines = f"{source:02d}.source_id={source}.csv", len(quotes) + 1, []
+        for n in range(size):
+            if n % 7 < 2:
+                lines.append("" if n % 7 else "broken")
+            else:
+                quotes.append((len(quotes) + 1, source, n))
+                lines.append(f"2020-03-02,EURO,2020,March,1,{n},3")
+        contents[name] = "".join(f"{line}\r\n" for line in lines).encode()
+        counts = len(quotes) + 1 - first, lines.count("broken"), lines.count("")
+        ledger.append((name, *counts, *((first, len(quotes)) if counts[0] else (None, None))))
+    loaded = ingest.load_flat_files(session, folder_of(contents), output)
+    assert rows_of(loaded, "id", "source_id", "central_rate") == quotes
+    columns = "file", "accepted_rows", "refused_rows", "skipped_rows", "first_id", "last_id"
+    assert stored(session, output, "file_ledger", *columns) == ledger
+
+
+def test_a_record_that_goes_missing_fails_the_load(spark, folder_of, output, monkeypatch):
+    check = ingest.check_lines
+    monkeypatch.setattr(ingest, "check_lines", lambda rows: check(rows).where("line_text <> 'x'"))
+    with pytest.raises(DataQualityError, match="2 records were read but 1 are accounted for"):
+        ingest.load_flat_files(spark, folder_of({"a.csv": RECORD + b"x\n"}), output)
+    assert not Table(spark, f"{output}/rate_quotes").exists()

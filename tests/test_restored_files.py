@@ -34,3 +34,15 @@ def test_restored_pieces_keep_their_order_and_source(
     restore_flat_files(frame(cramped_spark, lines[::-1], "extract_lines"), output)
     records = FlatFiles(cramped_spark, output).records().orderBy(*RECORD_ORDER)
     assert records.select("source_id", "line_text").collect() == [line[2:] for line in lines]
+
+
+@pytest.mark.parametrize("large_types", ["false", "true"])
+def test_a_file_stays_whole_when_its_lines_come_in_several_batches(spark, output, large_types):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "200")
+    session.conf.set("spark.sql.execution.arrow.useLargeVarTypes", large_types)
+    lines = [(file, n, 1, f"é{n}" if n else None) for file in range(3) for n in range(11)]
+    restore_flat_files(frame(session, lines, "extract_lines"), output)
+    text = "\n" + "".join(f"é{n}\n" for n in range(1, 11))
+    assert [path.read_bytes() for path in Path(output).rglob("*.csv")] == [text.encode()] * 3
